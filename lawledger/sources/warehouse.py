@@ -61,6 +61,10 @@ class Warehouse:
     def tables(self) -> Tables:
         return Tables(self.spark, self._commit.parts)
 
+    def catch_up(self) -> None:
+        """Move on to the latest commit, which another job may have made."""
+        self._commit = Commit.latest(self.root)
+
     def adopt(self, path: str, names: Iterable[str]) -> None:
         """Start the named tables from those at `path`, whose files are read in place and never changed."""
         source = open_tables(self.spark, path)
