@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawledger.functions.dates import riyadh_date
-from lawledger.functions.keys import is_page_key, key_date
+from lawledger.functions.keys import KEY, is_page_key, key_date
 from lawledger.operators.ordered import number_rows
 from lawledger.sources.scratch import materialize_measured
 from lawledger.sources.tables import open_tables
 
-KEY = "raw_object_key"
-
 # The most key text that is sent to every executor.
 BROADCAST_KEY_BYTES = 64 * 2**20
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawledger.functions.expressions import let, record
+from lawledger.functions.keys import KEY
 from lawledger.functions.ordinals import ARTICLES
 from lawledger.functions.text import UNICODE, fingerprint, or_null, strip
 from lawledger.operators.frames import compute_once, expand
@@ -22,7 +23,7 @@ from lawledger.parsing.articles import (
     article_marks,
     clean_wording,
 )
-from lawledger.parsing.queries import KEY, read_pages
+from lawledger.parsing.pages import read_pages
 
 
 def _formula(pattern: str) -> str:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from lawledger.functions.durations import parse_duration
 from lawledger.functions.expressions import let
+from lawledger.functions.keys import KEY
 from lawledger.functions.text import words
 from lawledger.operators.frames import expand
 from lawledger.parsing.effective import DIAGNOSIS, all_clauses, clause_effect, first_clause
 from lawledger.parsing.effective_rules import Start, rules_starting_at
-from lawledger.parsing.pages import loadable_pages, with_effect
-from lawledger.parsing.queries import KEY, read_pages
+from lawledger.parsing.pages import loadable_pages, read_pages, with_effect
 from lawledger.sources.scratch import materialize_measured
 
 _DELAYED = (Start.DELAY_AFTER_PUBLICATION, Start.MONTH_AFTER_DELAY)

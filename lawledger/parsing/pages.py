@@ -2,11 +2,11 @@
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawledger.functions.expressions import record
-from lawledger.functions.keys import is_page_key, key_date
+from lawledger.functions.keys import KEY, is_page_key, key_date
 from lawledger.functions.ordinals import ARTICLES, CHAPTERS
 from lawledger.functions.text import fingerprint
 from lawledger.operators.frames import compute_once, expand, spread
@@ -15,11 +15,17 @@ from lawledger.parsing.chapters import at_page_level, chapter_at, chapter_marks,
 from lawledger.parsing.effective import DIAGNOSIS, clause_effect, first_clause
 from lawledger.parsing.headings import has_number_without_title
 from lawledger.parsing.metadata import FIELDS, has_required_labels, parse_metadata
+from lawledger.sources.tables import open_tables
+
+
+def read_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Key and text of every page in the raw store at `path`."""
+    return raw_pages(open_tables(spark, path)["bronze_objects"].select(KEY, "raw_text"))
 
 
 def raw_pages(objects: DataFrame) -> DataFrame:
     """The objects of a raw store that are page texts."""
-    return spread(objects, "raw_object_key").where(is_page_key("raw_object_key"))
+    return spread(objects, KEY).where(is_page_key(KEY))
 
 
 def inspect_pages(pages: DataFrame) -> DataFrame:
@@ -65,7 +71,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         *(column for column in pages.columns if column != "raw_text"),
         "rejection",
         F.expr("if(rejection is null, null, raw_text) as raw_text"),
-        key_date("raw_object_key").alias("collected_at"),
+        key_date(KEY).alias("collected_at"),
         *FIELDS,
         _if_loadable(fingerprint(F.col("raw_text"))).alias("page_hash"),
         "effective_date",
@@ -87,7 +93,7 @@ def _rejection() -> Column:
     bad_chapter = has_number_without_title(at_page_level(F.col("chapter_marks")), CHAPTERS)
     return (
         F.when(~has_required_labels(F.col("raw_text")), "missing_label")
-        .when(key_date("raw_object_key").isNull(), "bad_key")
+        .when(key_date(KEY).isNull(), "bad_key")
         .when(bad_metadata, "bad_metadata")
         .when(F.isnull("status_ar"), "no_status")
         .when(bad_article | bad_chapter, "bad_number")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawledger.functions.expressions import count_where, let, record
+from lawledger.functions.keys import KEY
 from lawledger.functions.text import collapse_blanks, normalize_layout, or_empty, remove_diacritics
 from lawledger.operators.frames import compute_once, expand, lookup
 from lawledger.parsing.articles import annotated_sections, article_marks, article_sections, articles_in_force
@@ -15,16 +16,8 @@ from lawledger.parsing.chapters import (
     title_in_english,
 )
 from lawledger.parsing.metadata import FIELDS, parse_metadata
-from lawledger.parsing.pages import loadable_pages, raw_pages, with_structure
+from lawledger.parsing.pages import loadable_pages, read_pages, with_structure
 from lawledger.sources.scratch import materialize
-from lawledger.sources.tables import open_tables
-
-KEY = "raw_object_key"
-
-
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Key and text of every page in the raw store at `path`."""
-    return raw_pages(open_tables(spark, path)["bronze_objects"].select(KEY, "raw_text"))
 
 
 def law_metadata(spark: SparkSession, path: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lawledger.crawl.portal import DEFAULT_PORTAL
-from lawledger.functions.keys import is_key_of_date
+from lawledger.functions.keys import KEY, is_key_of_date
 from lawledger.history.merge import LAW, VERSION, HistoryMerge
-from lawledger.history.pending import KEY, skip_processed
+from lawledger.history.pending import skip_processed
 from lawledger.history.writers import WRITERS
 from lawledger.operators.concurrency import run_together
 from lawledger.operators.frames import union_all

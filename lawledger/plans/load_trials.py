@@ -11,16 +11,15 @@ from pyspark.sql import functions as F
 
 from lawledger.crawl.portal import DEFAULT_PORTAL
 from lawledger.functions.dates import riyadh_date
+from lawledger.functions.keys import KEY
 from lawledger.history.links import PLACE
 from lawledger.history.merge import LAW
-from lawledger.history.pending import KEY
 from lawledger.history.versions import version_record
 from lawledger.history.writers import WRITERS
 from lawledger.operators.frames import small_frame, totals_by
 from lawledger.operators.ordered import along, max_below
 from lawledger.parsing.effective import DIAGNOSIS
-from lawledger.parsing.pages import inspect_pages
-from lawledger.parsing.queries import read_pages
+from lawledger.parsing.pages import inspect_pages, read_pages
 from lawledger.plans.load import Load, load_pages
 from lawledger.sources.schemas import HISTORY
 from lawledger.sources.tables import Tables, open_tables

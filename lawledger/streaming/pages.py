@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lawledger.crawl.portal import DEFAULT_PORTAL
-from lawledger.functions.keys import key_date, key_document_id, object_key
+from lawledger.functions.keys import KEY, key_date, key_document_id, object_key
 from lawledger.functions.text import fingerprint
 from lawledger.history.merge import LAW
-from lawledger.history.pending import KEY
 from lawledger.operators.frames import expand, totals_by
 from lawledger.parsing.metadata import parse_metadata
 from lawledger.parsing.pages import raw_pages
