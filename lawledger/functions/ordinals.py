@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lawledger.functions.expressions import constant, let
+from lawledger.functions.expressions import constant
 from lawledger.functions.text import parse_digits
 
 # The ordinals 1 to 10 in both genders, the tens from 20 and the hundreds.
@@ -73,13 +73,10 @@ class Numbering:
         """The number of a canonical title; null for any other text."""
         return F.nullif(F.array_position(self.titles, title), F.lit(0)).cast("int")
 
-    def number_in_heading(self, heading: Column) -> Column:
-        """The first number of a heading, in words or digits, capped at the largest int."""
-        spelled = constant({word: n for n, word in enumerate(self.heading_words, 1)}, "map<string,int>")
-        return let(
-            F.regexp_extract(heading, rf"\p{{Nd}}+|{self.word_pattern}", 0),
-            lambda found: F.coalesce(F.try_element_at(spelled, found), parse_digits(found), F.lit(LARGEST_INT)),
-        )
+    def read(self, written: Column) -> Column:
+        """The value of a heading's number, in words or digits, capped at the largest int."""
+        spelled = F.array_position(constant(self.heading_words, "array<string>"), written).cast("int")
+        return F.when(spelled > 0, spelled).otherwise(F.coalesce(parse_digits(written), F.lit(LARGEST_INT)))
 
 
 ARTICLES = Numbering(noun="المادة", units=FEMININE, compound_one="الحادية", teen="عشرة", highest=999)

@@ -20,9 +20,11 @@ WHITE_SPACE = (
 
 # Arabic diacritics and Quranic annotation marks.
 DIACRITICS = r"[\u0610-\u061a\u064b-\u065f\u0670\u06d6-\u06ed]"
+# The same characters behind a coarser test, which the JVM runs twice as fast over ordinary letters.
+_DIACRITIC = rf"[\u0610-\u061a\u064b-\u06ed](?<={DIACRITICS})"
 
-# A line ending that is not a bare line feed. The look-behind keeps long runs of blanks linear.
-_UNTIDY_LINE_END = r"[ \t](?<![ \t]{2})[ \t]*+(?:\r\n?|\n)|\r\n?"
+# Blanks at the end of a line. The look-behind keeps long runs of blanks linear.
+_TRAILING_BLANKS = r"[ \t](?<![ \t]{2})[ \t]*+\n"
 
 
 def strip(text: Column) -> Column:
@@ -42,8 +44,12 @@ def or_null(text: Column) -> Column:
 
 def normalize_layout(text: Column) -> Column:
     """Unify line endings and drop trailing blanks and outer white space. Null becomes empty."""
-    untidy = text.contains("\r") | text.contains(" \n") | text.contains("\t\n")
-    return or_empty(strip(F.when(untidy, F.regexp_replace(text, _UNTIDY_LINE_END, "\n")).otherwise(text)))
+
+    def trim_lines(lines: Column) -> Column:
+        untidy = lines.contains(" \n") | lines.contains("\t\n")
+        return F.when(untidy, F.regexp_replace(lines, _TRAILING_BLANKS, "\n")).otherwise(lines)
+
+    return or_empty(strip(let(_replace(_replace(text, "\r\n", "\n"), "\r", "\n"), trim_lines)))
 
 
 def fingerprint(text: Column) -> Column:
@@ -53,12 +59,13 @@ def fingerprint(text: Column) -> Column:
 
 def remove_diacritics(text: Column) -> Column:
     """Remove Arabic diacritics; hamza forms and tatweel stay."""
-    return F.regexp_replace(text, DIACRITICS, "")
+    return F.regexp_replace(text, _DIACRITIC, "")
 
 
 def collapse_blanks(text: Column) -> Column:
     """Turn each run of spaces and tabs into one space."""
-    return F.regexp_replace(F.replace(text, F.lit("\t"), F.lit(" ")), "  +", " ")
+    halved = _replace(_replace(text, "\t", " "), "  ", " ")
+    return let(halved, lambda rest: F.when(rest.contains("  "), F.regexp_replace(rest, "  +", " ")).otherwise(rest))
 
 
 def normalize_arabic(text: Column) -> Column:
@@ -87,6 +94,11 @@ def search(text: Column, pattern: str) -> Column:
     return let(text, lambda subject: F.when(subject.rlike(pattern), F.regexp_extract(subject, pattern, 1)))
 
 
+def _replace(text: Column, old: str, new: str) -> Column:
+    """Works on the UTF-8 bytes, which is several times faster than a regex."""
+    return F.replace(text, F.lit(old), F.lit(new))
+
+
 @cache
 def _decimal_digits() -> tuple[str, str]:
     digits = "".join(filter(str.isdecimal, map(chr, range(sys.maxunicode + 1))))

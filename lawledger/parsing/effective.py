@@ -1,5 +1,6 @@
 """Applying the effective-date rules to a page: which formulas it holds and what date they give."""
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column
@@ -9,7 +10,7 @@ from lawledger.functions.durations import add_duration, parse_duration
 from lawledger.functions.expressions import constant, let, record
 from lawledger.functions.hijri import hijri_to_gregorian
 from lawledger.functions.text import UNICODE, normalize_arabic, parse_digits, strip
-from lawledger.parsing.effective_rules import RULES, Rule, Start
+from lawledger.parsing.effective_rules import CUE_POSITION, RULES, Rule, Start
 
 EXTRACTED = "EXTRACTED"
 NOT_COMPUTABLE = "NOT_COMPUTABLE"
@@ -26,14 +27,13 @@ LAST_YEAR = 9999
 @cache
 def first_clause(text: str) -> Column:
     """struct<priority, value> for the first rule that the text matches, or null. Later rules do not run."""
-    return let(normalize_arabic(F.col(text)), lambda page: F.coalesce(*(_match(page, rule) for rule in RULES)))
+    return _try_rules(text, RULES, F.coalesce)
 
 
 @cache
 def all_clauses(text: str, rules: tuple[Rule, ...]) -> Column:
     """One struct<priority, value> for each of the rules that the text matches."""
-    matches = let(normalize_arabic(F.col(text)), lambda page: F.array(*(_match(page, rule) for rule in rules)))
-    return F.array_compact(matches)
+    return F.array_compact(_try_rules(text, rules, F.array))
 
 
 @cache
@@ -72,9 +72,17 @@ def clause_effect() -> Column:
     return let(F.when(rule.has_delay, parse_duration(value)), resolve)
 
 
-def _match(page: Column, rule: Rule) -> Column:
+def _try_rules(text: str, rules: tuple[Rule, ...], combine: Callable[..., Column]) -> Column:
+    def matches(page: Column) -> Column:
+        cue_words = F.array_join(F.regexp_extract_all(page, F.lit(UNICODE + CUE_POSITION), 1), " ")
+        return let(cue_words, lambda cues: combine(*(_match(page, cues, rule) for rule in rules)))
+
+    return let(normalize_arabic(F.col(text)), matches)
+
+
+def _match(page: Column, cues: Column, rule: Rule) -> Column:
     pattern = UNICODE + rule.pattern
-    found = page.contains(rule.cue) & page.rlike(pattern)
+    found = cues.rlike(UNICODE + rule.cue) & page.rlike(pattern)
     value = strip(F.regexp_extract(page, pattern, 1)) if rule.has_value else F.lit("")
     if rule.needs_readable_delay:
         found &= let(value, parse_duration).isNotNull()

@@ -25,14 +25,20 @@ DELAY = r"(?<value>.{1,50}?)"
 AFTER_DELAY = rf"(بعد( مضي| مرور)?|بمضي) {DELAY}"
 STATED_DATE = r"(?<value>\d{1,2}\s*/\s*\d{1,2}\s*/\s*\d{3,4})"
 
+# The word after "from" or "from the date of", which names the event that a formula counts from.
+CUE_POSITION = r"من(?=\s+(?:تاريخ\s+)?(\S+))"
+
 
 @dataclass(frozen=True)
 class Rule:
     """One formula.
 
-    `formula` is a regex over normalized text in which a space stands for any white space. Every match
-    contains `cue`, so a page without the cue is spared the regex. `missing` says why a match may give no
-    date. With `needs_readable_delay`, a match whose delay cannot be read is no match instead of an error.
+    `formula` is a regex over normalized text in which a space stands for any white space. `missing` says why
+    a match may give no date. With `needs_readable_delay`, a match whose delay cannot be read is no match
+    instead of an error.
+
+    Two fields only save time. Every match has a word at CUE_POSITION that matches `cue`, so other pages are
+    spared the formula; and every match begins with one of `initials`, so it is tried only at those letters.
     """
 
     name: str
@@ -40,6 +46,7 @@ class Rule:
     formula: str
     cue: str
     missing: str
+    initials: str = "ي"
     needs_readable_delay: bool = False
 
     @property
@@ -57,7 +64,7 @@ class Rule:
     @property
     def pattern(self) -> str:
         """The formula as a regex whose only capturing group is the value."""
-        return re.sub(r"\((?!\?)", "(?:", self.formula).replace(" ", r"\s+")
+        return f"(?=[{self.initials}])" + re.sub(r"\((?!\?)", "(?:", self.formula).replace(" ", r"\s+")
 
 
 RULES = (
@@ -68,6 +75,7 @@ RULES = (
         r"|نفاذ (النظام|التنظيم|اللائحة|الترتيبات|القواعد|الضوابط)) من تاريخ نشره",
         cue="نشره",
         missing="PUBLICATION_DATE_MISSING",
+        initials="ين",
     ),
     Rule(
         "NEXT_DAY_FROM_PUBLICATION",
@@ -82,7 +90,7 @@ RULES = (
         Start.MONTH_AFTER_DELAY,
         r"يعمل (به|بها|بهذا \S+|بهذه \S+|بالنظام|بالتنظيم)"
         rf" ابتداء من اول الشهر التالي لانقضاء {DELAY} من تاريخ نشره",
-        cue="لانقضاء",
+        cue="اول",
         missing="PUBLICATION_DATE_MISSING",
     ),
     Rule(
@@ -90,7 +98,7 @@ RULES = (
         Start.OTHER_EVENT,
         r"(يعمل|يسري|ينفذ|يبدا تنفيذه|يكون نافذا|يدخل حيز النفاذ).{0,60}?"
         rf"{AFTER_DELAY} (من )?(تاريخ )?(صدور|نشر) (لائحته|لائحتها|اللائحة) التنفيذية",
-        cue="التنفيذية",
+        cue="",
         missing="EXECUTIVE_REGULATION_DATE_MISSING",
     ),
     Rule(
@@ -100,6 +108,7 @@ RULES = (
         rf"{AFTER_DELAY} من (تاريخ )?نشر",
         cue="نشر",
         missing="PUBLICATION_DATE_MISSING",
+        initials="يع",
     ),
     Rule(
         "FROM_ISSUANCE",
@@ -141,7 +150,7 @@ RULES = (
         Start.APPROVAL,
         r"(يعمل|يسري|ينفذ|يكون نافذا|يدخل حيز النفاذ).{0,60}?"
         rf"{AFTER_DELAY} من تاريخ (إقراره|اقراره|اعتماده|الموافقة عليه)",
-        cue="تاريخ",
+        cue="قراره|اعتماده|الموافقة",
         missing="APPROVAL_DATE_MISSING",
     ),
     Rule(
@@ -149,7 +158,7 @@ RULES = (
         Start.APPROVAL,
         r"(يعمل|يسري|ينفذ|يصبح .{0,30}? نافذا|يدخل .{0,30}? حيز النفاذ).{0,60}?"
         r"من تاريخ (الموافقة عليه|اعتماده|اقراره)",
-        cue="تاريخ",
+        cue="قراره|اعتماده|الموافقة",
         missing="APPROVAL_DATE_MISSING",
     ),
     Rule(
@@ -163,7 +172,7 @@ RULES = (
         "AFTER_REFERENCE_EVENT",
         Start.OTHER_EVENT,
         rf"(يعمل|يسري|يدخل|يكون).{{0,60}}?{AFTER_DELAY} من (بداية|بدء) .{{1,80}}",
-        cue="بد",
+        cue="بداية|بدء",
         missing="REFERENCE_EVENT_DATE_MISSING",
         needs_readable_delay=True,
     ),
@@ -171,14 +180,15 @@ RULES = (
         "DATE_DETERMINED_BY_AUTHORITY",
         Start.APPROVAL,
         r"(تنفذ|ينفذ|يعمل|يسري).{0,50}?من التاريخ الذي يحدده",
-        cue="يحدده",
+        cue="التاريخ",
         missing="REFERENCE_EVENT_DATE_MISSING",
+        initials="تي",
     ),
     Rule(
         "EXPLICIT_HIJRI_DATE",
         Start.HIJRI_DATE,
         rf"(يعمل|يسري|ينفذ|يكون نافذا|يدخل حيز النفاذ).{{0,60}}?اعتبارا من {STATED_DATE}\s*ه",
-        cue="اعتبارا",
+        cue=r"\d",
         missing="HIJRI_DATE_CONVERSION_FAILED",
     ),
 )

@@ -9,8 +9,12 @@ from lawledger.functions.ordinals import Numbering
 
 def find_marks(text: Column | str, pattern: str, numbering: Numbering) -> Column:
     """array<struct<line, number>> of the pattern's matches: all that validating a page needs."""
-    lines = F.regexp_extract_all(text, F.lit(pattern), 0)
-    return F.transform(lines, lambda line: record(line=line, number=numbering.number_in_heading(line)))
+    # Every ordinal starts with the definite article, which spares trying them all at every position.
+    first_number = rf"(?=ال)(?!^){numbering.word_pattern}|\p{{Nd}}+"
+    return F.transform(
+        F.regexp_extract_all(text, F.lit(pattern), 0),
+        lambda line: record(line=line, number=let(F.regexp_extract(line, first_number, 0), numbering.read)),
+    )
 
 
 def locate_marks(text: Column | str, pattern: str, marks: Column) -> Column:
