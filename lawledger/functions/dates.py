@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 # Asia/Riyadh is UTC+3 all year.
 RIYADH_OFFSET_SECONDS = 3 * 3600
+RIYADH = timezone(timedelta(seconds=RIYADH_OFFSET_SECONDS))
 DAY_SECONDS = 24 * 3600
 
 
+def riyadh_today() -> date:
+    """The collection date of a run that starts now."""
+    return datetime.now(RIYADH).date()
+
+
 def riyadh_date(instant: Column | str) -> Column:
     """The calendar date in Riyadh at an instant: the collection date of whatever happened then."""
     days = F.floor((F.unix_seconds(instant) + RIYADH_OFFSET_SECONDS) / DAY_SECONDS)
@@ -18,7 +24,7 @@ def riyadh_date(instant: Column | str) -> Column:
 
 def is_on_riyadh_date(instant: str, day: date) -> Column:
     """Whether an instant falls on a Riyadh date, as a range that Parquet scans can use to skip data."""
-    midnight = datetime.combine(day, time(), timezone(timedelta(seconds=RIYADH_OFFSET_SECONDS)))
+    midnight = datetime.combine(day, time(), RIYADH)
     return (F.col(instant) >= midnight) & (F.col(instant) < midnight + timedelta(days=1))
 
 

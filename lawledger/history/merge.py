@@ -5,6 +5,8 @@ chapter, revision, link) is one aggregation of the batch and one join with the s
 wins" becomes a minimum over the load order and "the last page wins" a maximum.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +24,40 @@ from lawledger.sources.tables import Tables
 
 LAW = ["title_ar", "issue_date"]
 VERSION = ["page_hash", *LAW]
+ID_COLUMNS = (
+    "status_id", "law_id", "law_version_id", "extraction_id", "chapter_id", "article_id", "article_version_id",
+)
 
 # The most ids that are sent to every executor in order to skip the part of the history a batch leaves alone.
 BROADCAST_IDS = 2_000_000
 
 
+@dataclass(frozen=True)
+class Baseline:
+    """What a merge must know about the history beforehand.
+
+    `source_id` is the publisher's id; without one, no law is recognized as stored. `last_ids` has the highest
+    id of each kind that is mentioned anywhere, so that no new row adopts the orphans of a deleted one.
+    """
+
+    source_id: int | None
+    last_ids: dict[str, int]
+
+    @classmethod
+    def of(cls, history: Tables, source_name: str) -> "Baseline":
+        mentions = union_all(
+            history[name].select([column for column in schema.columns if column in ID_COLUMNS])
+            for name, schema in HISTORY.items()
+            if schema.key[0] in ID_COLUMNS
+        )
+        sources = history["law_sources"].where(F.col("name_en") == source_name).select("source_id")
+        found = union_all([sources, mentions]).selectExpr(
+            "min(source_id)", *(f"greatest(max({column}), 0)" for column in ID_COLUMNS)
+        )
+        source_id, *last_ids = found.first()
+        return cls(source_id, dict(zip(ID_COLUMNS, last_ids)))
+
+
 class HistoryMerge:
     """The rows that a batch implies at each level, each with its id, `is_new` and its `stored` counterpart.
 
@@ -34,29 +65,12 @@ class HistoryMerge:
     use and then read from a scratch table, so all later steps see the same ids.
     """
 
-    def __init__(self, pages: DataFrame, history: Tables, source_name: str):
+    def __init__(self, pages: DataFrame, history: Tables, baseline: Baseline):
         self.pages = pages
         self.history = history
-        self.source_name = source_name
+        self.baseline = baseline
         self._id_counts: dict[str, int] = {}
 
-    @shared_property
-    def source_id(self) -> int | None:
-        """The publisher's id. Without one, no law is recognized as stored."""
-        sources = self.history["law_sources"].where(F.col("name_en") == self.source_name)
-        return sources.agg(F.min("source_id")).first()[0]
-
-    @shared_property
-    def last_ids(self) -> dict[str, int]:
-        """The highest id of each kind anywhere in the history, so that no new row adopts an orphan."""
-        ids = [schema.key[0] for schema in HISTORY.values() if schema.key[0].endswith("_id")]
-        mentions = union_all(
-            self.history[name].select(columns)
-            for name, schema in HISTORY.items()
-            if (columns := [column for column in schema.columns if column in ids])
-        )
-        return mentions.selectExpr(*(f"greatest(max({name}), 0) as {name}" for name in ids)).first().asDict()
-
     @shared_property
     def statuses(self) -> DataFrame:
         """One row per status_ar."""
@@ -69,7 +83,7 @@ class HistoryMerge:
         """One row per title and issue date, with the dates of its `first` page and its last stored version."""
         first = _first("issue_date_hijri", "publication_date", "publication_date_hijri", "collected_at")
         seen = self.pages.groupBy(LAW).agg(F.count("*").alias("n_pages"), first)
-        source_id = F.lit(self.source_id).cast("bigint")
+        source_id = F.lit(self.baseline.source_id).cast("bigint")
         stored = self.history["laws"].where(F.col("source_id") == source_id).select("law_id", *LAW)
         numbers = self.history["law_versions"].groupBy("law_id").agg(F.max("version_number").alias("last_number"))
         laws = self._identify(seen, stored, LAW, "law_id").join(numbers, "law_id", "left")
@@ -178,7 +192,7 @@ class HistoryMerge:
         return flag_changes(union_all([self.links.where("is_new"), stored]), "is_changed").where("is_new")
 
     def _identify(self, incoming: DataFrame, stored: DataFrame, key: list[str], id_column: str, **options):
-        return identify(incoming, stored, key, id_column, self.last_ids[id_column], **options)
+        return identify(incoming, stored, key, id_column, self.baseline.last_ids[id_column], **options)
 
     def _keep(self, rows: DataFrame, id_column: str) -> DataFrame:
         kept, measures = materialize_measured(rows)

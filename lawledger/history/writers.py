@@ -1,6 +1,6 @@
 """Turning a merge into changes of the history tables. Writing the same batch again changes nothing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -67,10 +67,6 @@ def write_links(merge: HistoryMerge, transaction: Transaction) -> MergedLinks:
     return MergedLinks(**transaction.append("article_versions", merge.new_links(), flagged=F.count_if("is_changed")))
 
 
-def write_processed_keys(merge: HistoryMerge, transaction: Transaction) -> Merged:
-    return _append(transaction, "processed_objects", merge.pages)
-
-
 def _append(transaction: Transaction, name: str, rows: DataFrame) -> Merged:
     return Merged(transaction.append(name, rows)["rows"])
 
@@ -83,5 +79,18 @@ WRITERS: dict[str, Callable[[HistoryMerge, Transaction], Merged]] = {
     "chapters": write_chapters,
     "articles": write_revisions,
     "article_versions": write_links,
-    "processed_objects": write_processed_keys,
 }
+
+# The tables whose ids each table's rows hold.
+PARENTS = {
+    "law_versions": ("laws", "law_statuses"),
+    "extraction_statuses": ("law_versions",),
+    "chapters": ("laws",),
+    "articles": ("chapters",),
+    "article_versions": ("articles", "law_versions"),
+}
+
+
+def with_parents(tables: Iterable[str]) -> set[str]:
+    """Some tables and all that must be written with them to leave no orphans."""
+    return {name for table in tables for name in (table, *with_parents(PARENTS.get(table, ())))}

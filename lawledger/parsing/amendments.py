@@ -168,7 +168,7 @@ def _apply(text: Column, edit: Column) -> Column:
     def within(pattern: Column) -> Column:
         paragraph = F.regexp_substr(text, pattern)
         scope = F.when(edit.label.isNull(), text).otherwise(paragraph)
-        start = F.coalesce(F.regexp_instr(text, pattern), F.lit(1))
+        start = F.coalesce(F.length(F.split(text, pattern, F.lit(2))[0]), F.lit(0)) + 1
 
         def rewrite(replacement: Column) -> Column:
             return F.overlay(text, replacement, start, F.length(scope))

@@ -57,8 +57,36 @@ def with_effect(inspected: DataFrame) -> DataFrame:
     return expand(expand(inspected, _if_loadable(first_clause("raw_text"))), clause_effect())
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Everything that the history needs from each page. Only a rejected page keeps its text."""
+def parse_pages(pages: DataFrame, version: bool = True, structure: bool = True) -> DataFrame:
+    """What the history needs from each page. Only a rejected page keeps its text.
+
+    Beside the metadata, `version` asks for the page's hash and effective date and `structure` for its
+    chapters and articles.
+    """
+    parsed = inspect_pages(pages)
+    columns = [
+        *(column for column in pages.columns if column != "raw_text"),
+        "rejection",
+        F.expr("if(rejection is null, null, raw_text) as raw_text"),
+        key_date(KEY).alias("collected_at"),
+        *FIELDS,
+    ]
+    if version:
+        parsed = with_effect(parsed)
+        columns += [_page_hash(), "effective_date", *DIAGNOSIS]
+    if structure:
+        parsed = with_structure(parsed)
+        columns += _structure_columns()
+    return parsed.select(columns)
+
+
+@cache
+def _page_hash() -> Column:
+    return _if_loadable(fingerprint(F.col("raw_text"))).alias("page_hash")
+
+
+@cache
+def _structure_columns() -> tuple[Column, ...]:
     placed_articles = F.transform(
         "articles",
         lambda article: record(
@@ -67,18 +95,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             content_hash=article.content_hash,
         ),
     )
-    return with_effect(with_structure(inspect_pages(pages))).select(
-        *(column for column in pages.columns if column != "raw_text"),
-        "rejection",
-        F.expr("if(rejection is null, null, raw_text) as raw_text"),
-        key_date(KEY).alias("collected_at"),
-        *FIELDS,
-        _if_loadable(fingerprint(F.col("raw_text"))).alias("page_hash"),
-        "effective_date",
-        *DIAGNOSIS,
+    # The wordings are a column of their own, so that steps which do not need them never read them.
+    return (
         F.col("chapters.title_ar").alias("chapter_titles"),
         placed_articles.alias("articles"),
-        # The wordings are a column of their own, so that steps which do not need them never read them.
         F.col("articles.content_ar").alias("wordings"),
     )
 

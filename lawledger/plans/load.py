@@ -10,23 +10,16 @@ from pyspark.sql import functions as F
 
 from lawledger.crawl.portal import DEFAULT_PORTAL
 from lawledger.functions.keys import KEY, is_key_of_date
-from lawledger.history.merge import LAW, VERSION, HistoryMerge
+from lawledger.history.merge import LAW, VERSION, Baseline, HistoryMerge
 from lawledger.history.pending import skip_processed
-from lawledger.history.writers import WRITERS
+from lawledger.history.writers import WRITERS, with_parents
 from lawledger.operators.concurrency import run_together
 from lawledger.operators.frames import union_all
 from lawledger.parsing.pages import parse_pages, raw_pages
 from lawledger.sources.scratch import materialize_measured
+from lawledger.sources.tables import Tables
 from lawledger.sources.warehouse import Merged, Transaction, Warehouse
 
-# The tables of one stage are written side by side and committed together. A key counts as processed only
-# after all its rows are committed, so a load that stops at any point is completed by running it again.
-STAGES = (
-    ("quarantine", "law_statuses", "laws", "law_versions", "extraction_statuses", "chapters", "articles"),
-    ("article_versions",),
-    ("processed_objects",),
-)
-
 
 @dataclass(frozen=True)
 class Load:
@@ -64,10 +57,45 @@ def load_pages(
     """Load the unprocessed pages among `objects`, of one collection date or of all, into the warehouse.
 
     Pages count in the order of their keys. `run_order`, an expression over `objects`, comes before the key:
-    the result is that of one load per value. `only` limits the tables written, which leaves the keys pending
-    unless `processed_objects` is among them. Rejected pages go to `quarantine` and are tried again next time.
+    the result is that of one load per value. Rejected pages go to `quarantine` and are tried again next time.
+
+    The tables are written side by side, the processed keys after all others, and all are committed together.
+    `only` limits the load to some tables and those they refer to; the keys then stay pending, and a later
+    load adds exactly what is missing.
     """
-    history = warehouse.tables
+    spark, history = warehouse.spark, warehouse.tables
+    tables = with_parents(WRITERS if only is None else only)
+    (parsed, counts), baseline = run_together(
+        spark,
+        {
+            "pages": lambda: _parse_pending(objects, history, collection_date, run_order, tables),
+            "baseline": lambda: Baseline.of(history, source_name),
+        },
+    ).values()
+    rejected = parsed.where("rejection is not null").selectExpr(KEY, "rejection as reason", "raw_text")
+    merge = HistoryMerge(parsed.where("rejection is null"), history, baseline)
+
+    with warehouse.transaction() as transaction:
+        writes = {name: partial(WRITERS[name], merge, transaction) for name in tables}
+        written = run_together(spark, writes | {"quarantine": partial(_write_quarantine, rejected, merge, transaction)})
+        if only is None:
+            written["processed_objects"] = Merged(**transaction.append("processed_objects", merge.pages))
+    return Load(merge, rejected, counts["rejected"], written)
+
+
+def register_source(warehouse: Warehouse, name: str) -> None:
+    """Add a publisher to `law_sources` unless it is there. Loads recognize stored laws only by a known one."""
+    sources = warehouse.tables["law_sources"]
+    new = sources.agg(
+        F.expr("coalesce(max(source_id), 0) + 1 as source_id"), F.count_if(F.col("name_en") == name).alias("known")
+    )
+    with warehouse.transaction() as transaction:
+        transaction.append("law_sources", new.where("known = 0").withColumn("name_en", F.lit(name)))
+
+
+def _parse_pending(
+    objects: DataFrame, history: Tables, collection_date: date | None, run_order: Column | None, tables: set[str]
+) -> tuple[DataFrame, dict]:
     pages, processed = raw_pages(objects), history["processed_objects"]
     if collection_date:
         of_date = is_key_of_date(KEY, collection_date)
@@ -75,17 +103,8 @@ def load_pages(
     order = F.col(KEY) if run_order is None else F.struct(run_order.alias("run"), KEY)
     pending = skip_processed(pages.select(KEY, "raw_text", order.alias("load_order")), processed)
 
-    parsed, counts = materialize_measured(parse_pages(pending), rejected=F.count("rejection"))
-    rejected = parsed.where("rejection is not null").selectExpr(KEY, "rejection as reason", "raw_text")
-    merge = HistoryMerge(parsed.where("rejection is null"), history, source_name)
-    writers = WRITERS | {"quarantine": partial(_write_quarantine, rejected)}
-
-    written = {}
-    for stage in STAGES:
-        with warehouse.transaction() as transaction:
-            names = [name for name in stage if only is None or name in only]
-            written |= run_together(warehouse.spark, {n: partial(writers[n], merge, transaction) for n in names})
-    return Load(merge, rejected, counts["rejected"], written)
+    parsed = parse_pages(pending, version="law_versions" in tables, structure="chapters" in tables)
+    return materialize_measured(parsed, rejected=F.count("rejection"))
 
 
 def _write_quarantine(rejected: DataFrame, merge: HistoryMerge, transaction: Transaction) -> Merged:

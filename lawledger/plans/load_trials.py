@@ -25,9 +25,6 @@ from lawledger.sources.schemas import HISTORY
 from lawledger.sources.tables import Tables, open_tables
 from lawledger.sources.warehouse import Warehouse
 
-_UP_TO_VERSIONS = ("law_statuses", "laws", "law_versions")
-_UP_TO_REVISIONS = ("laws", "chapters", "articles")
-
 
 def silver_load(
     spark: SparkSession, path: str, collection_date: date | None = None, source_name: str = DEFAULT_PORTAL.name
@@ -40,12 +37,13 @@ def silver_load(
 def silver_load_one_date(spark: SparkSession, path: str, collection_date: date = date(2026, 10, 3)) -> DataFrame:
     """Load one collection date and leave the others pending; count each table's rows before and after."""
     load, after = _trial(spark, path, collection_date=collection_date)
-    inserted = [{"table_name": name, "rows_inserted": load.written[name].inserted} for name in WRITERS]
+    names = [*WRITERS, "processed_objects"]
+    inserted = [{"table_name": name, "rows_inserted": load.written[name].inserted} for name in names]
     return totals_by(
         ["table_name"],
-        open_tables(spark, path).row_counts(WRITERS).withColumnRenamed("row_count", "rows_before"),
+        open_tables(spark, path).row_counts(names).withColumnRenamed("row_count", "rows_before"),
         small_frame(spark, inserted, "table_name string, rows_inserted bigint"),
-        after.row_counts(WRITERS).withColumnRenamed("row_count", "rows_after"),
+        after.row_counts(names).withColumnRenamed("row_count", "rows_after"),
     )
 
 
@@ -53,7 +51,7 @@ def silver_restart(spark: SparkSession, path: str) -> DataFrame:
     """A recovery drill: stop a load after its versions, run it again, and count the links of its versions."""
     objects = open_tables(spark, path)["bronze_objects"]
     stopped = Warehouse.trial(spark, path, HISTORY)
-    load_pages(stopped, objects, only=_UP_TO_VERSIONS)
+    load_pages(stopped, objects, only=["law_versions"])
 
     restarted = Warehouse(spark, stopped.root.uri)
     loaded = load_pages(restarted, objects).merge.versions.select("law_version_id", *LAW)
@@ -95,7 +93,7 @@ def silver_rebuild(spark: SparkSession, path: str) -> DataFrame:
 
 def late_object_backfill(spark: SparkSession, path: str) -> DataFrame:
     """Number new versions by the day their page arrived, and mark those that are out of date order."""
-    load, after = _trial(spark, path, run_order=riyadh_date("stored_at"), only=_UP_TO_VERSIONS)
+    load, after = _trial(spark, path, run_order=riyadh_date("stored_at"), only=["law_versions"])
     versions = after["law_versions"].select("law_id", "law_version_id", "version_number", "collected_at", KEY)
     compared = along(versions, ["law_id"], ["version_number"], latest_before=max_below(F.col("collected_at")))
     new = load.merge.versions.where("is_new").selectExpr(
@@ -137,7 +135,7 @@ def laws_merge(spark: SparkSession, path: str) -> DataFrame:
 
 def law_versions_merge(spark: SparkSession, path: str) -> DataFrame:
     """Give each unseen page text a numbered version, and reuse the version of a text seen before."""
-    load, after = _trial(spark, path, only=_UP_TO_VERSIONS)
+    load, after = _trial(spark, path, only=["law_versions"])
     seen = load.merge.versions.select(
         "law_version_id", *LAW, _stored_id("law_version_id", "stored_version_id"), "status_ar"
     )
@@ -156,7 +154,7 @@ def law_versions_merge(spark: SparkSession, path: str) -> DataFrame:
 
 def extraction_status_upsert(spark: SparkSession, path: str) -> DataFrame:
     """Upsert each loaded version's account of how its effective date was found; the last page wins."""
-    load, _ = _trial(spark, path, only=[*_UP_TO_VERSIONS, "extraction_statuses"])
+    load, _ = _trial(spark, path, only=["extraction_statuses"])
     return load.merge.diagnoses.select(
         *LAW,
         "page_hash",
@@ -168,7 +166,7 @@ def extraction_status_upsert(spark: SparkSession, path: str) -> DataFrame:
 
 def chapters_merge(spark: SparkSession, path: str) -> DataFrame:
     """Insert the chapters that the pending pages' laws do not have yet."""
-    load, after = _trial(spark, path, only=["laws", "chapters"])
+    load, after = _trial(spark, path, only=["chapters"])
     english = after["chapters"].selectExpr("chapter_id", "title_en as chapter_title_en")
     return load.merge.chapters.join(english, "chapter_id").select(
         *LAW, "chapter_title", "chapter_title_en", _stored_id("chapter_id", "stored_chapter_id"), "n_pages"
@@ -177,7 +175,7 @@ def chapters_merge(spark: SparkSession, path: str) -> DataFrame:
 
 def article_revisions_merge(spark: SparkSession, path: str) -> DataFrame:
     """Store each distinct wording of an article once, reusing a revision that differs only in layout."""
-    load, after = _trial(spark, path, only=_UP_TO_REVISIONS)
+    load, after = _trial(spark, path, only=["articles"])
     return load.merge.revisions.join(after["articles"].select("article_id", "content_ar"), "article_id").select(
         *LAW, *PLACE, "content_hash", _stored_id("article_id", "stored_article_id"), "content_ar"
     )
@@ -185,7 +183,7 @@ def article_revisions_merge(spark: SparkSession, path: str) -> DataFrame:
 
 def article_versions_merge(spark: SparkSession, path: str) -> DataFrame:
     """Link revisions to versions, and flag each article whose wording differs from its last appearance."""
-    load, after = _trial(spark, path, only=[*_UP_TO_VERSIONS, *_UP_TO_REVISIONS, "article_versions"])
+    load, after = _trial(spark, path, only=["article_versions"])
     return (
         load.merge.links.join(load.merge.versions.select("law_version_id", *LAW, "page_hash"), "law_version_id")
         .join(after["article_versions"].select("article_version_id", "is_changed"), "article_version_id")

@@ -74,6 +74,20 @@ class Warehouse:
                     raise ValueError(f"{self.root.uri} already has the table {name}")
                 transaction.parts[name] = list(source.parts.get(name, []))
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small commits have scattered into few files of even size."""
+        with self.transaction() as transaction:
+            transaction.replace(name, transaction.read(name).hint("rebalance"))
+
+    def unused_parts(self) -> list[str]:
+        """The folders that the current state does not need: superseded, or left behind by a failed job.
+
+        They may be removed by hand once no job is running and nobody reads an earlier state.
+        """
+        used = {part.partition(f"/{DATE_FOLDER}=")[0] for parts in self._commit.parts.values() for part in parts}
+        found = (f"{self.root.uri}/{name}/{entry}" for name in SCHEMAS for entry in self.root.modified(name))
+        return sorted(set(found) - used)
+
     def last_batch(self, stream: str) -> int:
         """The id of the last micro-batch that a stream committed here, or -1."""
         return self._commit.batches.get(stream, -1)
@@ -118,7 +132,7 @@ class Transaction:
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Leave out the rows that agree with a row of `keys` in all of its columns."""
-        self._rewrite_without(name, keys, self.parts.get(name, []))
+        self._rewrite_without(name, keys, self._parts_holding(name, keys, self.parts.get(name, [])))
 
     def put(self, name: str, rows: DataFrame, is_update: Column | None = None) -> Merged:
         """Add rows that take the place of stored rows with their key.
@@ -132,7 +146,9 @@ class Transaction:
             written = self.parts[name][len(earlier) :]
             dates = {"", *map(part_date, written)}
             keys = read_parts(self.spark, name, written).select(SCHEMAS[name].key)
-            self._rewrite_without(name, keys, [part for part in earlier if part_date(part) in dates])
+            candidates = [part for part in earlier if part_date(part) in dates]
+            is_certain = len(candidates) == 1 and is_update is not None
+            self._rewrite_without(name, keys, candidates if is_certain else self._parts_holding(name, keys, candidates))
         return Merged(measures["rows"], measures["updates"])
 
     def upsert(self, name: str, rows: DataFrame) -> Merged:
@@ -143,18 +159,21 @@ class Transaction:
         """Insert the rows with a new key and leave stored rows as they are."""
         return Merged(self.append(name, missing_rows(rows, self.read(name), SCHEMAS[name].key))["rows"])
 
-    def _rewrite_without(self, name: str, keys: DataFrame, candidates: list[str]) -> None:
-        """Replace those of the candidate parts that hold one of the keys by a copy that does not."""
-        if candidates:
-            label = F.regexp_extract("_metadata.file_path", _PART_LABEL, 0).alias("label")
-            located = read_parts(self.spark, name, candidates).select(*keys.columns, label)
-            hits = located.join(keys, keys.columns, "left_semi").select("label").distinct()
-            labels = {hit.label for hit in hits.collect()}
-            candidates = [part for part in candidates if "".join(re.findall(_PART_LABEL, part)) in labels]
-        if candidates:
-            remaining = read_parts(self.spark, name, candidates).join(keys, keys.columns, "left_anti")
+    def _parts_holding(self, name: str, keys: DataFrame, candidates: list[str]) -> list[str]:
+        if not candidates:
+            return []
+        label = F.regexp_extract("_metadata.file_path", _PART_LABEL, 0).alias("label")
+        located = read_parts(self.spark, name, candidates).select(*keys.columns, label)
+        hits = located.join(keys, keys.columns, "left_semi").select("label").distinct()
+        labels = {hit.label for hit in hits.collect()}
+        return [part for part in candidates if "".join(re.findall(_PART_LABEL, part)) in labels]
+
+    def _rewrite_without(self, name: str, keys: DataFrame, outdated: list[str]) -> None:
+        """Put a copy without the keys in the place of some parts."""
+        if outdated:
+            remaining = read_parts(self.spark, name, outdated).join(keys, keys.columns, "left_anti")
             copies, _ = self._write(name, remaining)
-            self.parts[name] = [part for part in self.parts[name] if part not in candidates] + copies
+            self.parts[name] = [part for part in self.parts[name] if part not in outdated] + copies
 
     def _write(self, name: str, rows: DataFrame, **metrics: Column) -> tuple[list[str], dict]:
         schema, part = SCHEMAS[name], f"{name}/rows-{uuid.uuid4().hex}"
