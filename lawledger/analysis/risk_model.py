@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawledger.analysis.training import in_fixed_layout
+from lawledger.analysis.training import in_fixed_layout, rounded
 from lawledger.history.versions import with_change_flag
 from lawledger.sources.scratch import materialize_measured
 from lawledger.sources.tables import Tables, open_tables
@@ -19,8 +19,6 @@ FEATURES = (
     "log1p(days_known)",
     "log1p(days_quiet)",
 )
-# Weights are cut to this many digits, so that the order in which tasks finish leaves no trace in the scores.
-WEIGHT_DIGITS = 5
 
 
 def amendment_risk_model(
@@ -72,5 +70,5 @@ def _learn_risk(training: DataFrame, n_laws: int, n_changed: int) -> Column:
         array_to_vector(F.array(*features)).alias("features"), F.expr("double(changed_next) as label")
     )
     model = LogisticRegression(regParam=0.05, maxIter=15).fit(examples)
-    weighted = (feature * round(float(weight), WEIGHT_DIGITS) for feature, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(weighted, round(model.intercept, WEIGHT_DIGITS))))
+    intercept, *weights = rounded([model.intercept, *model.coefficients.toArray()])
+    return 1 / (1 + F.exp(-sum((feature * weight for feature, weight in zip(features, weights)), intercept)))

@@ -2,17 +2,16 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lawledger.analysis.training import in_fixed_layout, terms_per_version
+from lawledger.analysis.training import in_fixed_layout, rounded, terms_per_version
 from lawledger.functions.expressions import constant, let
 from lawledger.functions.text import words
 from lawledger.history.versions import current_versions, with_diagnosis
+from lawledger.operators.frames import compute_once
 from lawledger.sources.scratch import materialize
 from lawledger.sources.tables import open_tables
 
@@ -51,14 +50,31 @@ def _predict(training: DataFrame, laws: DataFrame) -> DataFrame:
         share = sizes[commonest] / n_laws if n_laws else 0.0
         return laws.withColumns({"predicted_rule": F.lit(commonest), "confidence": F.lit(share)})
 
-    labelled = StringIndexerModel.from_labels(rules, "stored_rule", "label").transform(training)
-    stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "phrases", "features"),
-        LogisticRegression(family="multinomial", regParam=0.01, maxIter=15),
-        IndexToString(inputCol="prediction", outputCol="predicted_rule", labels=rules),
-    ]
-    model = Pipeline(stages=stages).fit(in_fixed_layout(labelled, n_laws))
-    return model.transform(laws).withColumn("confidence", F.array_max(vector_to_array("probability")))
+    label = F.array_position(constant(rules, "array<string>"), F.col("stored_rule")) - 1
+    examples = CountVectorizerModel.from_vocabulary(vocabulary, "phrases", "features").transform(training)
+    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=15).fit(
+        in_fixed_layout(examples.select("law_id", "features", label.alias("label")), n_laws)
+    )
+    scores = F.col("scores")
+    odds = F.transform(scores, lambda score: F.exp(score - F.array_max(scores)))
+    best = F.array_position(scores, F.array_max(scores)).cast("int")
+    return compute_once(laws, scores=_scores(model, vocabulary)).withColumns(
+        {
+            "predicted_rule": F.element_at(constant(rules, "array<string>"), best),
+            "confidence": 1 / F.aggregate(odds, F.lit(0.0), lambda total, share: total + share),
+        }
+    )
+
+
+def _scores(model: LogisticRegressionModel, vocabulary: list[str]) -> Column:
+    """A row's linear score for each rule. As an expression, it needs no model object on the executors."""
+    by_phrase = dict(zip(vocabulary, rounded(model.coefficientMatrix.toArray().T)))
+    weights = constant(by_phrase, "map<string,array<double>>")
+    return F.aggregate(
+        F.array_intersect(F.map_keys(weights), "phrases"),
+        constant(rounded(model.interceptVector.toArray()), "array<double>"),
+        lambda totals, phrase: F.zip_with(totals, weights[phrase], lambda total, weight: total + weight),
+    )
 
 
 def _telling_phrases(training: DataFrame, sizes: dict[str, int]) -> list[str]:

@@ -2,22 +2,35 @@
 
 from collections.abc import Callable
 
+import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lawledger.history.versions import with_articles
 from lawledger.sources.tables import Tables
 
-LAWS_PER_TASK = 20_000
+# Training is spread over up to BASE_TASKS small tasks, and over more only to keep them from growing large.
+BASE_TASKS = 32
+FEWEST_LAWS_PER_TASK = 4_000
+MOST_LAWS_PER_TASK = 200_000
+
+WEIGHT_DIGITS = 5
 
 
 def terms_per_version(versions: DataFrame, history: Tables, split: Callable[[Column], Column]) -> DataFrame:
     """law_version_id and `terms`: all that `split` finds in the version's articles, which came from one page."""
     articles = with_articles(versions.select("law_version_id"), history, "content_ar")
-    terms = F.flatten(F.collect_list(split(F.col("content_ar"))))
-    return articles.groupBy("law_version_id").agg(terms.alias("terms"))
+    wordings = articles.groupBy("law_version_id").agg(F.collect_list("content_ar").alias("wordings"))
+    return compute_once(wordings, terms=F.flatten(F.transform("wordings", split))).drop("wordings")
 
 
 def in_fixed_layout(laws: DataFrame, n_laws: int) -> DataFrame:
     """The rows in partitions and an order that depend on the rows alone, so that seeded training repeats."""
-    return laws.repartition(n_laws // LAWS_PER_TASK + 1, "law_id").sortWithinPartitions("law_id")
+    tasks = max(min(n_laws // FEWEST_LAWS_PER_TASK + 1, BASE_TASKS), n_laws // MOST_LAWS_PER_TASK)
+    return laws.repartition(tasks, "law_id").sortWithinPartitions("law_id")
+
+
+def rounded(weights: ArrayLike) -> list:
+    """Learned weights cut to a few digits, so that the order in which tasks finished leaves no trace."""
+    return np.round(weights, WEIGHT_DIGITS).tolist()

@@ -28,7 +28,7 @@ from lawledger.parsing.pages import read_pages
 
 def _formula(pattern: str) -> str:
     """A regex in which a space stands for any white space and every Arabic letter may carry diacritics."""
-    return UNICODE + re.sub("([ء-ي])", r"\1\\p{M}*", pattern).replace(" ", r"\s*")
+    return UNICODE + re.sub("([ء-غف-ي])", r"\1\\p{M}*", pattern).replace(" ", r"\s*")
 
 
 def _quoted(name: str) -> str:

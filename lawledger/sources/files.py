@@ -62,10 +62,17 @@ class TemporaryEntry:
     """An entry that this run named and made. These are the only things that the library ever deletes."""
 
     def __init__(self, fs, path, name: str):
-        self._fs, self._path, self._name = fs, path, name
+        self.name = name
+        self.uri: str = path.toString()
+        self._fs, self._path, self._is_kept = fs, path, False
 
-    def __enter__(self) -> str:
-        return self._name
+    def keep(self) -> None:
+        """Let the entry outlive its `with` block."""
+        self._is_kept = True
+
+    def __enter__(self) -> "TemporaryEntry":
+        return self
 
     def __exit__(self, *_) -> None:
-        self._fs.delete(self._path, True)
+        if not self._is_kept:
+            self._fs.delete(self._path, True)

@@ -22,10 +22,10 @@ def exclusive_run(root: Folder) -> Iterator[None]:
     A run first announces itself with a file and then looks for others, so of two runs at least one sees the
     other. It renews its file while it lives; the file of a killed run stops counting after a few minutes.
     """
-    with root.temporary(f"{LOCKS}/run-") as name:
-        root.write_text(name, "")
+    with root.temporary(f"{LOCKS}/run-") as own:
+        root.write_text(own.name, "")
         renewed = root.modified(LOCKS)
-        now = renewed.pop(name.removeprefix(f"{LOCKS}/"))
+        now = renewed.pop(own.name.removeprefix(f"{LOCKS}/"))
         if any(now - moment < ABANDONED_AFTER_SECONDS for moment in renewed.values()):
             raise AlreadyRunningError(f"Another run is working on {root.uri}")
 
@@ -33,7 +33,7 @@ def exclusive_run(root: Folder) -> Iterator[None]:
 
         def renew() -> None:
             while not finished.wait(HEARTBEAT_SECONDS):
-                root.write_text(name, "")
+                root.write_text(own.name, "")
 
         heartbeat = threading.Thread(target=renew, daemon=True)
         heartbeat.start()

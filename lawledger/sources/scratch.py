@@ -30,9 +30,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     The tables belong to `spark` even if they are made from a micro-batch, whose own session may have
     adaptive execution switched off.
     """
-    root = Folder(spark, _shared_root(spark))
-    with root.temporary("scope-") as name:
-        token = _scope.set((spark, f"{root.uri}/{name}"))
+    with Folder(spark, _shared_root(spark)).temporary("scope-") as folder:
+        token = _scope.set((spark, folder.uri))
         try:
             yield
         finally:

@@ -15,6 +15,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lawledger.functions.keys import KEY, key_date
 from lawledger.operators.merge import changed_rows, missing_rows
 from lawledger.sources.files import Folder
 from lawledger.sources.schemas import SCHEMAS
@@ -22,7 +23,7 @@ from lawledger.sources.scratch import new_folder, observed
 from lawledger.sources.tables import DATE_FOLDER, Commit, Tables, open_tables, part_date, read_parts
 
 # Identifies a part within the path of any of its files. Adopted files have no such label.
-_PART_LABEL = rf"/rows-[0-9a-f]{{32}}(?:/{DATE_FOLDER}=[0-9-]+)?"
+_PART_LABEL = rf"/rows-[0-9a-f]{{32}}(?:/{DATE_FOLDER}=[^/]+)?"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -176,15 +177,18 @@ class Transaction:
             self.parts[name] = [part for part in self.parts[name] if part not in outdated] + copies
 
     def _write(self, name: str, rows: DataFrame, **metrics: Column) -> tuple[list[str], dict]:
-        schema, part = SCHEMAS[name], f"{name}/rows-{uuid.uuid4().hex}"
-        folder = f"{self.root.uri}/{part}"
+        """Write rows to a new part. Returns its folders, none if it would be empty, and the measures."""
+        schema = SCHEMAS[name]
         rows, observation = observed(rows, **metrics)
         rows = rows.selectExpr(*(f"cast({column} as {kind}) {column}" for column, kind in schema.types.items()))
-        if not schema.by_date:
-            rows.write.parquet(folder)
-            measures = observation.get
-            return [folder] if measures["rows"] else [], measures
-        dated = rows.withColumn(DATE_FOLDER, F.substring_index("raw_object_key", "/", 1))
-        dated.write.partitionBy(DATE_FOLDER).parquet(folder)
-        days = sorted(entry for entry in self.root.modified(part) if entry.startswith(DATE_FOLDER))
-        return [f"{folder}/{day}" for day in days], observation.get
+        with self.root.temporary(f"{name}/rows-") as part:
+            if schema.by_date:
+                rows.withColumn(DATE_FOLDER, key_date(KEY)).write.partitionBy(DATE_FOLDER).parquet(part.uri)
+                days = sorted(entry for entry in self.root.modified(part.name) if entry.startswith(DATE_FOLDER))
+                folders = [f"{part.uri}/{day}" for day in days]
+            else:
+                rows.write.parquet(part.uri)
+                folders = [part.uri] if observation.get["rows"] else []
+            if folders:
+                part.keep()
+        return folders, observation.get
