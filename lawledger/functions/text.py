@@ -2,7 +2,8 @@
 
 import sys
 import unicodedata
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,10 +47,10 @@ def normalize_layout(text: Column) -> Column:
     """Unify line endings and drop trailing blanks and outer white space. Null becomes empty."""
 
     def trim_lines(lines: Column) -> Column:
-        untidy = lines.contains(" \n") | lines.contains("\t\n")
-        return F.when(untidy, F.regexp_replace(lines, _TRAILING_BLANKS, "\n")).otherwise(lines)
+        return _if_found(lines, (" \n", "\t\n"), F.regexp_replace(lines, _TRAILING_BLANKS, "\n"))
 
-    return or_empty(strip(let(_replace(_replace(text, "\r\n", "\n"), "\r", "\n"), trim_lines)))
+    unified = _if_found(text, ("\r",), _replace(_replace(text, "\r\n", "\n"), "\r", "\n"))
+    return or_empty(strip(let(unified, trim_lines)))
 
 
 def fingerprint(text: Column) -> Column:
@@ -64,8 +65,11 @@ def remove_diacritics(text: Column) -> Column:
 
 def collapse_blanks(text: Column) -> Column:
     """Turn each run of spaces and tabs into one space."""
-    halved = _replace(_replace(text, "\t", " "), "  ", " ")
-    return let(halved, lambda rest: F.when(rest.contains("  "), F.regexp_replace(rest, "  +", " ")).otherwise(rest))
+
+    def shorten_runs(rest: Column) -> Column:
+        return _if_found(rest, ("\t", "  "), F.regexp_replace(_replace(rest, "\t", " "), "  +", " "))
+
+    return let(_replace(text, "  ", " "), shorten_runs)
 
 
 def normalize_arabic(text: Column) -> Column:
@@ -94,6 +98,11 @@ def search(text: Column, pattern: str) -> Column:
     return let(text, lambda subject: F.when(subject.rlike(pattern), F.regexp_extract(subject, pattern, 1)))
 
 
+def _if_found(text: Column, signs: tuple[str, ...], repaired: Column) -> Column:
+    """The repaired text, computed only if a quick scan finds one of the signs that it needs repair."""
+    return F.when(reduce(or_, map(text.contains, signs)), repaired).otherwise(text)
+
+
 def _replace(text: Column, old: str, new: str) -> Column:
     """Works on the UTF-8 bytes, which is several times faster than a regex."""
     return F.replace(text, F.lit(old), F.lit(new))

@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawledger.crawl.fetches import FAILED, as_raw_objects, judge_addresses
+from lawledger.crawl.fetches import FAILED, as_raw_objects, is_good_fetch, judge_addresses
 from lawledger.crawl.listings import discover_urls
 from lawledger.crawl.portal import DEFAULT_PORTAL, Portal
 from lawledger.functions.dates import is_on_riyadh_date
@@ -83,8 +83,8 @@ def _mark_stored(judged: DataFrame) -> DataFrame:
 
 
 def _page_texts(addresses: DataFrame, law_pages: DataFrame) -> DataFrame:
-    chosen = law_pages.join(addresses.select("fetch_id", "raw_object_key"), "fetch_id")
-    return as_raw_objects(chosen.dropDuplicates(["fetch_id"]))
+    fetches = law_pages.where(is_good_fetch()).dropDuplicates(["fetch_id"])
+    return as_raw_objects(fetches.join(addresses.select("fetch_id", "raw_object_key"), "fetch_id"))
 
 
 def _write_log(judged: DataFrame, folder: str) -> None:

@@ -8,6 +8,7 @@ SETTINGS = {
     # Joins on a hot law rely on adaptive execution to split the oversized partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load runs several hundred distinct generated classes, and the default cache holds one hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation triples the time to build a plan.
