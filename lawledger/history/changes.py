@@ -72,7 +72,7 @@ def article_validity_periods(spark: SparkSession, path: str) -> DataFrame:
     differing = compare_versions(open_tables(spark, path)).where("not before.content_hash <=> after.content_hash")
     borders = materialize(differing.select("law_id", *PLACE, "remaining", "collected_at", "after"))
     # `remaining` counts down, so the border before a row in this order is the next one in time.
-    ended = along(borders, ["law_id", *PLACE], ["remaining"], end=max_before(F.struct("remaining", "collected_at")))
+    ended = along(borders, ["law_id", *PLACE], "remaining", end=max_before(F.struct("remaining", "collected_at")))
     return ended.where("after is not null").selectExpr(
         "after.article_version_id as first_link_id",
         "law_id",

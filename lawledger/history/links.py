@@ -16,12 +16,18 @@ def article_places(articles: DataFrame, chapters: DataFrame, *columns: str | Col
     return revisions.join(owners, "chapter_id").drop("chapter_id")
 
 
-def flag_changes(links: DataFrame, name: str) -> DataFrame:
+def appearance() -> Column:
+    """A link's content_hash in a struct that is greatest for an article's last appearance."""
+    return F.struct("version_number", "article_version_id", "content_hash")
+
+
+def flag_changes(links: DataFrame, name: str, may_repeat: bool = True) -> DataFrame:
     """Add a flag that tells whether a link's content_hash differs from that of its article's last appearance.
 
     That is the link of the same law_id and PLACE with the highest lower version_number, then the highest
-    article_version_id. An article's first appearance is no change.
+    article_version_id. An article's first appearance is no change. Without `may_repeat`, the caller vouches that
+    an article has few links per version number, which saves a pass.
     """
-    appearance = F.struct("version_number", "article_version_id", "content_hash")
-    compared = along(links, ["law_id", *PLACE], ["version_number"], _last=max_below(appearance))
+    tiebreak = "article_version_id" if may_repeat else None
+    compared = along(links, ["law_id", *PLACE], "version_number", tiebreak, _last=max_below(appearance()))
     return compared.withColumn(name, F.expr("coalesce(_last.content_hash != content_hash, false)")).drop("_last")

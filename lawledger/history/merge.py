@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lawledger.functions.text import fingerprint
-from lawledger.history.links import PLACE, article_places, flag_changes
+from lawledger.history.links import PLACE, appearance, flag_changes
 from lawledger.history.versions import EFFECTIVE_DATE_FIELD
-from lawledger.operators.concurrency import shared_property
-from lawledger.operators.frames import union_all
+from lawledger.operators.concurrency import run_together, shared_property
+from lawledger.operators.frames import lookup, union_all
 from lawledger.operators.merge import identify
 from lawledger.operators.ordered import number_rows
 from lawledger.parsing.effective import DIAGNOSIS
@@ -181,15 +181,31 @@ class HistoryMerge:
 
     def new_links(self) -> DataFrame:
         """The links to insert, flagged against the stored and the other new links of their articles."""
-        places = article_places(self.history["articles"], self._touched("chapters", self.laws, "law_id"))
-        numbers = self.history["law_versions"].select("law_version_id", "version_number")
-        stored = (
+        links, stored = run_together(
+            self.history.spark, {"links": lambda: self.links, "stored": self._stored_appearances}
+        ).values()
+        candidates = union_all([links.where("is_new"), stored])
+        return flag_changes(candidates, "is_changed", may_repeat=False).where("is_new")
+
+    def _stored_appearances(self) -> DataFrame:
+        """The stored links that can be the last appearance before a new link.
+
+        That is one link per article and version number, and of all the numbers below a law's lowest in the batch
+        only the highest, so a long history shrinks to about one row per article before it is shuffled.
+        """
+        lowest = self.versions.groupBy("law_id").agg(F.min("version_number").alias("lowest"))
+        chapters = lookup(self.history["chapters"], lowest, "law_id").selectExpr(
+            "chapter_id", "law_id", "title_ar as chapter_title", "lowest"
+        )
+        articles = self.history["articles"].selectExpr("article_id", "chapter_id", "title_ar as article_title")
+        return materialize(
             self.history["article_versions"]
-            .join(places, "article_id")
-            .join(numbers, "law_version_id")
-            .select("law_id", *PLACE, "version_number", "article_version_id", "content_hash")
+            .join(self.history["law_versions"].select("law_version_id", "version_number"), "law_version_id")
+            .join(articles.join(chapters, "chapter_id"), "article_id")
+            .groupBy("chapter_id", "law_id", *PLACE, F.expr("greatest(version_number, lowest - 1L)"))
+            .agg(F.max(appearance()).alias("last"))
+            .select("law_id", *PLACE, "last.*")
         )
-        return flag_changes(union_all([self.links.where("is_new"), stored]), "is_changed").where("is_new")
 
     def _identify(self, incoming: DataFrame, stored: DataFrame, key: list[str], id_column: str, **options):
         return identify(incoming, stored, key, id_column, self.baseline.last_ids[id_column], **options)

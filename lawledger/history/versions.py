@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lawledger.operators.frames import distinct_after_join
 from lawledger.operators.ordered import Running, along
 from lawledger.sources.tables import Tables
 
@@ -19,7 +20,7 @@ def version_record(*columns: str) -> Column:
 
 def along_versions(versions: DataFrame, **running: Running) -> DataFrame:
     """Add running aggregates along each law's versions, however many one law has."""
-    return along(versions, ["law_id"], VERSION_ORDER, **running)
+    return along(versions, ["law_id"], *VERSION_ORDER, **running)
 
 
 def current_versions(versions: DataFrame, *columns: str) -> DataFrame:
@@ -40,7 +41,7 @@ def with_status(rows: DataFrame, history: Tables) -> DataFrame:
 def with_articles(versions: DataFrame, history: Tables, *columns: str | Column) -> DataFrame:
     """One row per version and distinct existing article that it links, with some columns of the article."""
     links = history["article_versions"].select("law_version_id", "article_id")
-    linked = versions.join(links, "law_version_id").distinct()
+    linked = distinct_after_join(versions.join(links, "law_version_id"))
     return linked.join(history["articles"].select("article_id", *columns), "article_id")
 
 

@@ -38,6 +38,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return rows.join(table.hint("rebalance"), on, how)
 
 
+def distinct_after_join(rows: DataFrame) -> DataFrame:
+    """`distinct` with a shuffle of its own. Sharing a join's would keep that join's hot key from being split."""
+    return rows.select(F.struct("*").alias("row")).distinct().select("row.*")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

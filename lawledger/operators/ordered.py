@@ -5,15 +5,20 @@ windowed by itself, and only one summary row per block is brought together to ca
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lawledger.operators.frames import lookup
 from lawledger.sources.scratch import materialize
 
-# How many consecutive values of the leading order column share a block.
+# How many consecutive values of the order column share a block.
 BLOCK_WIDTH = 1024
+# Ties can crowd a block. One with more rows than this is cut further, by the column that breaks the ties.
+CROWDED_ROWS = 100_000
+# Block sizes are estimated from one row in this many. That decides only where to cut, never a result.
+PROBE_RATE = 100
 
 
 @dataclass(frozen=True)
@@ -23,61 +28,66 @@ class Running:
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
-    frame: Callable[[WindowSpec], WindowSpec]
+    includes_row: bool = False
+    skips_ties: bool = False
     backwards: bool = False
 
-    def window(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        return Window.partitionBy(*partition).orderBy(*(map(F.desc, order) if self.backwards else order))
+    def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate as a plain window function."""
+        columns = order[:1] if self.skips_ties else order
+        rows = Window.partitionBy(*partition).orderBy(*(map(F.desc, columns) if self.backwards else columns))
+        between = rows.rangeBetween if self.skips_ties else rows.rowsBetween
+        return self.aggregate(self.value).over(between(Window.unboundedPreceding, 0 if self.includes_row else -1))
 
 
 def sum_so_far(value: Column) -> Running:
     """The sum over this row and all earlier ones."""
-    return Running(value, F.sum, _add, _up_to_here)
+    return Running(value, F.sum, _add, includes_row=True)
 
 
 def sum_from_here(value: Column) -> Running:
     """The sum over this row and all later ones."""
-    return Running(value, F.sum, _add, _up_to_here, backwards=True)
+    return Running(value, F.sum, _add, includes_row=True, backwards=True)
 
 
 def max_so_far(value: Column) -> Running:
     """The greatest value of this row and all earlier ones."""
-    return Running(value, F.max, F.greatest, _up_to_here)
+    return Running(value, F.max, F.greatest, includes_row=True)
 
 
 def max_before(value: Column) -> Running:
     """The greatest value of the earlier rows. For a struct that starts with the order, this is `lag`."""
-    return Running(value, F.max, F.greatest, _before_here)
+    return Running(value, F.max, F.greatest)
 
 
 def min_after(value: Column) -> Running:
     """The least value of the later rows. For a struct that starts with the order, this is `lead`."""
-    return Running(value, F.min, F.least, _before_here, backwards=True)
+    return Running(value, F.min, F.least, backwards=True)
 
 
 def max_below(value: Column) -> Running:
-    """The greatest value of the rows with a strictly lower value in the only order column."""
-    return Running(value, F.max, F.greatest, lambda rows: rows.rangeBetween(Window.unboundedPreceding, -1))
+    """The greatest value of the rows that are strictly lower in the order column."""
+    return Running(value, F.max, F.greatest, skips_ties=True)
 
 
-def along(rows: DataFrame, by: Sequence[str], order: Sequence[str], **running: Running) -> DataFrame:
+def along(rows: DataFrame, by: Sequence[str], order: str, tiebreak: str | None = None, **running: Running) -> DataFrame:
     """Add running aggregates along each group's order. Null is a group value like any other.
 
-    The first order column must be an integer that counts up, such as a version number; it defines the blocks.
+    `order` is an integer that counts up, such as a version number, and `tiebreak` a numeric id for the rows
+    that share a number.
     """
-    block = F.struct(*by, F.floor(F.col(order[0]) / BLOCK_WIDTH).alias("_index"))
+    block = F.struct(*by, "_start", "_slice")
     # The hash leads the key because Spark sorts by a fixed-width prefix, which a struct does not have.
     key = ["_hash", "_block"]
-    blocks = rows.withColumns({"_hash": F.xxhash64(block), "_block": block})
+    blocks = _cut_into_blocks(rows, by, order, tiebreak).withColumns({"_hash": F.xxhash64(block), "_block": block})
 
     within, summaries, carried, combined = [], [], [], []
     for name, spec in running.items():
         inner, summary, outer = f"_within_{name}", f"_summary_{name}", f"_carried_{name}"
-        aggregate = spec.aggregate(spec.value)
-        other_blocks = _before_here(spec.window(by, ["_index"]))
-        within.append(aggregate.over(spec.frame(spec.window(key, order))).alias(inner))
-        summaries.append(aggregate.alias(summary))
-        carried.append(spec.aggregate(F.col(summary)).over(other_blocks).alias(outer))
+        other_blocks = replace(spec, value=F.col(summary), includes_row=False)
+        within.append(spec.over(key, [order, tiebreak] if tiebreak else [order]).alias(inner))
+        summaries.append(spec.aggregate(spec.value).alias(summary))
+        carried.append(other_blocks.over(by, ["_start", "_slice"]).alias(outer))
         combined.append(spec.combine(F.col(inner), F.col(outer)).alias(name))
 
     # Most groups fit into one block and carry nothing, so this side of the join stays small.
@@ -102,21 +112,33 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], by: S
         .sortWithinPartitions(*by, *order)
         .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     ).withColumn("_block", F.struct(*by, "_range"))
-    earlier = _before_here(Window.partitionBy(*(f"_block.{column}" for column in by)).orderBy("_block._range"))
+    earlier = Running(F.col("rows"), F.sum, _add).over([f"_block.{column}" for column in by], ["_block._range"])
     shifts = (
         ranges.groupBy("_block")
         .agg(F.count("*").alias("rows"), F.min("_place").alias("first_place"))
-        .select("_block", _add(1 - F.col("first_place"), F.sum("rows").over(earlier)).alias("_shift"))
+        .select("_block", _add(1 - F.col("first_place"), earlier).alias("_shift"))
     )
     return ranges.join(shifts, "_block").select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
-def _up_to_here(rows: WindowSpec) -> WindowSpec:
-    return rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _before_here(rows: WindowSpec) -> WindowSpec:
-    return rows.rowsBetween(Window.unboundedPreceding, -1)
+def _cut_into_blocks(rows: DataFrame, by: Sequence[str], order: str, tiebreak: str | None) -> DataFrame:
+    """Add `_start` and `_slice`, which together name a row's block and ascend with its group's order."""
+    blocks = rows.selectExpr("*", f"floor({order} / {BLOCK_WIDTH}) * {BLOCK_WIDTH} as _start", "0L as _slice")
+    if tiebreak is None:
+        return blocks
+    wide = blocks.withColumn("_wide", F.xxhash64(*by, "_start"))
+    crowded = (
+        wide.where(f"pmod(xxhash64({tiebreak}), {PROBE_RATE}) = 0")
+        .groupBy("_wide")
+        .agg(F.expr(f"count(*) * {PROBE_RATE} as rows"), F.expr(f"double(max({tiebreak})) - min({tiebreak}) as span"))
+        .where(f"rows > {CROWDED_ROWS}")
+        .selectExpr("_wide", f"floor(span / rows * {BLOCK_WIDTH}) + 1 as _stride")
+    )
+    if crowded.isEmpty():
+        return blocks
+    return lookup(wide, crowded, "_wide", "left").withColumns(
+        {"_start": F.expr(f"if(_stride is null, _start, {order})"), "_slice": F.expr(f"{tiebreak} div _stride")}
+    )
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -14,10 +14,10 @@ from lawledger.functions.dates import riyadh_date
 from lawledger.functions.keys import KEY
 from lawledger.history.links import PLACE
 from lawledger.history.merge import LAW
-from lawledger.history.versions import version_record
+from lawledger.history.versions import along_versions, version_record
 from lawledger.history.writers import WRITERS
 from lawledger.operators.frames import small_frame, totals_by
-from lawledger.operators.ordered import along, max_below
+from lawledger.operators.ordered import max_below
 from lawledger.parsing.effective import DIAGNOSIS
 from lawledger.parsing.pages import inspect_pages, read_pages
 from lawledger.plans.load import Load, load_pages
@@ -95,7 +95,7 @@ def late_object_backfill(spark: SparkSession, path: str) -> DataFrame:
     """Number new versions by the day their page arrived, and mark those that are out of date order."""
     load, after = _trial(spark, path, run_order=riyadh_date("stored_at"), only=["law_versions"])
     versions = after["law_versions"].select("law_id", "law_version_id", "version_number", "collected_at", KEY)
-    compared = along(versions, ["law_id"], ["version_number"], latest_before=max_below(F.col("collected_at")))
+    compared = along_versions(versions, latest_before=max_below(F.col("collected_at")))
     new = load.merge.versions.where("is_new").selectExpr(
         "law_version_id", *LAW, "page_hash", "first.load_order.run as arrival_date"
     )

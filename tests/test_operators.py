@@ -23,19 +23,28 @@ def scattered(spark):
 def events(scattered):
     dice = random.Random(2)
     rows = [
-        (dice.choice(["hot"] * 4 + ["a", "b", None]), dice.randint(-2, 40) * 256, n, dice.choice([None, *range(9)]))
+        (dice.choice(["hot"] * 4 + ["a", "b", None]), dice.randint(-2, 20) * 256 + n % 3, n - 99, dice.choice([None, *range(9)]))
         for n in range(1500)
     ]
     return scattered.createDataFrame(rows, "key string, step int, id int, value int")
 
 
-def test_running_aggregates_equal_plain_windows(events):
+@pytest.fixture(params=["roomy", "crowded"])
+def blocks(request, monkeypatch):
+    """With these limits the hot group's blocks count as crowded and are cut within their ties."""
+    if request.param == "crowded":
+        for name, value in {"BLOCK_WIDTH": 4, "CROWDED_ROWS": 14, "PROBE_RATE": 2}.items():
+            monkeypatch.setattr(ordered, name, value)
+
+
+def test_running_aggregates_equal_plain_windows(events, blocks):
     life, value = Window.partitionBy("key").orderBy("step", "id"), F.col("value")
     row = F.struct("step", "id", "value")
     actual = ordered.along(
         events,
         ["key"],
-        ["step", "id"],
+        "step",
+        "id",
         total=ordered.sum_so_far(value),
         rest=ordered.sum_from_here(value),
         peak=ordered.max_so_far(value),
@@ -53,9 +62,9 @@ def test_running_aggregates_equal_plain_windows(events):
     assert_rows(actual.selectExpr("id", "total", "rest", "peak", "previous.value as lag", "next.value as lead"), expected)
 
 
-def test_max_below_leaves_out_ties(events):
+def test_max_below_leaves_out_ties(events, blocks):
     lower = Window.partitionBy("key").orderBy("step").rangeBetween(Window.unboundedPreceding, -1)
-    actual = ordered.along(events, ["key"], ["step"], best=ordered.max_below(F.col("id")))
+    actual = ordered.along(events, ["key"], "step", "id", best=ordered.max_below(F.col("id")))
     assert_rows(actual, events.withColumn("best", F.max("id").over(lower)))
 
 
