@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawledger.analysis.training import in_fixed_layout, rounded
-from lawledger.history.versions import with_change_flag
+from lawledger.history.versions import for_each_date, with_change_flag
 from lawledger.sources.scratch import materialize_measured
 from lawledger.sources.tables import Tables, open_tables
 
@@ -45,8 +45,7 @@ def amendment_risk_model(
 def _track_records(history: Tables, dates: list[date], horizon_days: int) -> DataFrame:
     """Per law and date: its versions up to then, and whether it changed within the horizon after."""
     return (
-        with_change_flag(history["law_versions"], history["article_versions"])
-        .withColumn("as_of", F.explode(F.lit(dates)))
+        for_each_date(with_change_flag(history["law_versions"], history["article_versions"]), dates)
         .withColumn("age", F.datediff("as_of", "collected_at"))
         .groupBy("law_id", "as_of")
         .agg(

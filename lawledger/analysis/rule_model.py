@@ -27,13 +27,14 @@ def effective_rule_model(spark: SparkSession, path: str, predict_from: date = da
     """
     history = open_tables(spark, path)
     current = current_versions(history["law_versions"]).join(history["laws"], "law_id")
+    label = F.when(F.isnotnull("diagnosis"), F.coalesce("diagnosis.detected_rule", F.lit(NO_RULE)))
     laws = materialize(
         with_diagnosis(current, history)
         .join(terms_per_version(current, history, _word_pairs), "law_version_id", "left")
         .select(
             "law_id",
             (F.col("collected_at") >= predict_from).alias("is_predicted"),
-            F.when(F.isnotnull("diagnosis"), F.coalesce("diagnosis.detected_rule", F.lit(NO_RULE))).alias("stored_rule"),
+            label.alias("stored_rule"),
             F.expr("coalesce(array_distinct(terms), array()) as phrases"),
         )
     )

@@ -1,6 +1,7 @@
 """Reading and searching the current text of the laws at `path`."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from lawledger.functions.expressions import constant
 from lawledger.functions.ordinals import ARTICLES
 from lawledger.functions.text import words
-from lawledger.history.versions import current_laws, current_versions, with_articles
+from lawledger.history.versions import current_laws, current_versions, versions_in_force, with_articles
 from lawledger.operators.frames import compute_once, small_frame
 from lawledger.sources.scratch import materialize_measured
-from lawledger.sources.tables import open_tables
+from lawledger.sources.tables import Tables, open_tables
 
 EXAMPLE_SEARCHES = ("رخصة", "غرامة تفتيش", "رسوم سجل عقد")
 
@@ -20,25 +21,35 @@ K1 = 1.2
 B = 0.75
 
 
-def consolidated_text(spark: SparkSession, path: str) -> DataFrame:
-    """Each regulation's current text in article order. A group here is one version, which came from one page."""
-    history = open_tables(spark, path)
-    current = current_laws(history).select("law_id", "law_version_id")
+def assemble_texts(versions: DataFrame, history: Tables) -> DataFrame:
+    """Add n_articles and full_text, in article order, to versions. A version's articles came from one page."""
     number = F.coalesce(ARTICLES.number_of_title(F.col("title_ar")), F.lit(ARTICLES.highest + 1))
     section = F.expr(r"concat(coalesce(title_ar, ''), '\n', coalesce(content_ar, '')) as text")
     texts = (
-        with_articles(current, history, "title_ar", "content_ar")
+        with_articles(versions.select("law_version_id"), history, "title_ar", "content_ar")
         .groupBy("law_version_id")
         .agg(F.sort_array(F.collect_list(F.struct(number, "article_id", section))).text.alias("sections"))
     )
-    return current.join(texts, "law_version_id", "left").selectExpr(
-        "law_id",
-        "law_version_id",
+    return versions.join(texts, "law_version_id", "left").selectExpr(
+        *versions.columns,
         "bigint(coalesce(array_size(sections), 0)) as n_articles",
         r"concat_ws('\n\n', sections) as full_text",
     )
 
 
+def consolidated_text(spark: SparkSession, path: str) -> DataFrame:
+    """Each regulation's current text, assembled from its article revisions."""
+    history = open_tables(spark, path)
+    return assemble_texts(current_laws(history).select("law_id", "law_version_id"), history)
+
+
+def text_in_force(spark: SparkSession, path: str, as_of: date = date(2026, 6, 30)) -> DataFrame:
+    """The text of each regulation that was effective on a date, as far as was known then."""
+    history = open_tables(spark, path)
+    in_force = versions_in_force(history["law_versions"], [as_of]).join(history["laws"], "law_id", "left_semi")
+    return assemble_texts(in_force.select("law_id", "law_version_id", "effective_date"), history)
+
+
 def article_search(
     spark: SparkSession, path: str, searches: Sequence[str] = EXAMPLE_SEARCHES, top: int = 20
 ) -> DataFrame:

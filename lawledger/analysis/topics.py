@@ -35,7 +35,8 @@ def regulation_topics(spark: SparkSession, path: str, n_topics: int = 8, seed: i
 def _assign_topics(laws: DataFrame, n_laws: int, n_topics: int, seed: int) -> DataFrame:
     if n_laws < 2:
         return laws.withColumn("topic", F.lit(0))
-    hashed = HashingTF(inputCol="vocabulary", outputCol="present", numFeatures=HASHED_WORDS, binary=True).transform(laws)
+    hashing = HashingTF(inputCol="vocabulary", outputCol="present", numFeatures=HASHED_WORDS, binary=True)
+    hashed = hashing.transform(laws)
     rarity = IDF(inputCol="present", outputCol="features").fit(hashed).idf.toArray() + LEAST_WEIGHT
     vectors = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features").transform(hashed)
     # By Euclidean distance, sparse vectors drift into one large cluster and a few of single laws.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 REPORT_MODULES = (
     "crawl.queries",
+    "crawl.monitoring",
     "parsing.queries",
     "parsing.effective_queries",
     "parsing.amendments",

@@ -1,9 +1,9 @@
-"""Views of a crawl: the addresses it found, what each fetched page says, and how each run went."""
+"""Views of a crawl: the addresses it found and what each fetched page says."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawledger.crawl.fetches import FAILED, SUCCESS, fetch_order, is_good_fetch, judge_addresses
+from lawledger.crawl.fetches import fetch_order, is_good_fetch
 from lawledger.crawl.listings import discover_urls
 from lawledger.crawl.page_fields import (
     LABELS,
@@ -87,38 +87,6 @@ def document_records(spark: SparkSession, path: str, portal: Portal = DEFAULT_PO
     )
 
 
-def scrape_run_totals(spark: SparkSession, path: str, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
-    """Each crawl's addresses, successes, failures and retries, and how its listing differs from the last."""
-    tables = open_tables(spark, path)
-    addresses = judge_addresses(discover_urls(tables["listing_pages"], portal), tables["law_pages"])
-    # An address has one row per date, and the second window has one row per date in all.
-    by_date = Window.orderBy("collection_date")
-    crawls = (
-        addresses.withColumn("last_seen", F.lag("collection_date").over(by_date.partitionBy("url")))
-        .groupBy("collection_date", "last_seen")
-        .agg(
-            F.count("*").alias("n_urls"),
-            F.count_if(F.col("status") == SUCCESS).alias("n_success"),
-            F.count_if(F.col("status") == FAILED).alias("n_failed"),
-            F.count_if("was_retried").alias("n_retried"),
-        )
-    )
-    totals = ("n_urls", "n_success", "n_failed", "n_retried")
-    most_recent = F.col("most_recent")
-    n_kept = F.when(most_recent.last_seen == F.lag("collection_date").over(by_date), most_recent.n_urls).otherwise(0)
-    n_before = F.lag("n_urls").over(by_date)
-    return (
-        crawls.groupBy("collection_date")
-        .agg(F.max(F.struct("last_seen", "n_urls")).alias("most_recent"), *(F.sum(n).alias(n) for n in totals))
-        .select(
-            "collection_date",
-            *totals,
-            F.when(n_before.isNotNull(), F.col("n_urls") - n_kept).alias("n_appeared"),
-            (n_before - n_kept).alias("n_vanished"),
-        )
-    )
-
-
 def _fetches(spark: SparkSession, path: str) -> DataFrame:
     return spread(open_tables(spark, path)["law_pages"], "fetch_id")
 

@@ -27,10 +27,11 @@ def link_integrity(spark: SparkSession, path: str) -> DataFrame:
     """The links whose article or version is missing, or that join two different laws."""
     history = open_tables(spark, path)
     places = article_places(history["articles"], history["chapters"])
+    versions = history["law_versions"].selectExpr("law_version_id", "law_id as version_law_id")
     return (
         history["article_versions"]
         .join(places.selectExpr("article_id", "law_id as article_law_id"), "article_id", "left")
-        .join(history["law_versions"].selectExpr("law_version_id", "law_id as version_law_id"), "law_version_id", "left")
+        .join(versions, "law_version_id", "left")
         .selectExpr(
             "article_version_id",
             "case when article_law_id is null then 'missing_article'"

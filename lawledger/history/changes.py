@@ -98,7 +98,11 @@ def moved_articles(spark: SparkSession, path: str) -> DataFrame:
         )
         .where("content_hash is not null")
         .groupBy("law_version_id", "content_hash", "law_id")
-        .agg(F.expr("count(old) = 1 and count(new) = 1 as is_unique"), F.max("old").alias("old"), F.max("new").alias("new"))
+        .agg(
+            F.expr("count(old) = 1 and count(new) = 1 as is_unique"),
+            F.max("old").alias("old"),
+            F.max("new").alias("new"),
+        )
     )
     return wordings.where("is_unique and old != new").selectExpr(
         "law_version_id",

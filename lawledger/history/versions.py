@@ -1,8 +1,12 @@
 """A law's versions in order, and what its current version holds."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lawledger.functions.expressions import constant
 from lawledger.operators.frames import distinct_after_join
 from lawledger.operators.ordered import Running, along
 from lawledger.sources.tables import Tables
@@ -33,6 +37,22 @@ def current_laws(history: Tables, *columns: str) -> DataFrame:
     return current_versions(history["law_versions"], *columns).join(history["laws"], "law_id", "left_semi")
 
 
+def versions_in_force(versions: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Per law_id and as_of date, the latest effective version among those collected and effective by then."""
+    return (
+        for_each_date(versions.where("effective_date is not null"), dates)
+        .where("effective_date <= as_of and collected_at <= as_of")
+        .groupBy("law_id", "as_of")
+        .agg(F.max(F.struct("effective_date", *VERSION_ORDER)).alias("best"))
+        .select("law_id", "as_of", "best.law_version_id", "best.version_number", "best.effective_date")
+    )
+
+
+def for_each_date(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Each row once per distinct date, which is added as as_of."""
+    return rows.withColumn("as_of", F.explode(constant(sorted(set(dates)), "array<date>")))
+
+
 def with_status(rows: DataFrame, history: Tables) -> DataFrame:
     """Add status_en and status_ar for the rows' status_id; null if it is null or unknown."""
     return rows.join(history["law_statuses"], "status_id", "left")

@@ -55,7 +55,9 @@ PHRASE_EDITS = (
 
 # How notes begin, name a paragraph, add or remove one, and announce a wording.
 _LABEL = r"\d{1,3}|\p{Lo}"
-NEXT_NOTE = _formula(r"\n(?=-? (?:تم )?(?:عدلت|عدل|تعديل|إحلال|إضافة|حذفت|حذف|إلغاء|ألغيت) (?:هذه|عجز|الفقرة|فقرة|عبارة|كلمة))")
+NEXT_NOTE = _formula(
+    r"\n(?=-? (?:تم )?(?:عدلت|عدل|تعديل|إحلال|إضافة|حذفت|حذف|إلغاء|ألغيت) (?:هذه|عجز|الفقرة|فقرة|عبارة|كلمة))"
+)
 NAMED_PARAGRAPH = _formula(rf"(?:الفقرة|فقرة[^(\n]{{0,30}}رقم) \( ({_LABEL})ـ? \)")
 ADDS_PARAGRAPH = _formula("(?:إضافة|أضيفت) فقرة")
 REMOVES_PARAGRAPH = _formula("(?:حذفت|حذف|إلغاء|ألغيت) الفقرة")
@@ -127,7 +129,9 @@ def _replay_notes() -> Column:
             lambda amended: record(
                 content_ar=F.coalesce(strip(amended), state.content_ar),
                 n_partial=state.n_partial + (amended.isNotNull() & (edit.kind != "article")).cast("int"),
-                unapplied_notes=F.array_compact(F.array_append(state.unapplied_notes, F.when(amended.isNull(), edit.note))),
+                unapplied_notes=F.array_compact(
+                    F.array_append(state.unapplied_notes, F.when(amended.isNull(), edit.note))
+                ),
             ),
         )
 

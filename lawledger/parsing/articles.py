@@ -14,12 +14,14 @@ from lawledger.functions.ordinals import ARTICLES
 from lawledger.functions.text import UNICODE, WHITE_SPACE, fingerprint, or_null, strip
 from lawledger.parsing.headings import find_marks, locate_marks
 
-# An article heading with the rest of its line. With nothing after its number, it takes in the next line.
-HEADING = (
-    rf"{UNICODE}(?m)^(?:(?:المادة|مادة)\s*(?:{ARTICLES.word_pattern}|\(\s*\d+\s*\)|\d+)"
+# The ways to write an article's number, and a whole heading: such a number with the rest of its line. With
+# nothing after its number, a heading takes in the next line; stored fingerprints depend on this.
+NUMBERED = (
+    rf"(?:(?:المادة|مادة)\s*(?:{ARTICLES.word_pattern}|\(\s*\d+\s*\)|\d+)"
     rf"|\(المادة\s+{ARTICLES.word_pattern}\)"
-    r"|المادة\s+رقم\s*\(\d+\))\s*:?.*$"
+    r"|المادة\s+رقم\s*\(\d+\))"
 )
+HEADING = rf"{UNICODE}(?m)^{NUMBERED}\s*:?.*$"
 
 # The caption above an article's amendment notes, the phrases in a note that announce a new wording, and the
 # punctuation between such a phrase and the wording.

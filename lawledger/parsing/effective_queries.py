@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from lawledger.functions.durations import parse_duration
 from lawledger.functions.expressions import let
 from lawledger.functions.keys import KEY
-from lawledger.functions.text import words
-from lawledger.operators.frames import expand
+from lawledger.functions.text import fingerprint, words
+from lawledger.operators.frames import expand, lookup
 from lawledger.parsing.effective import DIAGNOSIS, all_clauses, clause_effect, first_clause
 from lawledger.parsing.effective_rules import Start, rules_starting_at
 from lawledger.parsing.pages import loadable_pages, read_pages, with_effect
 from lawledger.sources.scratch import materialize_measured
+from lawledger.sources.tables import open_tables
 
 _DELAYED = (Start.DELAY_AFTER_PUBLICATION, Start.MONTH_AFTER_DELAY)
 
@@ -26,6 +27,25 @@ def effective_dates(spark: SparkSession, path: str) -> DataFrame:
     return pages.select(KEY, "effective_date", *DIAGNOSIS)
 
 
+def effective_date_drift(spark: SparkSession, path: str) -> DataFrame:
+    """The stored versions whose effective date differs from what the rules give for their text today.
+
+    A load never corrects a version's date, so this is what a change of the rules leaves behind. Versions are
+    found by their fingerprint, through the first loadable page in the raw store that has it.
+    """
+    pages = with_effect(loadable_pages(read_pages(spark, path))).withColumn("page_hash", fingerprint(F.col("raw_text")))
+    today = pages.groupBy("page_hash").agg(F.min(F.struct(KEY, "effective_date", "detected_rule")).alias("today"))
+    compared = lookup(open_tables(spark, path)["law_versions"], today, "page_hash")
+    return compared.where("not effective_date <=> today.effective_date").selectExpr(
+        "law_version_id",
+        "law_id",
+        "today.raw_object_key",
+        "effective_date as stored_date",
+        "today.effective_date as derived_date",
+        "today.detected_rule",
+    )
+
+
 def effective_from_publication(spark: SparkSession, path: str) -> DataFrame:
     """Clauses by which a page takes effect on the day of its publication or the day after."""
     return _clauses(spark, path, Start.PUBLICATION, Start.DAY_AFTER_PUBLICATION).drop("duration_text")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from lawledger.functions.expressions import count_where, let, record
 from lawledger.functions.keys import KEY
-from lawledger.functions.text import collapse_blanks, normalize_layout, or_empty, remove_diacritics
+from lawledger.functions.text import UNICODE, collapse_blanks, normalize_layout, or_empty, remove_diacritics, strip
 from lawledger.operators.frames import compute_once, expand, lookup
-from lawledger.parsing.articles import annotated_sections, article_marks, article_sections, articles_in_force
+from lawledger.parsing.articles import NUMBERED, annotated_sections, article_marks, article_sections, articles_in_force
 from lawledger.parsing.chapters import (
     chapter_at,
     chapter_marks,
@@ -126,6 +126,14 @@ def page_parse_report(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def swallowed_heading_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that no article gets, because the heading above them has nothing after its number."""
+    headings = _numbered(read_pages(spark, path), article_marks("raw_text"))
+    next_line = strip(F.regexp_extract("line", rf"{UNICODE}\A{NUMBERED}\s*\n\s*:?(.*)", 1))
+    lines = compute_once(headings.where(F.col("line").contains("\n")), lost_text=next_line)
+    return lines.where("lost_text != ''").selectExpr(KEY, "position", "number as article_number", "lost_text")
+
+
 def _with_article_marks(spark: SparkSession, path: str) -> DataFrame:
     return compute_once(read_pages(spark, path), article_marks=article_marks("raw_text"))
 

@@ -43,8 +43,9 @@ def run_days(
     Each stage reads what the one before committed, and a failure ends the run. Every stage is idempotent, so
     a stopped day is finished by running it again and a finished day changes nothing.
     """
+    due = sorted(_crawl_dates(crawl) if days is None else days)
     with exclusive_run(warehouse.root):
-        return [_run_day(warehouse, crawl, day, portal) for day in sorted(_crawl_dates(crawl) if days is None else days)]
+        return [_run_day(warehouse, crawl, day, portal) for day in due]
 
 
 def daily_run(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,6 @@ tables as they were, and adding rows costs only the rows added.
 
 import json
 import re
-import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass

@@ -74,4 +74,5 @@ def _counts_with(new: DataFrame, earlier: DataFrame, counts: DataFrame) -> DataF
     )
     sums = (F.sum(name).alias(name) for name in ("n_changes", "n_versions", "n_undated"))
     so_far = counts.join(new.select("regulation_id").distinct(), "regulation_id", "left_semi")
-    return so_far.unionByName(increments).groupBy("regulation_id").agg(*sums, F.max("last_changed").alias("last_changed"))
+    last_changed = F.max("last_changed").alias("last_changed")
+    return so_far.unionByName(increments).groupBy("regulation_id").agg(*sums, last_changed)

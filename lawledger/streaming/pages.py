@@ -37,7 +37,8 @@ def growth_by_law(
     pages = expand(raw_pages(objects), parse_metadata("raw_text")).select(KEY, *LAW)
     loaded = pages.join(added("processed_objects"), KEY).groupBy(LAW).agg(F.count("*").alias("n_pages"))
     source_id = after["law_sources"].where(F.col("name_en") == source_name).agg(F.min("source_id")).scalar()
-    laws = after["laws"].where(F.col("source_id").eqNullSafe(source_id)).groupBy(LAW).agg(F.min("law_id").alias("law_id"))
+    of_source = after["laws"].where(F.col("source_id").eqNullSafe(source_id))
+    laws = of_source.groupBy(LAW).agg(F.min("law_id").alias("law_id"))
     growth = totals_by(
         ["law_id"],
         added("law_versions").selectExpr("law_id", "1L as new_versions"),

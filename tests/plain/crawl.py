@@ -66,7 +66,9 @@ class Document(HTMLParser):
 
     def translation(self) -> str | None:
         anchors = self.root.findall(".//a[@href]")
-        hrefs = [a.get("href") for a in anchors if re.search("translated document|الوثيقة المترجمة", text_of(a).lower())]
+        hrefs = [
+            a.get("href") for a in anchors if re.search("translated document|الوثيقة المترجمة", text_of(a).lower())
+        ]
         return urljoin(SITE, hrefs[0]) if hrefs else None
 
     def law_urls(self) -> list[str]:

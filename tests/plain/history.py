@@ -1,6 +1,6 @@
 """A history in dictionaries that takes in one page, and one row, at a time."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import count
 from types import SimpleNamespace
 
@@ -69,6 +69,19 @@ class History:
                 self.rejected.append(page) if page.rejection else self._load_page(page)
         return self
 
+    def growth(self) -> list[tuple]:
+        """Per loaded law: title, issue date, pages, new versions, chapters and revisions, and last number."""
+        versions, chapters = self.rows["law_versions"], self.rows["chapters"]
+        added = [
+            Counter(step.law.law_id for step in self.loaded),
+            Counter(row.law_id for i, row in versions.items() if is_new(i)),
+            Counter(row.law_id for i, row in chapters.items() if is_new(i)),
+            Counter(chapters[row.chapter_id].law_id for i, row in self.rows["articles"].items() if is_new(i)),
+            dict(sorted((row.law_id, row.version_number) for row in versions.values())),
+        ]
+        laws = (self.rows["laws"][law_id] for law_id in added[0])
+        return [(law.title_ar, law.issue_date, *(figures[law.law_id] for figures in added)) for law in laws]
+
     def _load_page(self, page: Page) -> None:
         status = self._ensure("law_statuses", status_ar=page.status, status_en=ENGLISH.get(page.status, page.status))
         law = self._ensure(
@@ -95,7 +108,9 @@ class History:
             collected_at=page.collected_at,
         )
         version.status_id = status.status_id
-        diagnosis = self._ensure("extraction_statuses", law_version_id=version.law_version_id, field_name="effective_date")
+        diagnosis = self._ensure(
+            "extraction_statuses", law_version_id=version.law_version_id, field_name="effective_date"
+        )
         vars(diagnosis).update(
             extraction_status=page.effect.status, reason=page.effect.reason, detected_rule=page.effect.rule
         )

@@ -25,7 +25,9 @@ def _ordinals(units: str, one: str, teen: str) -> list[str]:
     return words
 
 
-FEMININE = _ordinals("الأولى الثانية الثالثة الرابعة الخامسة السادسة السابعة الثامنة التاسعة العاشرة", "الحادية", "عشرة")
+FEMININE = _ordinals(
+    "الأولى الثانية الثالثة الرابعة الخامسة السادسة السابعة الثامنة التاسعة العاشرة", "الحادية", "عشرة"
+)
 MASCULINE = _ordinals("الأول الثاني الثالث الرابع الخامس السادس السابع الثامن التاسع العاشر", "الحادي", "عشر")[:99]
 
 # The formulas of entry into force by priority. V is "applies", A is "after" and D is the delay.

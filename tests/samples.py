@@ -71,13 +71,17 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     dice = random.Random(seed)
     texts = [_awkward_page(dice) for _ in range(160)]
     objects = [
-        stored(dice.randint(1, 5), f"{dice.choice('abAB')}{n % 9}", _relaid(dice, dice.choice(texts)), dice.randint(-1, 3))
+        stored(
+            dice.randint(1, 5), f"{dice.choice('abAB')}{n % 9}", _relaid(dice, dice.choice(texts)), dice.randint(-1, 3)
+        )
         for n in range(600)
     ]
-    odd_keys = ("manual/x/raw.txt", "2026-02-30/x/raw.txt", "2026-10-3/x/raw.txt", "2026-10-03/raw.txt",
-                "2026-10-03/x/y/raw.txt", "2026-10-03/x/RAW.TXT", "2026-10-03/x/old_raw.txt", "2026-10-03/_x y%20/raw.txt")
+    odd_keys = [f"{folder}/x/raw.txt" for folder in ("manual", "2026-02-30", "2026-10-3", "2026-10-03/deeper")]
+    odd_keys += [f"2026-10-03/{name}" for name in ("raw.txt", "x/RAW.TXT", "x/old_raw.txt", "_x y%20/raw.txt")]
     objects += [{**stored(3, "x", page()), "raw_object_key": key} for key in odd_keys]
-    objects += [stored(4, f"broken{n}", text) for n, text in enumerate([None, "", "خطأ", page(status=""), page(status=" ")])]
+    objects += [
+        stored(4, f"broken{n}", text) for n, text in enumerate([None, "", "خطأ", page(status=""), page(status=" ")])
+    ]
     objects += [stored(2, f"own{n}", text) for n, text in enumerate(texts)]
     objects = list({row["raw_object_key"]: row for row in objects}.values())
     keys = [row["raw_object_key"] for row in objects]
@@ -92,8 +96,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 def _awkward_page(dice: random.Random) -> str:
     def heading(number: int) -> str:
         word, digits = FEMININE[number - 1], str(number).translate(str.maketrans("0123456789", "٠١٢٣٤٥٦٧٨٩"))
-        styles = (f"المادة {word}", f"مادة {digits}", f"المادة ( {number} )", f"(المادة {word})", f"المادة رقم ({number})",
-                  f"المادة\n{word}")
+        styles = [f"المادة {word}", f"مادة {digits}", f"المادة ( {number} )", f"(المادة {word})"]
+        styles += [f"المادة رقم ({number})", f"المادة\n{word}"]
         return dice.choice(styles) + dice.choice([":", ":", ":", " :", f"{NO_BREAK_SPACE}:", " مكرر", ""])
 
     def chapter() -> str:
@@ -116,7 +120,9 @@ def _awkward_page(dice: random.Random) -> str:
         if dice.random() < 0.3:
             lines += dice.choice([["تعديلات المادة"], ["تعديلات المادة", heading(number)], [heading(numbers[0])]])
             lines.append(note())
-    lines += dice.choice([[], ["الإسم", "تعليق"], *[list(map(heading, numbers))] * 12, ["مادة 0:"], ["مادة 99999999999"]])
+    lines += dice.choice(
+        [[], ["الإسم", "تعليق"], *[list(map(heading, numbers))] * 12, ["مادة 0:"], ["مادة 99999999999"]]
+    )
     return page(
         *lines,
         title=dice.choice([*TITLES, f" {TITLES[0]}{NO_BREAK_SPACE}"]),
@@ -147,7 +153,8 @@ def _awkward_history(dice: random.Random, texts: list[str], keys: list[str]) ->
             for i, english, arabic in [(1, "Active", "ساري"), (2, "Repealed", "لاغي"), (3, "In force", "ساري")]
         ],
         "laws": table(
-            "law_id", 24, source_id=[4, 4, 4, 9, 77, None], title_en=[None, "Ports"], title_ar=[*TITLES[:4], "آخر", "غيره"],
+            "law_id", 24, source_id=[4, 4, 4, 9, 77, None], title_en=[None, "Ports"],
+            title_ar=[*TITLES[:4], "آخر", "غيره"],
             issue_date=[date(2024, 1, 10), date(2024, 1, 10), date(2024, 1, 11), date(2023, 5, 1)],
             issue_date_hijri=["1445/06/28 هـ", "1445/01/30", "1445/02/30 هـ", "1342/12/29", "1445/00/10", "45/1/1", ""],
             publication_date=[None, date(2024, 1, 31), date(2022, 11, 30), date(2024, 3, 1)],
@@ -175,7 +182,8 @@ def _awkward_history(dice: random.Random, texts: list[str], keys: list[str]) ->
         ),
         "article_versions": table(
             "article_version_id", 1500, article_id=range(1, 570), law_version_id=range(40, 300),
-            content_hash=[digest(text) for text in WORDINGS[:5]], is_changed=[True, False, False], status_id=[1, 5, None],
+            content_hash=[digest(text) for text in WORDINGS[:5]], is_changed=[True, False, False],
+            status_id=[1, 5, None],
         ),
     }
     # Most links stay within their law, as a load would have made them.
@@ -197,7 +205,8 @@ def _awkward_crawl(dice: random.Random, texts: list[str]) -> dict[str, list[dict
         "<div><LABEL title='a > b'>أدوات <b>إصدار</b> النظام</LABEL><span> </span> قرار&nbsp;&#1633;</div>",
         "<p><label>الحالة</label></p><p><label>الحالة :</label><i><SPAN>ملغي جزئيا</SPAN></i></p>",
         "<p><label>الاسم</label><span>أ<br/>ب</span><span>ج</span></p>",
-        "<p><label>تاريخ النشر</label>Corresponding to 31/2/2020</p><p><label>تاريخ الإصدار</label>الموافق: ٣/٤/٢٠٢٠</p>",
+        "<p><label>تاريخ النشر</label>Corresponding to 31/2/2020</p>"
+        "<p><label>تاريخ الإصدار</label>الموافق: ٣/٤/٢٠٢٠</p>",
         "<h4>LAW NAME</h4>Ports<h4>Law description</h4><p>Law Name</p><p>Law Status</p>repealed",
         "<p><label>Issue Tools</label></p><p><label>Issue Tools</label><a></a><a>Order</a></p>",
         "<div class='x system_brief'><div class=HTMLContainer>ملخص<!-- c -->آخر</div></div>",
@@ -219,7 +228,9 @@ def _awkward_crawl(dice: random.Random, texts: list[str]) -> dict[str, list[dict
          "fetched_at": dice.choice(moments), "html": dice.choice([listing()] * 5 + [None])}
         for n in range(50)
     ]
-    listings.append({"listing_id": 99, "category_id": 1, "page_number": 1, "fetched_at": NIGHT + timedelta(9), "html": ""})
+    listings.append(
+        {"listing_id": 99, "category_id": 1, "page_number": 1, "fetched_at": NIGHT + timedelta(9), "html": ""}
+    )
     fetches = [
         {"fetch_id": n, "url": "https://portal.example" + dice.choice(hrefs), "fetched_at": dice.choice(moments),
          "http_status": dice.choice([200] * 6 + [399, 400, None]), "html": dice.choice([law_page()] * 8 + ["", None])}

@@ -17,7 +17,9 @@ from tests.support import assert_rows, read_rows, rows_of
 
 @pytest.fixture(scope="module")
 def stored(path):
-    tables = {name: {getattr(row, schema.key[0]): row for row in read_rows(path, name)} for name, schema in HISTORY.items()}
+    tables = {
+        name: {getattr(row, schema.key[0]): row for row in read_rows(path, name)} for name, schema in HISTORY.items()
+    }
     history = SimpleNamespace(**tables)
     versions = sorted(history.law_versions.values(), key=lambda row: (row.version_number, row.law_version_id))
     history.current = {version.law_id: version for version in versions if version.law_id in history.laws}
@@ -89,7 +91,9 @@ def test_inherited_dates(spark, path, stored):
 
 def test_word_changes(spark, path, stored):
     def measure(event):
-        old, new = ((stored.articles[i].content_ar or "").split() for i in (event.previous_article_id, event.article_id))
+        old, new = (
+            (stored.articles[i].content_ar or "").split() for i in (event.previous_article_id, event.article_id)
+        )
         kept = graphs.common_subsequence(old, new)
         similarity = 2 * kept / len(old + new) if old + new else 1.0
         ids = event.law_version_id, event.article_id, event.previous_article_id

@@ -30,7 +30,9 @@ def test_layout_and_fingerprints_of_random_white_space(spark):
 
 def test_only_diacritics_are_removed(spark):
     block = "".join(map(chr, range(0x600, 0x700)))
-    assert evaluate(spark, text.normalize_arabic, [block, "أ \t \N{ARABIC FATHA}   ب\r\n"]) == [page.bare(block), "أ ب\r\n"]
+    assert evaluate(
+        spark, text.normalize_arabic, [block, "أ \t \N{ARABIC FATHA}   ب\r\n"]
+    ) == [page.bare(block), "أ ب\r\n"]
 
 
 def test_digits_of_any_script(spark):
@@ -95,6 +97,8 @@ def test_link_targets_keep_query_parameters_and_survive_bad_addresses(spark):
     assert found == [["https://site.example/law/1?a&copy=2&b", "http://[/law/2"]]
 
 
-@given(st.lists(st.sampled_from("abcd"), max_size=40), st.lists(st.sampled_from("abcd"), max_size=40), st.integers(1, 50))
+@given(
+    st.lists(st.sampled_from("abcd"), max_size=40), st.lists(st.sampled_from("abcd"), max_size=40), st.integers(1, 50)
+)
 def test_common_subsequence_in_strips_of_any_width(left, right, strip_words):
     assert longest_common_subsequence(left, right, strip_words) == graphs.common_subsequence(left, right)

@@ -49,7 +49,9 @@ def test_outcomes(spark, path, history):
     expected = [(page.key, page.rejection, *[None] * 5) for page in history.rejected]
     seen = set()
     for step in history.loaded:
-        law_is_new, version_is_new = (is_new(i) and i not in seen for i in (step.law.law_id, step.version.law_version_id))
+        law_is_new, version_is_new = (
+            is_new(i) and i not in seen for i in (step.law.law_id, step.version.law_version_id)
+        )
         seen |= {step.law.law_id, step.version.law_version_id}
         outcome = "new_law" if law_is_new else "new_version" if version_is_new else "known_version"
         sizes = len(step.page.chapters), len(step.page.articles)
@@ -72,7 +74,12 @@ def test_restart(spark, path, history):
     n_links = Counter(link.law_version_id for link in links)
     n_changed = Counter(link.law_version_id for link in links if link.is_changed)
     expected = {
-        (*version_of(s), s.version.version_number, n_links[s.version.law_version_id], n_changed[s.version.law_version_id])
+        (
+            *version_of(s),
+            s.version.version_number,
+            n_links[s.version.law_version_id],
+            n_changed[s.version.law_version_id],
+        )
         for s in history.loaded
     }
     assert_rows(load_trials.silver_restart(spark, path), expected)
@@ -144,7 +151,9 @@ def test_diagnoses(spark, path, history):
     def row(step):
         now, before = step.diagnosis, given.get(step.diagnosis.extraction_id)
         action = "inserted" if not before else "unchanged" if before == now else "updated"
-        return *version_of(step), stored_id(now.extraction_id), action, now.extraction_status, now.reason, now.detected_rule
+        return *version_of(step), stored_id(
+            now.extraction_id
+        ), action, now.extraction_status, now.reason, now.detected_rule
 
     assert_rows(load_trials.extraction_status_upsert(spark, path), set(map(row, history.loaded)))
 
@@ -188,7 +197,9 @@ def test_daily_run(spark, path, calendar):
         entries, before = [entry for entry in log if entry.day == day], totals()
         collected = [Page(entry.key, entry.text, calendar) for entry in entries if entry.is_stored]
         state.load(collected).flag_new_links()
-        facts = {(k.article_id, k.law_version_id) for k in links.values() if k.is_changed and k.law_version_id in versions}
+        facts = {
+            (k.article_id, k.law_version_id) for k in links.values() if k.is_changed and k.law_version_id in versions
+        }
         added = (now - then for now, then in zip(totals(), before))
         failed = sum(entry.error is not None for entry in entries)
         expected.append((day, len(entries), failed, len(collected), *added, len(laws), len(facts)))

@@ -48,7 +48,9 @@ def test_rule_model_beats_the_commonest_rule(spark, large):
 def test_rule_model_never_sees_the_labels_it_predicts(spark, archive, tmp_path):
     newer = {law.law_id for law in read_rows(archive, "laws") if law.collected_at >= date(2026, 1, 1)}
     versions = {row.law_version_id for row in read_rows(archive, "law_versions") if row.law_id in newer}
-    blind = altered(archive, tmp_path, extraction_statuses=lambda rows: [r for r in rows if r["law_version_id"] not in versions])
+    blind = altered(
+        archive, tmp_path, extraction_statuses=lambda rows: [r for r in rows if r["law_version_id"] not in versions]
+    )
     assert_rows(*(effective_rule_model(spark, path).drop("stored_rule") for path in (archive, blind)))
 
 
@@ -64,7 +66,9 @@ def test_risk_ranks_the_laws_that_changed_higher(spark, large):
 
 
 def test_risk_ignores_everything_after_the_cutoff(spark, archive, tmp_path):
-    known = altered(archive, tmp_path, law_versions=lambda rows: [r for r in rows if r["collected_at"] <= date(2026, 6, 30)])
+    known = altered(
+        archive, tmp_path, law_versions=lambda rows: [r for r in rows if r["collected_at"] <= date(2026, 6, 30)]
+    )
     assert_rows(*(amendment_risk_model(spark, path).drop("changed_next") for path in (archive, known)))
 
 
@@ -116,5 +120,7 @@ def test_laws_with_one_and_the_same_word_share_a_topic(spark, awkward, tmp_path)
 
 def test_rule_model_on_odd_rows(spark, path):
     versioned = {row.law_id for row in read_rows(path, "law_versions")}
-    expected = [(law.law_id,) for law in read_rows(path, "laws") if law.law_id in versioned and law.collected_at.year > 2025]
+    expected = [
+        (law.law_id,) for law in read_rows(path, "laws") if law.law_id in versioned and law.collected_at.year > 2025
+    ]
     assert_rows(effective_rule_model(spark, path).where("confidence between 0 and 1").select("law_id"), expected)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lawledger.operators import graph, ordered
 from lawledger.operators.concurrency import run_together
+from lawledger.operators.frames import lookup
 from lawledger.operators.merge import changed_rows, identify
 from tests.plain import graphs
 from tests.support import assert_rows, rows_of, settings
@@ -23,7 +24,12 @@ def scattered(spark):
 def events(scattered):
     dice = random.Random(2)
     rows = [
-        (dice.choice(["hot"] * 4 + ["a", "b", None]), dice.randint(-2, 20) * 256 + n % 3, n - 99, dice.choice([None, *range(9)]))
+        (
+            dice.choice(["hot"] * 4 + ["a", "b", None]),
+            dice.randint(-2, 20) * 256 + n % 3,
+            n - 99,
+            dice.choice([None, *range(9)]),
+        )
         for n in range(1500)
     ]
     return scattered.createDataFrame(rows, "key string, step int, id int, value int")
@@ -59,7 +65,9 @@ def test_running_aggregates_equal_plain_windows(events, blocks):
         F.lag(value).over(life),
         F.lead(value).over(life),
     )
-    assert_rows(actual.selectExpr("id", "total", "rest", "peak", "previous.value as lag", "next.value as lead"), expected)
+    assert_rows(
+        actual.selectExpr("id", "total", "rest", "peak", "previous.value as lag", "next.value as lead"), expected
+    )
 
 
 def test_max_below_leaves_out_ties(events, blocks):
@@ -85,6 +93,20 @@ def test_new_ids_are_unique_unused_and_repeatable(scattered):
     assert len(set(ids.values())) == 199_999 and min(ids.values()) > 99
 
 
+def test_a_lookup_splits_its_hot_key(scattered):
+    eager_splitting = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    rows = scattered.range(0, 40_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, id, -1) as key")
+    with settings(scattered, eager_splitting):
+        joined = lookup(rows, rows.groupBy("key").count(), "key")
+        assert len(joined.collect()) == 40_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_changed_rows_treat_nulls_as_values(spark):
     stored = spark.createDataFrame([(1, None), (2, None), (3, "a")], "id int, value string")
     incoming = spark.createDataFrame([(1, None), (2, "b"), (3, None), (4, None)], "id int, value string")
@@ -96,7 +118,9 @@ def test_groups_over_long_chains_and_a_hot_key(scattered):
     nodes = dice.sample(range(-500, 2500), 3000)
     chains = [*pairwise(nodes[:800]), *pairwise(sorted(nodes[800:1400]))]
     keys = [(node, f"pair {n}") for n, pair in enumerate(chains) for node in pair]
-    keys += [(node, "hot") for node in nodes[1400:2400]] + [(dice.choice(nodes[2400:]), str(n % 150)) for n in range(300)]
+    keys += [(node, "hot") for node in nodes[1400:2400]] + [
+        (dice.choice(nodes[2400:]), str(n % 150)) for n in range(300)
+    ]
     groups = graph.group_by_shared_keys(
         scattered.createDataFrame([(node,) for node in nodes], "node bigint"),
         scattered.createDataFrame(keys, "node bigint, key string"),

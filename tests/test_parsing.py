@@ -8,7 +8,7 @@ import pytest
 from lawledger.parsing import effective_queries, queries
 from lawledger.plans.load_trials import raw_text_quarantine
 from tests.plain.page import NO_CHAPTERS, digest, letters, read_delay, read_pages
-from tests.support import assert_rows
+from tests.support import assert_rows, read_rows
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +54,14 @@ def test_article_contents(spark, path, pages):
     assert_rows(queries.article_contents(spark, path), expected)
 
 
+def test_swallowed_lines(spark, path, pages):
+    rests = [(page, h, h.match[0].removeprefix(h.match[1])) for page in pages for h in page.headings]
+    lines = [
+        (p.key, h.position, h.number, rest.strip().removeprefix(":").strip()) for p, h, rest in rests if "\n" in rest
+    ]
+    assert_rows(queries.swallowed_heading_lines(spark, path), [line for line in lines if line[-1]])
+
+
 def test_chapter_headings(spark, path, pages):
     expected = [
         (page.key, h.position, h.match[2], h.number, h.start, h.match["rest"].strip())
@@ -106,6 +114,16 @@ def test_effective_dates(spark, path, loadable):
     assert_rows(effective_queries.effective_dates(spark, path), expected)
 
 
+def test_effective_date_drift(spark, path, loadable):
+    first = {digest(page.text): page for page in sorted(loadable, key=lambda page: page.key, reverse=True)}
+    expected = [
+        (v.law_version_id, v.law_id, page.key, v.effective_date, page.effect.day, page.effect.rule)
+        for v in read_rows(path, "law_versions")
+        if (page := first.get(v.page_hash)) and page.effect.day != v.effective_date
+    ]
+    assert_rows(effective_queries.effective_date_drift(spark, path), expected)
+
+
 @pytest.mark.parametrize(
     ("view", "priorities", "details"),
     [

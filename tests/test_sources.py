@@ -118,7 +118,9 @@ def test_a_file_that_is_not_utf8_is_reported(spark, tmp_path):
     (tmp_path / "2026-10-01/a").mkdir(parents=True)
     (tmp_path / "2026-10-01/a/raw.txt").write_bytes(b"\xd8\xff")
     (tmp_path / "raw.txt").write_text("not below a folder")
-    assert_rows(read_raw_folder(spark, str(tmp_path)), [("2026-10-01/a/raw.txt", date(2026, 10, 1), "a", 2, None, False)])
+    assert_rows(
+        read_raw_folder(spark, str(tmp_path)), [("2026-10-01/a/raw.txt", date(2026, 10, 1), "a", 2, None, False)]
+    )
 
 
 def test_a_key_cannot_leave_the_root(spark, tmp_path):
