@@ -10,12 +10,12 @@ from lawledger.catalog import reports
 from lawledger.crawl.portal import DEFAULT_PORTAL, Portal
 from lawledger.functions.dates import riyadh_today
 from lawledger.functions.keys import KEY, is_key_of_date
-from lawledger.plans.collect import collect_pages
+from lawledger.plans.collect import collect_pages, scan_raw_folder
 from lawledger.plans.daily import run_days
 from lawledger.plans.load import load_pages, register_source
 from lawledger.plans.refresh import export_register, refresh_star_schema, validate_star_schema
 from lawledger.session import build_session
-from lawledger.sources.raw_folder import read_raw_folder, write_raw_folder
+from lawledger.sources.raw_folder import write_raw_folder
 from lawledger.sources.schemas import HISTORY, SCHEMAS
 from lawledger.sources.scratch import scratch_scope
 from lawledger.sources.tables import open_tables
@@ -49,11 +49,12 @@ def collect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the pending raw pages into the history."""
+    warehouse = Warehouse(spark, args.warehouse)
     if args.raw_folder:
-        objects = read_raw_folder(spark, args.raw_folder, args.date)
+        objects = scan_raw_folder(warehouse, args.raw_folder, args.date)
     else:
         objects = open_tables(spark, args.raw_tables or args.warehouse).of_date("bronze_objects", args.date)
-    _print_merged(load_pages(Warehouse(spark, args.warehouse), objects, args.date, args.source).written)
+    _print_merged(load_pages(warehouse, objects, args.date, args.source).written)
 
 
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -11,15 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lawledger.functions.text import fingerprint
-from lawledger.history.links import PLACE, appearance, flag_changes
+from lawledger.history.links import PLACE, appearance, article_places, flag_changes
 from lawledger.history.versions import EFFECTIVE_DATE_FIELD
 from lawledger.operators.concurrency import run_together, shared_property
 from lawledger.operators.frames import lookup, union_all
-from lawledger.operators.merge import identify
+from lawledger.operators.merge import identify, near
 from lawledger.operators.ordered import number_rows
 from lawledger.parsing.effective import DIAGNOSIS
 from lawledger.sources.schemas import HISTORY
-from lawledger.sources.scratch import materialize, materialize_measured
+from lawledger.sources.scratch import materialize
 from lawledger.sources.tables import Tables
 
 LAW = ["title_ar", "issue_date"]
@@ -28,8 +28,8 @@ ID_COLUMNS = (
     "status_id", "law_id", "law_version_id", "extraction_id", "chapter_id", "article_id", "article_version_id",
 )
 
-# The most ids that are sent to every executor in order to skip the part of the history a batch leaves alone.
-BROADCAST_IDS = 2_000_000
+# A batch with fewer pages than this share of the stored laws leaves most of the history alone.
+SPARSE_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -41,53 +41,57 @@ class Baseline:
     """
 
     source_id: int | None
+    n_laws: int
     last_ids: dict[str, int]
 
     @classmethod
     def of(cls, history: Tables, source_name: str) -> "Baseline":
-        mentions = union_all(
-            history[name].select([column for column in schema.columns if column in ID_COLUMNS])
+        mentions = (
+            history[name].selectExpr(
+                f"'{name}' as name", *(column for column in schema.columns if column in ID_COLUMNS)
+            )
             for name, schema in HISTORY.items()
             if schema.key[0] in ID_COLUMNS
         )
         sources = history["law_sources"].where(F.col("name_en") == source_name).select("source_id")
-        found = union_all([sources, mentions]).selectExpr(
-            "min(source_id)", *(f"greatest(max({column}), 0)" for column in ID_COLUMNS)
+        found = union_all([sources, *mentions]).selectExpr(
+            "min(source_id)", "count_if(name = 'laws')", *(f"greatest(max({column}), 0)" for column in ID_COLUMNS)
         )
-        source_id, *last_ids = found.first()
-        return cls(source_id, dict(zip(ID_COLUMNS, last_ids)))
+        source_id, n_laws, *last_ids = found.first()
+        return cls(source_id, n_laws, dict(zip(ID_COLUMNS, last_ids)))
 
 
+@dataclass
 class HistoryMerge:
     """The rows that a batch implies at each level, each with its id, `is_new` and its `stored` counterpart.
 
-    `pages` are loadable pages from `parse_pages` with a distinct `load_order`. A level is computed on first
-    use and then read from a scratch table, so all later steps see the same ids.
+    `pages` are `n_pages` loadable pages from `parse_pages`, each with its own `load_order`. A level is computed
+    on first use and then read from a scratch table, so all later steps see the same ids.
     """
 
-    def __init__(self, pages: DataFrame, history: Tables, baseline: Baseline):
-        self.pages = pages
-        self.history = history
-        self.baseline = baseline
-        self._id_counts: dict[str, int] = {}
+    pages: DataFrame
+    n_pages: int
+    history: Tables
+    baseline: Baseline
 
     @shared_property
     def statuses(self) -> DataFrame:
         """One row per status_ar."""
-        seen = self.pages.groupBy("status_ar").agg(F.count("*").alias("n_pages"))
-        stored = self.history["law_statuses"].select("status_id", "status_ar")
+        seen = self.pages.groupBy("status_ar").agg(_n_pages())
+        stored = self.history["law_statuses"].drop("status_en")
         return materialize(self._identify(seen, stored, ["status_ar"], "status_id"))
 
     @shared_property
     def laws(self) -> DataFrame:
-        """One row per title and issue date, with the dates of its `first` page and its last stored version."""
+        """One row per title and issue date, with the dates of its `first` page and its `last_number` so far."""
         first = _first("issue_date_hijri", "publication_date", "publication_date_hijri", "collected_at")
-        seen = self.pages.groupBy(LAW).agg(F.count("*").alias("n_pages"), first)
+        seen = self.pages.groupBy(LAW).agg(_n_pages(), first)
         source_id = F.lit(self.baseline.source_id).cast("bigint")
-        stored = self.history["laws"].where(F.col("source_id") == source_id).select("law_id", *LAW)
-        numbers = self.history["law_versions"].groupBy("law_id").agg(F.max("version_number").alias("last_number"))
+        stored = self._stored("laws", self.pages, *LAW).where(F.col("source_id") == source_id).select("law_id", *LAW)
+        versions = self._stored("law_versions", stored, "law_id")
+        numbers = versions.groupBy("law_id").agg(F.expr("max(version_number) as last_number"))
         laws = self._identify(seen, stored, LAW, "law_id").join(numbers, "law_id", "left")
-        return self._keep(laws.withColumn("source_id", source_id), "law_id")
+        return materialize(laws.withColumn("source_id", source_id))
 
     @shared_property
     def versions(self) -> DataFrame:
@@ -95,64 +99,64 @@ class HistoryMerge:
 
         A text is matched with all of the law's versions, so a return to an earlier text makes no version.
         """
-        seen = self.pages.groupBy(VERSION).agg(
-            _first("raw_object_key", "collected_at", "effective_date"),
-            F.max(F.struct("load_order", "status_ar", *DIAGNOSIS)).alias("last"),
+        last = F.max(F.struct("load_order", "status_ar", *DIAGNOSIS)).alias("last")
+        seen = (
+            self.pages.groupBy(VERSION)
+            .agg(_first("raw_object_key", "collected_at", "effective_date"), last)
+            .join(self.laws.selectExpr(*LAW, "law_id", "last_number", "is_new as is_new_law"), LAW)
+            .selectExpr("*", "last.status_ar")
+            .join(self._status_ids(), "status_ar")
         )
-        laws = self.laws.select(*LAW, "law_id", "last_number", F.col("is_new").alias("is_new_law"))
-        statuses = self.statuses.select("status_ar", "status_id")
-        incoming = seen.join(laws, LAW).withColumn("status_ar", F.col("last.status_ar")).join(statuses, "status_ar")
-        stored = self._touched("law_versions", self.laws, "law_id")
-        versions = self._identify(incoming, stored, ["page_hash", "law_id"], "law_version_id")
-        ranked = number_rows(versions, "rank", ["first.load_order"], by=["law_id", "is_new"])
-        number = F.expr("coalesce(stored.version_number, int(coalesce(last_number, 0) + rank))")
-        return self._keep(ranked.withColumn("version_number", number), "law_version_id")
+        stored = self._stored("law_versions", self.pages, "page_hash")
+        versions = self._identify(seen, stored, ["page_hash", "law_id"], "law_version_id")
+        ranked = number_rows(versions, "rank", ["first.load_order"], by=["law_id", "is_new"], at_most=self.n_pages)
+        number = "coalesce(stored.version_number, int(coalesce(last_number, 0) + rank)) as version_number"
+        return materialize(ranked.selectExpr("*", number))
 
     @shared_property
     def diagnoses(self) -> DataFrame:
         """One row per version with its last page's diagnosis; `is_update` if the stored one differs."""
-        incoming = self.versions.select(*VERSION, "law_version_id", *(f"last.{name}" for name in DIAGNOSIS))
+        seen = self.versions.selectExpr(*VERSION, "law_version_id", *(f"last.{name}" for name in DIAGNOSIS))
         stored = (
-            self._touched("extraction_statuses", self.versions, "law_version_id")
+            self._stored("extraction_statuses", self.versions, "law_version_id")
             .where(F.col("field_name") == EFFECTIVE_DATE_FIELD)
             .drop("field_name")
         )
         same = " and ".join(f"stored.{name} <=> {name}" for name in DIAGNOSIS)
-        diagnoses = self._identify(incoming, stored, ["law_version_id"], "extraction_id")
-        return materialize(diagnoses.withColumn("is_update", F.expr(f"not is_new and not ({same})")))
+        diagnoses = self._identify(seen, stored, ["law_version_id"], "extraction_id")
+        return materialize(diagnoses.selectExpr("*", f"not is_new and not ({same}) as is_update"))
 
     @shared_property
     def chapters(self) -> DataFrame:
         """One row per law and chapter_title, including the fallback chapter where an article needs it."""
-        titles = F.array_union("chapter_titles", "articles.chapter_title")
         seen = (
-            self.pages.select(*LAW, F.explode(titles).alias("chapter_title"))
+            self.pages.selectExpr(*LAW, "explode(array_union(chapter_titles, articles.chapter_title)) as chapter_title")
             .groupBy(*LAW, "chapter_title")
-            .agg(F.count("*").alias("n_pages"))
-            .join(self.laws.select(*LAW, "law_id"), LAW)
+            .agg(_n_pages())
+            .join(self.laws.selectExpr(*LAW, "law_id"), LAW)
         )
-        stored = self._touched("chapters", self.laws, "law_id").selectExpr(
+        stored = self._stored("chapters", self.laws, "law_id").selectExpr(
             "chapter_id", "law_id", "title_ar as chapter_title"
         )
-        return self._keep(self._identify(seen, stored, ["law_id", "chapter_title"], "chapter_id"), "chapter_id")
+        return materialize(self._identify(seen, stored, ["law_id", "chapter_title"], "chapter_id"))
 
     @shared_property
     def revisions(self) -> DataFrame:
         """One row per law, PLACE and content_hash; a new one has the `wording` of its first page."""
         seen = (
-            self.pages.select(*LAW, "load_order", F.inline(F.arrays_zip("articles", "wordings")))
-            .groupBy("articles.content_hash", *LAW, *(f"articles.{title}" for title in PLACE))
-            .agg(F.min_by("wordings", "load_order").alias("wording"))
-            .join(self.chapters.select(*LAW, "chapter_title", "law_id", "chapter_id"), [*LAW, "chapter_title"])
+            self.pages.selectExpr(*LAW, "load_order", "inline(arrays_zip(articles, wordings))")
+            .selectExpr("*", "articles.*")
+            .groupBy("content_hash", *LAW, *PLACE)
+            .agg(F.expr("min_by(wordings, load_order) as wording"))
+            .join(self.chapters.selectExpr(*LAW, "chapter_title", "law_id", "chapter_id"), [*LAW, "chapter_title"])
         )
-        stored = self._touched("articles", self.chapters, "chapter_id").select(
-            "article_id",
-            "chapter_id",
-            F.col("title_ar").alias("article_title"),
-            fingerprint(F.col("content_ar")).alias("content_hash"),
+        stored = (
+            self._stored("articles", self.chapters, "chapter_id")
+            .withColumn("content_hash", fingerprint(F.col("content_ar")))
+            .selectExpr("article_id", "chapter_id", "title_ar as article_title", "content_hash")
         )
         key = ["content_hash", "chapter_id", "article_title"]
-        revisions = self._identify(seen, stored, key, "article_id", prefer=F.max)
+        revisions = self._identify(seen, stored, key, "article_id", prefer="max")
         return materialize(revisions.withColumn("wording", F.expr("if(is_new, wording, null)")))
 
     @shared_property
@@ -162,66 +166,62 @@ class HistoryMerge:
         Both ends are reached by inner joins through the same law_id, so no link can come about whose article
         or version is missing or whose two ends belong to different laws.
         """
-        versions = self.versions.select(*VERSION, "law_id", "law_version_id", "version_number")
-        revision = ["law_id", *PLACE, "content_hash"]
+        version, revision = ["law_version_id", "version_number"], ["content_hash", "law_id", *PLACE]
         seen = (
-            self.pages.join(versions, VERSION)
-            .join(self.statuses.select("status_ar", "status_id"), "status_ar")
-            .select("law_id", "law_version_id", "version_number", "load_order", "status_id", F.inline("articles"))
-            .groupBy("law_version_id", "version_number", *revision)
-            .agg(_first("status_id"))
-            .join(self.revisions.select(*revision, "article_id"), revision)
+            self.pages.join(self.versions.selectExpr(*VERSION, "law_id", *version), VERSION)
+            .join(self._status_ids(), "status_ar")
+            .selectExpr("law_id", *version, "load_order", "status_id", "inline(articles)")
+            .groupBy(*version, *revision)
+            .agg(F.expr("min_by(status_id, load_order) as status_id"), F.expr("min(load_order) as load_order"))
+            .join(self.revisions.selectExpr(*revision, "article_id"), revision)
         )
         key = ["law_version_id", "article_id"]
-        stored = self._touched("article_versions", self.versions, "law_version_id").select("article_version_id", *key)
+        stored = self._stored("article_versions", self.versions, "law_version_id").select("article_version_id", *key)
         # Among links that compete to be an article's last appearance, the one loaded last gets the highest id.
-        id_order = (["law_id", *PLACE, "version_number"], "first.load_order")
+        id_order = (["law_id", *PLACE, "version_number"], "load_order")
         links = self._identify(seen, stored, key, "article_version_id", id_order=id_order)
-        return materialize(links.withColumn("status_id", F.col("first.status_id")).drop("first", "stored"))
+        return materialize(links.drop("load_order", "stored"))
 
     def new_links(self) -> DataFrame:
         """The links to insert, flagged against the stored and the other new links of their articles."""
-        links, stored = run_together(
-            self.history.spark, {"links": lambda: self.links, "stored": self._stored_appearances}
-        ).values()
-        candidates = union_all([links.where("is_new"), stored])
+        found = run_together(self.history.spark, {"batch": lambda: self.links, "stored": self._stored_appearances})
+        candidates = union_all([found["batch"].where("is_new"), found["stored"]])
         return flag_changes(candidates, "is_changed", may_repeat=False).where("is_new")
 
     def _stored_appearances(self) -> DataFrame:
         """The stored links that can be the last appearance before a new link.
 
         That is one link per article and version number, and of all the numbers below a law's lowest in the batch
-        only the highest, so a long history shrinks to about one row per article before it is shuffled.
+        only the highest, so a long history shrinks to about one row per article before it is ordered.
         """
-        lowest = self.versions.groupBy("law_id").agg(F.min("version_number").alias("lowest"))
-        chapters = lookup(self.history["chapters"], lowest, "law_id").selectExpr(
-            "chapter_id", "law_id", "title_ar as chapter_title", "lowest"
-        )
-        articles = self.history["articles"].selectExpr("article_id", "chapter_id", "title_ar as article_title")
+        chapters = self._stored("chapters", self.laws, "law_id")
+        articles = self._stored("articles", chapters, "chapter_id")
+        links = self._stored("article_versions", articles, "article_id")
+        numbers = self._stored("law_versions", links, "law_version_id").select("law_version_id", "version_number")
+        lowest = self.versions.groupBy("law_id").agg(F.expr("min(version_number) as lowest"))
         return materialize(
-            self.history["article_versions"]
-            .join(self.history["law_versions"].select("law_version_id", "version_number"), "law_version_id")
-            .join(articles.join(chapters, "chapter_id"), "article_id")
-            .groupBy("chapter_id", "law_id", *PLACE, F.expr("greatest(version_number, lowest - 1L)"))
+            links.join(numbers, "law_version_id")
+            .join(lookup(article_places(articles, chapters), lowest, "law_id"), "article_id")
+            .groupBy("law_id", F.expr("greatest(version_number, lowest - 1L)"), *PLACE)
             .agg(F.max(appearance()).alias("last"))
-            .select("law_id", *PLACE, "last.*")
+            .selectExpr("law_id", *PLACE, "last.*")
         )
 
-    def _identify(self, incoming: DataFrame, stored: DataFrame, key: list[str], id_column: str, **options):
-        return identify(incoming, stored, key, id_column, self.baseline.last_ids[id_column], **options)
+    def _stored(self, table: str, rows: DataFrame, *on: str) -> DataFrame:
+        """A stored table that will be joined with some rows. For a sparse batch, it is cut down at the scan."""
+        is_sparse = self.n_pages < SPARSE_SHARE * self.baseline.n_laws
+        return near(self.history[table], rows, on) if is_sparse else self.history[table]
 
-    def _keep(self, rows: DataFrame, id_column: str) -> DataFrame:
-        kept, measures = materialize_measured(rows)
-        self._id_counts[id_column] = measures["rows"]
-        return kept
+    def _identify(self, seen: DataFrame, stored: DataFrame, key: list[str], id_column: str, **options) -> DataFrame:
+        return identify(seen, stored, key, id_column, self.baseline.last_ids[id_column], **options)
 
-    def _touched(self, table: str, level: DataFrame, id_column: str) -> DataFrame:
-        """A stored table, cut down at the scan to the ids of a level if the batch has few enough of them."""
-        stored = self.history[table]
-        if self._id_counts[id_column] > BROADCAST_IDS:
-            return stored
-        return stored.join(F.broadcast(level.select(id_column)), id_column, "left_semi")
+    def _status_ids(self) -> DataFrame:
+        return self.statuses.select("status_ar", "status_id")
 
 
 def _first(*columns: str) -> Column:
-    return F.min(F.struct("load_order", *columns)).alias("first")
+    return F.expr(f"min(struct(load_order, {', '.join(columns)})) as first")
+
+
+def _n_pages() -> Column:
+    return F.expr("count(*) as n_pages")

@@ -1,12 +1,17 @@
 """Set-based building blocks for insert-if-absent and upsert. `incoming` has one row per key throughout."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lawledger.sources.scratch import materialize_measured
+
 # New ids are handed out in this many independent lanes, which bounds the parallelism of doing so.
 ID_LANES = 2**16
+# The most 64-bit hashes that are sent to every executor.
+BROADCAST_HASHES = 2_000_000
 
 
 def missing_rows(incoming: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
@@ -16,22 +21,32 @@ def missing_rows(incoming: DataFrame, stored: DataFrame, key: list[str]) -> Data
 
 def changed_rows(incoming: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """The incoming rows that are new or differ from the stored row; `is_update` marks the latter."""
-    values = F.struct(*(column for column in stored.columns if column not in key))
-    before = F.col("_before")
+    values = f"struct({', '.join(column for column in stored.columns if column not in key)})"
     return (
-        incoming.join(stored.select(*key, values.alias("_before")), key, "left")
-        .where(~before.eqNullSafe(values))
-        .select(*stored.columns, before.isNotNull().alias("is_update"))
+        incoming.join(stored.selectExpr(*key, f"{values} as _before"), key, "left")
+        .where(f"not _before <=> {values}")
+        .selectExpr(*stored.columns, "_before is not null as is_update")
     )
 
 
+def near(stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A superset of the stored rows that can match the rows, so that a later join need not shuffle the rest.
+
+    The rows' keys are broadcast as hashes if there are few enough; otherwise all stored rows are returned.
+    """
+    hashes, size = materialize_measured(rows.select(F.xxhash64(*on).alias("_hash")).distinct())
+    if size["rows"] > BROADCAST_HASHES:
+        return stored
+    return stored.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_hash"), "left_semi")
+
+
 def identify(
     incoming: DataFrame,
     stored: DataFrame,
     key: list[str],
     id_column: str,
     last_id: int,
-    prefer: Callable[[Column], Column] = F.min,
+    prefer: Literal["min", "max"] = "min",
     id_order: tuple[list[str], str] | None = None,
 ) -> DataFrame:
     """Give each incoming row the id of the stored row with its natural key, or else an unused id.
@@ -44,14 +59,17 @@ def identify(
     and one to sort by: among new rows that agree in the former, ids ascend with the latter.
     """
     carried = [column for column in stored.columns if column not in (*key, id_column)]
-    # Without further columns, the aggregate is a plain number and needs no sort.
-    chosen = prefer(F.struct(id_column, *carried)) if carried else F.struct(prefer(id_column).alias(id_column))
-    matched = incoming.join(stored.groupBy(key).agg(chosen.alias("stored")), key, "left")
+    if carried:
+        chosen = f"{prefer}(struct({id_column}, {', '.join(carried)}))"
+    else:
+        # An aggregate of a plain number needs no sort.
+        chosen = f"struct({prefer}({id_column}) as {id_column})"
+    matched = incoming.join(stored.groupBy(key).agg(F.expr(f"{chosen} as stored")), key, "left")
 
     together, order = (id_order[0], [id_order[1], *key]) if id_order else (key, key)
-    lanes = matched.withColumns(
-        {"is_new": F.isnull("stored"), "_lane": F.pmod(F.xxhash64(*together), F.lit(ID_LANES))}
+    lane = f"pmod(xxhash64({', '.join(together)}), {ID_LANES})"
+    rank = f"row_number() over (partition by _lane, is_new order by {', '.join(order)})"
+    unused_id = f"{last_id + 1}L + _lane + ({rank} - 1L) * {ID_LANES}"
+    return matched.selectExpr("*", "stored is null as is_new", f"{lane} as _lane").selectExpr(
+        "* except (_lane)", f"coalesce(stored.{id_column}, {unused_id}) as {id_column}"
     )
-    rank = F.row_number().over(Window.partitionBy("_lane", "is_new").orderBy(*order))
-    unused = (rank - 1).cast("bigint") * ID_LANES + F.col("_lane") + (last_id + 1)
-    return lanes.withColumn(id_column, F.coalesce(f"stored.{id_column}", unused)).drop("_lane")

@@ -4,6 +4,7 @@ A plain window sends a whole group to one task. Here a group's order is cut into
 windowed by itself, and only one summary row per block is brought together to carry values across.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -101,12 +102,17 @@ def along(rows: DataFrame, by: Sequence[str], order: str, tiebreak: str | None =
     return blocks.select("*", *within).join(carries, key, "left").select(*rows.columns, *combined)
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = (), at_most: float = math.inf
+) -> DataFrame:
     """Number the rows from 1 in any order, overall or within groups, with one range shuffle.
 
     The sorted ranges are written once, which pins their sampled borders. A row's number is its place in its
-    range plus the count of its group's rows in earlier ranges.
+    range plus the count of its group's rows in earlier ranges. Rows that the caller has counted, and found
+    `at_most` as many as one block may hold, need none of this.
     """
+    if at_most <= CROWDED_ROWS:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("bigint"))
     ranges = materialize(
         rows.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)

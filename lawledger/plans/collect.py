@@ -1,5 +1,6 @@
 """The collection job: store the text of every listed law page and log what became of each address."""
 
+import logging
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
@@ -13,12 +14,15 @@ from lawledger.crawl.portal import DEFAULT_PORTAL, Portal
 from lawledger.functions.dates import is_on_riyadh_date
 from lawledger.operators.concurrency import run_together
 from lawledger.operators.frames import lookup
+from lawledger.sources.raw_folder import read_raw_folder
 from lawledger.sources.scratch import materialize_measured
 from lawledger.sources.tables import Tables, open_tables
 from lawledger.sources.warehouse import Warehouse
 
 RUN_LOGS = "run_logs"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Collection:
@@ -62,6 +66,22 @@ def collect_pages(
     return Collection(addresses, log_folder, counts["rows"], counts["failed"], written["store"].rows)
 
 
+def scan_raw_folder(warehouse: Warehouse, root: str, collection_date: date | None = None) -> DataFrame:
+    """Read the pages that another collector left as files below `root`, of one date or of all.
+
+    The many small files are read once, into a scratch table. Those that are not valid UTF-8 have null text and
+    are reported in the warehouse's `unreadable_files`.
+    """
+    files, counts = materialize_measured(
+        read_raw_folder(warehouse.spark, root, collection_date), unreadable=F.expr("count_if(not is_valid_utf8)")
+    )
+    if counts["unreadable"]:
+        logger.warning("%d files below %s are not valid UTF-8; see unreadable_files", counts["unreadable"], root)
+        with warehouse.transaction() as transaction:
+            transaction.upsert("unreadable_files", files.where("not is_valid_utf8"))
+    return files.drop("is_valid_utf8")
+
+
 def bronze_collect(spark: SparkSession, path: str, collection_date: date | None = None) -> DataFrame:
     """Collect the crawl at `path` into a trial warehouse; list every address with its outcome and text."""
     crawl, warehouse = open_tables(spark, path), Warehouse.trial(spark)

@@ -73,13 +73,14 @@ def load_pages(
         },
     ).values()
     rejected = parsed.where("rejection is not null").selectExpr(KEY, "rejection as reason", "raw_text")
-    merge = HistoryMerge(parsed.where("rejection is null"), history, baseline)
+    merge = HistoryMerge(parsed.where("rejection is null"), counts["rows"] - counts["rejected"], history, baseline)
 
     with warehouse.transaction() as transaction:
         writes = {name: partial(WRITERS[name], merge, transaction) for name in tables}
         written = run_together(spark, writes | {"quarantine": partial(_write_quarantine, rejected, merge, transaction)})
         if only is None:
-            written["processed_objects"] = Merged(**transaction.append("processed_objects", merge.pages))
+            keys = merge.pages.select(KEY).hint("rebalance", KEY)
+            written["processed_objects"] = Merged(**transaction.append("processed_objects", keys))
     return Load(merge, rejected, counts["rejected"], written)
 
 

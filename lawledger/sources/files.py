@@ -1,6 +1,8 @@
 """Small control files on any file system that the cluster's Hadoop configuration knows."""
 
+import os
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
@@ -17,13 +19,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
-    def count(self, name: str) -> int:
-        """The number of entries in a subfolder, 0 if it does not exist."""
-        return len(self._entries(name))
-
     def modified(self, name: str) -> dict[str, float]:
         """The entries of a subfolder with their modification times in seconds."""
-        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in self._entries(name)}
+        entries = self._fs.listStatus(self._path(name)) if self.exists(name) else []
+        return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
@@ -41,19 +40,22 @@ class Folder:
 
     def publish(self, name: str, text: str) -> bool:
         """Make a file appear complete or not at all. False if the name is already taken."""
-        draft, target = f"_drafts/{uuid.uuid4().hex}", self._path(name)
-        self.write_text(draft, text)
+        target = self._path(name)
         self._fs.mkdirs(target.getParent())
-        return not self._fs.exists(target) and self._fs.rename(self._path(draft), target)
+        with self.temporary("_draft-") as draft:
+            self.write_text(draft.name, text)
+            if self.uri.startswith("file:"):
+                # On a mounted file system, a rename would replace the file of a rival that was just faster.
+                with suppress(OSError):
+                    os.link(draft.uri.removeprefix("file:"), f"{self.uri}/{name}".removeprefix("file:"))
+                    return True
+            return not self._fs.exists(target) and self._fs.rename(self._path(draft.name), target)
 
     def temporary(self, prefix: str) -> "TemporaryEntry":
         """A new, unique name for a file or folder that is removed again when its `with` block ends."""
         name = f"{prefix}{uuid.uuid4().hex}"
         return TemporaryEntry(self._fs, self._path(name), name)
 
-    def _entries(self, name: str):
-        return self._fs.listStatus(self._path(name)) if self.exists(name) else []
-
     def _path(self, name: str):
         return self._new_path(f"{self.uri}/{name}")
 

@@ -42,6 +42,7 @@ RAW_STORE = {
         "raw_object_key string, stored_at timestamp, content_type string, raw_text string, fetch_id bigint",
         by_date=True,
     ),
+    "unreadable_files": Schema("raw_object_key string, size_bytes bigint"),
     "quarantine": Schema("raw_object_key string, reason string, raw_text string"),
     "failed_fetches": Schema(
         "fetch_id bigint, url string, fetched_at timestamp, http_status int, fetch_error string, error string"

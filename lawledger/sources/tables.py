@@ -26,8 +26,11 @@ class Commit:
 
     @classmethod
     def latest(cls, root: Folder) -> "Commit":
-        """The last commit under a root; number 0 if there is none."""
-        number = root.count(COMMITS)
+        """The last commit under a root; number 0 if there is none. Commits are numbered without gaps."""
+        number, step = 0, 1
+        while step:
+            found = root.exists(cls(number + step).file_name)
+            number, step = (number + step, step * 2) if found else (number, step // 2)
         return cls(**json.loads(root.read_text(cls(number).file_name))) if number else cls()
 
     @property

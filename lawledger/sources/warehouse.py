@@ -9,7 +9,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ _PART_LABEL = rf"/rows-[0-9a-f]{{32}}(?:/{DATE_FOLDER}=[^/]+)?"
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job committed to the warehouse while this one was working from an older state."""
+    """Another job changed a table while this one was changing it too."""
 
 
 @dataclass(frozen=True)
@@ -96,14 +96,25 @@ class Warehouse:
     def transaction(self) -> Iterator["Transaction"]:
         """Commit the block's changes together when it ends, and none of them if it fails."""
         before = self._commit
-        transaction = Transaction(self.spark, self.root, dict(before.parts), dict(before.batches))
+        transaction = Transaction(self.spark, self.root, dict(before.parts))
         yield transaction
-        if (transaction.parts, transaction.batches) == (before.parts, before.batches):
-            return
-        commit = Commit(before.number + 1, transaction.parts, transaction.batches)
-        if not self.root.publish(commit.file_name, json.dumps(asdict(commit), indent=1)):
-            raise ConcurrentWriteError(f"{self.root.uri} has changed since it was opened; run the job again")
-        self._commit = commit
+        changed = {name: parts for name, parts in transaction.parts.items() if parts != before.parts.get(name)}
+        if changed or transaction.batches:
+            self._publish(before, changed, transaction.batches)
+
+    def _publish(self, before: Commit, changed: dict[str, list[str]], batches: dict[str, int]) -> None:
+        """Commit on top of whatever other jobs have committed meanwhile, unless they changed the same tables."""
+        base = before
+        while True:
+            commit = Commit(base.number + 1, base.parts | changed, base.batches | batches)
+            if self.root.publish(commit.file_name, json.dumps(asdict(commit), indent=1)):
+                self._commit = commit
+                return
+            base = Commit.latest(self.root)
+            if base.number < commit.number:
+                raise OSError(f"Cannot write {self.root.uri}/{commit.file_name}")
+            if contested := [name for name in changed if base.parts.get(name) != before.parts.get(name)]:
+                raise ConcurrentWriteError(f"Another job has changed {', '.join(contested)}; run this one again")
 
 
 @dataclass
@@ -113,7 +124,7 @@ class Transaction:
     spark: SparkSession
     root: Folder
     parts: dict[str, list[str]]
-    batches: dict[str, int]
+    batches: dict[str, int] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
         """The table with this transaction's changes so far."""

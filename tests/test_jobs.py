@@ -147,9 +147,13 @@ def test_a_load_that_fails_or_stops_halfway_is_completed_by_the_next(spark, awkw
     assert_rows(contents(restarted, awkward), unbroken)
 
 
-def test_batches_too_large_to_broadcast_give_the_same_history(spark, awkward, unbroken, monkeypatch):
-    monkeypatch.setattr(merge, "BROADCAST_IDS", 0)
-    monkeypatch.setattr(pending, "BROADCAST_KEY_BYTES", 0)
+@pytest.mark.parametrize("size", ["small", "large"])
+def test_sparse_batches_of_any_size_give_the_same_history(spark, awkward, unbroken, monkeypatch, size):
+    monkeypatch.setattr(merge, "SPARSE_SHARE", 1000)
+    if size == "large":
+        monkeypatch.setattr("lawledger.operators.merge.BROADCAST_HASHES", 0)
+        monkeypatch.setattr("lawledger.operators.ordered.CROWDED_ROWS", 0)
+        monkeypatch.setattr(pending, "BROADCAST_KEY_BYTES", 0)
     warehouse = Warehouse.trial(spark, awkward, HISTORY)
     load_pages(warehouse, open_tables(spark, awkward)["bronze_objects"])
     assert_rows(contents(warehouse, awkward), unbroken)

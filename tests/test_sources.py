@@ -1,11 +1,14 @@
 import os
 import time
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 
+from lawledger.operators.concurrency import run_together
+from lawledger.plans.collect import scan_raw_folder
 from lawledger.sources import lock
 from lawledger.sources.raw_folder import read_raw_folder, write_raw_folder
 from lawledger.sources.scratch import materialize, scratch_scope
@@ -61,6 +64,18 @@ def test_the_second_of_two_writers_fails(spark, warehouse, sources):
     assert_rows(open_tables(spark, warehouse.root.uri)["law_sources"], [(1, "first")])
 
 
+def test_writers_of_different_tables_lose_no_commit(spark, warehouse):
+    def note_batches(stream: str) -> None:
+        writer = Warehouse(spark, warehouse.root.uri)
+        for batch in range(10):
+            with writer.transaction() as transaction:
+                transaction.parts[stream] = [*transaction.parts.get(stream, []), str(batch)]
+
+    streams = ("a", "b", "c", "d")
+    run_together(spark, {stream: partial(note_batches, stream) for stream in streams})
+    assert open_tables(spark, warehouse.root.uri).parts == dict.fromkeys(streams, list("0123456789"))
+
+
 def test_adopted_files_are_never_changed(warehouse, sources, awkward):
     given = Path(awkward, "law_sources.parquet").read_bytes()
     warehouse.adopt(awkward, ["law_sources"])
@@ -113,14 +128,14 @@ def test_texts_survive_the_folder_tree_unchanged(spark, path, tmp_path):
         assert_rows(read_raw_folder(spark, root, day), [row for row in expected if row[1] == day])
 
 
-def test_a_file_that_is_not_utf8_is_reported(spark, tmp_path):
+def test_a_file_that_is_not_utf8_is_reported(warehouse, tmp_path):
     # Bytes made up to be invalid UTF-8.
     (tmp_path / "2026-10-01/a").mkdir(parents=True)
     (tmp_path / "2026-10-01/a/raw.txt").write_bytes(b"\xd8\xff")
     (tmp_path / "raw.txt").write_text("not below a folder")
-    assert_rows(
-        read_raw_folder(spark, str(tmp_path)), [("2026-10-01/a/raw.txt", date(2026, 10, 1), "a", 2, None, False)]
-    )
+    key = "2026-10-01/a/raw.txt"
+    assert_rows(scan_raw_folder(warehouse, str(tmp_path)), [(key, date(2026, 10, 1), "a", 2, None)])
+    assert_rows(warehouse.tables["unreadable_files"], [(key, 2)])
 
 
 def test_a_key_cannot_leave_the_root(spark, tmp_path):
