@@ -1,5 +1,7 @@
 """The metadata of a fetched law page, as expressions over the columns of its outline."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,9 @@ LABELS = (*REQUIRED_LABELS, INSTRUMENT_LABEL)
 
 def with_outline(fetches: DataFrame, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
     """The fetches that have html, with the columns of its outline in its place."""
-    page = outline("html", SUMMARY_BOX, TRANSLATION_LINK, portal.base_url)
+    page = outline(
+        "html", "|".join([*LABELS, ENGLISH_INSTRUMENT_LABEL]), TRANSLATION_LINK, SUMMARY_BOX, portal.base_url
+    )
     return expand(fetches.where("html is not null"), page).drop("html")
 
 
@@ -46,6 +50,7 @@ def label_value(caption: Column | str) -> Column:
     return first_where(F.transform(candidates, value_beside), lambda value: value != "")
 
 
+@cache
 def descriptions() -> dict[str, Column]:
     """law_name, law_description and issuing_tool, with fallbacks for English pages."""
     text = F.col("page_text")
@@ -60,6 +65,7 @@ def descriptions() -> dict[str, Column]:
     }
 
 
+@cache
 def dates_and_status() -> dict[str, Column]:
     """issue_date and publication_date as unchecked year-month-day text, and the status in English."""
     status = F.coalesce(label_value(STATUS_LABEL), search(F.col("page_text"), ENGLISH_STATUS))
@@ -72,7 +78,7 @@ def dates_and_status() -> dict[str, Column]:
 
 def translation_url() -> Column:
     """The address of the official translation, or null."""
-    return F.get("links", 0).url
+    return F.get("links", 0)
 
 
 def _printed_date(caption: str) -> Column:

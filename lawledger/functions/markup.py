@@ -7,8 +7,11 @@ installed on the executors.
 
 import re
 import sys
-from collections.abc import Callable, Iterator
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Callable
 from html import unescape
+from operator import attrgetter
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -42,9 +45,8 @@ _ENTITY_IN_ATTRIBUTE = re.compile(r"&#\w+;?|&\w+;", re.ASCII)
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _LABEL = pa.struct({name: pa.string() for name in ("text", "parent_text", "span_text", "anchor_text")})
-_LINK = pa.struct({"text": pa.string(), "url": pa.string()})
 _OUTLINE = pa.struct(
-    {"page_text": pa.string(), "labels": pa.list_(_LABEL), "links": pa.list_(_LINK), "box_text": pa.string()}
+    {"page_text": pa.string(), "labels": pa.list_(_LABEL), "links": pa.list_(pa.string()), "box_text": pa.string()}
 )
 
 
@@ -63,89 +65,106 @@ def link_targets(html: Column | str, containing: str, base_url: str) -> Column:
 
     def page_links(page: str) -> list[str]:
         pieces = _MARKUP.split(page)
-        hrefs = (_attribute(text, "href") for tag, text in zip(pieces[_TAGS], pieces[_TAG_ATTRIBUTES])
-                 if tag in ("a", "A"))
+        tags = zip(pieces[_TAGS], pieces[_TAG_ATTRIBUTES])
+        hrefs = (_attribute(attributes, "href") for tag, attributes in tags if tag in ("a", "A"))
         return [_resolve(base_url, href) for href in hrefs if href and containing in href]
 
     return _per_page(page_links, pa.list_(pa.string()), html)
 
 
-def outline(html: Column | str, box_classes: tuple[str, ...], link_text: str, base_url: str) -> Column:
+def outline(html: Column | str, label_text: str, link_text: str, box_classes: tuple[str, ...], base_url: str) -> Column:
     """The parts of a page that hold metadata, as a struct.
 
-    page_text: all of its text. labels: each label's text, its parent's, and that of the parent's first span
-    and first anchor. links: the anchors with an href whose text matches the regex `link_text`.
-    box_text: the text of the div reached by descending to the first div of each of `box_classes` in turn.
+    - page_text: all of the page's text.
+    - labels: for each label whose text matches the regex `label_text`, that text, its parent's, and that of the
+      parent's first span and first anchor.
+    - links: the absolute addresses of the anchors whose text matches the regex `link_text`.
+    - box_text: the text of the div reached by descending to the first div of each of `box_classes` in turn.
     """
-    wanted_link = re.compile(link_text)
+    is_wanted_label, is_wanted_link = re.compile(label_text).search, re.compile(link_text).search
 
-    def page_outline(page: str) -> tuple:
-        root = _parse(page)
+    def page_outline(html_text: str) -> tuple:
+        page = _Page(html_text)
         labels = [
-            (label.text, label.parent.text, label.parent.first_text("span"), label.parent.first_text("a"))
-            for label in root.find("label")
+            (text, page.text(label.parent), page.first_text(label.parent, "span"), page.first_text(label.parent, "a"))
+            for label in page.find(page.root, "label")
+            if is_wanted_label(text := page.text(label))
         ]
-        anchors = [(a.text, _attribute(a.attributes, "href")) for a in root.find("a") if wanted_link.search(a.text)]
-        links = [(text, _resolve(base_url, href)) for text, href in anchors if href is not None]
-        box = root
+        hrefs = (_attribute(a.attributes, "href") for a in page.find(page.root, "a") if is_wanted_link(page.text(a)))
+        box = page.root
         for name in box_classes:
-            box = box and next((div for div in box.find("div") if div.has_class(name)), None)
-        return root.text, labels, links, box and box.text
+            box = box and next((div for div in page.find(box, "div") if _has_class(div, name)), None)
+        links = [_resolve(base_url, href) for href in hrefs if href is not None]
+        return page.text(page.root), labels, links, box and page.text(box)
 
     return _per_page(page_outline, _OUTLINE, html)
 
 
 class _Element:
-    """An element as a range in its page's parallel lists of texts and of the elements opened after them."""
-
-    def __init__(self, tag: str, attributes: str, parent, start: int, texts: list[str], opened: list):
-        self.tag, self.attributes, self.parent = tag, attributes, parent
-        self.start, self.end = start, len(texts)
-        self._texts, self._opened = texts, opened
-
-    @property
-    def text(self) -> str:
-        return " ".join(filter(None, self._texts[self.start : self.end]))
-
-    def find(self, tag: str) -> Iterator["_Element"]:
-        return (inner for inner in self._opened[self.start : self.end] if inner and inner.tag == tag)
-
-    def first_text(self, tag: str) -> str | None:
-        return next((inner.text for inner in self.find(tag)), None)
-
-    def has_class(self, name: str) -> bool:
-        return name in (_attribute(self.attributes, "class") or "").split()
-
-
-def _parse(page: str) -> _Element:
-    """The page's root. An end tag closes the innermost open element of its name and all inside it."""
-    pieces = _MARKUP.split(page)
-    texts = _clean_texts(pieces)
-    opened = [None] * len(texts)
-    root = current = _Element("", "", None, 0, texts, opened)
-    for index, (tag, attributes) in enumerate(zip(pieces[_TAGS], pieces[_TAG_ATTRIBUTES])):
-        if tag is None or (tag := tag.lower()) in _VOID_TAGS:
-            continue
-        if tag[0] != "/":
-            current = opened[index] = _Element(tag, attributes, current, index + 1, texts, opened)
-            if not (attributes == "/" or attributes.endswith((" /", '"/', "'/"))):
+    """An element that holds its page's text nodes from `start` to before `end`."""
+
+    __slots__ = ("tag", "attributes", "parent", "start", "end")
+
+    def __init__(self, tag: str, attributes: str, parent: "_Element | None", start: int, end: int):
+        self.tag, self.attributes, self.parent, self.start, self.end = tag, attributes, parent, start, end
+
+
+class _Page:
+    """A page's text nodes and elements. An end tag closes the innermost open element of its name and all inside."""
+
+    def __init__(self, html: str):
+        pieces = _MARKUP.split(html)
+        self._texts = _clean_texts(pieces)
+        self._by_tag: dict[str, list[_Element]] = defaultdict(list)
+        self.root = current = _Element("", "", None, 0, len(self._texts))
+        n_open: dict[str, int] = defaultdict(int)
+        for position, (tag, attributes) in enumerate(zip(pieces[_TAGS], pieces[_TAG_ATTRIBUTES]), 1):
+            if tag is None or (tag := tag.lower()) in _VOID_TAGS:
                 continue
-        name, closing = tag.lstrip("/"), current
-        while closing and closing.tag != name:
-            closing = closing.parent
-        while closing and current is not closing.parent:
-            current.end, current = index + 1, current.parent
-    return root
+            if tag[0] != "/":
+                is_empty = attributes == "/" or attributes.endswith((" /", '"/', "'/"))
+                element = _Element(tag, attributes, current, position, position if is_empty else self.root.end)
+                self._by_tag[tag].append(element)
+                if not is_empty:
+                    current = element
+                    n_open[tag] += 1
+            elif n_open[name := tag[1:]]:
+                closed = None
+                while closed != name:
+                    closed, current.end, current = current.tag, position, current.parent
+                    n_open[closed] -= 1
+
+    def text(self, element: _Element) -> str:
+        return " ".join(filter(None, self._texts[element.start : element.end]))
+
+    def find(self, within: _Element, tag: str) -> list[_Element]:
+        elements, start = self._by_tag[tag], attrgetter("start")
+        return elements[bisect_right(elements, within.start, key=start) : bisect_left(elements, within.end, key=start)]
+
+    def first_text(self, within: _Element, tag: str) -> str | None:
+        return next(map(self.text, self.find(within, tag)), None)
 
 
 def _clean_texts(pieces: list[str]) -> list[str]:
-    return [text and unescape(text).strip(WHITE_SPACE) for text in pieces[_TEXTS]]
+    return [(_decode(text) if "&" in text else text).strip(WHITE_SPACE) for text in pieces[_TEXTS]]
+
+
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A character number of thousands of digits, which Python refuses to read.
+        return text
+
+
+def _has_class(element: _Element, name: str) -> bool:
+    return name in element.attributes and name in (_attribute(element.attributes, "class") or "").split()
 
 
 def _attribute(attributes: str, wanted: str) -> str | None:
     for name, *value in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
-            return _ENTITY_IN_ATTRIBUTE.sub(lambda entity: unescape(entity[0]), "".join(value))
+            return _ENTITY_IN_ATTRIBUTE.sub(lambda entity: _decode(entity[0]), "".join(value))
     return None
 
 
