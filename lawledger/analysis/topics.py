@@ -1,6 +1,8 @@
 """Subject areas of the regulations, learned from their wording."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,10 +10,13 @@ from pyspark.sql import functions as F
 from lawledger.analysis.training import in_fixed_layout, terms_per_version
 from lawledger.functions.text import words
 from lawledger.history.versions import current_laws
+from lawledger.operators.concurrency import run_together
 from lawledger.sources.scratch import materialize, materialize_measured
 from lawledger.sources.tables import open_tables
 
 HASHED_WORDS = 2**15
+STARTS = 3
+ITERATIONS = 8
 TERMS_PER_TOPIC = 10
 # Even a word that every law has weighs a little, because a zero vector has no direction.
 LEAST_WEIGHT = 0.01
@@ -39,12 +44,22 @@ def _assign_topics(laws: DataFrame, n_laws: int, n_topics: int, seed: int) -> Da
     hashed = hashing.transform(laws)
     rarity = IDF(inputCol="present", outputCol="features").fit(hashed).idf.toArray() + LEAST_WEIGHT
     vectors = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features").transform(hashed)
-    # By Euclidean distance, sparse vectors drift into one large cluster and a few of single laws.
-    clustering = KMeans(k=n_topics, distanceMeasure="cosine", seed=seed, maxIter=20, predictionCol="topic")
-    model = clustering.fit(in_fixed_layout(vectors.select("law_id", "features"), n_laws))
+    model = _best_clustering(in_fixed_layout(vectors.select("law_id", "features"), n_laws), n_topics, seed)
     return materialize(model.transform(vectors).select(*laws.columns, "topic"))
 
 
+def _best_clustering(vectors: DataFrame, n_topics: int, seed: int) -> KMeansModel:
+    """The tightest of a few runs, since a single one now and then merges two subjects for good."""
+
+    def cluster(start: int) -> KMeansModel:
+        # By Euclidean distance, sparse vectors drift into one large cluster and a few of single laws.
+        method = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", maxIter=ITERATIONS)
+        return method.setParams(seed=seed * STARTS + start, predictionCol="topic").fit(vectors)
+
+    runs = run_together(vectors.sparkSession, {f"start {start}": partial(cluster, start) for start in range(STARTS)})
+    return min(runs.values(), key=lambda model: round(model.summary.trainingCost, 3))
+
+
 def _topic_terms(assigned: DataFrame) -> DataFrame:
     """Each topic's words that occur in many of its laws and in few others, best first."""
     counts = assigned.select("topic", F.explode("vocabulary").alias("word")).groupBy("word", "topic").count()

@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import get_type_hints
 
 from pyspark.sql import SparkSession
 
@@ -103,7 +104,8 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show a report on a warehouse or a folder of tables, or write it to a new folder."""
-    rows = reports()[args.name](spark, args.warehouse)
+    function = reports()[args.name]
+    rows = function(spark, args.warehouse, **_options(function, args.set))
     if args.output:
         rows.write.save(args.output, args.format, header=True)
     else:
@@ -160,6 +162,9 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(report)
     options.add_argument("name", choices=list(reports()), metavar="name", help="one of `lawledger reports`")
+    options.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter; commas separate a list's items"
+    )
     options.add_argument("--output", help="a folder that does not exist yet")
     options.add_argument("--format", default="parquet", choices=("parquet", "csv", "json", "orc"))
     options.add_argument("--show", type=int, default=20, help="how many rows to print without --output")
@@ -167,6 +172,24 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _options(function: Callable, assignments: list[str]) -> dict:
+    """Read NAME=VALUE texts by the types of the function's parameters."""
+    readers = {
+        int: int,
+        float: float,
+        str: str,
+        date: _date,
+        date | None: _date,
+        Sequence[str]: lambda text: text.split(","),
+        Sequence[date]: lambda text: [_date(item) for item in text.split(",")],
+    }
+    known = {name: readers[kind] for name, kind in get_type_hints(function).items() if kind in readers}
+    given = dict(assignment.partition("=")[::2] for assignment in assignments)
+    if unknown := given.keys() - known.keys():
+        raise SystemExit(f"{function.__name__} has no {', '.join(unknown)}; it has: {', '.join(known) or 'none'}")
+    return {name: known[name](text) for name, text in given.items()}
+
+
 def _date(text: str) -> date:
     return riyadh_today() if text == "today" else date.fromisoformat(text)
 

@@ -41,6 +41,17 @@ def count_where(values: Column, condition: Callable[[Column], Column]) -> Column
     return F.array_size(F.filter(values, condition))
 
 
+def distinct_by(structs: Column, field: str) -> Column:
+    """The structs that are the first with their value of a field."""
+
+    def firsts(values: Column) -> Column:
+        return let(
+            values[field], lambda keys: F.filter(values, lambda one, i: F.array_position(keys, one[field]) == i + 1)
+        )
+
+    return let(structs, firsts)
+
+
 def offsets(lengths: Column) -> Column:
     """Where each of some consecutive pieces starts, and where the last ends: [3, 4] gives [0, 3, 7]."""
     return F.aggregate(

@@ -89,7 +89,7 @@ def tokens(text: Column) -> Column:
 
 def parse_digits(digits: Column) -> Column:
     """Read decimal digits of any script as an int; null if empty or too large."""
-    scripts, values = _decimal_digits()
+    scripts, values = decimal_digits()
     return F.translate(digits, scripts, values).try_cast("int")
 
 
@@ -109,6 +109,7 @@ def _replace(text: Column, old: str, new: str) -> Column:
 
 
 @cache
-def _decimal_digits() -> tuple[str, str]:
+def decimal_digits() -> tuple[str, str]:
+    """The decimal digits of all scripts, and the ASCII digit for each."""
     digits = "".join(filter(str.isdecimal, map(chr, range(sys.maxunicode + 1))))
     return digits, "".join(str(unicodedata.decimal(digit)) for digit in digits)

@@ -15,14 +15,8 @@ from lawledger.functions.expressions import let, record
 from lawledger.functions.keys import KEY
 from lawledger.functions.ordinals import ARTICLES
 from lawledger.functions.text import UNICODE, fingerprint, or_null, strip
-from lawledger.operators.frames import compute_once, expand
-from lawledger.parsing.articles import (
-    REPLACEMENT_MARKER,
-    annotated_sections,
-    announced_wording,
-    article_marks,
-    clean_wording,
-)
+from lawledger.operators.frames import expand
+from lawledger.parsing.articles import REPLACEMENT_MARKER, annotated_sections, announced_wording, clean_wording
 from lawledger.parsing.pages import read_pages
 
 
@@ -75,8 +69,7 @@ def amended_articles(pages: DataFrame) -> DataFrame:
     n_partial counts the applied notes that changed less than the whole article. unapplied_notes lists those
     that state no change in a known form, or whose paragraph or phrase was not found.
     """
-    marked = compute_once(pages, article_marks=article_marks("raw_text"))
-    articles = expand(marked.select(KEY, F.inline(_noted_articles())), _replay_notes())
+    articles = expand(pages.select(KEY, F.inline(_noted_articles())), _replay_notes())
     return articles.select(
         KEY,
         "article_number",
@@ -116,7 +109,7 @@ def _noted_articles() -> Column:
         )
         return F.transform(firsts, lambda first: gather(first, sections))
 
-    return let(annotated_sections("raw_text", "article_marks"), articles)
+    return let(annotated_sections("raw_text"), articles)
 
 
 @cache

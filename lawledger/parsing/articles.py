@@ -1,7 +1,7 @@
 """A page's articles: headings, amendment notes and the wording in force.
 
-Each step maps one array column of a page to the next: marks, sections, articles. The steps take column
-names, so that these large expressions are built only once per process.
+Each step turns one array into the next, within the page's row: marks, sections, articles. The steps take the
+name of the text column, so that these large expressions are built only once per process.
 """
 
 from functools import cache
@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lawledger.functions.expressions import last_where, let, record
+from lawledger.functions.expressions import distinct_by, last_where, let, record
 from lawledger.functions.ordinals import ARTICLES
 from lawledger.functions.text import UNICODE, WHITE_SPACE, fingerprint, or_null, strip
 from lawledger.parsing.headings import find_marks, locate_marks
@@ -48,10 +48,10 @@ def article_marks(text: str) -> Column:
 
 
 @cache
-def article_sections(text: str, marks: str) -> Column:
+def article_sections(text: str) -> Column:
     """One struct per heading: article_number, start_offset and section_text."""
     return F.transform(
-        locate_marks(text, HEADING, F.col(marks)),
+        locate_marks(text, HEADING, article_marks(text)),
         lambda mark: record(
             article_number=mark.number, start_offset=mark.start_offset, section_text=strip(mark.body)
         ),
@@ -59,7 +59,13 @@ def article_sections(text: str, marks: str) -> Column:
 
 
 @cache
-def annotated_sections(text: str, marks: str) -> Column:
+def article_starts(text: str) -> Column:
+    """One struct with `number` and `start_offset` per article, for uses that need no wording."""
+    return distinct_by(locate_marks(text, HEADING, article_marks(text)), "number")
+
+
+@cache
+def annotated_sections(text: str) -> Column:
     """One struct per heading, with its section split into the original wording and amendment notes.
 
     Fields: article_number, start_offset, is_repeat, original_text (null for a repeated heading, whose whole
@@ -85,17 +91,19 @@ def annotated_sections(text: str, marks: str) -> Column:
             ),
         )
 
-    return let(
-        F.col(marks).number,
-        lambda numbers: F.transform(
-            article_sections(text, marks),
-            lambda section, i: annotate(section, F.array_position(numbers, section.article_number) <= i),
-        ),
-    )
+    def annotate_all(sections: Column) -> Column:
+        return let(
+            sections.article_number,
+            lambda numbers: F.transform(
+                sections, lambda section, i: annotate(section, F.array_position(numbers, section.article_number) <= i)
+            ),
+        )
+
+    return let(article_sections(text), annotate_all)
 
 
 @cache
-def articles_in_force(text: str, marks: str) -> Column:
+def articles_in_force(text: str) -> Column:
     """One struct per article number, in page order, with the latest full replacement applied.
 
     Fields: article_number, title_ar, start_offset, content_ar, content_hash, is_replaced and has_notes.
@@ -124,7 +132,7 @@ def articles_in_force(text: str, marks: str) -> Column:
             lambda noted: F.transform(firsts, lambda first: article(first, noted)),
         )
 
-    return let(annotated_sections(text, marks), fold)
+    return let(annotated_sections(text), fold)
 
 
 def announced_wording(after_marker: Column) -> Column:

@@ -5,7 +5,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lawledger.functions.expressions import last_where, let, record
+from lawledger.functions.expressions import distinct_by, last_where, let, record
 from lawledger.functions.ordinals import CHAPTERS
 from lawledger.functions.text import UNICODE, or_null, strip
 from lawledger.parsing.headings import find_marks, locate_marks
@@ -44,10 +44,10 @@ def at_page_level(marks: Column) -> Column:
 
 
 @cache
-def page_chapter_headings(text: str, marks: str) -> Column:
+def page_chapter_headings(text: str) -> Column:
     """One struct per heading of the page's level: level, chapter_number, start_offset and rest_text."""
     return F.transform(
-        let(locate_marks(text, HEADING, F.col(marks)), at_page_level),
+        let(locate_marks(text, HEADING, chapter_marks(text)), at_page_level),
         lambda mark: record(
             level=F.when(mark.line.startswith(CHAPTER_LEVEL), CHAPTER_LEVEL).otherwise(PART_LEVEL),
             chapter_number=mark.number,
@@ -58,22 +58,14 @@ def page_chapter_headings(text: str, marks: str) -> Column:
 
 
 @cache
-def page_chapters(text: str, marks: str) -> Column:
+def page_chapters(text: str) -> Column:
     """One struct<title_ar, start_offset> per distinct canonical title; the fallback chapter without any."""
     titled = F.transform(
-        page_chapter_headings(text, marks),
+        page_chapter_headings(text),
         lambda heading: record(title_ar=_canonical_title(heading), start_offset=heading.start_offset),
     )
-
-    def first_occurrences(chapters: Column) -> Column:
-        distinct = let(
-            chapters.title_ar,
-            lambda titles: F.filter(chapters, lambda one, i: F.array_position(titles, one.title_ar) == i + 1),
-        )
-        fallback = F.array(record(title_ar=F.lit(FALLBACK_TITLE_AR), start_offset=F.lit(0)))
-        return F.when(F.array_size(chapters) > 0, distinct).otherwise(fallback)
-
-    return let(titled, first_occurrences)
+    fallback = F.array(record(title_ar=F.lit(FALLBACK_TITLE_AR), start_offset=F.lit(0)))
+    return let(distinct_by(titled, "title_ar"), lambda own: F.when(F.array_size(own) > 0, own).otherwise(fallback))
 
 
 def chapter_at(chapters: Column, offset: Column) -> Column:

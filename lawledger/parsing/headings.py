@@ -8,7 +8,7 @@ from lawledger.functions.ordinals import Numbering
 
 
 def find_marks(text: Column | str, pattern: str, numbering: Numbering) -> Column:
-    """array<struct<line, number>> of the pattern's matches: all that validating a page needs."""
+    """array<struct<line, number>> of the pattern's matches."""
     # Every ordinal starts with the definite article, which spares trying them all at every position.
     first_number = rf"(?=ال)(?!^){numbering.word_pattern}|\p{{Nd}}+"
     return F.transform(
@@ -17,10 +17,10 @@ def find_marks(text: Column | str, pattern: str, numbering: Numbering) -> Column
     )
 
 
-def locate_marks(text: Column | str, pattern: str, marks: Column) -> Column:
+def locate_marks(text: Column | str, pattern: str, first_marks: Column) -> Column:
     """Add `start_offset` and `body`, the text up to the next match, to the pattern's first marks."""
 
-    def locate(gaps: Column) -> Column:
+    def locate(marks: Column, gaps: Column) -> Column:
         lengths = F.transform(marks, lambda mark, i: F.length(gaps[i]) + F.length(mark.line))
         return let(
             offsets(lengths),
@@ -35,7 +35,10 @@ def locate_marks(text: Column | str, pattern: str, marks: Column) -> Column:
             ),
         )
 
-    return let(F.when(F.array_size(marks) > 0, F.split(text, pattern)), locate)
+    def split_if_any(marks: Column) -> Column:
+        return let(F.when(F.array_size(marks) > 0, F.split(text, pattern)), lambda gaps: locate(marks, gaps))
+
+    return let(first_marks, split_if_any)
 
 
 def has_number_without_title(marks: Column, numbering: Numbering) -> Column:

@@ -5,10 +5,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawledger.functions.expressions import record
+from lawledger.functions.expressions import let, record
 from lawledger.functions.keys import KEY, is_page_key, key_date
 from lawledger.functions.ordinals import ARTICLES, CHAPTERS
-from lawledger.functions.text import fingerprint
+from lawledger.functions.text import UNICODE, decimal_digits, fingerprint
 from lawledger.operators.frames import compute_once, expand, spread
 from lawledger.parsing.articles import article_marks, articles_in_force
 from lawledger.parsing.chapters import at_page_level, chapter_at, chapter_marks, page_chapters
@@ -29,13 +29,8 @@ def raw_pages(objects: DataFrame) -> DataFrame:
 
 
 def inspect_pages(pages: DataFrame) -> DataFrame:
-    """Add the metadata, `article_marks`, `chapter_marks`, and `rejection`: why the page cannot be loaded."""
-    found = compute_once(
-        expand(pages, parse_metadata("raw_text")),
-        article_marks=article_marks("raw_text"),
-        chapter_marks=chapter_marks("raw_text"),
-    )
-    return compute_once(found, rejection=_rejection())
+    """Add the metadata and `rejection`, the reason why the page cannot be loaded, if there is one."""
+    return compute_once(expand(pages, parse_metadata("raw_text")), rejection=_rejection())
 
 
 def loadable_pages(pages: DataFrame) -> DataFrame:
@@ -47,8 +42,8 @@ def with_structure(inspected: DataFrame) -> DataFrame:
     """Add the arrays `chapters` and `articles`."""
     return compute_once(
         inspected,
-        chapters=_if_loadable(page_chapters("raw_text", "chapter_marks")),
-        articles=_if_loadable(articles_in_force("raw_text", "article_marks")),
+        chapters=_if_loadable(page_chapters("raw_text")),
+        articles=_if_loadable(articles_in_force("raw_text")),
     )
 
 
@@ -109,16 +104,27 @@ def _rejection() -> Column:
         "title_ar is null or issue_date is null or not has_publication_field"
         " or (publication_date_hijri is not null and publication_date is null)"
     )
-    bad_article = has_number_without_title(F.col("article_marks"), ARTICLES)
-    bad_chapter = has_number_without_title(at_page_level(F.col("chapter_marks")), CHAPTERS)
     return (
         F.when(~has_required_labels(F.col("raw_text")), "missing_label")
         .when(key_date(KEY).isNull(), "bad_key")
         .when(bad_metadata, "bad_metadata")
         .when(F.isnull("status_ar"), "no_status")
-        .when(bad_article | bad_chapter, "bad_number")
+        .when(_has_bad_number("raw_text"), "bad_number")
     )
 
 
+def _has_bad_number(text: str) -> Column:
+    """Whether a heading's number has no title.
+
+    Such a number is written in digits, and starts with a zero or has at least three. One quick scan rules that
+    out for nearly every page, and only the others have their headings read.
+    """
+    zeros = "".join(digit for digit, value in zip(*decimal_digits()) if value == "0")
+    suspect = rf"{UNICODE}(?m)^\(?(?:ال)?(?:مادة|فصل|باب)[\s(رقم]*+(?=\d)(?:\d{{3}}|[{zeros}])"
+    bad_article = has_number_without_title(article_marks(text), ARTICLES)
+    bad_chapter = has_number_without_title(let(chapter_marks(text), at_page_level), CHAPTERS)
+    return F.col(text).rlike(suspect) & (bad_article | bad_chapter)
+
+
 def _if_loadable(value: Column) -> Column:
     return F.when(F.isnull("rejection"), value)

@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from lawledger.functions.expressions import count_where, let, record
 from lawledger.functions.keys import KEY
+from lawledger.functions.ordinals import ARTICLES
 from lawledger.functions.text import UNICODE, collapse_blanks, normalize_layout, or_empty, remove_diacritics, strip
 from lawledger.operators.frames import compute_once, expand, lookup
-from lawledger.parsing.articles import NUMBERED, annotated_sections, article_marks, article_sections, articles_in_force
-from lawledger.parsing.chapters import (
-    chapter_at,
-    chapter_marks,
-    page_chapter_headings,
-    page_chapters,
-    title_in_english,
+from lawledger.parsing.articles import (
+    NUMBERED,
+    annotated_sections,
+    article_marks,
+    article_sections,
+    article_starts,
+    articles_in_force,
 )
+from lawledger.parsing.chapters import chapter_at, page_chapter_headings, page_chapters, title_in_english
 from lawledger.parsing.metadata import FIELDS, parse_metadata
 from lawledger.parsing.pages import loadable_pages, read_pages, with_structure
 from lawledger.sources.scratch import materialize
@@ -51,31 +53,30 @@ def arabic_normalization(spark: SparkSession, path: str) -> DataFrame:
 
 def article_headings(spark: SparkSession, path: str) -> DataFrame:
     """Every article heading of every raw page, with its number, offset and the section under it."""
-    return _numbered(_with_article_marks(spark, path), article_sections("raw_text", "article_marks"))
+    return _numbered(read_pages(spark, path), article_sections("raw_text"))
 
 
 def article_amendments(spark: SparkSession, path: str) -> DataFrame:
     """The sections that hold amendment notes: original wording and latest replacement wording."""
-    sections = _numbered(_with_article_marks(spark, path), annotated_sections("raw_text", "article_marks"))
+    sections = _numbered(read_pages(spark, path), annotated_sections("raw_text"))
     return sections.where("notes is not null").drop("start_offset", "notes")
 
 
 def article_contents(spark: SparkSession, path: str) -> DataFrame:
     """Every raw page's articles with canonical title, wording in force and its fingerprint."""
-    articles = articles_in_force("raw_text", "article_marks")
-    return _with_article_marks(spark, path).select(KEY, F.inline(articles)).drop("has_notes")
+    articles = articles_in_force("raw_text")
+    return read_pages(spark, path).select(KEY, F.inline(articles)).drop("has_notes")
 
 
 def chapter_headings(spark: SparkSession, path: str) -> DataFrame:
     """Every raw page's chapter headings, at the structural level that the page uses."""
-    pages = compute_once(read_pages(spark, path), chapter_marks=chapter_marks("raw_text"))
-    return _numbered(pages, page_chapter_headings("raw_text", "chapter_marks"))
+    return _numbered(read_pages(spark, path), page_chapter_headings("raw_text"))
 
 
 def chapter_titles(spark: SparkSession, path: str) -> DataFrame:
     """The distinct chapters of every loadable page under their canonical titles."""
     pages = loadable_pages(read_pages(spark, path))
-    chapters = pages.select(KEY, F.inline(page_chapters("raw_text", "chapter_marks")))
+    chapters = pages.select(KEY, F.inline(page_chapters("raw_text")))
     return chapters.select(KEY, "title_ar", title_in_english(F.col("title_ar")).alias("title_en"), "start_offset")
 
 
@@ -89,7 +90,7 @@ def article_chapters(spark: SparkSession, path: str) -> DataFrame:
                 articles,
                 lambda article, i: record(
                     article_number=article.article_number,
-                    article_title=article.article_title,
+                    article_title=ARTICLES.title(article.article_number),
                     chapter_title=article.chapter_title,
                     place_in_chapter=(i + 2 - F.array_position(titles, article.chapter_title)).cast("int"),
                 ),
@@ -97,14 +98,13 @@ def article_chapters(spark: SparkSession, path: str) -> DataFrame:
         )
 
     assigned = F.transform(
-        "articles",
+        article_starts("raw_text"),
         lambda article: record(
             chapter_title=chapter_at(F.col("chapters"), article.start_offset),
-            article_number=article.article_number,
-            article_title=article.title_ar,
+            article_number=article.number,
         ),
     )
-    pages = with_structure(loadable_pages(read_pages(spark, path)))
+    pages = compute_once(loadable_pages(read_pages(spark, path)), chapters=page_chapters("raw_text"))
     return pages.select(KEY, F.inline(let(F.sort_array(assigned), with_places)))
 
 
@@ -134,10 +134,6 @@ def swallowed_heading_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.where("lost_text != ''").selectExpr(KEY, "position", "number as article_number", "lost_text")
 
 
-def _with_article_marks(spark: SparkSession, path: str) -> DataFrame:
-    return compute_once(read_pages(spark, path), article_marks=article_marks("raw_text"))
-
-
 def _numbered(pages: DataFrame, items: Column) -> DataFrame:
     """One row per struct in each page's array, with its position from 1."""
     exploded = pages.select(KEY, F.posexplode(items))

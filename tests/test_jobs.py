@@ -224,9 +224,11 @@ def test_the_command_line_from_crawl_to_report(spark, awkward, tmp_path, capsys)
         ["refresh", root],
         ["compact", root, "laws"],
         ["validate", root],
+        ["report", root, "version_in_force", "--set", "dates=2031-02-03,today"],
         ["report", root, "dim_regulations", "--output", output],
     )
     assert [cli.main(command) for command in commands] == [0] * len(commands)
-    assert "version_history: " in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "version_history: " in printed and "|2031-02-03|" in printed
     assert spark.read.parquet(output).count() > 0
     assert_rows(spark.read.parquet(output), open_tables(spark, root)["dim_regulations"])
