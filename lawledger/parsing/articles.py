@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lawledger.functions.expressions import distinct_by, last_where, let, record
 from lawledger.functions.ordinals import ARTICLES
-from lawledger.functions.text import UNICODE, WHITE_SPACE, fingerprint, or_null, strip
+from lawledger.functions.text import UNICODE, fingerprint, or_null, strip
 from lawledger.parsing.headings import find_marks, locate_marks
 
 # The ways to write an article's number, and a whole heading: such a number with the rest of its line. With
@@ -137,7 +137,7 @@ def articles_in_force(text: str) -> Column:
 
 def announced_wording(after_marker: Column) -> Column:
     """The wording that follows a replacement marker, or null if nothing does."""
-    return or_null(strip(F.ltrim(after_marker, F.lit(WHITE_SPACE + LEADING_PUNCTUATION))))
+    return or_null(strip(F.regexp_replace(after_marker, rf"{UNICODE}\A[\s{LEADING_PUNCTUATION}]+", "")))
 
 
 def without_comment_form(text: Column) -> Column:

@@ -1,6 +1,7 @@
 """What all streams share: a file source with a declared schema and a sink that applies each batch once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from lawledger.sources.warehouse import Transaction, Warehouse
 
 CHECKPOINTS = "_streams"
 
+FEWEST_STATE_PARTITIONS = 16
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -49,13 +53,14 @@ def start_stream(
             handle(batch, batch_id)
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    return (
+    writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root.uri}/{CHECKPOINTS}/{name}")
         .trigger(**trigger)
         .foreachBatch(handle_in_scope)
-        .start()
     )
+    with _state_defaults(warehouse.spark):
+        return writer.start()
 
 
 def start_table_updates(
@@ -86,3 +91,24 @@ def run_trial(
     warehouse = Warehouse.trial(spark)
     start(warehouse, Feed(path)).awaitTermination()
     return warehouse.tables[table]
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Where the session has made no choice, let a starting stream keep its state off the heap and on all cores.
+
+    A stream copies these settings when it first starts and keeps them for good.
+    """
+    defaults = {
+        "spark.sql.shuffle.partitions": max(spark.sparkContext.defaultParallelism, FEWEST_STATE_PARTITIONS),
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
