@@ -1,6 +1,8 @@
 """Which pages of the raw store are still to be loaded."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawledger.functions.dates import riyadh_date
@@ -16,22 +18,29 @@ BROADCAST_KEY_BYTES = 64 * 2**20
 def skip_processed(pages: DataFrame, processed: DataFrame) -> DataFrame:
     """The pages whose key is not among the processed ones.
 
-    The keys are compared first, without the texts. Mostly either the processed or the pending ones are then
-    few enough to broadcast, and the texts are filtered where they are read instead of being shuffled.
+    The keys are compared first, without the texts, so that the texts can be filtered where they are read: by
+    broadcasting the processed or the pending keys if either are few, and otherwise by date. Only the texts of
+    dates that are partly processed are then shuffled.
     """
-    is_done = F.col("is_done").isNotNull()
-    keys, size = materialize_measured(
-        pages.select(KEY).join(processed.withColumn("is_done", F.lit(True)), KEY, "left"),
-        done=F.sum(F.when(is_done, F.octet_length(KEY))),
-        pending=F.sum(F.when(~is_done, F.octet_length(KEY))),
+    keys, found = materialize_measured(
+        pages.select(KEY, key_date(KEY).alias("day")).join(processed.selectExpr(KEY, "true as is_done"), KEY, "left"),
+        done_bytes=F.expr(f"sum(if(is_done, octet_length({KEY}), 0))"),
+        pending_bytes=F.expr(f"sum(if(is_done, 0, octet_length({KEY})))"),
+        done_days=F.expr("collect_set(if(is_done, day, null))"),
+        pending_days=F.expr("collect_set(if(is_done, null, day))"),
     )
-    if not size["done"]:
+    done, pending = keys.where("is_done"), keys.where("is_done is null")
+    if not found["done_bytes"]:
         return pages
-    if size["done"] <= BROADCAST_KEY_BYTES:
-        return pages.join(F.broadcast(keys.where(is_done)), KEY, "left_anti")
-    pending = keys.where(~is_done)
-    fits = (size["pending"] or 0) <= BROADCAST_KEY_BYTES
-    return pages.join(F.broadcast(pending) if fits else pending, KEY, "left_semi")
+    if found["done_bytes"] <= BROADCAST_KEY_BYTES:
+        return pages.join(F.broadcast(done), KEY, "left_anti")
+    if found["pending_bytes"] <= BROADCAST_KEY_BYTES:
+        return pages.join(F.broadcast(pending), KEY, "left_semi")
+
+    pending_days, done_days = set(found["pending_days"]), set(found["done_days"])
+    is_mixed = _on_days(pending_days & done_days) | key_date(KEY).isNull()
+    mixed = pages.where(is_mixed).join(pending.where(is_mixed), KEY, "left_semi")
+    return pages.where(_on_days(pending_days - done_days)).unionByName(mixed)
 
 
 def pending_objects(spark: SparkSession, path: str) -> DataFrame:
@@ -45,3 +54,10 @@ def pending_objects(spark: SparkSession, path: str) -> DataFrame:
         key_date(KEY).alias("collection_date"),
         F.datediff(riyadh_date("stored_at"), key_date(KEY)).alias("days_late"),
     )
+
+
+def _on_days(days: set[date]) -> Column:
+    """Whether a key belongs to one of some dates. The range around them lets the scan skip the others."""
+    if not days:
+        return F.lit(False)
+    return F.col(KEY).between(f"{min(days)}/", f"{max(days)}~") & key_date(KEY).isin(days)

@@ -79,7 +79,7 @@ def load_pages(
         writes = {name: partial(WRITERS[name], merge, transaction) for name in tables}
         written = run_together(spark, writes | {"quarantine": partial(_write_quarantine, rejected, merge, transaction)})
         if only is None:
-            keys = merge.pages.select(KEY).hint("rebalance", KEY)
+            keys = merge.pages.select(KEY).distinct()
             written["processed_objects"] = Merged(**transaction.append("processed_objects", keys))
     return Load(merge, rejected, counts["rejected"], written)
 
@@ -111,4 +111,4 @@ def _parse_pending(
 def _write_quarantine(rejected: DataFrame, merge: HistoryMerge, transaction: Transaction) -> Merged:
     """Set the rejected pages aside, and release those that have been replaced by a loadable text."""
     transaction.delete("quarantine", merge.pages.select(KEY))
-    return transaction.upsert("quarantine", rejected)
+    return transaction.upsert("quarantine", rejected.dropDuplicates([KEY]))

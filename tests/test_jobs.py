@@ -159,10 +159,11 @@ def test_sparse_batches_of_any_size_give_the_same_history(spark, awkward, unbrok
     assert_rows(contents(warehouse, awkward), unbroken)
 
 
-def test_few_pending_keys_among_many_processed_ones(story, monkeypatch):
-    monkeypatch.setattr(pending, "BROADCAST_KEY_BYTES", 50)
-    processed = story.where("raw_object_key < '2026-10-03'").select("raw_object_key")
-    assert_rows(pending.skip_processed(story, processed), story.where("raw_object_key > '2026-10-03'"))
+@pytest.mark.parametrize("broadcast_bytes", [0, 100, 1000])
+def test_processed_keys_are_skipped_whichever_side_fits(story, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(pending, "BROADCAST_KEY_BYTES", broadcast_bytes)
+    processed = story.where("raw_object_key < '2026-10-02/d'").select("raw_object_key")
+    assert_rows(pending.skip_processed(story, processed), story.where("raw_object_key > '2026-10-02/d'"))
 
 
 def test_a_failed_refresh_changes_no_table(spark, told):
