@@ -17,12 +17,13 @@ def approx_monthly_activity(spark: SparkSession, path: str) -> DataFrame:
     history = open_tables(spark, path)
     months = (
         history["article_versions"]
+        .selectExpr("law_version_id", "xxhash64(content_hash) as wording")
         .join(history["law_versions"], "law_version_id")
         .groupBy(F.trunc("collected_at", "month").alias("month_start"))
         .agg(
             F.count("*").alias("n_links"),
             F.hll_sketch_agg("law_id", HLL_PRECISION).alias("laws"),
-            F.hll_sketch_agg(F.xxhash64("content_hash"), HLL_PRECISION).alias("wordings"),
+            F.hll_sketch_agg("wording", HLL_PRECISION).alias("wordings"),
         )
     )
     wordings_so_far = F.hll_union_agg("wordings").over(Window.orderBy("month_start"))

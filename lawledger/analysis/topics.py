@@ -26,11 +26,13 @@ def regulation_topics(spark: SparkSession, path: str, n_topics: int = 8, seed: i
     """Group the laws by k-means over the TF-IDF vectors of their current words, and name each group's terms."""
     history = open_tables(spark, path)
     current = current_laws(history)
-    laws, counts = materialize_measured(
+    worded = (
         current.join(terms_per_version(current, history, words), "law_version_id")
         .where("size(terms) > 0")
         .selectExpr("law_id", "bigint(size(terms)) as n_words", "array_distinct(terms) as vocabulary")
     )
+    hashing = HashingTF(inputCol="vocabulary", outputCol="present", numFeatures=HASHED_WORDS, binary=True)
+    laws, counts = materialize_measured(hashing.transform(worded))
     assigned = _assign_topics(laws, counts["rows"], n_topics, seed)
     # There are at most `n_topics` rows of terms.
     described = assigned.join(F.broadcast(_topic_terms(assigned)), "topic")
@@ -40,12 +42,10 @@ def regulation_topics(spark: SparkSession, path: str, n_topics: int = 8, seed: i
 def _assign_topics(laws: DataFrame, n_laws: int, n_topics: int, seed: int) -> DataFrame:
     if n_laws < 2:
         return laws.withColumn("topic", F.lit(0))
-    hashing = HashingTF(inputCol="vocabulary", outputCol="present", numFeatures=HASHED_WORDS, binary=True)
-    hashed = hashing.transform(laws)
-    rarity = IDF(inputCol="present", outputCol="features").fit(hashed).idf.toArray() + LEAST_WEIGHT
-    vectors = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features").transform(hashed)
+    rarity = IDF(inputCol="present", outputCol="features").fit(laws).idf.toArray() + LEAST_WEIGHT
+    vectors = ElementwiseProduct(scalingVec=rarity, inputCol="present", outputCol="features").transform(laws)
     model = _best_clustering(in_fixed_layout(vectors.select("law_id", "features"), n_laws), n_topics, seed)
-    return materialize(model.transform(vectors).select(*laws.columns, "topic"))
+    return materialize(model.transform(vectors).drop("present", "features"))
 
 
 def _best_clustering(vectors: DataFrame, n_topics: int, seed: int) -> KMeansModel:

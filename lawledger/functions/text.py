@@ -1,6 +1,5 @@
 """Normalizing, fingerprinting and splitting text, with Unicode's idea of white space and digits."""
 
-import sys
 import unicodedata
 from functools import cache, reduce
 from operator import or_
@@ -110,6 +109,6 @@ def _replace(text: Column, old: str, new: str) -> Column:
 
 @cache
 def decimal_digits() -> tuple[str, str]:
-    """The decimal digits of all scripts, and the ASCII digit for each."""
-    digits = "".join(filter(str.isdecimal, map(chr, range(sys.maxunicode + 1))))
+    """The decimal digits of all scripts, which lie in Unicode's first two planes, and the ASCII digit for each."""
+    digits = "".join(filter(str.isdecimal, map(chr, range(0x20000))))
     return digits, "".join(str(unicodedata.decimal(digit)) for digit in digits)

@@ -9,7 +9,6 @@ from lawledger.history.links import PLACE, article_places
 from lawledger.history.versions import (
     current_versions,
     flagged_changes,
-    link_counts,
     version_record,
     with_change_flag,
     with_diagnosis,
@@ -24,19 +23,20 @@ from lawledger.sources.tables import Tables, open_tables
 def regulations_overview(spark: SparkSession, path: str) -> DataFrame:
     """The headline figures in one row: regulations, active and undated ones, versions, articles and changes."""
     history = open_tables(spark, path)
+    versions, links = history["law_versions"], history["article_versions"]
     per_law = (
-        history["law_versions"]
-        .join(link_counts(history["article_versions"]), "law_version_id", "left")
+        versions.join(flagged_changes(links).groupBy("law_version_id").count(), "law_version_id", "left")
         .groupBy("law_id")
         .agg(
-            F.max(version_record("status_id", "effective_date", "n_articles")).alias("current"),
+            F.max(version_record("status_id", "effective_date")).alias("current"),
             F.count("*").alias("n_versions"),
-            F.sum("n_changed").alias("n_changes"),
+            F.sum("count").alias("n_changes"),
             F.max("collected_at").alias("last_collected"),
         )
         .select("*", "current.*")
     )
-    laws = history["laws"].select("law_id").join(per_law, "law_id", "left")
+    articles = _current_links(history).groupBy("law_id").agg(F.count("*").alias("n_articles"))
+    laws = history["laws"].select("law_id").join(per_law, "law_id", "left").join(articles, "law_id", "left")
     return with_status(laws, history).selectExpr(
         "count(*) as n_regulations",
         "count_if(status_en = 'Active') as n_active",
@@ -82,9 +82,9 @@ def current_article_counts(spark: SparkSession, path: str) -> DataFrame:
     history = open_tables(spark, path)
     articles, chapters = history["articles"], history["chapters"]
     current = current_versions(history["law_versions"])
-    linked = current.join(history["article_versions"], "law_version_id").select("law_id", "article_id").distinct()
     current_chapters = (
-        linked.join(article_places(articles, chapters).drop("law_id"), "article_id")
+        _current_links(history)
+        .join(article_places(articles, chapters).drop("law_id"), "article_id")
         .groupBy("law_id", "chapter_title")
         .agg(F.count("*").alias("n_articles"))
         .selectExpr("law_id", "n_articles", "1L as n_chapters")
@@ -203,3 +203,9 @@ def extraction_coverage(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("n_laws"), F.count("effective_date").alias("n_dated"))
     )
     return counts.withColumn("share", F.col("n_laws") / versions.agg(F.count_distinct("law_id")).scalar())
+
+
+def _current_links(history: Tables) -> DataFrame:
+    """law_id and the distinct article_id values that its current version links."""
+    linked = current_versions(history["law_versions"]).join(history["article_versions"], "law_version_id")
+    return linked.select("law_id", "article_id").distinct()
