@@ -52,11 +52,6 @@ def judge_addresses(discovered: DataFrame, law_pages: DataFrame) -> DataFrame:
 
 
 def as_raw_objects(fetches: DataFrame) -> DataFrame:
-    """Rows of the raw store for fetches that have their raw_object_key."""
-    return fetches.select(
-        "raw_object_key",
-        F.col("fetched_at").alias("stored_at"),
-        F.lit(PAGE_CONTENT_TYPE).alias("content_type"),
-        flatten("html").raw_text.alias("raw_text"),
-        "fetch_id",
-    )
+    """Give fetches the columns of the raw store: the page's text for its html, stored as of its fetch."""
+    columns = {"content_type": F.lit(PAGE_CONTENT_TYPE), "raw_text": flatten("html").raw_text}
+    return fetches.withColumns(columns).withColumnRenamed("fetched_at", "stored_at").drop("html")

@@ -1,12 +1,10 @@
 """The metadata of a fetched law page, as expressions over the columns of its outline."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lawledger.crawl.portal import DEFAULT_PORTAL, Portal
-from lawledger.functions.expressions import first_where, let
+from lawledger.functions.expressions import built_once, first_where, let
 from lawledger.functions.markup import outline
 from lawledger.functions.text import UNICODE, or_null, search, strip
 from lawledger.operators.frames import expand
@@ -50,7 +48,7 @@ def label_value(caption: Column | str) -> Column:
     return first_where(F.transform(candidates, value_beside), lambda value: value != "")
 
 
-@cache
+@built_once
 def descriptions() -> dict[str, Column]:
     """law_name, law_description and issuing_tool, with fallbacks for English pages."""
     text = F.col("page_text")
@@ -65,7 +63,7 @@ def descriptions() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def dates_and_status() -> dict[str, Column]:
     """issue_date and publication_date as unchecked year-month-day text, and the status in English."""
     status = F.coalesce(label_value(STATUS_LABEL), search(F.col("page_text"), ENGLISH_STATUS))

@@ -2,11 +2,24 @@
 
 import json
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
+    """Keep a large expression for as long as its Spark context lives; building one takes thousands of JVM calls."""
+    remembered = lru_cache(lambda _, *arguments: build(*arguments))
+
+    @wraps(build)
+    def get(*arguments) -> T:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return get
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row and hand it to `body`.
 

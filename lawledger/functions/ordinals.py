@@ -51,9 +51,9 @@ class Numbering:
         return f"{first} {self.teen}" if tens == 1 else f"{first} و{TENS[tens - 2]}"
 
     @cached_property
-    def titles(self) -> Column:
-        """All canonical titles in order, as an array literal."""
-        return constant([f"{self.noun} {self.spell(n)}" for n in range(1, self.highest + 1)], "array<string>")
+    def titles(self) -> list[str]:
+        """All canonical titles in order."""
+        return [f"{self.noun} {self.spell(number)}" for number in range(1, self.highest + 1)]
 
     @cached_property
     def heading_words(self) -> list[str]:
@@ -67,11 +67,11 @@ class Numbering:
 
     def title(self, number: Column) -> Column:
         """The canonical title of a number; null outside 1 to `highest`."""
-        return F.get(self.titles, number - 1)
+        return F.get(constant(self.titles, "array<string>"), number - 1)
 
     def number_of_title(self, title: Column) -> Column:
         """The number of a canonical title; null for any other text."""
-        return F.nullif(F.array_position(self.titles, title), F.lit(0)).cast("int")
+        return F.nullif(F.array_position(constant(self.titles, "array<string>"), title), F.lit(0)).cast("int")
 
     def read(self, written: Column) -> Column:
         """The value of a heading's number, in words or digits, capped at the largest int."""

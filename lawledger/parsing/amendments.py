@@ -6,12 +6,11 @@ formulas. For reading, this module replays an article's notes in order, each wit
 
 import re
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawledger.functions.expressions import let, record
+from lawledger.functions.expressions import built_once, let, record
 from lawledger.functions.keys import KEY
 from lawledger.functions.ordinals import ARTICLES
 from lawledger.functions.text import UNICODE, fingerprint, or_null, strip
@@ -89,7 +88,7 @@ def apply_paragraph_amendments(spark: SparkSession, path: str) -> DataFrame:
     return amended_articles(read_pages(spark, path))
 
 
-@cache
+@built_once
 def _noted_articles() -> Column:
     """One struct<article_number, original_text, notes> per article that has notes."""
 
@@ -112,7 +111,7 @@ def _noted_articles() -> Column:
     return let(annotated_sections("raw_text"), articles)
 
 
-@cache
+@built_once
 def _replay_notes() -> Column:
     """struct<content_ar, n_partial, unapplied_notes> after folding a row's notes over its original_text."""
 

@@ -1,15 +1,13 @@
 """A page's articles: headings, amendment notes and the wording in force.
 
 Each step turns one array into the next, within the page's row: marks, sections, articles. The steps take the
-name of the text column, so that these large expressions are built only once per process.
+name of the text column, so that these large expressions are built only once.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lawledger.functions.expressions import distinct_by, last_where, let, record
+from lawledger.functions.expressions import built_once, distinct_by, last_where, let, record
 from lawledger.functions.ordinals import ARTICLES
 from lawledger.functions.text import UNICODE, fingerprint, or_null, strip
 from lawledger.parsing.headings import find_marks, locate_marks
@@ -36,7 +34,7 @@ LEADING_PUNCTUATION = ":;,،.-"
 FORM_CAPTIONS = ("الإسم", "الاسم", "البريد الإلكتروني", "رقم الجوال", "تعليق")
 
 
-@cache
+@built_once
 def article_marks(text: str) -> Column:
     """The article headings of a text, up to the site's selector list, which starts over at article 1."""
 
@@ -47,7 +45,7 @@ def article_marks(text: str) -> Column:
     return let(find_marks(text, HEADING, ARTICLES), before_selector)
 
 
-@cache
+@built_once
 def article_sections(text: str) -> Column:
     """One struct per heading: article_number, start_offset and section_text."""
     return F.transform(
@@ -58,13 +56,13 @@ def article_sections(text: str) -> Column:
     )
 
 
-@cache
+@built_once
 def article_starts(text: str) -> Column:
     """One struct with `number` and `start_offset` per article, for uses that need no wording."""
     return distinct_by(locate_marks(text, HEADING, article_marks(text)), "number")
 
 
-@cache
+@built_once
 def annotated_sections(text: str) -> Column:
     """One struct per heading, with its section split into the original wording and amendment notes.
 
@@ -102,7 +100,7 @@ def annotated_sections(text: str) -> Column:
     return let(article_sections(text), annotate_all)
 
 
-@cache
+@built_once
 def articles_in_force(text: str) -> Column:
     """One struct per article number, in page order, with the latest full replacement applied.
 

@@ -1,11 +1,9 @@
 """A page's chapters: headings, canonical titles, and the chapter that each article falls under."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lawledger.functions.expressions import distinct_by, last_where, let, record
+from lawledger.functions.expressions import built_once, distinct_by, last_where, let, record
 from lawledger.functions.ordinals import CHAPTERS
 from lawledger.functions.text import UNICODE, or_null, strip
 from lawledger.parsing.headings import find_marks, locate_marks
@@ -31,7 +29,7 @@ NAME_CLEANUP = (
 )
 
 
-@cache
+@built_once
 def chapter_marks(text: str) -> Column:
     """The headings of both levels in a text."""
     return find_marks(text, HEADING, CHAPTERS)
@@ -43,7 +41,7 @@ def at_page_level(marks: Column) -> Column:
     return F.when(F.array_size(chapters) > 0, chapters).otherwise(marks)
 
 
-@cache
+@built_once
 def page_chapter_headings(text: str) -> Column:
     """One struct per heading of the page's level: level, chapter_number, start_offset and rest_text."""
     return F.transform(
@@ -57,7 +55,7 @@ def page_chapter_headings(text: str) -> Column:
     )
 
 
-@cache
+@built_once
 def page_chapters(text: str) -> Column:
     """One struct<title_ar, start_offset> per distinct canonical title; the fallback chapter without any."""
     titled = F.transform(

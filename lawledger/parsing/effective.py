@@ -1,13 +1,12 @@
 """Applying the effective-date rules to a page: which formulas it holds and what date they give."""
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lawledger.functions.durations import add_duration, parse_duration
-from lawledger.functions.expressions import constant, let, record
+from lawledger.functions.expressions import built_once, constant, let, record
 from lawledger.functions.hijri import hijri_to_gregorian
 from lawledger.functions.text import UNICODE, normalize_arabic, parse_digits, strip
 from lawledger.parsing.effective_rules import CUE_POSITION, RULES, Rule, Start
@@ -24,19 +23,19 @@ DIAGNOSIS = ("extraction_status", "reason", "detected_rule")
 LAST_YEAR = 9999
 
 
-@cache
+@built_once
 def first_clause(text: str) -> Column:
     """struct<priority, value> for the first rule that the text matches, or null. Later rules do not run."""
     return _try_rules(text, RULES, F.coalesce)
 
 
-@cache
+@built_once
 def all_clauses(text: str, rules: tuple[Rule, ...]) -> Column:
     """One struct<priority, value> for each of the rules that the text matches."""
     return F.array_compact(_try_rules(text, rules, F.array))
 
 
-@cache
+@built_once
 def clause_effect() -> Column:
     """What a clause, or the lack of one, means for a row with priority, value, issue_date and publication_date.
 

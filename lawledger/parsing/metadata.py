@@ -1,13 +1,13 @@
 """The labelled fields at the top of a raw page: name, issue date, publication date and status."""
 
-from functools import cache, reduce
+from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lawledger.functions.dates import parse_day_first_date
-from lawledger.functions.expressions import constant, let, record
+from lawledger.functions.expressions import built_once, constant, let, record
 from lawledger.functions.text import UNICODE, or_null, strip
 
 # The labels that every law's page has, in page order.
@@ -39,7 +39,7 @@ def has_required_labels(text: Column) -> Column:
     return reduce(and_, (text.contains(label) for label in REQUIRED_LABELS), text.isNotNull())
 
 
-@cache
+@built_once
 def parse_metadata(text: str) -> Column:
     """A struct of FIELDS, each null where it is not found, and `has_publication_field`."""
 

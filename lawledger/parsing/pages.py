@@ -1,11 +1,9 @@
 """Parsing raw pages, one row each with raw_object_key and raw_text. Every step adds columns to its row."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawledger.functions.expressions import let, record
+from lawledger.functions.expressions import built_once, let, record
 from lawledger.functions.keys import KEY, is_page_key, key_date
 from lawledger.functions.ordinals import ARTICLES, CHAPTERS
 from lawledger.functions.text import UNICODE, decimal_digits, fingerprint
@@ -75,12 +73,12 @@ def parse_pages(pages: DataFrame, version: bool = True, structure: bool = True)
     return parsed.select(columns)
 
 
-@cache
+@built_once
 def _page_hash() -> Column:
     return _if_loadable(fingerprint(F.col("raw_text"))).alias("page_hash")
 
 
-@cache
+@built_once
 def _structure_columns() -> tuple[Column, ...]:
     placed_articles = F.transform(
         "articles",
@@ -98,7 +96,7 @@ def _structure_columns() -> tuple[Column, ...]:
     )
 
 
-@cache
+@built_once
 def _rejection() -> Column:
     bad_metadata = F.expr(
         "title_ar is null or issue_date is null or not has_publication_field"

@@ -12,21 +12,23 @@ from lawledger.crawl.fetches import FAILED, as_raw_objects, is_good_fetch, judge
 from lawledger.crawl.listings import discover_urls
 from lawledger.crawl.portal import DEFAULT_PORTAL, Portal
 from lawledger.functions.dates import is_on_riyadh_date
+from lawledger.functions.keys import KEY
 from lawledger.operators.concurrency import run_together
-from lawledger.operators.frames import lookup
+from lawledger.operators.frames import lookup, union_all
 from lawledger.sources.raw_folder import read_raw_folder
-from lawledger.sources.scratch import materialize_measured
+from lawledger.sources.scratch import materialize, materialize_measured
 from lawledger.sources.tables import Tables, open_tables
 from lawledger.sources.warehouse import Warehouse
 
 RUN_LOGS = "run_logs"
+OUTCOME = ["collection_date", "url", "status", "error", KEY, "raw_text", "is_stored"]
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Collection:
-    """A finished collection. `addresses` has one row per date and url, with status, error and is_stored."""
+    """A finished collection. `addresses` has the OUTCOME of every discovered address."""
 
     addresses: DataFrame
     log_folder: str
@@ -41,7 +43,7 @@ def collect_pages(
     """Store the pages of one date's crawl, or of all, in the warehouse's `bronze_objects`.
 
     A rerun overwrites its own keys and keeps all others. A failed address is logged and stops nothing.
-    Everything is decided on narrow columns first; only the pages that are stored are flattened.
+    Everything is decided on narrow columns first; only the fetches that count are flattened.
     """
     listing_pages, law_pages = crawl["listing_pages"], crawl["law_pages"]
     if collection_date:
@@ -52,18 +54,18 @@ def collect_pages(
         judge_addresses(discover_urls(listing_pages, portal), law_pages),
         failed=F.count_if(F.col("status") == FAILED),
     )
-    addresses = _mark_stored(judged)
-    objects = _page_texts(addresses.where("is_stored"), law_pages)
+    pages = materialize(_with_texts(_mark_stored(judged.where("error is null")), law_pages))
     log_folder = f"{warehouse.root.uri}/{RUN_LOGS}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
     with warehouse.transaction() as transaction:
         written = run_together(
             warehouse.spark,
             {
-                "store": lambda: transaction.put("bronze_objects", objects),
+                "store": lambda: transaction.put("bronze_objects", pages.where("is_stored")),
                 "log": lambda: _write_log(judged, log_folder),
             },
         )
-    return Collection(addresses, log_folder, counts["rows"], counts["failed"], written["store"].rows)
+    addresses = union_all([pages, judged.where("error is not null").selectExpr("*", "false as is_stored")])
+    return Collection(addresses.select(OUTCOME), log_folder, counts["rows"], counts["failed"], written["store"].rows)
 
 
 def scan_raw_folder(warehouse: Warehouse, root: str, collection_date: date | None = None) -> DataFrame:
@@ -84,27 +86,20 @@ def scan_raw_folder(warehouse: Warehouse, root: str, collection_date: date | Non
 
 def bronze_collect(spark: SparkSession, path: str, collection_date: date | None = None) -> DataFrame:
     """Collect the crawl at `path` into a trial warehouse; list every address with its outcome and text."""
-    crawl, warehouse = open_tables(spark, path), Warehouse.trial(spark)
-    addresses = collect_pages(warehouse, crawl, collection_date).addresses
-    overwritten = _page_texts(addresses.where("fetch_id is not null and not is_stored"), crawl["law_pages"])
-    texts = warehouse.tables["bronze_objects"].unionByName(overwritten).select("fetch_id", "raw_text")
-    return (
-        addresses.join(texts, "fetch_id")
-        .unionByName(addresses.where("fetch_id is null"), allowMissingColumns=True)
-        .select("collection_date", "url", "status", "error", "raw_object_key", "raw_text", "is_stored")
-    )
+    return collect_pages(Warehouse.trial(spark), open_tables(spark, path), collection_date).addresses
 
 
-def _mark_stored(judged: DataFrame) -> DataFrame:
+def _mark_stored(fetched: DataFrame) -> DataFrame:
     """Add is_stored. Of the addresses that share a key, the one discovered last overwrites the others."""
-    last = judged.groupBy("raw_object_key").agg(F.max("first_seen").alias("last_seen"))
-    is_stored = F.col("first_seen").eqNullSafe(F.col("last_seen"))
-    return lookup(judged, last, "raw_object_key", "left").withColumn("is_stored", is_stored).drop("last_seen")
+    contested = fetched.groupBy(KEY).agg(F.max("first_seen").alias("last_seen"), F.count("*").alias("n_urls"))
+    return lookup(fetched, contested.where("n_urls > 1"), KEY, "left").selectExpr(
+        *fetched.columns, "last_seen is null or first_seen = last_seen as is_stored"
+    )
 
 
-def _page_texts(addresses: DataFrame, law_pages: DataFrame) -> DataFrame:
-    fetches = law_pages.where(is_good_fetch()).dropDuplicates(["fetch_id"])
-    return as_raw_objects(fetches.join(addresses.select("fetch_id", "raw_object_key"), "fetch_id"))
+def _with_texts(addresses: DataFrame, law_pages: DataFrame) -> DataFrame:
+    fetches = law_pages.where(is_good_fetch()).select("fetch_id", "fetched_at", "html").dropDuplicates(["fetch_id"])
+    return as_raw_objects(addresses.join(fetches, "fetch_id"))
 
 
 def _write_log(judged: DataFrame, folder: str) -> None:
