@@ -54,7 +54,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.raw_folder:
         objects = scan_raw_folder(warehouse, args.raw_folder, args.date)
     else:
-        objects = open_tables(spark, args.raw_tables or args.warehouse).of_date("bronze_objects", args.date)
+        objects = open_tables(spark, args.raw_tables or args.warehouse).of_dates("bronze_objects", _days(args))
     _print_merged(load_pages(warehouse, objects, args.date, args.source).written)
 
 
@@ -76,8 +76,8 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect, load and refresh, day by day."""
-    days = args.date and [args.date]
-    for day in run_days(Warehouse(spark, args.warehouse), open_tables(spark, args.crawl), days, _portal(args)):
+    crawl = open_tables(spark, args.crawl)
+    for day in run_days(Warehouse(spark, args.warehouse), crawl, _days(args), _portal(args)):
         print(", ".join(f"{name}={value}" for name, value in vars(day).items()))
 
 
@@ -89,7 +89,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the raw store out as a folder tree of text files."""
-    objects = open_tables(spark, args.warehouse).of_date("bronze_objects", args.date)
+    objects = open_tables(spark, args.warehouse).of_dates("bronze_objects", _days(args))
     chosen = objects.where(is_key_of_date(KEY, args.date)) if args.date else objects
     print(f"{write_raw_folder(chosen, args.folder)} files written")
 
@@ -194,6 +194,10 @@ def _date(text: str) -> date:
     return riyadh_today() if text == "today" else date.fromisoformat(text)
 
 
+def _days(args: argparse.Namespace) -> list[date] | None:
+    return [args.date] if args.date else None
+
+
 def _portal(args: argparse.Namespace) -> Portal:
     return Portal(args.source, args.base_url, args.law_path)
 

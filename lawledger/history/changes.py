@@ -36,10 +36,11 @@ def compare_versions(history: Tables) -> DataFrame:
         f" next.law_version_id, next.collected_at, remaining - 1, false, null, {link})"
         " as (law_version_id, collected_at, remaining, is_first, after, before)"
     )
+    # Joining by article last puts both sides of an unchanged place into one task, which merges them early.
     return (
         history["article_versions"]
-        .join(places, "article_id")
         .join(versions, "law_version_id")
+        .join(places, "article_id")
         .selectExpr("law_id", *PLACE, both_sides)
         .where("law_version_id is not null")
         .groupBy("law_version_id", *PLACE)

@@ -58,7 +58,7 @@ def daily_run(spark: SparkSession, path: str) -> DataFrame:
 def _run_day(warehouse: Warehouse, crawl: Tables, day: date, portal: Portal) -> DayReport:
     with scratch_scope(warehouse.spark):
         collection = collect_pages(warehouse, crawl, day, portal)
-        load = load_pages(warehouse, warehouse.tables.of_date("bronze_objects", day), day, portal.name)
+        load = load_pages(warehouse, warehouse.tables.of_dates("bronze_objects", [day]), day, portal.name)
         refresh_star_schema(warehouse)
     sizes = dict(warehouse.tables.row_counts(["dim_regulations", "fact_article_changes"]).collect())
     return DayReport(

@@ -53,12 +53,12 @@ class Tables:
         """These tables with some of them replaced by DataFrames, such as filtered or catalog tables."""
         return Tables(self.spark, self.parts, self.views | views)
 
-    def of_date(self, name: str, collection_date: date | None) -> DataFrame:
+    def of_dates(self, name: str, dates: Iterable[date] | None) -> DataFrame:
         """A table without the folders that hold only other collection dates; all of it for None."""
-        if collection_date is None or name in self.views:
+        if dates is None or name in self.views:
             return self[name]
-        wanted = ("", collection_date.isoformat())
-        return read_parts(self.spark, name, [p for p in self.parts.get(name, []) if part_date(p) in wanted])
+        wanted = {"", *(day.isoformat() for day in dates)}
+        return read_parts(self.spark, name, [part for part in self.parts.get(name, []) if part_date(part) in wanted])
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """table_name and row_count of each named table."""

@@ -8,7 +8,7 @@ from lawledger.crawl.fetches import as_raw_objects, fetch_error, is_good_fetch
 from lawledger.functions.dates import riyadh_date
 from lawledger.functions.keys import key_date, object_key, url_document_id
 from lawledger.operators.concurrency import run_together
-from lawledger.operators.frames import spread, union_all
+from lawledger.operators.frames import spread
 from lawledger.sources.scratch import materialize_measured
 from lawledger.sources.warehouse import Transaction, Warehouse
 from lawledger.streaming.runner import Feed, run_trial, start_stream, start_table_updates
@@ -79,9 +79,7 @@ def _store_if_later(fetches: DataFrame, warehouse: Warehouse, transaction: Trans
     objects, measures = materialize_measured(
         latest.select("raw_object_key", "latest.*"), dates=F.collect_set(key_date("raw_object_key"))
     )
-    if not measures["rows"]:
-        return
-    stored = union_all(warehouse.tables.of_date("bronze_objects", day) for day in measures["dates"])
-    held = stored.selectExpr("raw_object_key", "(stored_at, fetch_id) as held").distinct()
+    stored = warehouse.tables.of_dates("bronze_objects", measures["dates"])
+    held = stored.selectExpr("raw_object_key", "(stored_at, fetch_id) as held")
     later = objects.join(held, "raw_object_key", "left").where("held is null or (stored_at, fetch_id) > held")
     transaction.put("bronze_objects", later, is_update=F.isnotnull("held"))

@@ -186,7 +186,7 @@ def test_a_rerun_of_the_collection_keeps_other_keys(spark, awkward):
     store = warehouse.tables["bronze_objects"].select("raw_object_key", "raw_text")
     assert_rows(store, [*expected.items(), ("2026-10-11/other/raw.txt", "kept")])
     assert all(
-        f"collection_date={day}" in file for file in warehouse.tables.of_date("bronze_objects", day).inputFiles()
+        f"collection_date={day}" in file for file in warehouse.tables.of_dates("bronze_objects", [day]).inputFiles()
     )
     files = Path(rerun.log_folder.removeprefix("file:")).glob("*/*.csv")
     lines = [line for file in files for line in csv.DictReader(file.read_text().splitlines())]
