@@ -1,26 +1,32 @@
-"""The longest common subsequence of two word lists, which no built-in function computes."""
+"""The longest common subsequence of two texts' words, which no built-in function computes."""
 
+import re
 import sys
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.pandas.types import from_arrow_type
+
+from lawledger.functions.text import WHITE_SPACE
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The words of one list are taken in strips of this many, which bounds the memory for texts of any length.
 STRIP_WORDS = 16384
 
+_WORD = re.compile(f"[^{WHITE_SPACE}]+")
+_COUNTS = pa.struct({name: pa.int32() for name in ("words_kept", "words_removed", "words_added")})
+
 
-def common_subsequence_length(left: Column | str, right: Column | str) -> Column:
-    """How many elements two non-null string arrays have in common in the same order."""
+def compare_words(old: Column | str, new: Column | str) -> Column:
+    """struct<words_kept, words_removed, words_added> for the runs between white space. Null has no words."""
 
-    def common_words(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        return pa.array(map(longest_common_subsequence, lefts.to_pylist(), rights.to_pylist()), pa.int32())
+    def word_changes(old_texts: pa.Array, new_texts: pa.Array) -> pa.Array:
+        return pa.array(map(_count_changes, old_texts.to_pylist(), new_texts.to_pylist()), _COUNTS)
 
-    return F.arrow_udf(common_words, IntegerType())(left, right)
+    return F.arrow_udf(word_changes, from_arrow_type(_COUNTS))(old, new)
 
 
 def longest_common_subsequence(left: list[str], right: list[str], strip_words: int = STRIP_WORDS) -> int:
@@ -39,3 +45,9 @@ def longest_common_subsequence(left: list[str], right: list[str], strip_words: i
             unmatched = (total | (unmatched - matches)) & all_ones
         length += len(strip) - unmatched.bit_count()
     return length
+
+
+def _count_changes(old_text: str | None, new_text: str | None) -> tuple[int, int, int]:
+    old, new = _WORD.findall(old_text or ""), _WORD.findall(new_text or "")
+    kept = longest_common_subsequence(old, new)
+    return kept, len(old) - kept, len(new) - kept

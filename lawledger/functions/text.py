@@ -81,11 +81,6 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(remove_diacritics(or_empty(text)), F.lit(r"\p{L}+"), 0)
 
 
-def tokens(text: Column) -> Column:
-    """The runs of characters between white space, punctuation and diacritics included. Null has none."""
-    return F.regexp_extract_all(or_empty(text), F.lit(UNICODE + r"\S+"), 0)
-
-
 def parse_digits(digits: Column) -> Column:
     """Read decimal digits of any script as an int; null if empty or too large."""
     scripts, values = decimal_digits()

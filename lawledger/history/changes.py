@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawledger.functions.diff import common_subsequence_length
+from lawledger.functions.diff import compare_words
 from lawledger.functions.expressions import constant
-from lawledger.functions.text import tokens
 from lawledger.history.links import PLACE, article_places
 from lawledger.history.versions import along_versions, version_record
 from lawledger.operators.ordered import along, max_before, min_after, sum_from_here
@@ -128,12 +127,7 @@ def article_word_changes(spark: SparkSession, path: str) -> DataFrame:
         .where(F.col("change_type_key") == UPDATED)
         .join(texts.toDF("article_id", "new_text"), "article_id")
         .join(texts.toDF("previous_article_id", "old_text"), "previous_article_id")
-        .select(*ids, tokens(F.col("old_text")).alias("old"), tokens(F.col("new_text")).alias("new"))
-    )
-    return pairs.withColumn("words_kept", common_subsequence_length("old", "new")).selectExpr(
-        *ids,
-        "words_kept",
-        "size(old) - words_kept as words_removed",
-        "size(new) - words_kept as words_added",
-        "coalesce(try_divide(2 * words_kept, size(old) + size(new)), 1D) as similarity",
+        .select(*ids, compare_words("old_text", "new_text").alias("counts"))
     )
+    similarity = "coalesce(try_divide(2 * words_kept, 2 * words_kept + words_removed + words_added), 1D)"
+    return pairs.select(*ids, "counts.*").withColumn("similarity", F.expr(similarity))
