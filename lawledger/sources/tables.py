@@ -49,6 +49,10 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.views[name] if name in self.views else read_parts(self.spark, name, self.parts.get(name, []))
 
+    def has(self, name: str) -> bool:
+        """Whether there are files for a table."""
+        return any(Folder(self.spark, part).exists("") for part in self.parts.get(name, []))
+
     def with_views(self, **views: DataFrame) -> "Tables":
         """These tables with some of them replaced by DataFrames, such as filtered or catalog tables."""
         return Tables(self.spark, self.parts, self.views | views)

@@ -6,8 +6,9 @@ tables as they were, and adding rows costs only the rows added.
 """
 
 import json
+import logging
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -24,6 +25,8 @@ from lawledger.sources.tables import DATE_FOLDER, Commit, Tables, open_tables, p
 # Identifies a part within the path of any of its files. Adopted files have no such label.
 _PART_LABEL = rf"/rows-[0-9a-f]{{32}}(?:/{DATE_FOLDER}=[^/]+)?"
 
+logger = logging.getLogger(__name__)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed a table while this one was changing it too."""
@@ -50,7 +53,7 @@ class Warehouse:
         self._commit = Commit.latest(self.root)
 
     @classmethod
-    def trial(cls, spark: SparkSession, path: str | None = None, names: Iterable[str] = ()) -> "Warehouse":
+    def trial(cls, spark: SparkSession, path: str | None = None, names: Collection[str] = ()) -> "Warehouse":
         """A new warehouse in the scratch space that starts from the named tables at `path`."""
         warehouse = cls(spark, new_folder(spark, "warehouse"))
         if path is not None:
@@ -65,14 +68,21 @@ class Warehouse:
         """Move on to the latest commit, which another job may have made."""
         self._commit = Commit.latest(self.root)
 
-    def adopt(self, path: str, names: Iterable[str]) -> None:
-        """Start the named tables from those at `path`, whose files are read in place and never changed."""
+    def adopt(self, path: str, names: Collection[str]) -> None:
+        """Start the named tables from those at `path`, whose files are read in place and never changed.
+
+        A table that is not there starts empty, with a warning; if none is, the path is taken to be wrong.
+        """
         source = open_tables(self.spark, path)
+        found = {name: source.parts[name] for name in names if source.has(name)}
+        if names and not found:
+            raise FileNotFoundError(f"{path} has none of the tables {', '.join(names)}")
+        if absent := [name for name in names if name not in found]:
+            logger.warning("%s lacks %s, which start empty", path, ", ".join(absent))
         with self.transaction() as transaction:
-            for name in names:
-                if transaction.parts.get(name):
-                    raise ValueError(f"{self.root.uri} already has the table {name}")
-                transaction.parts[name] = list(source.parts.get(name, []))
+            if taken := [name for name in found if transaction.parts.get(name)]:
+                raise ValueError(f"{self.root.uri} already has {', '.join(taken)}")
+            transaction.parts.update(found)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many small commits have scattered into few files of even size."""

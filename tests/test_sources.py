@@ -88,6 +88,11 @@ def test_adopted_files_are_never_changed(warehouse, sources, awkward):
         warehouse.adopt(awkward, ["law_sources"])
 
 
+def test_adopting_from_a_wrong_path_fails(warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        warehouse.adopt(str(tmp_path / "nowhere"), ["laws"])
+
+
 def test_one_run_at_a_time(warehouse):
     with lock.exclusive_run(warehouse.root):
         for _ in range(2):
