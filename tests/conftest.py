@@ -14,6 +14,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
