@@ -1,7 +1,8 @@
 """Writing small tables, reading them back as plain rows, and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -47,6 +48,24 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+class Results:
+    """Some reports computed side by side, which is much faster for small tables. A failure shows on access."""
+
+    def __init__(self, spark, path: str, reports: Iterable[Callable[..., DataFrame]]):
+        def compute(report) -> tuple[list[str], list[tuple]]:
+            frame = report(spark, path)
+            return frame.columns, rows_of(frame)
+
+        with ThreadPoolExecutor(6) as pool:
+            self._futures = {report: pool.submit(compute, report) for report in reports}
+
+    def columns(self, report) -> list[str]:
+        return self._futures[report].result()[0]
+
+    def rows(self, report) -> list[tuple]:
+        return self._futures[report].result()[1]
+
+
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both hold the same rows, as often, in any order."""
     got, wanted = (

@@ -1,10 +1,10 @@
 """The set-based load gives what loading one page at a time gives."""
 
 from collections import Counter
-from datetime import date
 
 import pytest
 
+from lawledger.catalog import reports
 from lawledger.plans import load_trials
 from lawledger.plans.daily import daily_run
 from lawledger.plans.load import load_pages
@@ -14,7 +14,7 @@ from lawledger.sources.warehouse import Warehouse
 from tests.plain import crawl
 from tests.plain.history import IDS, History, is_new, stored_id, without_new_ids
 from tests.plain.page import Page, digest, read_pages
-from tests.support import assert_rows, read_rows
+from tests.support import Results, assert_rows, read_rows
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +27,12 @@ def history(path, pages):
     return History(path).load(pages).flag_new_links()
 
 
+@pytest.fixture(scope="module")
+def results(spark, path):
+    trials = [report for report in reports().values() if report.__module__ == load_trials.__name__]
+    return Results(spark, path, [daily_run, *trials])
+
+
 def law_of(step) -> tuple:
     return step.law.title_ar, step.law.issue_date
 
@@ -45,7 +51,7 @@ def test_written_tables(spark, path, history):
     assert_rows(warehouse.tables["quarantine"].fillna(""), [(p.key, p.rejection, p.text) for p in history.rejected])
 
 
-def test_outcomes(spark, path, history):
+def test_outcomes(results, history):
     expected = [(page.key, page.rejection, *[None] * 5) for page in history.rejected]
     seen = set()
     for step in history.loaded:
@@ -56,20 +62,20 @@ def test_outcomes(spark, path, history):
         outcome = "new_law" if law_is_new else "new_version" if version_is_new else "known_version"
         sizes = len(step.page.chapters), len(step.page.articles)
         expected.append((step.page.key, outcome, *law_of(step), step.version.version_number, *sizes))
-    assert_rows(load_trials.silver_load(spark, path), expected)
+    assert_rows(results.rows(load_trials.silver_load), expected)
 
 
-def test_one_date(spark, path, pages):
+def test_one_date(results, path, pages):
     def sizes(state):
         return {table: len(rows) for table, rows in state.rows.items()} | {"processed_objects": len(state.processed)}
 
     before = sizes(History(path))
     after = sizes(History(path).load([page for page in pages if page.key.startswith("2026-10-03/")]))
     expected = [(table, before[table], after[table] - before[table], after[table]) for table in before]
-    assert_rows(load_trials.silver_load_one_date(spark, path, date(2026, 10, 3)), expected)
+    assert_rows(results.rows(load_trials.silver_load_one_date), expected)
 
 
-def test_restart(spark, path, history):
+def test_restart(results, history):
     links = history.rows["article_versions"].values()
     n_links = Counter(link.law_version_id for link in links)
     n_changed = Counter(link.law_version_id for link in links if link.is_changed)
@@ -82,10 +88,10 @@ def test_restart(spark, path, history):
         )
         for s in history.loaded
     }
-    assert_rows(load_trials.silver_restart(spark, path), expected)
+    assert_rows(results.rows(load_trials.silver_restart), expected)
 
 
-def test_rebuild(spark, path, pages):
+def test_rebuild(results, path, pages):
     rebuilt = History(path, from_scratch=True).load(pages).flag_new_links()
 
     def summary(law):
@@ -98,10 +104,10 @@ def test_rebuild(spark, path, pages):
             max(versions)[1],
         )
 
-    assert_rows(load_trials.silver_rebuild(spark, path), map(summary, rebuilt.rows["laws"].values()))
+    assert_rows(results.rows(load_trials.silver_rebuild), map(summary, rebuilt.rows["laws"].values()))
 
 
-def test_backfill(spark, path, pages):
+def test_backfill(results, path, pages):
     arrival = {row.raw_object_key: crawl.riyadh_day(row.stored_at) for row in read_rows(path, "bronze_objects")}
     state = History(path)
     for day in sorted(set(arrival.values())):
@@ -117,24 +123,24 @@ def test_backfill(spark, path, pages):
         return *version_of(step), own.raw_object_key, arrival[own.raw_object_key], own.version_number, is_late
 
     expected = {row(step) for step in state.loaded if is_new(step.version.law_version_id)}
-    assert_rows(load_trials.late_object_backfill(spark, path), expected)
+    assert_rows(results.rows(load_trials.late_object_backfill), expected)
 
 
-def test_statuses(spark, path, history):
+def test_statuses(results, history):
     counts = Counter((s.status.status_ar, s.status.status_en, stored_id(s.status.status_id)) for s in history.loaded)
-    assert_rows(load_trials.statuses_merge(spark, path), [(*status, count) for status, count in counts.items()])
+    assert_rows(results.rows(load_trials.statuses_merge), [(*status, count) for status, count in counts.items()])
 
 
-def test_laws(spark, path, history):
+def test_laws(results, history):
     counts = Counter(
         (*law_of(s), s.law.source_id, stored_id(s.law.law_id), s.law.issue_date_hijri, s.law.publication_date,
          s.law.publication_date_hijri, s.law.collected_at)
         for s in history.loaded
     )
-    assert_rows(load_trials.laws_merge(spark, path), [(*law, count) for law, count in counts.items()])
+    assert_rows(results.rows(load_trials.laws_merge), [(*law, count) for law, count in counts.items()])
 
 
-def test_versions(spark, path, history):
+def test_versions(results, history):
     expected = {
         version_of(step): (
             stored_id(step.version.law_version_id), step.version.version_number, step.version.is_changed,
@@ -142,10 +148,10 @@ def test_versions(spark, path, history):
         )
         for step in history.loaded
     }
-    assert_rows(load_trials.law_versions_merge(spark, path), [(*key, *row) for key, row in expected.items()])
+    assert_rows(results.rows(load_trials.law_versions_merge), [(*key, *row) for key, row in expected.items()])
 
 
-def test_diagnoses(spark, path, history):
+def test_diagnoses(results, path, history):
     given = {row.extraction_id: row for row in read_rows(path, "extraction_statuses")}
 
     def row(step):
@@ -155,38 +161,38 @@ def test_diagnoses(spark, path, history):
             now.extraction_id
         ), action, now.extraction_status, now.reason, now.detected_rule
 
-    assert_rows(load_trials.extraction_status_upsert(spark, path), set(map(row, history.loaded)))
+    assert_rows(results.rows(load_trials.extraction_status_upsert), set(map(row, history.loaded)))
 
 
-def test_chapters(spark, path, history):
+def test_chapters(results, history):
     counts = Counter(
         (*law_of(step), chapter.title_ar, chapter.title_en, stored_id(chapter.chapter_id))
         for step in history.loaded
         for chapter in step.chapters.values()
     )
-    assert_rows(load_trials.chapters_merge(spark, path), [(*chapter, count) for chapter, count in counts.items()])
+    assert_rows(results.rows(load_trials.chapters_merge), [(*chapter, count) for chapter, count in counts.items()])
 
 
-def test_revisions(spark, path, history):
+def test_revisions(results, history):
     expected = {
         (*law_of(step), chapter.title_ar, a.title_ar, digest(a.content_ar), stored_id(a.article_id), a.content_ar)
         for step in history.loaded
         for chapter, a, _ in step.links
     }
-    assert_rows(load_trials.article_revisions_merge(spark, path), expected)
+    assert_rows(results.rows(load_trials.article_revisions_merge), expected)
 
 
-def test_links(spark, path, history):
+def test_links(results, history):
     expected = {
         (*version_of(step), chapter.title_ar, article.title_ar, digest(article.content_ar), step.version.version_number,
          stored_id(link.article_version_id), link.is_changed)
         for step in history.loaded
         for chapter, article, link in step.links
     }
-    assert_rows(load_trials.article_versions_merge(spark, path), expected)
+    assert_rows(results.rows(load_trials.article_versions_merge), expected)
 
 
-def test_daily_run(spark, path, calendar):
+def test_daily_run(results, path, calendar):
     state, log, expected = History(path), crawl.collect(path), []
     laws, versions, links = (state.rows[table] for table in ("laws", "law_versions", "article_versions"))
 
@@ -203,4 +209,4 @@ def test_daily_run(spark, path, calendar):
         added = (now - then for now, then in zip(totals(), before))
         failed = sum(entry.error is not None for entry in entries)
         expected.append((day, len(entries), failed, len(collected), *added, len(laws), len(facts)))
-    assert_rows(daily_run(spark, path), expected)
+    assert_rows(results.rows(daily_run), expected)
