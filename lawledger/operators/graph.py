@@ -6,7 +6,7 @@ current pass. All of them run until nothing changes, so chains may have any leng
 
 import sys
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +19,9 @@ from lawledger.sources.scratch import materialize, materialize_measured
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# How many Arrow batches of edges a task contracts at a time.
-_BATCHES_PER_CONTRACTION = 400
-# How many tables of reached nodes a search keeps before it merges them into one.
-_MAX_LAYERS = 8
+# How many Arrow batches of edges a task collapses at a time.
+_BATCHES_AT_A_TIME = 400
+_PASSES_BEFORE_FOLDING = 16
 
 
 def group_by_shared_keys(nodes: DataFrame, keys: DataFrame) -> DataFrame:
@@ -43,11 +42,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """node and component, its component's lowest node, for every other node of the edges (high, low).
 
     This is the alternating large-star and small-star method of Kiveris et al. (2014), which takes a
-    logarithmic number of passes. Each task also contracts the edges it happens to hold, which saves most.
+    logarithmic number of passes. Each task also collapses the edges it happens to hold, which saves most of them.
     """
-    edges = _contracted(edges)
+    edges = _collapsed(edges)
     while not _is_star_forest(edges):
-        edges = _contracted(_small_star(materialize(_large_star(edges))))
+        edges = _collapsed(_small_star(materialize(_large_star(edges))))
     return edges.toDF("node", "component")
 
 
@@ -82,22 +81,36 @@ def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """node, hops and goal for each node that reaches one of the goals along the edges (source, target).
 
     hops is the fewest edges needed and goal the lowest goal at that distance; the goals themselves have 0.
-    The search runs backwards from all goals at once, one pass per hop.
+    Distances spread backwards from all goals at once, one edge per pass. If that takes unusually long, the
+    stretches without a fork are folded into single edges, so that only the forks along a path cost passes.
     """
-    edges = materialize(edges)
-    frontier, state = materialize_measured(goals.selectExpr("node", "0 as hops", "node as goal"))
-    layers = [frontier]
-    while state["rows"]:
-        if len(layers) > _MAX_LAYERS:
-            layers = [materialize(union_all(layers))]
-        neighbours = (
-            edges.join(frontier.withColumnRenamed("node", "target"), "target")
-            .groupBy(F.col("source").alias("node"))
-            .agg((F.min("hops") + 1).alias("hops"), F.min("goal").alias("goal"))
+    edges = materialize(edges.selectExpr("source", "target", "1 as length"))
+    best = goals.selectExpr("node", "(0 as hops, node as goal) as way", "true as is_improved")
+    for passes in count():
+        if passes == _PASSES_BEFORE_FOLDING:
+            edges = _fold_stretches(edges.join(goals.toDF("source"), "source", "left_anti"))
+            best = best.withColumn("is_improved", F.lit(True))
+        offers = edges.join(best.where("is_improved").selectExpr("node as target", "way"), "target").selectExpr(
+            "source as node", "(way.hops + length as hops, way.goal as goal) as way"
         )
-        frontier, state = materialize_measured(neighbours.join(union_all(layers), "node", "left_anti"))
-        layers.append(frontier)
-    return union_all(layers)
+        best, state = materialize_measured(
+            union_all([best.selectExpr("node", "way", "way as known"), offers])
+            .groupBy("node")
+            .agg(F.expr("min(way) as way"), F.expr("not min(way) <=> min(known) as is_improved")),
+            improved=F.count_if("is_improved"),
+        )
+        if not state["improved"]:
+            return best.select("node", "way.*")
+
+
+def _fold_stretches(edges: DataFrame) -> DataFrame:
+    """Extend each edge of length 1 through the nodes that have only one way on."""
+    exits = edges.groupBy("source").agg(F.min("target").alias("target"), F.max("target").alias("other"))
+    stretches = follow_chains(exits.where("target = other").selectExpr("source as node", "target")).where("has_end")
+    extended = edges.join(stretches.selectExpr("node as target", "target as end", "hops"), "target", "left")
+    return materialize(
+        extended.selectExpr("source", "coalesce(end, target) as target", "1 + int(coalesce(hops, 0)) as length")
+    )
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -118,13 +131,13 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.expr("max(points) and count(*) > 1 as tangled")).where("tangled").isEmpty()
 
 
-def _contracted(edges: DataFrame) -> DataFrame:
-    return materialize(edges.select("high", "low").distinct().mapInArrow(_contract, "high bigint, low bigint"))
+def _collapsed(edges: DataFrame) -> DataFrame:
+    return materialize(edges.select("high", "low").distinct().mapInArrow(_collapse, "high bigint, low bigint"))
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace some edges by stars that connect the same nodes."""
-    for chunk in batched(batches, _BATCHES_PER_CONTRACTION):
+    for chunk in batched(batches, _BATCHES_AT_A_TIME):
         table = pa.Table.from_batches(chunk)
         nodes, ends = np.unique(np.concatenate([table["high"], table["low"]]), return_inverse=True)
         left, right = np.split(ends, 2)

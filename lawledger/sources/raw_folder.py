@@ -4,6 +4,7 @@ Spark's own file sources list every file in one process and skip empty files. He
 tree level by level instead. Roots are local or mounted paths, or any URI that `pyarrow.fs` can open.
 """
 
+import os
 import posixpath
 import sys
 from collections.abc import Iterator
@@ -60,15 +61,16 @@ def read_raw_folder(spark: SparkSession, root: str, collection_date: date | None
 
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _open(location)
-        for entries in batched(_descend(files, base, batches, recursive=False), _FILES_PER_BATCH):
-            yield pa.record_batch({"key": [entry.path.removeprefix(f"{base}/") for entry in entries]})
+        children = (f"{key}/{name}".lstrip("/") for key in _keys(batches) for name in _names(files, f"{base}/{key}"))
+        for keys in batched(children, _FILES_PER_BATCH):
+            yield pa.record_batch({"key": keys})
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _open(location)
-        found = (entry for entry in _descend(files, base, batches, recursive=True) if entry.is_file)
-        all_keys = (entry.path.removeprefix(f"{base}/") for entry in found)
-        for keys in batched((key for key in all_keys if key.endswith(f"/{PAGE_FILE}")), _FILES_PER_BATCH):
-            yield pa.record_batch({"key": keys, "content": [_read(files, f"{base}/{key}") for key in keys]})
+        found = (path for key in _keys(batches) for path in _files_at(files, f"{base}/{key}"))
+        for paths in batched((path for path in found if path.endswith(f"/{PAGE_FILE}")), _FILES_PER_BATCH):
+            keys = [path.removeprefix(f"{base}/") for path in paths]
+            yield pa.record_batch({"key": keys, "content": [_read(files, path) for path in paths]})
 
     if not Folder(spark, root).exists(""):
         raise FileNotFoundError(location)
@@ -93,16 +95,26 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def _descend(
-    files: fs.FileSystem, base: str, batches: Iterator[pa.RecordBatch], recursive: bool
-) -> Iterator[fs.FileInfo]:
-    """The entries within each key that is a folder, and each key that is a file itself."""
-    for batch in batches:
-        for entry in files.get_file_info([f"{base}/{key}".rstrip("/") for key in batch["key"].to_pylist()]):
-            if entry.type == fs.FileType.Directory:
-                yield from files.get_file_info(fs.FileSelector(entry.path, recursive=recursive))
-            elif entry.is_file:
-                yield entry
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    return (key for batch in batches for key in batch["key"].to_pylist())
+
+
+def _names(files: fs.FileSystem, folder: str) -> Iterator[str]:
+    """The names within a folder; none if it is not one. A mounted folder is streamed, however large it is."""
+    if files.get_file_info(folder).type != fs.FileType.Directory:
+        return
+    if isinstance(files, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (entry.name for entry in entries)
+    else:
+        yield from (entry.base_name for entry in files.get_file_info(fs.FileSelector(folder)))
+
+
+def _files_at(files: fs.FileSystem, path: str) -> list[str]:
+    """The path itself if it is a file, else all files below it."""
+    if files.get_file_info(path).is_file:
+        return [path]
+    return [entry.path for entry in files.get_file_info(fs.FileSelector(path, recursive=True)) if entry.is_file]
 
 
 def _read(files: fs.FileSystem, path: str) -> bytes:

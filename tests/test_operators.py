@@ -140,7 +140,8 @@ def test_chains_end_or_cycle(scattered):
 
 def test_nearest_goals_over_cycles_and_a_long_path(scattered):
     dice = random.Random(5)
-    edges = [(dice.randrange(150), dice.randrange(150)) for _ in range(260)] + [(n + 1, n) for n in range(200, 225)]
+    edges = [(dice.randrange(150), dice.randrange(150)) for _ in range(260)] + [(n + 1, n) for n in range(200, 900)]
+    edges += [(850, 300), (400, 100)]
     goals = {3, 4, 77, 200}
     reached = graph.nearest_goals(
         scattered.createDataFrame(edges, "source bigint, target bigint"),
