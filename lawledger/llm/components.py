@@ -7,7 +7,7 @@ a third of all nodes is just a skewed join. Each pass is written to the shared s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lawledger.operators.frames import lookup
+from lawledger.llm.frames import bounded_side
 from lawledger.sources.scratch import materialize_measured
 
 
@@ -18,25 +18,27 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """
     ends = links.toDF("a", "b").where("a != b")
     edges = ends.selectExpr("greatest(a, b) as node", "least(a, b) as parent")
-    while True:
-        edges, state = materialize_measured(_small_star(_large_star(edges)), moved=F.count_if("moved"))
-        if not state["moved"]:
-            return edges.selectExpr("node as doc_id", "parent as component_id")
+    n_edges = n_moved = edges.count()
+    while n_moved:
+        starred = _small_star(_large_star(edges, n_edges), n_edges)
+        edges, state = materialize_measured(starred, moved=F.count_if("moved"))
+        n_edges, n_moved = state["rows"], state["moved"]
+    return edges.selectExpr("node as doc_id", "parent as component_id")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
-    handed_on = lookup(edges, _smallest_neighbours(edges).withColumnRenamed("node", "parent"), "parent", "left")
+    handed_on = edges.join(_smallest_neighbours(edges, n_edges).toDF("parent", "smallest"), "parent", "left")
     return handed_on.selectExpr("node", "coalesce(smallest, parent) as parent", "smallest is not null as moved")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    tied = lookup(edges, _smallest_neighbours(edges), "node").selectExpr(
+    tied = edges.join(_smallest_neighbours(edges, n_edges), "node").selectExpr(
         "if(parent = smallest, node, parent) as node", "smallest as parent", "moved or parent != smallest as moved"
     )
     return tied.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("smallest"))
+def _smallest_neighbours(edges: DataFrame, n_edges: int) -> DataFrame:
+    return bounded_side(edges.groupBy("node").agg(F.min("parent").alias("smallest")), n_edges)

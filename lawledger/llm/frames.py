@@ -46,6 +46,14 @@ def join_side(rows: DataFrame, weight: Column | None = None) -> DataFrame:
     return F.broadcast(written) if (size["weight"] or 0) <= BROADCAST_ROWS else written
 
 
+def bounded_side(rows: DataFrame, at_most: int) -> DataFrame:
+    """Like `join_side` for rows whose number is known not to exceed `at_most`, without writing them.
+
+    Too many to broadcast give up their partitioning, which lets adaptive execution split a join's hot key.
+    """
+    return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows.hint("rebalance")
+
+
 def frees_scratch[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make a function of a DataFrame write its result at once and free the tables that it made on the way."""
 

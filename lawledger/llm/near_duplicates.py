@@ -3,8 +3,8 @@
 No bucket is expanded into its pairs. Documents with equal sets become one. Each bucket's members then follow its
 most central member, the leader, and are compared with that one alone, which settles a group of near copies in
 linear work. Two documents that share a bucket have a leader in common, so any link still missing joins followers
-of one leader that are in different components. Those are compared in tiles of bounded size, which report only
-enough links to join the components.
+of one leader that are not yet known to be connected. Those are compared in tiles of bounded size, which report
+only enough links to join the components.
 """
 
 import pyarrow as pa
@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lawledger.llm.components import smallest_reachable
-from lawledger.llm.frames import frees_scratch, join_side, spread
+from lawledger.llm.frames import bounded_side, frees_scratch, join_side, spread
 from lawledger.llm.shingles import MINIMUM, MinHashScheme, confirmed_links, plausible_members
-from lawledger.operators.frames import lookup
 from lawledger.sources.scratch import materialize, materialize_measured
 
 # One side of a tile holds about this many documents, or fewer with about this many shingles.
@@ -39,22 +38,22 @@ def near_duplicate_groups(documents: DataFrame, scheme: MinHashScheme | None = N
         .groupBy("fingerprint", "n_shingles", "signature")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
+    followers, n_rows = _followers(sets, scheme)
+    signatures = sets.select("doc_id", "signature")
 
-    def confirm(placed: DataFrame) -> DataFrame:
-        return _confirm(placed, sets, texts, scheme)
+    sizes = followers.groupBy("leader").agg(F.count("*").alias("n_led"), _block_count(F.lit(True)).alias("n_blocks"))
+    leaders = join_side(sizes)
+    around = bounded_side(_tiles_around_leaders(followers, leaders), 2 * n_rows)
+    links = _confirm(signatures.join(around, "doc_id"), texts, scheme)
 
-    followers = materialize(_followers(sets, scheme))
-    components = smallest_reachable(confirm(_tiles_around_leaders(followers)))
-    unsettled, size = materialize_measured(_unsettled(followers, components), largest=F.max("n_followers"))
+    unsettled, size = materialize_measured(_unsettled(followers, leaders, links, n_rows), most=F.max("n_followers"))
     if size["rows"]:
-        if size["largest"] > BLOCK_DOCUMENTS:
+        if size["most"] > BLOCK_DOCUMENTS:
             unsettled = _without_loners(unsettled, texts, scheme)
-        further = confirm(_tiles_among_followers(unsettled))
-        if not further.isEmpty():
-            components = smallest_reachable(components.union(further))
+        links = links.union(_confirm(_tiles_among_followers(unsettled, signatures, size["rows"]), texts, scheme))
 
     grouped = (
-        sets.join(components, "doc_id", "left")
+        sets.join(bounded_side(smallest_reachable(links), 2 * n_rows), "doc_id", "left")
         .where("copies > 1 or component_id is not null")
         .selectExpr("fingerprint", "coalesce(component_id, doc_id) as smallest")
     )
@@ -70,8 +69,11 @@ def drop_near_duplicates(documents: DataFrame, scheme: MinHashScheme | None = No
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
-def _followers(sets: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """Each document with the leaders of its buckets. The member whose buckets are fullest leads a bucket."""
+def _followers(sets: DataFrame, scheme: MinHashScheme) -> tuple[DataFrame, int]:
+    """Each document with the leaders of its buckets, and the number of these rows.
+
+    The member whose buckets are fullest leads a bucket.
+    """
     width = scheme.band_rows * MINIMUM.itemsize
     bands = sets.select("*", F.explode(F.sequence(F.lit(0), F.lit(scheme.n_bands - 1))).alias("band"))
     entries = bands.selectExpr(
@@ -79,25 +81,34 @@ def _followers(sets: DataFrame, scheme: MinHashScheme) -> DataFrame:
     )
     shared = join_side(entries.groupBy("bucket").count().where("count > 1"))
     company = F.sum(F.col("count") - 1).over(Window.partitionBy("doc_id"))
-    members = materialize(entries.join(shared, "bucket").withColumn("company", company))
+    members, size = materialize_measured(entries.join(shared, "bucket").withColumn("company", company))
     leaders = members.groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"].alias("leader"))
-    led = lookup(members, leaders, "bucket").where("doc_id != leader")
-    return led.select("leader", "doc_id", "n_shingles").distinct()
+    led = members.join(bounded_side(leaders, size["rows"] // 2), "bucket").where("doc_id != leader")
+    followers, size = materialize_measured(led.select("leader", "doc_id", "n_shingles").distinct())
+    return followers, size["rows"]
 
 
-def _unsettled(followers: DataFrame, components: DataFrame) -> DataFrame:
-    """The followers of the leaders whose followers are not all in one component. `is_core` marks the leader's own."""
-    labelled = followers.join(components, "doc_id", "left").withColumn(
-        "component_id", F.coalesce("component_id", "doc_id")
+def _unsettled(followers: DataFrame, leaders: DataFrame, links: DataFrame, n_rows: int) -> DataFrame:
+    """The followers of the leaders whose followers are not all known to be connected.
+
+    Documents with the same `anchor`, the greatest leader that they are linked with, are connected. `is_core` marks
+    those that are known to be connected with the row's leader.
+    """
+    greatest = F.max(F.struct("n_led", "leader"))["leader"].alias("anchor")
+    anchors = join_side(links.toDF("leader", "doc_id").join(leaders, "leader").groupBy("doc_id").agg(greatest))
+    labelled = (
+        followers.join(anchors, "doc_id", "left")
+        .join(anchors.toDF("leader", "core"), "leader", "left")
+        .withColumns({"anchor": F.coalesce("anchor", "doc_id"), "core": F.coalesce("core", "leader")})
+        .withColumn("anchor", F.expr("if(anchor = leader, core, anchor)"))
     )
     mixed = (
         labelled.groupBy("leader")
-        .agg(F.count("*").alias("n_followers"), F.expr("min(component_id) < max(component_id) as is_mixed"))
+        .agg(F.count("*").alias("n_followers"), F.expr("min(anchor) < max(anchor) as is_mixed"))
         .where("is_mixed")
-        .join(components.toDF("leader", "core"), "leader", "left")
     )
-    return lookup(labelled, mixed, "leader").selectExpr(
-        *labelled.columns, "n_followers", "component_id = coalesce(core, leader) as is_core"
+    return labelled.join(bounded_side(mixed, n_rows), "leader").selectExpr(
+        *followers.columns, "anchor", "n_followers", "anchor = core as is_core"
     )
 
 
@@ -132,26 +143,26 @@ def _without_loners(unsettled: DataFrame, texts: DataFrame, scheme: MinHashSchem
     return unsettled.join(join_side(loners), is_crowded & (F.col("doc_id") == F.col("loner")), "left_anti")
 
 
-def _tiles_around_leaders(followers: DataFrame) -> DataFrame:
+def _tiles_around_leaders(followers: DataFrame, leaders: DataFrame) -> DataFrame:
     """One tile per block of a leader's followers, with the leader on its left."""
-    blocks = join_side(followers.groupBy("leader").agg(_block_count(F.lit(True)).alias("n_blocks")))
-    left = blocks.selectExpr("leader", "leader as doc_id", "explode(sequence(0, n_blocks - 1)) as right")
-    right = followers.join(blocks, "leader").selectExpr("leader", "doc_id", "pmod(xxhash64(doc_id), n_blocks) as right")
+    left = leaders.selectExpr("leader", "leader as doc_id", "explode(sequence(0, n_blocks - 1)) as right")
+    right = followers.join(leaders, "leader").selectExpr("leader", "doc_id", "pmod(xxhash64(doc_id), n_blocks)")
     return left.union(right).selectExpr(
-        "*", "0L as left", "doc_id as component_id", "doc_id = leader as is_left", "doc_id != leader as is_right"
+        "*", "0L as left", "doc_id as anchor", "doc_id = leader as is_left", "doc_id != leader as is_right"
     )
 
 
-def _tiles_among_followers(unsettled: DataFrame) -> DataFrame:
-    """One tile per two blocks of a leader's followers, except where both hold only its own component."""
+def _tiles_among_followers(unsettled: DataFrame, signatures: DataFrame, n_rows: int) -> DataFrame:
+    """One tile per two blocks of a leader's followers, except where both hold only its core."""
     blocks = unsettled.groupBy("leader").agg(
         _block_count(~F.col("is_core")).alias("n_outer"), _block_count(F.col("is_core")).alias("n_core")
     )
     block = F.expr("if(is_core, n_outer + pmod(xxhash64(doc_id), n_core), pmod(xxhash64(doc_id), n_outer))")
     partners = F.expr("sequence(0, n_outer + if(is_core, 0, n_core) - 1)")
     return (
-        lookup(unsettled, blocks.where("n_outer > 0"), "leader")
-        .select("leader", "doc_id", "component_id", block.alias("block"), F.explode(partners).alias("partner"))
+        signatures.join(bounded_side(unsettled, n_rows), "doc_id")
+        .join(bounded_side(blocks.where("n_outer > 0"), n_rows), "leader")
+        .select("leader", "doc_id", "anchor", "signature", block.alias("block"), F.explode(partners).alias("partner"))
         .selectExpr(
             "* except (block, partner)",
             "least(block, partner) as left",
@@ -167,10 +178,9 @@ def _block_count(is_counted: Column) -> Column:
     return F.ceil(F.sum(F.when(is_counted, share).otherwise(0)))
 
 
-def _confirm(placed: DataFrame, sets: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+def _confirm(signed: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """The links within the tiles. Only the documents that pass the signature check have their texts fetched."""
     min_agreement = scheme.min_agreement
-    signed = placed.join(sets.select("doc_id", "signature"), "doc_id")
     plausible = signed.groupBy(_TILE).applyInArrow(
         lambda tile: plausible_members(tile, min_agreement), signed.drop("signature").schema.toNullable()
     )

@@ -92,7 +92,7 @@ def plausible_members(tile: pa.Table, min_agreement: int) -> pa.Table:
     """The rows of a tile whose signature is close enough to that of a row that they are to be compared with."""
     signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), MINIMUM).reshape(len(tile), -1)
     is_plausible = np.zeros(len(tile), bool)
-    for row, others in _comparisons(tile, tile["component_id"].to_numpy()):
+    for row, others in _comparisons(tile, tile["anchor"].to_numpy()):
         close = others[np.count_nonzero(signatures[others] == signatures[row], axis=1) >= min_agreement]
         is_plausible[close] = True
         is_plausible[row] |= len(close) > 0
@@ -106,7 +106,7 @@ def confirmed_links(tile: pa.Table, scheme: MinHashScheme) -> pa.Table:
     offsets = offsets_of(sizes)
     vocabulary, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     last_holder = np.full(len(vocabulary), -1, np.int32)
-    ids, components = tile["doc_id"].to_numpy(), tile["component_id"].to_numpy().copy()
+    ids, components = tile["doc_id"].to_numpy(), tile["anchor"].to_numpy().copy()
     links = []
     for row, others in _comparisons(tile, components):
         others = others[sizes[others] > 0]

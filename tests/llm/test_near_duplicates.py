@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lawledger.llm import near_duplicates, queries
+from lawledger.llm import frames, near_duplicates, queries
 from lawledger.llm.components import smallest_reachable
 from lawledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from lawledger.llm.shingles import MINIMUM, MinHashScheme
@@ -48,9 +48,11 @@ def test_the_corpus_has_the_groups_of_a_full_comparison(spark, archive):
     assert sorted(queries.near_duplicates(spark, archive).collect()) == expected
 
 
-def test_crowds_chains_and_odd_rows_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_crowds_chains_and_odd_rows_lose_no_link(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 16)
-    rng = random.Random(5)
+    rng = random.Random(5 + broadcast_rows)
     base, passage, drifting, edge = words(rng, 150), words(rng, 90), words(rng, 400), words(rng, 104)
 
     def edited(source: list[str], n_edits: int) -> list[str]:
