@@ -13,6 +13,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lawledger.functions.expressions import constant
 from lawledger.llm.frames import spread
 from lawledger.operators.frames import compute_once
 
@@ -78,7 +79,10 @@ def fit_language_model(
     if len(counts) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
 
-    drawn = labelled.withColumn("draw", F.xxhash64("doc_id"))
+    # A draw lies between 0 and 1. Only those low enough to have a chance are shuffled, however common a language is.
+    chances = constant({row.lang: (2 * texts_per_language + 30) / row["count"] for row in counts}, "map<string,double>")
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    drawn = labelled.withColumn("draw", draw).where(draw < F.try_element_at(chances, "lang"))
     chosen = _first_per_language(drawn.select("lang", "draw"), texts_per_language, F.col("draw"))
     last_draws = chosen.groupBy("lang").agg(F.max("draw").alias("last_draw"))
     words = (
