@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawledger.analysis.training import in_fixed_layout, rounded
+from lawledger.analysis.training import fit_to_convergence, in_fixed_layout, rounded
 from lawledger.history.versions import for_each_date, with_change_flag
 from lawledger.sources.scratch import materialize_measured
 from lawledger.sources.tables import Tables, open_tables
@@ -68,6 +68,6 @@ def _learn_risk(training: DataFrame, n_laws: int, n_changed: int) -> Column:
     examples = in_fixed_layout(training, n_laws).select(
         array_to_vector(F.array(*features)).alias("features"), F.expr("double(changed_next) as label")
     )
-    model = LogisticRegression(regParam=0.05, maxIter=15).fit(examples)
+    model = fit_to_convergence(LogisticRegression(regParam=0.05), examples, lambda fit: fit.summary.totalIterations)
     intercept, *weights = rounded([model.intercept, *model.coefficients.toArray()])
     return 1 / (1 + F.exp(-sum((feature * weight for feature, weight in zip(features, weights)), intercept)))

@@ -1,29 +1,29 @@
 """A second opinion on the effective-date rules, learned from the diagnoses stored for older laws."""
 
+import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawledger.analysis.training import in_fixed_layout, rounded, terms_per_version
+from lawledger.analysis.training import terms_per_version
 from lawledger.functions.expressions import constant, let
 from lawledger.functions.text import words
 from lawledger.history.versions import current_versions, with_diagnosis
 from lawledger.operators.frames import compute_once
-from lawledger.sources.scratch import materialize
+from lawledger.sources.scratch import materialize, materialize_measured
 from lawledger.sources.tables import open_tables
 
 NO_RULE = "NONE"
-PHRASES_PER_RULE = 20
+# Weights are whole multiples of this, so that their sums do not depend on the order in which tasks finish.
+WEIGHT_UNIT = 1e-7
 
 
 def effective_rule_model(spark: SparkSession, path: str, predict_from: date = date(2026, 1, 1)) -> DataFrame:
     """Predict the rule of each law first collected on or after a day, from its current wording alone.
 
-    The laws collected before that day train the model: the word pairs that best tell their rules apart are
-    picked by chi-square and weighed by a multinomial logistic regression.
+    The laws collected before that day train a Bernoulli naive Bayes model over all their hashed word pairs. It has a
+    closed form, and its weights are a table that is joined with the laws, so nothing about it is bounded in size.
     """
     history = open_tables(spark, path)
     current = current_versions(history["law_versions"]).join(history["laws"], "law_id")
@@ -35,7 +35,7 @@ def effective_rule_model(spark: SparkSession, path: str, predict_from: date = da
             "law_id",
             (F.col("collected_at") >= predict_from).alias("is_predicted"),
             label.alias("stored_rule"),
-            F.expr("coalesce(array_distinct(terms), array()) as phrases"),
+            F.expr("coalesce(array_distinct(terms), array()) as pairs"),
         )
     )
     predicted = _predict(laws.where("not is_predicted and stored_rule is not null"), laws.where("is_predicted"))
@@ -43,63 +43,61 @@ def effective_rule_model(spark: SparkSession, path: str, predict_from: date = da
 
 
 def _predict(training: DataFrame, laws: DataFrame) -> DataFrame:
-    sizes = dict(sorted(training.groupBy("stored_rule").count().collect()))
-    n_laws, rules = sum(sizes.values()), list(sizes)
-    vocabulary = _telling_phrases(training, sizes) if len(rules) > 1 else []
-    if not vocabulary:
-        commonest = max(sizes, key=sizes.get, default=NO_RULE)
-        share = sizes[commonest] / n_laws if n_laws else 0.0
-        return laws.withColumns({"predicted_rule": F.lit(commonest), "confidence": F.lit(share)})
-
-    label = F.array_position(constant(rules, "array<string>"), F.col("stored_rule")) - 1
-    examples = CountVectorizerModel.from_vocabulary(vocabulary, "phrases", "features").transform(training)
-    model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=15).fit(
-        in_fixed_layout(examples.select("law_id", "features", label.alias("label")), n_laws)
+    totals = sorted(training.groupBy("stored_rule").agg(F.count("*"), F.sum(F.size("pairs"))).collect())
+    if not totals:
+        return laws.withColumns({"predicted_rule": F.lit(NO_RULE), "confidence": F.lit(0.0)})
+    rules, sizes, n_pairs = zip(*totals)
+    weights, if_all_absent = materialize_measured(
+        _pair_weights(training, rules, sizes, penalty=math.log1p(sum(n_pairs))),
+        **{f"absent_{i}": F.coalesce(F.sum(f"absent_{i}"), F.lit(0)) for i in range(len(rules))},
+    )
+    evidence = (
+        laws.select("law_id", F.explode("pairs").alias("pair"))
+        .join(weights, "pair")
+        .groupBy("law_id")
+        .agg(*(F.expr(f"sum(present_{i} - absent_{i}) as evidence_{i}") for i in range(len(rules))))
+    )
+    log_odds = (
+        math.log(size) + (F.coalesce(f"evidence_{i}", F.lit(0)) + if_all_absent[f"absent_{i}"]) * WEIGHT_UNIT
+        for i, size in enumerate(sizes)
     )
     scores = F.col("scores")
     odds = F.transform(scores, lambda score: F.exp(score - F.array_max(scores)))
     best = F.array_position(scores, F.array_max(scores)).cast("int")
-    return compute_once(laws, scores=_scores(model, vocabulary)).withColumns(
+    return compute_once(laws.join(evidence, "law_id", "left"), scores=F.array(*log_odds)).withColumns(
         {
-            "predicted_rule": F.element_at(constant(rules, "array<string>"), best),
+            "predicted_rule": F.element_at(constant(list(rules), "array<string>"), best),
             "confidence": 1 / F.aggregate(odds, F.lit(0.0), lambda total, share: total + share),
         }
     )
 
 
-def _scores(model: LogisticRegressionModel, vocabulary: list[str]) -> Column:
-    """A row's linear score for each rule. As an expression, it needs no model object on the executors."""
-    by_phrase = dict(zip(vocabulary, rounded(model.coefficientMatrix.toArray().T)))
-    weights = constant(by_phrase, "map<string,array<double>>")
-    return F.aggregate(
-        F.array_intersect(F.map_keys(weights), "phrases"),
-        constant(rounded(model.interceptVector.toArray()), "array<double>"),
-        lambda totals, phrase: F.zip_with(totals, weights[phrase], lambda total, weight: total + weight),
-    )
+def _pair_weights(training: DataFrame, rules: tuple[str, ...], sizes: tuple[int, ...], penalty: float) -> DataFrame:
+    """For each word pair and rule i, what the pair's presence and absence add to the rule's log odds.
 
-
-def _telling_phrases(training: DataFrame, sizes: dict[str, int]) -> list[str]:
-    """For each rule, the phrases that most strongly occur in its laws rather than in the others."""
-    n_laws = float(sum(sizes.values()))
-    both, with_phrase = F.col("count"), F.sum("count").over(Window.partitionBy("phrase"))
-    with_rule = F.element_at(constant(sizes, "map<string,double>"), F.col("stored_rule"))
-    # The signed square root of chi-square, up to a constant factor.
-    association = (both * n_laws - with_phrase * with_rule) / F.sqrt(with_phrase * (n_laws + 1 - with_phrase))
-    best_first = Window.partitionBy("stored_rule").orderBy(F.desc("association"), "phrase")
-    chosen = (
-        training.select("stored_rule", F.explode("phrases").alias("phrase"))
-        .groupBy("phrase", "stored_rule")
-        .count()
-        .withColumn("association", association)
-        .where("count > 1 and association > 0")
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= PHRASES_PER_RULE)
+    Nearly all pairs have nothing to do with the rule. So a pair's weights are shrunk by the chance that it does,
+    which is high only if letting its rate depend on the rule gains more log likelihood than `penalty`.
+    """
+    counts = (
+        training.select("stored_rule", F.explode("pairs").alias("pair"))
+        .groupBy("pair")
+        .agg(
+            (F.count("*") / (sum(sizes) + 1)).alias("overall"),
+            *(F.count_if(F.col("stored_rule") == rule).alias(f"n_{i}") for i, rule in enumerate(rules)),
+        )
     )
-    return sorted({row.phrase for row in chosen.collect()})
+    ratios = {}
+    for i, size in enumerate(sizes):
+        rate = f"(n_{i} + overall) / {size + 1}"
+        ratios[f"present_{i}"] = F.expr(f"ln({rate} / overall)")
+        ratios[f"absent_{i}"] = F.expr(f"ln((1 - {rate}) / (1 - overall))")
+    gain = " + ".join(f"n_{i} * present_{i} + ({size} - n_{i}) * absent_{i}" for i, size in enumerate(sizes))
+    judged = counts.withColumns(ratios).withColumn("matters", 1 / (1 + F.exp(penalty - F.expr(gain))))
+    return judged.selectExpr("pair", *(f"bigint(rint(matters * {name} / {WEIGHT_UNIT})) as {name}" for name in ratios))
 
 
 def _word_pairs(text: Column) -> Column:
     def pairs(found: Column) -> Column:
-        return F.array_compact(F.transform(found, lambda word, i: F.concat(word, F.lit(" "), F.get(found, i + 1))))
+        return F.array_compact(F.transform(found, lambda word, i: F.when(i > 0, F.xxhash64(F.get(found, i - 1), word))))
 
     return let(words(text), pairs)

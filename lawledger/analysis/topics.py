@@ -7,7 +7,7 @@ from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lawledger.analysis.training import in_fixed_layout, terms_per_version
+from lawledger.analysis.training import fit_to_convergence, in_fixed_layout, terms_per_version
 from lawledger.functions.text import words
 from lawledger.history.versions import current_laws
 from lawledger.operators.concurrency import run_together
@@ -16,7 +16,6 @@ from lawledger.sources.tables import open_tables
 
 HASHED_WORDS = 2**15
 STARTS = 3
-ITERATIONS = 8
 TERMS_PER_TOPIC = 10
 # Even a word that every law has weighs a little, because a zero vector has no direction.
 LEAST_WEIGHT = 0.01
@@ -53,8 +52,8 @@ def _best_clustering(vectors: DataFrame, n_topics: int, seed: int) -> KMeansMode
 
     def cluster(start: int) -> KMeansModel:
         # By Euclidean distance, sparse vectors drift into one large cluster and a few of single laws.
-        method = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", maxIter=ITERATIONS)
-        return method.setParams(seed=seed * STARTS + start, predictionCol="topic").fit(vectors)
+        method = KMeans(k=n_topics, distanceMeasure="cosine", initMode="random", predictionCol="topic")
+        return fit_to_convergence(method.setSeed(seed * STARTS + start), vectors, lambda fit: fit.summary.numIter)
 
     runs = run_together(vectors.sparkSession, {f"start {start}": partial(cluster, start) for start in range(STARTS)})
     return min(runs.values(), key=lambda model: round(model.summary.trainingCost, 3))

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 from numpy.typing import ArrayLike
+from pyspark.ml import Estimator, Model
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ FEWEST_LAWS_PER_TASK = 4_000
 MOST_LAWS_PER_TASK = 200_000
 
 WEIGHT_DIGITS = 5
+# Fits stop on their tolerance. MLlib also wants a limit, and reaching it is an error.
+MOST_ITERATIONS = 10_000
 
 
 def terms_per_version(versions: DataFrame, history: Tables, split: Callable[[Column], Column]) -> DataFrame:
@@ -35,3 +38,11 @@ def in_fixed_layout(laws: DataFrame, n_laws: int) -> DataFrame:
 def rounded(weights: ArrayLike) -> list:
     """Learned weights cut to a few digits, so that the order in which tasks finished leaves no trace."""
     return np.round(weights, WEIGHT_DIGITS).tolist()
+
+
+def fit_to_convergence(method: Estimator, rows: DataFrame, iterations: Callable[[Model], int]) -> Model:
+    """Fit until the method's tolerance is met. `iterations` reads from a model how many it took."""
+    model = method.fit(rows, {method.maxIter: MOST_ITERATIONS})
+    if iterations(model) >= MOST_ITERATIONS:
+        raise RuntimeError(f"{type(method).__name__} has not converged after {MOST_ITERATIONS} iterations")
+    return model

@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from lawledger.analysis import training
 from lawledger.analysis.risk_model import amendment_risk_model
 from lawledger.analysis.rule_model import effective_rule_model
 from lawledger.analysis.topics import regulation_topics
@@ -124,3 +125,10 @@ def test_rule_model_on_odd_rows(spark, path):
         (law.law_id,) for law in read_rows(path, "laws") if law.law_id in versioned and law.collected_at.year > 2025
     ]
     assert_rows(effective_rule_model(spark, path).where("confidence between 0 and 1").select("law_id"), expected)
+
+
+@pytest.mark.parametrize("model", [amendment_risk_model, regulation_topics])
+def test_a_fit_that_ends_on_its_iteration_limit_fails(spark, archive, monkeypatch, model):
+    monkeypatch.setattr(training, "MOST_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not converged"):
+        model(spark, archive)
