@@ -1,5 +1,6 @@
 """Set-based building blocks for insert-if-absent and upsert. `incoming` has one row per key throughout."""
 
+import math
 from collections.abc import Sequence
 from typing import Literal
 
@@ -20,26 +21,38 @@ def missing_rows(incoming: DataFrame, stored: DataFrame, key: list[str]) -> Data
 
 
 def changed_rows(incoming: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """The incoming rows that are new or differ from the stored row; `is_update` marks the latter."""
-    values = f"struct({', '.join(column for column in stored.columns if column not in key)})"
+    """The incoming rows that are new or differ from the stored row; `is_update` marks the latter.
+
+    Of the stored rows, only keys and a hash are shuffled.
+    """
+    values = (f"{column} is null, cast({column} as {kind})" for column, kind in stored.dtypes if column not in key)
+    digest = f"xxhash64({', '.join(values)})"
     return (
-        incoming.join(stored.selectExpr(*key, f"{values} as _before"), key, "left")
-        .where(f"not _before <=> {values}")
+        incoming.join(stored.selectExpr(*key, f"{digest} as _before"), key, "left")
+        .where(f"_before is null or _before != {digest}")
         .selectExpr(*stored.columns, "_before is not null as is_update")
     )
 
 
-def near(stored: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+def near(stored: DataFrame, rows: DataFrame, on: Sequence[str], at_most: float = math.inf) -> DataFrame:
     """A superset of the stored rows that can match the rows, so that a later join need not shuffle the rest.
 
-    The rows' keys are broadcast as hashes if there are few enough; otherwise all stored rows are returned.
+    The rows' keys are broadcast as hashes if there are few enough; otherwise all stored rows are returned. They
+    are counted first, unless the caller knows that there are `at_most` that many.
     """
-    hashes, size = materialize_measured(rows.select(F.xxhash64(*on).alias("_hash")).distinct())
-    if size["rows"] > BROADCAST_HASHES:
-        return stored
+    hashes = rows.select(F.xxhash64(*on).alias("_hash"))
+    if at_most > BROADCAST_HASHES:
+        hashes, size = materialize_measured(hashes.distinct())
+        if size["rows"] > BROADCAST_HASHES:
+            return stored
     return stored.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_hash"), "left_semi")
 
 
+def in_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The stored rows between the rows' least and greatest value of a column. A Parquet scan skips the others."""
+    return stored.where(F.col(column).between(rows.agg(F.min(column)).scalar(), rows.agg(F.max(column)).scalar()))
+
+
 def identify(
     incoming: DataFrame,
     stored: DataFrame,

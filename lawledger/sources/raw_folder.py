@@ -4,6 +4,7 @@ Spark's own file sources list every file in one process and skip empty files. He
 tree level by level instead. Roots are local or mounted paths, or any URI that `pyarrow.fs` can open.
 """
 
+import math
 import os
 import posixpath
 import sys
@@ -21,9 +22,11 @@ from lawledger.functions.keys import PAGE_FILE, key_date, key_document_id
 from lawledger.functions.text import or_empty
 from lawledger.operators.frames import small_frame
 from lawledger.sources.files import Folder
+from lawledger.sources.scratch import materialize_measured
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+DOCUMENTS_PER_TASK = 20_000
 _FILES_PER_BATCH = 1024
 
 
@@ -74,10 +77,12 @@ def read_raw_folder(spark: SparkSession, root: str, collection_date: date | None
 
     if not Folder(spark, root).exists(""):
         raise FileNotFoundError(location)
-    tasks = spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     entries = small_frame(spark, [{"key": collection_date or ""}], "key string")
-    for _ in ("documents",) if collection_date else ("dates", "documents"):
-        entries = entries.mapInArrow(list_children, "key string").repartition(tasks, "key")
+    if not collection_date:
+        entries = entries.mapInArrow(list_children, "key string").repartition(cores, "key")
+    documents, size = materialize_measured(entries.mapInArrow(list_children, "key string"))
+    entries = documents.repartition(max(cores, math.ceil(size["rows"] / DOCUMENTS_PER_TASK)), "key")
     text = F.col("content").cast("string")
     return entries.mapInArrow(read_pages, "key string, content binary").select(
         F.col("key").alias("raw_object_key"),

@@ -42,6 +42,9 @@ RAW_STORE = {
         "raw_object_key string, stored_at timestamp, content_type string, raw_text string, fetch_id bigint",
         by_date=True,
     ),
+    # Pages with notes that amend paragraphs and phrases, one row per write. No load reads them.
+    "amended_objects": Schema("object_id bigint, raw_object_key string, stored_at timestamp, raw_text string"),
+    "complete_dates": Schema("collection_date date"),
     "unreadable_files": Schema("raw_object_key string, size_bytes bigint"),
     "quarantine": Schema("raw_object_key string, reason string, raw_text string"),
     "failed_fetches": Schema(
@@ -98,6 +101,18 @@ STAR = {
 
 REPORTS = {
     "quality_checks": Schema("check_name string, observed bigint, expected bigint, passed boolean"),
+    "quality_violations": Schema(
+        "check_name string, regulation_id bigint, article_id bigint, law_version_id bigint, change_type_key int,"
+        "occurrences bigint, expected bigint",
+        key_columns=("check_name", "regulation_id", "article_id", "law_version_id", "change_type_key"),
+    ),
+    "repair_actions": Schema(
+        "table_name string, row_id bigint, action string, survivor_id bigint", key_columns=("table_name", "row_id")
+    ),
+    "repair_quarantine": Schema(
+        "table_name string, row_id bigint, action string, survivor_id bigint, row_json string",
+        key_columns=("table_name", "row_id"),
+    ),
     "star_row_counts": Schema("table_name string, row_count bigint"),
     "regulation_register": Schema(
         "regulation_id bigint, position bigint, title_ar string, source_name string, issue_date date,"
@@ -105,6 +120,19 @@ REPORTS = {
     ),
 }
 
+DASHBOARD = {
+    "dashboard_total": Schema("n_regulations bigint"),
+    "dashboard_status": Schema("status_en string, n_regulations bigint"),
+    "dashboard_publication": Schema("month string, n_regulations bigint"),
+    "dashboard_articles": Schema("regulation_id bigint, n_articles bigint"),
+    "dashboard_changes": Schema("month string, n_changes bigint"),
+    "dashboard_register": Schema(STAR["dim_regulations"].ddl + ", n_changes bigint"),
+    "dashboard_change_listing": Schema(
+        "position bigint, regulation string, article string, version_number int, change_type string, date_key int,"
+        "article_id bigint, law_version_id bigint, regulation_id bigint"
+    ),
+}
+
 LIVE = {
     "live_change_facts": Schema(
         "regulation_id bigint, article_id bigint, law_version_id bigint, date_key int, change_type_key int",
@@ -131,4 +159,4 @@ LIVE = {
     ),
 }
 
-SCHEMAS = CRAWL | RAW_STORE | HISTORY | STAR | REPORTS | LIVE
+SCHEMAS = CRAWL | RAW_STORE | HISTORY | STAR | REPORTS | DASHBOARD | LIVE

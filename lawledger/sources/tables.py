@@ -1,6 +1,7 @@
 """Reading tables by name, from a plain folder of NAME.parquet or from a warehouse's latest commit."""
 
 import json
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import date
@@ -18,11 +19,21 @@ DATE_FOLDER = "collection_date"
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a warehouse: each table's Parquet folders and each stream's last applied batch."""
+    """One state of a warehouse: each table's Parquet folders or files, and how far each stream or job has come.
+
+    `added` has the parts with the rows that this commit inserted or updated, and None for a table that it replaced.
+    """
 
     number: int = 0
     parts: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
+    added: dict[str, list[str] | None] = field(default_factory=dict)
+
+    @classmethod
+    def read(cls, root: Folder, number: int) -> "Commit":
+        """The commit with a number. One that does not say what it added counts as replacing every table."""
+        content = json.loads(root.read_text(cls(number).file_name))
+        return cls(**{"added": dict.fromkeys(content["parts"])} | content)
 
     @classmethod
     def latest(cls, root: Folder) -> "Commit":
@@ -31,7 +42,7 @@ class Commit:
         while step:
             found = root.exists(cls(number + step).file_name)
             number, step = (number + step, step * 2) if found else (number, step // 2)
-        return cls(**json.loads(root.read_text(cls(number).file_name))) if number else cls()
+        return cls.read(root, number) if number else cls()
 
     @property
     def file_name(self) -> str:
@@ -79,6 +90,22 @@ def open_tables(spark: SparkSession, path: str) -> Tables:
     return Tables(spark, commit.parts if commit.number else plain)
 
 
+def changes_in(root: Folder, numbers: Iterable[int], names: Iterable[str]) -> dict[str, list[str] | None]:
+    """`Commit.added` over several commits, for those of the named tables that changed."""
+    changes, wanted = {}, set(names)
+    for number in numbers:
+        for name, parts in Commit.read(root, number).added.items():
+            if name in wanted:
+                note_change(changes, name, parts)
+    return changes
+
+
+def note_change(changes: dict[str, list[str] | None], name: str, parts: list[str] | None) -> None:
+    """Extend a record like `Commit.added`. Once a table is replaced, all its rows count as new."""
+    known = changes.get(name, [])
+    changes[name] = None if known is None or parts is None else known + parts
+
+
 def read_parts(spark: SparkSession, name: str, parts: list[str]) -> DataFrame:
     """Some Parquet files or folders, read with the declared schema of the table `name`."""
     ddl = SCHEMAS[name].ddl
@@ -86,6 +113,6 @@ def read_parts(spark: SparkSession, name: str, parts: list[str]) -> DataFrame:
 
 
 def part_date(part: str) -> str:
-    """The one collection date that a folder holds, or the empty string if it may hold any."""
-    name, _, value = part.rpartition("/")[2].partition("=")
-    return value if name == DATE_FOLDER else ""
+    """The one collection date that a folder or file holds, or the empty string if it may hold any."""
+    found = re.search(rf"/{DATE_FOLDER}=([^/]+)(?:/part-[^/]+)?$", part)
+    return found[1] if found else ""

@@ -2,28 +2,38 @@
 
 Spark writes each change to a new folder, a part. A commit is one small numbered file that lists the parts of
 every table. Nothing is overwritten or deleted, so readers never see half a change, a failed job leaves the
-tables as they were, and adding rows costs only the rows added.
+tables as they were, adding rows costs only the rows added, and an update rewrites only the files that it touches.
 """
 
 import json
 import logging
-import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawledger.functions.keys import KEY, key_date
-from lawledger.operators.merge import changed_rows, missing_rows
+from lawledger.operators.merge import changed_rows, in_range_of, missing_rows
 from lawledger.sources.files import Folder
 from lawledger.sources.schemas import SCHEMAS
 from lawledger.sources.scratch import new_folder, observed
-from lawledger.sources.tables import DATE_FOLDER, Commit, Tables, open_tables, part_date, read_parts
-
-# Identifies a part within the path of any of its files. Adopted files have no such label.
-_PART_LABEL = rf"/rows-[0-9a-f]{{32}}(?:/{DATE_FOLDER}=[^/]+)?"
+from lawledger.sources.tables import (
+    DATE_FOLDER,
+    Commit,
+    Tables,
+    changes_in,
+    note_change,
+    open_tables,
+    part_date,
+    read_parts,
+)
+
+# The most rows, or raw pages, in one file. That is the most that updating a single row can cost.
+FILE_ROWS = 500_000
+FILE_PAGES = 25_000
 
 logger = logging.getLogger(__name__)
 
@@ -83,6 +93,7 @@ class Warehouse:
             if taken := [name for name in found if transaction.parts.get(name)]:
                 raise ValueError(f"{self.root.uri} already has {', '.join(taken)}")
             transaction.parts.update(found)
+            transaction.added.update(dict.fromkeys(found))
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many small commits have scattered into few files of even size."""
@@ -94,7 +105,8 @@ class Warehouse:
 
         They may be removed by hand once no job is running and nobody reads an earlier state.
         """
-        used = {part.partition(f"/{DATE_FOLDER}=")[0] for parts in self._commit.parts.values() for part in parts}
+        depth = self.root.uri.count("/") + 3
+        used = {"/".join(part.split("/")[:depth]) for parts in self._commit.parts.values() for part in parts}
         found = (f"{self.root.uri}/{name}/{entry}" for name in SCHEMAS for entry in self.root.modified(name))
         return sorted(set(found) - used)
 
@@ -102,21 +114,28 @@ class Warehouse:
         """The id of the last micro-batch that a stream committed here, or -1."""
         return self._commit.batches.get(stream, -1)
 
+    def changes_for(self, job: str, names: Collection[str]) -> dict[str, list[str] | None]:
+        """What became of the named tables, as in `Commit.added`, since a job last called `Transaction.mark_seen`."""
+        if job not in self._commit.batches:
+            return dict.fromkeys(names)
+        return changes_in(self.root, range(self.last_batch(job) + 1, self._commit.number + 1), names)
+
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Commit the block's changes together when it ends, and none of them if it fails."""
         before = self._commit
-        transaction = Transaction(self.spark, self.root, dict(before.parts))
+        transaction = Transaction(self.spark, self.root, before.number, dict(before.parts))
         yield transaction
         changed = {name: parts for name, parts in transaction.parts.items() if parts != before.parts.get(name)}
         if changed or transaction.batches:
-            self._publish(before, changed, transaction.batches)
+            self._publish(before, changed, transaction)
 
-    def _publish(self, before: Commit, changed: dict[str, list[str]], batches: dict[str, int]) -> None:
+    def _publish(self, before: Commit, changed: dict[str, list[str]], transaction: "Transaction") -> None:
         """Commit on top of whatever other jobs have committed meanwhile, unless they changed the same tables."""
         base = before
         while True:
-            commit = Commit(base.number + 1, base.parts | changed, base.batches | batches)
+            batches = base.batches | transaction.batches
+            commit = Commit(base.number + 1, base.parts | changed, batches, transaction.added)
             if self.root.publish(commit.file_name, json.dumps(asdict(commit), indent=1)):
                 self._commit = commit
                 return
@@ -133,8 +152,14 @@ class Transaction:
 
     spark: SparkSession
     root: Folder
+    began_at: int
     parts: dict[str, list[str]]
     batches: dict[str, int] = field(default_factory=dict)
+    added: dict[str, list[str] | None] = field(default_factory=dict)
+
+    def mark_seen(self, job: str) -> None:
+        """Record that a job has taken in every commit before this one."""
+        self.batches[job] = self.began_at
 
     def read(self, name: str) -> DataFrame:
         """The table with this transaction's changes so far."""
@@ -145,15 +170,17 @@ class Transaction:
         written, measures = self._write(name, rows, **metrics)
         if written:
             self.parts[name] = self.parts.get(name, []) + written
+            note_change(self.added, name, written)
         return measures
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
         self.parts[name], _ = self._write(name, rows)
+        self.added[name] = None
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Leave out the rows that agree with a row of `keys` in all of its columns."""
-        self._rewrite_without(name, keys, self._parts_holding(name, keys, self.parts.get(name, [])))
+        self._rewrite_without(name, keys, self.parts.get(name, []))
 
     def put(self, name: str, rows: DataFrame, is_update: Column | None = None) -> Merged:
         """Add rows that take the place of stored rows with their key.
@@ -162,14 +189,15 @@ class Transaction:
         marked, the stored rows are not even read.
         """
         earlier = self.parts.get(name, [])
+        if not SCHEMAS[name].by_date:
+            # Neighbouring keys then share a file, and the search for a key can skip the other files.
+            rows = rows.sortWithinPartitions(SCHEMAS[name].key)
         measures = self.append(name, rows, updates=F.count_if(F.lit(True) if is_update is None else is_update))
         if measures["updates"]:
             written = self.parts[name][len(earlier) :]
             dates = {"", *map(part_date, written)}
             keys = read_parts(self.spark, name, written).select(SCHEMAS[name].key)
-            candidates = [part for part in earlier if part_date(part) in dates]
-            is_certain = len(candidates) == 1 and is_update is not None
-            self._rewrite_without(name, keys, candidates if is_certain else self._parts_holding(name, keys, candidates))
+            self._rewrite_without(name, keys, [part for part in earlier if part_date(part) in dates])
         return Merged(measures["rows"], measures["updates"])
 
     def upsert(self, name: str, rows: DataFrame) -> Merged:
@@ -180,21 +208,23 @@ class Transaction:
         """Insert the rows with a new key and leave stored rows as they are."""
         return Merged(self.append(name, missing_rows(rows, self.read(name), SCHEMAS[name].key))["rows"])
 
-    def _parts_holding(self, name: str, keys: DataFrame, candidates: list[str]) -> list[str]:
+    def _rewrite_without(self, name: str, keys: DataFrame, candidates: list[str]) -> None:
+        """Put copies without the keys in the place of the files, among some parts, that hold one."""
         if not candidates:
-            return []
-        label = F.regexp_extract("_metadata.file_path", _PART_LABEL, 0).alias("label")
-        located = read_parts(self.spark, name, candidates).select(*keys.columns, label)
-        hits = located.join(keys, keys.columns, "left_semi").select("label").distinct()
-        labels = {hit.label for hit in hits.collect()}
-        return [part for part in candidates if "".join(re.findall(_PART_LABEL, part)) in labels]
-
-    def _rewrite_without(self, name: str, keys: DataFrame, outdated: list[str]) -> None:
-        """Put a copy without the keys in the place of some parts."""
-        if outdated:
-            remaining = read_parts(self.spark, name, outdated).join(keys, keys.columns, "left_anti")
-            copies, _ = self._write(name, remaining)
-            self.parts[name] = [part for part in self.parts[name] if part not in outdated] + copies
+            return
+        located = read_parts(self.spark, name, candidates).select(*keys.columns, "_metadata.file_path")
+        hits = in_range_of(located, keys, keys.columns[0]).join(keys, keys.columns, "left_semi")
+        outdated = _files_of(hits)
+        if not outdated:
+            return
+        remaining = read_parts(self.spark, name, sorted(outdated)).join(keys, keys.columns, "left_anti")
+        copies, _ = self._write(name, remaining)
+        # A folder that loses a file is from now on listed by its other files.
+        folders = {file.rsplit("/", levels)[0] for file in outdated for levels in range(1, file.count("/"))}
+        opened = [part for part in self.parts[name] if part in folders]
+        others = _files_of(read_parts(self.spark, name, opened).select("_metadata.file_path")) if opened else set()
+        untouched = [part for part in self.parts[name] if part not in folders and part not in outdated]
+        self.parts[name] = untouched + sorted(others - outdated) + copies
 
     def _write(self, name: str, rows: DataFrame, **metrics: Column) -> tuple[list[str], dict]:
         """Write rows to a new part. Returns its folders, none if it would be empty, and the measures."""
@@ -203,12 +233,18 @@ class Transaction:
         rows = rows.selectExpr(*(f"cast({column} as {kind}) {column}" for column, kind in schema.types.items()))
         with self.root.temporary(f"{name}/rows-") as part:
             if schema.by_date:
-                rows.withColumn(DATE_FOLDER, key_date(KEY)).write.partitionBy(DATE_FOLDER).parquet(part.uri)
+                dated = rows.withColumn(DATE_FOLDER, key_date(KEY))
+                dated.write.option("maxRecordsPerFile", FILE_PAGES).partitionBy(DATE_FOLDER).parquet(part.uri)
                 days = sorted(entry for entry in self.root.modified(part.name) if entry.startswith(DATE_FOLDER))
                 folders = [f"{part.uri}/{day}" for day in days]
             else:
-                rows.write.parquet(part.uri)
+                rows.write.option("maxRecordsPerFile", FILE_ROWS).parquet(part.uri)
                 folders = [part.uri] if observation.get["rows"] else []
             if folders:
                 part.keep()
         return folders, observation.get
+
+
+def _files_of(located: DataFrame) -> set[str]:
+    """The rows' file_path values as commits spell them. Spark quotes them and may give them an empty host."""
+    return {unquote(uri).replace(":///", ":/", 1) for (uri,) in located.select("file_path").distinct().collect()}

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from lawledger.sources.schemas import CRAWL, HISTORY, SCHEMAS
 
-INPUT_TABLES = (*CRAWL, "bronze_objects", *HISTORY)
+INPUT_TABLES = (*CRAWL, "bronze_objects", "amended_objects", *HISTORY)
 
 ARROW_TYPES = {
     "bigint": pa.int64(),

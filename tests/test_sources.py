@@ -15,7 +15,7 @@ from lawledger.sources.scratch import materialize, scratch_scope
 from lawledger.sources.tables import open_tables
 from lawledger.sources.warehouse import ConcurrentWriteError, Merged, Warehouse
 from tests.plain.page import date_of_key
-from tests.support import assert_rows, read_rows
+from tests.support import assert_rows, read_rows, write_rows
 
 
 @pytest.fixture
@@ -41,6 +41,27 @@ def test_an_upsert_rewrites_only_the_parts_it_changes(warehouse, sources):
     assert warehouse.unused_parts() == [outdated]
 
 
+@pytest.mark.parametrize("origin", ["adopted", "written"])
+def test_updating_one_row_rewrites_one_file(warehouse, sources, tmp_path, monkeypatch, origin):
+    monkeypatch.setattr("lawledger.sources.warehouse.FILE_ROWS", 10)
+    if origin == "adopted":
+        for n in range(6):
+            rows = [{"source_id": 10 * n + i, "name_en": "old"} for i in range(10)]
+            write_rows(tmp_path / f"given files/law_sources.parquet/{n}.parquet", "law_sources", rows)
+        warehouse.adopt(str(tmp_path / "given files"), ["law_sources"])
+    else:
+        with warehouse.transaction() as transaction:
+            transaction.append("law_sources", sources(*((n, "old") for n in range(60))).coalesce(1))
+    for source_id in (25, 47, 26):
+        before = set(warehouse.tables["law_sources"].inputFiles())
+        with warehouse.transaction() as transaction:
+            transaction.put("law_sources", sources((source_id, "new")))
+        assert len(before - set(warehouse.tables["law_sources"].inputFiles())) == 1
+    assert_rows(warehouse.tables["law_sources"], [(n, "new" if n in (25, 26, 47) else "old") for n in range(60)])
+    needed = " ".join(warehouse.tables.parts["law_sources"])
+    assert not any(folder in needed for folder in warehouse.unused_parts())
+
+
 def test_readers_keep_their_state_and_never_see_a_failed_change(spark, warehouse, sources):
     with warehouse.transaction() as transaction:
         transaction.append("law_sources", sources((1, "a")))
@@ -133,6 +154,14 @@ def test_texts_survive_the_folder_tree_unchanged(spark, path, tmp_path):
         assert_rows(read_raw_folder(spark, root, day), [row for row in expected if row[1] == day])
 
 
+def test_read_tasks_follow_the_number_of_documents(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lawledger.sources.raw_folder.DOCUMENTS_PER_TASK", 2)
+    tasks = spark.sparkContext.defaultParallelism + 3
+    for n in range(2 * tasks):
+        (tmp_path / f"2026-10-01/{n}").mkdir(parents=True)
+    assert read_raw_folder(spark, str(tmp_path)).rdd.getNumPartitions() == tasks
+
+
 def test_a_file_that_is_not_utf8_is_reported(warehouse, tmp_path):
     # Bytes made up to be invalid UTF-8.
     (tmp_path / "2026-10-01/a").mkdir(parents=True)
