@@ -1,6 +1,6 @@
 """Audits of the history at `path`: broken links, repeated keys, wrong flags, stopped loads, odd titles and dates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawledger.functions.hijri import hijri_to_gregorian
@@ -10,6 +10,7 @@ from lawledger.history.links import article_places, flag_changes
 from lawledger.history.versions import along_versions, version_record
 from lawledger.operators.frames import lookup, union_all
 from lawledger.operators.ordered import max_before, min_after
+from lawledger.sources.scratch import materialize
 from lawledger.sources.tables import open_tables
 
 # What an insert-if-absent load takes to be the same row. An article's content counts by its fingerprint.
@@ -23,6 +24,12 @@ NATURAL_KEYS = {
 }
 
 
+def natural_key(table: str) -> Column:
+    """A row's natural key as a struct, which also matches where some of its columns are null."""
+    columns = NATURAL_KEYS[table]
+    return F.struct(*(fingerprint(F.col(name)).alias(name) if name == "content_ar" else name for name in columns))
+
+
 def link_integrity(spark: SparkSession, path: str) -> DataFrame:
     """The links whose article or version is missing, or that join two different laws."""
     history = open_tables(spark, path)
@@ -48,32 +55,33 @@ def duplicate_natural_keys(spark: SparkSession, path: str) -> DataFrame:
     """The rows that repeat the natural key of a row with a lower id, which the loads should have prevented."""
     history = open_tables(spark, path)
 
-    def repeats(name: str, columns: tuple[str, ...]) -> DataFrame:
+    def repeats(name: str) -> DataFrame:
         table = history[name]
-        # As a struct, the key also matches where some of its columns are null.
-        key = F.struct(*(fingerprint(F.col(column)) if column == "content_ar" else column for column in columns))
-        rows = table.select(F.col(table.columns[0]).alias("row_id"), key.alias("key"))
+        rows = table.select(F.col(table.columns[0]).alias("row_id"), natural_key(name).alias("key"))
         groups = rows.groupBy("key").agg(F.min("row_id").alias("first_id"), F.count("*").alias("n_rows"))
         later = lookup(rows, groups.where("n_rows > 1"), "key").where("row_id > first_id")
         return later.selectExpr(f"'{name}' as table_name", "row_id", "first_id", "n_rows")
 
-    return union_all(repeats(name, columns) for name, columns in NATURAL_KEYS.items())
+    return union_all(map(repeats, NATURAL_KEYS))
 
 
 def change_detection_audit(spark: SparkSession, path: str) -> DataFrame:
     """The links whose stored content hash or change flag differs from a recomputation."""
     history = open_tables(spark, path)
     expected_hash = fingerprint(F.col("content_ar")).alias("expected_hash")
-    links = (
+    # The ordered comparison reads its input three times. The right hash is kept only where the stored one is not.
+    links = materialize(
         history["article_versions"]
         .join(article_places(history["articles"], history["chapters"], expected_hash), "article_id")
         .join(history["law_versions"].select("law_version_id", "version_number"), "law_version_id")
+        .withColumn("other_hash", F.nullif("expected_hash", "content_hash"))
+        .drop("article_id", "law_version_id", "status_id", "expected_hash")
     )
     judged = flag_changes(links, "expected_changed").selectExpr(
         "article_version_id",
-        "expected_hash",
+        "coalesce(other_hash, content_hash) as expected_hash",
         "expected_changed",
-        "content_hash != expected_hash as hash_wrong",
+        "other_hash is not null as hash_wrong",
         "is_changed != expected_changed as flag_wrong",
     )
     return judged.where("hash_wrong or flag_wrong")

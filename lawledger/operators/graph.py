@@ -14,8 +14,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lawledger.operators.frames import lookup, union_all
-from lawledger.sources.scratch import materialize, materialize_measured
+from lawledger.operators.frames import lookup
+from lawledger.sources.scratch import materialize, materialize_measured, new_folder, observed
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -81,26 +81,32 @@ def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """node, hops and goal for each node that reaches one of the goals along the edges (source, target).
 
     hops is the fewest edges needed and goal the lowest goal at that distance; the goals themselves have 0.
-    Distances spread backwards from all goals at once, one edge per pass. If that takes unusually long, the
-    stretches without a fork are folded into single edges, so that only the forks along a path cost passes.
+    Distances spread backwards from all goals at once, one edge per pass, and a pass writes only its frontier, the
+    nodes whose way it improved. If that takes unusually long, the stretches without a fork are folded into single
+    edges, so that only the forks along a path cost passes, and the edges of settled nodes are dropped now and then.
     """
+    spark, folder = edges.sparkSession, new_folder(edges.sparkSession, "frontiers")
     edges = materialize(edges.selectExpr("source", "target", "1 as length"))
-    best = goals.selectExpr("node", "(0 as hops, node as goal) as way", "true as is_improved")
+    improved = goals.selectExpr("node", "(0 as hops, node as goal) as way")
+    shortest = F.min("way").alias("way")
     for passes in count():
-        if passes == _PASSES_BEFORE_FOLDING:
-            edges = _fold_stretches(edges.join(goals.toDF("source"), "source", "left_anti"))
-            best = best.withColumn("is_improved", F.lit(True))
-        offers = edges.join(best.where("is_improved").selectExpr("node as target", "way"), "target").selectExpr(
+        improved, state = observed(improved, nearest=F.min("way.hops"))
+        improved.write.parquet(f"{folder}/{passes}")
+        reader = spark.read.schema(improved.schema).option("recursiveFileLookup", True)
+        frontier, reached = reader.parquet(f"{folder}/{passes}"), reader.parquet(folder)
+        if not state.get["rows"]:
+            return reached.groupBy("node").agg(shortest).select("node", "way.*")
+        if passes >= _PASSES_BEFORE_FOLDING and passes.bit_count() == 1:
+            settled = reached.where(F.col("way.hops") <= state.get["nearest"]).selectExpr("node as source")
+            edges = materialize(edges.join(settled, "source", "left_anti"))
+            if passes == _PASSES_BEFORE_FOLDING:
+                edges = _fold_stretches(edges)
+        offers = edges.join(frontier.selectExpr("node as target", "way"), "target").selectExpr(
             "source as node", "(way.hops + length as hops, way.goal as goal) as way"
         )
-        best, state = materialize_measured(
-            union_all([best.selectExpr("node", "way", "way as known"), offers])
-            .groupBy("node")
-            .agg(F.expr("min(way) as way"), F.expr("not min(way) <=> min(known) as is_improved")),
-            improved=F.count_if("is_improved"),
-        )
-        if not state["improved"]:
-            return best.select("node", "way.*")
+        best = offers.groupBy("node").agg(shortest)
+        known = reached.join(best, "node", "left_semi").toDF("known_node", "known_way")
+        improved = best.join(known, F.expr("node = known_node and way >= known_way"), "left_anti")
 
 
 def _fold_stretches(edges: DataFrame) -> DataFrame:

@@ -151,6 +151,15 @@ def test_nearest_goals_over_cycles_and_a_long_path(scattered):
     assert_rows(reached, [(node, *way) for node, way in expected.items()])
 
 
+def test_each_pass_along_a_forked_chain_writes_only_its_frontier(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(graph, "new_folder", lambda *_: str(tmp_path))
+    monkeypatch.setattr(graph, "_PASSES_BEFORE_FOLDING", 4)
+    edges = [(n, n - step) for n in range(1, 41) for step in (1, 2) if n >= step]
+    reached = graph.nearest_goals(spark.createDataFrame(edges, "source int, target int"), spark.sql("select 0 node"))
+    assert_rows(reached, [(n, (n + 1) // 2, 0) for n in range(41)])
+    assert spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path)).count() == 41
+
+
 def test_a_failure_is_raised_only_after_all_actions_have_ended(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):
