@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lawledger.functions.dates import riyadh_date
 from lawledger.functions.keys import object_key, url_document_id
 from lawledger.functions.markup import flatten
+from lawledger.operators.frames import compute_once
 
 SUCCESS = "SUCCESS"
 FAILED = "FAILED"
@@ -32,8 +33,10 @@ def judge_addresses(discovered: DataFrame, law_pages: DataFrame) -> DataFrame:
 
     Adds status, error, was_retried and, on success, raw_object_key and the fetch_id of the latest good fetch.
     """
-    attempts = law_pages.groupBy(riyadh_date("fetched_at").alias("collection_date"), "url").agg(
-        F.max(F.when(is_good_fetch(), fetch_order())).fetch_id.alias("fetch_id"),
+    # Judged inside the aggregate, a fetch would take its HTML into that aggregate's sort.
+    judged = compute_once(law_pages, is_good=is_good_fetch())
+    attempts = judged.groupBy(riyadh_date("fetched_at").alias("collection_date"), "url").agg(
+        F.max(F.when(F.col("is_good"), fetch_order())).fetch_id.alias("fetch_id"),
         (F.min("fetch_id") < F.max("fetch_id")).alias("was_retried"),
     )
     succeeded = F.isnull("error")

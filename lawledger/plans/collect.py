@@ -14,7 +14,8 @@ from lawledger.crawl.portal import DEFAULT_PORTAL, Portal
 from lawledger.functions.dates import is_on_riyadh_date
 from lawledger.functions.keys import KEY
 from lawledger.operators.concurrency import run_together
-from lawledger.operators.frames import lookup, union_all
+from lawledger.operators.frames import lookup, spread, union_all
+from lawledger.operators.merge import near
 from lawledger.sources.raw_folder import read_raw_folder
 from lawledger.sources.scratch import materialize, materialize_measured
 from lawledger.sources.tables import Tables, open_tables
@@ -54,7 +55,7 @@ def collect_pages(
         judge_addresses(discover_urls(listing_pages, portal), law_pages),
         failed=F.count_if(F.col("status") == FAILED),
     )
-    pages = materialize(_with_texts(_mark_stored(judged.where("error is null")), law_pages))
+    pages = materialize(_with_texts(judged.where("error is null"), law_pages, counts["rows"] - counts["failed"]))
     log_folder = f"{warehouse.root.uri}/{RUN_LOGS}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
     with warehouse.transaction() as transaction:
         written = run_together(
@@ -97,9 +98,11 @@ def _mark_stored(fetched: DataFrame) -> DataFrame:
     )
 
 
-def _with_texts(addresses: DataFrame, law_pages: DataFrame) -> DataFrame:
-    fetches = law_pages.where(is_good_fetch()).select("fetch_id", "fetched_at", "html").dropDuplicates(["fetch_id"])
-    return as_raw_objects(addresses.join(fetches, "fetch_id"))
+def _with_texts(addresses: DataFrame, law_pages: DataFrame, at_most: int) -> DataFrame:
+    """Pages are flattened where they are read, so that only their text is shuffled and never their HTML."""
+    fetches = spread(law_pages, "fetch_id").where(is_good_fetch()).select("fetch_id", "fetched_at", "html")
+    texts = as_raw_objects(near(fetches, addresses, ["fetch_id"], at_most))
+    return _mark_stored(addresses).join(texts.dropDuplicates(["fetch_id"]), "fetch_id")
 
 
 def _write_log(judged: DataFrame, folder: str) -> None:

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql.readwriter import DataFrameWriter
 
 from lawledger.catalog import reports
 from lawledger.parsing.pages import parse_pages, read_pages
@@ -19,6 +20,40 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list:
+    """The initial plans of all that is written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def nodes_of(plan) -> list:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return nodes_of(plan.initialPlan())
+    children = plan.children()
+    return [plan, *(node for i in range(children.size()) for node in nodes_of(children.apply(i)))]
+
+
+def test_the_collection_never_sorts_or_shuffles_html(spark, archive, written_plans):
+    with settings(spark, TINY_PARTITIONS):
+        reports()["bronze_collect"](spark, archive)
+    moving = [node for plan in written_plans for node in nodes_of(plan) if re.search("Exchange|Sort", node.nodeName())]
+    assert moving and not any("html" in node.schema().fieldNames() for node in moving)
+
+
+def test_the_change_audit_scans_each_table_once(spark, archive, written_plans):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}):
+        last = plan_of(reports()["change_detection_audit"](spark, archive))
+        plans = "".join([last, *(plan.toString() for plan in written_plans)])
+    assert plans.count("/articles.parquet") == plans.count("/article_versions.parquet") == 1
+
+
 def test_parsing_needs_no_shuffle_and_no_python(spark, archive):
     with settings(spark, TINY_PARTITIONS):
         plan = plan_of(parse_pages(read_pages(spark, archive)))
