@@ -1,5 +1,7 @@
 """How the crawls at `path` went: their totals, their failures, and the laws that they no longer find."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,15 +63,27 @@ def crawl_failure_causes(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def delisted_laws(spark: SparkSession, path: str, portal: Portal = DEFAULT_PORTAL) -> DataFrame:
-    """The stored laws none of whose documents any of the crawls lists, with their last known status."""
+def delisted_laws(
+    spark: SparkSession, path: str, as_of: date | None = None, portal: Portal = DEFAULT_PORTAL
+) -> DataFrame:
+    """The stored laws none of whose documents the latest crawl lists, with their last known status.
+
+    That is the last crawl, up to `as_of`, that listed anything; without one, no law is reported. last_listed is the
+    last crawl that had the law, or null if none did.
+    """
     tables = open_tables(spark, path)
-    urls = discover_urls(tables["listing_pages"], portal)
-    listed = urls.select(F.lower(url_document_id("url")).alias("document_id")).distinct()
+    urls = discover_urls(tables["listing_pages"], portal).where(F.col("collection_date") <= (as_of or date.max))
+    by_document = urls.groupBy(F.lower(url_document_id("url")).alias("document_id"))
+    listed = by_document.agg(F.max("collection_date").alias("day"))
     documents = tables["law_versions"].select("law_id", F.lower(key_document_id(KEY)).alias("document_id")).distinct()
-    still_listed = lookup(documents, listed, "document_id").select("law_id").distinct()
+    latest_crawl = urls.agg(F.max("collection_date")).scalar()
+    gone = (
+        lookup(documents, listed, "document_id", "left")
+        .groupBy("law_id")
+        .agg(F.max("day").alias("last_listed"))
+        .where(latest_crawl.isNotNull() & ~latest_crawl.eqNullSafe(F.col("last_listed")))
+    )
     current = current_versions(tables["law_versions"], "status_id", "collected_at")
-    gone = current.join(still_listed, "law_id", "left_anti").withColumnRenamed("collected_at", "current_since")
-    return with_status(gone.join(tables["laws"], "law_id"), tables).select(
-        "law_id", "title_ar", "issue_date", "status_en", "current_since"
+    return with_status(gone.join(current, "law_id").join(tables["laws"].drop("collected_at"), "law_id"), tables).select(
+        "law_id", "title_ar", "issue_date", "status_en", F.col("collected_at").alias("current_since"), "last_listed"
     )

@@ -7,11 +7,12 @@ from lawledger.functions.durations import parse_duration
 from lawledger.functions.expressions import let
 from lawledger.functions.keys import KEY
 from lawledger.functions.text import fingerprint, words
-from lawledger.operators.frames import expand, lookup
+from lawledger.operators.frames import expand
+from lawledger.operators.merge import near
 from lawledger.parsing.effective import DIAGNOSIS, all_clauses, clause_effect, first_clause
 from lawledger.parsing.effective_rules import Start, rules_starting_at
 from lawledger.parsing.pages import loadable_pages, read_pages, with_effect
-from lawledger.sources.scratch import materialize_measured
+from lawledger.sources.scratch import materialize, materialize_measured
 from lawledger.sources.tables import open_tables
 
 _DELAYED = (Start.DELAY_AFTER_PUBLICATION, Start.MONTH_AFTER_DELAY)
@@ -28,21 +29,29 @@ def effective_dates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def effective_date_drift(spark: SparkSession, path: str) -> DataFrame:
-    """The stored versions whose effective date differs from what the rules give for their text today.
+    """The stored versions whose effective date today's rules do not confirm, as `drifted` or `unchecked`.
 
-    A load never corrects a version's date, so this is what a change of the rules leaves behind. Versions are
-    found by their fingerprint, through the first loadable page in the raw store that has it.
+    A load never corrects a version's date, so drift is what a change of the rules leaves behind. Versions are
+    found by their fingerprint, through the first loadable page in the raw store that has it, and the rules run on
+    those pages only. A version without such a page cannot be checked.
     """
-    pages = with_effect(loadable_pages(read_pages(spark, path))).withColumn("page_hash", fingerprint(F.col("raw_text")))
-    today = pages.groupBy("page_hash").agg(F.min(F.struct(KEY, "effective_date", "detected_rule")).alias("today"))
-    compared = lookup(open_tables(spark, path)["law_versions"], today, "page_hash")
-    return compared.where("not effective_date <=> today.effective_date").selectExpr(
+    versions, pages = open_tables(spark, path)["law_versions"], read_pages(spark, path)
+    # Equal fingerprints can still differ in whether they load: by their keys, and by a lone carriage return.
+    hashes = loadable_pages(pages).groupBy(fingerprint(F.col("raw_text")).alias("page_hash")).agg(F.min(KEY).alias(KEY))
+    firsts = materialize(hashes.join(versions, "page_hash", "left_semi"))
+    derived = with_effect(loadable_pages(near(pages, firsts, [KEY]))).selectExpr(
+        KEY, "effective_date as derived_date", "detected_rule"
+    )
+    stored = versions.selectExpr("law_version_id", "law_id", "page_hash", "effective_date as stored_date")
+    compared = stored.join(derived.join(firsts, KEY), "page_hash", "left")
+    return compared.where(f"{KEY} is null or not stored_date <=> derived_date").selectExpr(
         "law_version_id",
         "law_id",
-        "today.raw_object_key",
-        "effective_date as stored_date",
-        "today.effective_date as derived_date",
-        "today.detected_rule",
+        KEY,
+        "stored_date",
+        "derived_date",
+        "detected_rule",
+        f"if({KEY} is null, 'unchecked', 'drifted') as outcome",
     )
 
 

@@ -117,9 +117,13 @@ def test_effective_dates(spark, path, loadable):
 def test_effective_date_drift(spark, path, loadable):
     first = {digest(page.text): page for page in sorted(loadable, key=lambda page: page.key, reverse=True)}
     expected = [
-        (v.law_version_id, v.law_id, page.key, v.effective_date, page.effect.day, page.effect.rule)
+        (v.law_version_id, v.law_id, page.key, v.effective_date, page.effect.day, page.effect.rule, "drifted")
         for v in read_rows(path, "law_versions")
         if (page := first.get(v.page_hash)) and page.effect.day != v.effective_date
+    ] + [
+        (v.law_version_id, v.law_id, None, v.effective_date, None, None, "unchecked")
+        for v in read_rows(path, "law_versions")
+        if v.page_hash not in first
     ]
     assert_rows(effective_queries.effective_date_drift(spark, path), expected)
 
