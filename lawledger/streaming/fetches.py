@@ -8,19 +8,21 @@ from lawledger.crawl.fetches import as_raw_objects, fetch_error, is_good_fetch
 from lawledger.functions.dates import riyadh_date
 from lawledger.functions.keys import key_date, object_key, url_document_id
 from lawledger.operators.concurrency import run_together
-from lawledger.operators.frames import spread
+from lawledger.operators.frames import small_frame, spread
 from lawledger.sources.scratch import materialize_measured
+from lawledger.sources.tables import part_date
 from lawledger.sources.warehouse import Transaction, Warehouse
 from lawledger.streaming.runner import Feed, run_trial, start_stream, start_table_updates
 
 HEALTH_WINDOW = "15 minutes"
 
 
-def start_ingest(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
+def start_ingest(warehouse: Warehouse, feed: Feed, in_date_order: bool = False) -> StreamingQuery:
     """Keep `bronze_objects` at the latest good fetch of each document and day; log the rest in `failed_fetches`.
 
     The store itself is the state: a fetch is written only if it is later than the stored one, which also makes
-    repeated rows and replayed batches harmless.
+    repeated rows and replayed batches harmless. If fetches arrive `in_date_order`, a date is marked as complete as
+    soon as a later one is stored.
     """
 
     def ingest(batch: DataFrame, _: int) -> None:
@@ -32,10 +34,19 @@ def start_ingest(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
                 "log": lambda: transaction.insert_missing("failed_fetches", failures),
             }
             run_together(warehouse.spark, actions)
+            if in_date_order:
+                mark_complete(transaction, with_latest=False)
 
     return start_stream(warehouse, "ingest", feed.read(warehouse.spark, "law_pages"), feed, ingest)
 
 
+def mark_complete(transaction: Transaction, with_latest: bool) -> None:
+    """Add the raw store's dates to `complete_dates`, which says that no more fetches will come for them."""
+    dates = sorted(set(map(part_date, transaction.parts.get("bronze_objects", []))) - {""})
+    rows = [{"collection_date": day} for day in (dates if with_latest else dates[:-1])]
+    transaction.insert_missing("complete_dates", small_frame(transaction.spark, rows, "collection_date date"))
+
+
 def start_crawl_health(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep `live_crawl_health`: fetches, failures and bytes per quarter of an hour, each fetch counted once."""
     windows = (

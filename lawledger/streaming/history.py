@@ -6,35 +6,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lawledger.history.versions import version_record, with_status
 from lawledger.operators.concurrency import run_together
+from lawledger.operators.merge import in_range_of, missing_rows, near
 from lawledger.reporting.star import change_facts
-from lawledger.sources.tables import open_tables
+from lawledger.sources.scratch import materialize
+from lawledger.sources.tables import Tables, open_tables
 from lawledger.sources.warehouse import Transaction, Warehouse
-from lawledger.streaming.runner import Feed, run_trial, start_table_updates
+from lawledger.streaming.runner import Feed, follow_commits, run_trial, start_table_updates
 
 
 def start_current_versions(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Keep `live_current_versions`: each law's current version, its status, and whether a later one was collected."""
-    laws = (
-        feed.read(warehouse.spark, "law_versions")
-        .groupBy("law_id")
-        .agg(
-            F.max(version_record("effective_date", "status_id", "collected_at")).alias("current"),
-            F.count("*").alias("n_versions"),
-            F.max("collected_at").alias("last_collected"),
-        )
-        .selectExpr("law_id", "current.*", "n_versions", "last_collected > current.collected_at as is_stale")
-    )
+    """Keep `live_current_versions`: each law's current version, its status, and whether a later one was collected.
+
+    From a warehouse, the laws that a batch touches are worked out anew, so that an overwritten status shows.
+    """
+    spark = warehouse.spark
 
     def update(changed: DataFrame, transaction: Transaction) -> None:
-        transaction.put("live_current_versions", with_status(changed, open_tables(warehouse.spark, feed.path)))
+        transaction.put("live_current_versions", with_status(changed, open_tables(spark, feed.path)))
+
+    def recompute(written: Tables, history: Tables) -> None:
+        laws = written["law_versions"].select("law_id").distinct()
+        versions = near(history["law_versions"], laws, ["law_id"])
+        with warehouse.transaction() as transaction:
+            update(_per_law(versions).join(laws, "law_id", "left_semi"), transaction)
 
+    if feed.is_warehouse(spark):
+        return follow_commits(warehouse, "current_versions", feed, ["law_versions"], recompute)
+    laws = _per_law(feed.read(spark, "law_versions"))
     return start_table_updates(warehouse, "current_versions", laws, feed, update, "update")
 
 
 def start_change_facts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Append each change to `live_change_facts` once its version is known, and keep `live_change_counts`."""
-    spark = warehouse.spark
-    facts = change_facts(feed.read(spark, "article_versions"), feed.read(spark, "law_versions"))
+    spark, tables = warehouse.spark, ["article_versions", "law_versions"]
 
     def update(new: DataFrame, transaction: Transaction) -> None:
         counts = _counts_with(new, transaction.read("live_change_facts"), transaction.read("live_change_counts"))
@@ -44,6 +48,18 @@ def start_change_facts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         }
         run_together(spark, actions)
 
+    def add_missing(written: Tables, history: Tables) -> None:
+        flagged = written["article_versions"].where("is_changed").select("law_version_id")
+        touched = flagged.union(written["law_versions"].select("law_version_id"))
+        with warehouse.transaction() as transaction:
+            whole = (*(history[name] for name in tables), transaction.read("live_change_facts"))
+            links, versions, known = (near(rows, touched, ["law_version_id"]) for rows in whole)
+            new = missing_rows(change_facts(links, versions), known, ["article_id", "law_version_id"])
+            update(materialize(new), transaction)
+
+    if feed.is_warehouse(spark):
+        return follow_commits(warehouse, "change_facts", feed, tables, add_missing)
+    facts = change_facts(*(feed.read(spark, name) for name in tables))
     return start_table_updates(warehouse, "change_facts", facts, feed, update)
 
 
@@ -57,9 +73,19 @@ def stream_change_facts(spark: SparkSession, path: str) -> DataFrame:
     return run_trial(spark, path, start_change_facts, "live_change_counts")
 
 
+def _per_law(versions: DataFrame) -> DataFrame:
+    totals = versions.groupBy("law_id").agg(
+        F.max(version_record("effective_date", "status_id", "collected_at")).alias("current"),
+        F.count("*").alias("n_versions"),
+        F.max("collected_at").alias("last_collected"),
+    )
+    return totals.selectExpr("law_id", "current.*", "n_versions", "last_collected > current.collected_at as is_stale")
+
+
 def _counts_with(new: DataFrame, earlier: DataFrame, counts: DataFrame) -> DataFrame:
     """The running counts of the regulations that have new facts. A version counts with its first fact."""
-    counted = earlier.selectExpr("law_version_id", "true as is_counted").distinct()
+    of_same_versions = in_range_of(earlier, new, "law_version_id").join(new, "law_version_id", "left_semi")
+    counted = of_same_versions.selectExpr("law_version_id", "true as is_counted").distinct()
     increments = (
         new.groupBy("law_version_id", "regulation_id", "date_key", "collected_at")
         .agg(F.count("*").alias("n_changes"))

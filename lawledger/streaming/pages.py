@@ -9,12 +9,14 @@ from lawledger.functions.keys import KEY, key_date, key_document_id, object_key
 from lawledger.functions.text import fingerprint
 from lawledger.history.merge import LAW
 from lawledger.operators.frames import expand, totals_by
+from lawledger.operators.merge import near
 from lawledger.parsing.metadata import parse_metadata
 from lawledger.parsing.pages import raw_pages
 from lawledger.plans.load import load_pages
+from lawledger.sources.scratch import materialize
 from lawledger.sources.tables import Tables
 from lawledger.sources.warehouse import Transaction, Warehouse
-from lawledger.streaming.runner import Feed, run_trial, start_stream, start_table_updates
+from lawledger.streaming.runner import Feed, follow_commits, run_trial, start_stream, start_table_updates
 
 
 def start_load(warehouse: Warehouse, feed: Feed, source_name: str = DEFAULT_PORTAL.name) -> StreamingQuery:
@@ -23,13 +25,21 @@ def start_load(warehouse: Warehouse, feed: Feed, source_name: str = DEFAULT_PORT
     def load(batch: DataFrame, _: int) -> None:
         load_pages(warehouse, batch, source_name=source_name)
 
+    def load_from_store(written: Tables, store: Tables) -> None:
+        load_pages(warehouse, _as_stored_now(written, store), source_name=source_name)
+
+    if feed.is_warehouse(warehouse.spark):
+        return follow_commits(warehouse, "load", feed, ["bronze_objects"], load_from_store)
     return start_stream(warehouse, "load", feed.read(warehouse.spark, "bronze_objects"), feed, load)
 
 
 def growth_by_law(
     objects: DataFrame, before: Tables, after: Tables, source_name: str = DEFAULT_PORTAL.name
 ) -> DataFrame:
-    """What the loads between two states of a history did for each law that had a page among `objects`."""
+    """What the loads between two states of a history did for each law that had a page among `objects`.
+
+    Without a known source, each load has inserted its own copy of a law, and a row covers them all.
+    """
 
     def added(table: str) -> DataFrame:
         return after[table].join(before[table], after[table].columns[0], "left_anti")
@@ -38,7 +48,8 @@ def growth_by_law(
     loaded = pages.join(added("processed_objects"), KEY).groupBy(LAW).agg(F.count("*").alias("n_pages"))
     source_id = after["law_sources"].where(F.col("name_en") == source_name).agg(F.min("source_id")).scalar()
     of_source = after["laws"].where(F.col("source_id").eqNullSafe(source_id))
-    laws = of_source.groupBy(LAW).agg(F.min("law_id").alias("law_id"))
+    recognized = of_source.where("source_id is not null").groupBy(LAW).agg(F.min("law_id").alias("law_id"))
+    copies = of_source.where("source_id is null").join(before["laws"], "law_id", "left_anti").select(*LAW, "law_id")
     growth = totals_by(
         ["law_id"],
         added("law_versions").selectExpr("law_id", "1L as new_versions"),
@@ -46,7 +57,9 @@ def growth_by_law(
         added("articles").join(after["chapters"], "chapter_id").selectExpr("law_id", "1L as new_revisions"),
     )
     last = after["law_versions"].groupBy("law_id").agg(F.max("version_number").alias("last_version"))
-    return loaded.join(laws, LAW).join(growth, "law_id", "left").join(last, "law_id").drop("law_id").fillna(0)
+    per_copy = recognized.union(copies).join(growth, "law_id", "left").join(last, "law_id")
+    sums = (F.sum(name).alias(name) for name in growth.columns[1:])
+    return loaded.join(per_copy.groupBy(LAW).agg(*sums, F.max("last_version").alias("last_version")), LAW).fillna(0)
 
 
 def start_page_changes(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
@@ -56,23 +69,29 @@ def start_page_changes(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     out anew from there. So a late page takes its place by date and corrects the rows around it.
     """
     collection_date, document_id = key_date(KEY), key_document_id(KEY)
-    hashes = (
-        feed.read(warehouse.spark, "bronze_objects")
-        .where((F.col(KEY) == object_key(collection_date, document_id)) & (document_id != ""))
-        .select(
+
+    def hashed(objects: DataFrame) -> DataFrame:
+        return objects.where((F.col(KEY) == object_key(collection_date, document_id)) & (document_id != "")).select(
             document_id.alias("document_id"),
             collection_date.alias("collection_date"),
             fingerprint(F.col("raw_text")).alias("page_hash"),
         )
-    )
 
     def update(arrived: DataFrame, transaction: Transaction) -> None:
         documents = arrived.select("document_id")
-        transaction.insert_missing("live_page_hashes", arrived.distinct())
-        pages = transaction.read("live_page_hashes").join(documents, "document_id", "left_semi")
+        transaction.put("live_page_hashes", arrived.dropDuplicates(["document_id", "collection_date"]))
+        known = near(transaction.read("live_page_hashes"), documents, ["document_id"])
         transaction.delete("live_page_changes", documents)
-        transaction.append("live_page_changes", page_changes(pages))
+        transaction.append("live_page_changes", page_changes(known.join(documents, "document_id", "left_semi")))
+
+    def update_from_store(written: Tables, store: Tables) -> None:
+        arrived = materialize(hashed(_as_stored_now(written, store)))
+        with warehouse.transaction() as transaction:
+            update(arrived, transaction)
 
+    if feed.is_warehouse(warehouse.spark):
+        return follow_commits(warehouse, "page_changes", feed, ["bronze_objects"], update_from_store)
+    hashes = hashed(feed.read(warehouse.spark, "bronze_objects"))
     return start_table_updates(warehouse, "page_changes", hashes, feed, update)
 
 
@@ -94,3 +113,10 @@ def page_changes(hashes: DataFrame) -> DataFrame:
 def stream_page_changes(spark: SparkSession, path: str) -> DataFrame:
     """The changes and reversions of documents after streaming the raw pages at `path`."""
     return run_trial(spark, path, start_page_changes, "live_page_changes")
+
+
+def _as_stored_now(written: Tables, store: Tables) -> DataFrame:
+    """At least the objects that some commits wrote. A key may have been written twice, so the store has the say."""
+    keys = written["bronze_objects"].select(KEY)
+    dates = [day for (day,) in keys.select(key_date(KEY)).distinct().collect()]
+    return near(store.of_dates("bronze_objects", None if None in dates else dates), keys, [KEY])

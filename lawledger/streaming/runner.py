@@ -1,14 +1,16 @@
-"""What all streams share: a file source with a declared schema and a sink that applies each batch once."""
+"""What all streams share: a source of files or of commits, and a sink that applies each batch once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from lawledger.sources.files import Folder
 from lawledger.sources.schemas import SCHEMAS
 from lawledger.sources.scratch import materialize, scratch_scope
+from lawledger.sources.tables import COMMITS, Tables, changes_in, open_tables
 from lawledger.sources.warehouse import Transaction, Warehouse
 
 CHECKPOINTS = "_streams"
@@ -19,7 +21,7 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder in which each table's Parquet files arrive under NAME.parquet, and how to consume it.
+    """A folder in which each table's Parquet files arrive under NAME.parquet, or a warehouse; and how to consume it.
 
     Without `interval`, a stream works off the files that are there and stops; started again, it continues
     with those that have arrived since. With one, such as "1 minute", it keeps running.
@@ -29,12 +31,25 @@ class Feed:
     files_per_batch: int | None = None
     interval: str | None = None
 
+    def is_warehouse(self, spark: SparkSession) -> bool:
+        return Folder(spark, self.path).exists(COMMITS)
+
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        reader = spark.readStream.schema(SCHEMAS[name].ddl)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        """A table's files as a stream. One that keeps running may wait for a table, but not for the folder."""
+        if self.is_warehouse(spark):
+            raise ValueError(f"{self.path} is a warehouse, but this stream needs {name} as arriving files")
+        if not Folder(spark, self.path).exists("" if self.interval else f"{name}.parquet"):
+            raise FileNotFoundError(f"{self.path}/{name}.parquet")
         # As a glob, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.path}/{{{name}.parquet}}")
+        return self._reader(spark).schema(SCHEMAS[name].ddl).parquet(f"{self.path}/{{{name}.parquet}}")
+
+    def read_commits(self, spark: SparkSession) -> DataFrame:
+        """The numbers of a warehouse's commits as a stream."""
+        files = self._reader(spark).text(f"{self.path}/{COMMITS}", wholetext=True)
+        return files.selectExpr("int(substring_index(_metadata.file_name, '.', 1)) as number")
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        return spark.readStream.options(**{"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {})
 
 
 def start_stream(
@@ -84,6 +99,27 @@ def start_table_updates(
     return start_stream(warehouse, name, rows, feed, apply_once, output_mode)
 
 
+def follow_commits(
+    warehouse: Warehouse, name: str, feed: Feed, tables: Collection[str], handle: Callable[[Tables, Tables], object]
+) -> StreamingQuery:
+    """Hand `handle` the rows that each batch of a warehouse's commits wrote to some tables, and its whole tables.
+
+    A row comes again when it is updated, when its table is replaced and when a batch is replayed, so `handle` must
+    be idempotent. In return, such a stream keeps no state but its place among the commits.
+    """
+    spark = warehouse.spark
+    if not feed.interval and not open_tables(spark, feed.path).parts.keys() & tables:
+        raise FileNotFoundError(f"{feed.path} has no {' or '.join(tables)}")
+
+    def resolve(batch: DataFrame, _: int) -> None:
+        if changes := changes_in(Folder(spark, feed.path), sorted(row.number for row in batch.collect()), tables):
+            source = open_tables(spark, feed.path)
+            parts = {table: source.parts[table] if added is None else added for table, added in changes.items()}
+            handle(Tables(spark, parts), source)
+
+    return start_stream(warehouse, f"{name}-of-commits", feed.read_commits(spark), feed, resolve)
+
+
 def run_trial(
     spark: SparkSession, path: str, start: Callable[[Warehouse, Feed], StreamingQuery], table: str
 ) -> DataFrame:
