@@ -5,8 +5,9 @@ untouched and hardly moved. Segments are indexed under their number and the line
 with just those substrings that could be such a segment. Only keys are shuffled; the few lines that share one are
 fetched and verified.
 
-A bucket is never expanded into all its pairs at once. A crowded one is split by the lines' letter counts, which an
-edit can barely change. Lines then meet a bucket's members in batches of growing size and leave at their first match.
+A bucket is never expanded into all its pairs. The join lets a pair through only if one machine word of letter-pair
+parities allows a match, and a bucket too crowded even for that test is split by the lines' letter counts. Both tests
+are exact. Lines meet a bucket's members in batches of growing size and leave at their first match.
 """
 
 import math
@@ -16,16 +17,18 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lawledger.functions.expressions import constant
+from lawledger.functions.expressions import constant, let
 from lawledger.llm.edit_distance import bounded_edit_distance
-from lawledger.llm.frames import join_side
+from lawledger.llm.frames import bounded_side, join_side
 from lawledger.operators.frames import union_all
 from lawledger.sources.scratch import materialize, materialize_measured
 
-# A bucket with more segments than this is crowded. It is also the size of the first batch, and the factor of growth.
-BUCKET_SEGMENTS = 32
-# The most cells into which a line of a crowded bucket is entered.
+# The size of the first batch of a bucket's segments, and the factor by which batches grow.
+BATCH_SEGMENTS = 64
+# The most cells into which a line of a crowded bucket is entered, and the bucket size from which that costs less
+# than testing the parities of all its neighbours.
 _MOST_CELLS = 160
+CROWDED_SEGMENTS = 8192
 
 
 def segment_keys(line: Column, length: Column, max_edits: int, min_length: int) -> Column:
@@ -56,30 +59,33 @@ def with_similar_predecessor(lines: DataFrame, fetch: Callable[[DataFrame], Data
     """
     keyed = lines.select("place", "length", F.posexplode("keys").alias("number", "bucket"))
     entries, size = _shared(keyed.selectExpr("place", "length", "bucket", f"number <= {max_edits} as is_segment"))
-    texts = materialize(fetch(entries.select("place")))
-    if size > BUCKET_SEGMENTS:
-        is_crowded = F.col("n_segments") > BUCKET_SEGMENTS
+    texts, fetched = materialize_measured(fetch(entries.select("place")).withColumn("parities", _parities("line")))
+    entries = entries.join(bounded_side(texts.drop("line"), fetched["rows"]), "place")
+    texts = texts.drop("parities")
+    if size > CROWDED_SEGMENTS:
+        is_crowded = F.col("n_segments") > CROWDED_SEGMENTS
         cells, size = _shared(_by_letter_counts(entries.where(is_crowded), texts, max_edits))
         entries = entries.where(~is_crowded).unionByName(cells)
 
     # A segment's turn lies below its bucket's size. Overlapping buckets start with the same lines.
     turn = F.shiftright(F.shiftrightunsigned(F.xxhash64("place"), 40) * F.col("n_segments"), 24)
-    index = entries.where("is_segment").select(
-        "bucket", F.col("place").alias("earlier"), F.col("length").alias("earlier_length"), turn.alias("turn")
-    )
+    segments = entries.where("is_segment").select("bucket", "place", "length", "parities", turn)
+    index = segments.toDF("bucket", "earlier", "earlier_length", "earlier_parities", "turn")
+    gap, flips = F.expr("abs(length - earlier_length)"), F.expr("bit_count(parities ^ earlier_parities)")
+    may_match = (gap <= max_edits) & (flips <= 4 * max_edits - gap) & (F.col("earlier") < F.col("place"))
     is_similar = bounded_edit_distance(F.col("line"), F.col("earlier_line"), max_edits) <= max_edits
-    found, first_turn, next_turn = [], 0, BUCKET_SEGMENTS
+    found, first_turn, next_turn = [], 0, BATCH_SEGMENTS
     while first_turn < max(size, 1):
         pairs = (
             entries.join(index.where(F.col("turn").between(first_turn, next_turn - 1)), "bucket")
-            .where(f"earlier < place and abs(length - earlier_length) <= {max_edits}")
+            .where(may_match)
             .select("place", "earlier")
             .distinct()
         )
         compared = pairs.join(texts.toDF("earlier", "earlier_line"), "earlier").join(texts, "place")
-        found.append(materialize(compared.where(is_similar).select("place").distinct()))
+        found.append(join_side(compared.where(is_similar).select("place").distinct()))
         entries = entries.join(found[-1], "place", "left_anti")
-        first_turn, next_turn = next_turn, next_turn * BUCKET_SEGMENTS
+        first_turn, next_turn = next_turn, next_turn * BATCH_SEGMENTS
     return union_all(found)
 
 
@@ -92,6 +98,19 @@ def _length_class(length: Column) -> Column:
     return length - length % F.call_function("shiftleft", F.lit(1), F.greatest(F.length(F.bin(length)) - 4, F.lit(0)))
 
 
+def _parities(line: str) -> Column:
+    """64 bits, one of which each pair of neighbouring characters flips.
+
+    A substitution removes two pairs and adds two, so it flips at most four bits; any other edit flips at most three.
+    """
+
+    def flips(letters: Column) -> Column:
+        one = F.lit(1).cast("bigint")
+        return F.transform(letters, lambda x, i: F.call_function("shiftleft", one, F.hash(x, F.get(letters, i + 1))))
+
+    return F.aggregate(let(F.split(line, ""), flips), F.lit(0).cast("bigint"), lambda bits, flip: bits.bitwiseXOR(flip))
+
+
 def _shared(entries: DataFrame) -> tuple[DataFrame, int]:
     """The entries of the buckets where a segment can meet another line, with n_segments, and the largest of those."""
     sizes = entries.groupBy("bucket").agg(F.count_if("is_segment").alias("n_segments"), F.count("*").alias("n_lines"))
@@ -116,5 +135,5 @@ def _by_letter_counts(entries: DataFrame, texts: DataFrame, max_edits: int) -> D
     weight = F.aggregate(F.split("line", ""), F.lit(0).cast("bigint"), add_letter)
     weighed = materialize(entries.join(texts, "place").select(*entries.columns, weight.alias("weight")))
     return weighed.select("*", F.explode(constant(losses, "array<bigint>")).alias("loss")).selectExpr(
-        "place", "length", "xxhash64(bucket, weight - loss) as bucket", "is_segment"
+        "place", "length", "parities", "xxhash64(bucket, weight - loss) as bucket", "is_segment"
     )

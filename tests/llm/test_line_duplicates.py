@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from lawledger.llm import similar_lines
+from lawledger.llm import frames, similar_lines
 from lawledger.llm.edit_distance import bounded_edit_distance
 from lawledger.llm.line_duplicates import deduplicate_lines, drop_duplicate_lines
 from lawledger.llm.queries import deduplicated_lines
@@ -52,11 +52,13 @@ def test_the_corpus_loses_the_lines_that_a_full_comparison_finds(spark, archive)
     assert sorted(deduplicated_lines(spark, archive).collect()) == expected
 
 
-@pytest.mark.parametrize("max_edits", [1, 2, 3])
-def test_crowded_buckets_and_class_borders_lose_no_match_and_run_no_python(spark, monkeypatch, max_edits):
+@pytest.mark.parametrize(("max_edits", "broadcast_rows"), [(1, 10**6), (2, 0), (3, 10**6)])
+def test_crowds_and_class_borders_lose_no_match_and_run_no_python(spark, monkeypatch, max_edits, broadcast_rows):
     written, write = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: written.append(self._df) or write(self, path))
-    monkeypatch.setattr(similar_lines, "BUCKET_SEGMENTS", 6)
+    monkeypatch.setattr(similar_lines, "BATCH_SEGMENTS", 6)
+    monkeypatch.setattr(similar_lines, "CROWDED_SEGMENTS", 6)
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(max_edits)
     template = " ".join(words(rng, 14))
     lines = [edited(rng, template, rng.randint(0, 6)) for _ in range(300)]
