@@ -1,75 +1,62 @@
 """Applying amendment notes that change only a paragraph or a phrase.
 
 The history takes a note either as a whole new wording or not at all, so that fingerprints depend on few
-formulas. For reading, this module replays an article's notes in order, each within the paragraph it names.
+formulas. For reading, this module replays an article's notes in order. A note is applied with all its edits or not
+at all: legal text that is out of date and says so is better than text that is wrong.
 """
 
-import re
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawledger.functions.expressions import built_once, let, record
+from lawledger.functions.expressions import built_once, count_where, let, record
 from lawledger.functions.keys import KEY
 from lawledger.functions.ordinals import ARTICLES
-from lawledger.functions.text import UNICODE, fingerprint, or_null, strip
+from lawledger.functions.text import UNICODE, fingerprint, strip
 from lawledger.operators.frames import expand
-from lawledger.parsing.articles import REPLACEMENT_MARKER, annotated_sections, announced_wording, clean_wording
-from lawledger.parsing.pages import read_pages
-
-
-def _formula(pattern: str) -> str:
-    """A regex in which a space stands for any white space and every Arabic letter may carry diacritics."""
-    return UNICODE + re.sub("([ء-غف-ي])", r"\1\\p{M}*", pattern).replace(" ", r"\s*")
-
-
-def _quoted(name: str) -> str:
-    return rf'["(«“] (?<{name}>[^")»”]+?) [")»”]'
-
-
-@dataclass(frozen=True)
-class PhraseEdit:
-    """A formula that names an `old` phrase, and a template for the text that takes its place."""
-
-    pattern: str
-    template: str
-
-
-# How notes word their changes to a phrase.
-_PHRASE = "(?:عبارة|كلمة|اسم)"
-PHRASE_EDITS = (
-    PhraseEdit(_formula(f"إحلال {_PHRASE} {_quoted('new')} محل {_PHRASE} {_quoted('old')}"), "${new}"),
-    PhraseEdit(_formula(f"تعديل {_PHRASE} {_quoted('old')} إلى {_PHRASE}? {_quoted('new')}"), "${new}"),
-    PhraseEdit(_formula(f"إضافة {_PHRASE} {_quoted('new')} بعد {_PHRASE} {_quoted('old')}"), "${old} ${new}"),
-    PhraseEdit(_formula(f"إضافة {_PHRASE} {_quoted('new')} قبل {_PHRASE} {_quoted('old')}"), "${new} ${old}"),
-    PhraseEdit(_formula(f"(?:حذفت|حذف) {_PHRASE} {_quoted('old')}"), ""),
+from lawledger.parsing.articles import clean_wording, without_comment_form
+from lawledger.parsing.notes import (
+    NOTE_START,
+    PARAGRAPHS,
+    UNREAD,
+    formula,
+    noted_articles,
+    read_edits,
+    whole_replacement,
 )
-
-# How notes begin, name a paragraph, add or remove one, and announce a wording.
-_LABEL = r"\d{1,3}|\p{Lo}"
-NEXT_NOTE = _formula(
-    r"\n(?=-? (?:تم )?(?:عدلت|عدل|تعديل|إحلال|إضافة|حذفت|حذف|إلغاء|ألغيت) (?:هذه|عجز|الفقرة|فقرة|عبارة|كلمة))"
+from lawledger.parsing.paragraphs import is_number, split_paragraphs
+from lawledger.sources.tables import Tables, open_tables
+
+# A hyphen that is followed by no instruction and no instrument is a bullet within a new wording.
+_NEXT_NOTE = NOTE_START + r"(?s)(?=(?:(?!\n-).)*?(?:بموجب|\b(?:عُ?دلت?|تعديل|إحلال|إضافة|حُ?ذفت?|إلغاء|ألغيت)\b))"
+
+# Other ways to word an edit, each with the standard formula that says the same.
+_QUOTED = r'\s*["(]([^"()]+)[")]'
+_VARIANTS = (
+    (r"(عبارة|كلمة)\s*[«“]([^»”]+)[»”]", '$1 "$2"'),
+    (r'(إحلال|محل|حذف) اسم(?=\s*["(])', "$1 كلمة"),
+    ("(?:ألغيت|إلغاء) (?=الفقر)", "حذف "),
+    (f"تعديل (?:عبارة|كلمة){_QUOTED} إلى(?: عبارة| كلمة)?{_QUOTED}", 'إحلال عبارة "$2" محل عبارة "$1"'),
+    (f"إضافة (?:عبارة|كلمة){_QUOTED} قبل (?:عبارة|كلمة){_QUOTED}", 'إحلال عبارة "$1 $2" محل عبارة "$2"'),
+    (r'(بالنص (?:الآتي|التالي)\s*:)\s*+(?=\P{L}*\p{L})([^"]+)\z', '$1 "$2"'),
 )
-NAMED_PARAGRAPH = _formula(rf"(?:الفقرة|فقرة[^(\n]{{0,30}}رقم) \( ({_LABEL})ـ? \)")
-ADDS_PARAGRAPH = _formula("(?:إضافة|أضيفت) فقرة")
-REMOVES_PARAGRAPH = _formula("(?:حذفت|حذف|إلغاء|ألغيت) الفقرة")
-# Notes on several paragraphs at once or on a part of one cannot be placed reliably.
-UNPLACEABLE = _formula("الفقرتين|الفقرتان|الفقرات|الفقرة (?:الفرعية|المتفرعة)")
-WORDING_MARKER = f"{REPLACEMENT_MARKER}|{_formula('بالنص (?:الآتي|التالي)')}"
-
-_PARAGRAPH_START = r"^[ \t]*\(?[ \t]*(?:%s)ـ?[ \t]*[-–.)]"
-_PARAGRAPH = rf"{UNICODE}(?m){_PARAGRAPH_START}.*(?:\n(?!{_PARAGRAPH_START % _LABEL}).*)*+"
+# What else may not be left over in a note: a change to the start or end of something, or a second set of paragraphs.
+_UNPLACEABLE = rf"{UNICODE}(?s){UNREAD}|(?:عجز|صدر)\s+(?:هذه|المادة|الفقرة)|البند|{PARAGRAPHS}.*{PARAGRAPHS}"
+_WORD_PART = r"[\p{L}\p{M}\p{N}]"
 
 
-def amended_articles(pages: DataFrame) -> DataFrame:
+def amended_articles(tables: Tables) -> DataFrame:
     """One row per article with amendment notes: its original wording and the wording after all notes.
 
-    n_partial counts the applied notes that changed less than the whole article. unapplied_notes lists those
-    that state no change in a known form, or whose paragraph or phrase was not found.
+    A note that is printed twice counts once. n_partial counts the applied notes that changed less than the whole
+    article. unapplied_notes lists those that state no change in a known form, name a paragraph that is missing or
+    not unique, or quote a phrase that does not stand as whole words in every place that they name.
     """
-    articles = expand(pages.select(KEY, F.inline(_noted_articles())), _replay_notes())
-    return articles.select(
+    noted = noted_articles(tables, _NEXT_NOTE).withColumns(
+        {"original_text": clean_wording(F.col("original_text")), "notes": F.array_distinct("notes")}
+    )
+    return expand(noted, _replay_notes()).select(
         KEY,
         "article_number",
         ARTICLES.title(F.col("article_number")).alias("title_ar"),
@@ -84,104 +71,108 @@ def amended_articles(pages: DataFrame) -> DataFrame:
 
 
 def apply_paragraph_amendments(spark: SparkSession, path: str) -> DataFrame:
-    """The true wording in force of every amended article in the raw store at `path`."""
-    return amended_articles(read_pages(spark, path))
-
-
-@built_once
-def _noted_articles() -> Column:
-    """One struct<article_number, original_text, notes> per article that has notes."""
-
-    def gather(first: Column, sections: Column) -> Column:
-        own = F.filter(sections, lambda one: (one.article_number == first.article_number) & one.notes.isNotNull())
-        notes = F.flatten(F.transform(own, lambda one: F.transform(F.split(one.notes, NEXT_NOTE), strip)))
-        return record(
-            article_number=first.article_number,
-            original_text=clean_wording(first.original_text),
-            notes=F.array_remove(notes, ""),
-        )
-
-    def articles(sections: Column) -> Column:
-        firsts = let(
-            F.filter(sections, lambda one: one.notes.isNotNull()).article_number,
-            lambda noted: F.filter(sections, lambda one: ~one.is_repeat & F.array_contains(noted, one.article_number)),
-        )
-        return F.transform(firsts, lambda first: gather(first, sections))
-
-    return let(annotated_sections("raw_text"), articles)
+    """The true wording in force of every amended article in the stored pages at `path`."""
+    return amended_articles(open_tables(spark, path))
 
 
 @built_once
 def _replay_notes() -> Column:
     """struct<content_ar, n_partial, unapplied_notes> after folding a row's notes over its original_text."""
 
-    def step(state: Column, edit: Column) -> Column:
+    def step(state: Column, note: Column) -> Column:
+        def outcome(edits: Column, amended: Column) -> Column:
+            is_partial = amended.isNotNull() & F.exists(edits, lambda edit: edit.action != "replace")
+            return record(
+                content_ar=F.coalesce(amended, state.content_ar),
+                n_partial=state.n_partial + is_partial.cast("int"),
+                unapplied_notes=F.array_compact(F.array_append(state.unapplied_notes, F.when(amended.isNull(), note))),
+            )
+
+        reworded = reduce(lambda text, pair: F.regexp_replace(text, formula(pair[0]), pair[1]), _VARIANTS, note)
+        standard = F.when(whole_replacement(note).isNull(), reworded).otherwise(note)
         return let(
-            _apply(state.content_ar, edit),
-            lambda amended: record(
-                content_ar=F.coalesce(strip(amended), state.content_ar),
-                n_partial=state.n_partial + (amended.isNotNull() & (edit.kind != "article")).cast("int"),
-                unapplied_notes=F.array_compact(
-                    F.array_append(state.unapplied_notes, F.when(amended.isNull(), edit.note))
-                ),
-            ),
+            let(standard, lambda text: read_edits(text, _UNPLACEABLE)),
+            lambda edits: let(F.aggregate(edits, state.content_ar, _apply), lambda amended: outcome(edits, amended)),
         )
 
     start = F.expr("(original_text as content_ar, 0 as n_partial, cast(array() as array<string>) as unapplied_notes)")
-    return F.aggregate(F.transform("notes", _read_note), start, step)
-
-
-def _read_note(note: Column) -> Column:
-    """What a note asks for: its kind, the paragraph's label, and the old and new text."""
-
-    def read(pieces: Column) -> Column:
-        instruction = pieces[0]
-        wording = F.when(F.array_size(pieces) > 1, clean_wording(announced_wording(F.element_at(pieces, -1))))
-        unquoted = F.regexp_replace(wording, r'(?s)\A["“](.*)["”].*', "$1")
-        label = or_null(F.regexp_extract(instruction, NAMED_PARAGRAPH, 1))
-        kind = (
-            F.when(instruction.rlike(UNPLACEABLE), "unknown")
-            .when(instruction.rlike(ADDS_PARAGRAPH), "addition")
-            .when(instruction.rlike(REMOVES_PARAGRAPH), "removal")
-            .when(instruction.contains("الفقرة"), "paragraph")
-            .otherwise("article")
+    return F.aggregate("notes", start, step)
+
+
+def _apply(text: Column, edit: Column) -> Column:
+    """The text after an edit, or null if this edit or an earlier one cannot be applied."""
+
+    def edited(parts: Column) -> Column:
+        each_is_found = F.forall(edit.paragraphs, lambda label: count_where(parts, lambda one: one.label == label) == 1)
+        return (
+            F.when(edit.action == "add", _with_paragraph(parts, edit))
+            .when(~each_is_found, None)
+            .when(edit.old_text.isNotNull(), _with_phrase_changed(parts, edit))
+            .otherwise(F.transform(parts, lambda part: _rewritten(part, edit)))
         )
-        phrases = (_read_phrase_edit(note, instruction, label, edit) for edit in PHRASE_EDITS)
-        return F.coalesce(*phrases, record(note=note, kind=kind, label=label, old=F.lit(""), new=strip(unquoted)))
 
-    return let(F.split(note, WORDING_MARKER), read)
+    return strip(
+        F.when(text.isNull() | (edit.action == "unknown"), None)
+        .when(edit.action == "replace", without_comment_form(edit.new_text))
+        .when(edit.action == "append", F.concat_ws(" ", text, edit.new_text))
+        .otherwise(F.array_join(let(split_paragraphs(F.concat(text, F.lit("\n"))), edited), ""))
+    )
+
 
+def _is_named(part: Column, edit: Column) -> Column:
+    return part.label.isNotNull() & F.array_contains(edit.paragraphs, part.label)
 
-def _read_phrase_edit(note: Column, instruction: Column, label: Column, edit: PhraseEdit) -> Column:
-    found = F.regexp_extract(instruction, edit.pattern, 0)
-    old, new = (F.regexp_replace(found, edit.pattern, template) for template in ("${old}", edit.template))
-    return F.when(found != "", record(note=note, kind=F.lit("phrase"), label=label, old=old, new=new))
 
+def _unchanged(part: Column) -> Column:
+    return F.concat(part.opening, part.body)
 
-def _apply(text: Column, edit: Column) -> Column:
-    """The text after an edit, or null if the edit cannot be applied to it."""
 
-    def within(pattern: Column) -> Column:
-        paragraph = F.regexp_substr(text, pattern)
-        scope = F.when(edit.label.isNull(), text).otherwise(paragraph)
-        start = F.coalesce(F.length(F.split(text, pattern, F.lit(2))[0]), F.lit(0)) + 1
+def _new_paragraph(opening: Column, edit: Column) -> Column:
+    """The edit's wording as a line with the opening, unless it brings its own label."""
+    has_label = let(
+        split_paragraphs(edit.new_text),
+        lambda own: (own[0].body == "") & (F.get(own, 1).label == F.get(edit.paragraphs, 0)),
+    )
+    return F.concat(F.when(has_label, "").otherwise(F.concat(opening, F.lit(" "))), strip(edit.new_text), F.lit("\n"))
 
-        def rewrite(replacement: Column) -> Column:
-            return F.overlay(text, replacement, start, F.length(scope))
 
-        is_labelled = edit.new.rlike(UNICODE + _PARAGRAPH_START % _LABEL)
-        new_paragraph = F.when(is_labelled | edit.label.isNull(), edit.new).otherwise(
-            F.concat(edit.label, F.lit("- "), edit.new)
-        )
-        # A deleted phrase takes the space before it along.
-        spaced = F.when(edit.new == "", F.replace(scope, F.concat(F.lit(" "), edit.old))).otherwise(scope)
-        return (
-            F.when(edit.kind == "article", edit.new)
-            .when((edit.kind == "phrase") & scope.contains(edit.old), rewrite(F.replace(spaced, edit.old, edit.new)))
-            .when(edit.kind == "addition", F.concat(text, F.lit("\n"), new_paragraph))
-            .when(paragraph.isNull(), None)
-            .when(edit.kind == "paragraph", rewrite(new_paragraph))
-            .when(edit.kind == "removal", F.overlay(text, F.lit(""), start, F.length(paragraph) + 1))
-        )
+def _rewritten(part: Column, edit: Column) -> Column:
+    """A paragraph, with all its items, after an edit that deletes or rewrites paragraphs."""
+    return (
+        F.when(~_is_named(part, edit), _unchanged(part))
+        .when(edit.action == "delete", "")
+        .otherwise(_new_paragraph(part.opening, edit))
+    )
+
 
-    return let(F.replace(F.lit(_PARAGRAPH), F.lit("%s"), edit.label), within)
+def _with_paragraph(parts: Column, edit: Column) -> Column:
+    """The new paragraph goes before the first with a higher number. Its label must be free and of the others' kind."""
+    label = edit.paragraphs[0]
+    fits = F.forall(F.array_compact(parts.label), lambda one: (one != label) & (is_number(one) == is_number(label)))
+    is_later = F.transform(parts, lambda part: part.label.try_cast("bigint") > label.try_cast("bigint"))
+    place = F.array_position(F.array_append(is_later, True), True).cast("int")
+    new = _new_paragraph(F.concat(label, F.lit("-")), edit)
+    return F.when(fits, F.array_insert(F.transform(parts, _unchanged), place, new))
+
+
+def _with_phrase_changed(parts: Column, edit: Column) -> Column:
+    """Changes every occurrence as whole words, in each named paragraph or else anywhere in the article."""
+    literal = F.regexp_replace(strip(edit.old_text), r"\p{Punct}", r"\\$0")
+    phrase = F.concat(F.lit(f"(?<!{_WORD_PART})"), F.regexp_replace(literal, rf"{UNICODE}\s+", r"\\s+"))
+    words = F.concat(phrase, F.lit(f"(?!{_WORD_PART})"))
+    # A removed phrase takes the blanks on one side along.
+    pattern = F.when(edit.action == "remove", F.concat(F.lit(r"\h"), words, F.lit("|"), words, F.lit(r"\h*")))
+    new = F.coalesce(F.regexp_replace(strip(edit.new_text), r"[\\$]", r"\\$0"), F.lit(""))
+    replacement = F.concat(F.when(edit.action == "insert", "$0 ").otherwise(""), new)
+
+    def change(regex: Column) -> Column:
+        def changed(part: Column) -> Column:
+            is_in_scope = _is_named(part, edit) | (F.size(edit.paragraphs) == 0)
+            body = F.when(is_in_scope, F.regexp_replace(part.body, regex, replacement)).otherwise(part.body)
+            return F.concat(part.opening, body)
+
+        in_each = F.forall(parts, lambda part: ~_is_named(part, edit) | F.regexp_like(part.body, regex))
+        in_any = F.exists(parts, lambda part: F.regexp_like(part.body, regex))
+        return F.when((literal != "") & in_each & in_any, F.transform(parts, changed))
+
+    return let(F.concat(F.lit(UNICODE), F.coalesce(pattern, words)), change)

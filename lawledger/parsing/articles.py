@@ -144,10 +144,11 @@ def without_comment_form(text: Column) -> Column:
     return F.coalesce(*cuts, text)
 
 
-def clean_wording(wording: Column) -> Column:
-    """A stripped wording without the comment form after it and the parentheses around it."""
+def without_parentheses(text: Column) -> Column:
+    """A stripped text without the parenthesis that opens it and the one that then closes it."""
+    return F.when(text.startswith("("), strip(F.regexp_replace(text, r"\A\(|\)\.?\z", ""))).otherwise(text)
 
-    def unwrap(text: Column) -> Column:
-        return F.when(text.startswith("("), strip(F.regexp_replace(text, r"\A\(|\)\.?\z", ""))).otherwise(text)
 
-    return let(let(wording, without_comment_form), unwrap)
+def clean_wording(wording: Column) -> Column:
+    """A stripped wording without the comment form after it and the parentheses around it."""
+    return let(let(wording, without_comment_form), without_parentheses)
