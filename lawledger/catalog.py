@@ -11,6 +11,8 @@ REPORT_MODULES = (
     "crawl.monitoring",
     "parsing.queries",
     "parsing.effective_queries",
+    "parsing.paragraphs",
+    "parsing.notes",
     "parsing.amendments",
     "history.pending",
     "history.timeline",
@@ -28,10 +30,12 @@ REPORT_MODULES = (
     "plans.collect",
     "plans.load_trials",
     "plans.refresh",
+    "plans.repair",
     "plans.daily",
     "streaming.fetches",
     "streaming.pages",
     "streaming.history",
+    "streaming.chain",
 )
 
 

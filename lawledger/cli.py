@@ -13,8 +13,15 @@ from lawledger.functions.dates import riyadh_today
 from lawledger.functions.keys import KEY, is_key_of_date
 from lawledger.plans.collect import collect_pages, scan_raw_folder
 from lawledger.plans.daily import run_days
-from lawledger.plans.load import load_pages, register_source
-from lawledger.plans.refresh import export_register, refresh_star_schema, validate_star_schema
+from lawledger.plans.load import is_registered, load_pages, register_source
+from lawledger.plans.refresh import (
+    export_register,
+    list_violations,
+    publish_dashboard,
+    refresh_star_schema,
+    validate_star_schema,
+)
+from lawledger.plans.repair import REFERENCES, repair_history
 from lawledger.session import build_session
 from lawledger.sources.raw_folder import write_raw_folder
 from lawledger.sources.schemas import HISTORY, SCHEMAS
@@ -22,12 +29,12 @@ from lawledger.sources.scratch import scratch_scope
 from lawledger.sources.tables import open_tables
 from lawledger.sources.warehouse import Merged, Warehouse
 from lawledger.streaming import fetches, history, pages
+from lawledger.streaming.chain import run_chain
 from lawledger.streaming.runner import Feed
 
 STREAMS = {
     "ingest": fetches.start_ingest,
     "crawl-health": fetches.start_crawl_health,
-    "load": pages.start_load,
     "page-changes": pages.start_page_changes,
     "current-versions": history.start_current_versions,
     "change-facts": history.start_change_facts,
@@ -50,7 +57,7 @@ def collect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the pending raw pages into the history."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse_to_load(spark, args)
     if args.raw_folder:
         objects = scan_raw_folder(warehouse, args.raw_folder, args.date)
     else:
@@ -66,25 +73,44 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Check the star schema. The exit status is 1 if a check fails."""
+    """Check the star schema and write the offenders to quality_violations. The exit status is 1 if there are any."""
     warehouse = Warehouse(spark, args.warehouse)
     checks = validate_star_schema(warehouse)
     warehouse.tables["star_row_counts"].orderBy("table_name").show(truncate=False)
     checks.orderBy("check_name").show(truncate=False)
-    return 0 if checks.where("not passed").isEmpty() else 1
+    return 0 if list_violations(warehouse).isEmpty() else 1
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the dashboard's data sets by those of the star schema as it is."""
+    counts = publish_dashboard(Warehouse(spark, args.warehouse))
+    counts.groupBy("data_set").sum("n").orderBy("data_set").show(truncate=False)
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the history without its repeated rows and orphans to a new warehouse."""
+    target = Warehouse(spark, args.target)
+    target.adopt(args.warehouse, HISTORY.keys() - REFERENCES.keys())
+    actions = repair_history(open_tables(spark, args.warehouse), target)
+    actions.groupBy("table_name", "action").count().orderBy("table_name", "action").show(truncate=False)
 
 
 def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect, load and refresh, day by day."""
     crawl = open_tables(spark, args.crawl)
-    for day in run_days(Warehouse(spark, args.warehouse), crawl, _days(args), _portal(args)):
+    for day in run_days(_warehouse_to_load(spark, args), crawl, _days(args), _portal(args)):
         print(", ".join(f"{name}={value}" for name, value in vars(day).items()))
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a stream, from where it last stopped."""
     feed = Feed(args.feed, args.files_per_batch, args.interval)
-    STREAMS[args.name](Warehouse(spark, args.warehouse), feed).awaitTermination()
+    if args.name == "chain":
+        run_chain(_warehouse_to_load(spark, args), feed, args.source, args.last_date_complete)
+    elif args.name == "load":
+        pages.start_load(_warehouse_to_load(spark, args), feed, args.source).awaitTermination()
+    else:
+        STREAMS[args.name](Warehouse(spark, args.warehouse), feed).awaitTermination()
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -150,10 +176,13 @@ def _parser() -> argparse.ArgumentParser:
     raw_store.add_argument("--raw-folder", help="read DATE/DOCUMENT/raw.txt files below this folder instead")
     command(refresh)
     command(validate)
+    command(publish)
+    command(repair).add_argument("target", help="the folder of the new warehouse")
 
-    options = command(stream)
-    options.add_argument("name", choices=STREAMS)
-    options.add_argument("feed", help="the folder in which the files arrive under NAME.parquet")
+    options = command(stream, sourced=True)
+    options.add_argument("name", choices=["chain", "load", *STREAMS])
+    options.add_argument("feed", help="the folder in which the files arrive under NAME.parquet, or a warehouse")
+    options.add_argument("--last-date-complete", action="store_true", help="chain: load the newest date as well")
     options.add_argument("--files-per-batch", type=int)
     options.add_argument("--interval", help="keep running with this trigger interval, such as '1 minute'")
 
@@ -198,6 +227,13 @@ def _days(args: argparse.Namespace) -> list[date] | None:
     return [args.date] if args.date else None
 
 
+def _warehouse_to_load(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, args.warehouse)
+    if not is_registered(warehouse, args.source):
+        raise SystemExit(f"{args.source!r} is not a registered source; pass --source, or add it with init --source")
+    return warehouse
+
+
 def _portal(args: argparse.Namespace) -> Portal:
     return Portal(args.source, args.base_url, args.law_path)
 

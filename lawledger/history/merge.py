@@ -2,7 +2,8 @@
 
 The outcome equals that of loading the pages one by one in their `load_order`, but each level (law, version,
 chapter, revision, link) is one aggregation of the batch and one join with the stored table. "The first page
-wins" becomes a minimum over the load order and "the last page wins" a maximum.
+wins" becomes a minimum over the load order and "the last page wins" a maximum. Stored tables are cut down
+to what the batch can match at the scan, so the laws that it leaves alone are neither hashed nor shuffled.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from lawledger.functions.text import fingerprint
 from lawledger.history.links import PLACE, appearance, article_places, flag_changes
 from lawledger.history.versions import EFFECTIVE_DATE_FIELD
 from lawledger.operators.concurrency import run_together, shared_property
-from lawledger.operators.frames import lookup, union_all
+from lawledger.operators.frames import compute_once, lookup, union_all
 from lawledger.operators.merge import identify, near
 from lawledger.operators.ordered import number_rows
 from lawledger.parsing.effective import DIAGNOSIS
@@ -28,9 +29,6 @@ ID_COLUMNS = (
     "status_id", "law_id", "law_version_id", "extraction_id", "chapter_id", "article_id", "article_version_id",
 )
 
-# A batch with fewer pages than this share of the stored laws leaves most of the history alone.
-SPARSE_SHARE = 0.05
-
 
 @dataclass(frozen=True)
 class Baseline:
@@ -142,22 +140,25 @@ class HistoryMerge:
 
     @shared_property
     def revisions(self) -> DataFrame:
-        """One row per law, PLACE and content_hash; a new one has the `wording` of its first page."""
+        """One row per law, PLACE and content_hash, with the load_order of its first page. Only hashes are matched."""
         seen = (
-            self.pages.selectExpr(*LAW, "load_order", "inline(arrays_zip(articles, wordings))")
-            .selectExpr("*", "articles.*")
+            self.pages.selectExpr(*LAW, "load_order", "inline(articles)")
             .groupBy("content_hash", *LAW, *PLACE)
-            .agg(F.expr("min_by(wordings, load_order) as wording"))
+            .agg(F.expr("min(load_order) as load_order"))
             .join(self.chapters.selectExpr(*LAW, "chapter_title", "law_id", "chapter_id"), [*LAW, "chapter_title"])
         )
-        stored = (
-            self._stored("articles", self.chapters, "chapter_id")
-            .withColumn("content_hash", fingerprint(F.col("content_ar")))
-            .selectExpr("article_id", "chapter_id", "title_ar as article_title", "content_hash")
+        stored = compute_once(self._stored_articles, content_hash=fingerprint(F.col("content_ar"))).selectExpr(
+            "article_id", "chapter_id", "title_ar as article_title", "content_hash"
         )
         key = ["content_hash", "chapter_id", "article_title"]
-        revisions = self._identify(seen, stored, key, "article_id", prefer="max")
-        return materialize(revisions.withColumn("wording", F.expr("if(is_new, wording, null)")))
+        return materialize(self._identify(seen, stored, key, "article_id", prefer="max"))
+
+    def new_revisions(self) -> DataFrame:
+        """The revisions to insert, each with the `wording` of its first page."""
+        new, origin = self.revisions.where("is_new"), ["content_hash", "article_title", "load_order"]
+        articles = self.pages.selectExpr("load_order", "inline(arrays_zip(articles, wordings))")
+        wordings = articles.selectExpr("load_order", "articles.*", "wordings as wording").drop("chapter_title")
+        return new.join(near(wordings, new, origin).dropDuplicates(origin), origin)
 
     @shared_property
     def links(self) -> DataFrame:
@@ -194,10 +195,10 @@ class HistoryMerge:
         That is one link per article and version number, and of all the numbers below a law's lowest in the batch
         only the highest, so a long history shrinks to about one row per article before it is ordered.
         """
-        chapters = self._stored("chapters", self.laws, "law_id")
-        articles = self._stored("articles", chapters, "chapter_id")
-        links = self._stored("article_versions", articles, "article_id")
-        numbers = self._stored("law_versions", links, "law_version_id").select("law_version_id", "version_number")
+        chapters, articles = self._stored("chapters", self.laws, "law_id"), self._stored_articles
+        links = near(self.history["article_versions"], articles, ["article_id"])
+        numbered = self.history["law_versions"].select("law_version_id", "version_number")
+        numbers = near(numbered, links, ["law_version_id"])
         lowest = self.versions.groupBy("law_id").agg(F.expr("min(version_number) as lowest"))
         return materialize(
             links.join(numbers, "law_version_id")
@@ -207,10 +208,13 @@ class HistoryMerge:
             .selectExpr("law_id", *PLACE, "last.*")
         )
 
+    @shared_property
+    def _stored_articles(self) -> DataFrame:
+        return near(self.history["articles"], self._stored("chapters", self.laws, "law_id"), ["chapter_id"])
+
     def _stored(self, table: str, rows: DataFrame, *on: str) -> DataFrame:
-        """A stored table that will be joined with some rows. For a sparse batch, it is cut down at the scan."""
-        is_sparse = self.n_pages < SPARSE_SHARE * self.baseline.n_laws
-        return near(self.history[table], rows, on) if is_sparse else self.history[table]
+        """The part of a stored table that can match some rows, of which there are no more than pages."""
+        return near(self.history[table], rows, on, at_most=self.n_pages)
 
     def _identify(self, seen: DataFrame, stored: DataFrame, key: list[str], id_column: str, **options) -> DataFrame:
         return identify(seen, stored, key, id_column, self.baseline.last_ids[id_column], **options)

@@ -52,7 +52,7 @@ def write_chapters(merge: HistoryMerge, transaction: Transaction) -> Merged:
 
 
 def write_revisions(merge: HistoryMerge, transaction: Transaction) -> Merged:
-    new = merge.revisions.where("is_new").selectExpr(
+    new = merge.new_revisions().selectExpr(
         "article_id",
         "chapter_id",
         "null as title_en",

@@ -11,7 +11,7 @@ from lawledger.functions.dates import riyadh_date
 from lawledger.operators.frames import small_frame
 from lawledger.plans.collect import collect_pages
 from lawledger.plans.load import load_pages
-from lawledger.plans.refresh import refresh_star_schema
+from lawledger.plans.refresh import export_register, refresh_after_loads
 from lawledger.sources.lock import exclusive_run
 from lawledger.sources.schemas import HISTORY
 from lawledger.sources.scratch import scratch_scope
@@ -41,11 +41,15 @@ def run_days(
     """Run some days, by default all of the crawl's, in ascending order while holding the warehouse.
 
     Each stage reads what the one before committed, and a failure ends the run. Every stage is idempotent, so
-    a stopped day is finished by running it again and a finished day changes nothing.
+    a stopped day is finished by running it again and a finished day changes nothing. The register is exported last.
     """
     due = sorted(_crawl_dates(crawl) if days is None else days)
     with exclusive_run(warehouse.root):
-        return [_run_day(warehouse, crawl, day, portal) for day in due]
+        warehouse.catch_up()
+        reports = [_run_day(warehouse, crawl, day, portal) for day in due]
+        with scratch_scope(warehouse.spark):
+            export_register(warehouse)
+    return reports
 
 
 def daily_run(spark: SparkSession, path: str) -> DataFrame:
@@ -59,7 +63,7 @@ def _run_day(warehouse: Warehouse, crawl: Tables, day: date, portal: Portal) ->
     with scratch_scope(warehouse.spark):
         collection = collect_pages(warehouse, crawl, day, portal)
         load = load_pages(warehouse, warehouse.tables.of_dates("bronze_objects", [day]), day, portal.name)
-        refresh_star_schema(warehouse)
+        refresh_after_loads(warehouse)
     sizes = dict(warehouse.tables.row_counts(["dim_regulations", "fact_article_changes"]).collect())
     return DayReport(
         collection_date=day,

@@ -94,6 +94,11 @@ def register_source(warehouse: Warehouse, name: str) -> None:
         transaction.append("law_sources", new.where("known = 0").withColumn("name_en", F.lit(name)))
 
 
+def is_registered(warehouse: Warehouse, source_name: str) -> bool:
+    """Whether a publisher is in `law_sources`. Under any other name, every load inserts its laws anew."""
+    return not warehouse.tables["law_sources"].where(F.col("name_en") == source_name).isEmpty()
+
+
 def _parse_pending(
     objects: DataFrame, history: Tables, collection_date: date | None, run_order: Column | None, tables: set[str]
 ) -> tuple[DataFrame, dict]:

@@ -1,4 +1,4 @@
-"""The reporting job: bring the star schema up to date with the history, check it, and export the register."""
+"""The reporting job: bring the star schema up to date with the history, check it, and publish from it."""
 
 from datetime import date
 from functools import partial
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from lawledger.operators.concurrency import run_together
 from lawledger.operators.frames import small_frame, totals_by
+from lawledger.operators.merge import near
 from lawledger.reporting import star
 from lawledger.reporting.dashboard import register_rows
-from lawledger.reporting.quality import check_star_schema
-from lawledger.sources.schemas import STAR
+from lawledger.reporting.published import data_sets, item_counts
+from lawledger.reporting.quality import check_star_schema, violations
+from lawledger.sources.schemas import HISTORY, STAR
 from lawledger.sources.tables import Tables, open_tables
 from lawledger.sources.warehouse import Merged, Transaction, Warehouse
 
@@ -23,18 +25,39 @@ _REFRESH = {
     "dim_change_type": (star.change_type_rows, Transaction.upsert),
     "fact_article_changes": (star.fact_rows, Transaction.insert_missing),
 }
+_REFRESH_JOB, _REGISTER_JOB = "refresh", "register"
 
 
 def refresh_star_schema(warehouse: Warehouse, history: Tables | None = None) -> dict[str, Merged]:
-    """Merge a history, by default the warehouse's own, into the five reporting tables in one commit."""
-    history = history or warehouse.tables
-
-    def refresh(name: str, transaction: Transaction) -> Merged:
-        rows, merge = _REFRESH[name]
-        return merge(transaction, name, rows(history))
-
-    with warehouse.transaction() as transaction:
-        return run_together(warehouse.spark, {name: partial(refresh, name, transaction) for name in STAR})
+    """Merge a whole history, by default the warehouse's own, into the five reporting tables in one commit."""
+    return _merge_into_star(warehouse, dict.fromkeys(STAR, history or warehouse.tables), is_own=history is None)
+
+
+def refresh_after_loads(warehouse: Warehouse) -> dict[str, Merged]:
+    """Like `refresh_star_schema`, for only the laws, revisions and links that loads wrote since the last refresh.
+
+    The first refresh is a full one, and so is one after a history table has been replaced.
+    """
+    history, changes = warehouse.tables, warehouse.changes_for(_REFRESH_JOB, HISTORY)
+    if None in changes.values():
+        return refresh_star_schema(warehouse)
+    if not changes:
+        return dict.fromkeys(STAR, Merged(0))
+    written = Tables(warehouse.spark, changes)
+    law_ids = written["laws"].select("law_id").union(written["law_versions"].select("law_id"))
+    articles, links = written["articles"], written["article_versions"]
+    # A load's links and revisions may belong to a law whose versions it did not write.
+    of_articles = history.with_views(
+        articles=articles,
+        chapters=near(history["chapters"], articles, ["chapter_id"]),
+        article_versions=links,
+        law_versions=near(history["law_versions"], links.where("is_changed"), ["law_version_id"]),
+    )
+    of_laws = history.with_views(
+        laws=near(history["laws"], law_ids, ["law_id"]), law_versions=near(history["law_versions"], law_ids, ["law_id"])
+    )
+    sources = dict.fromkeys(STAR, of_articles) | {"dim_regulations": of_laws, "dim_date": history}
+    return _merge_into_star(warehouse, sources, is_own=True)
 
 
 def validate_star_schema(warehouse: Warehouse, history: Tables | None = None) -> DataFrame:
@@ -49,13 +72,34 @@ def validate_star_schema(warehouse: Warehouse, history: Tables | None = None) ->
     return warehouse.tables["quality_checks"]
 
 
-def export_register(warehouse: Warehouse, history: Tables | None = None) -> DataFrame:
-    """Write the table `regulation_register` for the dashboard, and return it."""
+def list_violations(warehouse: Warehouse, history: Tables | None = None) -> DataFrame:
+    """Write the rows behind the failed checks as the table `quality_violations`, and return it."""
     with warehouse.transaction() as transaction:
-        transaction.replace("regulation_register", register_rows(history or warehouse.tables))
+        transaction.replace("quality_violations", violations(warehouse.tables, history or warehouse.tables))
+    return warehouse.tables["quality_violations"]
+
+
+def export_register(warehouse: Warehouse, history: Tables | None = None) -> DataFrame:
+    """Write the table `regulation_register` for the dashboard, unless it is up to date, and return it."""
+    if history or warehouse.changes_for(_REGISTER_JOB, HISTORY):
+        with warehouse.transaction() as transaction:
+            transaction.replace("regulation_register", register_rows(history or warehouse.tables))
+            if history is None:
+                transaction.mark_seen(_REGISTER_JOB)
     return warehouse.tables["regulation_register"]
 
 
+def publish_dashboard(warehouse: Warehouse, history: Tables | None = None) -> DataFrame:
+    """Replace the dashboard's seven data sets in one commit, from one state of the written star schema.
+
+    Of the history, only version numbers are read. Returns data_set, item and its count n from what was written.
+    """
+    rows = data_sets(warehouse.tables, (history or warehouse.tables)["law_versions"])
+    with warehouse.transaction() as transaction:
+        run_together(warehouse.spark, {name: partial(transaction.replace, name, rows[name]) for name in rows})
+    return item_counts(warehouse.tables)
+
+
 def history_as_of(history: Tables, day: date) -> Tables:
     """The history as it was at the end of a collection date, as far as its rows tell."""
     collected = F.col("collected_at") <= day
@@ -103,3 +147,28 @@ def gold_validate(spark: SparkSession, path: str) -> DataFrame:
 def regulation_register(spark: SparkSession, path: str) -> DataFrame:
     """Export the register of the history at `path` to a trial warehouse."""
     return export_register(Warehouse.trial(spark), open_tables(spark, path))
+
+
+def gold_check_violations(spark: SparkSession, path: str) -> DataFrame:
+    """Build the star schema of the history at `path` in a trial warehouse, and list the rows that fail its checks."""
+    history, warehouse = open_tables(spark, path), Warehouse.trial(spark)
+    refresh_star_schema(warehouse, history)
+    return list_violations(warehouse, history)
+
+
+def dashboard_publish(spark: SparkSession, path: str) -> DataFrame:
+    """Build the star schema of the history at `path` in a trial warehouse, and publish the dashboard from it."""
+    history, warehouse = open_tables(spark, path), Warehouse.trial(spark)
+    refresh_star_schema(warehouse, history)
+    return publish_dashboard(warehouse, history)
+
+
+def _merge_into_star(warehouse: Warehouse, sources: dict[str, Tables], is_own: bool) -> dict[str, Merged]:
+    def refresh(name: str, transaction: Transaction) -> Merged:
+        rows, merge = _REFRESH[name]
+        return merge(transaction, name, rows(sources[name]))
+
+    with warehouse.transaction() as transaction:
+        if is_own:
+            transaction.mark_seen(_REFRESH_JOB)
+        return run_together(warehouse.spark, {name: partial(refresh, name, transaction) for name in STAR})

@@ -1,43 +1,74 @@
-"""Data-quality checks on a written star schema. They only count: a failure stops and repairs nothing."""
+"""Data-quality checks on a written star schema. They count and list: a failure stops and repairs nothing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lawledger.history.changes import UPDATED
-from lawledger.operators.frames import small_frame, totals_by
+from lawledger.operators.frames import small_frame, totals_by, union_all
 from lawledger.sources.tables import Tables
 
+_EVENT = ("regulation_id", "article_id", "law_version_id", "change_type_key")
+
 
 def check_star_schema(star: Tables, history: Tables) -> DataFrame:
     """One row per check_name with the observed and the expected count, and whether they agree."""
-    regulations, articles = star["dim_regulations"], star["dim_articles"]
-    calendar, facts = star["dim_date"], star["fact_article_changes"]
-    event = ("regulation_id", "article_id", "law_version_id", "change_type_key")
-    observed = {
-        "duplicate_regulations": _surplus(regulations, "regulation_id"),
-        "duplicate_articles": _surplus(articles, "article_id"),
-        "orphan_articles": _each(articles.join(regulations, "regulation_id", "left_anti")),
-        "missing_current_version": _each(regulations.where("current_version is null")),
-        "orphan_fact_regulations": _each(facts.join(regulations, "regulation_id", "left_anti")),
-        "orphan_fact_articles": _each(facts.join(articles, "article_id", "left_anti")),
-        "invalid_fact_dates": _each(facts.where("date_key is not null").join(calendar, "date_key", "left_anti")),
-        "duplicate_fact_events": _each(_surplus(facts, *event)),
-        "updated_articles": _each(facts.where(F.col("change_type_key") == UPDATED)),
-    }
-    flagged_links = history["article_versions"].where("is_changed")
+    # Of a dimension's repeated keys the surplus rows count, and of the repeated events each counts once.
+    surplus = {"duplicate_regulations": "count - 1", "duplicate_articles": "count - 1"}
+    counted = _repeated_keys(star) | _broken_rows(star) | {"updated_articles": _update_facts(star)}
     totals = totals_by(
         ["check_name"],
-        small_frame(star.spark, [{"check_name": name} for name in observed], "check_name string"),
-        *(rows.selectExpr(f"'{name}' as check_name", "observed") for name, rows in observed.items()),
-        flagged_links.selectExpr("'updated_articles' as check_name", "1L as expected"),
+        small_frame(star.spark, [{"check_name": name} for name in counted], "check_name string"),
+        *(
+            rows.selectExpr(f"'{name}' as check_name", f"{surplus.get(name, '1L')} as observed")
+            for name, rows in counted.items()
+        ),
+        _flagged_links(history).selectExpr("'updated_articles' as check_name", "1L as expected"),
     )
     return totals.withColumn("passed", F.expr("observed = expected"))
 
 
-def _each(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("1L as observed")
+def violations(star: Tables, history: Tables) -> DataFrame:
+    """One row per check_name and offender, with its ids, how often it occurs, and how often it should."""
+    broken = {name: rows.groupBy(rows.columns).count() for name, rows in _broken_rows(star).items()}
+    listed = [
+        rows.selectExpr(f"'{name}' as check_name", "*", "count as occurrences", f"{expected}L as expected")
+        for expected, checks in enumerate([broken, _repeated_keys(star)])
+        for name, rows in checks.items()
+    ]
+    change = ["article_id", "law_version_id"]
+    reconciled = totals_by(
+        change,
+        _update_facts(star).selectExpr(*change, "1L as occurrences"),
+        _flagged_links(history).selectExpr(*change, "1L as expected"),
+    )
+    unbalanced = reconciled.where("occurrences != expected").withColumn("check_name", F.lit("updated_articles"))
+    return union_all([*listed, unbalanced]).select("check_name", *_EVENT, "occurrences", "expected")
+
+
+def _repeated_keys(star: Tables) -> dict[str, DataFrame]:
+    groups = {
+        "duplicate_regulations": star["dim_regulations"].groupBy("regulation_id"),
+        "duplicate_articles": star["dim_articles"].groupBy("article_id"),
+        "duplicate_fact_events": star["fact_article_changes"].groupBy(*_EVENT),
+    }
+    return {name: rows.count().where("count > 1") for name, rows in groups.items()}
+
+
+def _broken_rows(star: Tables) -> dict[str, DataFrame]:
+    regulations, articles = star["dim_regulations"], star["dim_articles"].select("regulation_id", "article_id")
+    facts, dated = star["fact_article_changes"].select(*_EVENT), star["fact_article_changes"].dropna(subset="date_key")
+    return {
+        "orphan_articles": articles.join(regulations, "regulation_id", "left_anti"),
+        "missing_current_version": regulations.where("current_version is null").select("regulation_id"),
+        "orphan_fact_regulations": facts.join(regulations, "regulation_id", "left_anti"),
+        "orphan_fact_articles": facts.join(articles, "article_id", "left_anti"),
+        "invalid_fact_dates": dated.join(star["dim_date"], "date_key", "left_anti").select(*_EVENT),
+    }
+
+
+def _update_facts(star: Tables) -> DataFrame:
+    return star["fact_article_changes"].where(F.col("change_type_key") == UPDATED)
 
 
-def _surplus(rows: DataFrame, *key: str) -> DataFrame:
-    """For each repeated key, the number of its rows beyond the first."""
-    return rows.groupBy(*key).count().where("count > 1").selectExpr("count - 1 as observed")
+def _flagged_links(history: Tables) -> DataFrame:
+    return history["article_versions"].where("is_changed")

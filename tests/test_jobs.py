@@ -5,24 +5,26 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lawledger import cli
-from lawledger.history import merge, pending, writers
+from lawledger.functions.text import fingerprint
+from lawledger.history import pending, writers
 from lawledger.history.audits import change_detection_audit, duplicate_natural_keys, link_integrity
 from lawledger.history.changes import article_change_events
-from lawledger.plans import daily
+from lawledger.plans import daily, refresh
 from lawledger.plans.collect import collect_pages
 from lawledger.plans.load import load_pages, register_source
-from lawledger.plans.refresh import refresh_star_schema, validate_star_schema
+from lawledger.plans.refresh import list_violations, refresh_after_loads, refresh_star_schema, validate_star_schema
 from lawledger.reporting.dashboard import detected_changes
 from lawledger.sources.lock import AlreadyRunningError, exclusive_run
 from lawledger.sources.schemas import HISTORY, SCHEMAS, STAR
 from lawledger.sources.tables import open_tables
-from lawledger.sources.warehouse import Warehouse
+from lawledger.sources.warehouse import Transaction, Warehouse
 from tests.plain import crawl
 from tests.plain.history import IDS, without_new_ids
 from tests.samples import TITLES, articles, page, stored
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, write_tables
 
 CLAUSE = "يعمل بهذا النظام بعد ثلاثين يوما من تاريخ نشره."
 PORTS, PARKS, MARKETS = TITLES[:3]
@@ -83,6 +85,7 @@ def test_the_story_gives_the_expected_history(spark, told):
         "articles": 10, "article_versions": 16, "processed_objects": 8, "quarantine": 1, "dim_regulations": 3,
         "dim_articles": 10, "dim_date": 52, "dim_change_type": 3, "fact_article_changes": 2,
     }
+    assert_rows(told.tables["dim_change_type"], [(1, "Added"), (2, "Updated"), (3, "Deleted")])
     changes = detected_changes(spark, told.root.uri).select("regulation", "article", "version_number")
     assert_rows(changes, [(PORTS, "المادة الثانية", 2), (MARKETS, "المادة الثانية", 3)])
     events = article_change_events(spark, told.root.uri).groupBy("change_type").count()
@@ -106,6 +109,13 @@ def test_checks_notice_a_damaged_star_schema(spark, told):
         "duplicate_regulations": 3, "duplicate_articles": 10, "invalid_fact_dates": 2, "duplicate_fact_events": 2,
         "updated_articles": 4,
     }
+    assert_rows(
+        list_violations(damaged).groupBy("check_name", "occurrences", "expected").count(),
+        [
+            ("duplicate_regulations", 2, 1, 3), ("duplicate_articles", 2, 1, 10), ("invalid_fact_dates", 1, 0, 2),
+            ("duplicate_fact_events", 2, 1, 2), ("updated_articles", 2, 1, 2),
+        ],
+    )
 
 
 def test_running_again_changes_nothing(told, story):
@@ -121,7 +131,35 @@ def test_loading_day_by_day_equals_loading_at_once(spark, told, story, empty):
     warehouse = fresh(spark)
     for day in (1, 2, 3, 4):
         load_pages(warehouse, story, date(2026, 10, day))
+        # The second day stops before its refresh.
+        if day != 2:
+            refresh_after_loads(warehouse)
     assert_rows(contents(warehouse, empty), contents(told, empty))
+    assert_rows(warehouse.tables.row_counts(STAR), told.tables.row_counts(STAR))
+    assert not any(merged.rows for merged in refresh_star_schema(warehouse).values())
+
+
+def test_a_day_s_load_and_refresh_leave_other_laws_wording_alone(spark, told, monkeypatch):
+    warehouse = Warehouse.trial(spark, told.root.uri, HISTORY)
+    refresh_after_loads(warehouse)
+
+    def only_of_ports(text):
+        return F.when(text == CLAUSE, F.raise_error("another law's wording was hashed")).otherwise(fingerprint(text))
+
+    monkeypatch.setattr("lawledger.history.merge.fingerprint", only_of_ports)
+    amended = [stored(5, "a", page(*articles("أ", "ب٥"), title=PORTS))]
+    load_pages(warehouse, spark.createDataFrame(amended, SCHEMAS["bronze_objects"].ddl))
+
+    offered, upsert = {}, Transaction.upsert
+
+    def counting(transaction, name, rows):
+        offered[name] = rows.count()
+        return upsert(transaction, name, rows)
+
+    for name in ("dim_regulations", "dim_articles"):
+        monkeypatch.setitem(refresh._REFRESH, name, (refresh._REFRESH[name][0], counting))
+    assert refresh_after_loads(warehouse)["fact_article_changes"].inserted == 1
+    assert offered == {"dim_regulations": 1, "dim_articles": 1}
 
 
 def test_a_repaired_page_leaves_the_quarantine(spark, told):
@@ -147,13 +185,10 @@ def test_a_load_that_fails_or_stops_halfway_is_completed_by_the_next(spark, awkw
     assert_rows(contents(restarted, awkward), unbroken)
 
 
-@pytest.mark.parametrize("size", ["small", "large"])
-def test_sparse_batches_of_any_size_give_the_same_history(spark, awkward, unbroken, monkeypatch, size):
-    monkeypatch.setattr(merge, "SPARSE_SHARE", 1000)
-    if size == "large":
-        monkeypatch.setattr("lawledger.operators.merge.BROADCAST_HASHES", 0)
-        monkeypatch.setattr("lawledger.operators.ordered.CROWDED_ROWS", 0)
-        monkeypatch.setattr(pending, "BROADCAST_KEY_BYTES", 0)
+def test_a_batch_too_large_to_broadcast_gives_the_same_history(spark, awkward, unbroken, monkeypatch):
+    monkeypatch.setattr("lawledger.operators.merge.BROADCAST_HASHES", 0)
+    monkeypatch.setattr("lawledger.operators.ordered.CROWDED_ROWS", 0)
+    monkeypatch.setattr(pending, "BROADCAST_KEY_BYTES", 0)
     warehouse = Warehouse.trial(spark, awkward, HISTORY)
     load_pages(warehouse, open_tables(spark, awkward)["bronze_objects"])
     assert_rows(contents(warehouse, awkward), unbroken)
@@ -208,6 +243,7 @@ def test_a_failed_stage_stops_the_day_and_a_rerun_finishes_it(spark, awkward, mo
     before = warehouse.tables
     (repeated,) = daily.run_days(warehouse, fetched, days)
     assert finished.new_laws == finished.n_regulations == repeated.n_regulations > 0 == repeated.new_versions
+    assert before["regulation_register"].count() == finished.n_regulations
     assert_rows(warehouse.tables["bronze_objects"], before["bronze_objects"])
     assert all(warehouse.tables.parts[name] == before.parts[name] for name in before.parts.keys() - {"bronze_objects"})
 
@@ -225,6 +261,9 @@ def test_the_command_line_from_crawl_to_report(spark, awkward, tmp_path, capsys)
         ["refresh", root],
         ["compact", root, "laws"],
         ["validate", root],
+        ["publish", root],
+        ["repair", root, str(tmp_path / "repaired")],
+        ["stream", root, "current-versions", root],
         ["report", root, "version_in_force", "--set", "dates=2031-02-03,today"],
         ["report", root, "dim_regulations", "--output", output],
     )
@@ -233,3 +272,14 @@ def test_the_command_line_from_crawl_to_report(spark, awkward, tmp_path, capsys)
     assert "version_history: " in printed and "|2031-02-03|" in printed
     assert spark.read.parquet(output).count() > 0
     assert_rows(spark.read.parquet(output), open_tables(spark, root)["dim_regulations"])
+    assert open_tables(spark, root)["live_current_versions"].count() == spark.read.parquet(output).count()
+
+
+def test_the_command_line_loads_only_under_a_registered_source(spark, tmp_path):
+    root, feed = str(tmp_path / "warehouse"), write_tables(tmp_path / "feed", bronze_objects=STORY[:1])
+    cli.main(["init", root, "--source", "Gazette"])
+    for command in (["load", root], ["daily", root, feed], *(["stream", root, s, feed] for s in ("load", "chain"))):
+        with pytest.raises(SystemExit, match="not a registered source"):
+            cli.main(command)
+    cli.main(["stream", root, "load", feed, "--source", "Gazette"])
+    assert_rows(open_tables(spark, root)["laws"].select("source_id", "title_ar"), [(1, PORTS)])
