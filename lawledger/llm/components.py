@@ -7,7 +7,7 @@ a third of all nodes is just a skewed join. Each pass is written to the shared s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lawledger.llm.frames import bounded_side
+from lawledger.llm.frames import bounded_side, in_few_files
 from lawledger.sources.scratch import materialize_measured
 
 
@@ -21,7 +21,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     n_edges = n_moved = edges.count()
     while n_moved:
         starred = _small_star(_large_star(edges, n_edges), n_edges)
-        edges, state = materialize_measured(starred, moved=F.count_if("moved"))
+        edges, state = materialize_measured(in_few_files(starred, n_edges), moved=F.count_if("moved"))
         n_edges, n_moved = state["rows"], state["moved"]
     return edges.selectExpr("node as doc_id", "parent as component_id")
 

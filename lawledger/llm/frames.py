@@ -16,6 +16,7 @@ from lawledger.sources.scratch import materialize_measured, new_folder, scratch_
 _SMALLEST_SPLIT = 4 * 2**20
 # The most rows of a few numbers each that are sent to every executor.
 BROADCAST_ROWS = 1_000_000
+_ROWS_PER_FILE = 250_000
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -37,6 +38,14 @@ def spread(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     return rows.repartition(tasks, key) if tasks > 1 and size < cores * _SMALLEST_SPLIT else rows
 
 
+def in_few_files(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Deal up to about `n_rows` narrow rows to as many partitions as they need, before they are written.
+
+    A file per shuffle partition would cost far more than the rows, which are few beside the corpus.
+    """
+    return rows.repartition(n_rows // _ROWS_PER_FILE + 1)
+
+
 def join_side(rows: DataFrame, weight: Column | None = None) -> DataFrame:
     """Write narrow rows, and have joins broadcast them if they prove to be few; otherwise joins shuffle them.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lawledger.llm.components import smallest_reachable
-from lawledger.llm.frames import bounded_side, frees_scratch, join_side, spread
+from lawledger.llm.frames import bounded_side, frees_scratch, in_few_files, join_side, spread
 from lawledger.llm.shingles import MINIMUM, MinHashScheme, confirmed_links, plausible_members
 from lawledger.sources.scratch import materialize, materialize_measured
 
@@ -33,24 +33,25 @@ def near_duplicate_groups(documents: DataFrame, scheme: MinHashScheme | None = N
     scheme = scheme or MinHashScheme()
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").cast("binary"))
     sketches = materialize(spread(texts).mapInArrow(scheme.sketch, _SKETCH))
-    sets = materialize(
+    sets, distinct = materialize_measured(
         sketches.where("n_shingles > 0 and doc_id is not null")
         .groupBy("fingerprint", "n_shingles", "signature")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    followers, n_rows = _followers(sets, scheme)
+    followers, n_rows = _followers(sets, distinct["rows"], scheme)
     signatures = sets.select("doc_id", "signature")
 
     sizes = followers.groupBy("leader").agg(F.count("*").alias("n_led"), _block_count(F.lit(True)).alias("n_blocks"))
-    leaders = join_side(sizes)
+    leaders = join_side(in_few_files(sizes, n_rows))
     around = bounded_side(_tiles_around_leaders(followers, leaders), 2 * n_rows)
-    links = _confirm(signatures.join(around, "doc_id"), texts, scheme)
+    links = _confirm(signatures.join(around, "doc_id"), n_rows, texts, scheme)
 
     unsettled, size = materialize_measured(_unsettled(followers, leaders, links, n_rows), most=F.max("n_followers"))
     if size["rows"]:
         if size["most"] > BLOCK_DOCUMENTS:
-            unsettled = _without_loners(unsettled, texts, scheme)
-        links = links.union(_confirm(_tiles_among_followers(unsettled, signatures, size["rows"]), texts, scheme))
+            unsettled = materialize(_without_loners(unsettled, size["rows"], texts, scheme))
+        among = _tiles_among_followers(unsettled, signatures, size["rows"])
+        links = links.union(_confirm(among, size["rows"], texts, scheme))
 
     grouped = (
         sets.join(bounded_side(smallest_reachable(links), 2 * n_rows), "doc_id", "left")
@@ -69,7 +70,7 @@ def drop_near_duplicates(documents: DataFrame, scheme: MinHashScheme | None = No
     return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
 
 
-def _followers(sets: DataFrame, scheme: MinHashScheme) -> tuple[DataFrame, int]:
+def _followers(sets: DataFrame, n_sets: int, scheme: MinHashScheme) -> tuple[DataFrame, int]:
     """Each document with the leaders of its buckets, and the number of these rows.
 
     The member whose buckets are fullest leads a bucket.
@@ -79,12 +80,18 @@ def _followers(sets: DataFrame, scheme: MinHashScheme) -> tuple[DataFrame, int]:
     entries = bands.selectExpr(
         "doc_id", "n_shingles", f"xxhash64(band, substring(signature, band * {width} + 1, {width})) as bucket"
     )
-    shared = join_side(entries.groupBy("bucket").count().where("count > 1"))
+    shared, size = materialize_measured(
+        in_few_files(entries.groupBy("bucket").count().where("count > 1"), n_sets),
+        members=F.coalesce(F.sum("count"), F.lit(0)),
+    )
+    n_buckets, n_members = size["rows"], size["members"]
     company = F.sum(F.col("count") - 1).over(Window.partitionBy("doc_id"))
-    members, size = materialize_measured(entries.join(shared, "bucket").withColumn("company", company))
+    members = entries.join(bounded_side(shared, n_buckets), "bucket").withColumn("company", company)
+    members = materialize(in_few_files(members, n_members))
     leaders = members.groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "doc_id"))["doc_id"].alias("leader"))
-    led = members.join(bounded_side(leaders, size["rows"] // 2), "bucket").where("doc_id != leader")
-    followers, size = materialize_measured(led.select("leader", "doc_id", "n_shingles").distinct())
+    led = members.join(bounded_side(leaders, n_buckets), "bucket").where("doc_id != leader")
+    followers = led.select("leader", "doc_id", "n_shingles").distinct()
+    followers, size = materialize_measured(in_few_files(followers, n_members))
     return followers, size["rows"]
 
 
@@ -95,7 +102,8 @@ def _unsettled(followers: DataFrame, leaders: DataFrame, links: DataFrame, n_row
     those that are known to be connected with the row's leader.
     """
     greatest = F.max(F.struct("n_led", "leader"))["leader"].alias("anchor")
-    anchors = join_side(links.toDF("leader", "doc_id").join(leaders, "leader").groupBy("doc_id").agg(greatest))
+    linked = links.toDF("leader", "doc_id").join(leaders, "leader")
+    anchors = join_side(in_few_files(linked.groupBy("doc_id").agg(greatest), n_rows))
     labelled = (
         followers.join(anchors, "doc_id", "left")
         .join(anchors.toDF("leader", "core"), "leader", "left")
@@ -112,7 +120,7 @@ def _unsettled(followers: DataFrame, leaders: DataFrame, links: DataFrame, n_row
     )
 
 
-def _without_loners(unsettled: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+def _without_loners(unsettled: DataFrame, n_rows: int, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """Leave out the members of crowds that have too many shingles of their own to be linked with another member.
 
     This bound is exact, and it disperses the crowds that only share a passage without comparing any two of them.
@@ -126,7 +134,7 @@ def _without_loners(unsettled: DataFrame, texts: DataFrame, scheme: MinHashSchem
                 yield pa.record_batch({"doc_id": rows["doc_id"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
     is_crowded = F.col("n_followers") > BLOCK_DOCUMENTS
-    crowd = join_side(unsettled.where(is_crowded).select("doc_id", "n_shingles").distinct())
+    crowd = bounded_side(unsettled.where(is_crowded).select("doc_id", "n_shingles"), n_rows)
     loners = (
         texts.join(crowd, "doc_id", "left_semi")
         .mapInArrow(shingle_rows, "doc_id bigint, shingles array<bigint>")
@@ -140,7 +148,7 @@ def _without_loners(unsettled: DataFrame, texts: DataFrame, scheme: MinHashSchem
         .where(f"100 * (n_shingles - n_own) < {scheme.min_percent} * n_shingles")
         .selectExpr("doc_id as loner")
     )
-    return unsettled.join(join_side(loners), is_crowded & (F.col("doc_id") == F.col("loner")), "left_anti")
+    return unsettled.join(bounded_side(loners, n_rows), is_crowded & (F.col("doc_id") == F.col("loner")), "left_anti")
 
 
 def _tiles_around_leaders(followers: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -178,11 +186,12 @@ def _block_count(is_counted: Column) -> Column:
     return F.ceil(F.sum(F.when(is_counted, share).otherwise(0)))
 
 
-def _confirm(signed: DataFrame, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+def _confirm(signed: DataFrame, n_rows: int, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """The links within the tiles. Only the documents that pass the signature check have their texts fetched."""
     min_agreement = scheme.min_agreement
     plausible = signed.groupBy(_TILE).applyInArrow(
         lambda tile: plausible_members(tile, min_agreement), signed.drop("signature").schema.toNullable()
     )
-    tiles = texts.join(join_side(plausible), "doc_id").groupBy(_TILE)
-    return materialize(tiles.applyInArrow(lambda tile: confirmed_links(tile, scheme), "a bigint, b bigint"))
+    tiles = texts.join(join_side(in_few_files(plausible, n_rows)), "doc_id").groupBy(_TILE)
+    links = tiles.applyInArrow(lambda tile: confirmed_links(tile, scheme), "a bigint, b bigint")
+    return materialize(in_few_files(links, n_rows))
