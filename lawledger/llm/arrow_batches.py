@@ -1,0 +1,16 @@
+"""Keeping the batches of text that Spark hands to Python small."""
+
+from pyspark.sql import DataFrame
+
+_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 * 2**20
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Return the rows after lowering their session's Arrow batch size, unless the session has chosen one.
+
+    An executor holds several copies of each task's batch outside its heap, and Spark's default is 64 MB.
+    """
+    if rows.sparkSession.conf.get(_SETTING, None) is None:
+        rows.sparkSession.conf.set(_SETTING, BATCH_BYTES)
+    return rows

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lawledger.functions.expressions import constant
+from lawledger.llm.arrow_batches import in_small_batches
 from lawledger.llm.frames import spread
 from lawledger.operators.frames import compute_once
 
@@ -107,14 +108,14 @@ def fit_language_model(
 
 def identify_languages(documents: DataFrame, model: LanguageModel, min_margin: float = 0.02) -> DataFrame:
     """doc_id, lang_pred, score and rejected for every row; see `LanguageModel.identify`."""
-    texts = spread(documents.select("doc_id", "text"))
+    texts = in_small_batches(spread(documents.select("doc_id", "text")))
     verdicts = texts.select("doc_id", model.identify(F.col("text"), min_margin).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")
 
 
 def drop_unidentified(documents: DataFrame, model: LanguageModel, min_margin: float = 0.02) -> DataFrame:
     """The rows that the model does not reject, with all their columns unchanged."""
-    rows = spread(documents).select(F.struct("*").alias("row"))
+    rows = in_small_batches(spread(documents)).select(F.struct("*").alias("row"))
     judged = compute_once(rows, rejected=model.identify(F.col("row.text"), min_margin)["rejected"])
     return judged.where("not rejected").select("row.*")
 

@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lawledger.llm.arrow_batches import in_small_batches
 from lawledger.llm.frames import bounded_batches, spread, texts_of
 from lawledger.llm.tokens import TextTokenizer
 
@@ -75,7 +76,7 @@ def pack_documents(
 
     # The order makes a task's result depend only on which rows it holds, not on how a shuffle delivered them.
     rows = spread(texts_of(documents)).sortWithinPartitions("doc_id", "text")
-    return rows.mapInArrow(pack, from_arrow_schema(_PIECES))
+    return in_small_batches(rows).mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def fill_sequences(documents: Iterable[Piece], capacity: int, max_slack: int, pool_size: int) -> Iterator[list[Piece]]:
