@@ -6,5 +6,5 @@ from importlib.resources import files
 
 def duckdb_statement(query: Callable) -> str | None:
     """The statement kept as sql/NAME.sql beside a query's module, or None. It reads tables by their names."""
-    statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    statement = files(query.__module__) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
