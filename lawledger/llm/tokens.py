@@ -1,6 +1,6 @@
 """The ids that a `tokenizers` definition gives, as NumPy arrays inside tasks.
 
-A plain byte-level BPE is run by tiktoken, which is about five times as fast, once its merges are shown to give
+A plain byte-level BPE is run by tiktoken, which is several times as fast, once its merges are shown to give
 the same ids there. Any other definition, and any text that the two could read differently, goes to `tokenizers`.
 """
 
@@ -10,16 +10,19 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-# How the byte-level pre-tokenizer cuts a text into words.
-_BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Much longer runs of white space overflow the stack of tiktoken's pattern matcher.
-_LONGEST_BLANK = 50_000
+# How the byte-level pre-tokenizer cuts a text into words, but for one rule: a run of white space leaves its last
+# character to what follows. As a lookahead, that rule would halve tiktoken's speed, so texts are cut there beforehand.
+_BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+# Unicode's white space. Python's own class has four control characters more.
+_BLANKS = r"\t-\r \x85\xa0  -     　"
+_END_OF_BLANK_RUN = re.compile(f"[{_BLANKS}](?=[{_BLANKS}][^{_BLANKS}])")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -61,16 +64,13 @@ class TextTokenizer:
         fast = self.ranks and tiktoken.Encoding(
             "byte-level", pat_str=_BYTE_LEVEL_WORDS, mergeable_ranks=self.ranks, special_tokens={}
         )
-        long_blank = re.compile(rf"(?<!\s)\s{{{_LONGEST_BLANK}}}")
 
         def encode(text: str) -> np.ndarray:
-            if (
-                not fast
-                or any(token in text for token in self.added_tokens)
-                or (len(text) >= _LONGEST_BLANK and long_blank.search(text))
-            ):
+            if not fast or any(token in text for token in self.added_tokens):
                 return np.array(general().encode(text, add_special_tokens=False).ids, np.uint32)
-            return fast.encode_to_numpy(text, disallowed_special=())
+            cuts = [0, *(match.end() for match in _END_OF_BLANK_RUN.finditer(text)), len(text)]
+            parts = (text[start:stop] for start, stop in pairwise(cuts))
+            return np.concatenate([fast.encode_to_numpy(part, disallowed_special=()) for part in parts])
 
         return encode
 

@@ -85,6 +85,14 @@ def test_the_fast_encoder_agrees_with_the_library_across_unicode(tokenizer, libr
     assert encode(text).tolist() == library_tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_the_fast_encoder_agrees_with_the_library_on_runs_of_white_space(tokenizer, library_tokenizer):
+    encode = tokenizer.encoder()
+    texts = ["".join(letters) for letters in product(" \n\xa0\x1ca'", repeat=5)]
+    texts += [f"a{chr(point) * 3}b {chr(point)} c{chr(point) * 2}" for point in range(0x3001) if chr(point).isspace()]
+    expected = library_tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [encode(text).tolist() for text in texts] == [encoding.ids for encoding in expected]
+
+
 def test_other_definitions_are_left_to_the_library():
     file = tokenizer_file("word_bpe_49k.json")
     other, text = TextTokenizer.load(file), "Some  Mixed text"
