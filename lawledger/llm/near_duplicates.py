@@ -21,6 +21,7 @@ BLOCK_DOCUMENTS = 512
 BLOCK_SHINGLES = 2**18
 _SKETCH = "doc_id bigint, n_shingles bigint, fingerprint binary, signature binary"
 _TILE = ["leader", "left", "right"]
+_LINKABLE = "n_shingles > 0 and doc_id is not null"
 
 
 @frees_scratch
@@ -28,13 +29,13 @@ def near_duplicate_groups(documents: DataFrame, scheme: MinHashScheme | None = N
     """doc_id, n_shingles, component_id (the smallest doc_id reachable over links) and kept for every row.
 
     A text that is null or has no word has an empty set and is linked with nothing; so is a row without doc_id,
-    which is kept. Rows that repeat a doc_id are one document and are all returned.
+    which is kept. Rows that repeat a doc_id are one document, with the links of all their texts, and are all returned.
     """
     scheme = scheme or MinHashScheme()
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").cast("binary"))
     sketches = materialize(spread(texts).mapInArrow(scheme.sketch, _SKETCH))
     sets, distinct = materialize_measured(
-        sketches.where("n_shingles > 0 and doc_id is not null")
+        sketches.where(_LINKABLE)
         .groupBy("fingerprint", "n_shingles", "signature")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
@@ -53,8 +54,13 @@ def near_duplicate_groups(documents: DataFrame, scheme: MinHashScheme | None = N
         among = _tiles_among_followers(unsettled, signatures, size["rows"])
         links = links.union(_confirm(among, size["rows"], texts, scheme))
 
+    reused, n_reusing = _reused_ids(sketches, distinct["rows"])
+    if n_reusing:
+        theirs = sketches.join(bounded_side(reused, n_reusing), "doc_id").select("fingerprint", "doc_id").distinct()
+        links = links.union(theirs.join(sets.selectExpr("fingerprint", "doc_id as b"), "fingerprint")["doc_id", "b"])
+
     grouped = (
-        sets.join(bounded_side(smallest_reachable(links), 2 * n_rows), "doc_id", "left")
+        sets.join(bounded_side(smallest_reachable(links), 2 * (n_rows + n_reusing)), "doc_id", "left")
         .where("copies > 1 or component_id is not null")
         .selectExpr("fingerprint", "coalesce(component_id, doc_id) as smallest")
     )
@@ -65,9 +71,35 @@ def near_duplicate_groups(documents: DataFrame, scheme: MinHashScheme | None = N
 
 
 def drop_near_duplicates(documents: DataFrame, scheme: MinHashScheme | None = None) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group, with all its columns unchanged."""
-    dropped = join_side(near_duplicate_groups(documents, scheme).where("not kept").select("doc_id"))
-    return documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
+    """Keep one row of each group, that with the smallest doc_id, with all its columns unchanged.
+
+    Among several rows with that doc_id, one with words stays, chosen by its content alone. Rows without doc_id and
+    documents without words are in no group and all stay.
+    """
+    groups = near_duplicate_groups(documents, scheme)
+    affected = groups.where(_LINKABLE).groupBy("doc_id", "kept").count().where("not kept or count > 1")
+    affected, size = materialize_measured(in_few_files(affected, groups.count()), repeated=F.count_if("kept"))
+    rows = documents.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    staying = rows.join(bounded_side(affected.select("doc_id"), size["rows"]), "doc_id", "left_anti")
+    if size["repeated"]:
+        repeats = rows.join(bounded_side(affected.where("kept").select("doc_id"), size["repeated"]), "doc_id")
+        has_words = F.col("row.text").cast("string").rlike(r"\S")
+        choice = F.max_by("row", F.struct(has_words, F.xxhash64(F.to_json("row"))))
+        staying = staying.union(repeats.groupBy("doc_id").agg(choice))
+    return staying.select("row.*")
+
+
+def _reused_ids(sketches: DataFrame, n_sets: int) -> tuple[DataFrame, int]:
+    """The doc_ids that stand for more than one set, and the number of their rows."""
+    mark = F.xxhash64("fingerprint")
+    reused = (
+        sketches.where(_LINKABLE)
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("n_rows"), (F.min(mark) < F.max(mark)).alias("is_reused"))
+        .where("is_reused")
+    )
+    reused, size = materialize_measured(in_few_files(reused, n_sets), reusing=F.coalesce(F.sum("n_rows"), F.lit(0)))
+    return reused.select("doc_id"), size["reusing"]
 
 
 def _followers(sets: DataFrame, n_sets: int, scheme: MinHashScheme) -> tuple[DataFrame, int]:

@@ -82,6 +82,22 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert sorted(kept.collect()) == sorted(row for row in rows.collect() if row.doc_id != 3)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_repeated_rows_and_reused_ids_leave_one_row_per_group(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    in_no_group = [(None, "a b"), (None, "a b"), (9, " "), (9, " ")]
+    rows = documents(spark, [(1, "a b"), (1, "a b"), (2, "a b"), (3, None), (3, "c"), (3, "c"), (3, ""), *in_no_group])
+    kept = drop_near_duplicates(rows.selectExpr("*", "map('k', 1) as extra"))
+    assert kept.columns == [*rows.columns, "extra"]
+    assert Counter(row[:2] for row in kept.collect()) == Counter([(1, "a b"), (3, "c"), *in_no_group])
+
+
+def test_an_id_with_two_texts_joins_the_groups_of_both(spark):
+    rows = documents(spark, [(1, "a b"), (5, "a b"), (5, "c d"), (7, "c d"), (8, "e")])
+    found = near_duplicate_groups(rows).select("doc_id", "component_id", "kept")
+    assert sorted(found.collect()) == [(1, 1, True), (5, 1, False), (5, 1, False), (7, 1, False), (8, 8, True)]
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
