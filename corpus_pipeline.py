@@ -7,7 +7,7 @@ All but the last return the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawledger.llm.frames import read_table
+from lawledger.llm.frames import frees_scratch, read_table
 from lawledger.llm.language import drop_unidentified, fit_language_model
 from lawledger.llm.line_duplicates import drop_duplicate_lines
 from lawledger.llm.near_duplicates import drop_near_duplicates
@@ -56,8 +56,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each one's result is written to the scratch space and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    """Apply the stages to the table `documents`. Each one's result is written to the scratch space and read again.
+
+    Only the last result stays there; the four copies of the corpus before it are freed.
+    """
+    return _through_stages(read_table(spark, sf_dir, "documents"), sf_dir)
+
+
+@frees_scratch
+def _through_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    spark = docs.sparkSession
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)

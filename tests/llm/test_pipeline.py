@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
@@ -8,11 +11,20 @@ from tests.llm.test_packing import gapless_totals
 
 
 def test_each_stage_works_on_what_the_one_before_kept(spark, archive, monkeypatch, library_tokenizer):
-    results = []
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda rows: results.append(materialize(rows)) or results[-1])
+    results, files = [], []
+
+    def recorded(rows):
+        written = materialize(rows)
+        assert written.dtypes == spark.read.parquet(f"{archive}/documents.parquet").dtypes
+        results.append({row.doc_id: row for row in written.collect()})
+        files.extend(Path(urlparse(uri).path) for uri in written.inputFiles())
+        assert files[-1].exists()
+        return written
+
+    monkeypatch.setattr(corpus_pipeline, "materialize", recorded)
     pieces = corpus_pipeline.run(spark, archive).collect()
-    assert all(result.dtypes == spark.read.parquet(f"{archive}/documents.parquet").dtypes for result in results[:-1])
-    known, good, cleaned, unique = ({row.doc_id: row for row in result.collect()} for result in results[:-1])
+    assert not any(file.exists() for file in files)
+    known, good, cleaned, unique = results
     assert known.keys() > good.keys() > cleaned.keys() >= unique.keys()
 
     marks = stored(archive, "labels", "doc_id", "quality")
