@@ -64,8 +64,10 @@ def with_similar_predecessor(lines: DataFrame, fetch: Callable[[DataFrame], Data
     texts = texts.drop("parities")
     if size > CROWDED_SEGMENTS:
         is_crowded = F.col("n_segments") > CROWDED_SEGMENTS
-        cells, size = _shared(_by_letter_counts(entries.where(is_crowded), texts, max_edits))
+        cells, _ = _shared(_by_letter_counts(entries.where(is_crowded), texts, max_edits))
         entries = entries.where(~is_crowded).unionByName(cells)
+        # A bucket that was left whole may well be larger than every cell.
+        size = entries.agg(F.max("n_segments")).first()[0] or 0
 
     # A segment's turn lies below its bucket's size. Overlapping buckets start with the same lines.
     turn = F.shiftright(F.shiftrightunsigned(F.xxhash64("place"), 40) * F.col("n_segments"), 24)

@@ -78,6 +78,21 @@ def test_crowds_and_class_borders_lose_no_match_and_run_no_python(spark, monkeyp
     assert written and not any(map(runs_python, [*written, result]))
 
 
+def test_splitting_a_crowded_bucket_loses_no_match_in_a_smaller_one(spark, monkeypatch):
+    monkeypatch.setattr(similar_lines, "BATCH_SEGMENTS", 8)
+    monkeypatch.setattr(similar_lines, "CROWDED_SEGMENTS", 100)
+    rng = random.Random(4)
+    # Made-up lines of three 16-letter segments. A pair differs in the last two, so it meets in one bucket only.
+    crowd = ["a crowded start " + "".join(words(rng, 16))[:32] for _ in range(150)]
+    originals = ["a quieter start " + "".join(words(rng, 16))[:32] for _ in range(30)]
+    copies = [f"{line[:24]}#{line[25:40]}#{line[41:]}" for line in originals]
+    rows = list(enumerate(crowd + originals + copies))
+
+    found = sorted(deduplicate_lines(documents(spark, rows)).collect())
+    assert sum(row.n_similar for row in found) == len(copies)
+    assert found == by_brute_force(rows, 2, 24)
+
+
 def test_documents_that_lose_every_line_go_and_the_rest_keep_their_columns(spark):
     notice = "Subscribe to our newsletter today"
     texts = [(None, f"{notice}!\nfirst"), (1, f"{notice}.\n\nfirst"), (2, "Yes\nYet\nYes")]
