@@ -1,23 +1,25 @@
 """Chat formatting with perspective rotation: every participant of a dialogue takes a turn as the assistant.
 
-The others appear as named users, and only the assistant's words are trained on. Messages are shuffled once and
-rendered with column expressions; Python only tokenizes.
+The others appear as named users, and only the assistant's words are trained on. Messages are shuffled once, unless
+their conversation is long enough to need ranking, and rendered with column expressions; Python only tokenizes.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lawledger.functions.expressions import let, offsets, record
-from lawledger.llm.frames import join_side, offsets_of
+from lawledger.llm.frames import bounded_side, join_side, offsets_of
 from lawledger.llm.tokens import TextTokenizer
+from lawledger.sources.scratch import materialize, materialize_measured
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
 _PART = ["conv_id", "first_turn", "slice"]
+_ORDER = ["turn", "tiebreak", "speaker", "text"]
 
 
 def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part: int = 512) -> DataFrame:
@@ -29,29 +31,26 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part:
     as 0, and the rows without conv_id are one conversation. Rows that agree in everything count once; others with
     the same turn all stay, in an order fixed by their content.
 
-    Nothing is cut off, but no row may grow without bound: a conversation continues in a new part, rotated among
-    those who speak in it, at every multiple of `turns_per_part`. Where repeated turn numbers crowd a part, each of
-    its turns is dealt to slices. Parts follow each other by first_turn and slice.
+    Nothing is cut off: after every `turns_per_part` messages of its participants, whatever their turn numbers, a
+    conversation continues in a new part, rotated among those who speak in it. System messages do not count.
+    `slice` numbers the parts from 0, and
+    first_turn is the turn at which a participant first speaks in one, rounded down to a multiple of `turns_per_part`.
     """
     name = F.regexp_replace(F.trim(F.col(speaker).cast("string")), r"(?U)[\s<|>]+", "_")
     messages = turns.select(
-        "conv_id",
+        F.struct("conv_id").alias("conversation"),
         F.coalesce(F.col("turn").cast("bigint"), F.lit(0)).alias("turn"),
         F.coalesce(F.nullif(F.make_valid_utf8(name), F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text"),
-    ).withColumns(
-        {
-            "tiebreak": F.shiftrightunsigned(F.xxhash64("speaker", "text"), 32),
-            "stretch": F.expr(f"struct(conv_id, turn - pmod(turn, {turns_per_part}) as first_turn)"),
-        }
-    )
-    sizes = messages.groupBy("stretch").agg(F.expr(f"count(*) div {turns_per_part} as n_slices"))
+    ).withColumn("tiebreak", F.shiftrightunsigned(F.xxhash64("speaker", "text"), 32))
+    opening = F.min(F.when(F.col("speaker") != SYSTEM, F.col("turn")))
     parts = (
-        messages.join(join_side(sizes.where("n_slices > 2")), "stretch", "left")
-        .withColumn("first_turn", F.expr("if(n_slices is null, stretch.first_turn, turn)"))
-        .withColumn("slice", F.expr("coalesce(shiftright(tiebreak * n_slices, 32), 0)"))
-        .groupBy(_PART)
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "tiebreak", "speaker", "text"))).alias("said"))
+        _in_slices(messages, turns_per_part)
+        .groupBy(F.col("conversation.conv_id").alias("conv_id"), "slice")
+        .agg(
+            (opening - F.pmod(opening, F.lit(turns_per_part))).alias("first_turn"),
+            F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("said"),
+        )
     )
 
     def from_assistant_side(said: Column) -> Column:
@@ -100,6 +99,43 @@ def render_dialogues(dialogues: DataFrame, tokenizer: TextTokenizer | None = Non
     return rendered.drop("frames", "tokens")
 
 
+def _in_slices(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each message with the `slice` of every part that shows it. Only those that may not fit in one are ranked."""
+    sizes = messages.groupBy("conversation").count()
+    long, size = materialize_measured(sizes.where(F.col("count") > turns_per_part).select("conversation"))
+    unranked = messages.withColumn("slice", F.lit(0).cast("bigint"))
+    if not size["rows"]:
+        return unranked
+    long = bounded_side(long, size["rows"])
+    ranked = _cut_by_rank(messages.join(long, "conversation", "left_semi").distinct(), turns_per_part)
+    return unranked.join(long, "conversation", "left_anti").unionByName(ranked)
+
+
+def _cut_by_rank(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each message's `slice`. A system message stays with the one before it.
+
+    Ranks are counted within sorted runs and shifted by the earlier runs' sizes, so many tasks share a conversation.
+    """
+    ordered = messages.repartitionByRange("conversation", "turn", "tiebreak")
+    runs = materialize(ordered.withColumn("run", F.spark_partition_id()))
+    n_spoken, whole = F.count_if(F.col("speaker") != SYSTEM), Window.partitionBy("conversation")
+    sizes = runs.groupBy("conversation", "run").agg(n_spoken.alias("n_spoken"))
+    starts = sizes.select(
+        "conversation",
+        "run",
+        (F.sum("n_spoken").over(whole.orderBy("run")) - F.col("n_spoken")).alias("n_before"),
+    )
+    so_far = Window.partitionBy("conversation", "run").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        runs.join(join_side(starts), ["conversation", "run"])
+        .withColumn("rank", F.col("n_before") + n_spoken.over(so_far))
+        .selectExpr(
+            *messages.columns,
+            f"greatest(rank - 1, 0) div {turns_per_part} as slice",
+        )
+    )
+
+
 def _tokenized(frames: Column, tokenizer: TextTokenizer) -> Column:
     """Headers and contents are tokenized apart, so that no token straddles the edge of the mask."""
 

@@ -77,3 +77,18 @@ def test_huge_conversations_continue_in_parts_and_lose_nothing(spark):
     assert max(len(part.messages) for part in parts) <= 3 * 16
     assert said[1] == list(range(-5, 200))
     assert sorted(said[2][:150]) + sorted(said[2][150:]) == list(range(300))
+
+
+def test_a_conversation_repeated_thousands_of_times_gives_the_rows_of_one_copy(spark):
+    rows = [(1, 0, "system", "Be brief."), *((1, i, "ab"[i % 2], str(i)) for i in range(1, 8))]
+    once = sorted(rotate_perspectives(turns(spark, rows)).collect())
+    assert [len(row.messages) for row in once] == [8, 8]
+    assert sorted(rotate_perspectives(turns(spark, rows * 3000)).collect()) == once
+
+
+def test_crowded_turns_are_cut_into_consecutive_runs(spark):
+    rows = turns(spark, [(1, i // 5, "ab"[i // 5 % 2], str(i)) for i in range(70)])
+    (whole,) = rotate_perspectives(rows).where("assistant = 'a'").collect()
+    parts = sorted(rotate_perspectives(rows, turns_per_part=16).where("assistant = 'a'").collect())
+    assert [len(part.messages) for part in parts] == [16, 16, 16, 16, 6]
+    assert [message for part in parts for message in part.messages] == whole.messages
