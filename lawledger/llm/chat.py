@@ -32,8 +32,8 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part:
     the same turn all stay, in an order fixed by their content.
 
     Nothing is cut off: after every `turns_per_part` messages of its participants, whatever their turn numbers, a
-    conversation continues in a new part, rotated among those who speak in it. System messages do not count.
-    `slice` numbers the parts from 0, and
+    conversation continues in a new part, rotated among those who speak in it. System messages do not count, and a
+    part opens with all those said before it, a repeated text only once. `slice` numbers the parts from 0, and
     first_turn is the turn at which a participant first speaks in one, rounded down to a multiple of `turns_per_part`.
     """
     name = F.regexp_replace(F.trim(F.col(speaker).cast("string")), r"(?U)[\s<|>]+", "_")
@@ -108,11 +108,12 @@ def _in_slices(messages: DataFrame, turns_per_part: int) -> DataFrame:
         return unranked
     long = bounded_side(long, size["rows"])
     ranked = _cut_by_rank(messages.join(long, "conversation", "left_semi").distinct(), turns_per_part)
-    return unranked.join(long, "conversation", "left_anti").unionByName(ranked)
+    shown = ranked.unionByName(_carried_instructions(ranked)).drop("last_slice")
+    return unranked.join(long, "conversation", "left_anti").unionByName(shown)
 
 
 def _cut_by_rank(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add each message's `slice`. A system message stays with the one before it.
+    """Add each message's `slice` and its conversation's `last_slice`. A system message stays with the one before it.
 
     Ranks are counted within sorted runs and shifted by the earlier runs' sizes, so many tasks share a conversation.
     """
@@ -124,6 +125,7 @@ def _cut_by_rank(messages: DataFrame, turns_per_part: int) -> DataFrame:
         "conversation",
         "run",
         (F.sum("n_spoken").over(whole.orderBy("run")) - F.col("n_spoken")).alias("n_before"),
+        F.sum("n_spoken").over(whole).alias("n_total"),
     )
     so_far = Window.partitionBy("conversation", "run").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -132,10 +134,25 @@ def _cut_by_rank(messages: DataFrame, turns_per_part: int) -> DataFrame:
         .selectExpr(
             *messages.columns,
             f"greatest(rank - 1, 0) div {turns_per_part} as slice",
+            f"greatest(n_total - 1, 0) div {turns_per_part} as last_slice",
         )
     )
 
 
+def _carried_instructions(ranked: DataFrame) -> DataFrame:
+    """A copy of each system message for every later slice, up to the one in which its text is said again."""
+    said_again = F.lead("slice").over(Window.partitionBy("conversation", "text").orderBy("slice"))
+    return (
+        ranked.where(F.col("speaker") == SYSTEM)
+        .groupBy(ranked.drop("turn").columns)
+        .agg(F.max("turn").alias("turn"))
+        .withColumn("reach", F.coalesce(said_again, "last_slice"))
+        .where("slice < reach")
+        .withColumn("slice", F.explode(F.sequence(F.col("slice") + 1, "reach")))
+        .drop("reach")
+    )
+
+
 def _tokenized(frames: Column, tokenizer: TextTokenizer) -> Column:
     """Headers and contents are tokenized apart, so that no token straddles the edge of the mask."""
 

@@ -92,3 +92,29 @@ def test_crowded_turns_are_cut_into_consecutive_runs(spark):
     parts = sorted(rotate_perspectives(rows, turns_per_part=16).where("assistant = 'a'").collect())
     assert [len(part.messages) for part in parts] == [16, 16, 16, 16, 6]
     assert [message for part in parts for message in part.messages] == whole.messages
+
+
+def test_sparse_turn_numbers_do_not_split_a_short_conversation(spark):
+    rows = [(1, 0, "system", "Be brief."), (1, 10**12, "a", "Hi"), (1, 10**12 + 9000, "b", "Yo")]
+    found = rotate_perspectives(turns(spark, rows)).collect()
+    assert [[message.content for message in row.messages] for row in found] == [["Be brief.", "Hi", "Yo"]] * 2
+
+
+def test_every_part_opens_with_the_system_messages_said_before_it(spark):
+    # Capitals are system messages.
+    scripts = {None: "AabBcdefAghijkC", 1: "ABCDEabcdF", 2: "Aabc", 3: "ABCDE", 4: "Gab", 5: "abcH"}
+    rows = [
+        (conv_id, 1000 * i, "system" if text.isupper() else "a", text)
+        for conv_id, script in scripts.items()
+        for i, text in enumerate(script)
+    ]
+    found = defaultdict(list)
+    for part in rotate_perspectives(turns(spark, rows), turns_per_part=3).orderBy("first_turn", "slice").collect():
+        found[part.conv_id].append("".join(message.content for message in part.messages))
+    assert found == {
+        None: ["AabBc", "ABdefA", "BAghi", "BAjkC"],
+        1: ["ABCDEabc", "ABCDEdF"],
+        2: ["Aabc"],
+        4: ["Gab"],
+        5: ["abcH"],
+    }
