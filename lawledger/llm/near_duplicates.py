@@ -47,16 +47,17 @@ def near_duplicate_groups(documents: DataFrame, scheme: MinHashScheme | None = N
     around = bounded_side(_tiles_around_leaders(followers, leaders), 2 * n_rows)
     links = _confirm(signatures.join(around, "doc_id"), n_rows, texts, scheme)
 
+    reused, n_reusing = _reused_ids(sketches, distinct["rows"])
+    reused = bounded_side(reused, n_reusing)
     unsettled, size = materialize_measured(_unsettled(followers, leaders, links, n_rows), most=F.max("n_followers"))
     if size["rows"]:
         if size["most"] > BLOCK_DOCUMENTS:
-            unsettled = materialize(_without_loners(unsettled, size["rows"], texts, scheme))
+            unsettled = materialize(_without_loners(unsettled, size["rows"], texts, reused, scheme))
         among = _tiles_among_followers(unsettled, signatures, size["rows"])
         links = links.union(_confirm(among, size["rows"], texts, scheme))
 
-    reused, n_reusing = _reused_ids(sketches, distinct["rows"])
     if n_reusing:
-        theirs = sketches.join(bounded_side(reused, n_reusing), "doc_id").select("fingerprint", "doc_id").distinct()
+        theirs = sketches.join(reused, "doc_id").select("fingerprint", "doc_id").distinct()
         links = links.union(theirs.join(sets.selectExpr("fingerprint", "doc_id as b"), "fingerprint")["doc_id", "b"])
 
     grouped = (
@@ -152,10 +153,13 @@ def _unsettled(followers: DataFrame, leaders: DataFrame, links: DataFrame, n_row
     )
 
 
-def _without_loners(unsettled: DataFrame, n_rows: int, texts: DataFrame, scheme: MinHashScheme) -> DataFrame:
+def _without_loners(
+    unsettled: DataFrame, n_rows: int, texts: DataFrame, reused: DataFrame, scheme: MinHashScheme
+) -> DataFrame:
     """Leave out the members of crowds that have too many shingles of their own to be linked with another member.
 
     This bound is exact, and it disperses the crowds that only share a passage without comparing any two of them.
+    It holds for a single set, so the `reused` doc_ids, which stand for several, always stay.
     """
 
     def shingle_rows(batches):
@@ -176,6 +180,7 @@ def _without_loners(unsettled: DataFrame, n_rows: int, texts: DataFrame, scheme:
         .where("doc_id = last")
         .groupBy("doc_id")
         .agg(F.count("*").alias("n_own"))
+        .join(reused, "doc_id", "left_anti")
         .join(crowd, "doc_id")
         .where(f"100 * (n_shingles - n_own) < {scheme.min_percent} * n_shingles")
         .selectExpr("doc_id as loner")

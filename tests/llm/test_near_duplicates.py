@@ -98,6 +98,20 @@ def test_an_id_with_two_texts_joins_the_groups_of_both(spark):
     assert sorted(found.collect()) == [(1, 1, True), (5, 1, False), (5, 1, False), (7, 1, False), (8, 8, True)]
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10**6])
+def test_an_unrelated_second_text_hides_no_link_within_a_crowd(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 16)
+    rng = random.Random(3)
+    # Made-up texts with 100 shingles in common. Only the pair, with 12 more each instead of 14, reaches 80%.
+    passage = words(rng, 104)
+    crowd = [(i, " ".join(passage + words(rng, 14))) for i in range(100)]
+    pair = [(i, " ".join(passage + words(rng, 12))) for i in (100, 101)]
+
+    found = near_duplicate_groups(documents(spark, [*crowd, *pair, (101, " ".join(words(rng, 60)))])).collect()
+    assert [(row.doc_id, row.component_id) for row in found if not row.kept] == [(101, 100)] * 2
+
+
 def test_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
 
