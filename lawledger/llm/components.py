@@ -11,14 +11,15 @@ from lawledger.llm.frames import bounded_side, in_few_files
 from lawledger.sources.scratch import materialize_measured
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, n_links: int | None = None) -> DataFrame:
     """doc_id and component_id, the smallest id reachable over `links`, for every linked id but those smallest.
 
-    `links` has two id columns in any order. Loops, repeats and links with a null end are ignored.
+    `links` has two id columns in any order. Loops, repeats and links with a null end are ignored. They are counted
+    first, unless the caller knows `n_links`.
     """
     ends = links.toDF("a", "b").where("a != b")
     edges = ends.selectExpr("greatest(a, b) as node", "least(a, b) as parent")
-    n_edges = n_moved = edges.count()
+    n_edges = n_moved = edges.count() if n_links is None else n_links
     while n_moved:
         starred = _small_star(_large_star(edges, n_edges), n_edges)
         edges, state = materialize_measured(in_few_files(starred, n_edges), moved=F.count_if("moved"))

@@ -14,8 +14,9 @@ from lawledger.sources.scratch import materialize_measured, new_folder, scratch_
 
 # Spark gives a scan task at least this much of a file, however many cores are idle.
 _SMALLEST_SPLIT = 4 * 2**20
-# The most rows of a few numbers each that are sent to every executor.
+# The most rows of a few numbers each that are sent to every executor, and about how many bytes such a row takes.
 BROADCAST_ROWS = 1_000_000
+_ROW_BYTES = 32
 _ROWS_PER_FILE = 250_000
 
 
@@ -49,10 +50,11 @@ def in_few_files(rows: DataFrame, n_rows: int) -> DataFrame:
 def join_side(rows: DataFrame, weight: Column | None = None) -> DataFrame:
     """Write narrow rows, and have joins broadcast them if they prove to be few; otherwise joins shuffle them.
 
-    A row that holds a list counts as `weight` rows.
+    A row that holds a list counts as `weight` rows. The choice is never left to the optimizer, which sizes the other
+    side by its files and would broadcast it even if it explodes into many times their rows.
     """
     written, size = materialize_measured(rows, weight=F.sum(F.lit(1) if weight is None else weight))
-    return F.broadcast(written) if (size["weight"] or 0) <= BROADCAST_ROWS else written
+    return F.broadcast(written) if (size["weight"] or 0) <= BROADCAST_ROWS else written.hint("merge")
 
 
 def bounded_side(rows: DataFrame, at_most: int) -> DataFrame:
@@ -60,7 +62,12 @@ def bounded_side(rows: DataFrame, at_most: int) -> DataFrame:
 
     Too many to broadcast give up their partitioning, which lets adaptive execution split a join's hot key.
     """
-    return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows.hint("rebalance")
+    return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows.hint("rebalance").hint("merge")
+
+
+def sized_side(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Like `bounded_side` for rows that hold text, and are known to take at most `n_bytes` together."""
+    return bounded_side(rows, math.ceil(n_bytes / _ROW_BYTES))
 
 
 def frees_scratch[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
