@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lawledger.functions.expressions import constant
 from lawledger.llm.chat import render_dialogues, rotate_perspectives
 from lawledger.llm.frames import read_table
 from lawledger.llm.language import fit_language_model, identify_languages
+from lawledger.llm.lexical_search import Bm25, rank_documents
 from lawledger.llm.license_rules import BASE_SIGNATURES, SIGNATURES
 from lawledger.llm.licenses import scan_licenses
 from lawledger.llm.line_duplicates import deduplicate_lines
@@ -17,7 +19,9 @@ from lawledger.llm.pieces import encode_documents
 from lawledger.llm.pivot_search import exact_top_k, quantize
 from lawledger.llm.quality import fit_quality_model, score_quality
 from lawledger.llm.shingles import MinHashScheme
+from lawledger.llm.simhash import simhash_groups
 from lawledger.llm.tokens import TextTokenizer, tokenizer_file
+from lawledger.llm.whitening import fit_whitening, whiten
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -97,6 +101,42 @@ def document_quality(spark: SparkSession, path: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def ranked_documents(spark: SparkSession, path: str) -> DataFrame:
+    """For every benchmark item, the ten documents with the highest BM25 score."""
+    documents, items = read_table(spark, path, "documents"), read_table(spark, path, "benchmark")
+    return rank_documents(documents, items, k=10, scoring=Bm25(k1_tenths=8, b_percent=90))
+
+
+def whitened_embeddings(spark: SparkSession, path: str) -> DataFrame:
+    """Every vector, put on an integer grid far from the origin, along each of the first sixteen whitened components.
+
+    deviation is its squared distance from the mean times n squared, exactly, or null if that exceeds 64 bits.
+    """
+    on_grid = quantize(read_table(spark, path, "embeddings"), scale=64)
+    vectors = on_grid.withColumn("embedding", F.transform("embedding", lambda x: x + 1_000_000))
+    model = fit_whitening(vectors, n_components=16)
+    dimensions = [{"n": n, "total": int(total)} for n, total in zip(model.centre.counts, model.centre.sums)]
+    centre = constant(dimensions, "array<struct<n: bigint, total: bigint>>")
+    gaps = F.transform("embedding", lambda x, i: F.try_subtract(F.try_multiply(centre[i].n, x), centre[i].total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    measured = whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        constant(model.explained, "array<double>")[F.col("pos")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def simhash_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    """Every document's SimHash of three-word shingles, and its group of documents linked by at most two other bits."""
+    groups = simhash_groups(read_table(spark, path, "documents"), max_distance=2, shingle_words=3, seed=42)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def quality_labels(spark: SparkSession, path: str) -> DataFrame:
     """The quality marks in the form that `fit_quality_model` learns from."""
     return read_table(spark, path, "labels").select("doc_id", F.col("quality").alias("label"))

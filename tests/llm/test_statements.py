@@ -3,15 +3,16 @@
 import duckdb
 import pytest
 
-from lawledger.llm.queries import exact_matches, near_duplicates
+from lawledger.llm.queries import exact_matches, near_duplicates, ranked_documents
 from lawledger.statements import duckdb_statement
 from tests.support import assert_rows
 
 
-@pytest.mark.parametrize(("query", "table"), [(exact_matches, "embeddings"), (near_duplicates, "documents")])
-def test_query_matches_its_statement(spark, archive, query, table):
+@pytest.mark.parametrize("query", [exact_matches, near_duplicates, ranked_documents])
+def test_query_matches_its_statement(spark, archive, query):
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{archive}/{table}.parquet'")
+        for table in ("documents", "embeddings", "benchmark"):
+            database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{archive}/{table}.parquet'")
         expected = database.execute(duckdb_statement(query))
         columns, rows = [column[0] for column in expected.description], expected.fetchall()
     found = query(spark, archive)
