@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lawledger.llm.vectors import as_lists, as_matrix, best_places, drawn, finite_vectors, hits_table, in_tiles, ranked
@@ -27,12 +27,14 @@ _FIRST_BATCH = 64
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """vec_id and embedding with each component x as the integer floor(scale * x).
 
-    Left out are the rows that `finite_vectors` leaves out, and vectors so long that a score could exceed 64 bits.
+    Left out are only the rows that `finite_vectors` leaves out. A component beyond 64 bits raises an error.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + (F.abs(x) + 1) * (F.abs(x) + 1)) < 9.2e18
-    whole = F.transform(scaled, lambda x: F.floor(x))
-    return finite_vectors(embeddings).where(fits).select("vec_id", whole.alias("embedding"))
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(F.raise_error("A component exceeds 64 bits"))
+
+    return finite_vectors(embeddings).select("vec_id", F.transform("embedding", whole).alias("embedding"))
 
 
 def exact_top_k(
@@ -42,6 +44,7 @@ def exact_top_k(
 
     Both tables are as `quantize` returns them. A query never finds its own vec_id, ties go to the smaller vec_id,
     and a shorter vector counts as filled up with zeros. A vec_id names one vector, so repeated rows count once.
+    An empty table gives no rows. However long, every vector takes part; a hit that scores beyond 64 bits is an error.
     Pivots come from at most `pivot_sample` rows; they decide how much work is spared, never the result.
     """
     n_rows, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(0))).first()
@@ -94,18 +97,21 @@ class PivotTable:
         """The ids and scores of the k best vectors other than `own_id`."""
         gaps = np.abs(self._by_pivot - distances[:, None]).max(axis=0).astype(float)
         at_least = np.maximum(gaps - _ROUNDING * (self._farthest + distances.max()), 0)
-        bounds = ((self._squares + np.square(query, dtype=float).sum()) * (1 + _ROUNDING) - at_least**2) / 2
+        square = np.square(query, dtype=float).sum()
+        bounds = ((self._squares + square) * (1 + _ROUNDING) - at_least**2) / 2
         waiting = np.argsort(-bounds)
         waiting = waiting[self._ids[waiting] != own_id]
 
         ids, scores, batch_size = np.empty(0, np.int64), np.empty(0, np.int64), _FIRST_BATCH
         while len(waiting) and (len(ids) < k or bounds[waiting[0]] >= scores[-1]):
             batch, waiting = waiting[:batch_size], waiting[batch_size:]
-            ids, scores = np.append(ids, self._ids[batch]), np.append(scores, self._points[batch] @ query)
+            # Products that could wrap around are taken in Python's unbounded integers.
+            factor = query if square * self._squares[batch].max() < 2.0**124 else query.astype(object)
+            ids, scores = np.append(ids, self._ids[batch]), np.append(scores, self._points[batch] @ factor)
             best = best_places(ids, scores, k)
             ids, scores, batch_size = ids[best], scores[best], 2 * batch_size
             self.n_scored += len(batch)
-        return ids, scores
+        return ids, scores.astype(np.int64)
 
 
 def _far_apart(points: np.ndarray, count: int) -> np.ndarray:
