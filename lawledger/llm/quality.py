@@ -52,7 +52,7 @@ def fit_quality_model(
     penalty: float = 5e-4,
     seed: int = 0,
 ) -> QualityModel:
-    """Learn from the texts of at most `max_examples` documents, drawn by a hash of doc_id from `labels`.
+    """Learn from the texts of at most `max_examples` of the labelled documents, drawn by a hash of doc_id.
 
     `labels` has the columns doc_id and label. Labels other than 0 and 1, labels that contradict each other and
     labels without a document are ignored, and a repeated doc_id counts once. With only one class the model has no
@@ -65,6 +65,7 @@ def fit_quality_model(
         .groupBy("doc_id")
         .agg(F.avg("label").alias("label"))
         .where(F.col("label").isin(0, 1))
+        .join(texts_of(documents).select("doc_id").distinct().hint("merge"), "doc_id", "left_semi")
         .orderBy(F.xxhash64("doc_id", F.lit(seed)))
         .limit(max_examples)
     )
@@ -84,7 +85,7 @@ def fit_quality_model(
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """doc_id and score for every row."""
+    """doc_id and score for every row, a repeated one as often. Other columns are ignored; no rows give no rows."""
     return spread(documents.select("doc_id", "text")).select("doc_id", model.score(F.col("text")).alias("score"))
 
 

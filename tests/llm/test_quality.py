@@ -1,5 +1,9 @@
 import random
+import re
+import unicodedata
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -16,6 +20,49 @@ def labels(spark, rows):
     return spark.createDataFrame(rows, "doc_id bigint, label int")
 
 
+def plain_statistics(text: str | None) -> dict[str, float]:
+    text = text or ""
+    terms, kinds = re.findall(r"[^ \t-\r]+", text), Counter(map(unicodedata.category, text))
+    lines = [line for line in text.split("\n") if line.strip(" \t\r")]
+    n_chars, n_words, n_lines = (max(len(parts), 1) for parts in (text, terms, lines))
+
+    def n_characters(category: str, listed: str = "") -> int:
+        return sum(n for kind, n in kinds.items() if kind.startswith(category)) + sum(map(text.count, listed))
+
+    return {
+        "n_chars": len(text),
+        "n_words": len(terms),
+        "chars_per_word": len(text) / n_words,
+        "words_per_line": len(terms) / n_lines,
+        "capital_share": n_characters("Lu") / n_chars,
+        "digit_share": n_characters("N") / n_chars,
+        "symbol_share": n_characters("S", "#%&*@\\_") / n_chars,
+        "stops_per_word": sum(map(text.count, ".,;:،؛。、")) / n_words,
+        "exclamations_per_word": sum(map(text.count, "!?؟")) / n_words,
+        "short_word_share": sum(len(term) <= 3 for term in terms) / n_words,
+        "repeated_word_share": (len(terms) - len(set(terms))) / n_words,
+        "stutter_share": sum(a == b for a, b in pairwise(terms)) / n_words,
+        "repeated_line_share": (len(lines) - len(set(lines))) / n_lines,
+        "closed_line_share": sum(line.rstrip(" \t\r")[-1] in '.?"”؟。' for line in lines) / n_lines,
+    }
+
+
+def test_foreign_labels_change_no_rule_and_scores_equal_a_row_by_row_reading(spark, archive):
+    texts = stored(archive, "documents", "doc_id", "text") + list(enumerate(ODD_TEXTS, start=-100))
+    rows, marks = documents(spark, texts), labels(spark, stored(archive, "labels", "doc_id", "quality"))
+    model = fit_quality_model(rows, marks)
+    foreign = spark.range(10**6, 2 * 10**6).selectExpr("id as doc_id", "int(id % 2) as label")
+    assert model.weights and fit_quality_model(rows, marks.union(foreign)) == model
+
+    def plain_score(text: str | None) -> float:
+        statistics = plain_statistics(text)
+        met = (weight for rule, weight in model.weights.items() if all(one.test(statistics) for one in rule))
+        return 1 / (1 + np.exp(-model.intercept - sum(met)))
+
+    expected = {doc_id: plain_score(text) for doc_id, text in texts}
+    assert dict(score_quality(rows, model).collect()) == pytest.approx(expected, abs=1e-12)
+
+
 def test_held_out_documents_are_classified_well(spark, archive):
     scored = document_quality(spark, archive)
     rows, truth = scored.collect(), dict(stored(archive, "labels", "doc_id", "quality"))
