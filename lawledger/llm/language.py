@@ -4,6 +4,8 @@ Each language gets a zstandard raw-content dictionary made of its most widesprea
 lower-case letters first, so that capitals, digits and markup do not drown the difference.
 """
 
+import math
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,9 +26,11 @@ CHUNK_BYTES = 4096
 COMPRESSION_LEVEL = 6
 # zstandard stores a text as it is unless it saves several bytes, which would hide the differences between short
 # texts. A run of zeros in front always saves them. Runs of different lengths end at different bits of a byte, so
-# the mean over all of them measures a very short text to a fraction of a byte.
+# the mean over several measures a text to a fraction of a byte. It takes as many as it needs to measure this much text.
 _RUNS = tuple(bytes(length) for length in (32, 38, 46, 56, 72, 104, 136, 264))
-_VERY_SHORT = 128
+_MEASURED_BYTES = 1024
+# Longer runs of letters, as in scripts without spaces, enter a dictionary in pieces of this many.
+PIECE_LETTERS = 32
 
 
 @dataclass(frozen=True)
@@ -71,26 +75,29 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from the rows (doc_id, text, lang) that have both a text and a language.
 
-    Each language is learned from at most `texts_per_language` whole texts, drawn by a hash of doc_id. Its words are
-    ranked by the number of texts that hold them. The model has at most `dictionary_bytes` per language, and more
-    than `max_languages` are taken for a wrong column and raise an error.
+    Each language is learned from at most `texts_per_language` whole texts, drawn by a hash of doc_id and text, so a
+    repeated row counts once. Its words are ranked by the number of texts that hold them. The model has at most
+    `dictionary_bytes` per language, and none without rows. More than `max_languages` are taken for a wrong column
+    and raise an error.
     """
-    labelled = examples.select("doc_id", F.col("lang").cast("string"), "text").dropna(subset=["lang", "text"])
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages + 1).collect()
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53
+    labelled = examples.select(F.col("lang").cast("string"), "text", draw.alias("draw")).dropna(subset=["lang", "text"])
+    sizes = labelled.select("lang", "draw").distinct().groupBy("lang").count()
+    counts = sizes.orderBy(F.desc("count"), "lang").limit(max_languages + 1).collect()
     if len(counts) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")
 
     # A draw lies between 0 and 1. Only those low enough to have a chance are shuffled, however common a language is.
     chances = constant({row.lang: (2 * texts_per_language + 30) / row["count"] for row in counts}, "map<string,double>")
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
-    drawn = labelled.withColumn("draw", draw).where(draw < F.try_element_at(chances, "lang"))
-    chosen = _first_per_language(drawn.select("lang", "draw"), texts_per_language, F.col("draw"))
+    drawn = labelled.where(F.col("draw") < F.try_element_at(chances, "lang"))
+    chosen = _first_per_language(drawn.select("lang", "draw").distinct(), texts_per_language, F.col("draw"))
+    pieces = F.regexp_extract_all(_letters(F.col("text")), F.lit(f"[^ ]{{1,{PIECE_LETTERS}}}"), 0)
     last_draws = chosen.groupBy("lang").agg(F.max("draw").alias("last_draw"))
     words = (
         drawn.join(F.broadcast(last_draws), "lang")
         .where("draw <= last_draw")
-        .select("lang", F.explode(F.array_distinct(F.split(F.trim(_letters(F.col("text"))), " "))).alias("word"))
-        .where(F.octet_length("word").between(1, 255))
+        .distinct()
+        .select("lang", F.explode(F.array_distinct(pieces)).alias("word"))
         .groupBy("lang", "word")
         .count()
     )
@@ -107,14 +114,20 @@ def fit_language_model(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, min_margin: float = 0.02) -> DataFrame:
-    """doc_id, lang_pred, score and rejected for every row; see `LanguageModel.identify`."""
+    """doc_id and `LanguageModel.identify` for every row, a repeated one as often. Other columns are ignored."""
     texts = in_small_batches(spread(documents.select("doc_id", "text")))
     verdicts = texts.select("doc_id", model.identify(F.col("text"), min_margin).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")
 
 
 def drop_unidentified(documents: DataFrame, model: LanguageModel, min_margin: float = 0.02) -> DataFrame:
-    """The rows that the model does not reject, with all their columns unchanged."""
+    """The rows that the model does not reject, with all their columns unchanged.
+
+    A model without languages can judge no text, so all rows stay, with a warning.
+    """
+    if not model.dictionaries:
+        warnings.warn("The model has no languages, so no document is dropped", stacklevel=2)
+        return documents
     rows = in_small_batches(spread(documents)).select(F.struct("*").alias("row"))
     judged = compute_once(rows, rejected=model.identify(F.col("row.text"), min_margin)["rejected"])
     return judged.where("not rejected").select("row.*")
@@ -132,14 +145,14 @@ class _Coder:
             dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=settings)
         self._compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
-        self._overheads = [len(self._compress(run)) for run in _RUNS]
+        self._overheads = {run: len(self._compress(run)) for run in _RUNS}
 
     def size(self, data: bytes) -> float:
         """The bytes that the data itself takes, at least one."""
-        if len(data) < _VERY_SHORT:
-            return max(1, (sum(len(self._compress(run + data)) for run in _RUNS) - sum(self._overheads)) / len(_RUNS))
-        chunks = (data[start : start + CHUNK_BYTES] for start in range(0, len(data), CHUNK_BYTES))
-        return max(1, sum(len(self._compress(_RUNS[0] + chunk)) - self._overheads[0] for chunk in chunks))
+        chunks = [data[start : start + CHUNK_BYTES] for start in range(0, len(data), CHUNK_BYTES)]
+        runs = _RUNS[: math.ceil(_MEASURED_BYTES / len(data))]
+        sizes = (len(self._compress(run + chunk)) - self._overheads[run] for run in runs for chunk in chunks)
+        return max(1, sum(sizes) / len(runs))
 
 
 def _letters(text: Column) -> Column:

@@ -1,12 +1,16 @@
 import random
+import re
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from lawledger.llm import language
 from lawledger.llm.language import LanguageModel, drop_unidentified, fit_language_model, identify_languages
 from lawledger.llm.queries import document_languages
 from tests.llm.corpus import ODD_TEXTS, documents, stored, words
+from tests.support import assert_rows
 
 # Three made-up languages. The first two share their letters.
 VOCABULARIES = {
@@ -66,3 +70,40 @@ def test_no_language_and_a_single_one(spark, model):
     assert {row[1:] for row in identify_languages(rows, nothing).collect()} == {("und", 0.0, True)}
     alone = sorted(identify_languages(rows, LanguageModel({"aa": model.dictionaries["aa"]})).collect())
     assert [(row.lang_pred, row.rejected) for row in alone] == [("aa", False), ("aa", True)]
+    with pytest.warns(UserWarning, match="no languages"):
+        assert drop_unidentified(rows, fit_language_model(rows.withColumn("lang", F.lit(None)))).count() == 2
+
+
+def test_scripts_without_spaces_are_told_apart_and_repeated_rows_count_once(spark):
+    # Two made-up languages in Thai and in Chinese characters.
+    scripts = {"th": "".join(map(chr, range(0x0E01, 0x0E2F))), "zh": "".join(map(chr, range(0x4E00, 0x4F00)))}
+    vocabularies = {lang: words(random.Random(lang), 200, letters) for lang, letters in scripts.items()}
+    rng = random.Random(0)
+    rows = [(i, "".join(rng.choices(vocabularies[lang], k=25)), lang) for i, lang in enumerate([*scripts] * 60)]
+    examples = spark.createDataFrame(rows[:80], "doc_id bigint, text string, lang string")
+    model = fit_language_model(examples, texts_per_language=30)
+    found = identify_languages(documents(spark, [row[:2] for row in rows[80:]]), model).drop("score")
+    assert sorted(found.collect()) == [(doc_id, lang, False) for doc_id, _, lang in rows[80:]]
+
+    copies = examples.where("doc_id = 1").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
+    repeated = fit_language_model(examples.union(copies.drop("copy")), texts_per_language=30)
+    assert list(repeated.dictionaries.items()) == list(model.dictionaries.items())
+
+
+def test_the_table_is_learned_and_judged_as_row_by_row(spark, archive):
+    rows = stored(archive, "documents", "doc_id", "text", "lang")
+    letters = {doc_id: re.findall(r"[^\W\d_]+", text.lower()) for doc_id, text, _ in rows}
+    table = spark.read.parquet(f"{archive}/documents.parquet")
+    model = fit_language_model(table, texts_per_language=len(rows), dictionary_bytes=4000)
+    assert list(model.dictionaries) == [lang for lang, _ in Counter(lang for *_, lang in rows).most_common()]
+    for lang, content in model.dictionaries.items():
+        held = Counter(word for doc_id, _, own in rows if own == lang for word in set(letters[doc_id]))
+        counts = [held[word] for word in reversed(content.decode().split())]
+        assert 3950 < len(content) <= 4000 and counts == sorted(held.values(), reverse=True)[: len(counts)]
+
+    coders, expected = [language._Coder(content) for content in model.dictionaries.values()], []
+    for doc_id, found in letters.items():
+        sizes = [coder.size(f" {' '.join(found)} ".encode()) for coder in coders]
+        margin, best = 1 - min(sizes) / sorted(sizes)[1], list(model.dictionaries)[sizes.index(min(sizes))]
+        expected.append((doc_id, best, margin, margin < 0.02) if found else (doc_id, "und", 0.0, True))
+    assert_rows(identify_languages(table, model), expected)
