@@ -1,7 +1,7 @@
 """Chat formatting with perspective rotation: every participant of a dialogue takes a turn as the assistant.
 
 The others appear as named users, and only the assistant's words are trained on. Messages are shuffled once, unless
-their conversation is long enough to need ranking, and rendered with column expressions; Python only tokenizes.
+their conversation is too long for one part, and rendered with column expressions; Python only tokenizes.
 """
 
 from collections.abc import Iterator
@@ -14,28 +14,36 @@ from pyspark.sql import functions as F
 from lawledger.functions.expressions import let, offsets, record
 from lawledger.llm.frames import bounded_side, join_side, offsets_of
 from lawledger.llm.tokens import TextTokenizer
+from lawledger.operators.ordered import along, max_below
 from lawledger.sources.scratch import materialize, materialize_measured
 
 START, END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN_SPEAKER = "system", "unknown"
+# What a message adds to its dialogue beside its text, roughly: markers, role, name and span.
+MESSAGE_BYTES = 64
 _PART = ["conv_id", "first_turn", "slice"]
 _ORDER = ["turn", "tiebreak", "speaker", "text"]
 
 
-def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part: int = 512) -> DataFrame:
+def rotate_perspectives(
+    turns: DataFrame, speaker: str = "role", part_bytes: int = 2**18, context_messages: int = 8
+) -> DataFrame:
     """One row per conversation and participant: conv_id, first_turn, slice, assistant and messages.
 
-    `turns` has conv_id, turn, text and the column named by `speaker`. A message has a role, a name if it is a
-    user's, and its content. The speaker `system` keeps that role and never becomes the assistant, so a conversation
-    without anyone else gives no row. A null or blank speaker is `unknown`, a null text is empty, a null turn counts
-    as 0, and the rows without conv_id are one conversation. Rows that agree in everything count once; others with
-    the same turn all stay, in an order fixed by their content.
-
-    Nothing is cut off: after every `turns_per_part` messages of its participants, whatever their turn numbers, a
-    conversation continues in a new part, rotated among those who speak in it. System messages do not count, and a
-    part opens with all those said before it, a repeated text only once. `slice` numbers the parts from 0, and
-    first_turn is the turn at which a participant first speaks in one, rounded down to a multiple of `turns_per_part`.
+    `turns` has conv_id, turn, text and the column named by `speaker`; others are ignored. A message has a role, a
+    name if it is a user's, its content and is_trained. The speaker `system` keeps that role and never becomes the
+    assistant, so a conversation or part without anyone else gives no row. A null or blank speaker is `unknown`, a
+    null text is empty, a null turn counts as 0, and the rows without conv_id are one conversation. Rows that agree in
+    everything count once; others with the same turn all stay, in an order fixed by their content.
+
+    A conversation stays whole up to `part_bytes`, where a message counts with MESSAGE_BYTES beside its text. A longer
+    one continues in parts, each rotated among those who speak in it, and no message is ever cut. `slice` is where a
+    part's messages start, in units of `part_bytes`, and first_turn the turn at which a participant first speaks in it.
+    A later part opens with untrained context: up to `context_messages` last messages of the participants, and the
+    first and the latest system message so far. So every participant's message is trained on exactly once.
     """
+    if min(part_bytes, context_messages) < 1:
+        raise ValueError("part_bytes and context_messages must be positive")
     name = F.regexp_replace(F.trim(F.col(speaker).cast("string")), r"(?U)[\s<|>]+", "_")
     messages = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -43,23 +51,28 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part:
         F.coalesce(F.nullif(F.make_valid_utf8(name), F.lit("")), F.lit(UNKNOWN_SPEAKER)).alias("speaker"),
         F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text"),
     ).withColumn("tiebreak", F.shiftrightunsigned(F.xxhash64("speaker", "text"), 32))
-    opening = F.min(F.when(F.col("speaker") != SYSTEM, F.col("turn")))
+    is_spoken_here = (F.col("speaker") != SYSTEM) & ~F.col("is_context")
     parts = (
-        _in_slices(messages, turns_per_part)
+        _in_slices(messages, part_bytes, context_messages)
         .groupBy(F.col("conversation.conv_id").alias("conv_id"), "slice")
         .agg(
-            (opening - F.pmod(opening, F.lit(turns_per_part))).alias("first_turn"),
-            F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("said"),
+            F.min(F.when(is_spoken_here, F.col("turn"))).alias("first_turn"),
+            F.collect_set(F.when(is_spoken_here, F.col("speaker"))).alias("participants"),
+            F.sort_array(F.collect_set(F.struct(*_ORDER, "is_context"))).alias("said"),
         )
     )
 
     def from_assistant_side(said: Column) -> Column:
-        own_role = F.when(said["speaker"] == F.col("assistant"), "assistant").when(said["speaker"] == SYSTEM, SYSTEM)
-        role = F.coalesce(own_role, F.lit("user"))
-        return record(role=role, name=F.when(own_role.isNull(), said["speaker"]), content=said["text"])
+        is_own = said["speaker"] == F.col("assistant")
+        own_role = F.when(is_own, "assistant").when(said["speaker"] == SYSTEM, SYSTEM)
+        return record(
+            role=F.coalesce(own_role, F.lit("user")),
+            name=F.when(own_role.isNull(), said["speaker"]),
+            content=said["text"],
+            is_trained=is_own & ~said["is_context"],
+        )
 
-    participants = F.array_remove(F.array_distinct("said.speaker"), SYSTEM)
-    return parts.select("*", F.explode(participants).alias("assistant")).select(
+    return parts.select("*", F.explode("participants").alias("assistant")).select(
         *_PART, "assistant", F.transform("said", from_assistant_side).alias("messages")
     )
 
@@ -67,14 +80,14 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part:
 def render_dialogues(dialogues: DataFrame, tokenizer: TextTokenizer | None = None) -> DataFrame:
     """Replace the messages of `rotate_perspectives` by their ChatML text and the loss_spans to train on.
 
-    A span gives the start and end, in characters from 0, of an assistant's content with its end marker. A tokenizer
+    A span gives the start and end, in characters from 0, of a trained content with its end marker. A tokenizer
     adds input_ids and their loss_mask. The two markers get the first two ids after its vocabulary, and a content
     that spells out a marker or a special token is ordinary text, so it cannot pose as another message.
     """
 
     def framed(message: Column) -> Column:
         header = F.concat(F.concat_ws(" name=", message["role"], message["name"]), F.lit("\n"))
-        return record(header=header, content=message["content"], is_trained=message["role"] == "assistant")
+        return record(header=header, content=message["content"], is_trained=message["is_trained"])
 
     def written(frame: Column) -> Column:
         return F.concat(F.lit(START), frame["header"], frame["content"], F.lit(END + "\n"))
@@ -99,58 +112,59 @@ def render_dialogues(dialogues: DataFrame, tokenizer: TextTokenizer | None = Non
     return rendered.drop("frames", "tokens")
 
 
-def _in_slices(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each message with the `slice` of every part that shows it. Only those that may not fit in one are ranked."""
-    sizes = messages.groupBy("conversation").count()
-    long, size = materialize_measured(sizes.where(F.col("count") > turns_per_part).select("conversation"))
-    unranked = messages.withColumn("slice", F.lit(0).cast("bigint"))
-    if not size["rows"]:
-        return unranked
-    long = bounded_side(long, size["rows"])
-    ranked = _cut_by_rank(messages.join(long, "conversation", "left_semi").distinct(), turns_per_part)
-    shown = ranked.unionByName(_carried_instructions(ranked)).drop("last_slice")
-    return unranked.join(long, "conversation", "left_anti").unionByName(shown)
+def _in_slices(messages: DataFrame, part_bytes: int, context_messages: int) -> DataFrame:
+    """Each message with the `slice` of every part that shows it, and whether it is_context there."""
+    sizes = messages.groupBy("conversation").agg(F.sum(_size()).alias("size"))
+    long, count = materialize_measured(sizes.where(F.col("size") > part_bytes).select("conversation"))
+    whole = messages.withColumns({"slice": F.lit(0).cast("bigint"), "is_context": F.lit(False)})
+    if not count["rows"]:
+        return whole
+    long = bounded_side(long, count["rows"])
+    sliced = _cut_by_size(messages.join(long, "conversation", "left_semi").distinct(), part_bytes)
+    return (
+        whole.join(long, "conversation", "left_anti")
+        .unionByName(sliced.withColumn("is_context", F.lit(False)))
+        .unionByName(_context(sliced, context_messages).withColumn("is_context", F.lit(True)))
+    )
+
+
+def _size() -> Column:
+    return F.octet_length("text").cast("bigint") + MESSAGE_BYTES
 
 
-def _cut_by_rank(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add each message's `slice` and its conversation's `last_slice`. A system message stays with the one before it.
+def _cut_by_size(messages: DataFrame, part_bytes: int) -> DataFrame:
+    """Add each message's `slice`, by the size of all messages before it.
 
-    Ranks are counted within sorted runs and shifted by the earlier runs' sizes, so many tasks share a conversation.
+    Sizes are summed within sorted runs and shifted by the earlier runs' totals, so many tasks share a conversation.
     """
     ordered = messages.repartitionByRange("conversation", "turn", "tiebreak")
     runs = materialize(ordered.withColumn("run", F.spark_partition_id()))
-    n_spoken, whole = F.count_if(F.col("speaker") != SYSTEM), Window.partitionBy("conversation")
-    sizes = runs.groupBy("conversation", "run").agg(n_spoken.alias("n_spoken"))
-    starts = sizes.select(
-        "conversation",
-        "run",
-        (F.sum("n_spoken").over(whole.orderBy("run")) - F.col("n_spoken")).alias("n_before"),
-        F.sum("n_spoken").over(whole).alias("n_total"),
-    )
+    totals = runs.groupBy("conversation", "run").agg(F.sum(_size()).alias("total"))
+    run_start = F.sum("total").over(Window.partitionBy("conversation").orderBy("run")) - F.col("total")
     so_far = Window.partitionBy("conversation", "run").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        runs.join(join_side(starts), ["conversation", "run"])
-        .withColumn("rank", F.col("n_before") + n_spoken.over(so_far))
-        .selectExpr(
-            *messages.columns,
-            f"greatest(rank - 1, 0) div {turns_per_part} as slice",
-            f"greatest(n_total - 1, 0) div {turns_per_part} as last_slice",
-        )
+        runs.join(join_side(totals.withColumn("run_start", run_start)), ["conversation", "run"])
+        .withColumn("start", F.col("run_start") + F.sum(_size()).over(so_far) - _size())
+        .selectExpr(*messages.columns, f"start div {part_bytes} as slice")
     )
 
 
-def _carried_instructions(ranked: DataFrame) -> DataFrame:
-    """A copy of each system message for every later slice, up to the one in which its text is said again."""
-    said_again = F.lead("slice").over(Window.partitionBy("conversation", "text").orderBy("slice"))
-    return (
-        ranked.where(F.col("speaker") == SYSTEM)
-        .groupBy(ranked.drop("turn").columns)
-        .agg(F.max("turn").alias("turn"))
-        .withColumn("reach", F.coalesce(said_again, "last_slice"))
-        .where("slice < reach")
-        .withColumn("slice", F.explode(F.sequence(F.col("slice") + 1, "reach")))
-        .drop("reach")
-    )
+def _context(sliced: DataFrame, context_messages: int) -> DataFrame:
+    """Copies of the earlier messages that each slice opens with. Which slices lend them is decided without texts."""
+
+    def outermost(is_wanted: Column, count: int, first: bool = False) -> Column:
+        return F.slice(F.sort_array(F.collect_list(F.when(is_wanted, F.struct(*_ORDER))), asc=first), 1, count)
+
+    is_system = F.col("speaker") == SYSTEM
+    kinds = outermost(is_system, 1, first=True), outermost(is_system, 1), outermost(~is_system, context_messages)
+    ends = sliced.groupBy("conversation", "slice").agg(F.array(*kinds).alias("kinds"))
+    offers = ends.select("conversation", "slice", F.posexplode("kinds").alias("kind", "lent"))
+    # The greatest claim among the earlier slices wins: that of the first for the first kind, else that of the last.
+    offers = materialize(offers.withColumn("claim", F.expr("if(size(lent) > 0, if(kind = 0, -slice, slice), null)")))
+    claims = along(offers.drop("lent"), ["conversation", "kind"], "slice", None, winner=max_below(F.col("claim")))
+    wanted = claims.selectExpr("conversation", "kind", "slice", "winner as claim")
+    lent = wanted.join(offers.drop("slice").hint("merge"), ["conversation", "kind", "claim"])
+    return lent.select("conversation", "slice", F.inline("lent"))
 
 
 def _tokenized(frames: Column, tokenizer: TextTokenizer) -> Column:

@@ -1,10 +1,12 @@
 """All dialogues here are made up for the tests."""
 
+import re
 from collections import defaultdict
 
-from lawledger.llm.chat import render_dialogues, rotate_perspectives
+from lawledger.llm.chat import MESSAGE_BYTES, render_dialogues, rotate_perspectives
 from lawledger.llm.queries import chat_examples
 from tests.llm.corpus import stored, with_clashing_columns
+from tests.support import assert_rows
 
 START_ID, END_ID = 50257, 50258
 
@@ -70,13 +72,21 @@ def test_nulls_repeats_ties_and_forged_markers(spark, tokenizer):
     assert render_dialogues(rotate_perspectives(turns(spark, [])), tokenizer).collect() == []
 
 
-def test_huge_conversations_continue_in_parts_and_lose_nothing(spark):
-    rows = [(1, i, "a", str(i)) for i in range(-5, 200)] + [(2, i // 150, "a", str(i)) for i in range(300)]
-    parts = sorted(rotate_perspectives(turns(spark, rows), turns_per_part=16).collect())
-    said = {key: [int(m.content) for part in parts if part.conv_id == key for m in part.messages] for key in (1, 2)}
-    assert max(len(part.messages) for part in parts) <= 3 * 16
-    assert said[1] == list(range(-5, 200))
-    assert sorted(said[2][:150]) + sorted(said[2][150:]) == list(range(300))
+def test_huge_conversations_continue_in_parts_and_train_each_message_once(spark):
+    rows = [(1, i, ("system", "a", "b")[i % 3], f"{i:04d}") for i in range(3000)]
+    rows += [(2, i // 150, "a", f"{i:04d}") for i in range(300)]
+    parts = sorted(rotate_perspectives(turns(spark, rows), part_bytes=16 * (MESSAGE_BYTES + 4)).collect())
+    trained = [(part.conv_id, part.assistant, m.content) for part in parts for m in part.messages if m.is_trained]
+    assert sorted(trained) == sorted((conv_id, role, text) for conv_id, _, role, text in rows if role != "system")
+    assert max(len(part.messages) for part in parts) == 16 + 8 + 2
+    assert not any(part.messages[0].is_trained for part in parts if part.slice)
+    said = [int(text) for conv_id, _, text in trained if conv_id == 2]
+    assert sorted(said[:150]) + sorted(said[150:]) == list(range(300))
+
+
+def test_a_dialogue_of_many_short_messages_stays_whole(spark):
+    found = rotate_perspectives(turns(spark, [(1, i, "ab"[i % 2], str(i)) for i in range(2000)])).collect()
+    assert [len(row.messages) for row in found] == [2000, 2000]
 
 
 def test_a_conversation_repeated_thousands_of_times_gives_the_rows_of_one_copy(spark):
@@ -87,11 +97,12 @@ def test_a_conversation_repeated_thousands_of_times_gives_the_rows_of_one_copy(s
 
 
 def test_crowded_turns_are_cut_into_consecutive_runs(spark):
-    rows = turns(spark, [(1, i // 5, "ab"[i // 5 % 2], str(i)) for i in range(70)])
+    rows = turns(spark, [(1, i // 5, "ab"[i // 5 % 2], f"{i:02d}") for i in range(70)])
     (whole,) = rotate_perspectives(rows).where("assistant = 'a'").collect()
-    parts = sorted(rotate_perspectives(rows, turns_per_part=16).where("assistant = 'a'").collect())
-    assert [len(part.messages) for part in parts] == [16, 16, 16, 16, 6]
-    assert [message for part in parts for message in part.messages] == whole.messages
+    cut = rotate_perspectives(rows, part_bytes=16 * (MESSAGE_BYTES + 2), context_messages=3)
+    own = [part.messages[3 if part.slice else 0 :] for part in sorted(cut.where("assistant = 'a'").collect())]
+    assert list(map(len, own)) == [16, 16, 16, 16, 6]
+    assert sum(own, []) == whole.messages
 
 
 def test_sparse_turn_numbers_do_not_split_a_short_conversation(spark):
@@ -100,21 +111,36 @@ def test_sparse_turn_numbers_do_not_split_a_short_conversation(spark):
     assert [[message.content for message in row.messages] for row in found] == [["Be brief.", "Hi", "Yo"]] * 2
 
 
-def test_every_part_opens_with_the_system_messages_said_before_it(spark):
-    # Capitals are system messages.
-    scripts = {None: "AabBcdefAghijkC", 1: "ABCDEabcdF", 2: "Aabc", 3: "ABCDE", 4: "Gab", 5: "abcH"}
+def test_a_later_part_opens_with_untrained_context(spark):
+    # Capitals are system messages. The long message fills two parts' worth of bytes by itself.
+    long = "x" * 6 * MESSAGE_BYTES
+    scripts = {None: "AabBcdCefgh", 1: "ABCDEabF", 2: "Aab", 3: "ABCDE", 4: ["a", long, "b"], 5: "abcAdeBfg"}
     rows = [
         (conv_id, 1000 * i, "system" if text.isupper() else "a", text)
         for conv_id, script in scripts.items()
         for i, text in enumerate(script)
     ]
+    parts = rotate_perspectives(turns(spark, rows), part_bytes=3 * (MESSAGE_BYTES + 1), context_messages=1)
     found = defaultdict(list)
-    for part in rotate_perspectives(turns(spark, rows), turns_per_part=3).orderBy("first_turn", "slice").collect():
-        found[part.conv_id].append("".join(message.content for message in part.messages))
+    for part in render_dialogues(parts).orderBy("slice").collect():
+        shown = "".join(re.findall(r"\n(\w+)<", part.text))
+        found[part.conv_id].append((shown, "".join(part.text[start] for start, _ in part.loss_spans)))
     assert found == {
-        None: ["AabBc", "ABdefA", "BAghi", "BAjkC"],
-        1: ["ABCDEabc", "ABCDEdF"],
-        2: ["Aabc"],
-        4: ["Gab"],
-        5: ["abcH"],
+        None: [("Aab", "ab"), ("AbBcd", "cd"), ("ABdCef", "ef"), ("ACfgh", "gh")],
+        1: [("ACDEa", "a"), ("AEabF", "b")],
+        2: [("Aab", "ab")],
+        4: [(f"a{long}", "ax"), (f"{long}b", "b")],
+        5: [("abc", "abc"), ("cAde", "de"), ("AeBfg", "fg")],
     }
+
+
+def test_the_table_reads_as_a_plain_renderer_writes_it(spark, archive):
+    conversations, expected = defaultdict(list), []
+    for conv_id, _, role, text in sorted(stored(archive, "conversations", "conv_id", "turn", "role", "text")):
+        conversations[conv_id].append((role, text))
+    for conv_id, said in conversations.items():
+        for assistant in {role for role, _ in said} - {"system"}:
+            headers = {role: f"user name={role}" for role, _ in said} | {"system": "system", assistant: "assistant"}
+            written = "".join(f"<|im_start|>{headers[role]}\n{text}<|im_end|>\n" for role, text in said)
+            expected.append((conv_id, assistant, len(said), written))
+    assert_rows(chat_examples(spark, archive).select("conv_id", "assistant", "n_messages", "text"), expected)
