@@ -12,14 +12,15 @@ from lawledger.sources.scratch import materialize
 _BLANKS = " \t\r"
 
 
-def deduplicate_lines(documents: DataFrame, max_edits: int = 2, min_length: int = 24) -> DataFrame:
+def deduplicate_lines(documents: DataFrame, max_edits: int = 2, min_length: int = 1) -> DataFrame:
     """doc_id, the text without its duplicate lines, n_kept, n_repeated and n_similar for every row.
 
     Lines end at line feeds and are compared without the spaces, tabs and carriage returns at their ends. They are
-    ordered by doc_id, null first, and then by position. A line goes if an earlier one is equal (n_repeated), or if
-    both have at least `min_length` characters and are at most `max_edits` apart (n_similar), whether or not that
-    earlier line stays. In shorter lines an edit or two changes the meaning. Blank lines always stay and are not
-    counted, and a null text stays null. Rows with the same doc_id and text are one document and get the same result.
+    ordered by doc_id, null first, and then by position. A line goes if an earlier one is equal (n_repeated) or at most
+    `max_edits` away (n_similar), whether or not that earlier line stays. This holds at every length, unless
+    `min_length` exempts the shorter lines from the second rule. Blank lines always stay and are not counted, and a
+    null text stays null. Rows with the same doc_id and text are one document and get the same result. Other columns
+    are ignored, and no rows give no rows.
     """
     cleaned = _cleaned(documents.select("doc_id", "text"), max_edits, min_length)
     n_kept = count_where(F.split("text", "\n"), lambda line: _trimmed(line) != "")
@@ -29,7 +30,7 @@ def deduplicate_lines(documents: DataFrame, max_edits: int = 2, min_length: int
     )
 
 
-def drop_duplicate_lines(documents: DataFrame, max_edits: int = 2, min_length: int = 24) -> DataFrame:
+def drop_duplicate_lines(documents: DataFrame, max_edits: int = 2, min_length: int = 1) -> DataFrame:
     """The rows with the text of `deduplicate_lines` and their other columns. Those that lose all their lines go."""
     cleaned = _cleaned(documents, max_edits, min_length)
     remaining = cleaned.where(F.col("dropped").isNull() | F.col("text").rlike(f"[^{_BLANKS}\n]"))
@@ -38,8 +39,8 @@ def drop_duplicate_lines(documents: DataFrame, max_edits: int = 2, min_length: i
 
 def _cleaned(documents: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """Each input row as the struct `row`, beside its new text and what was dropped from it."""
-    if max_edits < 0 or min_length < 2 * (max_edits + 1):
-        raise ValueError("min_length must leave two characters for each of the max_edits + 1 segments")
+    if max_edits < 0 or min_length < 1:
+        raise ValueError("max_edits must not be negative, and min_length must be positive")
     text = F.col("text").cast("string")
     # The hash tells apart different texts under one doc_id, and structs are equal even where doc_id is null.
     document = record(doc_id=F.col("doc_id").cast("bigint"), version=F.hash(text))
@@ -66,7 +67,6 @@ def _duplicate_positions(texts: DataFrame, max_edits: int, min_length: int) -> D
         .select(F.struct("document", "position").alias("place"), "line", F.length("line").alias("length"))
         .select(
             "place",
-            "length",
             F.xxhash64("line").alias("hash"),
             F.crc32("line").alias("checksum"),
             segment_keys(F.col("line"), F.col("length"), max_edits, min_length).alias("keys"),

@@ -1,34 +1,34 @@
 """The edit-distance self-join of lines by segment partition (Li et al., 2011), in DataFrame operations alone.
 
 A line is cut into one segment more than the number of edits allowed, so a similar line must hold one of them
-untouched and hardly moved. Segments are indexed under their number and the line's length class, and each line probes
-with just those substrings that could be such a segment. Only keys are shuffled; the few lines that share one are
-fetched and verified.
-
-A bucket is never expanded into all its pairs. The join lets a pair through only if one machine word of letter-pair
-parities allows a match, and a bucket too crowded even for that test is split by the lines' letter counts. Both tests
-are exact. Lines meet a bucket's members in batches of growing size and leave at their first match.
+untouched and hardly moved. Segments are indexed under their number and width, which follows from the line's length,
+and each line probes with just those substrings that could be such a segment. Only keys are shuffled; the lines that
+share one are fetched.
+
+The argument holds wherever a line is cut. So the lines of a crowded bucket, such as a template with a changing
+number, are cut again at the places where they differ, until the buckets are small. No bucket is expanded into its
+pairs: the join tests the lines' sketches and keeps one candidate per line, the likeliest, for verification. Only
+the lines whose candidate fails are verified against all the others that pass the test.
 """
 
-import math
 from collections.abc import Callable
-from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lawledger.functions.expressions import constant, let
+from lawledger.functions.expressions import let, record
 from lawledger.llm.edit_distance import bounded_edit_distance
-from lawledger.llm.frames import bounded_side, join_side
+from lawledger.llm.frames import bounded_side, join_side, sized_side
+from lawledger.llm.line_sketches import SKETCH, flipped_parities, may_be_similar, sketch_columns
 from lawledger.operators.frames import union_all
 from lawledger.sources.scratch import materialize, materialize_measured
 
-# The size of the first batch of a bucket's segments, and the factor by which batches grow.
-BATCH_SEGMENTS = 64
-# The most cells into which a line of a crowded bucket is entered, and the bucket size from which that costs less
-# than testing the parities of all its neighbours.
-_MOST_CELLS = 160
-CROWDED_SEGMENTS = 8192
+# A bucket with more segments is cut again, at places chosen from a few of its lines. They never affect the result.
+CROWDED_SEGMENTS = 2048
+_SAMPLED_LINES = 32
+# One key of the join has about this many probes for each segment that it may have.
+_PROBES_PER_SEGMENT = 8
+_SKETCH_BYTES = 64
 
 
 def segment_keys(line: Column, length: Column, max_edits: int, min_length: int) -> Column:
@@ -39,56 +39,53 @@ def segment_keys(line: Column, length: Column, max_edits: int, min_length: int)
     """
     places = [(i, shift) for i in range(max_edits + 1) for shift in _around(min(i, max_edits - i))]
 
-    def keys_for(length_class: Column) -> Column:
-        width = (length_class / (max_edits + 1)).cast("int")
-
+    def keys_for(width: Column) -> Column:
         def key(i: int, shift: int) -> Column:
             start = i * width if 2 * i <= max_edits else length - (max_edits + 1 - i) * width
-            return F.xxhash64(length_class, F.lit(i), F.substring(line, start + shift + 1, width))
+            return F.xxhash64(width, F.lit(i), F.substring(line, start + shift + 1, width))
 
         return F.array(*(key(i, shift) for i, shift in sorted(places, key=lambda place: abs(place[1]))))
 
-    classes = F.array(*(_length_class(F.greatest(length + change, F.lit(min_length))) for change in _around(max_edits)))
-    return F.when(length >= min_length, F.array_distinct(F.flatten(F.transform(F.array_distinct(classes), keys_for))))
+    lengths = (F.greatest(length + change, F.lit(min_length)) for change in _around(max_edits))
+    widths = F.array(*((_length_class(other) / (max_edits + 1)).cast("int") for other in lengths))
+    return F.when(length >= min_length, F.array_distinct(F.flatten(F.transform(F.array_distinct(widths), keys_for))))
 
 
 def with_similar_predecessor(lines: DataFrame, fetch: Callable[[DataFrame], DataFrame], max_edits: int) -> DataFrame:
     """The `place` of every line that lies within `max_edits` of a line at an earlier place.
 
-    `lines` has place, length and the `segment_keys` as keys. `fetch` turns places into rows of place and line.
+    `lines` has place and the `segment_keys` as keys. `fetch` turns places into rows of place and line.
     """
-    keyed = lines.select("place", "length", F.posexplode("keys").alias("number", "bucket"))
-    entries, size = _shared(keyed.selectExpr("place", "length", "bucket", f"number <= {max_edits} as is_segment"))
-    texts, fetched = materialize_measured(fetch(entries.select("place")).withColumn("parities", _parities("line")))
-    entries = entries.join(bounded_side(texts.drop("line"), fetched["rows"]), "place")
-    texts = texts.drop("parities")
-    if size > CROWDED_SEGMENTS:
-        is_crowded = F.col("n_segments") > CROWDED_SEGMENTS
-        cells, _ = _shared(_by_letter_counts(entries.where(is_crowded), texts, max_edits))
-        entries = entries.where(~is_crowded).unionByName(cells)
-        # A bucket that was left whole may well be larger than every cell.
-        size = entries.agg(F.max("n_segments")).first()[0] or 0
-
-    # A segment's turn lies below its bucket's size. Overlapping buckets start with the same lines.
-    turn = F.shiftright(F.shiftrightunsigned(F.xxhash64("place"), 40) * F.col("n_segments"), 24)
-    segments = entries.where("is_segment").select("bucket", "place", "length", "parities", turn)
-    index = segments.toDF("bucket", "earlier", "earlier_length", "earlier_parities", "turn")
-    gap, flips = F.expr("abs(length - earlier_length)"), F.expr("bit_count(parities ^ earlier_parities)")
-    may_match = (gap <= max_edits) & (flips <= 4 * max_edits - gap) & (F.col("earlier") < F.col("place"))
-    is_similar = bounded_edit_distance(F.col("line"), F.col("earlier_line"), max_edits) <= max_edits
-    found, first_turn, next_turn = [], 0, BATCH_SEGMENTS
-    while first_turn < max(size, 1):
-        pairs = (
-            entries.join(index.where(F.col("turn").between(first_turn, next_turn - 1)), "bucket")
-            .where(may_match)
-            .select("place", "earlier")
-            .distinct()
-        )
-        compared = pairs.join(texts.toDF("earlier", "earlier_line"), "earlier").join(texts, "place")
-        found.append(join_side(compared.where(is_similar).select("place").distinct()))
-        entries = entries.join(found[-1], "place", "left_anti")
-        first_turn, next_turn = next_turn, next_turn * BATCH_SEGMENTS
-    return union_all(found)
+    keyed = lines.select("place", F.posexplode("keys").alias("number", "bucket"))
+    entries, size = _shared(keyed.selectExpr("place", "bucket", f"number <= {max_edits} as is_segment"))
+    # Ids ascend with the places, since partitions are numbered in their sort order.
+    numbered = fetch(entries).distinct().orderBy("place").withColumn("id", F.monotonically_increasing_id())
+    fetched, total = materialize_measured(
+        numbered.withColumns(sketch_columns(F.col("line"), max_edits)), bytes=F.sum(F.octet_length("line") + 32)
+    )
+    texts = sized_side(fetched.select("id", "line"), total["bytes"] or 0)
+    sketches = sized_side(fetched.drop("line"), _SKETCH_BYTES * total["rows"])
+    entries, settled = materialize(entries.join(sketches, "place").drop("place")), []
+    while size["to_cut"]:
+        settled.append(entries.where("not to_cut"))
+        entries, size = _shared(_cut_again(entries.where("to_cut").join(texts, "id"), max_edits), F.col("n_before"))
+    entries = union_all([*settled, entries])
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        compared = pairs.join(texts.toDF("earlier_id", "earlier_line"), "earlier_id").join(texts, "id")
+        distance = bounded_edit_distance(F.col("line"), F.col("earlier_line"), max_edits)
+        return compared.select("id", (distance <= max_edits).alias("is_similar"))
+
+    likeliest = F.min_by("earlier_id", flipped_parities("earlier_")).alias("earlier_id")
+    first_tries = _candidates(entries, entries, max_edits, in_all_blocks=False).groupBy("id").agg(likeliest)
+    tried, count = materialize_measured(verified(first_tries), failed=F.count_if(~F.col("is_similar")))
+    found = tried.where("is_similar").select("id")
+    failed = entries.join(bounded_side(tried.where("not is_similar"), count["failed"]), "id", "left_semi")
+    in_blocks = entries.where(F.col("n_segments") > CROWDED_SEGMENTS)
+    unsettled = failed.unionByName(in_blocks.join(bounded_side(found, count["rows"]), "id", "left_anti"))
+    others = _candidates(unsettled, entries, max_edits, in_all_blocks=True).select("id", "earlier_id").distinct()
+    similar = found.union(verified(others).where("is_similar").select("id").distinct())
+    return fetched.join(join_side(similar), "id", "left_semi").select("place")
 
 
 def _around(reach: int) -> list[int]:
@@ -96,46 +93,78 @@ def _around(reach: int) -> list[int]:
 
 
 def _length_class(length: Column) -> Column:
-    """A length rounded down to its four leading bits. Lines of one class are cut at the same places."""
+    """A length rounded down to its four leading bits, so that nearby lengths mostly give the same width."""
     return length - length % F.call_function("shiftleft", F.lit(1), F.greatest(F.length(F.bin(length)) - 4, F.lit(0)))
 
 
-def _parities(line: str) -> Column:
-    """64 bits, one of which each pair of neighbouring characters flips.
+def _shared(entries: DataFrame, n_before: Column | None = None) -> tuple[DataFrame, dict]:
+    """The entries of the buckets where a segment can meet another line, with the bucket's n_segments and n_lines.
 
-    A substitution removes two pairs and adds two, so it flips at most four bits; any other edit flips at most three.
+    `to_cut` marks and counts those of a crowded bucket, unless the last cut has left it with its `n_before` segments.
     """
+    sizes = entries.groupBy("bucket").agg(F.count_if("is_segment").alias("n_segments"), F.count("*").alias("n_lines"))
+    shared = entries.join(join_side(sizes.where("n_segments > 0 and n_lines > 1")), "bucket")
+    has_shrunk = F.lit(True) if n_before is None else F.col("n_segments") < n_before
+    marked = shared.withColumn("to_cut", has_shrunk & (F.col("n_segments") > CROWDED_SEGMENTS))
+    return materialize_measured(marked, to_cut=F.count_if("to_cut"))
 
-    def flips(letters: Column) -> Column:
-        one = F.lit(1).cast("bigint")
-        return F.transform(letters, lambda x, i: F.call_function("shiftleft", one, F.hash(x, F.get(letters, i + 1))))
 
-    return F.aggregate(let(F.split(line, ""), flips), F.lit(0).cast("bigint"), lambda bits, flip: bits.bitwiseXOR(flip))
+def _cut_again(entries: DataFrame, max_edits: int) -> DataFrame:
+    """Deal the entries of crowded buckets, which come with their lines, to smaller buckets within those."""
+    cuts, surplus = F.col("cuts"), F.col("length") - F.col("indexed_length")
+    is_own = F.col("is_segment") & (surplus == 0)
 
+    def entry(is_segment: Column, *key: Column) -> Column:
+        return record(bucket=F.xxhash64("bucket", "indexed_length", *key), is_segment=is_segment)
 
-def _shared(entries: DataFrame) -> tuple[DataFrame, int]:
-    """The entries of the buckets where a segment can meet another line, with n_segments, and the largest of those."""
-    sizes = entries.groupBy("bucket").agg(F.count_if("is_segment").alias("n_segments"), F.count("*").alias("n_lines"))
-    buckets = join_side(sizes.where("n_segments > 0 and n_lines > 1").drop("n_lines"))
-    shared, size = materialize_measured(entries.join(buckets, "bucket"), largest=F.max("n_segments"))
-    return shared, size["largest"] or 0
+    def probe(i: int, shift: int) -> Column:
+        substring = F.substring("line", cuts[i] + shift + 1, cuts[i + 1] - cuts[i])
+        return F.when(F.abs(surplus - shift) <= max_edits - i, entry(is_own & (shift == 0), F.lit(i), substring))
+
+    probes = F.array(*(probe(i, shift) for i in range(max_edits + 1) for shift in _around(i)))
+    dealt = F.when(cuts.isNull(), F.array(entry(is_own))).otherwise(F.array_distinct(F.array_compact(probes)))
+    planned = entries.join(join_side(_plan_cuts(entries.where("is_segment"), max_edits)), ["bucket", "length"])
+    return planned.select("id", *SKETCH, F.col("n_segments").alias("n_before"), F.inline(dealt))
 
 
-def _by_letter_counts(entries: DataFrame, texts: DataFrame, max_edits: int) -> DataFrame:
-    """Enter each line into cells of its bucket so that similar lines are sure to share one.
+def _plan_cuts(segments: DataFrame, max_edits: int) -> DataFrame:
+    """Per bucket and indexed_length, the `cuts` that give each segment its share of the places where lines differ.
 
-    Two lines within n edits have equal letter counts once each has lost the right letters, at most n. With letters
-    folded into a few classes of pseudo-random weight, a cell is a line's total weight less any n weights or fewer.
+    A row is repeated for each `length` that can match. cuts is null if there are too few such places to share, which
+    means that the bucket's lines are mostly similar to each other.
     """
-    n_classes = max(n for n in range(1, 17) if math.comb(n + max_edits, max_edits) <= _MOST_CELLS)
-    weights = [pow(48271, n + 2, 2**31 - 1) for n in range(n_classes)]
-    losses = [sum(lost) for lost in combinations_with_replacement([0, *weights], max_edits)]
+    draw = F.row_number().over(Window.partitionBy("bucket", "length").orderBy(F.xxhash64("bucket", "line")))
+    drawn = segments.withColumn("draw", draw).where(F.col("draw") <= _SAMPLED_LINES)
+    samples = drawn.groupBy("bucket", F.col("length").alias("indexed_length")).agg(
+        F.collect_list(F.split("line", "")).alias("sample")
+    )
+    length, first = F.col("indexed_length"), F.col("sample")[0]
 
-    def add_letter(total: Column, letter: Column) -> Column:
-        return total + constant(weights, "array<bigint>")[F.pmod(F.ascii(letter), F.lit(n_classes))]
+    def varies(place: Column) -> Column:
+        return F.exists("sample", lambda line: F.get(line, place) != F.get(first, place))
 
-    weight = F.aggregate(F.split("line", ""), F.lit(0).cast("bigint"), add_letter)
-    weighed = materialize(entries.join(texts, "place").select(*entries.columns, weight.alias("weight")))
-    return weighed.select("*", F.explode(constant(losses, "array<bigint>")).alias("loss")).selectExpr(
-        "place", "length", "parities", "xxhash64(bucket, weight - loss) as bucket", "is_segment"
-    )
+    def shared_out(places: Column) -> Column:
+        inner = (places[(F.size(places) * i / (max_edits + 1)).cast("int")] for i in range(1, max_edits + 1))
+        return F.when(F.size(places) > max_edits, F.array(F.lit(0), *inner, length))
+
+    cuts = let(F.filter(F.sequence(F.lit(0), length - 1), varies), shared_out)
+    plans = samples.select("bucket", "indexed_length", cuts.alias("cuts"))
+    return plans.withColumn("length", F.explode(F.sequence(length - max_edits, length + max_edits)))
+
+
+def _candidates(probes: DataFrame, entries: DataFrame, max_edits: int, in_all_blocks: bool) -> DataFrame:
+    """Each probe beside the segments of earlier lines in its bucket that its sketch does not rule out.
+
+    The segments of a bucket that no cut could split form blocks, of which a probe meets one or all. Where a bucket
+    has far more probes than segments, the probes are spread over lanes.
+    """
+    n_blocks = F.ceil(F.col("n_segments") / CROWDED_SEGMENTS)
+    n_lanes = F.ceil(F.col("n_lines") / (n_blocks * CROWDED_SEGMENTS * _PROBES_PER_SEGMENT))
+    own_block, own_lane = F.pmod(F.xxhash64("id"), n_blocks), F.pmod(F.hash("id"), n_lanes)
+    every_block, every_lane = (F.explode(F.sequence(F.lit(0), count - 1)) for count in (n_blocks, n_lanes))
+    block = every_block if in_all_blocks else own_block
+    asking = probes.select("bucket", block.alias("block"), own_lane.alias("lane"), "id", *SKETCH)
+    earlier = (F.col(name).alias(f"earlier_{name}") for name in ("id", *SKETCH))
+    index = entries.where("is_segment").select("bucket", own_block.alias("block"), every_lane.alias("lane"), *earlier)
+    met = asking.join(index.hint("merge"), ["bucket", "block", "lane"])
+    return met.where((F.col("earlier_id") < F.col("id")) & may_be_similar("earlier_", max_edits))

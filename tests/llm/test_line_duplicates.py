@@ -1,4 +1,7 @@
 import random
+from collections import Counter
+from itertools import combinations
+from string import ascii_letters, ascii_uppercase
 
 import duckdb
 import pyarrow as pa
@@ -48,38 +51,44 @@ def by_brute_force(rows: list[tuple], max_edits: int, min_length: int) -> list[t
 
 
 def test_the_corpus_loses_the_lines_that_a_full_comparison_finds(spark, archive):
-    expected = by_brute_force(stored(archive, "documents", "doc_id", "text"), 2, 24)
+    expected = by_brute_force(stored(archive, "documents", "doc_id", "text"), 2, 1)
     assert sorted(deduplicated_lines(spark, archive).collect()) == expected
 
 
-@pytest.mark.parametrize(("max_edits", "broadcast_rows"), [(1, 10**6), (2, 0), (3, 10**6)])
-def test_crowds_and_class_borders_lose_no_match_and_run_no_python(spark, monkeypatch, max_edits, broadcast_rows):
-    written, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: written.append(self._df) or write(self, path))
-    monkeypatch.setattr(similar_lines, "BATCH_SEGMENTS", 6)
-    monkeypatch.setattr(similar_lines, "CROWDED_SEGMENTS", 6)
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """All that is written during a test."""
+    tables, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: tables.append(self._df) or write(self, path))
+    return tables
+
+
+@pytest.mark.parametrize(("max_edits", "min_length", "broadcast_rows"), [(1, 12, 10**6), (2, 1, 0), (3, 1, 10**6)])
+def test_crowds_and_class_borders_lose_no_match_and_run_no_python(
+    spark, monkeypatch, written, max_edits, min_length, broadcast_rows
+):
+    monkeypatch.setattr(similar_lines, "CROWDED_SEGMENTS", 24)
     monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     rng = random.Random(max_edits)
     template = " ".join(words(rng, 14))
     lines = [edited(rng, template, rng.randint(0, 6)) for _ in range(300)]
     lines += [f"visitor number {rng.randrange(10**6)} of this page" for _ in range(200)]
-    lines += ["a" * n for n in range(8, 50, 3)]
-    for length in [*range(9, 70), 126, 127, 128, 129, 511, 512]:
+    lines += ["a" * n for n in range(2, 50, 3)]
+    for length in [*range(1, 70), 126, 127, 128, 129, 511, 512]:
         line = " ".join(words(rng, length))[:length]
         lines += [line, *(edited(rng, line, rng.randint(1, max_edits + 2)) for _ in range(4)), f"\t{line} \r", ""]
     rng.shuffle(lines)
     rows = list(enumerate(["\n".join(lines[i : i + 5]) for i in range(0, len(lines), 5)] + ODD_TEXTS * 2, start=-3))
     rows += rows[:10]
 
-    result = deduplicate_lines(documents(spark, rows), max_edits, min_length=12)
+    result = deduplicate_lines(documents(spark, rows), max_edits, min_length)
     found = sorted(result.collect(), key=lambda row: row.doc_id)
-    assert found == by_brute_force(rows, max_edits, 12)
+    assert found == by_brute_force(rows, max_edits, min_length)
     assert sum(row.n_similar for row in found) > 100
     assert written and not any(map(runs_python, [*written, result]))
 
 
 def test_splitting_a_crowded_bucket_loses_no_match_in_a_smaller_one(spark, monkeypatch):
-    monkeypatch.setattr(similar_lines, "BATCH_SEGMENTS", 8)
     monkeypatch.setattr(similar_lines, "CROWDED_SEGMENTS", 100)
     rng = random.Random(4)
     # Made-up lines of three 16-letter segments. A pair differs in the last two, so it meets in one bucket only.
@@ -90,7 +99,38 @@ def test_splitting_a_crowded_bucket_loses_no_match_in_a_smaller_one(spark, monke
 
     found = sorted(deduplicate_lines(documents(spark, rows)).collect())
     assert sum(row.n_similar for row in found) == len(copies)
-    assert found == by_brute_force(rows, 2, 24)
+    assert found == by_brute_force(rows, 2, 1)
+
+
+def test_a_template_with_a_changing_number_falls_into_small_buckets(spark, written, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    # Made-up order numbers.
+    numbers = [f"{number:012d}" for number in random.Random(6).sample(range(10**12), 12_000)]
+    numbers += [f"{n[:3]}x{n[4:9]}y{n[10:]}" for n in numbers[:40]] + [f"{n[1:]}z" for n in numbers[40:80]]
+    rows = list(enumerate(f"Thank you for your order, its tracking number is {number}" for number in numbers))
+    found = deduplicate_lines(documents(spark, rows)).where("n_similar > 0").select("doc_id")
+
+    # Two numbers can be similar only if they are equal once each has lost two of its digits.
+    shortened = [set(map("".join, combinations(number, 10))) for number in numbers]
+    counts = Counter(rest for own in shortened for rest in own)
+    suspects = [row for row, own in zip(rows, shortened) if any(counts[rest] > 1 for rest in own)]
+    expected = [(doc_id,) for doc_id, *_, n_similar in by_brute_force(suspects, 2, 1) if n_similar]
+    assert sorted(found.collect()) == expected and len(expected) >= 80
+
+    *_, buckets = (table for table in written if "n_before" in table.columns)
+    assert buckets.agg(F.max("n_segments")).first()[0] < 20
+    plans = [table._jdf.queryExecution().executedPlan().toString() for table in written]
+    assert not any("Broadcast" in plan for plan in plans if "Generate" in plan)
+
+
+def test_lines_that_no_cut_can_part_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar_lines, "CROWDED_SEGMENTS", 50)
+    rng = random.Random(5)
+    lines = [f"You have seat {row}{seat} in this hall" for row in ascii_uppercase for seat in ascii_letters]
+    lines += [edited(rng, line, rng.randint(1, 4)) for line in rng.sample(lines, 25)]
+    rng.shuffle(lines)
+    rows = list(enumerate(lines))
+    assert sorted(deduplicate_lines(documents(spark, rows)).collect()) == by_brute_force(rows, 2, 1)
 
 
 def test_documents_that_lose_every_line_go_and_the_rest_keep_their_columns(spark):
@@ -98,7 +138,7 @@ def test_documents_that_lose_every_line_go_and_the_rest_keep_their_columns(spark
     texts = [(None, f"{notice}!\nfirst"), (1, f"{notice}.\n\nfirst"), (2, "Yes\nYet\nYes")]
     texts += [(3, None), (4, " "), (2, "No")]
     rows = documents(spark, texts)
-    kept = drop_duplicate_lines(rows)
+    kept = drop_duplicate_lines(rows, min_length=24)
     assert kept.columns == rows.columns
     assert {(row.doc_id, row.text, row.dropped) for row in kept.collect()} == {
         (doc_id, text, "mine") for doc_id, text in [texts[0], (2, "Yes\nYet"), *texts[3:]]
