@@ -147,7 +147,7 @@ class Descent:
         return halves
 
     def _enter(self, query: np.ndarray, level: np.ndarray, start: np.ndarray, *paths: np.ndarray) -> _Ranges:
-        """Score the points of the cells that some paths have reached, and bound the ranges in which any path goes on."""
+        """Score the points of the cells that some paths reach, and bound the ranges in which any path goes on."""
         treap, (owner, term, cell, weight) = self._treap, paths
         scores, origin = self._scores.reshape(-1), query * treap.width + start
         row, gain = self._rows[term] & (1 << level[owner]) - 1, self._factors[term] * weight
@@ -159,7 +159,8 @@ class Descent:
         n_paths = np.bincount(owner[going_on], minlength=len(query))
         query, level, start, origin, n_paths = (each[n_paths > 0] for each in (query, level, start, origin, n_paths))
         n_columns = np.minimum(1 << level, treap.width - start)
-        so_far = np.maximum.reduceat(scores[concatenated_ranges(origin, origin + n_columns)], offsets_of(n_columns)[:-1])
+        covered = scores[concatenated_ranges(origin, origin + n_columns)]
+        so_far = np.maximum.reduceat(covered, offsets_of(n_columns)[:-1])
         bound = so_far + np.add.reduceat(gain[going_on], offsets_of(n_paths)[:-1])
         return _Ranges(query, level, start, bound, n_paths, term[going_on], cell[going_on], weight[going_on])
 

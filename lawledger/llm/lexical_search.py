@@ -98,7 +98,8 @@ def search_index(index: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     if k < 1:
         raise ValueError("k must be positive")
     n_shards, n_documents = index.agg(F.count("*"), F.coalesce(F.sum("n_documents"), F.lit(0))).first()
-    folded = F.translate(F.make_valid_utf8(F.col("text").cast("string")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.make_valid_utf8(F.col("text").cast("string"))
+    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     asked, size = materialize_measured(
         items.select("item_id", F.explode(F.regexp_extract_all(folded, F.lit(TERM), 0)).alias("term")).distinct(),
         bytes=F.expr("coalesce(sum(octet_length(concat_ws('', item_id, term)) + 48), 0)"),

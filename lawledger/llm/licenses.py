@@ -27,6 +27,7 @@ def scan_licenses(documents: DataFrame, signatures: Sequence[Signature] = SIGNAT
     confidence, and `suppressed`. It is suppressed if it lies within another, where of two with the same words the
     earlier rule wins; or if it overlaps the detection of an earlier rule that does not itself lie within another.
     `labels` are the distinct, sorted labels of the rest, and `score` is their highest confidence, or 0.
+    A repeated row is returned as often, other columns are ignored, and no rows give no rows.
     """
     rules = constant(
         [

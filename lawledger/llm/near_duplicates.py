@@ -30,6 +30,7 @@ def near_duplicate_groups(documents: DataFrame, scheme: MinHashScheme | None = N
 
     A text that is null or has no word has an empty set and is linked with nothing; so is a row without doc_id,
     which is kept. Rows that repeat a doc_id are one document, with the links of all their texts, and are all returned.
+    Other columns are ignored, and no rows give no rows.
     """
     scheme = scheme or MinHashScheme()
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string").cast("binary"))

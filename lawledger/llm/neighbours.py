@@ -64,7 +64,8 @@ def nearest_neighbours(
 
     Both tables have vec_id and embedding. Vectors that are null or zero, or hold a null or non-finite component,
     take no part. A query never finds its own vec_id, ties go to the smaller vec_id, and a shorter vector counts as
-    filled up with zeros. A vec_id names one vector, so repeated rows count once.
+    filled up with zeros. A vec_id names one vector, so repeated rows count once. Other columns are ignored, and an
+    empty table gives no rows.
 
     The tables' shape is the cheapest that finds `min_recall` of the true neighbours of at most `trial_queries`
     queries, with the cost judged from `trial_rows` rows. A query whose probes meet fewer than k rows goes on to

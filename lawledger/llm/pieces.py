@@ -30,6 +30,8 @@ def encode_documents(documents: DataFrame, model: PieceModel, verify: bool = Fal
     Characters outside the vocabulary become their UTF-8 bytes, or one unknown id per run in a model without byte
     pieces. `verify` adds round_trip, whether decoding gives the text back. It is false where the model's
     normalizer changed the text or the text holds the space mark itself, and null for a null text.
+    A repeated row is returned as often, other columns are ignored, and no rows give no rows. A run that cannot be cut,
+    such as tens of thousands of equal letters, is encoded whole but takes seconds.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

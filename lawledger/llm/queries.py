@@ -118,7 +118,7 @@ def whitened_embeddings(spark: SparkSession, path: str) -> DataFrame:
     dimensions = [{"n": n, "total": int(total)} for n, total in zip(model.centre.counts, model.centre.sums)]
     centre = constant(dimensions, "array<struct<n: bigint, total: bigint>>")
     gaps = F.transform("embedding", lambda x, i: F.try_subtract(F.try_multiply(centre[i].n, x), centre[i].total))
-    deviation = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    deviation = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
     measured = whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
     return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
         "vec_id",

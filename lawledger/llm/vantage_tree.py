@@ -71,7 +71,7 @@ class VantageTree:
 
 
 def close_pairs(queries: np.ndarray, points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places of all queries and distinct points that differ in at most `reach` bits, for a few queries at a time."""
+    """The places of all queries and distinct points that differ in at most `reach` bits, a batch at a time."""
     tree = VantageTree.build(points, LEAF_POINTS)
     homes = tree.leaves_of(points)
     by_leaf, starts = np.argsort(homes), offsets_of(np.bincount(homes, minlength=len(tree.inner)))
