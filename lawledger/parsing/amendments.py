@@ -1,72 +1,41 @@
 """Applying amendment notes that change only a paragraph or a phrase.
 
 The history takes a note either as a whole new wording or not at all, so that fingerprints depend on few
-formulas. For reading, this module replays an article's notes in order. A note is applied with all its edits or not
-at all: legal text that is out of date and says so is better than text that is wrong.
+formulas. For reading, this module replays an article's notes in order. A note is applied only if it has been read in
+full, and then with all its edits or none: legal text that is out of date and says so is better than text that is wrong.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawledger.functions.expressions import built_once, count_where, let, record
 from lawledger.functions.keys import KEY
-from lawledger.functions.ordinals import ARTICLES
-from lawledger.functions.text import UNICODE, fingerprint, strip
+from lawledger.functions.text import UNICODE, strip
 from lawledger.operators.frames import expand
-from lawledger.parsing.articles import clean_wording, without_comment_form
-from lawledger.parsing.notes import (
-    NOTE_START,
-    PARAGRAPHS,
-    UNREAD,
-    formula,
-    noted_articles,
-    read_edits,
-    whole_replacement,
-)
+from lawledger.parsing.notes import FORM_LINE, noted_articles
 from lawledger.parsing.paragraphs import is_number, split_paragraphs
+from lawledger.parsing.unread_notes import read_notes
 from lawledger.sources.tables import Tables, open_tables
 
-# A hyphen that is followed by no instruction and no instrument is a bullet within a new wording.
-_NEXT_NOTE = NOTE_START + r"(?s)(?=(?:(?!\n-).)*?(?:بموجب|\b(?:عُ?دلت?|تعديل|إحلال|إضافة|حُ?ذفت?|إلغاء|ألغيت)\b))"
-
-# Other ways to word an edit, each with the standard formula that says the same.
-_QUOTED = r'\s*["(]([^"()]+)[")]'
-_VARIANTS = (
-    (r"(عبارة|كلمة)\s*[«“]([^»”]+)[»”]", '$1 "$2"'),
-    (r'(إحلال|محل|حذف) اسم(?=\s*["(])', "$1 كلمة"),
-    ("(?:ألغيت|إلغاء) (?=الفقر)", "حذف "),
-    (f"تعديل (?:عبارة|كلمة){_QUOTED} إلى(?: عبارة| كلمة)?{_QUOTED}", 'إحلال عبارة "$2" محل عبارة "$1"'),
-    (f"إضافة (?:عبارة|كلمة){_QUOTED} قبل (?:عبارة|كلمة){_QUOTED}", 'إحلال عبارة "$1 $2" محل عبارة "$2"'),
-    (r'(بالنص (?:الآتي|التالي)\s*:)\s*+(?=\P{L}*\p{L})([^"]+)\z', '$1 "$2"'),
-)
-# What else may not be left over in a note: a change to the start or end of something, or a second set of paragraphs.
-_UNPLACEABLE = rf"{UNICODE}(?s){UNREAD}|(?:عجز|صدر)\s+(?:هذه|المادة|الفقرة)|البند|{PARAGRAPHS}.*{PARAGRAPHS}"
-_WORD_PART = r"[\p{L}\p{M}\p{N}]"
+# The letters in the order in which they label paragraphs, and the word with which a note points at the end of a text.
+ABJAD = "أبجدهوزحطيكلمنسعفصقرشتثخذضظغ"
+ENDING = "عجز"
+_WORD_PART = r"[\p{L}\p{M}\p{Nd}]"
 
 
 def amended_articles(tables: Tables) -> DataFrame:
-    """One row per article with amendment notes: its original wording and the wording after all notes.
+    """One row per article with amendment notes: its original_text, and its amended_text after all notes.
 
-    A note that is printed twice counts once. n_partial counts the applied notes that changed less than the whole
-    article. unapplied_notes lists those that state no change in a known form, name a paragraph that is missing or
-    not unique, or quote a phrase that does not stand as whole words in every place that they name.
+    unapplied_notes has the numbers of the notes that changed nothing, and n_applied counts the others. A note is
+    left unapplied if `read_notes` gives a reason; if it names a paragraph that is missing or not unique, or adds one
+    whose label is taken or of the other kind; or if its phrase stands nowhere as whole words. A note that speaks of an
+    ending must find its phrase just once.
     """
-    noted = noted_articles(tables, _NEXT_NOTE).withColumns(
-        {"original_text": clean_wording(F.col("original_text")), "notes": F.array_distinct("notes")}
-    )
-    return expand(noted, _replay_notes()).select(
-        KEY,
-        "article_number",
-        ARTICLES.title(F.col("article_number")).alias("title_ar"),
-        "original_text",
-        "content_ar",
-        fingerprint(F.col("content_ar")).alias("content_hash"),
-        F.size("notes").alias("n_notes"),
-        F.expr("size(notes) - size(unapplied_notes) as n_applied"),
-        "n_partial",
-        "unapplied_notes",
+    original = strip(F.split("original_text", FORM_LINE, 2)[0])
+    replayed = expand(noted_articles(tables).withColumn("original_text", original), _replay_notes())
+    n_applied = F.expr("size(notes) - size(unapplied_notes) as n_applied")
+    return replayed.where("size(notes) > 0").select(
+        KEY, "article_number", "original_text", "amended_text", n_applied, "unapplied_notes"
     )
 
 
@@ -77,50 +46,47 @@ def apply_paragraph_amendments(spark: SparkSession, path: str) -> DataFrame:
 
 @built_once
 def _replay_notes() -> Column:
-    """struct<content_ar, n_partial, unapplied_notes> after folding a row's notes over its original_text."""
+    """struct<amended_text, unapplied_notes> after folding a row's notes over its original_text."""
 
     def step(state: Column, note: Column) -> Column:
-        def outcome(edits: Column, amended: Column) -> Column:
-            is_partial = amended.isNotNull() & F.exists(edits, lambda edit: edit.action != "replace")
-            return record(
-                content_ar=F.coalesce(amended, state.content_ar),
-                n_partial=state.n_partial + is_partial.cast("int"),
-                unapplied_notes=F.array_compact(F.array_append(state.unapplied_notes, F.when(amended.isNull(), note))),
-            )
-
-        reworded = reduce(lambda text, pair: F.regexp_replace(text, formula(pair[0]), pair[1]), _VARIANTS, note)
-        standard = F.when(whole_replacement(note).isNull(), reworded).otherwise(note)
-        return let(
-            let(standard, lambda text: read_edits(text, _UNPLACEABLE)),
-            lambda edits: let(F.aggregate(edits, state.content_ar, _apply), lambda amended: outcome(edits, amended)),
-        )
+        def apply(text: Column, edit: Column) -> Column:
+            return F.when(text.isNotNull(), strip(_edited(text, edit, only_once=note.note_text.contains(ENDING))))
+
+        def outcome(amended: Column) -> Column:
+            unapplied = F.array_append(state.unapplied_notes, F.when(amended.isNull(), note.note_number))
+            text = F.coalesce(amended, state.amended_text)
+            return record(amended_text=text, unapplied_notes=F.array_compact(unapplied))
+
+        return let(F.aggregate(note.edits, F.when(note.reason.isNull(), state.amended_text), apply), outcome)
 
-    start = F.expr("(original_text as content_ar, 0 as n_partial, cast(array() as array<string>) as unapplied_notes)")
-    return F.aggregate("notes", start, step)
+    start = F.expr("(original_text as amended_text, cast(array() as array<int>) as unapplied_notes)")
+    return F.aggregate(read_notes("notes"), start, step)
 
 
-def _apply(text: Column, edit: Column) -> Column:
-    """The text after an edit, or null if this edit or an earlier one cannot be applied."""
+def _edited(text: Column, edit: Column, only_once: Column) -> Column:
+    """The text after an edit, or null if the edit cannot be applied."""
 
-    def edited(parts: Column) -> Column:
+    def by_paragraph(parts: Column) -> Column:
         each_is_found = F.forall(edit.paragraphs, lambda label: count_where(parts, lambda one: one.label == label) == 1)
         return (
             F.when(edit.action == "add", _with_paragraph(parts, edit))
             .when(~each_is_found, None)
-            .when(edit.old_text.isNotNull(), _with_phrase_changed(parts, edit))
+            .when(edit.old_text.isNotNull(), _with_phrase_changed(parts, edit, only_once))
             .otherwise(F.transform(parts, lambda part: _rewritten(part, edit)))
         )
 
-    return strip(
-        F.when(text.isNull() | (edit.action == "unknown"), None)
-        .when(edit.action == "replace", without_comment_form(edit.new_text))
+    # With a last line feed, every paragraph ends in one. An edit that names none sees the text as a single part.
+    whole = record(label=F.lit(None).cast("string"), opening=F.lit(""), body=text, n_items=F.lit(0))
+    parts = F.when(F.size(edit.paragraphs) > 0, split_paragraphs(F.concat(text, F.lit("\n")))).otherwise(F.array(whole))
+    return (
+        F.when(edit.action == "replace", edit.new_text)
         .when(edit.action == "append", F.concat_ws(" ", text, edit.new_text))
-        .otherwise(F.array_join(let(split_paragraphs(F.concat(text, F.lit("\n"))), edited), ""))
+        .otherwise(F.array_join(let(parts, by_paragraph), ""))
     )
 
 
-def _is_named(part: Column, edit: Column) -> Column:
-    return part.label.isNotNull() & F.array_contains(edit.paragraphs, part.label)
+def _is_meant(part: Column, edit: Column) -> Column:
+    return (F.size(edit.paragraphs) == 0) | (part.label.isNotNull() & F.array_contains(edit.paragraphs, part.label))
 
 
 def _unchanged(part: Column) -> Column:
@@ -128,51 +94,55 @@ def _unchanged(part: Column) -> Column:
 
 
 def _new_paragraph(opening: Column, edit: Column) -> Column:
-    """The edit's wording as a line with the opening, unless it brings its own label."""
-    has_label = let(
-        split_paragraphs(edit.new_text),
-        lambda own: (own[0].body == "") & (F.get(own, 1).label == F.get(edit.paragraphs, 0)),
-    )
-    return F.concat(F.when(has_label, "").otherwise(F.concat(opening, F.lit(" "))), strip(edit.new_text), F.lit("\n"))
+    return F.concat(opening, F.lit(" "), edit.new_text, F.lit("\n"))
 
 
 def _rewritten(part: Column, edit: Column) -> Column:
     """A paragraph, with all its items, after an edit that deletes or rewrites paragraphs."""
     return (
-        F.when(~_is_named(part, edit), _unchanged(part))
+        F.when(~_is_meant(part, edit), _unchanged(part))
         .when(edit.action == "delete", "")
         .otherwise(_new_paragraph(part.opening, edit))
     )
 
 
 def _with_paragraph(parts: Column, edit: Column) -> Column:
-    """The new paragraph goes before the first with a higher number. Its label must be free and of the others' kind."""
+    """The new paragraph goes before the first with a higher label. Its label must be free and of the others' kind."""
+
+    def rank(label: Column) -> Column:
+        in_abjad = F.position(F.translate(label, "اإ", "أأ"), F.lit(ABJAD))
+        return record(first=F.when(is_number(label), F.length(label)).otherwise(in_abjad), then=label)
+
     label = edit.paragraphs[0]
     fits = F.forall(F.array_compact(parts.label), lambda one: (one != label) & (is_number(one) == is_number(label)))
-    is_later = F.transform(parts, lambda part: part.label.try_cast("bigint") > label.try_cast("bigint"))
+    is_later = F.transform(parts, lambda part: rank(part.label) > rank(label))
     place = F.array_position(F.array_append(is_later, True), True).cast("int")
     new = _new_paragraph(F.concat(label, F.lit("-")), edit)
     return F.when(fits, F.array_insert(F.transform(parts, _unchanged), place, new))
 
 
-def _with_phrase_changed(parts: Column, edit: Column) -> Column:
-    """Changes every occurrence as whole words, in each named paragraph or else anywhere in the article."""
-    literal = F.regexp_replace(strip(edit.old_text), r"\p{Punct}", r"\\$0")
-    phrase = F.concat(F.lit(f"(?<!{_WORD_PART})"), F.regexp_replace(literal, rf"{UNICODE}\s+", r"\\s+"))
-    words = F.concat(phrase, F.lit(f"(?!{_WORD_PART})"))
-    # A removed phrase takes the blanks on one side along.
-    pattern = F.when(edit.action == "remove", F.concat(F.lit(r"\h"), words, F.lit("|"), words, F.lit(r"\h*")))
-    new = F.coalesce(F.regexp_replace(strip(edit.new_text), r"[\\$]", r"\\$0"), F.lit(""))
+def _with_phrase_changed(parts: Column, edit: Column, only_once: Column) -> Column:
+    """Changes every exact occurrence that stands as whole words within the stripped text of the parts meant."""
+    is_removal = edit.action == "remove"
+    literal = F.regexp_replace(edit.old_text, r"\p{Punct}", r"\\$0")
+    # A removed phrase takes the space before it along.
+    space = F.when(is_removal, " ?").otherwise("")
+    new = F.coalesce(F.regexp_replace(edit.new_text, r"[\\$]", r"\\$0"), F.lit(""))
     replacement = F.concat(F.when(edit.action == "insert", "$0 ").otherwise(""), new)
 
     def change(regex: Column) -> Column:
+        def count(so_far: Column, part: Column) -> Column:
+            return so_far + F.when(_is_meant(part, edit), F.regexp_count(strip(part.body), regex)).otherwise(0)
+
         def changed(part: Column) -> Column:
-            is_in_scope = _is_named(part, edit) | (F.size(edit.paragraphs) == 0)
-            body = F.when(is_in_scope, F.regexp_replace(part.body, regex, replacement)).otherwise(part.body)
-            return F.concat(part.opening, body)
+            text, blanks = strip(part.body), F.regexp_extract(part.body, rf"{UNICODE}\A\s*", 0)
+            loses_space = is_removal & (F.regexp_instr(text, regex) == 1)
+            before = F.when(loses_space, F.regexp_replace(blanks, r" \z", "")).otherwise(blanks)
+            after = F.substr(part.body, F.length(blanks) + F.length(text) + 1)
+            edited = F.concat(part.opening, before, F.regexp_replace(text, regex, replacement), after)
+            return F.when(_is_meant(part, edit), edited).otherwise(_unchanged(part))
 
-        in_each = F.forall(parts, lambda part: ~_is_named(part, edit) | F.regexp_like(part.body, regex))
-        in_any = F.exists(parts, lambda part: F.regexp_like(part.body, regex))
-        return F.when((literal != "") & in_each & in_any, F.transform(parts, changed))
+        is_clear = let(F.aggregate(parts, F.lit(0), count), lambda found: (found == 1) | ((found > 1) & ~only_once))
+        return F.when(is_clear, F.transform(parts, changed))
 
-    return let(F.concat(F.lit(UNICODE), F.coalesce(pattern, words)), change)
+    return let(F.concat(space, F.lit(f"(?<!{_WORD_PART})"), literal, F.lit(f"(?!{_WORD_PART})")), change)

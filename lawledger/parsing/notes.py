@@ -24,17 +24,17 @@ INSTRUMENT_DATE = UNICODE + r"تاريخ\s*(\d{1,4})\s*/\s*(\d{1,2})\s*/\s*(\d{1
 PHRASE = r'(?:عبارة|كلمة)\s*("[^"]+"|\([^()]+\))'
 _NAMED = rf"\(\s*(?:{LABEL})\s*\)"
 PARAGRAPHS = rf"الفقر(?:ة|تين|ات)\s*{_NAMED}(?:\s*و\s*{_NAMED})*"
-_WORDING = rf'(?:(?!إحلال|حذف|إضافة|تعديل\s|{PARAGRAPHS})[^"])*?بالنص\s+(?:الآتي|التالي)\s*:\s*("[^"]+")'
+_WORDING = rf'((?:(?!إحلال|حذف|إضافة|تعديل\s|{PARAGRAPHS})[^"])*?)بالنص\s+(?:الآتي|التالي)\s*:\s*("[^"]+")'
 # Each action's formula, in which a space stands for any white space, and what its groups hold.
 FORMULAS = {
     "substitute": (f"إحلال {PHRASE} محل {PHRASE}", ("new", "old")),
     "insert": (f"إضافة {PHRASE} بعد {PHRASE}", ("new", "old")),
     "remove": (f"حذف {PHRASE}", ("old",)),
-    "append": (f"إضافة عبارة إلى نهاية المادة{_WORDING}", ("new",)),
+    "append": (f"إضافة عبارة إلى نهاية المادة{_WORDING}", ("aside", "new")),
     "delete": (f"حُ?ذفت? ({PARAGRAPHS})", ("labels",)),
-    "rewrite": (f"(?:عُ?دلت|تعديل) الفقرة ({_NAMED}){_WORDING}", ("labels", "new")),
-    "add": (f"إضافة فقرة تحمل الرقم ({_NAMED}){_WORDING}", ("labels", "new")),
-    "replace": (f"(?:عُ?دلت|تعديل) هذه المادة{_WORDING}", ("new",)),
+    "rewrite": (f"(?:عُ?دلت|تعديل) الفقرة ({_NAMED}){_WORDING}", ("labels", "aside", "new")),
+    "add": (f"إضافة فقرة تحمل الرقم ({_NAMED}){_WORDING}", ("labels", "aside", "new")),
+    "replace": (f"(?:عُ?دلت|تعديل) هذه المادة{_WORDING}", ("aside", "new")),
 }
 # The words that show a wording to be less than the whole article, and those that show an instruction left unread.
 PARTIAL = rf"{UNICODE}إحلال|حذف|إضافة|الفقر(?:ة|تين|ات)\s|(?:عجز|صدر)\s+(?:هذه|المادة)"
@@ -46,7 +46,10 @@ def formula(pattern: str) -> str:
     return UNICODE + pattern.replace(" ", r"\s+")
 
 
-def noted_articles(tables: Tables, note_start: str = NOTE_START) -> DataFrame:
+ANY_FORMULA = formula("|".join(pattern for pattern, _ in FORMULAS.values()))
+
+
+def noted_articles(tables: Tables) -> DataFrame:
     """raw_object_key, article_number, original_text and `notes` of each article with notes, in both stores of pages.
 
     Of several writes of a key the last in `amended_objects` counts, and the one in `bronze_objects` only without
@@ -57,7 +60,7 @@ def noted_articles(tables: Tables, note_start: str = NOTE_START) -> DataFrame:
         stores.append(tables["amended_objects"].select(KEY, "raw_text", "object_id"))
     keys = union_all(store.select(KEY, "object_id") for store in stores).where(is_page_key(KEY)).dropna()
     last_writes = keys.groupBy(KEY).agg(F.max("object_id").alias("last_id"))
-    articles = union_all(map(raw_pages, stores)).select(KEY, "object_id", F.inline(_noted_articles(note_start)))
+    articles = union_all(map(raw_pages, stores)).select(KEY, "object_id", F.inline(_noted_articles()))
     return articles.join(last_writes, KEY, "left").where("object_id <=> last_id").drop("object_id", "last_id")
 
 
@@ -72,21 +75,20 @@ def whole_replacement(note: Column) -> Column:
     return let(F.split(note, REPLACEMENT_MARKER), after_marker)
 
 
-def read_edits(note: Column, unread: str = UNREAD) -> Column:
+def read_edits(note: Column) -> Column:
     """array<struct<action, paragraphs, old_text, new_text>> of a note, from left to right.
 
     An edit of a phrase applies to the first paragraphs that the rest of the note names. A note without a known
-    formula, or whose rest matches `unread`, is a single `unknown`, so that no note is ever half understood.
+    formula, or whose rest holds a further instruction, is a single `unknown`.
     """
-    any_formula = formula("|".join(pattern for pattern, _ in FORMULAS.values()))
 
     def from_formulas(matches: Column, rest: Column) -> Column:
         scope = F.regexp_extract(rest, UNICODE + PARAGRAPHS, 0)
         edits = F.transform(matches, lambda match: F.coalesce(*(_edit_if(name, match, scope) for name in FORMULAS)))
-        return F.when((F.size(matches) > 0) & ~rest.rlike(unread), edits)
+        return F.when((F.size(matches) > 0) & ~rest.rlike(UNREAD), edits)
 
     found = record(
-        matches=F.regexp_extract_all(note, F.lit(any_formula), 0), rest=F.array_join(F.split(note, any_formula), "|")
+        matches=F.regexp_extract_all(note, F.lit(ANY_FORMULA), 0), rest=F.array_join(F.split(note, ANY_FORMULA), "|")
     )
     return F.coalesce(
         let(whole_replacement(note), lambda new: F.when(new.isNotNull(), F.array(_edit("replace", new=new)))),
@@ -95,6 +97,13 @@ def read_edits(note: Column, unread: str = UNREAD) -> Column:
     )
 
 
+def beside_edits(note: Column) -> Column:
+    """A note with blanks in the place of its edits. The words between an instruction and its wording stay."""
+    meanings = [meaning for _, own in FORMULAS.values() for meaning in own]
+    asides = "".join(f"${number}" for number, meaning in enumerate(meanings, start=1) if meaning == "aside")
+    return F.regexp_replace(note, ANY_FORMULA, f" {asides} ")
+
+
 def amendment_notes(spark: SparkSession, path: str) -> DataFrame:
     """Every article's amendment notes in text order, with the number and date of the amending instrument."""
 
@@ -124,9 +133,9 @@ def _numbered_notes(spark: SparkSession, path: str) -> DataFrame:
 
 
 @built_once
-def _noted_articles(note_start: str) -> Column:
+def _noted_articles() -> Column:
     def split_notes(section: Column) -> Column:
-        return F.transform(F.split(F.split(section.notes, FORM_LINE, 2)[0], note_start), strip)
+        return F.transform(F.split(F.split(section.notes, FORM_LINE, 2)[0], NOTE_START), strip)
 
     def articles(sections: Column, noted: Column) -> Column:
         def gather(first: Column) -> Column:
@@ -149,8 +158,8 @@ def _edit_if(action: str, match: Column, scope: Column) -> Column:
     pattern, meanings = FORMULAS[action]
     whole = formula(rf"\A{pattern}\z")
     groups = {meaning: F.regexp_extract(match, whole, number) for number, meaning in enumerate(meanings, start=1)}
-    labels = scope if "old" in groups else groups.pop("labels", None)
-    quoted = {meaning: F.regexp_replace(text, r"\A.|.\z", "") for meaning, text in groups.items()}
+    labels = scope if "old" in groups else groups.get("labels")
+    quoted = {meaning: F.regexp_replace(groups[meaning], r"\A.|.\z", "") for meaning in groups.keys() & {"old", "new"}}
     return F.when(match.rlike(whole), _edit(action, labels, **quoted))
 
 

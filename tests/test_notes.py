@@ -1,63 +1,13 @@
 """Notes, edits and paragraphs agree with a reading by Python's own regular expressions. All examples are made up."""
 
 import re
-from collections import Counter
 from datetime import date
 
 from lawledger.parsing.notes import amendment_edits, amendment_notes
 from lawledger.parsing.paragraphs import article_paragraphs
-from tests.plain.page import Page
+from tests.plain.notes import edits_of, label_of, notes_at
 from tests.support import assert_rows, read_rows, write_tables
 
-P = r'(?:عبارة|كلمة)\s*(?:"[^"]+"|\([^()]+\))'
-L = r"\(\s*(?:\d+|[أ-ي]ـ?)\s*\)"
-G = rf"الفقر(?:ة|تين|ات)\s*{L}(?:\s*و\s*{L})*"
-T = rf'(?:(?!إحلال|حذف|إضافة|تعديل\s|{G})[^"])*?بالنص\s+(?:الآتي|التالي)\s*:\s*"[^"]+"'
-EDIT = re.compile(
-    f"(?P<substitute>إحلال {P} محل {P})|(?P<insert>إضافة {P} بعد {P})|(?P<remove>حذف {P})"
-    f"|(?P<append>إضافة عبارة إلى نهاية المادة{T})|(?P<delete>حُ?ذفت? {G})|(?P<rewrite>(?:عُ?دلت|تعديل) الفقرة {L}{T})"
-    f"|(?P<add>إضافة فقرة تحمل الرقم {L}{T})|(?P<replace>(?:عُ?دلت|تعديل) هذه المادة{T})".replace(" ", r"\s+")
-)
-MARKER = r"(?s)(?:وبهذا\s*يصبح|ويكون)\s*نص\s*المادة.*?(?:كما\s*يل[ىي]|كالتال[ىي])|لتكون\s*بالنص\s*التالي"
-
-
-def label_of(written: str) -> str:
-    label = written.strip("()").strip()
-    return str(int(label)) if label.isdecimal() else label[0]
-
-
-def notes_at(path: str, calendar) -> list[tuple]:
-    writes = read_rows(path, "bronze_objects") + sorted(read_rows(path, "amended_objects"), key=lambda r: r.object_id)
-    notes, numbers = [], Counter()
-    for key, text in {row.raw_object_key: row.raw_text for row in writes}.items():
-        for heading in Page(key, text, calendar).headings if key.endswith("/raw.txt") else ():
-            block = heading.section if heading.is_repeat else heading.section.partition("تعديلات المادة")[2]
-            lines = block.split("\n")
-            end = next((i for i, line in enumerate(lines) if line.strip() in ("الإسم", "الاسم")), None)
-            for note in filter(None, map(str.strip, "\n".join(["", *lines[:end]]).split("\n-"))):
-                numbers[key, heading.number] += 1
-                notes.append((key, heading.number, numbers[key, heading.number], note))
-    return notes
-
-
-def edits_of(note: str) -> list[tuple]:
-    end = max((match.end() for match in re.finditer(MARKER, note)), default=len(note))
-    wording = re.sub(r"\A[\s:;,،.-]+", "", note[end:])
-    if wording and not re.search(r"إحلال|حذف|إضافة|الفقر(ة|تين|ات)\s|(عجز|صدر)\s+(هذه|المادة)", note[:end]):
-        return [("replace", (), None, re.sub(r"(?s)\A\((.*?)(\)\.?)?\Z", r"\1", wording).strip())]
-    rest, edits = EDIT.sub("#", note), []
-    for match in EDIT.finditer(note):
-        action, labels = match.lastgroup, re.findall(L, match[0])
-        if action in ("substitute", "insert", "remove"):
-            *new, old = (re.search(r'(?s)["(](.*).', phrase)[1] for phrase in re.findall(P, match[0]))
-            labels, new = re.findall(L, "".join(re.findall(G, rest)[:1])), next(iter(new), None)
-        elif action == "delete":
-            old = new = None
-        else:
-            labels, old, new = labels[: action in ("rewrite", "add")], None, match[0].split('"')[1]
-        edits.append((action, tuple(map(label_of, labels)), old, new))
-    return edits if edits and not re.search("إحلال|حذف|إضافة|الفرعية|بالنص", rest) else [("unknown", (), None, None)]
-
 
 def test_notes_and_edits(spark, path, calendar):
     notes, cited = notes_at(path, calendar), []
