@@ -20,20 +20,19 @@ HUNDREDS = (
     "التسعمائة",
 )
 
-# Headings are recognized in words up to this number; beyond it they need digits.
-HIGHEST_SPELLED_HEADING = 30
 LARGEST_INT = 2**31 - 1
 
 
 @dataclass(frozen=True)
 class Numbering:
-    """How the parts of one kind are numbered and titled."""
+    """How the parts of one kind are numbered and titled. Beyond `highest_spelled`, a heading needs digits."""
 
     noun: str
     units: tuple[str, ...]
     compound_one: str
     teen: str
     highest: int
+    highest_spelled: int = 30
 
     def spell(self, number: int) -> str:
         """The ordinal of a number from 1 to `highest`."""
@@ -58,12 +57,14 @@ class Numbering:
     @cached_property
     def heading_words(self) -> list[str]:
         """The ordinals that a heading may spell out, in order."""
-        return [self.spell(number) for number in range(1, HIGHEST_SPELLED_HEADING + 1)]
+        return [self.spell(number) for number in range(1, self.highest_spelled + 1)]
 
     @cached_property
     def word_pattern(self) -> str:
         """A regex for those ordinals that prefers the longest."""
-        return f"(?:{'|'.join(sorted(self.heading_words, key=len, reverse=True))})"
+        below_hundred = f"(?:{'|'.join(sorted(self.heading_words[:99], key=len, reverse=True))})"
+        hundreds = "|".join(self.heading_words[99::100])
+        return f"(?:{hundreds}|{below_hundred}(?: بعد (?:{hundreds}))?)" if hundreds else below_hundred
 
     def title(self, number: Column) -> Column:
         """The canonical title of a number; null outside 1 to `highest`."""

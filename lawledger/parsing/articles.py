@@ -8,17 +8,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lawledger.functions.expressions import built_once, distinct_by, last_where, let, record
-from lawledger.functions.ordinals import ARTICLES
+from lawledger.functions.ordinals import ARTICLES, Numbering
 from lawledger.functions.text import UNICODE, fingerprint, or_null, strip
 from lawledger.parsing.headings import find_marks, locate_marks
 
-# The ways to write an article's number, and a whole heading: such a number with the rest of its line. With
-# nothing after its number, a heading takes in the next line; stored fingerprints depend on this.
-NUMBERED = (
-    rf"(?:(?:المادة|مادة)\s*(?:{ARTICLES.word_pattern}|\(\s*\d+\s*\)|\d+)"
-    rf"|\(المادة\s+{ARTICLES.word_pattern}\)"
-    r"|المادة\s+رقم\s*\(\d+\))"
-)
+
+def numbered_article(numbering: Numbering) -> str:
+    """A regex for the ways to write an article's number."""
+    return (
+        rf"(?:(?:المادة|مادة)\s*(?:{numbering.word_pattern}|\(\s*\d+\s*\)|\d+)"
+        rf"|\(المادة\s+{numbering.word_pattern}\)"
+        r"|المادة\s+رقم\s*\(\d+\))"
+    )
+
+
+# A whole heading is such a number with the rest of its line. With nothing after its number, a heading takes in the
+# next line; stored fingerprints depend on this.
+NUMBERED = numbered_article(ARTICLES)
 HEADING = rf"{UNICODE}(?m)^{NUMBERED}\s*:?.*$"
 
 # The caption above an article's amendment notes, the phrases in a note that announce a new wording, and the

@@ -11,7 +11,8 @@ from lawledger.parsing.headings import find_marks, locate_marks
 # The two structural levels. Parts count as chapters only in a page that has no chapters.
 CHAPTER_LEVEL = "الفصل"
 PART_LEVEL = "الباب"
-HEADING = rf"{UNICODE}(?m)^({CHAPTER_LEVEL}|{PART_LEVEL})\s*(?:{CHAPTERS.word_pattern}|\(\s*\d+\s*\)|\d+)(.*)$"
+NUMBERED = rf"({CHAPTER_LEVEL}|{PART_LEVEL})\s*(?:{CHAPTERS.word_pattern}|\(\s*\d+\s*\)|\d+)"
+HEADING = rf"{UNICODE}(?m)^{NUMBERED}(.*)$"
 
 # The titles of the chapter that holds the articles outside any other.
 FALLBACK_TITLE_AR = "بدون فصول"

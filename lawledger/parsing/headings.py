@@ -7,14 +7,17 @@ from lawledger.functions.expressions import let, offsets, record
 from lawledger.functions.ordinals import Numbering
 
 
-def find_marks(text: Column | str, pattern: str, numbering: Numbering) -> Column:
-    """array<struct<line, number>> of the pattern's matches."""
+def heading_number(heading: Column, numbering: Numbering) -> Column:
+    """The value of the first number in a heading."""
     # Every ordinal starts with the definite article, which spares trying them all at every position.
     first_number = rf"(?=ال)(?!^){numbering.word_pattern}|\p{{Nd}}+"
-    return F.transform(
-        F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda line: record(line=line, number=let(F.regexp_extract(line, first_number, 0), numbering.read)),
-    )
+    return let(F.regexp_extract(heading, first_number, 0), numbering.read)
+
+
+def find_marks(text: Column | str, pattern: str, numbering: Numbering) -> Column:
+    """array<struct<line, number>> of the pattern's matches."""
+    lines = F.regexp_extract_all(text, F.lit(pattern), 0)
+    return F.transform(lines, lambda line: record(line=line, number=heading_number(line, numbering)))
 
 
 def locate_marks(text: Column | str, pattern: str, first_marks: Column) -> Column:
