@@ -1,7 +1,8 @@
 """The raw store as a folder tree with one text file per object, the form in which it is exchanged.
 
 Spark's own file sources list every file in one process and skip empty files. Here the executors walk the
-tree level by level instead. Roots are local or mounted paths, or any URI that `pyarrow.fs` can open.
+tree level by level instead, or take the keys from an inventory, which shares even one date's listing among many tasks.
+Roots are local or mounted paths, or any URI that `pyarrow.fs` can open.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawledger.functions.keys import PAGE_FILE, key_date, key_document_id
+from lawledger.functions.keys import PAGE_FILE, is_key_of_date, is_page_key, key_date, key_document_id
 from lawledger.functions.text import or_empty
 from lawledger.operators.frames import small_frame
 from lawledger.sources.files import Folder
@@ -41,10 +42,9 @@ def write_raw_folder(objects: DataFrame, root: str) -> int:
         files, base = _open(location)
         for batch in batches:
             for key, content in zip(batch["key"].to_pylist(), batch["content"].to_pylist()):
-                if {"", ".", ".."} & set(key.split("/")):
-                    raise ValueError(f"The key {key!r} is not a path below the root")
-                files.create_dir(posixpath.dirname(f"{base}/{key}"))
-                with files.open_output_stream(f"{base}/{key}", compression=None) as stream:
+                path = _path_below(base, key)
+                files.create_dir(posixpath.dirname(path))
+                with files.open_output_stream(path, compression=None) as stream:
                     stream.write(content)
             yield batch.select(["key"])
 
@@ -54,12 +54,8 @@ def write_raw_folder(objects: DataFrame, root: str) -> int:
     return contents.mapInArrow(write, "key string").count()
 
 
-def read_raw_folder(spark: SparkSession, root: str, collection_date: date | None = None) -> DataFrame:
-    """The page files below a root. With a date, only that date's folder is listed.
-
-    Columns: raw_object_key, collection_date, document_id, size_bytes, raw_text and is_valid_utf8. A file that
-    is not valid UTF-8 is reported by that flag and has null text, so a load puts it into quarantine.
-    """
+def list_documents(spark: SparkSession, root: str, collection_date: date | None = None) -> DataFrame:
+    """The `key` of each entry in the date folders below a root, or in one of them. One task lists a date."""
     location = Folder(spark, root).uri
 
     def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,21 +64,49 @@ def read_raw_folder(spark: SparkSession, root: str, collection_date: date | None
         for keys in batched(children, _FILES_PER_BATCH):
             yield pa.record_batch({"key": keys})
 
+    dates = small_frame(spark, [{"key": collection_date or ""}], "key string")
+    if not collection_date:
+        dates = dates.mapInArrow(list_children, "key string").repartition(spark.sparkContext.defaultParallelism, "key")
+    return dates.mapInArrow(list_children, "key string")
+
+
+def write_inventory(objects: DataFrame, folder: str) -> None:
+    """Add the keys of some objects to an inventory, a Parquet folder with the column `key`."""
+    objects.select(F.col("raw_object_key").alias("key")).sortWithinPartitions("key").write.parquet(folder, "append")
+
+
+def read_raw_folder(
+    spark: SparkSession, root: str, collection_date: date | None = None, inventory: DataFrame | None = None
+) -> DataFrame:
+    """The page files below a root. With a date, only that date's folder is listed.
+
+    Columns: raw_object_key, collection_date, document_id, size_bytes, raw_text and is_valid_utf8. A file that
+    is not valid UTF-8 is reported by that flag and has null text, so a load puts it into quarantine.
+
+    An `inventory` has the files' paths below the root as `key`, as from `write_inventory` or an object store's daily
+    report. No folder is listed then: each task takes the keys between two prefixes of document ids. A key may be
+    repeated or have lost its file, but a file without a key is not found.
+    """
+    folder = Folder(spark, root)
+    location = folder.uri
+
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _open(location)
-        found = (path for key in _keys(batches) for path in _files_at(files, f"{base}/{key}"))
+        found = (path for key in _keys(batches) for path in _files_at(files, _path_below(base, key)))
         for paths in batched((path for path in found if path.endswith(f"/{PAGE_FILE}")), _FILES_PER_BATCH):
             keys = [path.removeprefix(f"{base}/") for path in paths]
             yield pa.record_batch({"key": keys, "content": [_read(files, path) for path in paths]})
 
-    if not Folder(spark, root).exists(""):
+    if not folder.exists(""):
         raise FileNotFoundError(location)
-    cores = spark.sparkContext.defaultParallelism
-    entries = small_frame(spark, [{"key": collection_date or ""}], "key string")
-    if not collection_date:
-        entries = entries.mapInArrow(list_children, "key string").repartition(cores, "key")
-    documents, size = materialize_measured(entries.mapInArrow(list_children, "key string"))
-    entries = documents.repartition(max(cores, math.ceil(size["rows"] / DOCUMENTS_PER_TASK)), "key")
+    if inventory is None:
+        listed = list_documents(spark, root, collection_date)
+    else:
+        of_date = is_key_of_date("key", collection_date) if collection_date else F.lit(True)
+        listed = inventory.where(is_page_key("key") & of_date).select("key").distinct()
+    documents, size = materialize_measured(listed)
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size["rows"] / DOCUMENTS_PER_TASK))
+    entries = documents.repartitionByRange(n_tasks, "key")
     text = F.col("content").cast("string")
     return entries.mapInArrow(read_pages, "key string, content binary").select(
         F.col("key").alias("raw_object_key"),
@@ -100,6 +124,12 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def _path_below(base: str, key: str) -> str:
+    if {"", ".", ".."} & set(key.split("/")):
+        raise ValueError(f"The key {key!r} is not a path below the root")
+    return f"{base}/{key}"
+
+
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     return (key for batch in batches for key in batch["key"].to_pylist())
 
@@ -116,10 +146,11 @@ def _names(files: fs.FileSystem, folder: str) -> Iterator[str]:
 
 
 def _files_at(files: fs.FileSystem, path: str) -> list[str]:
-    """The path itself if it is a file, else all files below it."""
+    """The path itself if it is a file, else all files below it, and none if it is gone."""
     if files.get_file_info(path).is_file:
         return [path]
-    return [entry.path for entry in files.get_file_info(fs.FileSelector(path, recursive=True)) if entry.is_file]
+    below = files.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=True))
+    return [entry.path for entry in below if entry.is_file]
 
 
 def _read(files: fs.FileSystem, path: str) -> bytes:
