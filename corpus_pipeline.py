@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder with the corpus tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. No rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +20,26 @@ from lawledger.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that `lang` names, null and empty ones too."""
+    """Drop the documents that are not clearly in one of the languages that `lang` names, null and empty ones too.
+
+    Repeated rows teach once and share their fate. If no row has a language, all stay.
+    """
     return drop_unidentified(docs, fit_language_model(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that rules learned from the table `labels` find poor. Without labels, all stay."""
+    """Drop the documents that rules learned from the table `labels` find poor. Without labels, all stay.
+
+    A null text is judged like an empty one. Repeated rows teach once and share their fate.
+    """
     return drop_low_quality(docs, fit_quality_model(docs, quality_labels(spark, sf_dir)))
 
 
 def remove_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within two edits of an earlier one, and the documents that lose them all; update n_chars."""
+    """Remove lines within two edits of an earlier one, and the documents that lose them all; update n_chars.
+
+    Null and blank texts stay. Repeated rows are one document, so they take no line from each other.
+    """
     cleaned = drop_duplicate_lines(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cleaned
 

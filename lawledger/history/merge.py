@@ -2,11 +2,15 @@
 
 The outcome equals that of loading the pages one by one in their `load_order`, but each level (law, version,
 chapter, revision, link) is one aggregation of the batch and one join with the stored table. "The first page
-wins" becomes a minimum over the load order and "the last page wins" a maximum. Stored tables are cut down
-to what the batch can match at the scan, so the laws that it leaves alone are neither hashed nor shuffled.
+wins" becomes a minimum over the load order and "the last page wins" a maximum.
+
+Once the batch's laws are known, only their buckets of the other tables are read, and revisions are matched by the
+hashes that are filed with them. Parts that are not filed by law, such as adopted ones, are scanned whole, but their
+rows of other laws are dropped before anything is hashed or shuffled.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,81 +19,51 @@ from lawledger.functions.text import fingerprint
 from lawledger.history.links import PLACE, appearance, article_places, flag_changes
 from lawledger.history.versions import EFFECTIVE_DATE_FIELD
 from lawledger.operators.concurrency import run_together, shared_property
-from lawledger.operators.frames import compute_once, lookup, union_all
+from lawledger.operators.frames import lookup, union_all
 from lawledger.operators.merge import identify, near
 from lawledger.operators.ordered import number_rows
 from lawledger.parsing.effective import DIAGNOSIS
-from lawledger.sources.schemas import HISTORY
-from lawledger.sources.scratch import materialize
+from lawledger.sources.parts import law_bucket
+from lawledger.sources.scratch import materialize, materialize_measured
 from lawledger.sources.tables import Tables
 
 LAW = ["title_ar", "issue_date"]
 VERSION = ["page_hash", *LAW]
-ID_COLUMNS = (
-    "status_id", "law_id", "law_version_id", "extraction_id", "chapter_id", "article_id", "article_version_id",
-)
-
-
-@dataclass(frozen=True)
-class Baseline:
-    """What a merge must know about the history beforehand.
-
-    `source_id` is the publisher's id; without one, no law is recognized as stored. `last_ids` has the highest
-    id of each kind that is mentioned anywhere, so that no new row adopts the orphans of a deleted one.
-    """
-
-    source_id: int | None
-    n_laws: int
-    last_ids: dict[str, int]
-
-    @classmethod
-    def of(cls, history: Tables, source_name: str) -> "Baseline":
-        mentions = (
-            history[name].selectExpr(
-                f"'{name}' as name", *(column for column in schema.columns if column in ID_COLUMNS)
-            )
-            for name, schema in HISTORY.items()
-            if schema.key[0] in ID_COLUMNS
-        )
-        sources = history["law_sources"].where(F.col("name_en") == source_name).select("source_id")
-        found = union_all([sources, *mentions]).selectExpr(
-            "min(source_id)", "count_if(name = 'laws')", *(f"greatest(max({column}), 0)" for column in ID_COLUMNS)
-        )
-        source_id, n_laws, *last_ids = found.first()
-        return cls(source_id, n_laws, dict(zip(ID_COLUMNS, last_ids)))
 
 
 @dataclass
 class HistoryMerge:
     """The rows that a batch implies at each level, each with its id, `is_new` and its `stored` counterpart.
 
-    `pages` are `n_pages` loadable pages from `parse_pages`, each with its own `load_order`. A level is computed
+    `pages` are `n_pages` loadable pages from `parse_pages`, each with its own `load_order`. `source_id` is the
+    publisher's id; without one, no law is recognized as stored. New ids lie above `last_ids`. A level is computed
     on first use and then read from a scratch table, so all later steps see the same ids.
     """
 
     pages: DataFrame
     n_pages: int
     history: Tables
-    baseline: Baseline
+    source_id: int | None
+    last_ids: dict[str, int]
+    _measures: dict[str, dict] = field(default_factory=dict)
 
     @shared_property
     def statuses(self) -> DataFrame:
         """One row per status_ar."""
         seen = self.pages.groupBy("status_ar").agg(_n_pages())
         stored = self.history["law_statuses"].drop("status_en")
-        return materialize(self._identify(seen, stored, ["status_ar"], "status_id"))
+        return self._settle(self._identify(seen, stored, ["status_ar"], "status_id"), "status_id")
 
     @shared_property
     def laws(self) -> DataFrame:
-        """One row per title and issue date, with the dates of its `first` page and its `last_number` so far."""
+        """One row per title and issue date, with the dates of its `first` page."""
         first = _first("issue_date_hijri", "publication_date", "publication_date_hijri", "collected_at")
         seen = self.pages.groupBy(LAW).agg(_n_pages(), first)
-        source_id = F.lit(self.baseline.source_id).cast("bigint")
-        stored = self._stored("laws", self.pages, *LAW).where(F.col("source_id") == source_id).select("law_id", *LAW)
-        versions = self._stored("law_versions", stored, "law_id")
-        numbers = versions.groupBy("law_id").agg(F.expr("max(version_number) as last_number"))
-        laws = self._identify(seen, stored, LAW, "law_id").join(numbers, "law_id", "left")
-        return materialize(laws.withColumn("source_id", source_id))
+        source_id = F.lit(self.source_id).cast("bigint")
+        stored = near(self.history["laws"], self.pages, LAW, self.n_pages).where(F.col("source_id") == source_id)
+        laws = self._identify(seen, stored.select("law_id", *LAW), LAW, "law_id").withColumn("source_id", source_id)
+        buckets = F.collect_set(F.when(~F.col("is_new"), law_bucket(self.history.n_buckets)))
+        return self._settle(laws, "law_id", buckets=buckets)
 
     @shared_property
     def versions(self) -> DataFrame:
@@ -98,31 +72,27 @@ class HistoryMerge:
         A text is matched with all of the law's versions, so a return to an earlier text makes no version.
         """
         last = F.max(F.struct("load_order", "status_ar", *DIAGNOSIS)).alias("last")
+        numbers = self._stored("law_versions").groupBy("law_id").agg(F.expr("max(version_number) as last_number"))
+        laws = self.laws.selectExpr(*LAW, "law_id", "is_new as is_new_law").join(numbers, "law_id", "left")
         seen = (
             self.pages.groupBy(VERSION)
             .agg(_first("raw_object_key", "collected_at", "effective_date"), last)
-            .join(self.laws.selectExpr(*LAW, "law_id", "last_number", "is_new as is_new_law"), LAW)
+            .join(laws, LAW)
             .selectExpr("*", "last.status_ar")
             .join(self._status_ids(), "status_ar")
         )
-        stored = self._stored("law_versions", self.pages, "page_hash")
+        stored = near(self._local["law_versions"], self.pages, ["page_hash"], self.n_pages)
         versions = self._identify(seen, stored, ["page_hash", "law_id"], "law_version_id")
         ranked = number_rows(versions, "rank", ["first.load_order"], by=["law_id", "is_new"], at_most=self.n_pages)
         number = "coalesce(stored.version_number, int(coalesce(last_number, 0) + rank)) as version_number"
-        return materialize(ranked.selectExpr("*", number))
+        return self._settle(ranked.selectExpr("*", number), "law_version_id")
 
     @shared_property
     def diagnoses(self) -> DataFrame:
         """One row per version with its last page's diagnosis; `is_update` if the stored one differs."""
-        seen = self.versions.selectExpr(*VERSION, "law_version_id", *(f"last.{name}" for name in DIAGNOSIS))
-        stored = (
-            self._stored("extraction_statuses", self.versions, "law_version_id")
-            .where(F.col("field_name") == EFFECTIVE_DATE_FIELD)
-            .drop("field_name")
-        )
-        same = " and ".join(f"stored.{name} <=> {name}" for name in DIAGNOSIS)
-        diagnoses = self._identify(seen, stored, ["law_version_id"], "extraction_id")
-        return materialize(diagnoses.selectExpr("*", f"not is_new and not ({same}) as is_update"))
+        seen = self.versions.selectExpr(*VERSION, "law_id", "law_version_id", *(f"last.{name}" for name in DIAGNOSIS))
+        stored = near(self._local["extraction_statuses"], self.versions, ["law_version_id"], self.n_pages)
+        return self._settle(match_diagnoses(seen, stored, self.last_ids["extraction_id"]), "extraction_id")
 
     @shared_property
     def chapters(self) -> DataFrame:
@@ -133,25 +103,22 @@ class HistoryMerge:
             .agg(_n_pages())
             .join(self.laws.selectExpr(*LAW, "law_id"), LAW)
         )
-        stored = self._stored("chapters", self.laws, "law_id").selectExpr(
-            "chapter_id", "law_id", "title_ar as chapter_title"
-        )
-        return materialize(self._identify(seen, stored, ["law_id", "chapter_title"], "chapter_id"))
+        stored = self._stored("chapters").selectExpr("chapter_id", "law_id", "title_ar as chapter_title")
+        return self._settle(self._identify(seen, stored, ["law_id", "chapter_title"], "chapter_id"), "chapter_id")
 
     @shared_property
     def revisions(self) -> DataFrame:
         """One row per law, PLACE and content_hash, with the load_order of its first page. Only hashes are matched."""
+        self._prepare("chapters", "_stored_revisions")
         seen = (
             self.pages.selectExpr(*LAW, "load_order", "inline(articles)")
             .groupBy("content_hash", *LAW, *PLACE)
             .agg(F.expr("min(load_order) as load_order"))
             .join(self.chapters.selectExpr(*LAW, "chapter_title", "law_id", "chapter_id"), [*LAW, "chapter_title"])
         )
-        stored = compute_once(self._stored_articles, content_hash=fingerprint(F.col("content_ar"))).selectExpr(
-            "article_id", "chapter_id", "title_ar as article_title", "content_hash"
-        )
-        key = ["content_hash", "chapter_id", "article_title"]
-        return materialize(self._identify(seen, stored, key, "article_id", prefer="max"))
+        key, (stored, _) = ["content_hash", "chapter_id", "article_title"], self._stored_revisions
+        revisions = self._identify(seen, stored.select("article_id", *key), key, "article_id", prefer="max")
+        return self._settle(revisions, "article_id")
 
     def new_revisions(self) -> DataFrame:
         """The revisions to insert, each with the `wording` of its first page."""
@@ -167,6 +134,7 @@ class HistoryMerge:
         Both ends are reached by inner joins through the same law_id, so no link can come about whose article
         or version is missing or whose two ends belong to different laws.
         """
+        self._prepare("revisions", "_stored_links")
         version, revision = ["law_version_id", "version_number"], ["content_hash", "law_id", *PLACE]
         seen = (
             self.pages.join(self.versions.selectExpr(*VERSION, "law_id", *version), VERSION)
@@ -177,52 +145,94 @@ class HistoryMerge:
             .join(self.revisions.selectExpr(*revision, "article_id"), revision)
         )
         key = ["law_version_id", "article_id"]
-        stored = self._stored("article_versions", self.versions, "law_version_id").select("article_version_id", *key)
+        stored = self._stored_links.where("ends is not null").selectExpr("first_id as article_version_id", "ends.*")
         # Among links that compete to be an article's last appearance, the one loaded last gets the highest id.
         id_order = (["law_id", *PLACE, "version_number"], "load_order")
         links = self._identify(seen, stored, key, "article_version_id", id_order=id_order)
-        return materialize(links.drop("load_order", "stored"))
+        return self._settle(links.drop("load_order", "stored"), "article_version_id")
 
     def new_links(self) -> DataFrame:
         """The links to insert, flagged against the stored and the other new links of their articles."""
-        found = run_together(self.history.spark, {"batch": lambda: self.links, "stored": self._stored_appearances})
-        candidates = union_all([found["batch"].where("is_new"), found["stored"]])
+        new = self.links.where("is_new")
+        last = self._stored_links.groupBy("law_id", *PLACE, "last.version_number").agg(F.max("last").alias("last"))
+        candidates = union_all([new, last.select("law_id", *PLACE, "last.*")])
         return flag_changes(candidates, "is_changed", may_repeat=False).where("is_new")
 
-    def _stored_appearances(self) -> DataFrame:
-        """The stored links that can be the last appearance before a new link.
+    def highest_ids(self) -> dict[str, int]:
+        """`last_ids`, raised by the ids that the levels computed so far have handed out."""
+        handed_out = {column: measures["highest"] or 0 for column, measures in self._measures.items()}
+        return {column: max(last_id, handed_out.get(column, 0)) for column, last_id in self.last_ids.items()}
+
+    @shared_property
+    def _local(self) -> Tables:
+        """The history as far as the buckets of the batch's stored laws go."""
+        self._prepare("laws")
+        return self.history.in_buckets(self._measures["law_id"]["buckets"])
+
+    @shared_property
+    def _stored_revisions(self) -> tuple[DataFrame, int]:
+        """article_id, chapter_id, law_id, PLACE and content_hash of the stored laws' revisions, and their number."""
+        chapters, articles = self._stored("chapters"), self._local.filed("articles")
+        if (unfiled := self._local.unfiled("articles")) is not None:
+            unfiled = near(unfiled, chapters, ["chapter_id"])
+            articles = union_all([articles, unfiled.withColumn("content_hash", fingerprint(F.col("content_ar")))])
+        placed = article_places(articles, chapters, F.col("chapter_id").alias("owner"), "content_hash")
+        revisions, size = materialize_measured(placed.withColumnRenamed("owner", "chapter_id"))
+        return revisions, size["rows"]
 
-        That is one link per article and version number, and of all the numbers below a law's lowest in the batch
-        only the highest, so a long history shrinks to about one row per article before it is ordered.
+    @shared_property
+    def _stored_links(self) -> DataFrame:
+        """All that the batch needs to know of the stored links, from one scan of them.
+
+        From a law's lowest version number in the batch on, there is a row per `ends`, a version and a revision, with
+        the first_id that links them. All older links of an article shrink to one row, since only the `last` of them
+        can be the appearance before a new link.
         """
-        chapters, articles = self._stored("chapters", self.laws, "law_id"), self._stored_articles
-        links = near(self.history["article_versions"], articles, ["article_id"])
-        numbered = self.history["law_versions"].select("law_version_id", "version_number")
-        numbers = near(numbered, links, ["law_version_id"])
+        self._prepare("versions", "_stored_revisions")
+        revisions, n_revisions = self._stored_revisions
+        links = near(self._local.filed("article_versions"), revisions, ["article_id"], n_revisions)
+        if (unfiled := self._local.unfiled("article_versions")) is not None:
+            unfiled, size = materialize_measured(near(unfiled, revisions, ["article_id"], n_revisions))
+            # A faulty link may lead to a version in any bucket.
+            numbers = self.history["law_versions"].select("law_version_id", "version_number")
+            numbers = near(numbers, unfiled, ["law_version_id"], size["rows"])
+            links = union_all([links, unfiled.join(numbers, "law_version_id")])
         lowest = self.versions.groupBy("law_id").agg(F.expr("min(version_number) as lowest"))
+        ends = F.expr("if(version_number >= lowest, struct(law_version_id, article_id), null) as ends")
         return materialize(
-            links.join(numbers, "law_version_id")
-            .join(lookup(article_places(articles, chapters), lowest, "law_id"), "article_id")
-            .groupBy("law_id", F.expr("greatest(version_number, lowest - 1L)"), *PLACE)
-            .agg(F.max(appearance()).alias("last"))
-            .selectExpr("law_id", *PLACE, "last.*")
+            links.where("version_number is not null")
+            .join(lookup(revisions.drop("content_hash"), lowest, "law_id"), "article_id")
+            .groupBy("law_id", *PLACE, ends)
+            .agg(F.max(appearance()).alias("last"), F.min("article_version_id").alias("first_id"))
         )
 
-    @shared_property
-    def _stored_articles(self) -> DataFrame:
-        return near(self.history["articles"], self._stored("chapters", self.laws, "law_id"), ["chapter_id"])
+    def _stored(self, table: str) -> DataFrame:
+        """At least the rows that a table with a law_id has for the batch's laws."""
+        return near(self._local[table], self.laws, ["law_id"], at_most=self.n_pages)
 
-    def _stored(self, table: str, rows: DataFrame, *on: str) -> DataFrame:
-        """The part of a stored table that can match some rows, of which there are no more than pages."""
-        return near(self.history[table], rows, on, at_most=self.n_pages)
+    def _prepare(self, *levels: str) -> None:
+        """Compute some levels side by side."""
+        run_together(self.history.spark, {level: partial(getattr, self, level) for level in levels})
 
     def _identify(self, seen: DataFrame, stored: DataFrame, key: list[str], id_column: str, **options) -> DataFrame:
-        return identify(seen, stored, key, id_column, self.baseline.last_ids[id_column], **options)
+        return identify(seen, stored, key, id_column, self.last_ids[id_column], **options)
+
+    def _settle(self, rows: DataFrame, id_column: str, **metrics: Column) -> DataFrame:
+        rows, self._measures[id_column] = materialize_measured(rows, highest=F.max(id_column), **metrics)
+        return rows
 
     def _status_ids(self) -> DataFrame:
         return self.statuses.select("status_ar", "status_id")
 
 
+def match_diagnoses(seen: DataFrame, stored: DataFrame, last_id: int) -> DataFrame:
+    """Add extraction_id, is_new and is_update to versions with the DIAGNOSIS of their effective date."""
+    of_dates = stored.where(F.col("field_name") == EFFECTIVE_DATE_FIELD).drop("field_name")
+    same = " and ".join(f"stored.{name} <=> {name}" for name in DIAGNOSIS)
+    matched = identify(seen, of_dates, ["law_version_id"], "extraction_id", last_id)
+    return matched.selectExpr("*", f"not is_new and not ({same}) as is_update")
+
+
 def _first(*columns: str) -> Column:
     return F.expr(f"min(struct(load_order, {', '.join(columns)})) as first")
 

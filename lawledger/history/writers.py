@@ -1,6 +1,6 @@
 """Turning a merge into changes of the history tables. Writing the same batch again changes nothing."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from lawledger.history.merge import HistoryMerge
 from lawledger.history.versions import EFFECTIVE_DATE_FIELD
+from lawledger.operators.frames import empty_frame, union_all
 from lawledger.parsing.chapters import title_in_english
 from lawledger.parsing.metadata import status_in_english
+from lawledger.sources.schemas import SCHEMAS
 from lawledger.sources.warehouse import Merged, Transaction
 
 
@@ -32,7 +34,7 @@ def write_laws(merge: HistoryMerge, transaction: Transaction) -> Merged:
 def write_versions(merge: HistoryMerge, transaction: Transaction) -> Merged:
     """Insert the new versions. Of a version seen again, only the status is overwritten."""
     kept_if_stored = ("effective_date", "raw_object_key", "collected_at")
-    rows = merge.versions.where("is_new or not stored.status_id <=> status_id").selectExpr(
+    rows = _written_versions(merge).selectExpr(
         "*",
         "if(is_new, version_number > 1, stored.is_changed) as is_changed",
         *(f"if(is_new, first.{name}, stored.{name}) as {name}" for name in kept_if_stored),
@@ -41,7 +43,12 @@ def write_versions(merge: HistoryMerge, transaction: Transaction) -> Merged:
 
 
 def write_diagnoses(merge: HistoryMerge, transaction: Transaction) -> Merged:
-    rows = merge.diagnoses.where("is_new or is_update").withColumn("field_name", F.lit(EFFECTIVE_DATE_FIELD))
+    return put_diagnoses(merge.diagnoses, transaction)
+
+
+def put_diagnoses(matched: DataFrame, transaction: Transaction) -> Merged:
+    """Write those rows of `match_diagnoses` that are new or differ from the stored one."""
+    rows = matched.where("is_new or is_update").withColumn("field_name", F.lit(EFFECTIVE_DATE_FIELD))
     return transaction.put("extraction_statuses", rows, is_update=F.col("is_update"))
 
 
@@ -53,6 +60,8 @@ def write_chapters(merge: HistoryMerge, transaction: Transaction) -> Merged:
 
 def write_revisions(merge: HistoryMerge, transaction: Transaction) -> Merged:
     new = merge.new_revisions().selectExpr(
+        "law_id",
+        "content_hash",
         "article_id",
         "chapter_id",
         "null as title_en",
@@ -67,6 +76,22 @@ def write_links(merge: HistoryMerge, transaction: Transaction) -> MergedLinks:
     return MergedLinks(**transaction.append("article_versions", merge.new_links(), flagged=F.count_if("is_changed")))
 
 
+def changed_keys(merge: HistoryMerge, tables: Collection[str]) -> DataFrame:
+    """The rows for the outbox `changed_history` that stand for what a merge writes to some tables."""
+    keys = {
+        "laws": lambda: merge.laws.where("is_new").select("law_id"),
+        "law_versions": lambda: _written_versions(merge).select("law_id", "law_version_id"),
+        "articles": lambda: merge.revisions.where("is_new").select("law_id", "article_id"),
+        "article_versions": lambda: merge.links.where("is_new").select("law_id", "law_version_id"),
+    }
+    none = empty_frame(merge.history.spark, SCHEMAS["changed_history"].ddl)
+    return union_all([none, *(keys[name]() for name in keys if name in tables)]).distinct()
+
+
+def _written_versions(merge: HistoryMerge) -> DataFrame:
+    return merge.versions.where("is_new or not stored.status_id <=> status_id")
+
+
 def _append(transaction: Transaction, name: str, rows: DataFrame) -> Merged:
     return Merged(transaction.append(name, rows)["rows"])
 

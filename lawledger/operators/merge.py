@@ -13,6 +13,8 @@ from lawledger.sources.scratch import materialize_measured
 ID_LANES = 2**16
 # The most 64-bit hashes that are sent to every executor.
 BROADCAST_HASHES = 2_000_000
+# The most ids that are spelled out in a filter.
+LISTED_IDS = 2000
 
 
 def missing_rows(incoming: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
@@ -53,6 +55,28 @@ def in_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     return stored.where(F.col(column).between(rows.agg(F.min(column)).scalar(), rows.agg(F.max(column)).scalar()))
 
 
+class IdSet:
+    """The distinct ids in a column of some rows, as a filter that reaches the scan of other tables.
+
+    Parquet holds a list of ids, or the range of many, against its statistics and skips the row groups and pages
+    without them. So the rest of a table is not even read, which no join achieves.
+    """
+
+    def __init__(self, rows: DataFrame, column: str):
+        ids = rows.select(F.col(column).cast("bigint").alias("_id")).dropna().distinct()
+        self._listed = [one for (one,) in ids.limit(LISTED_IDS + 1).collect()]
+        if len(self._listed) > LISTED_IDS:
+            self._ids, self._size = materialize_measured(ids, least=F.min("_id"), greatest=F.max("_id"))
+
+    def select(self, stored: DataFrame, column: str) -> DataFrame:
+        """Exactly the stored rows that have one of the ids in a column."""
+        if len(self._listed) <= LISTED_IDS:
+            return stored.where(f"{column} in ({', '.join(f'{n}L' for n in self._listed) or 'null'})")
+        ids = F.broadcast(self._ids) if self._size["rows"] <= BROADCAST_HASHES else self._ids
+        in_range = stored.where(F.col(column).between(self._size["least"], self._size["greatest"]))
+        return in_range.join(ids, F.col(column) == F.col("_id"), "left_semi")
+
+
 def identify(
     incoming: DataFrame,
     stored: DataFrame,

@@ -16,6 +16,7 @@ from lawledger.functions.keys import KEY
 from lawledger.operators.concurrency import run_together
 from lawledger.operators.frames import lookup, spread, union_all
 from lawledger.operators.merge import near
+from lawledger.sources.outbox import announce
 from lawledger.sources.raw_folder import read_raw_folder
 from lawledger.sources.scratch import materialize, materialize_measured
 from lawledger.sources.tables import Tables, open_tables
@@ -62,22 +63,25 @@ def collect_pages(
             warehouse.spark,
             {
                 "store": lambda: transaction.put("bronze_objects", pages.where("is_stored")),
+                "keys": lambda: transaction.append("changed_objects", pages.where("is_stored").select(KEY)),
                 "log": lambda: _write_log(judged, log_folder),
             },
         )
+    announce(warehouse, "changed_objects")
     addresses = union_all([pages, judged.where("error is not null").selectExpr("*", "false as is_stored")])
     return Collection(addresses.select(OUTCOME), log_folder, counts["rows"], counts["failed"], written["store"].rows)
 
 
-def scan_raw_folder(warehouse: Warehouse, root: str, collection_date: date | None = None) -> DataFrame:
+def scan_raw_folder(
+    warehouse: Warehouse, root: str, collection_date: date | None = None, inventory: DataFrame | None = None
+) -> DataFrame:
     """Read the pages that another collector left as files below `root`, of one date or of all.
 
     The many small files are read once, into a scratch table. Those that are not valid UTF-8 have null text and
-    are reported in the warehouse's `unreadable_files`.
+    are reported in the warehouse's `unreadable_files`. An `inventory` of the files spares listing their folders.
     """
-    files, counts = materialize_measured(
-        read_raw_folder(warehouse.spark, root, collection_date), unreadable=F.expr("count_if(not is_valid_utf8)")
-    )
+    found = read_raw_folder(warehouse.spark, root, collection_date, inventory)
+    files, counts = materialize_measured(found, unreadable=F.expr("count_if(not is_valid_utf8)"))
     if counts["unreadable"]:
         logger.warning("%d files below %s are not valid UTF-8; see unreadable_files", counts["unreadable"], root)
         with warehouse.transaction() as transaction:

@@ -11,7 +11,7 @@ from lawledger.functions.dates import riyadh_date
 from lawledger.operators.frames import small_frame
 from lawledger.plans.collect import collect_pages
 from lawledger.plans.load import load_pages
-from lawledger.plans.refresh import export_register, refresh_after_loads
+from lawledger.plans.refresh import export_register_after_loads, refresh_after_loads
 from lawledger.sources.lock import exclusive_run
 from lawledger.sources.schemas import HISTORY
 from lawledger.sources.scratch import scratch_scope
@@ -48,7 +48,7 @@ def run_days(
         warehouse.catch_up()
         reports = [_run_day(warehouse, crawl, day, portal) for day in due]
         with scratch_scope(warehouse.spark):
-            export_register(warehouse)
+            export_register_after_loads(warehouse)
     return reports
 
 

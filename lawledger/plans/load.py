@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 
 from lawledger.crawl.portal import DEFAULT_PORTAL
 from lawledger.functions.keys import KEY, is_key_of_date
-from lawledger.history.merge import LAW, VERSION, Baseline, HistoryMerge
+from lawledger.history.ids import find_last_ids, record_last_ids
+from lawledger.history.merge import LAW, VERSION, HistoryMerge
 from lawledger.history.pending import skip_processed
-from lawledger.history.writers import WRITERS, with_parents
+from lawledger.history.writers import WRITERS, changed_keys, with_parents
 from lawledger.operators.concurrency import run_together
 from lawledger.operators.frames import union_all
+from lawledger.operators.merge import near
 from lawledger.parsing.pages import parse_pages, raw_pages
+from lawledger.sources.outbox import announce
 from lawledger.sources.scratch import materialize_measured
 from lawledger.sources.tables import Tables
 from lawledger.sources.warehouse import Merged, Transaction, Warehouse
@@ -61,26 +64,31 @@ def load_pages(
 
     The tables are written side by side, the processed keys after all others, and all are committed together.
     `only` limits the load to some tables and those they refer to; the keys then stay pending, and a later
-    load adds exactly what is missing.
+    load adds exactly what is missing. The keys of the changed rows are announced to the jobs that follow the history.
     """
     spark, history = warehouse.spark, warehouse.tables
     tables = with_parents(WRITERS if only is None else only)
-    (parsed, counts), baseline = run_together(
+    sources = history["law_sources"].where(F.col("name_en") == source_name)
+    (parsed, counts), (source_id,), last_ids = run_together(
         spark,
         {
             "pages": lambda: _parse_pending(objects, history, collection_date, run_order, tables),
-            "baseline": lambda: Baseline.of(history, source_name),
+            "source": sources.agg(F.min("source_id")).first,
+            "ids": lambda: find_last_ids(history),
         },
     ).values()
     rejected = parsed.where("rejection is not null").selectExpr(KEY, "rejection as reason", "raw_text")
-    merge = HistoryMerge(parsed.where("rejection is null"), counts["rows"] - counts["rejected"], history, baseline)
+    n_loadable = counts["rows"] - counts["rejected"]
+    merge = HistoryMerge(parsed.where("rejection is null"), n_loadable, history, source_id, last_ids)
+    # A page leaves the quarantine when a loadable text has taken its place.
+    held = near(history["quarantine"], parsed, [KEY], counts["rows"]).join(parsed, KEY, "left_semi")
 
     with warehouse.transaction() as transaction:
         writes = {name: partial(WRITERS[name], merge, transaction) for name in tables}
-        written = run_together(spark, writes | {"quarantine": partial(_write_quarantine, rejected, merge, transaction)})
-        if only is None:
-            keys = merge.pages.select(KEY).distinct()
-            written["processed_objects"] = Merged(**transaction.append("processed_objects", keys))
+        writes["quarantine"] = partial(transaction.exchange, "quarantine", rejected.dropDuplicates([KEY]), held)
+        written = run_together(spark, writes)
+        written |= _close(merge, transaction, [name for name in tables if written[name].rows], is_whole=only is None)
+    announce(warehouse, "changed_history")
     return Load(merge, rejected, counts["rejected"], written)
 
 
@@ -113,7 +121,13 @@ def _parse_pending(
     return materialize_measured(parsed, rejected=F.count("rejection"))
 
 
-def _write_quarantine(rejected: DataFrame, merge: HistoryMerge, transaction: Transaction) -> Merged:
-    """Set the rejected pages aside, and release those that have been replaced by a loadable text."""
-    transaction.delete("quarantine", merge.pages.select(KEY))
-    return transaction.upsert("quarantine", rejected.dropDuplicates([KEY]))
+def _close(merge: HistoryMerge, transaction: Transaction, changed: list[str], is_whole: bool) -> dict[str, Merged]:
+    """Write what follows from the changed tables and, for a whole load, the processed keys."""
+    writes = {}
+    if changed:
+        writes["ids"] = partial(record_last_ids, transaction, merge.highest_ids())
+        writes["changes"] = partial(transaction.append, "changed_history", changed_keys(merge, changed))
+    if is_whole:
+        writes["keys"] = partial(transaction.append, "processed_objects", merge.pages.select(KEY).distinct())
+    measures = run_together(transaction.spark, writes)
+    return {"processed_objects": Merged(**measures["keys"])} if is_whole else {}

@@ -14,14 +14,18 @@ from lawledger.functions.dates import riyadh_date
 from lawledger.functions.keys import KEY
 from lawledger.history.links import PLACE
 from lawledger.history.merge import LAW
+from lawledger.history.overwritten import update_log
 from lawledger.history.versions import along_versions, version_record
 from lawledger.history.writers import WRITERS
 from lawledger.operators.frames import small_frame, totals_by
 from lawledger.operators.ordered import max_below
 from lawledger.parsing.effective import DIAGNOSIS
 from lawledger.parsing.pages import inspect_pages, read_pages
+from lawledger.plans.compact import compact_tables
 from lawledger.plans.load import Load, load_pages
-from lawledger.sources.schemas import HISTORY
+from lawledger.plans.refresh import refresh_star_schema
+from lawledger.sources.outbox import announced
+from lawledger.sources.schemas import BY_LAW, HISTORY
 from lawledger.sources.tables import Tables, open_tables
 from lawledger.sources.warehouse import Warehouse
 
@@ -199,6 +203,34 @@ def article_versions_merge(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def overwritten_values(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored status and diagnosis that a load overwrites, with its value before and after; statuses by name."""
+    _, after = _trial(spark, path, only=["extraction_statuses"])
+    log, names = update_log(after), after["law_statuses"].selectExpr("'status_id'", "string(status_id)", "status_ar")
+    for value in ("old_value", "new_value"):
+        named = log.join(names.toDF("column_name", value, "status_ar"), ["column_name", value], "left")
+        log = named.withColumn(value, F.coalesce("status_ar", value)).select(log.columns)
+    return log
+
+
+def refresh_from_changes(spark: SparkSession, path: str, collection_date: date | None = None) -> DataFrame:
+    """Load into a filed and refreshed history, and count what a refresh of only the announced keys writes.
+
+    rows_missed counts what a refresh of everything still finds to write afterwards, which must be nothing.
+    """
+    warehouse = Warehouse.trial(spark, path, HISTORY)
+    compact_tables(warehouse, BY_LAW)
+    refresh_star_schema(warehouse)
+    load_pages(warehouse, open_tables(spark, path)["bronze_objects"], collection_date)
+    written = refresh_star_schema(warehouse, keys=announced(warehouse, "changed_history"))
+    missed = refresh_star_schema(warehouse)
+    rows = [
+        {"table_name": name, "rows_inserted": n.inserted, "rows_updated": n.updated, "rows_missed": missed[name].rows}
+        for name, n in written.items()
+    ]
+    return small_frame(spark, rows, "table_name string, rows_inserted bigint, rows_updated bigint, rows_missed bigint")
+
+
 def _trial(spark: SparkSession, path: str, **options) -> tuple[Load, Tables]:
     warehouse = Warehouse.trial(spark, path, HISTORY)
     load = load_pages(warehouse, open_tables(spark, path)["bronze_objects"], **options)

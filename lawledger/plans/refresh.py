@@ -1,63 +1,49 @@
 """The reporting job: bring the star schema up to date with the history, check it, and publish from it."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lawledger.history.touched import Touched
 from lawledger.operators.concurrency import run_together
 from lawledger.operators.frames import small_frame, totals_by
-from lawledger.operators.merge import near
 from lawledger.reporting import star
 from lawledger.reporting.dashboard import register_rows
 from lawledger.reporting.published import data_sets, item_counts
 from lawledger.reporting.quality import check_star_schema, violations
-from lawledger.sources.schemas import HISTORY, STAR
+from lawledger.sources.outbox import announce
+from lawledger.sources.schemas import STAR
 from lawledger.sources.tables import Tables, open_tables
 from lawledger.sources.warehouse import Merged, Transaction, Warehouse
+from lawledger.streaming.runner import Feed, follow_changes
 
-# Each table's rows and how they are merged. Days and facts never change once they are written.
-_REFRESH = {
-    "dim_regulations": (star.regulation_rows, Transaction.upsert),
-    "dim_articles": (star.article_rows, Transaction.upsert),
-    "dim_date": (star.calendar_rows, Transaction.insert_missing),
-    "dim_change_type": (star.change_type_rows, Transaction.upsert),
-    "fact_article_changes": (star.fact_rows, Transaction.insert_missing),
-}
-_REFRESH_JOB, _REGISTER_JOB = "refresh", "register"
 
+def refresh_star_schema(
+    warehouse: Warehouse, history: Tables | None = None, keys: DataFrame | None = None
+) -> dict[str, Merged]:
+    """Merge a history, by default the warehouse's own, into the five reporting tables in one commit.
 
-def refresh_star_schema(warehouse: Warehouse, history: Tables | None = None) -> dict[str, Merged]:
-    """Merge a whole history, by default the warehouse's own, into the five reporting tables in one commit."""
-    return _merge_into_star(warehouse, dict.fromkeys(STAR, history or warehouse.tables), is_own=history is None)
+    With `keys`, rows of `changed_history`, only the laws, revisions and versions that they name are read, both of the
+    history and of the reporting tables. Days and facts never change here once they are written.
+    """
+    touched = Touched(history or warehouse.tables, keys)
+    with warehouse.transaction() as transaction:
+        return run_together(warehouse.spark, {name: partial(_REFRESH[name], touched, transaction) for name in STAR})
 
 
 def refresh_after_loads(warehouse: Warehouse) -> dict[str, Merged]:
-    """Like `refresh_star_schema`, for only the laws, revisions and links that loads wrote since the last refresh.
+    """Refresh what was announced since the last call, which a stream's checkpoint knows. The first refreshes all."""
+    totals = dict.fromkeys(STAR, Merged(0))
 
-    The first refresh is a full one, and so is one after a history table has been replaced.
-    """
-    history, changes = warehouse.tables, warehouse.changes_for(_REFRESH_JOB, HISTORY)
-    if None in changes.values():
-        return refresh_star_schema(warehouse)
-    if not changes:
-        return dict.fromkeys(STAR, Merged(0))
-    written = Tables(warehouse.spark, changes)
-    law_ids = written["laws"].select("law_id").union(written["law_versions"].select("law_id"))
-    articles, links = written["articles"], written["article_versions"]
-    # A load's links and revisions may belong to a law whose versions it did not write.
-    of_articles = history.with_views(
-        articles=articles,
-        chapters=near(history["chapters"], articles, ["chapter_id"]),
-        article_versions=links,
-        law_versions=near(history["law_versions"], links.where("is_changed"), ["law_version_id"]),
-    )
-    of_laws = history.with_views(
-        laws=near(history["laws"], law_ids, ["law_id"]), law_versions=near(history["law_versions"], law_ids, ["law_id"])
-    )
-    sources = dict.fromkeys(STAR, of_articles) | {"dim_regulations": of_laws, "dim_date": history}
-    return _merge_into_star(warehouse, sources, is_own=True)
+    def refresh(keys: DataFrame | None, history: Tables) -> None:
+        for name, merged in refresh_star_schema(warehouse, history, keys).items():
+            totals[name] += merged
+
+    _work_off_changes(warehouse, "refresh", refresh)
+    return totals
 
 
 def validate_star_schema(warehouse: Warehouse, history: Tables | None = None) -> DataFrame:
@@ -80,15 +66,17 @@ def list_violations(warehouse: Warehouse, history: Tables | None = None) -> Data
 
 
 def export_register(warehouse: Warehouse, history: Tables | None = None) -> DataFrame:
-    """Write the table `regulation_register` for the dashboard, unless it is up to date, and return it."""
-    if history or warehouse.changes_for(_REGISTER_JOB, HISTORY):
-        with warehouse.transaction() as transaction:
-            transaction.replace("regulation_register", register_rows(history or warehouse.tables))
-            if history is None:
-                transaction.mark_seen(_REGISTER_JOB)
+    """Write the table `regulation_register` for the dashboard, and return it."""
+    with warehouse.transaction() as transaction:
+        transaction.replace("regulation_register", register_rows(history or warehouse.tables))
     return warehouse.tables["regulation_register"]
 
 
+def export_register_after_loads(warehouse: Warehouse) -> None:
+    """`export_register`, unless no change has been announced since the last call."""
+    _work_off_changes(warehouse, "register", lambda _, history: export_register(warehouse, history))
+
+
 def publish_dashboard(warehouse: Warehouse, history: Tables | None = None) -> DataFrame:
     """Replace the dashboard's seven data sets in one commit, from one state of the written star schema.
 
@@ -163,12 +151,43 @@ def dashboard_publish(spark: SparkSession, path: str) -> DataFrame:
     return publish_dashboard(warehouse, history)
 
 
-def _merge_into_star(warehouse: Warehouse, sources: dict[str, Tables], is_own: bool) -> dict[str, Merged]:
-    def refresh(name: str, transaction: Transaction) -> Merged:
-        rows, merge = _REFRESH[name]
-        return merge(transaction, name, rows(sources[name]))
+def _work_off_changes(warehouse: Warehouse, job: str, handle: Callable[[DataFrame | None, Tables], object]) -> None:
+    announce(warehouse, "changed_history")
+    follow_changes(warehouse, job, Feed(warehouse.root.uri), "changed_history", handle).awaitTermination()
 
-    with warehouse.transaction() as transaction:
-        if is_own:
-            transaction.mark_seen(_REFRESH_JOB)
-        return run_together(warehouse.spark, {name: partial(refresh, name, transaction) for name in STAR})
+
+def _refresh_regulations(touched: Touched, transaction: Transaction) -> Merged:
+    rows = star.regulation_rows(touched.tables("law_id", "laws", "law_versions"))
+    stored = touched.among(transaction.read("dim_regulations"), "law_id", named="regulation_id")
+    return transaction.upsert("dim_regulations", rows, stored)
+
+
+def _refresh_articles(touched: Touched, transaction: Transaction) -> Merged:
+    rows = star.article_rows(touched.tables("article_id", "articles"))
+    return transaction.upsert("dim_articles", rows, touched.among(transaction.read("dim_articles"), "article_id"))
+
+
+def _refresh_calendar(touched: Touched, transaction: Transaction) -> Merged:
+    # The days so far stand in for the dates of the untouched laws.
+    so_far = [] if touched.keys is None else [transaction.read("dim_date").select("full_date")]
+    rows = star.calendar_rows(touched.tables("law_id", "laws", "law_versions"), *so_far)
+    return transaction.insert_missing("dim_date", rows)
+
+
+def _refresh_change_types(touched: Touched, transaction: Transaction) -> Merged:
+    return transaction.upsert("dim_change_type", star.change_type_rows(touched.history))
+
+
+def _refresh_facts(touched: Touched, transaction: Transaction) -> Merged:
+    rows = star.fact_rows(touched.tables("law_version_id", "article_versions", "law_versions"))
+    stored = touched.among(transaction.read("fact_article_changes"), "law_version_id")
+    return transaction.insert_missing("fact_article_changes", rows, stored)
+
+
+_REFRESH = {
+    "dim_regulations": _refresh_regulations,
+    "dim_articles": _refresh_articles,
+    "dim_date": _refresh_calendar,
+    "dim_change_type": _refresh_change_types,
+    "fact_article_changes": _refresh_facts,
+}

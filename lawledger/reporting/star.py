@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lawledger.functions.dates import date_key
 from lawledger.history.changes import CHANGE_TYPES, UPDATED
 from lawledger.history.versions import current_versions, flagged_changes, with_status
-from lawledger.operators.frames import small_frame
+from lawledger.operators.frames import small_frame, union_all
 from lawledger.sources.schemas import STAR
 from lawledger.sources.tables import Tables, open_tables
 
@@ -27,10 +27,11 @@ def article_rows(history: Tables) -> DataFrame:
     return history["articles"].join(chapters, "chapter_id").select(STAR["dim_articles"].columns)
 
 
-def calendar_rows(history: Tables) -> DataFrame:
-    """Every day from the earliest to the latest issue or effective date. Names are padded to nine places."""
-    dates = history["laws"].select("issue_date").union(history["law_versions"].select("effective_date"))
-    span = dates.toDF("date").selectExpr("unix_date(min(date)) as first", "unix_date(max(date)) as last")
+def calendar_rows(history: Tables, *further_dates: DataFrame) -> DataFrame:
+    """Every day from the earliest to the latest issue, effective or further date. Names are padded to nine places."""
+    sources = (history["laws"].select("issue_date"), history["law_versions"].select("effective_date"), *further_dates)
+    dates = union_all(source.toDF("date") for source in sources)
+    span = dates.selectExpr("unix_date(min(date)) as first", "unix_date(max(date)) as last")
     days = span.selectExpr("explode(sequence(first, last)) as n").selectExpr("date_from_unix_date(n) as full_date")
     return days.withColumn("date_key", date_key("full_date")).selectExpr(
         "date_key",

@@ -1,18 +1,23 @@
 """The declared columns and keys of every table that the library reads or writes."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
 class Schema:
     """A table's columns as DDL. Its key is the first column unless `key_columns` names others.
 
-    A table with `by_date` is stored in one folder per collection date of its raw object keys.
+    A table with `by_date` is stored in one folder per collection date of its raw object keys. One with `by_law` is
+    filed under a bucket of each row's law, along with `lookup_ddl`, columns that spare a load a join or a hash. In a
+    table that names a column as `withdrawn_without`, an update with null there removes the row.
     """
 
     ddl: str
     key_columns: tuple[str, ...] = ()
     by_date: bool = False
+    by_law: bool = False
+    lookup_ddl: str = ""
+    withdrawn_without: str = ""
 
     @property
     def types(self) -> dict[str, str]:
@@ -26,6 +31,15 @@ class Schema:
     def key(self) -> list[str]:
         return list(self.key_columns) or self.columns[:1]
 
+    def extended(self, ddl: str) -> "Schema":
+        """The same with further columns, as far as it lacks them."""
+        types = self.types | (Schema(ddl).types if ddl else {})
+        return replace(self, ddl=", ".join(f"{column} {kind}" for column, kind in types.items()))
+
+    def as_filed(self) -> "Schema":
+        """The columns of the rows that are filed by law."""
+        return self.extended(self.lookup_ddl).extended("law_bucket int")
+
 
 CRAWL = {
     "listing_pages": Schema(
@@ -46,7 +60,7 @@ RAW_STORE = {
     "amended_objects": Schema("object_id bigint, raw_object_key string, stored_at timestamp, raw_text string"),
     "complete_dates": Schema("collection_date date"),
     "unreadable_files": Schema("raw_object_key string, size_bytes bigint"),
-    "quarantine": Schema("raw_object_key string, reason string, raw_text string"),
+    "quarantine": Schema("raw_object_key string, reason string, raw_text string", withdrawn_without="reason"),
     "failed_fetches": Schema(
         "fetch_id bigint, url string, fetched_at timestamp, http_status int, fetch_error string, error string"
     ),
@@ -61,23 +75,42 @@ HISTORY = {
     ),
     "law_versions": Schema(
         "law_version_id bigint, law_id bigint, version_number int, status_id bigint, effective_date date,"
-        "page_hash string, raw_object_key string, is_changed boolean, collected_at date"
+        "page_hash string, raw_object_key string, is_changed boolean, collected_at date",
+        by_law=True,
     ),
     "extraction_statuses": Schema(
         "extraction_id bigint, law_version_id bigint, field_name string, extraction_status string,"
-        "reason string, detected_rule string"
+        "reason string, detected_rule string",
+        by_law=True,
     ),
-    "chapters": Schema("chapter_id bigint, law_id bigint, title_en string, title_ar string"),
+    "chapters": Schema("chapter_id bigint, law_id bigint, title_en string, title_ar string", by_law=True),
     "articles": Schema(
         "article_id bigint, chapter_id bigint, title_en string, title_ar string, content_en string,"
-        "content_ar string"
+        "content_ar string",
+        by_law=True,
+        lookup_ddl="content_hash string",
     ),
     "article_versions": Schema(
         "article_version_id bigint, article_id bigint, law_version_id bigint, content_hash string,"
-        "is_changed boolean, status_id bigint"
+        "is_changed boolean, status_id bigint",
+        by_law=True,
+        lookup_ddl="version_number int",
     ),
     "processed_objects": Schema("raw_object_key string"),
 }
+BY_LAW = [name for name, schema in HISTORY.items() if schema.by_law]
+
+# The highest ids in one state of the history, and the outboxes for the keys of changed rows.
+BOOKKEEPING = {
+    "last_ids": Schema(
+        "state string, status_id bigint, law_id bigint, law_version_id bigint, extraction_id bigint,"
+        "chapter_id bigint, article_id bigint, article_version_id bigint"
+    ),
+    "changed_objects": Schema("raw_object_key string"),
+    "changed_dates": Schema("collection_date date"),
+    # A new law, a version that is new or updated or has new links, or a new revision.
+    "changed_history": Schema("law_id bigint, law_version_id bigint, article_id bigint"),
+}
 
 STAR = {
     "dim_regulations": Schema(
@@ -156,7 +189,8 @@ LIVE = {
     "live_page_changes": Schema(
         "document_id string, collection_date date, previous_date date, page_hash string, change_kind string",
         key_columns=("document_id", "collection_date"),
+        withdrawn_without="change_kind",
     ),
 }
 
-SCHEMAS = CRAWL | RAW_STORE | HISTORY | STAR | REPORTS | DASHBOARD | LIVE
+SCHEMAS = CRAWL | RAW_STORE | HISTORY | BOOKKEEPING | STAR | REPORTS | DASHBOARD | LIVE

@@ -1,39 +1,31 @@
 """Reading tables by name, from a plain folder of NAME.parquet or from a warehouse's latest commit."""
 
 import json
-import re
-from collections.abc import Iterable
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, field, fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawledger.operators.frames import empty_frame, union_all
+from lawledger.operators.frames import union_all
 from lawledger.sources.files import Folder
+from lawledger.sources.parts import WRITE_NUMBER, Buckets, is_filed, law_bucket, part_date, read_parts, scan_parts
 from lawledger.sources.schemas import SCHEMAS
 
 COMMITS = "_commits"
-DATE_FOLDER = "collection_date"
+# A prime number spreads the laws evenly whatever step their ids take.
+LAW_BUCKETS = 13
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a warehouse: each table's Parquet folders or files, and how far each stream or job has come.
-
-    `added` has the parts with the rows that this commit inserted or updated, and None for a table that it replaced.
-    """
+    """One state of a warehouse: each table's parts, each stream's last batch, and the number of law buckets."""
 
     number: int = 0
     parts: dict[str, list[str]] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
-    added: dict[str, list[str] | None] = field(default_factory=dict)
-
-    @classmethod
-    def read(cls, root: Folder, number: int) -> "Commit":
-        """The commit with a number. One that does not say what it added counts as replacing every table."""
-        content = json.loads(root.read_text(cls(number).file_name))
-        return cls(**{"added": dict.fromkeys(content["parts"])} | content)
+    n_buckets: int = LAW_BUCKETS
 
     @classmethod
     def latest(cls, root: Folder) -> "Commit":
@@ -42,7 +34,8 @@ class Commit:
         while step:
             found = root.exists(cls(number + step).file_name)
             number, step = (number + step, step * 2) if found else (number, step // 2)
-        return cls.read(root, number) if number else cls()
+        content = json.loads(root.read_text(cls(number).file_name)) if number else {}
+        return cls(**{known.name: content[known.name] for known in fields(cls) if known.name in content})
 
     @property
     def file_name(self) -> str:
@@ -55,10 +48,14 @@ class Tables:
 
     spark: SparkSession
     parts: dict[str, list[str]] = field(default_factory=dict)
+    n_buckets: int = LAW_BUCKETS
     views: dict[str, DataFrame] = field(default_factory=dict)
+    buckets: Buckets = None
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.views[name] if name in self.views else read_parts(self.spark, name, self.parts.get(name, []))
+        if name in self.views:
+            return self.views[name]
+        return read_parts(self.spark, SCHEMAS[name], self.parts.get(name, []), self.buckets)
 
     def has(self, name: str) -> bool:
         """Whether there are files for a table."""
@@ -66,14 +63,38 @@ class Tables:
 
     def with_views(self, **views: DataFrame) -> "Tables":
         """These tables with some of them replaced by DataFrames, such as filtered or catalog tables."""
-        return Tables(self.spark, self.parts, self.views | views)
+        return replace(self, views=self.views | views)
 
     def of_dates(self, name: str, dates: Iterable[date] | None) -> DataFrame:
         """A table without the folders that hold only other collection dates; all of it for None."""
         if dates is None or name in self.views:
             return self[name]
         wanted = {"", *(day.isoformat() for day in dates)}
-        return read_parts(self.spark, name, [part for part in self.parts.get(name, []) if part_date(part) in wanted])
+        parts = [part for part in self.parts.get(name, []) if part_date(part) in wanted]
+        return read_parts(self.spark, SCHEMAS[name], parts)
+
+    def in_buckets(self, buckets: Collection[int]) -> "Tables":
+        """These tables as far as some law buckets go. The rows of all other laws may be missing or out of date."""
+        return replace(self, buckets=sorted(buckets))
+
+    def of_laws(self, laws: DataFrame) -> "Tables":
+        """`in_buckets` for the law_id values of some rows."""
+        return self.in_buckets([bucket for (bucket,) in laws.select(law_bucket(self.n_buckets)).distinct().collect()])
+
+    def filed(self, name: str) -> DataFrame:
+        """Of a table that is never updated, the rows that are filed by law, with their lookup columns."""
+        parts = list(filter(is_filed, self.parts.get(name, [])))
+        return scan_parts(self.spark, SCHEMAS[name].as_filed(), parts, self.buckets)
+
+    def unfiled(self, name: str) -> DataFrame | None:
+        """The rows that `filed` leaves out, such as adopted ones, if there are any."""
+        parts = [part for part in self.parts.get(name, []) if not is_filed(part)]
+        return scan_parts(self.spark, SCHEMAS[name], parts) if parts else None
+
+    def all_writes(self, name: str) -> DataFrame:
+        """A table's rows as they were written, overwritten ones included, with a write_number that orders a key's."""
+        schema = SCHEMAS[name].extended(f"{WRITE_NUMBER} int")
+        return scan_parts(self.spark, schema, self.parts.get(name, []), self.buckets).fillna({WRITE_NUMBER: 0})
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """table_name and row_count of each named table."""
@@ -87,32 +108,4 @@ def open_tables(spark: SparkSession, path: str) -> Tables:
     root = Folder(spark, path)
     commit = Commit.latest(root)
     plain = {name: [f"{root.uri}/{name}.parquet"] for name in SCHEMAS}
-    return Tables(spark, commit.parts if commit.number else plain)
-
-
-def changes_in(root: Folder, numbers: Iterable[int], names: Iterable[str]) -> dict[str, list[str] | None]:
-    """`Commit.added` over several commits, for those of the named tables that changed."""
-    changes, wanted = {}, set(names)
-    for number in numbers:
-        for name, parts in Commit.read(root, number).added.items():
-            if name in wanted:
-                note_change(changes, name, parts)
-    return changes
-
-
-def note_change(changes: dict[str, list[str] | None], name: str, parts: list[str] | None) -> None:
-    """Extend a record like `Commit.added`. Once a table is replaced, all its rows count as new."""
-    known = changes.get(name, [])
-    changes[name] = None if known is None or parts is None else known + parts
-
-
-def read_parts(spark: SparkSession, name: str, parts: list[str]) -> DataFrame:
-    """Some Parquet files or folders, read with the declared schema of the table `name`."""
-    ddl = SCHEMAS[name].ddl
-    return spark.read.schema(ddl).parquet(*parts) if parts else empty_frame(spark, ddl)
-
-
-def part_date(part: str) -> str:
-    """The one collection date that a folder or file holds, or the empty string if it may hold any."""
-    found = re.search(rf"/{DATE_FOLDER}=([^/]+)(?:/part-[^/]+)?$", part)
-    return found[1] if found else ""
+    return Tables(spark, commit.parts if commit.number else plain, commit.n_buckets)

@@ -1,39 +1,41 @@
 """Where the jobs write: Parquet tables that change together or not at all.
 
 Spark writes each change to a new folder, a part. A commit is one small numbered file that lists the parts of
-every table. Nothing is overwritten or deleted, so readers never see half a change, a failed job leaves the
-tables as they were, adding rows costs only the rows added, and an update rewrites only the files that it touches.
+every table. No file is ever changed, so readers never see half a change and a failed job leaves the tables as they
+were. Inserting and updating both cost only the rows written: an update is appended, and readers take the last one.
 """
 
 import json
 import logging
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from urllib.parse import unquote
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawledger.functions.keys import KEY, key_date
-from lawledger.operators.merge import changed_rows, in_range_of, missing_rows
+from lawledger.operators.frames import union_all
+from lawledger.operators.merge import changed_rows, missing_rows
 from lawledger.sources.files import Folder
-from lawledger.sources.schemas import SCHEMAS
-from lawledger.sources.scratch import new_folder, observed
-from lawledger.sources.tables import (
+from lawledger.sources.parts import (
+    BUCKET,
     DATE_FOLDER,
-    Commit,
-    Tables,
-    changes_in,
-    note_change,
-    open_tables,
+    FILED,
+    IS_UPDATE,
+    PLAIN,
+    WRITE_NUMBER,
+    is_filed,
+    law_bucket,
     part_date,
-    read_parts,
 )
+from lawledger.sources.schemas import SCHEMAS
+from lawledger.sources.scratch import new_folder, observed
+from lawledger.sources.tables import LAW_BUCKETS, Commit, Tables, open_tables
 
-# The most rows, or raw pages, in one file. That is the most that updating a single row can cost.
-FILE_ROWS = 500_000
-FILE_PAGES = 25_000
+# The most rows, or raw pages, in one file.
+FILE_ROWS = 5_000_000
+FILE_PAGES = 250_000
 
 logger = logging.getLogger(__name__)
 
@@ -53,30 +55,41 @@ class Merged:
     def inserted(self) -> int:
         return self.rows - self.updated
 
+    def __add__(self, other: "Merged") -> "Merged":
+        return Merged(self.rows + other.rows, self.updated + other.updated)
+
 
 class Warehouse:
-    """A writer's view of the tables under `root`: the commit it opened, and then its own commits."""
+    """A writer's view of the tables under `root`: the commit it opened, and then its own commits.
 
-    def __init__(self, spark: SparkSession, root: str):
+    `n_buckets` is the number of law buckets of a warehouse that has no commit yet. It stays for good.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int = LAW_BUCKETS):
+        if n_buckets < 1:
+            raise ValueError("n_buckets must be positive")
         self.spark = spark
         self.root = Folder(spark, root)
-        self._commit = Commit.latest(self.root)
+        self._commit = Commit(n_buckets=n_buckets)
+        self.catch_up()
 
     @classmethod
     def trial(cls, spark: SparkSession, path: str | None = None, names: Collection[str] = ()) -> "Warehouse":
         """A new warehouse in the scratch space that starts from the named tables at `path`."""
-        warehouse = cls(spark, new_folder(spark, "warehouse"))
-        if path is not None:
-            warehouse.adopt(path, names)
+        if path is None:
+            return cls(spark, new_folder(spark, "warehouse"))
+        warehouse = cls(spark, new_folder(spark, "warehouse"), open_tables(spark, path).n_buckets)
+        warehouse.adopt(path, names)
         return warehouse
 
     @property
     def tables(self) -> Tables:
-        return Tables(self.spark, self._commit.parts)
+        return Tables(self.spark, self._commit.parts, self._commit.n_buckets)
 
     def catch_up(self) -> None:
         """Move on to the latest commit, which another job may have made."""
-        self._commit = Commit.latest(self.root)
+        if (latest := Commit.latest(self.root)).number:
+            self._commit = latest
 
     def adopt(self, path: str, names: Collection[str]) -> None:
         """Start the named tables from those at `path`, whose files are read in place and never changed.
@@ -89,16 +102,12 @@ class Warehouse:
             raise FileNotFoundError(f"{path} has none of the tables {', '.join(names)}")
         if absent := [name for name in names if name not in found]:
             logger.warning("%s lacks %s, which start empty", path, ", ".join(absent))
+        if source.n_buckets != self._commit.n_buckets and any(is_filed(p) for parts in found.values() for p in parts):
+            raise ValueError(f"{path} is filed in {source.n_buckets} buckets, not in {self._commit.n_buckets}")
         with self.transaction() as transaction:
             if taken := [name for name in found if transaction.parts.get(name)]:
                 raise ValueError(f"{self.root.uri} already has {', '.join(taken)}")
             transaction.parts.update(found)
-            transaction.added.update(dict.fromkeys(found))
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many small commits have scattered into few files of even size."""
-        with self.transaction() as transaction:
-            transaction.replace(name, transaction.read(name).hint("rebalance"))
 
     def unused_parts(self) -> list[str]:
         """The folders that the current state does not need: superseded, or left behind by a failed job.
@@ -114,28 +123,21 @@ class Warehouse:
         """The id of the last micro-batch that a stream committed here, or -1."""
         return self._commit.batches.get(stream, -1)
 
-    def changes_for(self, job: str, names: Collection[str]) -> dict[str, list[str] | None]:
-        """What became of the named tables, as in `Commit.added`, since a job last called `Transaction.mark_seen`."""
-        if job not in self._commit.batches:
-            return dict.fromkeys(names)
-        return changes_in(self.root, range(self.last_batch(job) + 1, self._commit.number + 1), names)
-
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Commit the block's changes together when it ends, and none of them if it fails."""
         before = self._commit
-        transaction = Transaction(self.spark, self.root, before.number, dict(before.parts))
+        transaction = Transaction(self.spark, self.root, dict(before.parts), before.n_buckets)
         yield transaction
         changed = {name: parts for name, parts in transaction.parts.items() if parts != before.parts.get(name)}
         if changed or transaction.batches:
-            self._publish(before, changed, transaction)
+            self._publish(before, changed, transaction.batches)
 
-    def _publish(self, before: Commit, changed: dict[str, list[str]], transaction: "Transaction") -> None:
+    def _publish(self, before: Commit, changed: dict[str, list[str]], batches: dict[str, int]) -> None:
         """Commit on top of whatever other jobs have committed meanwhile, unless they changed the same tables."""
         base = before
         while True:
-            batches = base.batches | transaction.batches
-            commit = Commit(base.number + 1, base.parts | changed, batches, transaction.added)
+            commit = replace(base, number=base.number + 1, parts=base.parts | changed, batches=base.batches | batches)
             if self.root.publish(commit.file_name, json.dumps(asdict(commit), indent=1)):
                 self._commit = commit
                 return
@@ -152,99 +154,95 @@ class Transaction:
 
     spark: SparkSession
     root: Folder
-    began_at: int
     parts: dict[str, list[str]]
+    n_buckets: int
     batches: dict[str, int] = field(default_factory=dict)
-    added: dict[str, list[str] | None] = field(default_factory=dict)
 
-    def mark_seen(self, job: str) -> None:
-        """Record that a job has taken in every commit before this one."""
-        self.batches[job] = self.began_at
+    @property
+    def tables(self) -> Tables:
+        """The tables with this transaction's changes so far."""
+        return Tables(self.spark, dict(self.parts), self.n_buckets)
 
     def read(self, name: str) -> DataFrame:
-        """The table with this transaction's changes so far."""
-        return read_parts(self.spark, name, self.parts.get(name, []))
+        return self.tables[name]
 
     def append(self, name: str, rows: DataFrame, **metrics: Column) -> dict:
-        """Add rows. Returns their number as `rows`, along with further aggregates over them."""
-        written, measures = self._write(name, rows, **metrics)
-        if written:
-            self.parts[name] = self.parts.get(name, []) + written
-            note_change(self.added, name, written)
-        return measures
+        """Add rows with new keys. Returns their number as `rows`, along with further aggregates over them.
+
+        Rows of the history are filed by law if they come with law_id and their table's lookup columns.
+        """
+        return self._add_part(name, rows, False, **metrics)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        self.parts[name], _ = self._write(name, rows)
-        self.added[name] = None
-
-    def delete(self, name: str, keys: DataFrame) -> None:
-        """Leave out the rows that agree with a row of `keys` in all of its columns."""
-        self._rewrite_without(name, keys, self.parts.get(name, []))
+        self.parts[name] = []
+        self.append(name, rows)
 
     def put(self, name: str, rows: DataFrame, is_update: Column | None = None) -> Merged:
-        """Add rows that take the place of stored rows with their key.
+        """Add rows, one per key, that take the place of stored rows with their key. No stored row is read or copied.
 
-        `is_update` marks the rows that have such a counterpart; without it, any row may have one. If none is
-        marked, the stored rows are not even read.
+        `is_update` marks the rows that have such a counterpart; without it, any row may have one.
         """
-        earlier = self.parts.get(name, [])
-        if not SCHEMAS[name].by_date:
-            # Neighbouring keys then share a file, and the search for a key can skip the other files.
-            rows = rows.sortWithinPartitions(SCHEMAS[name].key)
-        measures = self.append(name, rows, updates=F.count_if(F.lit(True) if is_update is None else is_update))
-        if measures["updates"]:
-            written = self.parts[name][len(earlier) :]
-            dates = {"", *map(part_date, written)}
-            keys = read_parts(self.spark, name, written).select(SCHEMAS[name].key)
-            self._rewrite_without(name, keys, [part for part in earlier if part_date(part) in dates])
-        return Merged(measures["rows"], measures["updates"])
-
-    def upsert(self, name: str, rows: DataFrame) -> Merged:
-        """Insert rows with a new key and update those whose values differ; write nothing for the rest."""
-        return self.put(name, changed_rows(rows, self.read(name), SCHEMAS[name].key), F.col("is_update"))
-
-    def insert_missing(self, name: str, rows: DataFrame) -> Merged:
-        """Insert the rows with a new key and leave stored rows as they are."""
-        return Merged(self.append(name, missing_rows(rows, self.read(name), SCHEMAS[name].key))["rows"])
-
-    def _rewrite_without(self, name: str, keys: DataFrame, candidates: list[str]) -> None:
-        """Put copies without the keys in the place of the files, among some parts, that hold one."""
-        if not candidates:
-            return
-        located = read_parts(self.spark, name, candidates).select(*keys.columns, "_metadata.file_path")
-        hits = in_range_of(located, keys, keys.columns[0]).join(keys, keys.columns, "left_semi")
-        outdated = _files_of(hits)
-        if not outdated:
-            return
-        remaining = read_parts(self.spark, name, sorted(outdated)).join(keys, keys.columns, "left_anti")
-        copies, _ = self._write(name, remaining)
-        # A folder that loses a file is from now on listed by its other files.
-        folders = {file.rsplit("/", levels)[0] for file in outdated for levels in range(1, file.count("/"))}
-        opened = [part for part in self.parts[name] if part in folders]
-        others = _files_of(read_parts(self.spark, name, opened).select("_metadata.file_path")) if opened else set()
-        untouched = [part for part in self.parts[name] if part not in folders and part not in outdated]
-        self.parts[name] = untouched + sorted(others - outdated) + copies
-
-    def _write(self, name: str, rows: DataFrame, **metrics: Column) -> tuple[list[str], dict]:
-        """Write rows to a new part. Returns its folders, none if it would be empty, and the measures."""
+        marked = self._may_be_stored(name) if is_update is None else is_update
+        # A row that comes back has to outrank its withdrawal.
+        outranks = True if SCHEMAS[name].withdrawn_without else marked
+        numbered = rows.withColumn(WRITE_NUMBER, F.lit(len(self.parts.get(name, []))))
+        return Merged(**self._add_part(name, numbered, outranks, updated=F.count_if(F.lit(marked))))
+
+    def upsert(self, name: str, rows: DataFrame, stored: DataFrame | None = None) -> Merged:
+        """Insert rows with a new key and update those whose values differ; write nothing for the rest.
+
+        They are compared with the whole table, or with `stored`, a part of it that holds all that has their keys.
+        """
+        changes = changed_rows(rows, self.read(name) if stored is None else stored, SCHEMAS[name].key)
+        return self.put(name, changes, F.col("is_update"))
+
+    def insert_missing(self, name: str, rows: DataFrame, stored: DataFrame | None = None) -> Merged:
+        """Insert the rows with a new key and leave stored rows as they are. `stored` is as for `upsert`."""
+        new = missing_rows(rows, self.read(name) if stored is None else stored, SCHEMAS[name].key)
+        return Merged(**self.append(name, new))
+
+    def exchange(self, name: str, rows: DataFrame, stored: DataFrame) -> Merged:
+        """Like `upsert`, and withdraw those of the `stored` rows whose key is not among the new ones."""
         schema = SCHEMAS[name]
-        rows, observation = observed(rows, **metrics)
-        rows = rows.selectExpr(*(f"cast({column} as {kind}) {column}" for column, kind in schema.types.items()))
-        with self.root.temporary(f"{name}/rows-") as part:
-            if schema.by_date:
-                dated = rows.withColumn(DATE_FOLDER, key_date(KEY))
-                dated.write.option("maxRecordsPerFile", FILE_PAGES).partitionBy(DATE_FOLDER).parquet(part.uri)
-                days = sorted(entry for entry in self.root.modified(part.name) if entry.startswith(DATE_FOLDER))
-                folders = [f"{part.uri}/{day}" for day in days]
-            else:
-                rows.write.option("maxRecordsPerFile", FILE_ROWS).parquet(part.uri)
-                folders = [part.uri] if observation.get["rows"] else []
-            if folders:
-                part.keep()
-        return folders, observation.get
-
-
-def _files_of(located: DataFrame) -> set[str]:
-    """The rows' file_path values as commits spell them. Spark quotes them and may give them an empty host."""
-    return {unquote(uri).replace(":///", ":/", 1) for (uri,) in located.select("file_path").distinct().collect()}
+        if not schema.withdrawn_without:
+            raise ValueError(f"Rows of {name} cannot be withdrawn")
+        gone = missing_rows(stored.select(schema.key), rows, schema.key).withColumn("is_update", F.lit(True))
+        return self.put(name, union_all([changed_rows(rows, stored, schema.key), gone]), F.col("is_update"))
+
+    def _may_be_stored(self, name: str) -> Column | bool:
+        """Whether a row can have a stored counterpart, going by the names of the table's parts alone."""
+        dates = set(map(part_date, self.parts.get(name, [])))
+        if not dates or "" in dates:
+            return bool(dates)
+        return F.coalesce(key_date(KEY).cast("string").isin(dates), F.lit(True))
+
+    def _add_part(self, name: str, rows: DataFrame, is_update: Column | bool, **metrics: Column) -> dict:
+        """Write rows to a new folder and list its parts, unless there are no rows. Returns the measures."""
+        schema = SCHEMAS[name].extended(f"{WRITE_NUMBER} int" if WRITE_NUMBER in rows.columns else "")
+        with_lookups = schema.extended(schema.lookup_ddl)
+        by_law = schema.by_law and {"law_id", *with_lookups.columns} <= set(rows.columns)
+        levels = {IS_UPDATE: is_update} if isinstance(is_update, Column) else {}
+        if by_law:
+            schema, levels[BUCKET] = with_lookups, law_bucket(self.n_buckets)
+        if schema.by_date:
+            levels[DATE_FOLDER] = key_date(KEY)
+        rows = rows.withColumns(levels)
+        # Rebalancing gives a bucket few files, and yet several tasks to the bucket of a very large law. The rows are
+        # observed after it, since adaptive execution drops a shuffle without rows along with its measures.
+        rows, observation = observed(rows.hint("rebalance", BUCKET) if by_law else rows, **metrics)
+        typed = (f"cast({column} as {kind}) {column}" for column, kind in schema.types.items())
+        rows = rows.selectExpr(*typed, *levels)
+        if by_law:
+            rows = rows.sortWithinPartitions(*levels, *schema.key)
+
+        with self.root.temporary(f"{name}/{FILED if by_law else PLAIN}=") as folder:
+            written = [folder.name if IS_UPDATE in levels else f"{folder.name}/{IS_UPDATE}={str(is_update).lower()}"]
+            writer = rows.write.option("maxRecordsPerFile", FILE_PAGES if schema.by_date else FILE_ROWS)
+            writer.partitionBy(*levels).parquet(f"{self.root.uri}/{written[0]}")
+            for _ in levels.keys() - {BUCKET}:
+                written = [f"{part}/{entry}" for part in written for entry in self.root.modified(part) if "=" in entry]
+            if observation.get["rows"]:
+                folder.keep()
+                self.parts[name] = self.parts.get(name, []) + [f"{self.root.uri}/{part}" for part in sorted(written)]
+        return observation.get

@@ -1,7 +1,7 @@
 """The streams as one chain: fetches, raw store, history, and then current versions and change facts.
 
-Each later stage follows the commits of the one before and has its own checkpoint, so the chain may stop anywhere.
-A date is loaded only when it is complete, since a later fetch could still replace one of its pages.
+Each later stage follows the keys that the one before announces and has its own checkpoint, so the chain may stop
+anywhere. A date is loaded only when it is complete, since a later fetch could still replace one of its pages.
 """
 
 from collections.abc import Callable
@@ -13,12 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lawledger.crawl.portal import DEFAULT_PORTAL
 from lawledger.plans.load import load_pages
+from lawledger.sources.outbox import announce
 from lawledger.sources.schemas import HISTORY
 from lawledger.sources.tables import Tables, open_tables
 from lawledger.sources.warehouse import Warehouse
 from lawledger.streaming.fetches import mark_complete, start_ingest
 from lawledger.streaming.history import start_change_facts, start_current_versions
-from lawledger.streaming.runner import Feed, follow_commits
+from lawledger.streaming.runner import Feed, follow_changes
 
 
 def run_chain(
@@ -29,14 +30,13 @@ def run_chain(
     The newest date waits for a later one, unless the caller knows that it is complete. If the feed has an interval,
     all stages keep running side by side until one of them fails.
     """
-    commits = Feed(warehouse.root.uri, interval=feed.interval)
+    changes = Feed(warehouse.root.uri, interval=feed.interval)
     ingest = partial(start_ingest, feed=feed, in_date_order=True)
-    load = partial(_start_loading_dates, feed=commits, source_name=source_name)
-    followers = [partial(start, feed=commits) for start in (start_current_versions, start_change_facts)]
+    load = partial(_start_loading_dates, feed=changes, source_name=source_name)
+    followers = [partial(start, feed=changes) for start in (start_current_versions, start_change_facts)]
     with warehouse.transaction() as transaction:
-        # A stage refuses a warehouse without its tables. Here they are merely empty so far.
-        for name in ("complete_dates", "law_versions"):
-            transaction.parts.setdefault(name, [])
+        # The followers refuse a warehouse without a history. Here it is merely empty so far.
+        transaction.parts.setdefault("law_versions", [])
 
     if feed.interval:
         _run_stages(warehouse, ingest, load, *followers)
@@ -45,6 +45,7 @@ def run_chain(
     if last_date_complete:
         with warehouse.transaction() as transaction:
             mark_complete(transaction, with_latest=True)
+    announce(warehouse, "changed_dates")
     _run_stages(warehouse, load)
     _run_stages(warehouse, *followers)
 
@@ -80,11 +81,11 @@ def stream_chained_run(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _start_loading_dates(warehouse: Warehouse, feed: Feed, source_name: str) -> StreamingQuery:
-    def load(written: Tables, store: Tables) -> None:
-        dates = [row.collection_date for row in written["complete_dates"].collect()]
-        load_pages(warehouse, store.of_dates("bronze_objects", dates), source_name=source_name)
+    def load(completed: DataFrame | None, store: Tables) -> None:
+        if dates := [day for (day,) in (store["complete_dates"] if completed is None else completed).collect()]:
+            load_pages(warehouse, store.of_dates("bronze_objects", dates), source_name=source_name)
 
-    return follow_commits(warehouse, "load_dates", feed, ["complete_dates"], load)
+    return follow_changes(warehouse, "load_dates", feed, "changed_dates", load)
 
 
 def _run_stages(warehouse: Warehouse, *stages: Callable[[Warehouse], StreamingQuery]) -> None:

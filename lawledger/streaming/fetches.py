@@ -9,8 +9,9 @@ from lawledger.functions.dates import riyadh_date
 from lawledger.functions.keys import key_date, object_key, url_document_id
 from lawledger.operators.concurrency import run_together
 from lawledger.operators.frames import small_frame, spread
+from lawledger.sources.outbox import announce
+from lawledger.sources.parts import part_date
 from lawledger.sources.scratch import materialize_measured
-from lawledger.sources.tables import part_date
 from lawledger.sources.warehouse import Transaction, Warehouse
 from lawledger.streaming.runner import Feed, run_trial, start_stream, start_table_updates
 
@@ -36,6 +37,7 @@ def start_ingest(warehouse: Warehouse, feed: Feed, in_date_order: bool = False)
             run_together(warehouse.spark, actions)
             if in_date_order:
                 mark_complete(transaction, with_latest=False)
+        announce(warehouse, "changed_objects", "changed_dates")
 
     return start_stream(warehouse, "ingest", feed.read(warehouse.spark, "law_pages"), feed, ingest)
 
@@ -44,7 +46,9 @@ def mark_complete(transaction: Transaction, with_latest: bool) -> None:
     """Add the raw store's dates to `complete_dates`, which says that no more fetches will come for them."""
     dates = sorted(set(map(part_date, transaction.parts.get("bronze_objects", []))) - {""})
     rows = [{"collection_date": day} for day in (dates if with_latest else dates[:-1])]
-    transaction.insert_missing("complete_dates", small_frame(transaction.spark, rows, "collection_date date"))
+    complete, known = small_frame(transaction.spark, rows, "collection_date date"), transaction.read("complete_dates")
+    if transaction.insert_missing("complete_dates", complete, known).rows:
+        transaction.insert_missing("changed_dates", complete, known)
 
 
 def start_crawl_health(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
@@ -93,4 +97,5 @@ def _store_if_later(fetches: DataFrame, warehouse: Warehouse, transaction: Trans
     stored = warehouse.tables.of_dates("bronze_objects", measures["dates"])
     held = stored.selectExpr("raw_object_key", "(stored_at, fetch_id) as held")
     later = objects.join(held, "raw_object_key", "left").where("held is null or (stored_at, fetch_id) > held")
-    transaction.put("bronze_objects", later, is_update=F.isnotnull("held"))
+    if transaction.put("bronze_objects", later, is_update=F.isnotnull("held")).rows:
+        transaction.append("changed_objects", later.select("raw_object_key"))

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lawledger.history.touched import Touched
 from lawledger.history.versions import version_record, with_status
 from lawledger.operators.concurrency import run_together
-from lawledger.operators.merge import in_range_of, missing_rows, near
+from lawledger.operators.merge import in_range_of, missing_rows
 from lawledger.reporting.star import change_facts
 from lawledger.sources.scratch import materialize
 from lawledger.sources.tables import Tables, open_tables
 from lawledger.sources.warehouse import Transaction, Warehouse
-from lawledger.streaming.runner import Feed, follow_commits, run_trial, start_table_updates
+from lawledger.streaming.runner import Feed, follow_changes, run_trial, start_table_updates
 
 
 def start_current_versions(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
@@ -24,14 +25,13 @@ def start_current_versions(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     def update(changed: DataFrame, transaction: Transaction) -> None:
         transaction.put("live_current_versions", with_status(changed, open_tables(spark, feed.path)))
 
-    def recompute(written: Tables, history: Tables) -> None:
-        laws = written["law_versions"].select("law_id").distinct()
-        versions = near(history["law_versions"], laws, ["law_id"])
+    def recompute(keys: DataFrame | None, history: Tables) -> None:
+        versions = Touched(history, keys).tables("law_id", "law_versions")["law_versions"]
         with warehouse.transaction() as transaction:
-            update(_per_law(versions).join(laws, "law_id", "left_semi"), transaction)
+            update(_per_law(versions), transaction)
 
-    if feed.is_warehouse(spark):
-        return follow_commits(warehouse, "current_versions", feed, ["law_versions"], recompute)
+    if feed.follows(spark, "law_versions"):
+        return follow_changes(warehouse, "current_versions", feed, "changed_history", recompute)
     laws = _per_law(feed.read(spark, "law_versions"))
     return start_table_updates(warehouse, "current_versions", laws, feed, update, "update")
 
@@ -48,17 +48,16 @@ def start_change_facts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         }
         run_together(spark, actions)
 
-    def add_missing(written: Tables, history: Tables) -> None:
-        flagged = written["article_versions"].where("is_changed").select("law_version_id")
-        touched = flagged.union(written["law_versions"].select("law_version_id"))
+    def add_missing(keys: DataFrame | None, history: Tables) -> None:
+        touched = Touched(history, keys)
+        changed = touched.tables("law_version_id", *tables)
         with warehouse.transaction() as transaction:
-            whole = (*(history[name] for name in tables), transaction.read("live_change_facts"))
-            links, versions, known = (near(rows, touched, ["law_version_id"]) for rows in whole)
-            new = missing_rows(change_facts(links, versions), known, ["article_id", "law_version_id"])
-            update(materialize(new), transaction)
+            known = touched.among(transaction.read("live_change_facts"), "law_version_id")
+            facts = change_facts(*(changed[name] for name in tables))
+            update(materialize(missing_rows(facts, known, ["article_id", "law_version_id"])), transaction)
 
-    if feed.is_warehouse(spark):
-        return follow_commits(warehouse, "change_facts", feed, tables, add_missing)
+    if feed.follows(spark, "law_versions"):
+        return follow_changes(warehouse, "change_facts", feed, "changed_history", add_missing)
     facts = change_facts(*(feed.read(spark, name) for name in tables))
     return start_table_updates(warehouse, "change_facts", facts, feed, update)
 

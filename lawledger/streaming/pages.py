@@ -16,7 +16,7 @@ from lawledger.plans.load import load_pages
 from lawledger.sources.scratch import materialize
 from lawledger.sources.tables import Tables
 from lawledger.sources.warehouse import Transaction, Warehouse
-from lawledger.streaming.runner import Feed, follow_commits, run_trial, start_stream, start_table_updates
+from lawledger.streaming.runner import Feed, follow_changes, run_trial, start_stream, start_table_updates
 
 
 def start_load(warehouse: Warehouse, feed: Feed, source_name: str = DEFAULT_PORTAL.name) -> StreamingQuery:
@@ -25,11 +25,11 @@ def start_load(warehouse: Warehouse, feed: Feed, source_name: str = DEFAULT_PORT
     def load(batch: DataFrame, _: int) -> None:
         load_pages(warehouse, batch, source_name=source_name)
 
-    def load_from_store(written: Tables, store: Tables) -> None:
-        load_pages(warehouse, _as_stored_now(written, store), source_name=source_name)
+    def load_from_store(keys: DataFrame | None, store: Tables) -> None:
+        load_pages(warehouse, _as_stored_now(keys, store), source_name=source_name)
 
-    if feed.is_warehouse(warehouse.spark):
-        return follow_commits(warehouse, "load", feed, ["bronze_objects"], load_from_store)
+    if feed.follows(warehouse.spark, "bronze_objects"):
+        return follow_changes(warehouse, "load", feed, "changed_objects", load_from_store)
     return start_stream(warehouse, "load", feed.read(warehouse.spark, "bronze_objects"), feed, load)
 
 
@@ -80,17 +80,19 @@ def start_page_changes(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     def update(arrived: DataFrame, transaction: Transaction) -> None:
         documents = arrived.select("document_id")
         transaction.put("live_page_hashes", arrived.dropDuplicates(["document_id", "collection_date"]))
-        known = near(transaction.read("live_page_hashes"), documents, ["document_id"])
-        transaction.delete("live_page_changes", documents)
-        transaction.append("live_page_changes", page_changes(known.join(documents, "document_id", "left_semi")))
+        known, listed = (
+            near(transaction.read(name), documents, ["document_id"]).join(documents, "document_id", "left_semi")
+            for name in ("live_page_hashes", "live_page_changes")
+        )
+        transaction.exchange("live_page_changes", materialize(page_changes(known)), listed)
 
-    def update_from_store(written: Tables, store: Tables) -> None:
-        arrived = materialize(hashed(_as_stored_now(written, store)))
+    def update_from_store(keys: DataFrame | None, store: Tables) -> None:
+        arrived = materialize(hashed(_as_stored_now(keys, store)))
         with warehouse.transaction() as transaction:
             update(arrived, transaction)
 
-    if feed.is_warehouse(warehouse.spark):
-        return follow_commits(warehouse, "page_changes", feed, ["bronze_objects"], update_from_store)
+    if feed.follows(warehouse.spark, "bronze_objects"):
+        return follow_changes(warehouse, "page_changes", feed, "changed_objects", update_from_store)
     hashes = hashed(feed.read(warehouse.spark, "bronze_objects"))
     return start_table_updates(warehouse, "page_changes", hashes, feed, update)
 
@@ -115,8 +117,9 @@ def stream_page_changes(spark: SparkSession, path: str) -> DataFrame:
     return run_trial(spark, path, start_page_changes, "live_page_changes")
 
 
-def _as_stored_now(written: Tables, store: Tables) -> DataFrame:
-    """At least the objects that some commits wrote. A key may have been written twice, so the store has the say."""
-    keys = written["bronze_objects"].select(KEY)
+def _as_stored_now(keys: DataFrame | None, store: Tables) -> DataFrame:
+    """At least the objects with some keys, or all for None. Only the folders of the keys' dates are read."""
+    if keys is None:
+        return store["bronze_objects"]
     dates = [day for (day,) in keys.select(key_date(KEY)).distinct().collect()]
     return near(store.of_dates("bronze_objects", None if None in dates else dates), keys, [KEY])

@@ -1,6 +1,6 @@
-"""What all streams share: a source of files or of commits, and a sink that applies each batch once."""
+"""What all streams share: a source of arriving rows or changed keys, and a sink that applies each batch once."""
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lawledger.sources.files import Folder
+from lawledger.sources.outbox import CHANGES
 from lawledger.sources.schemas import SCHEMAS
-from lawledger.sources.scratch import materialize, scratch_scope
-from lawledger.sources.tables import COMMITS, Tables, changes_in, open_tables
+from lawledger.sources.scratch import materialize, materialize_measured, scratch_scope
+from lawledger.sources.tables import COMMITS, Tables, open_tables
 from lawledger.sources.warehouse import Transaction, Warehouse
 
 CHECKPOINTS = "_streams"
@@ -43,10 +44,17 @@ class Feed:
         # As a glob, the path may name a single file as well as a folder.
         return self._reader(spark).schema(SCHEMAS[name].ddl).parquet(f"{self.path}/{{{name}.parquet}}")
 
-    def read_commits(self, spark: SparkSession) -> DataFrame:
-        """The numbers of a warehouse's commits as a stream."""
-        files = self._reader(spark).text(f"{self.path}/{COMMITS}", wholetext=True)
-        return files.selectExpr("int(substring_index(_metadata.file_name, '.', 1)) as number")
+    def read_changes(self, spark: SparkSession, outbox: str) -> DataFrame:
+        """The keys that a warehouse announces from one of its outboxes, as a stream."""
+        return self._reader(spark).schema(SCHEMAS[outbox].ddl).parquet(f"{self.path}/{CHANGES}/{outbox}/*")
+
+    def follows(self, spark: SparkSession, name: str) -> bool:
+        """Whether the feed is a warehouse. That must have the table, unless the stream can wait for it."""
+        if not self.is_warehouse(spark):
+            return False
+        if not self.interval and name not in open_tables(spark, self.path).parts:
+            raise FileNotFoundError(f"{self.path} has no {name}")
+        return True
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.options(**{"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {})
@@ -99,25 +107,26 @@ def start_table_updates(
     return start_stream(warehouse, name, rows, feed, apply_once, output_mode)
 
 
-def follow_commits(
-    warehouse: Warehouse, name: str, feed: Feed, tables: Collection[str], handle: Callable[[Tables, Tables], object]
+def follow_changes(
+    warehouse: Warehouse, name: str, feed: Feed, outbox: str, handle: Callable[[DataFrame | None, Tables], object]
 ) -> StreamingQuery:
-    """Hand `handle` the rows that each batch of a warehouse's commits wrote to some tables, and its whole tables.
+    """Hand `handle` each batch of the keys that the feed's warehouse announces, and its tables as they now stand.
 
-    A row comes again when it is updated, when its table is replaced and when a batch is replayed, so `handle` must
-    be idempotent. In return, such a stream keeps no state but its place among the commits.
+    The first time, it gets None for the keys and must take in the whole tables, since adopted rows are never
+    announced. Keys can come twice, so it must be idempotent. In return, the stream's only state is its checkpoint.
     """
     spark = warehouse.spark
-    if not feed.interval and not open_tables(spark, feed.path).parts.keys() & tables:
-        raise FileNotFoundError(f"{feed.path} has no {' or '.join(tables)}")
 
-    def resolve(batch: DataFrame, _: int) -> None:
-        if changes := changes_in(Folder(spark, feed.path), sorted(row.number for row in batch.collect()), tables):
-            source = open_tables(spark, feed.path)
-            parts = {table: source.parts[table] if added is None else added for table, added in changes.items()}
-            handle(Tables(spark, parts), source)
+    def resolve(batch: DataFrame, batch_id: int) -> None:
+        keys, size = materialize_measured(batch) if batch_id else (None, None)
+        if keys is None or size["rows"]:
+            handle(keys, open_tables(spark, feed.path))
 
-    return start_stream(warehouse, f"{name}-of-commits", feed.read_commits(spark), feed, resolve)
+    if not Folder(spark, feed.path).exists(f"{CHANGES}/{outbox}"):
+        # Before the first announcement, there is no first batch.
+        with scratch_scope(spark):
+            handle(None, open_tables(spark, feed.path))
+    return start_stream(warehouse, f"{name}-of-changes", feed.read_changes(spark, outbox), feed, resolve)
 
 
 def run_trial(

@@ -1,4 +1,5 @@
 import os
+import random
 import time
 from datetime import date
 from functools import partial
@@ -9,13 +10,15 @@ from pyspark.errors import PythonException
 
 from lawledger.operators.concurrency import run_together
 from lawledger.plans.collect import scan_raw_folder
+from lawledger.plans.compact import compact_tables
 from lawledger.sources import lock
-from lawledger.sources.raw_folder import read_raw_folder, write_raw_folder
+from lawledger.sources.raw_folder import read_raw_folder, write_inventory, write_raw_folder
+from lawledger.sources.schemas import SCHEMAS
 from lawledger.sources.scratch import materialize, scratch_scope
 from lawledger.sources.tables import open_tables
 from lawledger.sources.warehouse import ConcurrentWriteError, Merged, Warehouse
 from tests.plain.page import date_of_key
-from tests.support import assert_rows, read_rows, write_rows
+from tests.support import assert_rows, read_rows, rows_of, write_rows
 
 
 @pytest.fixture
@@ -28,38 +31,47 @@ def sources(spark):
     return lambda *rows: spark.createDataFrame(list(rows), "source_id bigint, name_en string")
 
 
-def test_an_upsert_rewrites_only_the_parts_it_changes(warehouse, sources):
-    for row in ((1, "a"), (2, None)):
-        with warehouse.transaction() as transaction:
-            transaction.append("law_sources", sources(row))
-    untouched, outdated = warehouse.tables.parts["law_sources"]
+def test_an_upsert_writes_only_what_differs(warehouse, sources):
+    with warehouse.transaction() as transaction:
+        transaction.append("law_sources", sources((1, "a"), (2, None)))
     with warehouse.transaction() as transaction:
         assert transaction.upsert("law_sources", sources((1, "a"), (2, "b"), (3, "c"))) == Merged(rows=2, updated=1)
         assert transaction.insert_missing("law_sources", sources((3, "x"), (4, None))).inserted == 1
     assert_rows(warehouse.tables["law_sources"], [(1, "a"), (2, "b"), (3, "c"), (4, None)])
-    assert untouched in warehouse.tables.parts["law_sources"]
-    assert warehouse.unused_parts() == [outdated]
+    assert warehouse.tables.all_writes("law_sources").count() == 5 and not warehouse.unused_parts()
+    compact_tables(warehouse, ["law_sources"])
+    assert warehouse.tables.all_writes("law_sources").count() == 4 and len(warehouse.unused_parts()) == 3
 
 
 @pytest.mark.parametrize("origin", ["adopted", "written"])
-def test_updating_one_row_rewrites_one_file(warehouse, sources, tmp_path, monkeypatch, origin):
-    monkeypatch.setattr("lawledger.sources.warehouse.FILE_ROWS", 10)
+def test_the_rows_written_follow_the_batch_for_random_keys(warehouse, sources, tmp_path, origin):
+    expected, dice = dict.fromkeys(range(600), "old"), random.Random(origin)
     if origin == "adopted":
         for n in range(6):
-            rows = [{"source_id": 10 * n + i, "name_en": "old"} for i in range(10)]
+            rows = [{"source_id": 100 * n + i, "name_en": "old"} for i in range(100)]
             write_rows(tmp_path / f"given files/law_sources.parquet/{n}.parquet", "law_sources", rows)
         warehouse.adopt(str(tmp_path / "given files"), ["law_sources"])
     else:
         with warehouse.transaction() as transaction:
-            transaction.append("law_sources", sources(*((n, "old") for n in range(60))).coalesce(1))
-    for source_id in (25, 47, 26):
-        before = set(warehouse.tables["law_sources"].inputFiles())
+            transaction.append("law_sources", sources(*expected.items()))
+    for name in ("new", None, "old", "newest"):
+        batch = dict.fromkeys([7, *dice.sample(range(650), 40)], name)
+        files, n_rows = warehouse.tables["law_sources"].inputFiles(), warehouse.tables.all_writes("law_sources").count()
         with warehouse.transaction() as transaction:
-            transaction.put("law_sources", sources((source_id, "new")))
-        assert len(before - set(warehouse.tables["law_sources"].inputFiles())) == 1
-    assert_rows(warehouse.tables["law_sources"], [(n, "new" if n in (25, 26, 47) else "old") for n in range(60)])
-    needed = " ".join(warehouse.tables.parts["law_sources"])
-    assert not any(folder in needed for folder in warehouse.unused_parts())
+            transaction.upsert("law_sources", sources(*batch.items()))
+        assert set(files) < set(warehouse.tables["law_sources"].inputFiles())
+        assert warehouse.tables.all_writes("law_sources").count() - n_rows == len(batch.items() - expected.items())
+        expected |= batch
+        assert_rows(warehouse.tables["law_sources"], expected.items())
+
+
+def test_a_withdrawn_row_is_gone_and_may_come_back(spark, warehouse):
+    for keys in ("ab", "b", "", "ac"):
+        rows = [(key, "no_status", None) for key in keys]
+        with warehouse.transaction() as transaction:
+            new = spark.createDataFrame(rows, SCHEMAS["quarantine"].ddl)
+            transaction.exchange("quarantine", new, transaction.read("quarantine"))
+        assert_rows(warehouse.tables["quarantine"], rows)
 
 
 def test_readers_keep_their_state_and_never_see_a_failed_change(spark, warehouse, sources):
@@ -71,8 +83,8 @@ def test_readers_keep_their_state_and_never_see_a_failed_change(spark, warehouse
         raise ZeroDivisionError
     assert_rows(open_tables(spark, warehouse.root.uri)["law_sources"], [(1, "a")])
     with warehouse.transaction() as transaction:
-        transaction.delete("law_sources", sources((1, "a")).select("source_id"))
-    assert_rows(open_tables(spark, warehouse.root.uri)["law_sources"], [])
+        transaction.put("law_sources", sources((1, "b")))
+    assert_rows(open_tables(spark, warehouse.root.uri)["law_sources"], [(1, "b")])
     assert_rows(earlier["law_sources"], [(1, "a")])
 
 
@@ -102,7 +114,7 @@ def test_adopted_files_are_never_changed(warehouse, sources, awkward):
     warehouse.adopt(awkward, ["law_sources"])
     with warehouse.transaction() as transaction:
         transaction.put("law_sources", sources((1, "renamed")))
-    warehouse.compact("law_sources")
+    compact_tables(warehouse, ["law_sources"])
     assert_rows(warehouse.tables["law_sources"].where("source_id < 5"), [(1, "renamed"), (4, "Central Legal Portal")])
     assert Path(awkward, "law_sources.parquet").read_bytes() == given
     with pytest.raises(ValueError):
@@ -162,6 +174,22 @@ def test_read_tasks_follow_the_number_of_documents(spark, tmp_path, monkeypatch)
     assert read_raw_folder(spark, str(tmp_path)).rdd.getNumPartitions() == tasks
 
 
+def test_with_an_inventory_several_tasks_share_a_date_and_none_lists_it(spark, archive, tmp_path, monkeypatch):
+    objects, root, day = open_tables(spark, archive)["bronze_objects"], str(tmp_path / "tree"), date(2026, 10, 3)
+    write_raw_folder(objects, root)
+    expected = {chosen: rows_of(read_raw_folder(spark, root, chosen)) for chosen in (None, day)}
+    lost = spark.createDataFrame([("2026-10-03/lost/raw.txt",)], "raw_object_key string")
+    for keys in (objects, objects, lost):
+        write_inventory(keys, str(tmp_path / "inventory"))
+
+    monkeypatch.delattr("lawledger.sources.raw_folder.list_documents")
+    for chosen, rows in expected.items():
+        found = read_raw_folder(spark, root, chosen, spark.read.parquet(str(tmp_path / "inventory")))
+        assert_rows(found, rows)
+    tasks = [task for _, task in sorted(rows_of(found.selectExpr("raw_object_key", "spark_partition_id()")))]
+    assert tasks == sorted(tasks) and len(set(tasks)) > 1
+
+
 def test_a_file_that_is_not_utf8_is_reported(warehouse, tmp_path):
     # Bytes made up to be invalid UTF-8.
     (tmp_path / "2026-10-01/a").mkdir(parents=True)
