@@ -11,8 +11,10 @@ REPORT_MODULES = (
     "crawl.monitoring",
     "parsing.queries",
     "parsing.effective_queries",
+    "parsing.blocks",
     "parsing.paragraphs",
     "parsing.notes",
+    "parsing.unread_notes",
     "parsing.amendments",
     "history.pending",
     "history.timeline",
@@ -30,6 +32,8 @@ REPORT_MODULES = (
     "plans.collect",
     "plans.load_trials",
     "plans.refresh",
+    "plans.backfill",
+    "plans.compact",
     "plans.repair",
     "plans.daily",
     "streaming.fetches",

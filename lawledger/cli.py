@@ -11,22 +11,26 @@ from lawledger.catalog import reports
 from lawledger.crawl.portal import DEFAULT_PORTAL, Portal
 from lawledger.functions.dates import riyadh_today
 from lawledger.functions.keys import KEY, is_key_of_date
+from lawledger.history.overwritten import update_log
+from lawledger.plans.backfill import backfill_effective_dates
 from lawledger.plans.collect import collect_pages, scan_raw_folder
+from lawledger.plans.compact import compact_tables
 from lawledger.plans.daily import run_days
 from lawledger.plans.load import is_registered, load_pages, register_source
 from lawledger.plans.refresh import (
     export_register,
     list_violations,
     publish_dashboard,
+    refresh_after_loads,
     refresh_star_schema,
     validate_star_schema,
 )
 from lawledger.plans.repair import REFERENCES, repair_history
 from lawledger.session import build_session
-from lawledger.sources.raw_folder import write_raw_folder
-from lawledger.sources.schemas import HISTORY, SCHEMAS
+from lawledger.sources.raw_folder import write_inventory, write_raw_folder
+from lawledger.sources.schemas import BY_LAW, HISTORY, SCHEMAS
 from lawledger.sources.scratch import scratch_scope
-from lawledger.sources.tables import open_tables
+from lawledger.sources.tables import LAW_BUCKETS, open_tables
 from lawledger.sources.warehouse import Merged, Warehouse
 from lawledger.streaming import fetches, history, pages
 from lawledger.streaming.chain import run_chain
@@ -43,9 +47,12 @@ STREAMS = {
 
 def init(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a warehouse, empty or from an existing history, and register the publisher."""
-    warehouse = Warehouse(spark, args.warehouse)
+    n_buckets = args.buckets or (open_tables(spark, args.history).n_buckets if args.history else LAW_BUCKETS)
+    warehouse = Warehouse(spark, args.warehouse, n_buckets)
     if args.history:
         warehouse.adopt(args.history, HISTORY)
+        if not args.in_place:
+            compact_tables(warehouse, BY_LAW)
     register_source(warehouse, args.source)
 
 
@@ -59,7 +66,8 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the pending raw pages into the history."""
     warehouse = _warehouse_to_load(spark, args)
     if args.raw_folder:
-        objects = scan_raw_folder(warehouse, args.raw_folder, args.date)
+        inventory = spark.read.parquet(args.inventory) if args.inventory else None
+        objects = scan_raw_folder(warehouse, args.raw_folder, args.date, inventory)
     else:
         objects = open_tables(spark, args.raw_tables or args.warehouse).of_dates("bronze_objects", _days(args))
     _print_merged(load_pages(warehouse, objects, args.date, args.source).written)
@@ -68,10 +76,22 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the star schema and the dashboard's register up to date."""
     warehouse = Warehouse(spark, args.warehouse)
-    _print_merged(refresh_star_schema(warehouse))
+    _print_merged(refresh_after_loads(warehouse) if args.changes_only else refresh_star_schema(warehouse))
     export_register(warehouse)
 
 
+def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correct the stored effective dates by today's rules, and the star schema with them."""
+    objects = open_tables(spark, args.raw_tables or args.warehouse)["bronze_objects"]
+    _print_merged(backfill_effective_dates(Warehouse(spark, args.warehouse), objects).written)
+
+
+def updates(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the values of the history that were overwritten since their table was last compacted."""
+    log = update_log(open_tables(spark, args.warehouse))
+    log.orderBy("table_name", "row_id", "update_number", "column_name").show(args.show, truncate=False)
+
+
 def validate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check the star schema and write the offenders to quality_violations. The exit status is 1 if there are any."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -89,9 +109,11 @@ def publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the history without its repeated rows and orphans to a new warehouse."""
-    target = Warehouse(spark, args.target)
+    given = open_tables(spark, args.warehouse)
+    target = Warehouse(spark, args.target, given.n_buckets)
     target.adopt(args.warehouse, HISTORY.keys() - REFERENCES.keys())
-    actions = repair_history(open_tables(spark, args.warehouse), target)
+    actions = repair_history(given, target)
+    compact_tables(target, BY_LAW)
     actions.groupBy("table_name", "action").count().orderBy("table_name", "action").show(truncate=False)
 
 
@@ -118,13 +140,14 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
     objects = open_tables(spark, args.warehouse).of_dates("bronze_objects", _days(args))
     chosen = objects.where(is_key_of_date(KEY, args.date)) if args.date else objects
     print(f"{write_raw_folder(chosen, args.folder)} files written")
+    if args.inventory:
+        write_inventory(chosen, args.inventory)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite some tables into few files, and list the folders that are no longer needed."""
+    """Fold the updates and small parts of some tables into few files, and list the folders no longer needed."""
     warehouse = Warehouse(spark, args.warehouse)
-    for name in args.tables:
-        warehouse.compact(name)
+    compact_tables(warehouse, args.tables)
     print(*warehouse.unused_parts(), sep="\n")
 
 
@@ -164,17 +187,24 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument("--source", default=DEFAULT_PORTAL.name, help="the publisher's name")
         return options
 
-    command(init, sourced=True).add_argument("--history", help="a folder with the history tables as NAME.parquet")
+    options = command(init, sourced=True)
+    options.add_argument("--history", help="a folder with the history tables as NAME.parquet")
+    options.add_argument("--in-place", action="store_true", help="read that history where it is, and do not file it")
+    options.add_argument("--buckets", type=int, help=f"the number of law buckets, best a prime; default: {LAW_BUCKETS}")
     for run in (collect, daily):
         options = command(run, dated=True, sourced=True)
         options.add_argument("crawl", help="a folder with listing_pages.parquet and law_pages.parquet")
         options.add_argument("--base-url", default=DEFAULT_PORTAL.base_url)
         options.add_argument("--law-path", default=DEFAULT_PORTAL.law_path, help="what marks a link to a law")
 
-    raw_store = command(load, dated=True, sourced=True).add_mutually_exclusive_group()
+    options = command(load, dated=True, sourced=True)
+    options.add_argument("--inventory", help="Parquet with the key of each file below --raw-folder")
+    raw_store = options.add_mutually_exclusive_group()
     raw_store.add_argument("--raw-tables", help="read bronze_objects from this folder instead of the warehouse")
     raw_store.add_argument("--raw-folder", help="read DATE/DOCUMENT/raw.txt files below this folder instead")
-    command(refresh)
+    command(refresh).add_argument("--changes-only", action="store_true", help="only what has changed since last time")
+    command(backfill).add_argument("--raw-tables", help="read bronze_objects from this folder instead of the warehouse")
+    command(updates).add_argument("--show", type=int, default=20, help="how many rows to print")
     command(validate)
     command(publish)
     command(repair).add_argument("target", help="the folder of the new warehouse")
@@ -186,7 +216,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--files-per-batch", type=int)
     options.add_argument("--interval", help="keep running with this trigger interval, such as '1 minute'")
 
-    command(export, dated=True).add_argument("folder")
+    options = command(export, dated=True)
+    options.add_argument("folder")
+    options.add_argument("--inventory", help="a Parquet folder to which the written keys are added")
     command(compact).add_argument("tables", nargs="*", choices=list(SCHEMAS), metavar="table")
 
     options = command(report)

@@ -12,12 +12,13 @@ from lawledger.functions.text import fingerprint
 from lawledger.history import pending, writers
 from lawledger.history.audits import change_detection_audit, duplicate_natural_keys, link_integrity
 from lawledger.history.changes import article_change_events
-from lawledger.plans import daily, refresh
+from lawledger.plans import daily
 from lawledger.plans.collect import collect_pages
 from lawledger.plans.load import load_pages, register_source
 from lawledger.plans.refresh import list_violations, refresh_after_loads, refresh_star_schema, validate_star_schema
 from lawledger.reporting.dashboard import detected_changes
 from lawledger.sources.lock import AlreadyRunningError, exclusive_run
+from lawledger.sources.outbox import announced
 from lawledger.sources.schemas import HISTORY, SCHEMAS, STAR
 from lawledger.sources.tables import open_tables
 from lawledger.sources.warehouse import Transaction, Warehouse
@@ -140,8 +141,10 @@ def test_loading_day_by_day_equals_loading_at_once(spark, told, story, empty):
 
 
 def test_a_day_s_load_and_refresh_leave_other_laws_wording_alone(spark, told, monkeypatch):
-    warehouse = Warehouse.trial(spark, told.root.uri, HISTORY)
-    refresh_after_loads(warehouse)
+    warehouse = Warehouse.trial(spark, told.root.uri, [*HISTORY, *STAR])
+    with warehouse.transaction() as transaction:
+        # Revisions that are not filed by law have no stored hash.
+        transaction.replace("articles", told.tables["articles"])
 
     def only_of_ports(text):
         return F.when(text == CLAUSE, F.raise_error("another law's wording was hashed")).otherwise(fingerprint(text))
@@ -152,14 +155,15 @@ def test_a_day_s_load_and_refresh_leave_other_laws_wording_alone(spark, told, mo
 
     offered, upsert = {}, Transaction.upsert
 
-    def counting(transaction, name, rows):
-        offered[name] = rows.count()
-        return upsert(transaction, name, rows)
+    def counting(transaction, name, rows, stored=None):
+        if stored is not None:
+            offered[name] = rows.count(), stored.count()
+        return upsert(transaction, name, rows, stored)
 
-    for name in ("dim_regulations", "dim_articles"):
-        monkeypatch.setitem(refresh._REFRESH, name, (refresh._REFRESH[name][0], counting))
-    assert refresh_after_loads(warehouse)["fact_article_changes"].inserted == 1
-    assert offered == {"dim_regulations": 1, "dim_articles": 1}
+    monkeypatch.setattr(Transaction, "upsert", counting)
+    written = refresh_star_schema(warehouse, keys=announced(warehouse, "changed_history"))
+    assert written["fact_article_changes"].inserted == 1
+    assert offered == {"dim_regulations": (1, 1), "dim_articles": (1, 0)}
 
 
 def test_a_repaired_page_leaves_the_quarantine(spark, told):
@@ -235,7 +239,7 @@ def test_a_failed_stage_stops_the_day_and_a_rerun_finishes_it(spark, awkward, mo
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(daily, "load_pages", fail)
         daily.run_days(warehouse, fetched, days)
-    assert warehouse.tables.parts.keys() == {"law_sources", "bronze_objects"}
+    assert warehouse.tables.parts.keys() == {"law_sources", "bronze_objects", "changed_objects"}
     with exclusive_run(warehouse.root), pytest.raises(AlreadyRunningError):
         daily.run_days(warehouse, fetched, days)
 
@@ -252,12 +256,16 @@ def test_the_command_line_from_crawl_to_report(spark, awkward, tmp_path, capsys)
     root, tree, output = (str(tmp_path / name) for name in ("warehouse", "tree", "report"))
     commands = (
         ["reports"],
+        ["init", f"{root}-adopting", "--history", awkward, "--buckets", "3"],
         ["init", root],
         ["collect", root, awkward, "--date", "2026-10-11"],
-        ["export", root, tree],
-        ["load", root, "--raw-folder", tree],
+        ["export", root, tree, "--inventory", f"{tree}-keys"],
+        ["load", root, "--raw-folder", tree, "--inventory", f"{tree}-keys"],
         ["daily", root, awkward, "--date", "2026-10-13"],
         ["stream", root, "crawl-health", awkward],
+        ["backfill", root],
+        ["updates", root],
+        ["refresh", root, "--changes-only"],
         ["refresh", root],
         ["compact", root, "laws"],
         ["validate", root],
