@@ -10,7 +10,11 @@ from lawledger.sources.schemas import HISTORY
 from lawledger.sources.tables import Tables
 
 # The only columns of the history that a job ever overwrites.
-OVERWRITTEN = {"law_versions": ("status_id", "effective_date"), "extraction_statuses": tuple(DIAGNOSIS)}
+OVERWRITTEN = {
+    "law_versions": ("status_id", "effective_date"),
+    "extraction_statuses": tuple(DIAGNOSIS),
+    "article_versions": ("content_hash", "is_changed"),
+}
 
 
 def update_log(history: Tables) -> DataFrame:
@@ -20,7 +24,9 @@ def update_log(history: Tables) -> DataFrame:
 
 def _updates_of(history: Tables, name: str, columns: tuple[str, ...]) -> DataFrame:
     values = F.array(*(F.col(column).cast("string") for column in columns)).alias("new_values")
-    writes = history.all_writes(name).select(F.col(HISTORY[name].key[0]).alias("row_id"), WRITE_NUMBER, values)
+    (id_column,) = HISTORY[name].key
+    of_updated = history.all_writes(name).join(history.updated_keys(name), id_column, "left_semi")
+    writes = of_updated.select(F.col(id_column).alias("row_id"), WRITE_NUMBER, values)
     in_order = Window.partitionBy("row_id").orderBy(WRITE_NUMBER)
     compared = writes.withColumns(
         {"update_number": F.row_number().over(in_order) - 1, "old_values": F.lag("new_values").over(in_order)}

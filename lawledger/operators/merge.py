@@ -52,7 +52,7 @@ def near(stored: DataFrame, rows: DataFrame, on: Sequence[str], at_most: float =
 
 def in_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """The stored rows between the rows' least and greatest value of a column. A Parquet scan skips the others."""
-    return stored.where(F.col(column).between(rows.agg(F.min(column)).scalar(), rows.agg(F.max(column)).scalar()))
+    return stored.where(F.col(column).between(*rows.agg(F.min(column), F.max(column)).first()))
 
 
 class IdSet:

@@ -17,11 +17,16 @@ CHANGES = "changes"
 
 
 def announce(warehouse: Warehouse, *outboxes: str) -> None:
-    """Move the keys that wait in some outboxes to the folders changes/OUTBOX."""
+    """Move the keys that wait in some outboxes to the folders changes/OUTBOX.
+
+    A folder's first file is written even without keys, since it is what makes a follower take in the whole tables.
+    """
     with warehouse.transaction() as transaction:
-        for name in filter(transaction.parts.get, outboxes):
-            transaction.read(name).write.parquet(f"{warehouse.root.uri}/{CHANGES}/{name}/{uuid.uuid4().hex}")
-            transaction.parts[name] = []
+        waiting = list(filter(transaction.parts.get, outboxes))
+        for name in outboxes:
+            if name in waiting or not warehouse.root.exists(f"{CHANGES}/{name}"):
+                transaction.read(name).write.parquet(f"{warehouse.root.uri}/{CHANGES}/{name}/{uuid.uuid4().hex}")
+        transaction.parts.update({name: [] for name in waiting})
 
 
 def announced(warehouse: Warehouse, outbox: str) -> DataFrame:

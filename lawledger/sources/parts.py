@@ -48,16 +48,19 @@ def is_filed(part: str) -> bool:
 def read_parts(spark: SparkSession, schema: Schema, parts: list[str], buckets: Buckets = None) -> DataFrame:
     """The rows in force: the inserted ones that were never updated, and the last update of each key.
 
-    Only the updates are aggregated, so filters and column pruning still reach the scan of the inserted rows.
+    Only the updates are aggregated, so any filter reaches the scan of the inserted rows, and one on the key all scans.
     """
     inserted = scan_parts(spark, schema, [part for part in parts if not holds_updates(part)], buckets)
     if not (updating := list(filter(holds_updates, parts))):
         return inserted
-    updates = scan_parts(spark, schema.extended(f"{WRITE_NUMBER} int"), updating, buckets)
+    # A row that is not filed shows whatever the buckets are, so its updates have to as well.
+    with_updates = buckets if all(map(is_filed, parts)) else None
+    updates = scan_parts(spark, schema.extended(f"{WRITE_NUMBER} int"), updating, with_updates)
     latest = updates.groupBy(schema.key).agg(F.max_by(F.struct(*schema.columns), WRITE_NUMBER).alias("row"))
+    latest = latest.select([column if column in schema.key else f"row.{column}" for column in schema.columns])
     if schema.withdrawn_without:
-        latest = latest.where(F.col("row")[schema.withdrawn_without].isNotNull())
-    return latest.select("row.*").unionByName(inserted.join(updates.select(schema.key), schema.key, "left_anti"))
+        latest = latest.where(F.col(schema.withdrawn_without).isNotNull())
+    return latest.unionByName(inserted.join(updates.select(schema.key), schema.key, "left_anti"))
 
 
 def scan_parts(spark: SparkSession, schema: Schema, parts: list[str], buckets: Buckets = None) -> DataFrame:

@@ -108,7 +108,7 @@ BOOKKEEPING = {
     ),
     "changed_objects": Schema("raw_object_key string"),
     "changed_dates": Schema("collection_date date"),
-    # A new law, a version that is new or updated or has new links, or a new revision.
+    # A new law, a version that is new or updated or has new or corrected links, or a new revision.
     "changed_history": Schema("law_id bigint, law_version_id bigint, article_id bigint"),
 }
 
@@ -129,6 +129,7 @@ STAR = {
     "fact_article_changes": Schema(
         "regulation_id bigint, article_id bigint, law_version_id bigint, date_key int, change_type_key int",
         key_columns=("article_id", "law_version_id", "change_type_key"),
+        withdrawn_without="regulation_id",
     ),
 }
 
@@ -170,9 +171,11 @@ LIVE = {
     "live_change_facts": Schema(
         "regulation_id bigint, article_id bigint, law_version_id bigint, date_key int, change_type_key int",
         key_columns=("article_id", "law_version_id"),
+        withdrawn_without="regulation_id",
     ),
     "live_change_counts": Schema(
-        "regulation_id bigint, n_changes bigint, n_versions bigint, n_undated bigint, last_changed date"
+        "regulation_id bigint, n_changes bigint, n_versions bigint, n_undated bigint, last_changed date",
+        withdrawn_without="n_changes",
     ),
     "live_current_versions": Schema(
         "law_id bigint, law_version_id bigint, version_number int, effective_date date, status_en string,"

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from lawledger.operators.frames import union_all
 from lawledger.sources.files import Folder
-from lawledger.sources.parts import WRITE_NUMBER, Buckets, is_filed, law_bucket, part_date, read_parts, scan_parts
+from lawledger.sources.parts import (
+    WRITE_NUMBER,
+    Buckets,
+    holds_updates,
+    is_filed,
+    law_bucket,
+    part_date,
+    read_parts,
+    scan_parts,
+)
 from lawledger.sources.schemas import SCHEMAS
 
 COMMITS = "_commits"
@@ -74,7 +83,7 @@ class Tables:
         return read_parts(self.spark, SCHEMAS[name], parts)
 
     def in_buckets(self, buckets: Collection[int]) -> "Tables":
-        """These tables as far as some law buckets go. The rows of all other laws may be missing or out of date."""
+        """These tables as far as some law buckets go. The rows of all other laws may be missing."""
         return replace(self, buckets=sorted(buckets))
 
     def of_laws(self, laws: DataFrame) -> "Tables":
@@ -82,14 +91,21 @@ class Tables:
         return self.in_buckets([bucket for (bucket,) in laws.select(law_bucket(self.n_buckets)).distinct().collect()])
 
     def filed(self, name: str) -> DataFrame:
-        """Of a table that is never updated, the rows that are filed by law, with their lookup columns."""
+        """The rows that are filed by law, with their lookup columns."""
         parts = list(filter(is_filed, self.parts.get(name, [])))
-        return scan_parts(self.spark, SCHEMAS[name].as_filed(), parts, self.buckets)
+        return read_parts(self.spark, SCHEMAS[name].as_filed(), parts, self.buckets)
 
     def unfiled(self, name: str) -> DataFrame | None:
-        """The rows that `filed` leaves out, such as adopted ones, if there are any."""
-        parts = [part for part in self.parts.get(name, []) if not is_filed(part)]
-        return scan_parts(self.spark, SCHEMAS[name], parts) if parts else None
+        """Of a table with lookup columns, the rows that `filed` leaves out, such as adopted ones, if there are any."""
+        if not (parts := [part for part in self.parts.get(name, []) if not is_filed(part)]):
+            return None
+        schema = SCHEMAS[name]
+        return scan_parts(self.spark, schema, parts).join(self.updated_keys(name), schema.key, "left_anti")
+
+    def updated_keys(self, name: str) -> DataFrame:
+        """The key of every update since a table was last compacted."""
+        parts = list(filter(holds_updates, self.parts.get(name, [])))
+        return scan_parts(self.spark, SCHEMAS[name], parts).select(SCHEMAS[name].key)
 
     def all_writes(self, name: str) -> DataFrame:
         """A table's rows as they were written, overwritten ones included, with a write_number that orders a key's."""

@@ -25,6 +25,7 @@ from lawledger.sources.parts import (
     IS_UPDATE,
     PLAIN,
     WRITE_NUMBER,
+    holds_updates,
     is_filed,
     law_bucket,
     part_date,
@@ -184,8 +185,7 @@ class Transaction:
         `is_update` marks the rows that have such a counterpart; without it, any row may have one.
         """
         marked = self._may_be_stored(name) if is_update is None else is_update
-        # A row that comes back has to outrank its withdrawal.
-        outranks = True if SCHEMAS[name].withdrawn_without else marked
+        outranks = True if self._may_have_withdrawals(name) else marked
         numbered = rows.withColumn(WRITE_NUMBER, F.lit(len(self.parts.get(name, []))))
         return Merged(**self._add_part(name, numbered, outranks, updated=F.count_if(F.lit(marked))))
 
@@ -200,6 +200,8 @@ class Transaction:
     def insert_missing(self, name: str, rows: DataFrame, stored: DataFrame | None = None) -> Merged:
         """Insert the rows with a new key and leave stored rows as they are. `stored` is as for `upsert`."""
         new = missing_rows(rows, self.read(name) if stored is None else stored, SCHEMAS[name].key)
+        if self._may_have_withdrawals(name):
+            return self.put(name, new, is_update=F.lit(False))
         return Merged(**self.append(name, new))
 
     def exchange(self, name: str, rows: DataFrame, stored: DataFrame) -> Merged:
@@ -210,6 +212,10 @@ class Transaction:
         gone = missing_rows(stored.select(schema.key), rows, schema.key).withColumn("is_update", F.lit(True))
         return self.put(name, union_all([changed_rows(rows, stored, schema.key), gone]), F.col("is_update"))
 
+    def _may_have_withdrawals(self, name: str) -> bool:
+        """If so, a new row may be one that comes back, and has to outrank its withdrawal like an update."""
+        return bool(SCHEMAS[name].withdrawn_without) and any(map(holds_updates, self.parts.get(name, [])))
+
     def _may_be_stored(self, name: str) -> Column | bool:
         """Whether a row can have a stored counterpart, going by the names of the table's parts alone."""
         dates = set(map(part_date, self.parts.get(name, [])))
@@ -222,6 +228,8 @@ class Transaction:
         schema = SCHEMAS[name].extended(f"{WRITE_NUMBER} int" if WRITE_NUMBER in rows.columns else "")
         with_lookups = schema.extended(schema.lookup_ddl)
         by_law = schema.by_law and {"law_id", *with_lookups.columns} <= set(rows.columns)
+        if schema.lookup_ddl and not by_law and is_update is not False:
+            raise ValueError(f"An update of {name} needs the columns law_id bigint, {schema.lookup_ddl}")
         levels = {IS_UPDATE: is_update} if isinstance(is_update, Column) else {}
         if by_law:
             schema, levels[BUCKET] = with_lookups, law_bucket(self.n_buckets)

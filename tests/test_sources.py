@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from lawledger.operators.concurrency import run_together
+from lawledger.operators.merge import in_range_of
 from lawledger.plans.collect import scan_raw_folder
 from lawledger.plans.compact import compact_tables
 from lawledger.sources import lock
@@ -72,6 +73,19 @@ def test_a_withdrawn_row_is_gone_and_may_come_back(spark, warehouse):
             new = spark.createDataFrame(rows, SCHEMAS["quarantine"].ddl)
             transaction.exchange("quarantine", new, transaction.read("quarantine"))
         assert_rows(warehouse.tables["quarantine"], rows)
+    with warehouse.transaction() as transaction:
+        assert transaction.insert_missing("quarantine", new.replace("a", "b")) == Merged(rows=1)
+    assert_rows(warehouse.tables["quarantine"].select("raw_object_key"), ["a", "b", "c"])
+
+
+def test_a_range_of_keys_reaches_the_scans_of_inserted_and_updated_rows(warehouse, sources):
+    for rows in (sources((1, "a"), (2, "b"), (3, "c"), (4, "d")), sources((2, "x"), (4, "y"))):
+        with warehouse.transaction() as transaction:
+            transaction.put("law_sources", rows)
+    found = in_range_of(warehouse.tables["law_sources"], sources((2, None), (3, None)), "source_id")
+    scans = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "FileScan" in line]
+    assert len(scans) == 3 and all("GreaterThanOrEqual(source_id,2)" in scan for scan in scans)
+    assert_rows(found, [(2, "x"), (3, "c")])
 
 
 def test_readers_keep_their_state_and_never_see_a_failed_change(spark, warehouse, sources):
