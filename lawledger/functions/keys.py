@@ -1,5 +1,6 @@
 """Keys of the raw store: YYYY-MM-DD/document id/file name."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column
@@ -36,6 +37,13 @@ def is_key_of_date(key: Column | str, collection_date: date) -> Column:
     return F.startswith(key, F.lit(f"{collection_date.isoformat()}/"))
 
 
+def is_key_of_dates(key: str, dates: Collection[date]) -> Column:
+    """Whether the key belongs to one of some dates. The range around them lets a Parquet scan skip the others."""
+    if not dates:
+        return F.lit(False)
+    return F.col(key).between(f"{min(dates)}/", f"{max(dates)}~") & key_date(key).isin(*dates)
+
+
 def key_date(key: Column | str) -> Column:
     """The collection date in a key's first segment; null if that is no real date."""
     return parse_iso_date(F.substring_index(key, "/", 1))

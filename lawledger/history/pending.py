@@ -1,12 +1,10 @@
 """Which pages of the raw store are still to be loaded."""
 
-from datetime import date
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawledger.functions.dates import riyadh_date
-from lawledger.functions.keys import KEY, is_page_key, key_date
+from lawledger.functions.keys import KEY, is_key_of_dates, is_page_key, key_date
 from lawledger.operators.ordered import number_rows
 from lawledger.sources.scratch import materialize_measured
 from lawledger.sources.tables import open_tables
@@ -38,9 +36,9 @@ def skip_processed(pages: DataFrame, processed: DataFrame) -> DataFrame:
         return pages.join(F.broadcast(pending), KEY, "left_semi")
 
     pending_days, done_days = set(found["pending_days"]), set(found["done_days"])
-    is_mixed = _on_days(pending_days & done_days) | key_date(KEY).isNull()
+    is_mixed = is_key_of_dates(KEY, pending_days & done_days) | key_date(KEY).isNull()
     mixed = pages.where(is_mixed).join(pending.where(is_mixed), KEY, "left_semi")
-    return pages.where(_on_days(pending_days - done_days)).unionByName(mixed)
+    return pages.where(is_key_of_dates(KEY, pending_days - done_days)).unionByName(mixed)
 
 
 def pending_objects(spark: SparkSession, path: str) -> DataFrame:
@@ -54,10 +52,3 @@ def pending_objects(spark: SparkSession, path: str) -> DataFrame:
         key_date(KEY).alias("collection_date"),
         F.datediff(riyadh_date("stored_at"), key_date(KEY)).alias("days_late"),
     )
-
-
-def _on_days(days: set[date]) -> Column:
-    """Whether a key belongs to one of some dates. The range around them lets the scan skip the others."""
-    if not days:
-        return F.lit(False)
-    return F.col(KEY).between(f"{min(days)}/", f"{max(days)}~") & key_date(KEY).isin(days)

@@ -12,13 +12,13 @@ from lawledger.crawl.fetches import FAILED, as_raw_objects, is_good_fetch, judge
 from lawledger.crawl.listings import discover_urls
 from lawledger.crawl.portal import DEFAULT_PORTAL, Portal
 from lawledger.functions.dates import is_on_riyadh_date
-from lawledger.functions.keys import KEY
+from lawledger.functions.keys import KEY, is_key_of_dates
 from lawledger.operators.concurrency import run_together
 from lawledger.operators.frames import lookup, spread, union_all
-from lawledger.operators.merge import near
+from lawledger.operators.merge import changed_rows, near
 from lawledger.sources.outbox import announce
 from lawledger.sources.raw_folder import read_raw_folder
-from lawledger.sources.scratch import materialize, materialize_measured
+from lawledger.sources.scratch import materialize_measured
 from lawledger.sources.tables import Tables, open_tables
 from lawledger.sources.warehouse import Warehouse
 
@@ -44,7 +44,7 @@ def collect_pages(
 ) -> Collection:
     """Store the pages of one date's crawl, or of all, in the warehouse's `bronze_objects`.
 
-    A rerun overwrites its own keys and keeps all others. A failed address is logged and stops nothing.
+    A rerun overwrites those of its keys whose page now differs. A failed address is logged and stops nothing.
     Everything is decided on narrow columns first; only the fetches that count are flattened.
     """
     listing_pages, law_pages = crawl["listing_pages"], crawl["law_pages"]
@@ -55,21 +55,25 @@ def collect_pages(
     judged, counts = materialize_measured(
         judge_addresses(discover_urls(listing_pages, portal), law_pages),
         failed=F.count_if(F.col("status") == FAILED),
+        dates=F.collect_set("collection_date"),
     )
-    pages = materialize(_with_texts(judged.where("error is null"), law_pages, counts["rows"] - counts["failed"]))
+    fetched = _with_texts(judged.where("error is null"), law_pages, counts["rows"] - counts["failed"])
+    pages, kept = materialize_measured(fetched, objects=F.count_if("is_stored"))
+    stored = warehouse.tables.of_dates("bronze_objects", counts["dates"]).where(is_key_of_dates(KEY, counts["dates"]))
+    changes = changed_rows(pages.where("is_stored"), stored, [KEY])
     log_folder = f"{warehouse.root.uri}/{RUN_LOGS}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
     with warehouse.transaction() as transaction:
-        written = run_together(
+        run_together(
             warehouse.spark,
             {
-                "store": lambda: transaction.put("bronze_objects", pages.where("is_stored")),
-                "keys": lambda: transaction.append("changed_objects", pages.where("is_stored").select(KEY)),
+                "store": lambda: transaction.put("bronze_objects", changes, F.col("is_update")),
+                "keys": lambda: transaction.append("changed_objects", changes.select(KEY)),
                 "log": lambda: _write_log(judged, log_folder),
             },
         )
     announce(warehouse, "changed_objects")
     addresses = union_all([pages, judged.where("error is not null").selectExpr("*", "false as is_stored")])
-    return Collection(addresses.select(OUTCOME), log_folder, counts["rows"], counts["failed"], written["store"].rows)
+    return Collection(addresses.select(OUTCOME), log_folder, counts["rows"], counts["failed"], kept["objects"])
 
 
 def scan_raw_folder(
