@@ -19,8 +19,8 @@ def find_last_ids(history: Tables) -> dict[str, int]:
 
     The tables are scanned only if something has changed them without calling `record_last_ids`.
     """
-    recorded = history["last_ids"].where(F.col("state") == _state_of(history)).select(ID_COLUMNS)
-    if history.has("last_ids") and (found := recorded.first()):
+    is_current = F.col("state") == _state_of(history)
+    if history.has("last_ids") and (found := history["last_ids"].where(is_current).select(ID_COLUMNS).first()):
         return found.asDict()
     mentions = union_all(history[name].select(*HISTORY[name].types.keys() & ID_COLUMNS) for name in _TABLES)
     return mentions.selectExpr(*(f"greatest(max({column}), 0) as {column}" for column in ID_COLUMNS)).first().asDict()

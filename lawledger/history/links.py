@@ -16,18 +16,23 @@ def article_places(articles: DataFrame, chapters: DataFrame, *columns: str | Col
     return revisions.join(owners, "chapter_id").drop("chapter_id")
 
 
-def appearance() -> Column:
-    """A link's content_hash in a struct that is greatest for an article's last appearance."""
-    return F.struct("version_number", "article_version_id", "content_hash")
+def appearance(*columns: str) -> Column:
+    """A link's content_hash and further columns in a struct that is greatest for an article's last appearance."""
+    return F.struct("version_number", "article_version_id", "content_hash", *columns)
 
 
-def flag_changes(links: DataFrame, name: str, may_repeat: bool = True) -> DataFrame:
-    """Add a flag that tells whether a link's content_hash differs from that of its article's last appearance.
+def with_last_appearance(links: DataFrame, *columns: str, may_repeat: bool = True) -> DataFrame:
+    """Add `last`, the `appearance` of each link's article before this one, or null.
 
     That is the link of the same law_id and PLACE with the highest lower version_number, then the highest
-    article_version_id. An article's first appearance is no change. Without `may_repeat`, the caller vouches that
-    an article has few links per version number, which saves a pass.
+    article_version_id. Without `may_repeat`, the caller vouches that an article has few links per version number,
+    which saves a pass.
     """
     tiebreak = "article_version_id" if may_repeat else None
-    compared = along(links, ["law_id", *PLACE], "version_number", tiebreak, _last=max_below(appearance()))
-    return compared.withColumn(name, F.expr("coalesce(_last.content_hash != content_hash, false)")).drop("_last")
+    return along(links, ["law_id", *PLACE], "version_number", tiebreak, last=max_below(appearance(*columns)))
+
+
+def flag_changes(links: DataFrame, name: str, may_repeat: bool = True) -> DataFrame:
+    """Add a flag for the links whose content_hash differs from their last appearance. A first one is no change."""
+    compared = with_last_appearance(links, may_repeat=may_repeat)
+    return compared.withColumn(name, F.expr("coalesce(last.content_hash != content_hash, false)")).drop("last")

@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lawledger.functions.text import fingerprint
-from lawledger.history.links import PLACE, appearance, article_places, flag_changes
+from lawledger.history.links import PLACE, appearance, article_places, flag_changes, with_last_appearance
 from lawledger.history.versions import EFFECTIVE_DATE_FIELD
 from lawledger.operators.concurrency import run_together, shared_property
 from lawledger.operators.frames import lookup, union_all
-from lawledger.operators.merge import identify, near
+from lawledger.operators.merge import IdSet, identify, near
 from lawledger.operators.ordered import number_rows
 from lawledger.parsing.effective import DIAGNOSIS
 from lawledger.sources.parts import law_bucket
@@ -153,10 +153,18 @@ class HistoryMerge:
 
     def new_links(self) -> DataFrame:
         """The links to insert, flagged against the stored and the other new links of their articles."""
-        new = self.links.where("is_new")
-        last = self._stored_links.groupBy("law_id", *PLACE, "last.version_number").agg(F.max("last").alias("last"))
-        candidates = union_all([new, last.select("law_id", *PLACE, "last.*")])
-        return flag_changes(candidates, "is_changed", may_repeat=False).where("is_new")
+        return flag_changes(self._appearances(), "is_changed", may_repeat=False).where("is_new")
+
+    def rewordings(self) -> DataFrame:
+        """Those of the `new_links` that are flagged, with the version_number and article_id of the `last` before."""
+        compared = with_last_appearance(self._appearances(), "article_id", may_repeat=False)
+        return compared.where("is_new and last.content_hash != content_hash")
+
+    def wordings(self, revisions: DataFrame) -> DataFrame:
+        """article_id, wording and is_stored of some revisions of the batch's laws, named by their article_id."""
+        stored = self._local["articles"].selectExpr("article_id", "content_ar as wording", "true as is_stored")
+        new = self.new_revisions().selectExpr("article_id", "wording", "false as is_stored")
+        return IdSet(revisions, "article_id").select(stored.union(new), "article_id")
 
     def highest_ids(self) -> dict[str, int]:
         """`last_ids`, raised by the ids that the levels computed so far have handed out."""
@@ -203,9 +211,15 @@ class HistoryMerge:
             links.where("version_number is not null")
             .join(lookup(revisions.drop("content_hash"), lowest, "law_id"), "article_id")
             .groupBy("law_id", *PLACE, ends)
-            .agg(F.max(appearance()).alias("last"), F.min("article_version_id").alias("first_id"))
+            .agg(F.max(appearance("article_id")).alias("last"), F.min("article_version_id").alias("first_id"))
         )
 
+    def _appearances(self) -> DataFrame:
+        """The new links, and the stored ones that can be the last appearance before one of them."""
+        new = self.links.where("is_new")
+        last = self._stored_links.groupBy("law_id", *PLACE, "last.version_number").agg(F.max("last").alias("last"))
+        return union_all([new, last.select("law_id", *PLACE, "last.*")])
+
     def _stored(self, table: str) -> DataFrame:
         """At least the rows that a table with a law_id has for the batch's laws."""
         return near(self._local[table], self.laws, ["law_id"], at_most=self.n_pages)

@@ -16,7 +16,7 @@ from lawledger.history.pending import skip_processed
 from lawledger.history.writers import WRITERS, changed_keys, with_parents
 from lawledger.operators.concurrency import run_together
 from lawledger.operators.frames import union_all
-from lawledger.operators.merge import near
+from lawledger.operators.merge import in_range_of, near
 from lawledger.parsing.pages import parse_pages, raw_pages
 from lawledger.sources.outbox import announce
 from lawledger.sources.scratch import materialize_measured
@@ -68,18 +68,8 @@ def load_pages(
     """
     spark, history = warehouse.spark, warehouse.tables
     tables = with_parents(WRITERS if only is None else only)
-    sources = history["law_sources"].where(F.col("name_en") == source_name)
-    (parsed, counts), (source_id,), last_ids = run_together(
-        spark,
-        {
-            "pages": lambda: _parse_pending(objects, history, collection_date, run_order, tables),
-            "source": sources.agg(F.min("source_id")).first,
-            "ids": lambda: find_last_ids(history),
-        },
-    ).values()
+    merge, parsed, counts = match_pending(history, objects, collection_date, source_name, run_order, tables)
     rejected = parsed.where("rejection is not null").selectExpr(KEY, "rejection as reason", "raw_text")
-    n_loadable = counts["rows"] - counts["rejected"]
-    merge = HistoryMerge(parsed.where("rejection is null"), n_loadable, history, source_id, last_ids)
     # A page leaves the quarantine when a loadable text has taken its place.
     held = near(history["quarantine"], parsed, [KEY], counts["rows"]).join(parsed, KEY, "left_semi")
 
@@ -92,6 +82,28 @@ def load_pages(
     return Load(merge, rejected, counts["rejected"], written)
 
 
+def match_pending(
+    history: Tables,
+    objects: DataFrame,
+    collection_date: date | None,
+    source_name: str,
+    run_order: Column | None = None,
+    tables: Collection[str] = tuple(WRITERS),
+) -> tuple[HistoryMerge, DataFrame, dict]:
+    """The part of `load_pages` that changes nothing: the merge, all parsed pages, and their `rows` and `rejected`."""
+    sources = history["law_sources"].where(F.col("name_en") == source_name)
+    (parsed, counts), (source_id,), last_ids = run_together(
+        history.spark,
+        {
+            "pages": lambda: _parse_pending(objects, history, collection_date, run_order, tables),
+            "source": sources.agg(F.min("source_id")).first,
+            "ids": lambda: find_last_ids(history),
+        },
+    ).values()
+    n_loadable = counts["rows"] - counts["rejected"]
+    return HistoryMerge(parsed.where("rejection is null"), n_loadable, history, source_id, last_ids), parsed, counts
+
+
 def register_source(warehouse: Warehouse, name: str) -> None:
     """Add a publisher to `law_sources` unless it is there. Loads recognize stored laws only by a known one."""
     sources = warehouse.tables["law_sources"]
@@ -108,12 +120,14 @@ def is_registered(warehouse: Warehouse, source_name: str) -> bool:
 
 
 def _parse_pending(
-    objects: DataFrame, history: Tables, collection_date: date | None, run_order: Column | None, tables: set[str]
+    objects: DataFrame, history: Tables, collection_date: date | None, run_order: Column | None, tables: Collection[str]
 ) -> tuple[DataFrame, dict]:
     pages, processed = raw_pages(objects), history["processed_objects"]
     if collection_date:
         of_date = is_key_of_date(KEY, collection_date)
         pages, processed = pages.where(of_date), processed.where(of_date)
+    else:
+        processed = in_range_of(processed, objects, KEY)
     order = F.col(KEY) if run_order is None else F.struct(run_order.alias("run"), KEY)
     pending = skip_processed(pages.select(KEY, "raw_text", order.alias("load_order")), processed)
 

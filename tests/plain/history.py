@@ -54,6 +54,7 @@ class History:
         self.rows = {table: {getattr(row, column): row for row in given(table)} for table, column in IDS.items()}
         self.loaded: list[SimpleNamespace] = []
         self.rejected: list[Page] = []
+        self.changes: list[tuple[SimpleNamespace, SimpleNamespace]] = []
         self._ids = count(FIRST_NEW_ID)
         self._known = {
             table: {IDENTITY[table](rows[i]): rows[i] for i in sorted(rows, reverse=table != "articles")}
@@ -156,6 +157,7 @@ class History:
                     earlier = [other for other in appearances if other[0] < number]
                     last = max(earlier, key=lambda other: other[:2], default=(0, 0, link))[2]
                     link.is_changed = last.content_hash != link.content_hash
+                    self.changes += [(last, link)] * link.is_changed
         return self
 
     def _record_appearance(self, link: SimpleNamespace) -> None:
