@@ -30,9 +30,11 @@ REPORT_MODULES = (
     "analysis.risk_model",
     "analysis.topics",
     "plans.collect",
+    "plans.preview",
     "plans.load_trials",
     "plans.refresh",
     "plans.backfill",
+    "plans.reflag",
     "plans.compact",
     "plans.repair",
     "plans.daily",

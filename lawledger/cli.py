@@ -17,6 +17,7 @@ from lawledger.plans.collect import collect_pages, scan_raw_folder
 from lawledger.plans.compact import compact_tables
 from lawledger.plans.daily import run_days
 from lawledger.plans.load import is_registered, load_pages, register_source
+from lawledger.plans.reflag import correct_change_flags
 from lawledger.plans.refresh import (
     export_register,
     list_violations,
@@ -86,6 +87,11 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_merged(backfill_effective_dates(Warehouse(spark, args.warehouse), objects).written)
 
 
+def reflag(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correct the links' wrong content hashes and change flags, and the change facts with them."""
+    _print_merged(correct_change_flags(Warehouse(spark, args.warehouse)).written)
+
+
 def updates(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the values of the history that were overwritten since their table was last compacted."""
     log = update_log(open_tables(spark, args.warehouse))
@@ -204,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     raw_store.add_argument("--raw-folder", help="read DATE/DOCUMENT/raw.txt files below this folder instead")
     command(refresh).add_argument("--changes-only", action="store_true", help="only what has changed since last time")
     command(backfill).add_argument("--raw-tables", help="read bronze_objects from this folder instead of the warehouse")
+    command(reflag)
     command(updates).add_argument("--show", type=int, default=20, help="how many rows to print")
     command(validate)
     command(publish)

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from lawledger.functions.dates import date_key
 from lawledger.history.changes import CHANGE_TYPES, UPDATED
+from lawledger.history.touched import Touched
 from lawledger.history.versions import current_versions, flagged_changes, with_status
 from lawledger.operators.frames import small_frame, union_all
+from lawledger.operators.merge import missing_rows
 from lawledger.sources.schemas import STAR
 from lawledger.sources.tables import Tables, open_tables
 
@@ -56,6 +58,18 @@ def fact_rows(history: Tables) -> DataFrame:
     return facts.select(STAR["fact_article_changes"].columns)
 
 
+def touched_facts(touched: Touched, stored: DataFrame) -> DataFrame:
+    """The `fact_rows` of the touched versions, which are to take the place of those `stored` for them.
+
+    A faulty link can lie in the bucket of an untouched law. It has not changed then, and its fact stands in for it.
+    """
+    ends = ["article_id", "law_version_id"]
+    history = touched.tables("law_version_id", "article_versions", "law_versions")
+    links = history["article_versions"].select(*ends, "is_changed")
+    elsewhere = missing_rows(stored.select(ends), links, ends).withColumn("is_changed", F.lit(True))
+    return fact_rows(history.with_views(article_versions=links.unionByName(elsewhere)))
+
+
 def change_facts(links: DataFrame, versions: DataFrame) -> DataFrame:
     """The fact columns and the version's collected_at for each change. Works on streams as on tables."""
     dated = versions.select(

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from lawledger.history.touched import Touched
 from lawledger.history.versions import version_record, with_status
 from lawledger.operators.concurrency import run_together
-from lawledger.operators.merge import in_range_of, missing_rows
-from lawledger.reporting.star import change_facts
+from lawledger.operators.merge import in_range_of
+from lawledger.reporting.star import change_facts, touched_facts
 from lawledger.sources.scratch import materialize
 from lawledger.sources.tables import Tables, open_tables
 from lawledger.sources.warehouse import Transaction, Warehouse
@@ -37,8 +37,12 @@ def start_current_versions(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
 
 def start_change_facts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Append each change to `live_change_facts` once its version is known, and keep `live_change_counts`."""
-    spark, tables = warehouse.spark, ["article_versions", "law_versions"]
+    """Append each change to `live_change_facts` once its version is known, and keep `live_change_counts`.
+
+    From a warehouse, the facts of the versions that a batch touches and the counts of their laws are worked out anew,
+    so that corrected flags and dates show.
+    """
+    spark = warehouse.spark
 
     def update(new: DataFrame, transaction: Transaction) -> None:
         counts = _counts_with(new, transaction.read("live_change_facts"), transaction.read("live_change_counts"))
@@ -48,17 +52,16 @@ def start_change_facts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         }
         run_together(spark, actions)
 
-    def add_missing(keys: DataFrame | None, history: Tables) -> None:
+    def recompute(keys: DataFrame | None, history: Tables) -> None:
         touched = Touched(history, keys)
-        changed = touched.tables("law_version_id", *tables)
         with warehouse.transaction() as transaction:
             known = touched.among(transaction.read("live_change_facts"), "law_version_id")
-            facts = change_facts(*(changed[name] for name in tables))
-            update(materialize(missing_rows(facts, known, ["article_id", "law_version_id"])), transaction)
+            if transaction.exchange("live_change_facts", materialize(touched_facts(touched, known)), known).rows:
+                _count_anew(touched, transaction)
 
     if feed.follows(spark, "law_versions"):
-        return follow_changes(warehouse, "change_facts", feed, "changed_history", add_missing)
-    facts = change_facts(*(feed.read(spark, name) for name in tables))
+        return follow_changes(warehouse, "change_facts", feed, "changed_history", recompute)
+    facts = change_facts(feed.read(spark, "article_versions"), feed.read(spark, "law_versions"))
     return start_table_updates(warehouse, "change_facts", facts, feed, update)
 
 
@@ -85,19 +88,35 @@ def _counts_with(new: DataFrame, earlier: DataFrame, counts: DataFrame) -> DataF
     """The running counts of the regulations that have new facts. A version counts with its first fact."""
     of_same_versions = in_range_of(earlier, new, "law_version_id").join(new, "law_version_id", "left_semi")
     counted = of_same_versions.selectExpr("law_version_id", "true as is_counted").distinct()
-    increments = (
-        new.groupBy("law_version_id", "regulation_id", "date_key", "collected_at")
-        .agg(F.count("*").alias("n_changes"))
-        .join(counted, "law_version_id", "left")
-        .selectExpr(
-            "regulation_id",
-            "n_changes",
-            "if(is_counted, 0L, 1L) as n_versions",
-            "if(date_key is null, n_changes, 0L) as n_undated",
-            "collected_at as last_changed",
-        )
+    shares = _shares_by_version(new).join(counted, "law_version_id", "left")
+    increments = shares.withColumn("n_versions", F.expr("if(is_counted, 0L, 1L)")).select(counts.columns)
+    so_far = counts.join(new.select("regulation_id").distinct(), "regulation_id", "left_semi")
+    return _added_up(so_far.unionByName(increments))
+
+
+def _count_anew(touched: Touched, transaction: Transaction) -> None:
+    """Replace the counts of the touched regulations by those of their facts. One that has none left loses its row."""
+    facts, counts = (
+        touched.among(transaction.read(name), "law_id", named="regulation_id")
+        for name in ("live_change_facts", "live_change_counts")
+    )
+    dates = touched.tables("law_id", "law_versions")["law_versions"].select("law_version_id", "collected_at")
+    totals = _added_up(_shares_by_version(facts.join(dates, "law_version_id")))
+    transaction.exchange("live_change_counts", materialize(totals), counts)
+
+
+def _shares_by_version(facts: DataFrame) -> DataFrame:
+    counted = facts.groupBy("law_version_id", "regulation_id", "date_key", "collected_at").count()
+    return counted.selectExpr(
+        "law_version_id",
+        "regulation_id",
+        "count as n_changes",
+        "1L as n_versions",
+        "if(date_key is null, count, 0L) as n_undated",
+        "collected_at as last_changed",
     )
+
+
+def _added_up(shares: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("n_changes", "n_versions", "n_undated"))
-    so_far = counts.join(new.select("regulation_id").distinct(), "regulation_id", "left_semi")
-    last_changed = F.max("last_changed").alias("last_changed")
-    return so_far.unionByName(increments).groupBy("regulation_id").agg(*sums, last_changed)
+    return shares.groupBy("regulation_id").agg(*sums, F.max("last_changed").alias("last_changed"))

@@ -15,12 +15,15 @@ import pytest
 
 from lawledger.history.ids import find_last_ids
 from lawledger.history.overwritten import update_log
+from lawledger.history.touched import Touched
 from lawledger.history.writers import MergedLinks
-from lawledger.plans import load
+from lawledger.plans import load, refresh
 from lawledger.plans.compact import compact_tables
 from lawledger.plans.load import load_pages, register_source
 from lawledger.plans.load_trials import overwritten_values, refresh_from_changes
+from lawledger.plans.preview import preview_changes
 from lawledger.plans.refresh import refresh_after_loads, refresh_star_schema
+from lawledger.reporting.star import fact_rows, touched_facts
 from lawledger.sources.outbox import announced
 from lawledger.sources.schemas import BY_LAW, HISTORY, SCHEMAS
 from lawledger.sources.tables import open_tables
@@ -77,9 +80,13 @@ def filed(spark, tmp_path_factory) -> Warehouse:
     return warehouse
 
 
+def files_of_other_buckets(filed: Warehouse, number: int) -> set[Path]:
+    ((law_id,),) = rows_of(filed.tables["laws"].where(f"title_ar = 'نظام {number}'").select("law_id"))
+    return {file for file in files_of(filed, *BY_LAW) if file.parent.name != f"law_bucket={law_id % 5}"}
+
+
 def test_a_one_law_batch_reads_only_its_bucket_and_no_stored_wording(filed):
-    ((law_id,),) = rows_of(filed.tables["laws"].where("title_ar = 'نظام 7'").select("law_id"))
-    others = {file for file in files_of(filed, *BY_LAW) if file.parent.name != f"law_bucket={law_id % 5}"}
+    others = files_of_other_buckets(filed, 7)
     assert len({file.parent.name for file in others}) == 4
     with unreadable(others), unreadable(files_of(filed, "articles", "dim_articles") - others, "content_ar"):
         for name in ("article_versions", "dim_articles"):
@@ -96,6 +103,23 @@ def test_a_one_law_batch_reads_only_its_bucket_and_no_stored_wording(filed):
     assert not any(merged.rows for merged in refresh_star_schema(filed).values())
 
 
+def test_a_preview_reads_only_its_bucket_and_changes_nothing(spark, filed):
+    objects = spark.createDataFrame([stored(9, "5", law_page(5, "ب معدل"))], SCHEMAS["bronze_objects"].ddl)
+    with unreadable(files_of_other_buckets(filed, 5)):
+        changes = preview_changes(filed.tables, objects)
+    assert_rows(changes.select(changes.columns[-5:]), [(2, 1, "ب", "ب معدل", False)])
+    assert open_tables(spark, filed.root.uri).parts == filed.tables.parts
+
+
+def test_the_fact_of_a_link_in_another_bucket_is_not_taken_for_gone(spark, awkward):
+    warehouse = Warehouse.trial(spark, awkward, HISTORY)
+    compact_tables(warehouse, BY_LAW)
+    touched = Touched(warehouse.tables, warehouse.tables["law_versions"].where("law_id = 3"))
+    facts = touched.among(fact_rows(warehouse.tables), "law_version_id")
+    assert fact_rows(touched.tables("law_version_id", "article_versions")).count() < facts.count()
+    assert_rows(touched_facts(touched, facts), facts)
+
+
 def test_an_overwritten_status_and_diagnosis_cost_one_row_each_and_are_logged(spark, filed):
     warehouse = Warehouse.trial(spark, filed.root.uri, HISTORY)
     version = warehouse.tables["law_versions"].where("raw_object_key = '2026-10-01/3/raw.txt'")
@@ -143,6 +167,16 @@ def test_keys_are_announced_only_after_their_commit_and_survive_a_crash(filed, m
     assert not any(merged.rows for merged in refresh_after_loads(filed).values())
 
 
+def test_an_adopted_history_is_refreshed_whole_only_once(spark, awkward, monkeypatch):
+    warehouse, are_whole = Warehouse.trial(spark, awkward, HISTORY), []
+    monkeypatch.setattr(refresh, "refresh_star_schema", lambda *given: are_whole.append(given[-1] is None) or {})
+    for _ in range(2):
+        refresh_after_loads(warehouse)
+    load_pages(warehouse, open_tables(spark, awkward)["bronze_objects"], only=["laws"])
+    refresh_after_loads(warehouse)
+    assert are_whole == [True, False]
+
+
 def test_rows_added_by_hand_make_the_highest_ids_be_found_anew(spark, filed):
     warehouse = Warehouse.trial(spark, filed.root.uri, [*HISTORY, "last_ids"])
     recorded = find_last_ids(warehouse.tables)

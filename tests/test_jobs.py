@@ -248,8 +248,7 @@ def test_a_failed_stage_stops_the_day_and_a_rerun_finishes_it(spark, awkward, mo
     (repeated,) = daily.run_days(warehouse, fetched, days)
     assert finished.new_laws == finished.n_regulations == repeated.n_regulations > 0 == repeated.new_versions
     assert before["regulation_register"].count() == finished.n_regulations
-    assert_rows(warehouse.tables["bronze_objects"], before["bronze_objects"])
-    assert all(warehouse.tables.parts[name] == before.parts[name] for name in before.parts.keys() - {"bronze_objects"})
+    assert warehouse.tables.parts == before.parts
 
 
 def test_the_command_line_from_crawl_to_report(spark, awkward, tmp_path, capsys):
@@ -264,6 +263,7 @@ def test_the_command_line_from_crawl_to_report(spark, awkward, tmp_path, capsys)
         ["daily", root, awkward, "--date", "2026-10-13"],
         ["stream", root, "crawl-health", awkward],
         ["backfill", root],
+        ["reflag", root],
         ["updates", root],
         ["refresh", root, "--changes-only"],
         ["refresh", root],
