@@ -70,6 +70,11 @@ def sized_side(rows: DataFrame, n_bytes: int) -> DataFrame:
     return bounded_side(rows, math.ceil(n_bytes / _ROW_BYTES))
 
 
+def written_side(table: DataFrame, n_bytes: int) -> DataFrame:
+    """Like `sized_side` for a written table, which has no partitioning to give up and so saves a shuffle."""
+    return F.broadcast(table) if n_bytes <= BROADCAST_ROWS * _ROW_BYTES else table.hint("merge")
+
+
 def frees_scratch[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make a function of a DataFrame write its result at once and free the tables that it made on the way."""
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lawledger.functions.expressions import let, record
 from lawledger.llm.edit_distance import bounded_edit_distance
-from lawledger.llm.frames import bounded_side, join_side, sized_side
+from lawledger.llm.frames import bounded_side, join_side, written_side
 from lawledger.llm.line_sketches import SKETCH, flipped_parities, may_be_similar, sketch_columns
 from lawledger.operators.frames import union_all
 from lawledger.sources.scratch import materialize, materialize_measured
@@ -63,8 +63,8 @@ def with_similar_predecessor(lines: DataFrame, fetch: Callable[[DataFrame], Data
     fetched, total = materialize_measured(
         numbered.withColumns(sketch_columns(F.col("line"), max_edits)), bytes=F.sum(F.octet_length("line") + 32)
     )
-    texts = sized_side(fetched.select("id", "line"), total["bytes"] or 0)
-    sketches = sized_side(fetched.drop("line"), _SKETCH_BYTES * total["rows"])
+    texts = written_side(fetched.select("id", "line"), total["bytes"] or 0)
+    sketches = written_side(fetched.drop("line"), _SKETCH_BYTES * total["rows"])
     entries, settled = materialize(entries.join(sketches, "place").drop("place")), []
     while size["to_cut"]:
         settled.append(entries.where("not to_cut"))
