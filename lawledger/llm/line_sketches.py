@@ -7,22 +7,30 @@ from pyspark.sql import functions as F
 
 from lawledger.functions.expressions import let
 
-SKETCH = ["length", "parities", "before_middle", "after_middle"]
+SKETCH = ["length", "parities", "left_window", "right_window"]
 # A word holds ten characters, each as five bits of its code and a spare bit that catches a carry.
 _LANES, _LANE_BITS, _CODE = 10, 6, 31
 
 
 def sketch_columns(line: Column, max_edits: int) -> dict[str, Column]:
     """The columns SKETCH of a line: its length, its letter pairs, and its characters on either side of the middle."""
-    drift = _drift(max_edits)
+    return {"length": F.length(line), "parities": _parities(line), **window_columns(line, max_edits, F.lit(0))}
+
+
+def window_columns(line: Column, max_edits: int, off_centre: Column) -> dict[str, Column]:
+    """The characters of SKETCH, from either side of a place `off_centre` from the middle of the line.
+
+    Two lines can be compared if they agree in `off_centre` and that place lies within one of them.
+    """
+    drift, place = _drift(max_edits), F.shiftright(F.length(line), 1) + off_centre
     padding = F.lit(chr(_CODE) * _LANES)
 
     def packed(offset: int) -> Column:
-        characters = F.substring(F.concat(padding, line, padding), F.shiftright(F.length(line), 1) + offset + 1, _LANES)
+        characters = F.substring(F.concat(padding, line, padding), place + offset + 1, _LANES)
         codes = F.transform(F.split(characters, ""), lambda character: F.ascii(character).bitwiseAND(_CODE))
         return F.aggregate(codes, F.lit(0).cast("bigint"), lambda word, code: F.shiftleft(word, _LANE_BITS) + code)
 
-    return dict(zip(SKETCH, (F.length(line), _parities(line), packed(drift), packed(_LANES - drift))))
+    return {"left_window": packed(drift), "right_window": packed(_LANES - drift)}
 
 
 def flipped_parities(prefix: str) -> Column:
@@ -44,7 +52,7 @@ def may_be_similar(prefix: str, max_edits: int) -> Column:
             carries = (centred.bitwiseXOR(word) + _CODE * lanes for word in shifted)
             return F.bit_count(reduce(lambda a, b: a.bitwiseAND(b), carries).bitwiseAND((_CODE + 1) * lanes))
 
-        return in_word("before_middle") + in_word("after_middle")
+        return in_word("left_window") + in_word("right_window")
 
     return (
         (F.abs(surplus) <= max_edits)

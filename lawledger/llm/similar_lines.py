@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from lawledger.functions.expressions import let, record
 from lawledger.llm.edit_distance import bounded_edit_distance
 from lawledger.llm.frames import bounded_side, join_side, written_side
-from lawledger.llm.line_sketches import SKETCH, flipped_parities, may_be_similar, sketch_columns
-from lawledger.operators.frames import union_all
+from lawledger.llm.line_sketches import SKETCH, flipped_parities, may_be_similar, sketch_columns, window_columns
+from lawledger.operators.frames import expand, union_all
 from lawledger.sources.scratch import materialize, materialize_measured
 
 # A bucket with more segments is cut again, at places chosen from a few of its lines. They never affect the result.
@@ -124,14 +124,15 @@ def _cut_again(entries: DataFrame, max_edits: int) -> DataFrame:
     probes = F.array(*(probe(i, shift) for i in range(max_edits + 1) for shift in _around(i)))
     dealt = F.when(cuts.isNull(), F.array(entry(is_own))).otherwise(F.array_distinct(F.array_compact(probes)))
     planned = entries.join(join_side(_plan_cuts(entries.where("is_segment"), max_edits)), ["bucket", "length"])
-    return planned.select("id", *SKETCH, F.col("n_segments").alias("n_before"), F.inline(dealt))
+    refocused = planned.withColumns(window_columns(F.col("line"), max_edits, F.col("off_centre")))
+    return refocused.select("id", *SKETCH, F.col("n_segments").alias("n_before"), F.inline(dealt))
 
 
 def _plan_cuts(segments: DataFrame, max_edits: int) -> DataFrame:
     """Per bucket and indexed_length, the `cuts` that give each segment its share of the places where lines differ.
 
     A row is repeated for each `length` that can match. cuts is null if there are too few such places to share, which
-    means that the bucket's lines are mostly similar to each other.
+    means that the bucket's lines are mostly similar to each other. `off_centre` leads the sketches to those places.
     """
     draw = F.row_number().over(Window.partitionBy("bucket", "length").orderBy(F.xxhash64("bucket", "line")))
     drawn = segments.withColumn("draw", draw).where(F.col("draw") <= _SAMPLED_LINES)
@@ -145,10 +146,11 @@ def _plan_cuts(segments: DataFrame, max_edits: int) -> DataFrame:
 
     def shared_out(places: Column) -> Column:
         inner = (places[(F.size(places) * i / (max_edits + 1)).cast("int")] for i in range(1, max_edits + 1))
-        return F.when(F.size(places) > max_edits, F.array(F.lit(0), *inner, length))
+        cuts = F.when(F.size(places) > max_edits, F.array(F.lit(0), *inner, length))
+        median = F.get(places, F.shiftright(F.size(places), 1))
+        return record(cuts=cuts, off_centre=F.coalesce(median - F.shiftright(length, 1), F.lit(0)))
 
-    cuts = let(F.filter(F.sequence(F.lit(0), length - 1), varies), shared_out)
-    plans = samples.select("bucket", "indexed_length", cuts.alias("cuts"))
+    plans = expand(samples, let(F.filter(F.sequence(F.lit(0), length - 1), varies), shared_out)).drop("sample")
     return plans.withColumn("length", F.explode(F.sequence(length - max_edits, length + max_edits)))
 
 

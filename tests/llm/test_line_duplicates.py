@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from contextlib import nullcontext
 from itertools import combinations
 from string import ascii_letters, ascii_uppercase
 
@@ -57,7 +58,8 @@ def test_the_corpus_loses_the_lines_that_a_full_comparison_finds(spark, archive)
 
 @pytest.fixture
 def written(monkeypatch) -> list:
-    """All that is written during a test."""
+    """All that is written during a test. The scratch tables stay, so that it can be read again."""
+    monkeypatch.setattr(frames, "scratch_scope", nullcontext)
     tables, write = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: tables.append(self._df) or write(self, path))
     return tables
@@ -103,7 +105,8 @@ def test_splitting_a_crowded_bucket_loses_no_match_in_a_smaller_one(spark, monke
 
 
 def test_a_template_with_a_changing_number_falls_into_small_buckets(spark, written, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    # At 0, a side that proves empty would still be broadcast.
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", -1)
     # Made-up order numbers.
     numbers = [f"{number:012d}" for number in random.Random(6).sample(range(10**12), 12_000)]
     numbers += [f"{n[:3]}x{n[4:9]}y{n[10:]}" for n in numbers[:40]] + [f"{n[1:]}z" for n in numbers[40:80]]
@@ -119,6 +122,8 @@ def test_a_template_with_a_changing_number_falls_into_small_buckets(spark, writt
 
     *_, buckets = (table for table in written if "n_before" in table.columns)
     assert buckets.agg(F.max("n_segments")).first()[0] < 20
+    (verified,) = (table for table in written if "is_similar" in table.columns)
+    assert verified.count() < 2 * len(expected)
     plans = [table._jdf.queryExecution().executedPlan().toString() for table in written]
     assert not any("Broadcast" in plan for plan in plans if "Generate" in plan)
 
