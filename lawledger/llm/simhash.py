@@ -2,13 +2,14 @@
 
 Equal fingerprints become one before anything is searched, so a group of copies costs a single point. A small tree
 cuts the space of fingerprints into shards. Every fingerprint resides in one shard and visits the later ones whose
-borders lie within its reach. A shard builds a tree of its residents, searches it for residents and visitors alike,
-and reports only enough links to join what it found. Texts are read once and never shuffled.
+borders lie within its reach. A shard builds a tree of its residents and searches it for them and then for its
+visitors, who only pass through. It reports just enough links to join what it found. Texts are never shuffled.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from lawledger.llm.components import smallest_reachable
 from lawledger.llm.frames import bounded_side, frees_scratch, in_few_files, join_side, spread
-from lawledger.llm.vantage_tree import BITS, VantageTree, close_pairs
+from lawledger.llm.vantage_tree import BITS, PointIndex, VantageTree
 from lawledger.sources.scratch import materialize, materialize_measured
 
 # A shard has about this many residents at most. Within these bounds, there are four shards for every core.
@@ -100,20 +101,54 @@ def _spanning_links(points: DataFrame, n_points: int, reach: int, max_sample: in
             asked, shards = borders.leaves_near(words, reach)
             homes = borders.leaves_of(words)[asked]
             # Each of two close points reaches the other's shard, so only one of them has to travel.
-            stops = {"shard": shards, "fingerprint": words[asked].view(np.int64), "is_resident": shards == homes}
+            stops = {"shard": shards, "fingerprint": words[asked].view(np.int64), "is_visitor": shards != homes}
             yield pa.record_batch(stops).filter(shards >= homes)
 
-    def search(shard: pa.Table) -> pa.Table:
-        words, residents = _unsigned(shard["fingerprint"]), np.flatnonzero(shard["is_resident"].to_numpy())
-        places = np.arange(len(words))
-        parents = places.copy()
-        for asked, found in close_pairs(words, words[residents], reach):
-            _unite(parents, asked, residents[found])
-        roots = _roots_of(parents, places)
-        return pa.table({"a": words.view(np.int64), "b": words[roots].view(np.int64)}).filter(roots != places)
-
-    routed = points.mapInArrow(route, "shard bigint, fingerprint bigint, is_resident boolean")
-    return routed.groupBy("shard").applyInArrow(search, "a bigint, b bigint")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = opened = None
+        for (number, are_visitors), runs in groupby(_runs(batches), key=itemgetter(0)):
+            if not are_visitors:
+                shard, opened = _Shard(np.concatenate([words for _, words in runs]), reach), number
+                yield shard.own_links()
+            elif number == opened:
+                yield from (links for _, words in runs for links in shard.links_to(words))
+
+    routed = points.mapInArrow(route, "shard bigint, fingerprint bigint, is_visitor boolean")
+    residents_first = routed.repartition("shard").sortWithinPartitions("shard", "is_visitor")
+    return residents_first.mapInArrow(search, "a bigint, b bigint")
+
+
+class _Shard:
+    """The residents of a shard and the groups that they form among themselves, each named by one member, its root."""
+
+    def __init__(self, residents: np.ndarray, reach: int):
+        self._index, self._reach = PointIndex(residents), reach
+        parents = np.arange(len(residents))
+        for asked, found in self._index.close_pairs(residents, reach):
+            _unite(parents, asked, found)
+        self._roots = _roots_of(parents, np.arange(len(residents)))
+
+    def own_links(self) -> pa.RecordBatch:
+        """A link from each resident to its root."""
+        return self._links(self._index.points, self._roots)
+
+    def links_to(self, visitors: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """A link from each visitor to the root of every group that it comes close to."""
+        size = len(self._roots)
+        for asked, found in self._index.close_pairs(visitors, self._reach):
+            asked, roots = np.divmod(np.unique(asked * size + self._roots[found]), size)
+            yield self._links(visitors[asked], roots)
+
+    def _links(self, words: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
+        a, b = words.view(np.int64), self._index.points[roots].view(np.int64)
+        return pa.record_batch({"a": a[a != b], "b": b[a != b]})
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    """Sorted batches cut wherever shard or is_visitor changes, as these two beside the fingerprints."""
+    for batch in batches:
+        stops, firsts = np.unique(2 * np.asarray(batch["shard"]) + np.asarray(batch["is_visitor"]), return_index=True)
+        yield from zip((divmod(stop, 2) for stop in stops), np.split(_unsigned(batch["fingerprint"]), firsts[1:]))
 
 
 def _shard_borders(points: DataFrame, n_points: int, max_sample: int) -> VantageTree:

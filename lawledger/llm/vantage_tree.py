@@ -9,7 +9,8 @@ from lawledger.llm.frames import concatenated_ranges, offsets_of
 
 BITS = 64
 LEAF_POINTS = 8
-_QUERIES_AT_A_TIME = 1024
+# Where points crowd together, few branches can be pruned. So a large tree takes fewer queries at once.
+_QUERIES_AT_A_TIME, _PAIRS_AT_A_TIME = 1024, 2**26
 
 
 def hamming(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -70,14 +71,20 @@ class VantageTree:
         return leaves[np.argsort(places)]
 
 
-def close_pairs(queries: np.ndarray, points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The places of all queries and distinct points that differ in at most `reach` bits, a batch at a time."""
-    tree = VantageTree.build(points, LEAF_POINTS)
-    homes = tree.leaves_of(points)
-    by_leaf, starts = np.argsort(homes), offsets_of(np.bincount(homes, minlength=len(tree.inner)))
-    for first in range(0, len(queries), _QUERIES_AT_A_TIME):
-        asked, leaves = tree.leaves_near(queries[first : first + _QUERIES_AT_A_TIME], reach)
-        members = by_leaf[concatenated_ranges(starts[leaves], starts[leaves + 1])]
-        asked = np.repeat(first + asked, starts[leaves + 1] - starts[leaves])
-        is_close = hamming(queries[asked], points[members]) <= reach
-        yield asked[is_close], members[is_close]
+class PointIndex:
+    """One or more distinct points, sorted into the leaves of a tree of their own."""
+
+    def __init__(self, points: np.ndarray):
+        self.points, self._tree = points, VantageTree.build(points, LEAF_POINTS)
+        homes = self._tree.leaves_of(points)
+        self._by_leaf, self._starts = np.argsort(homes), offsets_of(np.bincount(homes, minlength=len(self._tree.inner)))
+
+    def close_pairs(self, queries: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places of all queries and points that differ in at most `reach` bits, a batch at a time."""
+        step = min(_QUERIES_AT_A_TIME, _PAIRS_AT_A_TIME // len(self.points) + 1)
+        for first in range(0, len(queries), step):
+            asked, leaves = self._tree.leaves_near(queries[first : first + step], reach)
+            starts, stops = self._starts[leaves], self._starts[leaves + 1]
+            asked, members = np.repeat(first + asked, stops - starts), self._by_leaf[concatenated_ranges(starts, stops)]
+            is_close = hamming(queries[asked], self.points[members]) <= reach
+            yield asked[is_close], members[is_close]
