@@ -19,6 +19,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
+    def n_entries(self) -> int:
+        """How many files and folders lie directly in the folder, which must exist."""
+        return len(self._fs.listStatus(self._path("")))
+
     def modified(self, name: str) -> dict[str, float]:
         """The entries of a subfolder with their modification times in seconds."""
         entries = self._fs.listStatus(self._path(name)) if self.exists(name) else []

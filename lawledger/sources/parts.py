@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawledger.operators.frames import empty_frame, union_all
+from lawledger.sources.files import Folder
 from lawledger.sources.schemas import Schema
 
 PLAIN, FILED, IS_UPDATE, BUCKET, DATE_FOLDER = "rows", "by_law", "is_update", "law_bucket", "collection_date"
@@ -68,7 +69,19 @@ def scan_parts(spark: SparkSession, schema: Schema, parts: list[str], buckets: B
     plain = [part for part in parts if not is_filed(part)]
     scans = [spark.read.schema(schema.ddl).parquet(*plain)] if plain else []
     for table, filed in groupby(filter(is_filed, parts), key=lambda part: part.rsplit("/", 2)[0]):
+        if not (folders := [folder for part in filed for folder in _folders_to_list(spark, part, buckets)]):
+            continue
         partitioned = schema.extended(f"{FILED} string, {IS_UPDATE} string, {BUCKET} int")
-        rows = spark.read.schema(partitioned.ddl).option("basePath", table).parquet(*filed)
+        rows = spark.read.schema(partitioned.ddl).option("basePath", table).parquet(*folders)
         scans.append((rows if buckets is None else rows.where(F.col(BUCKET).isin(*buckets))).select(schema.columns))
     return union_all(scans) if scans else empty_frame(spark, schema.ddl)
+
+
+def _folders_to_list(spark: SparkSession, part: str, buckets: Buckets) -> list[str]:
+    """The folders of some buckets in a filed part, or the part itself if it has fewer than twice as many.
+
+    Spark lists all that lies below a path before it prunes partitions, which would take one request per bucket.
+    """
+    if buckets is None or 2 * len(buckets) > (folder := Folder(spark, part)).n_entries():
+        return [part]
+    return [f"{part}/{BUCKET}={bucket}" for bucket in buckets if folder.exists(f"{BUCKET}={bucket}")]
