@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from lawledger.functions.keys import PAGE_FILE, is_key_of_date, is_page_key, key_date, key_document_id
 from lawledger.functions.text import or_empty
-from lawledger.operators.frames import small_frame
+from lawledger.operators.frames import empty_frame, small_frame
 from lawledger.sources.files import Folder
-from lawledger.sources.scratch import materialize_measured
+from lawledger.sources.scratch import materialize, materialize_measured
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -70,6 +70,42 @@ def list_documents(spark: SparkSession, root: str, collection_date: date | None
     return dates.mapInArrow(list_children, "key string")
 
 
+def list_pages(spark: SparkSession, root: str, collection_date: date | None = None) -> DataFrame:
+    """The `key` of each page file below a root, or in one date's folder. No file is opened."""
+    location = _existing(spark, root)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"key": keys}) for keys in _page_keys(*_open(location), batches))
+
+    return _in_key_ranges(list_documents(spark, root, collection_date)).mapInArrow(find, "key string")
+
+
+def inventory_drift(inventory: DataFrame, root: str, collection_date: date | None = None) -> DataFrame:
+    """raw_object_key and `problem` of the pages about which an inventory and the files below a root disagree.
+
+    A page is `unlisted` if it has a file but no key, so that no load from the inventory will ever see it, and `lost`
+    if it has a key but no file. A repeated key counts once.
+    """
+    files = list_pages(inventory.sparkSession, root, collection_date).withColumn("has_file", F.lit(True))
+    keys = _listed_pages(inventory, collection_date).withColumn("has_file", F.lit(False))
+    sides = files.union(keys).groupBy("key").agg(F.min("has_file").alias("unlisted"), F.max("has_file").alias("found"))
+    problem = "if(unlisted, 'unlisted', 'lost') as problem"
+    return sides.where("unlisted or not found").selectExpr("key as raw_object_key", problem)
+
+
+def complete_inventory(spark: SparkSession, folder: str, root: str, collection_date: date | None = None) -> DataFrame:
+    """Add the unlisted pages below a root to an inventory, which may be new. Returns the `inventory_drift` before.
+
+    The keys of lost pages stay, since loads pass over them and the files may yet be restored.
+    """
+    is_new = not Folder(spark, folder).exists("")
+    inventory = empty_frame(spark, "key string") if is_new else spark.read.schema("key string").parquet(folder)
+    drift = materialize(inventory_drift(inventory, root, collection_date))
+    if not (unlisted := drift.where("problem = 'unlisted'")).isEmpty():
+        write_inventory(unlisted, folder)
+    return drift
+
+
 def write_inventory(objects: DataFrame, folder: str) -> None:
     """Add the keys of some objects to an inventory, a Parquet folder with the column `key`."""
     objects.select(F.col("raw_object_key").alias("key")).sortWithinPartitions("key").write.parquet(folder, "append")
@@ -87,28 +123,19 @@ def read_raw_folder(
     report. No folder is listed then: each task takes the keys between two prefixes of document ids. A key may be
     repeated or have lost its file, but a file without a key is not found.
     """
-    folder = Folder(spark, root)
-    location = folder.uri
+    location = _existing(spark, root)
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _open(location)
-        found = (path for key in _keys(batches) for path in _files_at(files, _path_below(base, key)))
-        for paths in batched((path for path in found if path.endswith(f"/{PAGE_FILE}")), _FILES_PER_BATCH):
-            keys = [path.removeprefix(f"{base}/") for path in paths]
-            yield pa.record_batch({"key": keys, "content": [_read(files, path) for path in paths]})
+        for keys in _page_keys(files, base, batches):
+            yield pa.record_batch({"key": keys, "content": [_read(files, f"{base}/{key}") for key in keys]})
 
-    if not folder.exists(""):
-        raise FileNotFoundError(location)
     if inventory is None:
         listed = list_documents(spark, root, collection_date)
     else:
-        of_date = is_key_of_date("key", collection_date) if collection_date else F.lit(True)
-        listed = inventory.where(is_page_key("key") & of_date).select("key").distinct()
-    documents, size = materialize_measured(listed)
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size["rows"] / DOCUMENTS_PER_TASK))
-    entries = documents.repartitionByRange(n_tasks, "key")
+        listed = _listed_pages(inventory, collection_date).distinct()
     text = F.col("content").cast("string")
-    return entries.mapInArrow(read_pages, "key string, content binary").select(
+    return _in_key_ranges(listed).mapInArrow(read_pages, "key string, content binary").select(
         F.col("key").alias("raw_object_key"),
         key_date("key").alias("collection_date"),
         key_document_id("key").alias("document_id"),
@@ -118,6 +145,31 @@ def read_raw_folder(
     )
 
 
+def _existing(spark: SparkSession, root: str) -> str:
+    folder = Folder(spark, root)
+    if not folder.exists(""):
+        raise FileNotFoundError(folder.uri)
+    return folder.uri
+
+
+def _listed_pages(inventory: DataFrame, collection_date: date | None) -> DataFrame:
+    of_date = is_key_of_date("key", collection_date) if collection_date else F.lit(True)
+    return inventory.where(is_page_key("key") & of_date).select("key")
+
+
+def _in_key_ranges(keys: DataFrame) -> DataFrame:
+    documents, size = materialize_measured(keys)
+    n_tasks = max(keys.sparkSession.sparkContext.defaultParallelism, math.ceil(size["rows"] / DOCUMENTS_PER_TASK))
+    return documents.repartitionByRange(n_tasks, "key")
+
+
+def _page_keys(files: fs.FileSystem, base: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, ...]]:
+    """The keys of the page files at or below some keys, a batch at a time."""
+    found = (path for key in _keys(batches) for path in _files_at(files, _path_below(base, key)))
+    pages = (path.removeprefix(f"{base}/") for path in found if path.endswith(f"/{PAGE_FILE}"))
+    return batched(pages, _FILES_PER_BATCH)
+
+
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
