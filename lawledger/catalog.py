@@ -19,6 +19,7 @@ REPORT_MODULES = (
     "history.pending",
     "history.timeline",
     "history.changes",
+    "history.comparisons",
     "history.audits",
     "reporting.star",
     "reporting.dashboard",
@@ -37,6 +38,7 @@ REPORT_MODULES = (
     "plans.reflag",
     "plans.compact",
     "plans.repair",
+    "plans.extract",
     "plans.daily",
     "streaming.fetches",
     "streaming.pages",

@@ -14,8 +14,9 @@ from lawledger.functions.keys import KEY, is_key_of_date
 from lawledger.history.overwritten import update_log
 from lawledger.plans.backfill import backfill_effective_dates
 from lawledger.plans.collect import collect_pages, scan_raw_folder
-from lawledger.plans.compact import compact_tables
+from lawledger.plans.compact import compact_tables, file_history
 from lawledger.plans.daily import run_days
+from lawledger.plans.extract import extract_laws, named_laws
 from lawledger.plans.load import is_registered, load_pages, register_source
 from lawledger.plans.reflag import correct_change_flags
 from lawledger.plans.refresh import (
@@ -28,7 +29,7 @@ from lawledger.plans.refresh import (
 )
 from lawledger.plans.repair import REFERENCES, repair_history
 from lawledger.session import build_session
-from lawledger.sources.raw_folder import write_inventory, write_raw_folder
+from lawledger.sources.raw_folder import complete_inventory, write_inventory, write_raw_folder
 from lawledger.sources.schemas import BY_LAW, HISTORY, SCHEMAS
 from lawledger.sources.scratch import scratch_scope
 from lawledger.sources.tables import LAW_BUCKETS, open_tables
@@ -50,10 +51,10 @@ def init(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a warehouse, empty or from an existing history, and register the publisher."""
     n_buckets = args.buckets or (open_tables(spark, args.history).n_buckets if args.history else LAW_BUCKETS)
     warehouse = Warehouse(spark, args.warehouse, n_buckets)
-    if args.history:
+    if args.history and args.in_place:
         warehouse.adopt(args.history, HISTORY)
-        if not args.in_place:
-            compact_tables(warehouse, BY_LAW)
+    elif args.history:
+        file_history(warehouse, args.history)
     register_source(warehouse, args.source)
 
 
@@ -123,6 +124,11 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     actions.groupBy("table_name", "action").count().orderBy("table_name", "action").show(truncate=False)
 
 
+def extract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the whole history of some laws to a new warehouse."""
+    _print_merged(_extract(args, Warehouse(spark, args.target)))
+
+
 def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect, load and refresh, day by day."""
     crawl = open_tables(spark, args.crawl)
@@ -150,6 +156,15 @@ def export(spark: SparkSession, args: argparse.Namespace) -> None:
         write_inventory(chosen, args.inventory)
 
 
+def reconcile(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Add the page files that an inventory lacks to it. The exit status is 1 if a listed page has lost its file."""
+    drift = complete_inventory(spark, args.inventory, args.folder, args.date)
+    drift.groupBy("problem").count().orderBy("problem").show()
+    lost = drift.where("problem = 'lost'")
+    lost.orderBy(KEY).show(args.show, truncate=False)
+    return 0 if lost.isEmpty() else 1
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fold the updates and small parts of some tables into few files, and list the folders no longer needed."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -159,8 +174,12 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show a report on a warehouse or a folder of tables, or write it to a new folder."""
-    function = reports()[args.name]
-    rows = function(spark, args.warehouse, **_options(function, args.set))
+    function, path = reports()[args.name], args.warehouse
+    if args.law:
+        chosen = Warehouse.trial(spark)
+        _extract(args, chosen)
+        path = chosen.root.uri
+    rows = function(spark, path, **_options(function, args.set))
     if args.output:
         rows.write.save(args.output, args.format, header=True)
     else:
@@ -183,10 +202,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lawledger", description="A versioned archive of Arabic regulations.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable, dated: bool = False, sourced: bool = False) -> argparse.ArgumentParser:
+    def command(
+        run: Callable,
+        dated: bool = False,
+        sourced: bool = False,
+        place: tuple[str, str] = ("warehouse", "the folder that holds the tables"),
+    ) -> argparse.ArgumentParser:
         options = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        options.add_argument("warehouse", help="the folder that holds the tables")
+        options.add_argument(place[0], help=place[1])
         if dated:
             options.add_argument("--date", type=_date, help="YYYY-MM-DD or 'today' in Riyadh; default: all dates")
         if sourced:
@@ -215,6 +239,9 @@ def _parser() -> argparse.ArgumentParser:
     command(validate)
     command(publish)
     command(repair).add_argument("target", help="the folder of the new warehouse")
+    options = command(extract)
+    options.add_argument("target", help="the folder of the new warehouse")
+    options.add_argument("--law", action="append", required=True, help="a law's id or whole title; may be repeated")
 
     options = command(stream, sourced=True)
     options.add_argument("name", choices=["chain", "load", *STREAMS])
@@ -226,6 +253,9 @@ def _parser() -> argparse.ArgumentParser:
     options = command(export, dated=True)
     options.add_argument("folder")
     options.add_argument("--inventory", help="a Parquet folder to which the written keys are added")
+    options = command(reconcile, dated=True, place=("folder", "the root of the DATE/DOCUMENT/raw.txt files"))
+    options.add_argument("inventory", help="a Parquet folder of their keys, which is started if it does not exist")
+    options.add_argument("--show", type=int, default=20, help="how many lost pages to print")
     command(compact).add_argument("tables", nargs="*", choices=list(SCHEMAS), metavar="table")
 
     options = command(report)
@@ -233,6 +263,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter; commas separate a list's items"
     )
+    options.add_argument("--law", action="append", help="see only the history of this id or title; may be repeated")
     options.add_argument("--output", help="a folder that does not exist yet")
     options.add_argument("--format", default="parquet", choices=("parquet", "csv", "json", "orc"))
     options.add_argument("--show", type=int, default=20, help="how many rows to print without --output")
@@ -273,6 +304,15 @@ def _warehouse_to_load(spark: SparkSession, args: argparse.Namespace) -> Warehou
     return warehouse
 
 
+def _extract(args: argparse.Namespace, target: Warehouse) -> dict[str, Merged]:
+    tables = open_tables(target.spark, args.warehouse)
+    try:
+        laws = named_laws(tables, args.law)
+    except LookupError as error:
+        raise SystemExit(error) from None
+    return extract_laws(tables, laws, target)
+
+
 def _portal(args: argparse.Namespace) -> Portal:
     return Portal(args.source, args.base_url, args.law_path)
 

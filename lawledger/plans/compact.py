@@ -13,7 +13,7 @@ from lawledger.operators.frames import union_all
 from lawledger.sources.parts import BUCKET
 from lawledger.sources.schemas import BY_LAW, HISTORY
 from lawledger.sources.tables import Tables
-from lawledger.sources.warehouse import Warehouse
+from lawledger.sources.warehouse import Transaction, Warehouse
 
 
 def compact_tables(warehouse: Warehouse, names: Collection[str]) -> None:
@@ -22,12 +22,22 @@ def compact_tables(warehouse: Warehouse, names: Collection[str]) -> None:
     Until a history table is compacted, every load scans those of its parts that no load has written, such as adopted
     ones. Afterwards a load reads only the buckets of its own laws, and no stored wording.
     """
-    before = warehouse.tables
     with warehouse.transaction() as transaction:
-        writes = {name: partial(transaction.replace, name, _to_file(before, name)) for name in names}
-        run_together(warehouse.spark, writes)
-        if HISTORY.keys() & names:
-            record_last_ids(transaction, find_last_ids(before))
+        _rewrite(warehouse.tables, transaction, names)
+
+
+def file_history(warehouse: Warehouse, path: str) -> None:
+    """Start a warehouse from the history at `path`, filed in the warehouse's own buckets, in one commit.
+
+    That history may be filed in another number of buckets, which is how an archive that has grown gets more of them.
+    It is left as it is, and its small tables, which are not filed by law, are read in place.
+    """
+    if taken := list(filter(warehouse.tables.parts.get, HISTORY)):
+        raise ValueError(f"{warehouse.root.uri} already has {', '.join(taken)}")
+    source = Warehouse.trial(warehouse.spark, path, HISTORY).tables
+    with warehouse.transaction() as transaction:
+        transaction.parts.update(source.parts)
+        _rewrite(source, transaction, BY_LAW)
 
 
 def bucket_sizes(history: Tables) -> DataFrame:
@@ -43,6 +53,12 @@ def history_buckets(spark: SparkSession, path: str) -> DataFrame:
     return bucket_sizes(warehouse.tables)
 
 
+def _rewrite(source: Tables, transaction: Transaction, names: Collection[str]) -> None:
+    run_together(source.spark, {name: partial(transaction.replace, name, _to_file(source, name)) for name in names})
+    if HISTORY.keys() & names:
+        record_last_ids(transaction, find_last_ids(source))
+
+
 def _to_file(tables: Tables, name: str) -> DataFrame:
     """A table's rows with what filing them takes. A link goes with its revision, whatever law its version has."""
     rows = tables[name]
