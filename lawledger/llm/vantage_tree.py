@@ -1,7 +1,13 @@
-"""A vantage-point tree (Yianilos, 1993) over 64-bit words under the Hamming distance, worked on a level at a time."""
+"""A vantage-point tree (Yianilos, 1993) over 64-bit words under the Hamming distance, worked on a level at a time.
+
+Random words all lie at nearly the same distance from a vantage point, so one triangle bound says little, and of
+several only the largest counts. Here the levels take turns at measuring disjoint bands of bits. Since the Hamming
+distance is the sum over the bands, their bounds add up, and a search that has crossed borders runs out of reach.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 
@@ -9,6 +15,8 @@ from lawledger.llm.frames import concatenated_ranges, offsets_of
 
 BITS = 64
 LEAF_POINTS = 8
+N_BANDS = 7
+_BANDS = [np.uint64(sum(1 << bit for bit in range(band, BITS, N_BANDS))) for band in range(N_BANDS)]
 # Where points crowd together, few branches can be pruned. So a large tree takes fewer queries at once.
 _QUERIES_AT_A_TIME, _PAIRS_AT_A_TIME = 1024, 2**26
 
@@ -22,7 +30,8 @@ def hamming(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class VantageTree:
     """Nodes in level order. A leaf has 0 as its `inner` child.
 
-    The points within a node's radius of its vantage point belong to its inner child, the others to the next node.
+    The points within a node's radius of its vantage point, in the band of its level, belong to its inner child, and
+    the others to the next node. That one is an empty leaf if all the node's points agree in the band.
     """
 
     vantages: np.ndarray
@@ -37,11 +46,12 @@ class VantageTree:
         while width:
             vantages, order = np.zeros(width, np.uint64), random.permutation(len(points))
             vantages[nodes[order]] = points[order]
-            distances = hamming(points, vantages[nodes])
+            differences = points ^ vantages[nodes]
+            distances = np.bitwise_count(differences & _BANDS[len(levels) % N_BANDS])
             counts = np.bincount(nodes * (BITS + 1) + distances, minlength=width * (BITS + 1))
             within = counts.reshape(width, -1).cumsum(axis=1)
             radii = np.abs(2 * within - within[:, -1:]).argmin(axis=1).astype(np.int8)
-            is_split = within[:, -1] > np.maximum(within[:, 0], leaf_points)
+            is_split = within[:, -1] > np.maximum(np.bincount(nodes[differences == 0], minlength=width), leaf_points)
             inner = 2 * (np.cumsum(is_split) - 1)
             levels.append((vantages, radii, np.where(is_split, n_nodes + inner, 0)))
 
@@ -55,13 +65,19 @@ class VantageTree:
         """Places of queries, each beside a leaf that the triangle inequality allows to hold a point within reach."""
         asked, nodes = np.arange(len(queries)), np.zeros(len(queries), np.int64)
         arrived = [(asked[:0], nodes[:0])]
+        # On each path, the best lower bound of the distance in every band, and how much of the reach their sum leaves.
+        bounds, spare = np.zeros((len(queries), N_BANDS), np.int8), np.full(len(queries), reach, np.int8)
+        bands = cycle(enumerate(_BANDS))
         while len(asked):
-            inner = self.inner[nodes]
+            (band, bits), inner = next(bands), self.inner[nodes]
             is_leaf = inner == 0
             arrived.append((asked[is_leaf], nodes[is_leaf]))
-            beyond = hamming(queries[asked], self.vantages[nodes]) - self.radii[nodes]
-            inward, outward = ~is_leaf & (beyond <= reach), ~is_leaf & (beyond > -reach)
-            asked, nodes = np.append(asked[inward], asked[outward]), np.append(inner[inward], inner[outward] + 1)
+            beyond = hamming(queries[asked] & bits, self.vantages[nodes] & bits) - self.radii[nodes]
+            rises = np.maximum(np.array([beyond, 1 - beyond]) - bounds[:, band], 0)
+            sides, paths = np.nonzero(~is_leaf & (rises <= spare))
+            rises, bounds = rises[sides, paths], bounds.take(paths, axis=0)
+            bounds[:, band] += rises
+            asked, nodes, spare = asked[paths], inner[paths] + sides, spare[paths] - rises
         asked, leaves = map(np.concatenate, zip(*arrived))
         return asked, leaves
 
