@@ -10,6 +10,7 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -117,19 +118,8 @@ def search_index(index: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
         .groupBy(F.pmod(F.hash("item_id"), F.lit(n_blocks)).alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct("item_id", "term", "weight"))).alias("asked"))
     )
-
-    def search(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        boards: dict[int, _Leaderboard] = {}
-        for batch in tiles:
-            for row, block in enumerate(batch["block"].to_pylist()):
-                if block not in boards:
-                    boards[block] = _Leaderboard(pa.concat_arrays([batch["asked"][row].values]), k)
-                treap = K2Treap.from_bytes(batch["treap"][row].as_buffer())
-                boards[block].take_in(treap, batch["terms"][row].values, batch["doc_ids"][row].values.to_numpy())
-        yield from (board.hits() for board in boards.values())
-
     columns = f"item_id {asked.dtypes[0][1]}, doc_id bigint, score bigint"
-    hits = _tiles(index, n_shards, blocks, n_blocks).mapInArrow(search, columns)
+    hits = _tiles(index, n_shards, blocks, n_blocks).mapInArrow(partial(_search_tiles, k=k), columns)
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("score"), "doc_id"))
     return hits.select("item_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
 
@@ -174,6 +164,23 @@ class _Leaderboard:
         return hits[:, ranks <= self._k]
 
 
+def _search_tiles(tiles: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The hits of a task. It holds at most BROADCAST_BLOCKS blocks, and hands on the oldest one's hits to make room.
+
+    Where there are more blocks than that, they arrive one after the other, so no floor is lost.
+    """
+    boards: dict[int, _Leaderboard] = {}
+    for batch in tiles:
+        for row, block in enumerate(batch["block"].to_pylist()):
+            if block not in boards:
+                if boards and len(boards) >= BROADCAST_BLOCKS:
+                    yield boards.pop(next(iter(boards))).hits()
+                boards[block] = _Leaderboard(pa.concat_arrays([batch["asked"][row].values]), k)
+            treap = K2Treap.from_bytes(batch["treap"][row].as_buffer())
+            boards[block].take_in(treap, batch["terms"][row].values, batch["doc_ids"][row].values.to_numpy())
+    yield from (board.hits() for board in boards.values())
+
+
 def _tiles(index: DataFrame, n_shards: int, blocks: DataFrame, n_blocks: int) -> DataFrame:
     """Each shard beside each block. A few blocks travel to the shards; many meet them in lanes of a few shards."""
     shards = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
