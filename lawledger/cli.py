@@ -21,6 +21,7 @@ from lawledger.plans.load import is_registered, load_pages, register_source
 from lawledger.plans.reflag import correct_change_flags
 from lawledger.plans.refresh import (
     export_register,
+    export_register_after_loads,
     list_violations,
     publish_dashboard,
     refresh_after_loads,
@@ -78,8 +79,12 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
 def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring the star schema and the dashboard's register up to date."""
     warehouse = Warehouse(spark, args.warehouse)
-    _print_merged(refresh_after_loads(warehouse) if args.changes_only else refresh_star_schema(warehouse))
-    export_register(warehouse)
+    if args.changes_only:
+        _print_merged(refresh_after_loads(warehouse))
+        export_register_after_loads(warehouse)
+    else:
+        _print_merged(refresh_star_schema(warehouse))
+        export_register(warehouse)
 
 
 def backfill(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from lawledger.history.touched import Touched
 from lawledger.operators.concurrency import run_together
 from lawledger.operators.frames import small_frame, totals_by
+from lawledger.operators.merge import missing_rows
 from lawledger.reporting import star
-from lawledger.reporting.dashboard import register_rows
+from lawledger.reporting.dashboard import in_register_order, register_entries, register_rows
 from lawledger.reporting.published import data_sets, item_counts
 from lawledger.reporting.quality import check_star_schema, violations
 from lawledger.sources.outbox import announce
 from lawledger.sources.schemas import STAR
+from lawledger.sources.scratch import materialize
 from lawledger.sources.tables import Tables, open_tables
 from lawledger.sources.warehouse import Merged, Transaction, Warehouse
 from lawledger.streaming.runner import Feed, follow_changes
@@ -73,8 +75,19 @@ def export_register(warehouse: Warehouse, history: Tables | None = None) -> Data
 
 
 def export_register_after_loads(warehouse: Warehouse) -> None:
-    """`export_register`, unless no change has been announced since the last call."""
-    _work_off_changes(warehouse, "register", lambda _, history: export_register(warehouse, history))
+    """Bring the register up to date with the changes that have been announced since the last call, if there are any.
+
+    Only the changed laws' versions and links are read; the other entries are taken over and numbered anew. That needs
+    a register and a star schema to start from, and without them the whole history is exported.
+    """
+
+    def update(keys: DataFrame | None, history: Tables) -> None:
+        can_go_on = keys is not None and history.has("regulation_register") and history.has("dim_regulations")
+        rows = _updated_register(Touched(history, keys)) if can_go_on else register_rows(history)
+        with warehouse.transaction() as transaction:
+            transaction.replace("regulation_register", rows)
+
+    _work_off_changes(warehouse, "register", update)
 
 
 def publish_dashboard(warehouse: Warehouse, history: Tables | None = None) -> DataFrame:
@@ -156,6 +169,17 @@ def _work_off_changes(warehouse: Warehouse, job: str, handle: Callable[[DataFram
     follow_changes(warehouse, job, Feed(warehouse.root.uri), "changed_history", handle).awaitTermination()
 
 
+def _updated_register(touched: Touched) -> DataFrame:
+    history = touched.tables("law_id", "laws", "law_versions")
+    # A faulty link can lie in the bucket of an untouched law, so the stored facts count as flagged links too.
+    facts = touched.among(touched.history["fact_article_changes"], "law_id", named="regulation_id")
+    links = history["article_versions"].select("law_version_id", "is_changed")
+    links = links.union(facts.selectExpr("law_version_id", "true"))
+    entries = materialize(register_entries(history.with_views(article_versions=links)))
+    others = missing_rows(touched.history["regulation_register"].drop("position"), entries, ["regulation_id"])
+    return in_register_order(entries.unionByName(others))
+
+
 def _refresh_regulations(touched: Touched, transaction: Transaction) -> Merged:
     rows = star.regulation_rows(touched.tables("law_id", "laws", "law_versions"))
     stored = touched.among(transaction.read("dim_regulations"), "law_id", named="regulation_id")

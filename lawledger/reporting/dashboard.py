@@ -103,6 +103,11 @@ def current_article_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def register_rows(history: Tables) -> DataFrame:
     """All regulations, newest first, with source, status, dates and the day of their last detected change."""
+    return in_register_order(register_entries(history))
+
+
+def register_entries(history: Tables) -> DataFrame:
+    """The `register_rows` without their position, which is all that depends on other laws."""
     per_law = (
         with_change_flag(history["law_versions"], history["article_versions"])
         .groupBy("law_id")
@@ -117,9 +122,13 @@ def register_rows(history: Tables) -> DataFrame:
         .join(history["law_sources"], "source_id", "left")
         .withColumnsRenamed({"law_id": "regulation_id", "name_en": "source_name", "version_number": "current_version"})
     )
-    columns = REPORTS["regulation_register"].columns
-    unnumbered = entries.select([column for column in columns if column != "position"])
-    return number_rows(unnumbered, "position", [F.desc("issue_date"), "title_ar", "regulation_id"]).select(columns)
+    return entries.select([column for column in REPORTS["regulation_register"].columns if column != "position"])
+
+
+def in_register_order(entries: DataFrame) -> DataFrame:
+    """Give `register_entries` their position."""
+    numbered = number_rows(entries, "position", [F.desc("issue_date"), "title_ar", "regulation_id"])
+    return numbered.select(REPORTS["regulation_register"].columns)
 
 
 def change_monitoring(spark: SparkSession, path: str) -> DataFrame:
