@@ -4,7 +4,7 @@ The outcome equals that of loading the pages one by one in their `load_order`, b
 chapter, revision, link) is one aggregation of the batch and one join with the stored table. "The first page
 wins" becomes a minimum over the load order and "the last page wins" a maximum.
 
-Once the batch's laws are known, only their buckets of the other tables are read, and revisions are matched by the
+Once the batch's laws are known, only their share of the other tables is read, and revisions are matched by the
 hashes that are filed with them. Parts that are not filed by law, such as adopted ones, are scanned whole, but their
 rows of other laws are dropped before anything is hashed or shuffled.
 """
@@ -23,7 +23,6 @@ from lawledger.operators.frames import lookup, union_all
 from lawledger.operators.merge import IdSet, identify, near
 from lawledger.operators.ordered import number_rows
 from lawledger.parsing.effective import DIAGNOSIS
-from lawledger.sources.parts import law_bucket
 from lawledger.sources.scratch import materialize, materialize_measured
 from lawledger.sources.tables import Tables
 
@@ -62,8 +61,7 @@ class HistoryMerge:
         source_id = F.lit(self.source_id).cast("bigint")
         stored = near(self.history["laws"], self.pages, LAW, self.n_pages).where(F.col("source_id") == source_id)
         laws = self._identify(seen, stored.select("law_id", *LAW), LAW, "law_id").withColumn("source_id", source_id)
-        buckets = F.collect_set(F.when(~F.col("is_new"), law_bucket(self.history.n_buckets)))
-        return self._settle(laws, "law_id", buckets=buckets)
+        return self._settle(laws, "law_id")
 
     @shared_property
     def versions(self) -> DataFrame:
@@ -173,9 +171,8 @@ class HistoryMerge:
 
     @shared_property
     def _local(self) -> Tables:
-        """The history as far as the buckets of the batch's stored laws go."""
-        self._prepare("laws")
-        return self.history.in_buckets(self._measures["law_id"]["buckets"])
+        """The history as far as the batch's stored laws go."""
+        return self.history.of_laws(self.laws.where("not is_new"))
 
     @shared_property
     def _stored_revisions(self) -> tuple[DataFrame, int]:

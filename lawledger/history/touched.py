@@ -18,7 +18,7 @@ class Touched:
     _ids: dict[str, IdSet] = field(default_factory=dict)
 
     def tables(self, id_column: str, *names: str) -> Tables:
-        """The buckets of the touched laws, with the named tables cut down to the rows that have a touched id."""
+        """The history of the touched laws, with the named tables cut down to the rows that have a touched id."""
         return self._local.with_views(**{name: self.among(self._local[name], id_column) for name in names})
 
     def among(self, rows: DataFrame, id_column: str, named: str | None = None) -> DataFrame:

@@ -1,11 +1,12 @@
 """Set-based building blocks for insert-if-absent and upsert. `incoming` has one row per key throughout."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lawledger.sources.scratch import materialize_measured
 
@@ -50,9 +51,26 @@ def near(stored: DataFrame, rows: DataFrame, on: Sequence[str], at_most: float =
     return stored.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_hash"), "left_semi")
 
 
-def in_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows between the rows' least and greatest value of a column. A Parquet scan skips the others."""
-    return stored.where(F.col(column).between(*rows.agg(F.min(column), F.max(column)).first()))
+def scan_for(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Like `near` for one column of whole numbers or text, but as a filter that lets a Parquet scan skip the rest.
+
+    Few values are looked up one by one, however scattered they are, and many by the range that they span.
+    """
+    if (ids := listed_ids(rows, column)) is not None:
+        return stored.where(is_one_of(column, ids))
+    least, greatest = _ids(rows, column).agg(F.min(column), F.max(column)).first()
+    return stored.where(f"{column} >= {_literal(least)} and {column} <= {_literal(greatest)}")
+
+
+def listed_ids(rows: DataFrame, column: str) -> list[int | bytes] | None:
+    """The distinct ids in a column without null, or None if they are too many to be spelled out in a filter."""
+    ids = _ids(rows, column).distinct().limit(LISTED_IDS + 1).collect()
+    return sorted(one for (one,) in ids) if len(ids) <= LISTED_IDS else None
+
+
+def is_one_of(column: str, ids: Iterable[int | bytes]) -> Column:
+    """Like `isin`, which would call the JVM once for every id."""
+    return F.expr(f"{column} in ({', '.join(map(_literal, ids)) or 'null'})")
 
 
 class IdSet:
@@ -63,15 +81,15 @@ class IdSet:
     """
 
     def __init__(self, rows: DataFrame, column: str):
-        ids = rows.select(F.col(column).cast("bigint").alias("_id")).dropna().distinct()
-        self._listed = [one for (one,) in ids.limit(LISTED_IDS + 1).collect()]
-        if len(self._listed) > LISTED_IDS:
+        self._listed = listed_ids(rows, column)
+        if self._listed is None:
+            ids = rows.select(F.col(column).cast("bigint").alias("_id")).dropna().distinct()
             self._ids, self._size = materialize_measured(ids, least=F.min("_id"), greatest=F.max("_id"))
 
     def select(self, stored: DataFrame, column: str) -> DataFrame:
         """Exactly the stored rows that have one of the ids in a column."""
-        if len(self._listed) <= LISTED_IDS:
-            return stored.where(f"{column} in ({', '.join(f'{n}L' for n in self._listed) or 'null'})")
+        if self._listed is not None:
+            return stored.where(is_one_of(column, self._listed))
         ids = F.broadcast(self._ids) if self._size["rows"] <= BROADCAST_HASHES else self._ids
         in_range = stored.where(F.col(column).between(self._size["least"], self._size["greatest"]))
         return in_range.join(ids, F.col(column) == F.col("_id"), "left_semi")
@@ -110,3 +128,13 @@ def identify(
     return matched.selectExpr("*", "stored is null as is_new", f"{lane} as _lane").selectExpr(
         "* except (_lane)", f"coalesce(stored.{id_column}, {unused_id}) as {id_column}"
     )
+
+
+def _ids(rows: DataFrame, column: str) -> DataFrame:
+    """Text is taken as its bytes, which stay the same in Python even if they are not valid UTF-8."""
+    kind = "binary" if isinstance(rows.schema[column].dataType, StringType) else "bigint"
+    return rows.select(F.col(column).cast(kind)).dropna()
+
+
+def _literal(one: int | bytes) -> str:
+    return f"{one}L" if isinstance(one, int) else f"string(x'{one.hex()}')"

@@ -11,7 +11,7 @@ from lawledger.history.ids import find_last_ids, record_last_ids
 from lawledger.operators.concurrency import run_together
 from lawledger.operators.frames import union_all
 from lawledger.sources.parts import BUCKET
-from lawledger.sources.schemas import BY_LAW, HISTORY
+from lawledger.sources.schemas import BY_LAW, HISTORY, SCHEMAS
 from lawledger.sources.tables import Tables
 from lawledger.sources.warehouse import Transaction, Warehouse
 
@@ -20,7 +20,8 @@ def compact_tables(warehouse: Warehouse, names: Collection[str]) -> None:
     """Rewrite some tables with the same rows, in one commit.
 
     Until a history table is compacted, every load scans those of its parts that no load has written, such as adopted
-    ones. Afterwards a load reads only the buckets of its own laws, and no stored wording.
+    ones. Afterwards a load reads only its own laws, and no stored wording. A sorted table is cut into ranges that
+    do not overlap, so that any key is looked up in one file.
     """
     with warehouse.transaction() as transaction:
         _rewrite(warehouse.tables, transaction, names)
@@ -62,6 +63,8 @@ def _rewrite(source: Tables, transaction: Transaction, names: Collection[str]) -
 def _to_file(tables: Tables, name: str) -> DataFrame:
     """A table's rows with what filing them takes. A link goes with its revision, whatever law its version has."""
     rows = tables[name]
+    if order := SCHEMAS[name].sorted_by:
+        return rows.repartitionByRange(*order)
     if name not in BY_LAW:
         return rows.hint("rebalance")
     versions, chapters = tables["law_versions"], tables["chapters"].select("chapter_id", "law_id")

@@ -1,4 +1,4 @@
-"""The extract job: the whole history of some laws as a warehouse of its own, at the cost of their buckets."""
+"""The extract job: the whole history of some laws as a warehouse of its own, at the cost of their rows."""
 
 from collections.abc import Collection
 from datetime import date
@@ -19,7 +19,7 @@ def history_of(history: Tables, laws: DataFrame) -> Tables:
     """The history tables cut down to the laws that some rows name by law_id. Unknown ids are ignored.
 
     Every version, diagnosis, chapter, revision and link finds the rows that it belongs to, so a faulty link is kept
-    only if both its ends are. Of these five tables, only the laws' buckets are read, under filters by id. Sources and
+    only if both its ends are. Of these five tables, only the laws' own pages are read, under filters by id. Sources and
     statuses stay whole, and the processed keys are those that made the versions.
     """
     stored = IdSet(laws, "law_id").select(history["laws"], "law_id")

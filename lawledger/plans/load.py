@@ -16,7 +16,7 @@ from lawledger.history.pending import skip_processed
 from lawledger.history.writers import WRITERS, changed_keys, with_parents
 from lawledger.operators.concurrency import run_together
 from lawledger.operators.frames import union_all
-from lawledger.operators.merge import in_range_of, near
+from lawledger.operators.merge import near, scan_for
 from lawledger.parsing.pages import parse_pages, raw_pages
 from lawledger.sources.outbox import announce
 from lawledger.sources.scratch import materialize_measured
@@ -127,7 +127,7 @@ def _parse_pending(
         of_date = is_key_of_date(KEY, collection_date)
         pages, processed = pages.where(of_date), processed.where(of_date)
     else:
-        processed = in_range_of(processed, objects, KEY)
+        processed = scan_for(processed, objects, KEY)
     order = F.col(KEY) if run_order is None else F.struct(run_order.alias("run"), KEY)
     pending = skip_processed(pages.select(KEY, "raw_text", order.alias("load_order")), processed)
 

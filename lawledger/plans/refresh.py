@@ -171,7 +171,7 @@ def _work_off_changes(warehouse: Warehouse, job: str, handle: Callable[[DataFram
 
 def _updated_register(touched: Touched) -> DataFrame:
     history = touched.tables("law_id", "laws", "law_versions")
-    # A faulty link can lie in the bucket of an untouched law, so the stored facts count as flagged links too.
+    # A faulty link can be filed with an untouched law, so the stored facts count as flagged links too.
     facts = touched.among(touched.history["fact_article_changes"], "law_id", named="regulation_id")
     links = history["article_versions"].select("law_version_id", "is_changed")
     links = links.union(facts.selectExpr("law_version_id", "true"))

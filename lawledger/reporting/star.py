@@ -61,7 +61,7 @@ def fact_rows(history: Tables) -> DataFrame:
 def touched_facts(touched: Touched, stored: DataFrame) -> DataFrame:
     """The `fact_rows` of the touched versions, which are to take the place of those `stored` for them.
 
-    A faulty link can lie in the bucket of an untouched law. It has not changed then, and its fact stands in for it.
+    A faulty link can be filed with an untouched law. It has not changed then, and its fact stands in for it.
     """
     ends = ["article_id", "law_version_id"]
     history = touched.tables("law_version_id", "article_versions", "law_versions")

@@ -6,6 +6,9 @@
     TABLE/by_law=ID/is_update=.../law_bucket=N/         history rows, partitioned by a bucket of their law
 
 Any other Parquet file or folder, such as one of an adopted table, is a part with inserted rows.
+
+Within a bucket, the rows carry their law_id and are sorted by it. So a reader of some laws opens only their buckets,
+and Parquet's page index then spares it the other laws in those, however large they are.
 """
 
 import re
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lawledger.operators.frames import empty_frame, union_all
+from lawledger.operators.merge import is_one_of
 from lawledger.sources.files import Folder
 from lawledger.sources.schemas import Schema
 
@@ -23,7 +27,9 @@ PLAIN, FILED, IS_UPDATE, BUCKET, DATE_FOLDER = "rows", "by_law", "is_update", "l
 # The column that tells which of two updates of a row is the later one.
 WRITE_NUMBER = "write_number"
 
+# None stands for all.
 type Buckets = Collection[int] | None
+type LawIds = Collection[int] | None
 
 
 def law_bucket(n_buckets: int) -> Column:
@@ -46,12 +52,14 @@ def is_filed(part: str) -> bool:
     return bool(re.search(rf"/{FILED}=\w+/{IS_UPDATE}=\w+$", part))
 
 
-def read_parts(spark: SparkSession, schema: Schema, parts: list[str], buckets: Buckets = None) -> DataFrame:
+def read_parts(
+    spark: SparkSession, schema: Schema, parts: list[str], buckets: Buckets = None, law_ids: LawIds = None
+) -> DataFrame:
     """The rows in force: the inserted ones that were never updated, and the last update of each key.
 
     Only the updates are aggregated, so any filter reaches the scan of the inserted rows, and one on the key all scans.
     """
-    inserted = scan_parts(spark, schema, [part for part in parts if not holds_updates(part)], buckets)
+    inserted = scan_parts(spark, schema, [part for part in parts if not holds_updates(part)], buckets, law_ids)
     if not (updating := list(filter(holds_updates, parts))):
         return inserted
     # A row that is not filed shows whatever the buckets are, so its updates have to as well.
@@ -64,15 +72,22 @@ def read_parts(spark: SparkSession, schema: Schema, parts: list[str], buckets: B
     return latest.unionByName(inserted.join(updates.select(schema.key), schema.key, "left_anti"))
 
 
-def scan_parts(spark: SparkSession, schema: Schema, parts: list[str], buckets: Buckets = None) -> DataFrame:
-    """All rows of some parts. Of the filed parts, Spark opens only the files of the given buckets."""
+def scan_parts(
+    spark: SparkSession, schema: Schema, parts: list[str], buckets: Buckets = None, law_ids: LawIds = None
+) -> DataFrame:
+    """All rows of some parts. Of the filed parts, only the given buckets' files and the given laws' pages are read.
+
+    A filed row without law_id may belong to any law of its bucket, so it is kept.
+    """
     plain = [part for part in parts if not is_filed(part)]
     scans = [spark.read.schema(schema.ddl).parquet(*plain)] if plain else []
     for table, filed in groupby(filter(is_filed, parts), key=lambda part: part.rsplit("/", 2)[0]):
         if not (folders := [folder for part in filed for folder in _folders_to_list(spark, part, buckets)]):
             continue
-        partitioned = schema.extended(f"{FILED} string, {IS_UPDATE} string, {BUCKET} int")
+        partitioned = schema.extended(f"law_id bigint, {FILED} string, {IS_UPDATE} string, {BUCKET} int")
         rows = spark.read.schema(partitioned.ddl).option("basePath", table).parquet(*folders)
+        if law_ids is not None:
+            rows = rows.where(F.col("law_id").isNull() | is_one_of("law_id", law_ids))
         scans.append((rows if buckets is None else rows.where(F.col(BUCKET).isin(*buckets))).select(schema.columns))
     return union_all(scans) if scans else empty_frame(spark, schema.ddl)
 

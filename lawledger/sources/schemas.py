@@ -9,7 +9,8 @@ class Schema:
 
     A table with `by_date` is stored in one folder per collection date of its raw object keys. One with `by_law` is
     filed under a bucket of each row's law, along with `lookup_ddl`, columns that spare a load a join or a hash. In a
-    table that names a column as `withdrawn_without`, an update with null there removes the row.
+    table that names a column as `withdrawn_without`, an update with null there removes the row. Jobs look rows up by
+    the columns in `sorted_by`, so the files are written in that order.
     """
 
     ddl: str
@@ -18,6 +19,7 @@ class Schema:
     by_law: bool = False
     lookup_ddl: str = ""
     withdrawn_without: str = ""
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def types(self) -> dict[str, str]:
@@ -71,7 +73,8 @@ HISTORY = {
     "law_statuses": Schema("status_id bigint, status_en string, status_ar string"),
     "laws": Schema(
         "law_id bigint, source_id bigint, title_en string, title_ar string, issue_date date,"
-        "issue_date_hijri string, publication_date date, publication_date_hijri string, collected_at date"
+        "issue_date_hijri string, publication_date date, publication_date_hijri string, collected_at date",
+        sorted_by=("law_id",),
     ),
     "law_versions": Schema(
         "law_version_id bigint, law_id bigint, version_number int, status_id bigint, effective_date date,"
@@ -96,7 +99,7 @@ HISTORY = {
         by_law=True,
         lookup_ddl="version_number int",
     ),
-    "processed_objects": Schema("raw_object_key string"),
+    "processed_objects": Schema("raw_object_key string", sorted_by=("raw_object_key",)),
 }
 BY_LAW = [name for name, schema in HISTORY.items() if schema.by_law]
 
@@ -116,11 +119,13 @@ STAR = {
     "dim_regulations": Schema(
         "regulation_id bigint, title_ar string, title_en string, issue_date date, publication_date date,"
         "issue_date_hijri string, publication_date_hijri string, current_version int, effective_date date,"
-        "status_en string, status_ar string"
+        "status_en string, status_ar string",
+        sorted_by=("regulation_id",),
     ),
     "dim_articles": Schema(
         "article_id bigint, title_ar string, title_en string, content_ar string, content_en string,"
-        "chapter_id bigint, chapter_title_ar string, chapter_title_en string, regulation_id bigint"
+        "chapter_id bigint, chapter_title_ar string, chapter_title_en string, regulation_id bigint",
+        sorted_by=("article_id",),
     ),
     "dim_date": Schema(
         "date_key int, full_date date, year int, month int, month_name string, day int, weekday string"
@@ -130,6 +135,7 @@ STAR = {
         "regulation_id bigint, article_id bigint, law_version_id bigint, date_key int, change_type_key int",
         key_columns=("article_id", "law_version_id", "change_type_key"),
         withdrawn_without="regulation_id",
+        sorted_by=("law_version_id", "article_id"),
     ),
 }
 
@@ -172,14 +178,17 @@ LIVE = {
         "regulation_id bigint, article_id bigint, law_version_id bigint, date_key int, change_type_key int",
         key_columns=("article_id", "law_version_id"),
         withdrawn_without="regulation_id",
+        sorted_by=("law_version_id", "article_id"),
     ),
     "live_change_counts": Schema(
         "regulation_id bigint, n_changes bigint, n_versions bigint, n_undated bigint, last_changed date",
         withdrawn_without="n_changes",
+        sorted_by=("regulation_id",),
     ),
     "live_current_versions": Schema(
         "law_id bigint, law_version_id bigint, version_number int, effective_date date, status_en string,"
-        "n_versions bigint, is_stale boolean"
+        "n_versions bigint, is_stale boolean",
+        sorted_by=("law_id",),
     ),
     "live_crawl_health": Schema(
         "window_start timestamp, n_fetches bigint, n_no_response bigint, n_http_errors bigint,"
@@ -188,11 +197,13 @@ LIVE = {
     "live_page_hashes": Schema(
         "document_id string, collection_date date, page_hash string",
         key_columns=("document_id", "collection_date"),
+        sorted_by=("document_id", "collection_date"),
     ),
     "live_page_changes": Schema(
         "document_id string, collection_date date, previous_date date, page_hash string, change_kind string",
         key_columns=("document_id", "collection_date"),
         withdrawn_without="change_kind",
+        sorted_by=("document_id", "collection_date"),
     ),
 }
 

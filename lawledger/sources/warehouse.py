@@ -37,6 +37,8 @@ from lawledger.sources.tables import LAW_BUCKETS, Commit, Tables, open_tables
 # The most rows, or raw pages, in one file.
 FILE_ROWS = 5_000_000
 FILE_PAGES = 250_000
+# The most rows in a Parquet page of a sorted table. A page is the least that a lookup reads.
+LOOKUP_ROWS = 1000
 
 logger = logging.getLogger(__name__)
 
@@ -226,8 +228,8 @@ class Transaction:
     def _add_part(self, name: str, rows: DataFrame, is_update: Column | bool, **metrics: Column) -> dict:
         """Write rows to a new folder and list its parts, unless there are no rows. Returns the measures."""
         schema = SCHEMAS[name].extended(f"{WRITE_NUMBER} int" if WRITE_NUMBER in rows.columns else "")
-        with_lookups = schema.extended(schema.lookup_ddl)
-        by_law = schema.by_law and {"law_id", *with_lookups.columns} <= set(rows.columns)
+        with_lookups = schema.extended(schema.lookup_ddl).extended("law_id bigint")
+        by_law = schema.by_law and set(with_lookups.columns) <= set(rows.columns)
         if schema.lookup_ddl and not by_law and is_update is not False:
             raise ValueError(f"An update of {name} needs the columns law_id bigint, {schema.lookup_ddl}")
         levels = {IS_UPDATE: is_update} if isinstance(is_update, Column) else {}
@@ -241,13 +243,13 @@ class Transaction:
         rows, observation = observed(rows.hint("rebalance", BUCKET) if by_law else rows, **metrics)
         typed = (f"cast({column} as {kind}) {column}" for column, kind in schema.types.items())
         rows = rows.selectExpr(*typed, *levels)
-        if by_law:
-            rows = rows.sortWithinPartitions(*levels, *schema.key)
+        options = {"maxRecordsPerFile": FILE_PAGES if schema.by_date else FILE_ROWS}
+        if order := ("law_id", *schema.key) if by_law else schema.sorted_by:
+            rows, options["parquet.page.row.count.limit"] = rows.sortWithinPartitions(*levels, *order), LOOKUP_ROWS
 
         with self.root.temporary(f"{name}/{FILED if by_law else PLAIN}=") as folder:
             written = [folder.name if IS_UPDATE in levels else f"{folder.name}/{IS_UPDATE}={str(is_update).lower()}"]
-            writer = rows.write.option("maxRecordsPerFile", FILE_PAGES if schema.by_date else FILE_ROWS)
-            writer.partitionBy(*levels).parquet(f"{self.root.uri}/{written[0]}")
+            rows.write.options(**options).partitionBy(*levels).parquet(f"{self.root.uri}/{written[0]}")
             for _ in levels.keys() - {BUCKET}:
                 written = [f"{part}/{entry}" for part in written for entry in self.root.modified(part) if "=" in entry]
             if observation.get["rows"]:

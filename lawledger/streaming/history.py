@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lawledger.history.touched import Touched
 from lawledger.history.versions import version_record, with_status
 from lawledger.operators.concurrency import run_together
-from lawledger.operators.merge import in_range_of
+from lawledger.operators.merge import scan_for
 from lawledger.reporting.star import change_facts, touched_facts
 from lawledger.sources.scratch import materialize
 from lawledger.sources.tables import Tables, open_tables
@@ -86,11 +86,12 @@ def _per_law(versions: DataFrame) -> DataFrame:
 
 def _counts_with(new: DataFrame, earlier: DataFrame, counts: DataFrame) -> DataFrame:
     """The running counts of the regulations that have new facts. A version counts with its first fact."""
-    of_same_versions = in_range_of(earlier, new, "law_version_id").join(new, "law_version_id", "left_semi")
+    of_same_versions = scan_for(earlier, new, "law_version_id").join(new, "law_version_id", "left_semi")
     counted = of_same_versions.selectExpr("law_version_id", "true as is_counted").distinct()
     shares = _shares_by_version(new).join(counted, "law_version_id", "left")
     increments = shares.withColumn("n_versions", F.expr("if(is_counted, 0L, 1L)")).select(counts.columns)
-    so_far = counts.join(new.select("regulation_id").distinct(), "regulation_id", "left_semi")
+    regulations = new.select("regulation_id").distinct()
+    so_far = scan_for(counts, regulations, "regulation_id").join(regulations, "regulation_id", "left_semi")
     return _added_up(so_far.unionByName(increments))
 
 

@@ -9,7 +9,7 @@ from lawledger.functions.keys import KEY, key_date, key_document_id, object_key
 from lawledger.functions.text import fingerprint
 from lawledger.history.merge import LAW
 from lawledger.operators.frames import expand, totals_by
-from lawledger.operators.merge import near
+from lawledger.operators.merge import near, scan_for
 from lawledger.parsing.metadata import parse_metadata
 from lawledger.parsing.pages import raw_pages
 from lawledger.plans.load import load_pages
@@ -80,10 +80,8 @@ def start_page_changes(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     def update(arrived: DataFrame, transaction: Transaction) -> None:
         documents = arrived.select("document_id")
         transaction.put("live_page_hashes", arrived.dropDuplicates(["document_id", "collection_date"]))
-        known, listed = (
-            near(transaction.read(name), documents, ["document_id"]).join(documents, "document_id", "left_semi")
-            for name in ("live_page_hashes", "live_page_changes")
-        )
+        known = _of_documents(transaction.read("live_page_hashes"), documents)
+        listed = _of_documents(transaction.read("live_page_changes"), documents)
         transaction.exchange("live_page_changes", materialize(page_changes(known)), listed)
 
     def update_from_store(keys: DataFrame | None, store: Tables) -> None:
@@ -117,6 +115,11 @@ def stream_page_changes(spark: SparkSession, path: str) -> DataFrame:
     return run_trial(spark, path, start_page_changes, "live_page_changes")
 
 
+def _of_documents(stored: DataFrame, documents: DataFrame) -> DataFrame:
+    candidates = near(scan_for(stored, documents, "document_id"), documents, ["document_id"])
+    return candidates.join(documents, "document_id", "left_semi")
+
+
 def _as_stored_now(keys: DataFrame | None, store: Tables) -> DataFrame:
     """At least the objects with some keys, or all for None. Only the folders of the keys' dates are read."""
     if keys is None:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from lawledger.operators.concurrency import run_together
-from lawledger.operators.merge import in_range_of
+from lawledger.operators.merge import scan_for
 from lawledger.plans.collect import scan_raw_folder
 from lawledger.plans.compact import compact_tables
 from lawledger.sources import lock
@@ -78,13 +78,15 @@ def test_a_withdrawn_row_is_gone_and_may_come_back(spark, warehouse):
     assert_rows(warehouse.tables["quarantine"].select("raw_object_key"), ["a", "b", "c"])
 
 
-def test_a_range_of_keys_reaches_the_scans_of_inserted_and_updated_rows(warehouse, sources):
+@pytest.mark.parametrize(("most", "pushed"), [(1, "GreaterThanOrEqual(source_id,2)"), (2, "In(source_id, [2,3])")])
+def test_a_key_filter_reaches_the_scans_of_inserted_and_updated_rows(warehouse, sources, monkeypatch, most, pushed):
+    monkeypatch.setattr("lawledger.operators.merge.LISTED_IDS", most)
     for rows in (sources((1, "a"), (2, "b"), (3, "c"), (4, "d")), sources((2, "x"), (4, "y"))):
         with warehouse.transaction() as transaction:
             transaction.put("law_sources", rows)
-    found = in_range_of(warehouse.tables["law_sources"], sources((2, None), (3, None)), "source_id")
+    found = scan_for(warehouse.tables["law_sources"], sources((2, None), (3, None)), "source_id")
     scans = [line for line in found._jdf.queryExecution().sparkPlan().toString().splitlines() if "FileScan" in line]
-    assert len(scans) == 3 and all("GreaterThanOrEqual(source_id,2)" in scan for scan in scans)
+    assert len(scans) == 3 and all(pushed in scan for scan in scans)
     assert_rows(found, [(2, "x"), (3, "c")])
 
 
