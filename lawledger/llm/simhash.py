@@ -7,7 +7,8 @@ visitors, who only pass through. It reports just enough links to join what it fo
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import groupby, repeat
 from operator import itemgetter
 
@@ -47,6 +48,8 @@ def simhash(text: bytes | None, shingle_words: int = 3, seed: int = 42) -> int:
 
 def fingerprint_documents(documents: DataFrame, shingle_words: int = 3, seed: int = 42) -> DataFrame:
     """doc_id and the `simhash` of the whole text, its 64 bits as the bigint fingerprint, for every row."""
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be positive")
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -69,12 +72,9 @@ def simhash_groups(
     columns are ignored, and no rows give no rows. The shards' borders are fitted to at most `max_sample`
     fingerprints; they decide how evenly the work is shared, never the result.
     """
-    if shingle_words < 1 or not 0 <= max_distance <= BITS:
-        raise ValueError(f"shingle_words must be positive and max_distance from 0 to {BITS}")
+    _check_distance(max_distance)
     prints = materialize(fingerprint_documents(documents, shingle_words, seed))
-    distinct, size = materialize_measured(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    )
+    distinct, size = _distinct(prints)
     links = _spanning_links(distinct.select("fingerprint"), size["rows"], max_distance, max_sample)
     links, linked = materialize_measured(in_few_files(links, size["rows"]))
 
@@ -91,33 +91,126 @@ def simhash_groups(
     return prints.join(labels, "fingerprint", "left").select("doc_id", "fingerprint", component)
 
 
+@frees_scratch
+def simhash_pairs(prints: DataFrame, max_distance: int = 2, max_sample: int = 2**21) -> DataFrame:
+    """doc_id, a larger other_id and distance for every two distinct fingerprints within `max_distance` bits.
+
+    `prints` is as `fingerprint_documents` returns it and tells the membership: the smallest doc_id stands for all
+    rows with its fingerprint, so copies and repeated rows add no pair. Two fingerprints under one doc_id make a pair
+    with equal ids. Rows with a null take no part, other columns are ignored, and no rows give no rows.
+    """
+    _check_distance(max_distance)
+    distinct, size = _distinct(prints.dropna(subset=["doc_id"]))
+    pairs = _close_pairs(distinct, distinct, size["rows"], max_distance, max_sample).where("a < b")
+    for end in "ab":
+        ids = distinct.selectExpr(f"fingerprint as {end}", f"first_id as {end}_id")
+        pairs = pairs.join(bounded_side(ids, size["rows"]), end)
+    return pairs.selectExpr("least(a_id, b_id) as doc_id", "greatest(a_id, b_id) as other_id", "distance")
+
+
+@frees_scratch
+def match_known(prints: DataFrame, known: DataFrame, max_distance: int = 2, max_sample: int = 2**21) -> DataFrame:
+    """For every row of `prints`: doc_id, and known_id and distance of the nearest `known` row within reach, or nulls.
+
+    This checks a new delivery against a corpus of which only the `fingerprint_documents` were kept. Neither table is
+    compared with itself. Ties go to the smaller known_id, and a repeated row is returned as often. A null fingerprint
+    matches nothing, and neither does a known row without doc_id. Other columns are ignored; either table may be empty.
+    """
+    _check_distance(max_distance)
+    prints = materialize(prints.select("doc_id", "fingerprint"))
+    (asked, _), (stored, size) = _distinct(prints), _distinct(known.dropna(subset=["doc_id"]))
+    nearest = (
+        _close_pairs(asked, stored, size["rows"], max_distance, max_sample)
+        .join(bounded_side(stored.selectExpr("fingerprint as b", "first_id as known_id"), size["rows"]), "b")
+        .groupBy(F.col("a").alias("fingerprint"))
+        .agg(F.min(F.struct("distance", "known_id")).alias("best"))
+    )
+    return prints.join(join_side(nearest), "fingerprint", "left").select("doc_id", "best.known_id", "best.distance")
+
+
+def drop_simhash_duplicates(documents: DataFrame, max_distance: int = 2, shingle_words: int = 3) -> DataFrame:
+    """Keep the document with the smallest doc_id of each of the `simhash_groups`, with all its columns unchanged.
+
+    Texts that are null or have no word are one group. Rows that share a doc_id stay together if it is the smallest of
+    any group, and rows without doc_id all stay. No rows give no rows.
+    """
+    groups = simhash_groups(documents, max_distance, shingle_words)
+    dropped = groups.groupBy("doc_id").agg(F.expr("every(doc_id != component_id) as goes")).where("goes")
+    rows = documents.select(F.col("doc_id").cast("bigint"), F.struct("*").alias("row"))
+    return rows.join(join_side(dropped.select("doc_id")), "doc_id", "left_anti").select("row.*")
+
+
+def _check_distance(max_distance: int) -> None:
+    if not 0 <= max_distance <= BITS:
+        raise ValueError(f"max_distance must be from 0 to {BITS}")
+
+
+def _distinct(prints: DataFrame) -> tuple[DataFrame, dict]:
+    groups = prints.dropna(subset=["fingerprint"]).groupBy("fingerprint")
+    return materialize_measured(groups.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
+
+
 def _spanning_links(points: DataFrame, n_points: int, reach: int, max_sample: int) -> DataFrame:
     """Pairs of distinct fingerprints that join the same components as all pairs within reach would."""
-    borders = _shard_borders(points, n_points, max_sample)
+    # Each of two close points reaches the other's shard, so only one of them has to travel.
+    stops = _stops(points, _shard_borders(points, n_points, max_sample), reach).where("shard >= home")
+    return _search_shards(stops.withColumn("is_visitor", F.expr("shard != home")), partial(_Shard, reach=reach))
+
+
+def _close_pairs(asked: DataFrame, known: DataFrame, n_known: int, reach: int, max_sample: int) -> DataFrame:
+    """Every asked fingerprint a beside every known one b within reach, and their distance. Neither side has repeats."""
+    borders = _shard_borders(known.select("fingerprint"), n_known, max_sample)
+    residents = _stops(known, borders, 0).withColumn("is_visitor", F.lit(False))
+    visitors = _stops(asked, borders, reach).withColumn("is_visitor", F.lit(True))
+    pairs = _search_shards(residents.union(visitors), partial(_Lookup, reach=reach))
+    return pairs.withColumn("distance", F.expr("bit_count(a ^ b)"))
+
+
+def _stops(points: DataFrame, borders: VantageTree, reach: int) -> DataFrame:
+    """Each fingerprint beside every shard within its reach, and the shard that is its home."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = _unsigned(batch["fingerprint"])
             asked, shards = borders.leaves_near(words, reach)
             homes = borders.leaves_of(words)[asked]
-            # Each of two close points reaches the other's shard, so only one of them has to travel.
-            stops = {"shard": shards, "fingerprint": words[asked].view(np.int64), "is_visitor": shards != homes}
-            yield pa.record_batch(stops).filter(shards >= homes)
+            yield pa.record_batch({"shard": shards, "fingerprint": words[asked].view(np.int64), "home": homes})
+
+    return points.select("fingerprint").mapInArrow(route, "shard bigint, fingerprint bigint, home bigint")
+
+
+def _search_shards(stops: DataFrame, open_shard: Callable[[np.ndarray], "_Shard | _Lookup"]) -> DataFrame:
+    """The links (a, b) that each shard finds among its residents and to its visitors."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = opened = None
         for (number, are_visitors), runs in groupby(_runs(batches), key=itemgetter(0)):
             if not are_visitors:
-                shard, opened = _Shard(np.concatenate([words for _, words in runs]), reach), number
+                shard, opened = open_shard(np.concatenate([words for _, words in runs])), number
                 yield shard.own_links()
             elif number == opened:
                 yield from (links for _, words in runs for links in shard.links_to(words))
 
-    routed = points.mapInArrow(route, "shard bigint, fingerprint bigint, is_visitor boolean")
+    routed = stops.select("shard", "fingerprint", "is_visitor")
     residents_first = routed.repartition("shard").sortWithinPartitions("shard", "is_visitor")
     return residents_first.mapInArrow(search, "a bigint, b bigint")
 
 
+class _Lookup:
+    """The residents of a shard, who are there only for visitors to find."""
+
+    def __init__(self, residents: np.ndarray, reach: int):
+        self._index, self._reach = PointIndex(residents), reach
+
+    def own_links(self) -> pa.RecordBatch:
+        return pa.record_batch(dict.fromkeys("ab", np.empty(0, np.int64)))
+
+    def links_to(self, visitors: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """A link from each visitor to every resident within reach, an equal one included."""
+        for asked, found in self._index.close_pairs(visitors, self._reach):
+            yield pa.record_batch({"a": visitors[asked].view(np.int64), "b": self._index.points[found].view(np.int64)})
+
+
 class _Shard:
     """The residents of a shard and the groups that they form among themselves, each named by one member, its root."""
 
