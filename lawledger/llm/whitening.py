@@ -5,23 +5,26 @@ distinct embeddings: a task centres its rows, multiplies, and hands on a sum of
 Nothing of the size of dimensions squared is formed, and the driver holds only the search space.
 """
 
+import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from lawledger.llm.jacobi_davidson import largest_eigenpairs
 from lawledger.llm.vectors import as_lists, as_matrix, finite_vectors
+from lawledger.sources.files import Folder
 from lawledger.sources.scratch import materialize_measured, scratch_scope
 
 # A component with less than this share of the first one's variance cannot be told from rounding errors.
 NEGLIGIBLE_VARIANCE = 1e-11
+MODEL_FILE = "whitening.json"
 
 
 @dataclass(frozen=True)
@@ -65,6 +68,20 @@ class Whitening:
         """Each component's share of the total variance."""
         return [variance / self.total_variance for variance in self.variances.tolist()]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model to the last bit, so that later vectors land in the same space. A saved one is not replaced."""
+        text = json.dumps(asdict(self), default=lambda x: x.tolist() if isinstance(x, np.ndarray) else str(x))
+        if not Folder(spark, folder).publish(MODEL_FILE, text):
+            raise FileExistsError(f"{folder} already holds a model")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Whitening":
+        saved = json.loads(Folder(spark, folder).read_text(MODEL_FILE))
+        centre = Centre(saved["centre"]["counts"], list(map(Fraction, saved["centre"]["sums"])))
+        variances = np.array(saved["variances"], float)
+        components = np.array(saved["components"], float).reshape(len(centre.sums), len(variances))
+        return cls(**saved | {"centre": centre, "components": components, "variances": variances})
+
 
 def fit_whitening(embeddings: DataFrame, n_components: int = 16, inner_steps: int = 4, seed: int = 0) -> Whitening:
     """Fit up to `n_components` components to all distinct vectors among the rows (vec_id, embedding).
@@ -117,6 +134,28 @@ def whiten(embeddings: DataFrame, model: Whitening) -> DataFrame:
     return vectors.mapInArrow(project, f"vec_id bigint, embedding {vectors.dtypes[1][1]}, whitened array<double>")
 
 
+def whitening_drift(embeddings: DataFrame, model: Whitening) -> DataFrame:
+    """How well a model suits other vectors, per component from 1: their mean, variance and largest_covariance there.
+
+    The fitted vectors have 0, 1 and 0, so values far from those call for a new fit. largest_covariance is the greatest
+    in size with any other component. Rows count as they would in a fit, and if none does, there are no rows.
+    """
+    spark, rows = embeddings.sparkSession, []
+
+    def moments(centred: np.ndarray) -> np.ndarray:
+        whitened = centred @ model.components / np.sqrt(model.variances)
+        return np.vstack([whitened.sum(axis=0), whitened.T @ whitened])
+
+    with scratch_scope(spark):
+        vectors, size = materialize_measured(finite_vectors(embeddings).select("embedding").distinct())
+        if size["rows"] and (count := len(model.variances)):
+            averages = _sum_over(vectors, model.centre, moments).reshape(-1, count) / size["rows"]
+            means, covariance = averages[0], averages[1:] - np.outer(averages[0], averages[0])
+            others = np.abs(covariance * (1 - np.eye(count))).max(axis=0)
+            rows = list(zip(range(1, count + 1), means.tolist(), covariance.diagonal().tolist(), others.tolist()))
+    return spark.createDataFrame(rows, "component int, mean double, variance double, largest_covariance double")
+
+
 def _centre_of(vectors: DataFrame) -> Centre:
     is_whole = isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
     entries = vectors.select(F.posexplode("embedding").alias("dimension", "entry"))

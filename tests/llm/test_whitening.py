@@ -5,7 +5,7 @@ import pytest
 
 from lawledger.llm.jacobi_davidson import largest_eigenpairs, minres
 from lawledger.llm.queries import whitened_embeddings
-from lawledger.llm.whitening import fit_whitening, whiten
+from lawledger.llm.whitening import Whitening, fit_whitening, whiten, whitening_drift
 from tests.llm.corpus import embeddings, stored
 
 SPECTRA = {
@@ -75,6 +75,34 @@ def test_a_missing_entry_counts_as_the_mean_and_flat_directions_give_no_componen
     assert found == pytest.approx({1: -math.sqrt(2), 2: math.sqrt(2), 3: 0, 4: 0})
 
 
+def test_a_saved_model_whitens_later_vectors_alike_and_shows_their_drift(spark, tmp_path):
+    random = np.random.default_rng(4)
+    fitted = (random.standard_normal((90, 5)) * np.arange(1, 6)).astype(np.float32)
+    later = (random.standard_normal((70, 5)) @ random.standard_normal((5, 5)) + 3).astype(np.float32)
+    model = fit_whitening(embeddings(spark, enumerate(fitted.tolist())), n_components=3)
+    model.save(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        model.save(spark, str(tmp_path))
+
+    loaded, rows = Whitening.load(spark, str(tmp_path)), embeddings(spark, enumerate([*later.tolist() * 2, None]))
+    assert loaded.centre == model.centre and loaded.explained == model.explained
+    assert sorted(whiten(rows, loaded).collect()) == sorted(whiten(rows, model).collect())
+
+    mean, variances, components = dense_fit(fitted.astype(float), 3)
+    whitened = (later - mean) @ components / np.sqrt(variances[:3])
+    covariance = np.cov(whitened.T, bias=True)
+    others = [np.abs(np.delete(row, n)).max() for n, row in enumerate(covariance)]
+    expected = np.column_stack([[1, 2, 3], whitened.mean(axis=0), covariance.diagonal(), others])
+    assert np.abs(whitening_drift(rows, loaded).collect() - expected).max() < 1e-10
+    assert whitening_drift(embeddings(spark, [(1, None)]), loaded).isEmpty()
+
+
+def test_a_model_of_nothing_can_be_saved(spark, tmp_path):
+    fit_whitening(embeddings(spark, [])).save(spark, str(tmp_path))
+    loaded, rows = Whitening.load(spark, str(tmp_path)), embeddings(spark, [(1, [2.0])])
+    assert whiten(rows, loaded).first().whitened == [] and whitening_drift(rows, loaded).isEmpty()
+
+
 def test_equal_variances_are_whitened_too(spark):
     corners = np.vstack([np.eye(6), -np.eye(6)]).tolist()
     model = fit_whitening(embeddings(spark, enumerate(corners)), n_components=4)
