@@ -39,6 +39,7 @@ REPORT_MODULES = (
     "plans.compact",
     "plans.repair",
     "plans.extract",
+    "plans.due",
     "plans.daily",
     "streaming.fetches",
     "streaming.pages",

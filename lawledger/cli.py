@@ -137,7 +137,7 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> None:
 def daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect, load and refresh, day by day."""
     crawl = open_tables(spark, args.crawl)
-    for day in run_days(_warehouse_to_load(spark, args), crawl, _days(args), _portal(args)):
+    for day in run_days(_warehouse_to_load(spark, args), crawl, _days(args), _portal(args), args.catch_up):
         print(", ".join(f"{name}={value}" for name, value in vars(day).items()))
 
 
@@ -231,6 +231,8 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("crawl", help="a folder with listing_pages.parquet and law_pages.parquet")
         options.add_argument("--base-url", default=DEFAULT_PORTAL.base_url)
         options.add_argument("--law-path", default=DEFAULT_PORTAL.law_path, help="what marks a link to a law")
+        if run is daily:
+            options.add_argument("--catch-up", action="store_true", help="only unfinished days and late fetches")
 
     options = command(load, dated=True, sourced=True)
     options.add_argument("--inventory", help="Parquet with the key of each file below --raw-folder")

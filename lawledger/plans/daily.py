@@ -1,15 +1,15 @@
 """The daily run: collect, load and refresh under one Riyadh date."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lawledger.crawl.portal import DEFAULT_PORTAL, Portal
-from lawledger.functions.dates import riyadh_date
 from lawledger.operators.frames import small_frame
 from lawledger.plans.collect import collect_pages
+from lawledger.plans.due import crawl_sizes, record_finished, unfinished_days
 from lawledger.plans.load import load_pages
 from lawledger.plans.refresh import export_register_after_loads, refresh_after_loads
 from lawledger.sources.lock import exclusive_run
@@ -36,17 +36,25 @@ class DayReport:
 
 
 def run_days(
-    warehouse: Warehouse, crawl: Tables, days: Iterable[date] | None = None, portal: Portal = DEFAULT_PORTAL
+    warehouse: Warehouse,
+    crawl: Tables,
+    days: Collection[date] | None = None,
+    portal: Portal = DEFAULT_PORTAL,
+    only_due: bool = False,
 ) -> list[DayReport]:
     """Run some days, by default all of the crawl's, in ascending order while holding the warehouse.
 
     Each stage reads what the one before committed, and a failure ends the run. Every stage is idempotent, so
     a stopped day is finished by running it again and a finished day changes nothing. The register is exported last.
+    With `only_due`, a day that is finished and has had no fetch delivered since is not even started.
     """
-    due = sorted(_crawl_dates(crawl) if days is None else days)
     with exclusive_run(warehouse.root):
         warehouse.catch_up()
-        reports = [_run_day(warehouse, crawl, day, portal) for day in due]
+        found = unfinished_days(warehouse.tables, crawl, days) if only_due else crawl_sizes(crawl, days)
+        sizes, reports = dict(found.select("collection_date", "n_fetches").collect()), []
+        for day in sorted(sizes if days is None or only_due else days):
+            reports.append(_run_day(warehouse, crawl, day, portal))
+            record_finished(warehouse, day, sizes.get(day, 0))
         with scratch_scope(warehouse.spark):
             export_register_after_loads(warehouse)
     return reports
@@ -77,8 +85,3 @@ def _run_day(warehouse: Warehouse, crawl: Tables, day: date, portal: Portal) ->
         n_regulations=sizes["dim_regulations"],
         n_facts=sizes["fact_article_changes"],
     )
-
-
-def _crawl_dates(crawl: Tables) -> list[date]:
-    dates = crawl["listing_pages"].select(riyadh_date("fetched_at").alias("day")).distinct()
-    return [row.day for row in dates.collect()]

@@ -103,8 +103,9 @@ HISTORY = {
 }
 BY_LAW = [name for name, schema in HISTORY.items() if schema.by_law]
 
-# The highest ids in one state of the history, and the outboxes for the keys of changed rows.
+# The days that were run, the highest ids in one state of the history, and the outboxes for the keys of changed rows.
 BOOKKEEPING = {
+    "finished_days": Schema("collection_date date, n_fetches bigint"),
     "last_ids": Schema(
         "state string, status_id bigint, law_id bigint, law_version_id bigint, extraction_id bigint,"
         "chapter_id bigint, article_id bigint, article_version_id bigint"

@@ -261,6 +261,7 @@ def test_the_command_line_from_crawl_to_report(spark, awkward, tmp_path, capsys)
         ["export", root, tree, "--inventory", f"{tree}-keys"],
         ["load", root, "--raw-folder", tree, "--inventory", f"{tree}-keys"],
         ["daily", root, awkward, "--date", "2026-10-13"],
+        ["daily", root, awkward, "--date", "2026-10-13", "--catch-up"],
         ["stream", root, "crawl-health", awkward],
         ["backfill", root],
         ["reflag", root],
