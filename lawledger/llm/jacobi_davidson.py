@@ -49,13 +49,16 @@ def largest_eigenpairs(
         # An eigenvalue lies within its error of each estimate. Aiming at the upper end favours the largest ones.
         active = slice(done, done + block - len(values))
         known = np.hstack([locked, basis[:, active]])
-        steps = _corrections(multiply, known, (estimates + errors)[active], residuals[:, active], inner_steps)
         basis, images = basis[:, done:], images[:, done:]
         if basis.shape[1] >= min(_BLOCKS_AT_MOST * block, size - len(values)):
             # A restart keeps the best vectors and multiplies them afresh, which sheds the rounding errors so far.
             basis, images = np.linalg.qr(_without(locked, basis[:, : _BLOCKS_KEPT * block]))[0], images[:, :0]
         spanned = np.hstack([locked, basis])
-        added = _new_directions(steps, spanned)
+        added = spanned[:, :0]
+        # Corrections that would fill all the space that is left are no better than any other vectors that do.
+        if size - spanned.shape[1] > len(errors[active]):
+            steps = _corrections(multiply, known, (estimates + errors)[active], residuals[:, active], inner_steps)
+            added = _new_directions(steps, spanned)
         if not added.shape[1]:
             added = _new_directions(random.standard_normal((size, block)), spanned)
         basis = np.hstack([basis, added])

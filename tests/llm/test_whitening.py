@@ -125,6 +125,14 @@ def test_eigenpairs_reach_double_precision(name):
     assert np.abs(vectors.T @ vectors - np.eye(len(values))).max() < 1e-13
 
 
+@pytest.mark.parametrize("size", [25, 40, 49, 64, 72])
+def test_no_product_is_spent_on_corrections_that_fill_the_space(size):
+    matrix, blocks = with_spectrum(np.linspace(1, 1.2, size)), []
+    values, vectors = largest_eigenpairs(lambda block: blocks.append(block) or matrix @ block, size, 16)
+    assert np.linalg.norm(matrix @ vectors - vectors * values, axis=0).max() <= 1e-13
+    assert values == pytest.approx(np.linspace(1, 1.2, size)[::-1][:16], abs=1e-13) and len(blocks) <= 7
+
+
 def test_inexact_products_lower_the_goal_instead_of_stalling():
     matrix, noise = with_spectrum(np.linspace(0, 1, 100)), np.random.default_rng(0)
     values, _ = largest_eigenpairs(lambda block: matrix @ block + noise.normal(0, 1e-13, block.shape), 100, 5)
