@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from heapq import nlargest
+from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,8 @@ ID_LANES = 2**16
 BROADCAST_HASHES = 2_000_000
 # The most ids that are spelled out in a filter.
 LISTED_IDS = 2000
+# The most separate ranges in such a filter. Many more would make its generated code too long to be compiled well.
+LISTED_RANGES = 64
 
 
 def missing_rows(incoming: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
@@ -54,7 +58,7 @@ def near(stored: DataFrame, rows: DataFrame, on: Sequence[str], at_most: float =
 def scan_for(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """Like `near` for one column of whole numbers or text, but as a filter that lets a Parquet scan skip the rest.
 
-    Few values are looked up one by one, however scattered they are, and many by the range that they span.
+    Few values are looked up by `is_one_of`, and many by the range that they span.
     """
     if (ids := listed_ids(rows, column)) is not None:
         return stored.where(is_one_of(column, ids))
@@ -69,8 +73,17 @@ def listed_ids(rows: DataFrame, column: str) -> list[int | bytes] | None:
 
 
 def is_one_of(column: str, ids: Iterable[int | bytes]) -> Column:
-    """Like `isin`, which would call the JVM once for every id."""
-    return F.expr(f"{column} in ({', '.join(map(_literal, ids)) or 'null'})")
+    """Like `isin`, in a form that lets Parquet skip the pages between the ids.
+
+    Of a list with more than ten values, Parquet heeds only the least and the greatest. So the ids are also stated as
+    ranges that leave out the widest gaps between them, which is all gaps if the ids are few.
+    """
+    if not (ids := sorted(ids)):
+        return F.lit(False)
+    literals = list(map(_literal, ids))
+    ends = ((literals[start], literals[stop - 1]) for start, stop in pairwise([0, *_widest_gaps(ids), len(ids)]))
+    ranges = " or ".join(f"{column} = {a}" if a == b else f"({column} >= {a} and {column} <= {b})" for a, b in ends)
+    return F.expr(ranges if len(ids) <= LISTED_RANGES else f"{column} in ({', '.join(literals)}) and ({ranges})")
 
 
 class IdSet:
@@ -136,5 +149,13 @@ def _ids(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(F.col(column).cast(kind)).dropna()
 
 
+def _widest_gaps(ids: list[int | bytes]) -> list[int]:
+    """The places at which to cut sorted ids into at most LISTED_RANGES runs."""
+    if not isinstance(ids[0], int):
+        width = max(map(len, ids))
+        ids = [int.from_bytes(one.ljust(width, b"\0")) for one in ids]
+    return sorted(nlargest(LISTED_RANGES - 1, range(1, len(ids)), key=lambda place: ids[place] - ids[place - 1]))
+
+
 def _literal(one: int | bytes) -> str:
     return f"{one}L" if isinstance(one, int) else f"string(x'{one.hex()}')"

@@ -92,7 +92,7 @@ class Tables:
     def of_laws(self, laws: DataFrame) -> "Tables":
         """These tables as far as the laws go that some rows name by law_id. All other laws' rows may be missing.
 
-        A few thousand laws cost about their own rows, and more cost their whole buckets.
+        Some dozens of laws cost about their own pages, and thousands cost their whole buckets.
         """
         if not any(is_filed(part) for parts in self.parts.values() for part in parts):
             return self

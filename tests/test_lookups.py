@@ -22,7 +22,7 @@ from lawledger.sources.schemas import BY_LAW, HISTORY, SCHEMAS, STAR
 from lawledger.sources.warehouse import Merged, Warehouse
 from tests.plain.page import FEMININE, NO_CHAPTERS
 from tests.samples import SOURCES, articles, page
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, rows_of, settings
 from tests.test_filed_history import files_of, load_texts
 
 N_VERSIONS = 30_000
@@ -106,8 +106,9 @@ def lopsided(spark, tmp_path_factory) -> Warehouse:
     return warehouse
 
 
-def test_old_rows_are_looked_up_in_the_star_schema_without_reading_those_between(spark, lopsided):
-    ends = [(2, n, n) for n in (1, N_VERSIONS - 1)]
+@pytest.mark.parametrize("at_each_end", [1, 15, 500])
+def test_old_rows_are_looked_up_in_the_star_schema_without_reading_those_between(spark, lopsided, at_each_end):
+    ends = [(2, n, n) for step in range(1, at_each_end + 1) for n in (3 * step, N_VERSIONS - 3 * step)]
     keys = spark.createDataFrame(ends, SCHEMAS["changed_history"].ddl)
     with spoiled_in_the_middle(lopsided, ["articles", "dim_articles", "fact_article_changes"]):
         assert not any(merged.rows for merged in refresh_star_schema(lopsided, keys=keys).values())
@@ -130,9 +131,10 @@ def test_a_load_and_its_refresh_skip_a_huge_law_in_their_bucket(spark, lopsided)
     assert not any(merged.rows for merged in refresh_star_schema(warehouse).values())
 
 
-def test_a_late_key_does_not_make_all_keys_since_then_be_read(spark, lopsided):
-    processed = lopsided.tables["processed_objects"]
-    ends = [(key,) for key in processed.agg(F.min("raw_object_key"), F.max("raw_object_key")).first()]
+@pytest.mark.parametrize("at_each_end", [1, 15, 500])
+def test_late_keys_do_not_make_all_keys_since_then_be_read(spark, lopsided, at_each_end):
+    keys = sorted(rows_of(processed := lopsided.tables["processed_objects"]))
+    ends = keys[:at_each_end] + keys[-at_each_end:]
     with spoiled_in_the_middle(lopsided, ["processed_objects"]):
         assert_rows(scan_for(processed, spark.createDataFrame(ends, processed.schema), "raw_object_key"), ends)
 

@@ -78,7 +78,7 @@ def test_a_withdrawn_row_is_gone_and_may_come_back(spark, warehouse):
     assert_rows(warehouse.tables["quarantine"].select("raw_object_key"), ["a", "b", "c"])
 
 
-@pytest.mark.parametrize(("most", "pushed"), [(1, "GreaterThanOrEqual(source_id,2)"), (2, "In(source_id, [2,3])")])
+@pytest.mark.parametrize(("most", "pushed"), [(1, "GreaterThanOrEqual(source_id,2)"), (2, "Or(EqualTo(source_id,2)")])
 def test_a_key_filter_reaches_the_scans_of_inserted_and_updated_rows(warehouse, sources, monkeypatch, most, pushed):
     monkeypatch.setattr("lawledger.operators.merge.LISTED_IDS", most)
     for rows in (sources((1, "a"), (2, "b"), (3, "c"), (4, "d")), sources((2, "x"), (4, "y"))):
