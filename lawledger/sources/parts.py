@@ -7,7 +7,7 @@
 
 Any other Parquet file or folder, such as one of an adopted table, is a part with inserted rows.
 
-Within a bucket, the rows carry their law_id and are sorted by it. So a reader of some laws opens only their buckets,
+Within a bucket, the rows are sorted by a slot of their law. So a reader of some laws opens only their buckets,
 and Parquet's page index then spares it the other laws in those, however large they are.
 """
 
@@ -26,10 +26,12 @@ from lawledger.sources.schemas import Schema
 PLAIN, FILED, IS_UPDATE, BUCKET, DATE_FOLDER = "rows", "by_law", "is_update", "law_bucket", "collection_date"
 # The column that tells which of two updates of a row is the later one.
 WRITE_NUMBER = "write_number"
+# The column that orders the laws of all buckets, and how many of its values each bucket has.
+SLOT, SLOTS_PER_BUCKET = "law_slot", 2**40
 
 # None stands for all.
 type Buckets = Collection[int] | None
-type LawIds = Collection[int] | None
+type Slots = Collection[int] | None
 
 
 def law_bucket(n_buckets: int) -> Column:
@@ -37,6 +39,14 @@ def law_bucket(n_buckets: int) -> Column:
     return F.coalesce(F.pmod("law_id", F.lit(n_buckets)), F.lit(0)).cast("int")
 
 
+def law_slot(n_buckets: int) -> Column:
+    """A number for a row's law_id that lies in a range of its bucket's own. Laws that share one are read together.
+
+    The plain ids of all buckets interleave, so looking up one of those would read a page in every bucket.
+    """
+    return law_bucket(n_buckets).cast("bigint") * SLOTS_PER_BUCKET + F.pmod("law_id", F.lit(SLOTS_PER_BUCKET))
+
+
 def part_date(part: str) -> str:
     """The one collection date that a part holds, or the empty string if it may hold any."""
     found = re.search(rf"/{DATE_FOLDER}=([^/]+)(?:/part-[^/]+)?$", part)
@@ -53,13 +63,13 @@ def is_filed(part: str) -> bool:
 
 
 def read_parts(
-    spark: SparkSession, schema: Schema, parts: list[str], buckets: Buckets = None, law_ids: LawIds = None
+    spark: SparkSession, schema: Schema, parts: list[str], buckets: Buckets = None, slots: Slots = None
 ) -> DataFrame:
     """The rows in force: the inserted ones that were never updated, and the last update of each key.
 
     Only the updates are aggregated, so any filter reaches the scan of the inserted rows, and one on the key all scans.
     """
-    inserted = scan_parts(spark, schema, [part for part in parts if not holds_updates(part)], buckets, law_ids)
+    inserted = scan_parts(spark, schema, [part for part in parts if not holds_updates(part)], buckets, slots)
     if not (updating := list(filter(holds_updates, parts))):
         return inserted
     # A row that is not filed shows whatever the buckets are, so its updates have to as well.
@@ -73,21 +83,21 @@ def read_parts(
 
 
 def scan_parts(
-    spark: SparkSession, schema: Schema, parts: list[str], buckets: Buckets = None, law_ids: LawIds = None
+    spark: SparkSession, schema: Schema, parts: list[str], buckets: Buckets = None, slots: Slots = None
 ) -> DataFrame:
-    """All rows of some parts. Of the filed parts, only the given buckets' files and the given laws' pages are read.
+    """All rows of some parts. Of the filed parts, only the given buckets' files and the given slots' pages are read.
 
-    A filed row without law_id may belong to any law of its bucket, so it is kept.
+    A filed row without a slot may belong to any law of its bucket, so it is kept.
     """
     plain = [part for part in parts if not is_filed(part)]
     scans = [spark.read.schema(schema.ddl).parquet(*plain)] if plain else []
     for table, filed in groupby(filter(is_filed, parts), key=lambda part: part.rsplit("/", 2)[0]):
         if not (folders := [folder for part in filed for folder in _folders_to_list(spark, part, buckets)]):
             continue
-        partitioned = schema.extended(f"law_id bigint, {FILED} string, {IS_UPDATE} string, {BUCKET} int")
+        partitioned = schema.extended(f"{SLOT} bigint, {FILED} string, {IS_UPDATE} string, {BUCKET} int")
         rows = spark.read.schema(partitioned.ddl).option("basePath", table).parquet(*folders)
-        if law_ids is not None:
-            rows = rows.where(F.col("law_id").isNull() | is_one_of("law_id", law_ids))
+        if slots is not None:
+            rows = rows.where(F.col(SLOT).isNull() | is_one_of(SLOT, slots))
         scans.append((rows if buckets is None else rows.where(F.col(BUCKET).isin(*buckets))).select(schema.columns))
     return union_all(scans) if scans else empty_frame(spark, schema.ddl)
 

@@ -12,12 +12,15 @@ from lawledger.operators.frames import union_all
 from lawledger.operators.merge import listed_ids
 from lawledger.sources.files import Folder
 from lawledger.sources.parts import (
+    SLOT,
+    SLOTS_PER_BUCKET,
     WRITE_NUMBER,
     Buckets,
-    LawIds,
+    Slots,
     holds_updates,
     is_filed,
     law_bucket,
+    law_slot,
     part_date,
     read_parts,
     scan_parts,
@@ -62,12 +65,12 @@ class Tables:
     n_buckets: int = LAW_BUCKETS
     views: dict[str, DataFrame] = field(default_factory=dict)
     buckets: Buckets = None
-    law_ids: LawIds = None
+    slots: Slots = None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.views:
             return self.views[name]
-        return read_parts(self.spark, SCHEMAS[name], self.parts.get(name, []), self.buckets, self.law_ids)
+        return read_parts(self.spark, SCHEMAS[name], self.parts.get(name, []), self.buckets, self.slots)
 
     def has(self, name: str) -> bool:
         """Whether there are files for a table."""
@@ -87,7 +90,7 @@ class Tables:
 
     def in_buckets(self, buckets: Collection[int]) -> "Tables":
         """These tables as far as some law buckets go. The rows of all other laws may be missing."""
-        return replace(self, buckets=sorted(buckets), law_ids=None)
+        return replace(self, buckets=sorted(buckets), slots=None)
 
     def of_laws(self, laws: DataFrame) -> "Tables":
         """These tables as far as the laws go that some rows name by law_id. All other laws' rows may be missing.
@@ -96,14 +99,14 @@ class Tables:
         """
         if not any(is_filed(part) for parts in self.parts.values() for part in parts):
             return self
-        if (law_ids := listed_ids(laws, "law_id")) is not None:
-            return replace(self.in_buckets({law_id % self.n_buckets for law_id in law_ids}), law_ids=law_ids)
+        if (slots := listed_ids(laws.select(law_slot(self.n_buckets).alias(SLOT)), SLOT)) is not None:
+            return replace(self.in_buckets({slot // SLOTS_PER_BUCKET for slot in slots}), slots=slots)
         return self.in_buckets([bucket for (bucket,) in laws.select(law_bucket(self.n_buckets)).distinct().collect()])
 
     def filed(self, name: str) -> DataFrame:
         """The rows that are filed by law, with their lookup columns."""
         parts = list(filter(is_filed, self.parts.get(name, [])))
-        return read_parts(self.spark, SCHEMAS[name].as_filed(), parts, self.buckets, self.law_ids)
+        return read_parts(self.spark, SCHEMAS[name].as_filed(), parts, self.buckets, self.slots)
 
     def unfiled(self, name: str) -> DataFrame | None:
         """Of a table with lookup columns, the rows that `filed` leaves out, such as adopted ones, if there are any."""

@@ -24,10 +24,12 @@ from lawledger.sources.parts import (
     FILED,
     IS_UPDATE,
     PLAIN,
+    SLOT,
     WRITE_NUMBER,
     holds_updates,
     is_filed,
     law_bucket,
+    law_slot,
     part_date,
 )
 from lawledger.sources.schemas import SCHEMAS
@@ -228,13 +230,14 @@ class Transaction:
     def _add_part(self, name: str, rows: DataFrame, is_update: Column | bool, **metrics: Column) -> dict:
         """Write rows to a new folder and list its parts, unless there are no rows. Returns the measures."""
         schema = SCHEMAS[name].extended(f"{WRITE_NUMBER} int" if WRITE_NUMBER in rows.columns else "")
-        with_lookups = schema.extended(schema.lookup_ddl).extended("law_id bigint")
-        by_law = schema.by_law and set(with_lookups.columns) <= set(rows.columns)
+        with_lookups = schema.extended(schema.lookup_ddl)
+        by_law = schema.by_law and {"law_id", *with_lookups.columns} <= set(rows.columns)
         if schema.lookup_ddl and not by_law and is_update is not False:
             raise ValueError(f"An update of {name} needs the columns law_id bigint, {schema.lookup_ddl}")
         levels = {IS_UPDATE: is_update} if isinstance(is_update, Column) else {}
         if by_law:
-            schema, levels[BUCKET] = with_lookups, law_bucket(self.n_buckets)
+            schema, levels[BUCKET] = with_lookups.extended(f"{SLOT} bigint"), law_bucket(self.n_buckets)
+            rows = rows.withColumn(SLOT, law_slot(self.n_buckets))
         if schema.by_date:
             levels[DATE_FOLDER] = key_date(KEY)
         rows = rows.withColumns(levels)
@@ -244,7 +247,7 @@ class Transaction:
         typed = (f"cast({column} as {kind}) {column}" for column, kind in schema.types.items())
         rows = rows.selectExpr(*typed, *levels)
         options = {"maxRecordsPerFile": FILE_PAGES if schema.by_date else FILE_ROWS}
-        if order := ("law_id", *schema.key) if by_law else schema.sorted_by:
+        if order := (SLOT, *schema.key) if by_law else schema.sorted_by:
             rows, options["parquet.page.row.count.limit"] = rows.sortWithinPartitions(*levels, *order), LOOKUP_ROWS
 
         with self.root.temporary(f"{name}/{FILED if by_law else PLAIN}=") as folder:

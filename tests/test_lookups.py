@@ -146,11 +146,21 @@ def test_too_many_laws_to_list_cost_their_buckets(spark, lopsided, monkeypatch,
     assert local["law_versions"].count() == n_versions
 
 
+def test_laws_with_any_ids_are_found_in_their_buckets(spark, tmp_path):
+    law_ids = [-(2**63), -1, 0, 5, 5 + 7 * 2**40, 2**63 - 1, *range(100, 400)]
+    rows = spark.createDataFrame([(n, law_id, None, "x") for n, law_id in enumerate(law_ids)], HISTORY["chapters"].ddl)
+    warehouse = Warehouse(spark, str(tmp_path), n_buckets=7)
+    with warehouse.transaction() as transaction:
+        transaction.append("chapters", rows)
+    for wanted in (rows.where("chapter_id < 6"), rows.where("chapter_id < 6 or law_id % 3 = 0")):
+        assert_rows(warehouse.tables.of_laws(wanted)["chapters"], wanted)
+
+
 def test_filed_rows_without_their_law_are_never_skipped(spark, tmp_path):
     part, schema = tmp_path / "articles" / "by_law=a" / "is_update=false", HISTORY["articles"]
     rows = [(7, 1, None, None, None, "نص")]
     spark.createDataFrame(rows, schema.ddl).write.parquet(str(part / "law_bucket=0"))
-    assert_rows(scan_parts(spark, schema, [str(part)], buckets=[0], law_ids=[13]), rows)
+    assert_rows(scan_parts(spark, schema, [str(part)], buckets=[0], slots=[13]), rows)
 
 
 @pytest.mark.parametrize("most_listed", [2, 100])
