@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lawledger.functions.dates import riyadh_date
 from lawledger.functions.keys import object_key, url_document_id
 from lawledger.functions.markup import flatten
+from lawledger.operators.arrow_batches import in_small_batches
 from lawledger.operators.frames import compute_once
 
 SUCCESS = "SUCCESS"
@@ -57,4 +58,4 @@ def judge_addresses(discovered: DataFrame, law_pages: DataFrame) -> DataFrame:
 def as_raw_objects(fetches: DataFrame) -> DataFrame:
     """Give fetches the columns of the raw store: the page's text for its html, stored as of its fetch."""
     columns = {"content_type": F.lit(PAGE_CONTENT_TYPE), "raw_text": flatten("html").raw_text}
-    return fetches.withColumns(columns).withColumnRenamed("fetched_at", "stored_at").drop("html")
+    return in_small_batches(fetches).withColumns(columns).withColumnRenamed("fetched_at", "stored_at").drop("html")

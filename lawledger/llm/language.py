@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lawledger.functions.expressions import constant
-from lawledger.llm.arrow_batches import in_small_batches
 from lawledger.llm.frames import spread
+from lawledger.operators.arrow_batches import in_small_batches
 from lawledger.operators.frames import compute_once
 
 UNDETERMINED = "und"

@@ -17,9 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lawledger.llm.arrow_batches import in_small_batches
 from lawledger.llm.frames import bounded_batches, spread, texts_of
 from lawledger.llm.tokens import TextTokenizer
+from lawledger.operators.arrow_batches import in_small_batches
 
 _PIECES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
