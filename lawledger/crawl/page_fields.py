@@ -7,6 +7,7 @@ from lawledger.crawl.portal import DEFAULT_PORTAL, Portal
 from lawledger.functions.expressions import built_once, first_where, let
 from lawledger.functions.markup import outline
 from lawledger.functions.text import UNICODE, or_null, search, strip
+from lawledger.operators.arrow_batches import in_small_batches
 from lawledger.operators.frames import expand
 from lawledger.parsing.metadata import ISSUE_LABEL, NAME_LABEL, PUBLICATION_LABEL, REQUIRED_LABELS, STATUS_LABEL
 
@@ -33,7 +34,7 @@ def with_outline(fetches: DataFrame, portal: Portal = DEFAULT_PORTAL) -> DataFra
     page = outline(
         "html", "|".join([*LABELS, ENGLISH_INSTRUMENT_LABEL]), TRANSLATION_LINK, SUMMARY_BOX, portal.base_url
     )
-    return expand(fetches.where("html is not null"), page).drop("html")
+    return expand(in_small_batches(fetches).where("html is not null"), page).drop("html")
 
 
 def label_value(caption: Column | str) -> Column:

@@ -18,6 +18,7 @@ from lawledger.functions.dates import riyadh_date
 from lawledger.functions.expressions import record
 from lawledger.functions.keys import TRANSLATION_FILE, object_key, url_document_id
 from lawledger.functions.markup import flatten
+from lawledger.operators.arrow_batches import in_small_batches
 from lawledger.operators.frames import spread
 from lawledger.operators.ordered import number_rows
 from lawledger.sources.tables import open_tables
@@ -35,7 +36,8 @@ def discover_law_urls(spark: SparkSession, path: str, portal: Portal = DEFAULT_P
 
 def page_flat_text(spark: SparkSession, path: str) -> DataFrame:
     """Every fetched page in the line-per-text-node form that the raw store keeps."""
-    pages = _fetches(spark, path).where("html is not null").select("fetch_id", flatten("html").alias("flat"))
+    fetches = in_small_batches(_fetches(spark, path)).where("html is not null")
+    pages = fetches.select("fetch_id", flatten("html").alias("flat"))
     return pages.select("fetch_id", "flat.*").dropDuplicates(["fetch_id"])
 
 

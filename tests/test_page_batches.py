@@ -70,3 +70,8 @@ def test_a_large_batch_is_never_turned_into_python_objects_whole(monkeypatch):
 
 def test_the_chain_reads_its_fetches_in_small_batches(cramped, crawl):
     assert_rows(reports()["stream_chained_run"](cramped, crawl).select("n_versions"), [(1,)] * N_PAGES)
+
+
+def test_pages_are_flattened_and_outlined_in_small_batches(cramped, crawl):
+    assert_rows(reports()["page_flat_text"](cramped, crawl), [(n, text, 1) for n, text in enumerate(TEXTS)])
+    assert len(reports()["page_descriptions"](cramped, crawl).collect()) == N_PAGES
