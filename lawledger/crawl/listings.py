@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lawledger.crawl.portal import DEFAULT_PORTAL, Portal
 from lawledger.functions.dates import riyadh_date
 from lawledger.functions.markup import link_targets
+from lawledger.operators.arrow_batches import in_small_batches
 from lawledger.operators.frames import lookup, spread
 from lawledger.sources.scratch import materialize
 
@@ -18,7 +19,7 @@ def discover_urls(listing_pages: DataFrame, portal: Portal = DEFAULT_PORTAL) ->
     The day's latest successful fetch of a page counts. The first page without links to laws ends its
     listing, so stale pages past the end are ignored.
     """
-    fetches = spread(listing_pages, "listing_id").where("html is not null").withColumns(
+    fetches = spread(in_small_batches(listing_pages), "listing_id").where("html is not null").withColumns(
         {
             "collection_date": riyadh_date("fetched_at"),
             "urls": link_targets("html", portal.law_path, portal.base_url),

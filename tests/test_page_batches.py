@@ -75,3 +75,7 @@ def test_the_chain_reads_its_fetches_in_small_batches(cramped, crawl):
 def test_pages_are_flattened_and_outlined_in_small_batches(cramped, crawl):
     assert_rows(reports()["page_flat_text"](cramped, crawl), [(n, text, 1) for n, text in enumerate(TEXTS)])
     assert len(reports()["page_descriptions"](cramped, crawl).collect()) == N_PAGES
+
+
+def test_the_collection_reads_listings_and_pages_in_small_batches(cramped, crawl):
+    assert_rows(reports()["bronze_collect"](cramped, crawl).where("is_stored").select("raw_text"), zip(TEXTS))
