@@ -23,6 +23,9 @@ DIACRITICS = r"[\u0610-\u061a\u064b-\u065f\u0670\u06d6-\u06ed]"
 # The same characters behind a coarser test, which the JVM runs twice as fast over ordinary letters.
 _DIACRITIC = rf"[\u0610-\u061a\u064b-\u06ed](?<={DIACRITICS})"
 
+# What a packed text starts with if it is no fingerprint: one byte more than a packed fingerprint has.
+_NO_FINGERPRINT = bytes(33)
+
 # Blanks at the end of a line. The look-behind keeps long runs of blanks linear.
 _TRAILING_BLANKS = r"[ \t](?<![ \t]{2})[ \t]*+\n"
 
@@ -57,6 +60,18 @@ def fingerprint(text: Column) -> Column:
     return F.sha2(normalize_layout(text), 256)
 
 
+def pack_fingerprint(text: Column) -> Column:
+    """A fingerprint as its 32 bytes, which is half as much to shuffle. Any other text is kept, in more bytes."""
+    other = F.concat(F.lit(_NO_FINGERPRINT), text.cast("binary"))
+    return F.when(text.rlike(r"\A[0-9a-f]{64}\z"), F.unhex(text)).otherwise(other)
+
+
+def unpack_fingerprint(packed: Column) -> Column:
+    """The text that `pack_fingerprint` was given."""
+    other = F.substr(packed, F.lit(len(_NO_FINGERPRINT) + 1)).cast("string")
+    return F.when(F.length(packed) < len(_NO_FINGERPRINT), F.lower(F.hex(packed))).otherwise(other)
+
+
 def remove_diacritics(text: Column) -> Column:
     """Remove Arabic diacritics; hamza forms and tatweel stay."""
     return F.regexp_replace(text, _DIACRITIC, "")

@@ -21,18 +21,20 @@ def appearance(*columns: str) -> Column:
     return F.struct("version_number", "article_version_id", "content_hash", *columns)
 
 
-def with_last_appearance(links: DataFrame, *columns: str, may_repeat: bool = True) -> DataFrame:
+def with_last_appearance(
+    links: DataFrame, *columns: str, may_repeat: bool = True, numbers: DataFrame | None = None
+) -> DataFrame:
     """Add `last`, the `appearance` of each link's article before this one, or null.
 
     That is the link of the same law_id and PLACE with the highest lower version_number, then the highest
     article_version_id. Without `may_repeat`, the caller vouches that an article has few links per version number,
-    which saves a pass.
+    which saves a pass. `numbers`, every law_id and version_number among the links, then saves most of another.
     """
     tiebreak = "article_version_id" if may_repeat else None
-    return along(links, ["law_id", *PLACE], "version_number", tiebreak, last=max_below(appearance(*columns)))
+    return along(links, ["law_id", *PLACE], "version_number", tiebreak, numbers, last=max_below(appearance(*columns)))
 
 
-def flag_changes(links: DataFrame, name: str, may_repeat: bool = True) -> DataFrame:
+def flag_changes(links: DataFrame, name: str, may_repeat: bool = True, numbers: DataFrame | None = None) -> DataFrame:
     """Add a flag for the links whose content_hash differs from their last appearance. A first one is no change."""
-    compared = with_last_appearance(links, may_repeat=may_repeat)
+    compared = with_last_appearance(links, may_repeat=may_repeat, numbers=numbers)
     return compared.withColumn(name, F.expr("coalesce(last.content_hash != content_hash, false)")).drop("last")

@@ -15,8 +15,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lawledger.functions.text import fingerprint
-from lawledger.history.links import PLACE, appearance, article_places, flag_changes, with_last_appearance
+from lawledger.functions.text import fingerprint, pack_fingerprint
+from lawledger.history.links import PLACE, flag_changes, with_last_appearance
 from lawledger.history.versions import EFFECTIVE_DATE_FIELD
 from lawledger.operators.concurrency import run_together, shared_property
 from lawledger.operators.frames import lookup, union_all
@@ -28,6 +28,9 @@ from lawledger.sources.tables import Tables
 
 LAW = ["title_ar", "issue_date"]
 VERSION = ["page_hash", *LAW]
+CHAPTER = ["law_id", "chapter_title"]
+REVISION = ["content_hash", "law_id", *PLACE]
+LINK = ["article_version_id", "article_id", "law_version_id"]
 
 
 @dataclass
@@ -36,7 +39,8 @@ class HistoryMerge:
 
     `pages` are `n_pages` loadable pages from `parse_pages`, each with its own `load_order`. `source_id` is the
     publisher's id; without one, no law is recognized as stored. New ids lie above `last_ids`. A level is computed
-    on first use and then read from a scratch table, so all later steps see the same ids.
+    on first use and then read from a scratch table, so all later steps see the same ids. The content_hash of
+    revisions and links is in the form of `pack_fingerprint`.
     """
 
     pages: DataFrame
@@ -102,60 +106,71 @@ class HistoryMerge:
             .join(self.laws.selectExpr(*LAW, "law_id"), LAW)
         )
         stored = self._stored("chapters").selectExpr("chapter_id", "law_id", "title_ar as chapter_title")
-        return self._settle(self._identify(seen, stored, ["law_id", "chapter_title"], "chapter_id"), "chapter_id")
+        return self._settle(self._identify(seen, stored, CHAPTER, "chapter_id"), "chapter_id")
 
     @shared_property
     def revisions(self) -> DataFrame:
-        """One row per law, PLACE and content_hash, with the load_order of its first page. Only hashes are matched."""
-        self._prepare("chapters", "_stored_revisions")
+        """One row per REVISION, with the load_order of its first page. Only hashes are matched."""
         seen = (
-            self.pages.selectExpr(*LAW, "load_order", "inline(articles)")
-            .groupBy("content_hash", *LAW, *PLACE)
+            self._outlines(*LAW)
+            .join(self.laws.select(*LAW, "law_id"), LAW)
+            .selectExpr("law_id", "load_order", "inline(articles)")
+            .groupBy(REVISION)
             .agg(F.expr("min(load_order) as load_order"))
-            .join(self.chapters.selectExpr(*LAW, "chapter_title", "law_id", "chapter_id"), [*LAW, "chapter_title"])
         )
-        key, (stored, _) = ["content_hash", "chapter_id", "article_title"], self._stored_revisions
-        revisions = self._identify(seen, stored.select("article_id", *key), key, "article_id", prefer="max")
-        return self._settle(revisions, "article_id")
+        stored = self._stored_revisions[0].where("is_reusable").select("article_id", *REVISION)
+        revisions = self._identify(seen, stored, REVISION, "article_id", prefer="max")
+        return self._settle(revisions.drop("stored"), "article_id")
 
     def new_revisions(self) -> DataFrame:
-        """The revisions to insert, each with the `wording` of its first page."""
+        """The revisions to insert, each with its chapter_id and the `wording` of its first page."""
         new, origin = self.revisions.where("is_new"), ["content_hash", "article_title", "load_order"]
-        articles = self.pages.selectExpr("load_order", "inline(arrays_zip(articles, wordings))")
-        wordings = articles.selectExpr("load_order", "articles.*", "wordings as wording").drop("chapter_title")
-        return new.join(near(wordings, new, origin).dropDuplicates(origin), origin)
+        wordings = self.pages.selectExpr("load_order", "inline(arrays_zip(articles, wordings))").selectExpr(
+            "load_order", "articles.article_title", "unhex(articles.content_hash) content_hash", "wordings wording"
+        )
+        placed = new.join(self.chapters.select(*CHAPTER, "chapter_id"), CHAPTER)
+        return placed.join(near(wordings, new, origin).dropDuplicates(origin), origin)
 
     @shared_property
     def links(self) -> DataFrame:
         """One row per version and revision that share a page, with the status_id of the first such page.
 
         Both ends are reached by inner joins through the same law_id, so no link can come about whose article
-        or version is missing or whose two ends belong to different laws.
+        or version is missing or whose two ends belong to different laws. Links are by far the most numerous rows,
+        so they hold only numbers; `described` adds the rest.
         """
         self._prepare("revisions", "_stored_links")
-        version, revision = ["law_version_id", "version_number"], ["content_hash", "law_id", *PLACE]
+        key, numbered = ["law_version_id", "article_id"], ["law_id", "version_number"]
+        opening = "min(first.load_order) over (partition by law_id, version_number) as opening"
+        # Pages are compared only within a version number, and most are its first. Null sorts first and takes no room.
+        order = "nullif(load_order, opening) as load_order"
         seen = (
-            self.pages.join(self.versions.selectExpr(*VERSION, "law_id", *version), VERSION)
+            self._outlines(*VERSION, "status_ar")
+            .join(self.versions.selectExpr(*VERSION, *numbered, "law_version_id", opening), VERSION)
             .join(self._status_ids(), "status_ar")
-            .selectExpr("law_id", *version, "load_order", "status_id", "inline(articles)")
-            .groupBy(*version, *revision)
-            .agg(F.expr("min_by(status_id, load_order) as status_id"), F.expr("min(load_order) as load_order"))
-            .join(self.revisions.selectExpr(*revision, "article_id"), revision)
+            .selectExpr(*numbered, "law_version_id", order, "status_id", "inline(articles)")
+            .join(self.revisions.select(*REVISION, "article_id"), REVISION)
+            .groupBy(key)
+            .agg(_first("status_id", *numbered))
+            .select(*key, "first.*")
         )
-        key = ["law_version_id", "article_id"]
         stored = self._stored_links.where("ends is not null").selectExpr("first_id as article_version_id", "ends.*")
         # Among links that compete to be an article's last appearance, the one loaded last gets the highest id.
-        id_order = (["law_id", *PLACE, "version_number"], "load_order")
-        links = self._identify(seen, stored, key, "article_version_id", id_order=id_order)
+        links = self._identify(seen, stored, key, "article_version_id", id_order=(numbered, "load_order"))
         return self._settle(links.drop("load_order", "stored"), "article_version_id")
 
+    def described(self, links: DataFrame) -> DataFrame:
+        """Some of the `links`, with the PLACE and content_hash of their revisions."""
+        return links.join(self.revisions.select("article_id", *PLACE, "content_hash"), "article_id")
+
     def new_links(self) -> DataFrame:
         """The links to insert, flagged against the stored and the other new links of their articles."""
-        return flag_changes(self._appearances(), "is_changed", may_repeat=False).where("is_new")
+        flagged = flag_changes(self._appearances(), "is_changed", may_repeat=False, numbers=self._numbers())
+        return flagged.where("is_new")
 
     def rewordings(self) -> DataFrame:
         """Those of the `new_links` that are flagged, with the version_number and article_id of the `last` before."""
-        compared = with_last_appearance(self._appearances(), "article_id", may_repeat=False)
+        compared = with_last_appearance(self._appearances(), "article_id", may_repeat=False, numbers=self._numbers())
         return compared.where("is_new and last.content_hash != content_hash")
 
     def wordings(self, revisions: DataFrame) -> DataFrame:
@@ -176,18 +191,27 @@ class HistoryMerge:
 
     @shared_property
     def _stored_revisions(self) -> tuple[DataFrame, int]:
-        """article_id, chapter_id, law_id, PLACE and content_hash of the stored laws' revisions, and their number."""
-        chapters, articles = self._stored("chapters"), self._local.filed("articles")
+        """article_id and REVISION of the revisions stored under the batch's chapter titles, and their number.
+
+        Where a chapter is stored repeatedly, a revision `is_reusable` only in the copy that the batch was matched with.
+        """
+        titled = self._stored("chapters").selectExpr("chapter_id", "law_id", "title_ar as chapter_title")
+        chapters = titled.join(self.chapters.selectExpr(*CHAPTER, "chapter_id as matched_id"), CHAPTER)
+        articles = self._local.filed("articles")
         if (unfiled := self._local.unfiled("articles")) is not None:
-            unfiled = near(unfiled, chapters, ["chapter_id"])
+            unfiled = near(unfiled, titled, ["chapter_id"])
             articles = union_all([articles, unfiled.withColumn("content_hash", fingerprint(F.col("content_ar")))])
-        placed = article_places(articles, chapters, F.col("chapter_id").alias("owner"), "content_hash")
-        revisions, size = materialize_measured(placed.withColumnRenamed("owner", "chapter_id"))
+        packed = "unhex(content_hash) as content_hash"
+        revisions, size = materialize_measured(
+            articles.selectExpr("article_id", "chapter_id", "title_ar as article_title", packed)
+            .join(chapters, "chapter_id")
+            .selectExpr("article_id", *REVISION, "chapter_id = matched_id as is_reusable")
+        )
         return revisions, size["rows"]
 
     @shared_property
     def _stored_links(self) -> DataFrame:
-        """All that the batch needs to know of the stored links, from one scan of them.
+        """The stored links that matter to the batch, from one scan of their ids.
 
         From a law's lowest version number in the batch on, there is a row per `ends`, a version and a revision, with
         the first_id that links them. All older links of an article shrink to one row, since only the `last` of them
@@ -195,9 +219,10 @@ class HistoryMerge:
         """
         self._prepare("versions", "_stored_revisions")
         revisions, n_revisions = self._stored_revisions
-        links = near(self._local.filed("article_versions"), revisions, ["article_id"], n_revisions)
+        filed = self._local.filed("article_versions").select(*LINK, "version_number")
+        links = near(filed, revisions, ["article_id"], n_revisions)
         if (unfiled := self._local.unfiled("article_versions")) is not None:
-            unfiled, size = materialize_measured(near(unfiled, revisions, ["article_id"], n_revisions))
+            unfiled, size = materialize_measured(near(unfiled.select(LINK), revisions, ["article_id"], n_revisions))
             # A faulty link may lead to a version in any bucket.
             numbers = self.history["law_versions"].select("law_version_id", "version_number")
             numbers = near(numbers, unfiled, ["law_version_id"], size["rows"])
@@ -206,16 +231,32 @@ class HistoryMerge:
         ends = F.expr("if(version_number >= lowest, struct(law_version_id, article_id), null) as ends")
         return materialize(
             links.where("version_number is not null")
-            .join(lookup(revisions.drop("content_hash"), lowest, "law_id"), "article_id")
+            .join(lookup(revisions.select("article_id", "law_id", *PLACE), lowest, "law_id"), "article_id")
             .groupBy("law_id", *PLACE, ends)
-            .agg(F.max(appearance("article_id")).alias("last"), F.min("article_version_id").alias("first_id"))
+            .agg(F.max(F.struct("version_number", *LINK)).alias("last"), F.min("article_version_id").alias("first_id"))
         )
 
     def _appearances(self) -> DataFrame:
-        """The new links, and the stored ones that can be the last appearance before one of them."""
-        new = self.links.where("is_new")
+        """The new links, and the stored ones that can be the last appearance before one of them.
+
+        Only for those few is the hash that is stored with the link looked up.
+        """
         last = self._stored_links.groupBy("law_id", *PLACE, "last.version_number").agg(F.max("last").alias("last"))
-        return union_all([new, last.select("law_id", *PLACE, "last.*")])
+        link = F.struct(*LINK).alias("link")
+        stored = near(self._local["article_versions"], self._stored_links.select("last.*"), ["article_version_id"])
+        hashes = stored.select(link, pack_fingerprint(F.col("content_hash")).alias("content_hash"))
+        earlier = last.select("law_id", *PLACE, "last.*").select("*", link).join(hashes, "link").drop("link")
+        return union_all([self.described(self.links.where("is_new")), earlier])
+
+    def _numbers(self) -> DataFrame:
+        """Every law_id and version_number among the `_appearances`."""
+        stored = self._stored_links.select("law_id", "last.version_number")
+        return self.versions.select("law_id", "version_number").union(stored)
+
+    def _outlines(self, *columns: str) -> DataFrame:
+        """Some columns of the pages, their load_order, and their articles with packed hashes."""
+        articles = F.transform("articles", lambda one: one.withField("content_hash", F.unhex(one.content_hash)))
+        return self.pages.select(*columns, "load_order", articles.alias("articles"))
 
     def _stored(self, table: str) -> DataFrame:
         """At least the rows that a table with a law_id has for the batch's laws."""

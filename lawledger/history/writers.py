@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lawledger.functions.text import unpack_fingerprint
 from lawledger.history.merge import HistoryMerge
 from lawledger.history.versions import EFFECTIVE_DATE_FIELD
 from lawledger.operators.frames import empty_frame, union_all
@@ -59,7 +60,7 @@ def write_chapters(merge: HistoryMerge, transaction: Transaction) -> Merged:
 
 
 def write_revisions(merge: HistoryMerge, transaction: Transaction) -> Merged:
-    new = merge.new_revisions().selectExpr(
+    new = _unpacked(merge.new_revisions()).selectExpr(
         "law_id",
         "content_hash",
         "article_id",
@@ -73,7 +74,8 @@ def write_revisions(merge: HistoryMerge, transaction: Transaction) -> Merged:
 
 
 def write_links(merge: HistoryMerge, transaction: Transaction) -> MergedLinks:
-    return MergedLinks(**transaction.append("article_versions", merge.new_links(), flagged=F.count_if("is_changed")))
+    new = _unpacked(merge.new_links())
+    return MergedLinks(**transaction.append("article_versions", new, flagged=F.count_if("is_changed")))
 
 
 def changed_keys(merge: HistoryMerge, tables: Collection[str]) -> DataFrame:
@@ -92,6 +94,10 @@ def _written_versions(merge: HistoryMerge) -> DataFrame:
     return merge.versions.where("is_new or not stored.status_id <=> status_id")
 
 
+def _unpacked(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("content_hash", unpack_fingerprint(F.col("content_hash")))
+
+
 def _append(transaction: Transaction, name: str, rows: DataFrame) -> Merged:
     return Merged(transaction.append(name, rows)["rows"])
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lawledger.crawl.portal import DEFAULT_PORTAL
 from lawledger.functions.dates import riyadh_date
 from lawledger.functions.keys import KEY
+from lawledger.functions.text import unpack_fingerprint
 from lawledger.history.links import PLACE
 from lawledger.history.merge import LAW
 from lawledger.history.overwritten import update_log
@@ -180,8 +181,9 @@ def chapters_merge(spark: SparkSession, path: str) -> DataFrame:
 def article_revisions_merge(spark: SparkSession, path: str) -> DataFrame:
     """Store each distinct wording of an article once, reusing a revision that differs only in layout."""
     load, after = _trial(spark, path, only=["articles"])
-    return load.merge.revisions.join(after["articles"].select("article_id", "content_ar"), "article_id").select(
-        *LAW, *PLACE, "content_hash", _stored_id("article_id", "stored_article_id"), "content_ar"
+    revisions = load.merge.revisions.join(load.merge.laws.select("law_id", *LAW), "law_id")
+    return revisions.join(after["articles"].select("article_id", "content_ar"), "article_id").select(
+        *LAW, *PLACE, _content_hash(), _stored_id("article_id", "stored_article_id"), "content_ar"
     )
 
 
@@ -189,13 +191,14 @@ def article_versions_merge(spark: SparkSession, path: str) -> DataFrame:
     """Link revisions to versions, and flag each article whose wording differs from its last appearance."""
     load, after = _trial(spark, path, only=["article_versions"])
     return (
-        load.merge.links.join(load.merge.versions.select("law_version_id", *LAW, "page_hash"), "law_version_id")
+        load.merge.described(load.merge.links)
+        .join(load.merge.versions.select("law_version_id", *LAW, "page_hash"), "law_version_id")
         .join(after["article_versions"].select("article_version_id", "is_changed"), "article_version_id")
         .select(
             *LAW,
             "page_hash",
             *PLACE,
-            "content_hash",
+            _content_hash(),
             "version_number",
             _stored_id("article_version_id", "stored_link_id"),
             "is_changed",
@@ -237,5 +240,9 @@ def _trial(spark: SparkSession, path: str, **options) -> tuple[Load, Tables]:
     return load, warehouse.tables
 
 
+def _content_hash() -> Column:
+    return unpack_fingerprint(F.col("content_hash")).alias("content_hash")
+
+
 def _stored_id(id_column: str, name: str) -> Column:
     return F.expr(f"if(is_new, null, {id_column}) as {name}")

@@ -33,7 +33,7 @@ from lawledger.sources.parts import (
     part_date,
 )
 from lawledger.sources.schemas import SCHEMAS
-from lawledger.sources.scratch import new_folder, observed
+from lawledger.sources.scratch import COMPRESSION, new_folder, observed
 from lawledger.sources.tables import LAW_BUCKETS, Commit, Tables, open_tables
 
 # The most rows, or raw pages, in one file.
@@ -246,7 +246,7 @@ class Transaction:
         rows, observation = observed(rows.hint("rebalance", BUCKET) if by_law else rows, **metrics)
         typed = (f"cast({column} as {kind}) {column}" for column, kind in schema.types.items())
         rows = rows.selectExpr(*typed, *levels)
-        options = {"maxRecordsPerFile": FILE_PAGES if schema.by_date else FILE_ROWS}
+        options = {"compression": COMPRESSION, "maxRecordsPerFile": FILE_PAGES if schema.by_date else FILE_ROWS}
         if order := (SLOT, *schema.key) if by_law else schema.sorted_by:
             rows, options["parquet.page.row.count.limit"] = rows.sortWithinPartitions(*levels, *order), LOOKUP_ROWS
 
