@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lawledger.functions.text import fingerprint
+from lawledger.functions.text import fingerprint, pack_fingerprint, unpack_fingerprint
 from lawledger.history.ids import find_last_ids, record_last_ids
 from lawledger.operators.concurrency import run_together
 from lawledger.operators.frames import union_all
@@ -74,6 +74,10 @@ def _to_file(tables: Tables, name: str) -> DataFrame:
         return rows.join(chapters, "chapter_id", "left").withColumn("content_hash", fingerprint(F.col("content_ar")))
     if name == "article_versions":
         owners = tables["articles"].join(chapters, "chapter_id").select("article_id", "law_id")
-        numbered = rows.join(versions.select("law_version_id", "version_number"), "law_version_id", "left")
-        return numbered.join(owners, "article_id", "left")
+        return (
+            rows.withColumn("content_hash", pack_fingerprint(F.col("content_hash")))
+            .join(versions.select("law_version_id", "version_number"), "law_version_id", "left")
+            .join(owners, "article_id", "left")
+            .withColumn("content_hash", unpack_fingerprint(F.col("content_hash")))
+        )
     return rows

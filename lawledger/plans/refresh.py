@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from lawledger.history.touched import Touched
 from lawledger.operators.concurrency import run_together
 from lawledger.operators.frames import small_frame, totals_by
-from lawledger.operators.merge import missing_rows
+from lawledger.operators.merge import changed_rows, missing_rows, near
 from lawledger.reporting import star
 from lawledger.reporting.dashboard import in_register_order, register_entries, register_rows
 from lawledger.reporting.published import data_sets, item_counts
 from lawledger.reporting.quality import check_star_schema, violations
 from lawledger.sources.outbox import announce
 from lawledger.sources.schemas import STAR
-from lawledger.sources.scratch import materialize
+from lawledger.sources.scratch import materialize, materialize_measured
 from lawledger.sources.tables import Tables, open_tables
 from lawledger.sources.warehouse import Merged, Transaction, Warehouse
 from lawledger.streaming.runner import Feed, follow_changes
@@ -187,8 +187,20 @@ def _refresh_regulations(touched: Touched, transaction: Transaction) -> Merged:
 
 
 def _refresh_articles(touched: Touched, transaction: Transaction) -> Merged:
-    rows = star.article_rows(touched.tables("article_id", "articles"))
-    return transaction.upsert("dim_articles", rows, touched.among(transaction.read("dim_articles"), "article_id"))
+    history = touched.tables("article_id", "articles")
+    stored = touched.among(transaction.read("dim_articles"), "article_id")
+    if touched.keys is None and transaction.parts.get("dim_articles"):
+        outdated, size = materialize_measured(_outdated_articles(history, stored))
+        history = history.with_views(articles=near(history["articles"], outdated, ["article_id"], size["rows"]))
+        stored = near(stored, outdated, ["article_id"], size["rows"])
+    return transaction.upsert("dim_articles", star.article_rows(history), stored)
+
+
+def _outdated_articles(history: Tables, stored: DataFrame) -> DataFrame:
+    """The article_id of each row that is missing or differs, found with hashes in place of the wordings."""
+    hashes = {name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in ("content_ar", "content_en")}
+    rows = star.article_rows(history.with_views(articles=history["articles"].withColumns(hashes)))
+    return changed_rows(rows, stored.withColumns(hashes), ["article_id"]).select("article_id")
 
 
 def _refresh_calendar(touched: Touched, transaction: Transaction) -> Merged:

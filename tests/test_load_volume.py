@@ -10,8 +10,11 @@ from pyspark.sql.readwriter import DataFrameWriter
 from lawledger.functions.text import pack_fingerprint, unpack_fingerprint
 from lawledger.operators.merge import near
 from lawledger.operators.ordered import BLOCK_WIDTH, along, max_below
+from lawledger.plans.compact import compact_tables
+from lawledger.plans.refresh import refresh_star_schema
+from lawledger.reporting.star import article_rows
 from lawledger.sources.schemas import BY_LAW, HISTORY
-from lawledger.sources.warehouse import Warehouse
+from lawledger.sources.warehouse import Merged, Transaction, Warehouse
 from lawledger.streaming.pages import start_load
 from lawledger.streaming.runner import Feed
 from tests.plain.page import digest
@@ -85,3 +88,29 @@ def test_a_streamed_load_spells_hashes_out_only_to_file_them(spark, amended, shu
     assert_rows(warehouse.tables["article_versions"].where("is_changed").select("content_hash"), [(digest("نص معدل"),)])
     codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in files_of(warehouse, *BY_LAW)}
     assert codecs == {"ZSTD"}
+
+
+def test_filing_the_links_spells_their_hashes_out_once(spark, amended, shuffles):
+    warehouse = Warehouse.trial(spark, amended, HISTORY)
+    before = warehouse.tables["article_versions"]
+    compact_tables(warehouse, ["article_versions"])
+    assert having(shuffles, "content_hash:string") == 1
+    assert_rows(warehouse.tables["article_versions"], before)
+
+
+def test_a_whole_refresh_moves_only_the_wordings_of_outdated_rows(spark, amended, monkeypatch):
+    warehouse, offered, upsert = Warehouse.trial(spark, amended, HISTORY), {}, Transaction.upsert
+    expected = article_rows(warehouse.tables)
+    outdated = expected.where("content_ar != 'نص 0'").replace({"نص 1": "نص قديم", "نص 2": None}, subset="content_ar")
+    moved = F.expr("if(content_ar = 'نص 3', -1, regulation_id)")
+    with warehouse.transaction() as transaction:
+        transaction.replace("dim_articles", outdated.withColumn("regulation_id", moved))
+
+    def counting(transaction, name, rows, stored=None):
+        offered[name] = rows.count()
+        return upsert(transaction, name, rows, stored)
+
+    monkeypatch.setattr(Transaction, "upsert", counting)
+    assert refresh_star_schema(warehouse)["dim_articles"] == Merged(rows=4, updated=3)
+    assert offered["dim_articles"] == 4
+    assert_rows(warehouse.tables["dim_articles"], expected)
