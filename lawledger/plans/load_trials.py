@@ -190,10 +190,11 @@ def article_revisions_merge(spark: SparkSession, path: str) -> DataFrame:
 def article_versions_merge(spark: SparkSession, path: str) -> DataFrame:
     """Link revisions to versions, and flag each article whose wording differs from its last appearance."""
     load, after = _trial(spark, path, only=["article_versions"])
+    # The flags are joined while the links are still narrow; titles and hashes come last.
+    flags = after["article_versions"].select("article_version_id", "is_changed")
     return (
-        load.merge.described(load.merge.links)
+        load.merge.described(load.merge.links.join(flags, "article_version_id"))
         .join(load.merge.versions.select("law_version_id", *LAW, "page_hash"), "law_version_id")
-        .join(after["article_versions"].select("article_version_id", "is_changed"), "article_version_id")
         .select(
             *LAW,
             "page_hash",

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
+from lawledger.catalog import reports
 from lawledger.functions.text import pack_fingerprint, unpack_fingerprint
 from lawledger.operators.merge import near
 from lawledger.operators.ordered import BLOCK_WIDTH, along, max_below
@@ -114,3 +115,11 @@ def test_a_whole_refresh_moves_only_the_wordings_of_outdated_rows(spark, amended
     assert refresh_star_schema(warehouse)["dim_articles"] == Merged(rows=4, updated=3)
     assert offered["dim_articles"] == 4
     assert_rows(warehouse.tables["dim_articles"], expected)
+
+
+def test_the_report_on_links_adds_titles_and_hashes_last(spark, amended, shuffles):
+    links = reports()["article_versions_merge"](spark, amended)
+    assert not having(shuffles_of(links), "article_version_id", "page_hash")
+    assert not having(shuffles_of(links), "content_hash:string")
+    expected = [(digest("نص معدل"), True), *((digest(wording), False) for wording in WORDINGS[1:])]
+    assert_rows(links.select("content_hash", "is_changed"), expected)
