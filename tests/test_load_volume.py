@@ -123,3 +123,10 @@ def test_the_report_on_links_adds_titles_and_hashes_last(spark, amended, shuffle
     assert not having(shuffles_of(links), "content_hash:string")
     expected = [(digest("نص معدل"), True), *((digest(wording), False) for wording in WORDINGS[1:])]
     assert_rows(links.select("content_hash", "is_changed"), expected)
+
+
+def test_a_restart_numbers_its_links_without_titles_or_hashes(spark, amended, shuffles):
+    assert_rows(reports()["silver_restart"](spark, amended).select("n_links", "n_changed"), [(10, 1)])
+    numbering = ("_lane", "law_version_id", "article_id")
+    assert having(shuffles, *numbering) == 1
+    assert not having(shuffles, *numbering, "(content_hash|chapter_title|article_title)")
