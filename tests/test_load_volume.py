@@ -12,9 +12,10 @@ from lawledger.functions.text import pack_fingerprint, unpack_fingerprint
 from lawledger.operators.merge import near
 from lawledger.operators.ordered import BLOCK_WIDTH, along, max_below
 from lawledger.plans.compact import compact_tables
+from lawledger.plans.load import match_pending
 from lawledger.plans.refresh import refresh_star_schema
 from lawledger.reporting.star import article_rows
-from lawledger.sources.schemas import BY_LAW, HISTORY
+from lawledger.sources.schemas import BY_LAW, HISTORY, SCHEMAS
 from lawledger.sources.warehouse import Merged, Transaction, Warehouse
 from lawledger.streaming.pages import start_load
 from lawledger.streaming.runner import Feed
@@ -130,3 +131,15 @@ def test_a_restart_numbers_its_links_without_titles_or_hashes(spark, amended, sh
     numbering = ("_lane", "law_version_id", "article_id")
     assert having(shuffles, *numbering) == 1
     assert not having(shuffles, *numbering, "(content_hash|chapter_title|article_title)")
+
+
+def test_a_large_load_shuffles_hardly_any_wording_that_is_stored_already(spark, amended, monkeypatch):
+    monkeypatch.setattr("lawledger.operators.merge.BROADCAST_HASHES", 20)
+    pages = [stored(2, str(n), page(*articles(f"نص معدل {n}", *WORDINGS[1:]))) for n in range(50)]
+    objects = spark.createDataFrame(pages, SCHEMAS["bronze_objects"].ddl)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        merge, *_ = match_pending(Warehouse.trial(spark, amended, HISTORY).tables, objects, None, SOURCES[0]["name_en"])
+        new = merge.new_revisions()
+        assert {row.wording for row in new.collect()} == {f"نص معدل {n}" for n in range(50)}
+    moving = [node for node in nodes_of(new._jdf.queryExecution().executedPlan()) if node.nodeName() == "Exchange"]
+    assert 50 <= max(node.metrics().apply("shuffleRecordsWritten").value() for node in moving) < 75
