@@ -143,3 +143,9 @@ def test_a_large_load_shuffles_hardly_any_wording_that_is_stored_already(spark,
         assert {row.wording for row in new.collect()} == {f"نص معدل {n}" for n in range(50)}
     moving = [node for node in nodes_of(new._jdf.queryExecution().executedPlan()) if node.nodeName() == "Exchange"]
     assert 50 <= max(node.metrics().apply("shuffleRecordsWritten").value() for node in moving) < 75
+
+
+def test_a_preview_shuffles_no_spelled_out_hash(spark, amended, shuffles):
+    changes = reports()["pending_changes"](spark, amended)
+    assert_rows(changes.select(changes.columns[-5:]), [(2, 1, WORDINGS[0], "نص معدل", False)])
+    assert having(shuffles, "content_hash") and not having(shuffles, "content_hash:string")
