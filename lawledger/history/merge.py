@@ -65,7 +65,7 @@ class HistoryMerge:
         source_id = F.lit(self.source_id).cast("bigint")
         stored = near(self.history["laws"], self.pages, LAW, self.n_pages).where(F.col("source_id") == source_id)
         laws = self._identify(seen, stored.select("law_id", *LAW), LAW, "law_id").withColumn("source_id", source_id)
-        return self._settle(laws, "law_id")
+        return self._settle(laws, "law_id", most_pages=F.max("n_pages"))
 
     @shared_property
     def versions(self) -> DataFrame:
@@ -73,19 +73,22 @@ class HistoryMerge:
 
         A text is matched with all of the law's versions, so a return to an earlier text makes no version.
         """
-        last = F.max(F.struct("load_order", "status_ar", *DIAGNOSIS)).alias("last")
+        last = F.max(F.struct("load_order", "status_ar", *DIAGNOSIS, "status_id")).alias("last")
         numbers = self._stored("law_versions").groupBy("law_id").agg(F.expr("max(version_number) as last_number"))
         laws = self.laws.selectExpr(*LAW, "law_id", "is_new as is_new_law").join(numbers, "law_id", "left")
+        of_law = (F.any_value(name).alias(name) for name in (*LAW, "is_new_law", "last_number"))
+        # Pages are grouped by the key of the stored versions, so the match needs no shuffle of its own.
+        key = ["page_hash", "law_id"]
         seen = (
-            self.pages.groupBy(VERSION)
-            .agg(_first("raw_object_key", "collected_at", "effective_date"), last)
-            .join(laws, LAW)
-            .selectExpr("*", "last.status_ar")
+            self.pages.join(laws, LAW)
             .join(self._status_ids(), "status_ar")
+            .groupBy(key)
+            .agg(_first("raw_object_key", "collected_at", "effective_date"), last, *of_law)
+            .selectExpr("*", "last.status_ar", "last.status_id")
         )
         stored = near(self._local["law_versions"], self.pages, ["page_hash"], self.n_pages)
-        versions = self._identify(seen, stored, ["page_hash", "law_id"], "law_version_id")
-        ranked = number_rows(versions, "rank", ["first.load_order"], by=["law_id", "is_new"], at_most=self.n_pages)
+        versions = self._identify(seen, stored, key, "law_version_id")
+        ranked = number_rows(versions, "rank", ["first.load_order"], ["law_id", "is_new"], at_most=self._most_pages())
         number = "coalesce(stored.version_number, int(coalesce(last_number, 0) + rank)) as version_number"
         return self._settle(ranked.selectExpr("*", number), "law_version_id")
 
@@ -273,6 +276,11 @@ class HistoryMerge:
         rows, self._measures[id_column] = materialize_measured(rows, highest=F.max(id_column), **metrics)
         return rows
 
+    def _most_pages(self) -> int:
+        """How many of the pages belong to the law that has most."""
+        self._prepare("laws")
+        return self._measures["law_id"]["most_pages"] or 0
+
     def _status_ids(self) -> DataFrame:
         return self.statuses.select("status_ar", "status_id")
 

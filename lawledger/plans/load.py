@@ -71,11 +71,11 @@ def load_pages(
     merge, parsed, counts = match_pending(history, objects, collection_date, source_name, run_order, tables)
     rejected = parsed.where("rejection is not null").selectExpr(KEY, "rejection as reason", "raw_text")
     # A page leaves the quarantine when a loadable text has taken its place.
-    held = near(history["quarantine"], parsed, [KEY], counts["rows"]).join(parsed, KEY, "left_semi")
+    held = near(history["quarantine"], parsed, [KEY], counts["rows"])
 
     with warehouse.transaction() as transaction:
         writes = {name: partial(WRITERS[name], merge, transaction) for name in tables}
-        writes["quarantine"] = partial(transaction.exchange, "quarantine", rejected.dropDuplicates([KEY]), held)
+        writes["quarantine"] = partial(transaction.exchange, "quarantine", rejected.dropDuplicates([KEY]), held, parsed)
         written = run_together(spark, writes)
         written |= _close(merge, transaction, [name for name in tables if written[name].rows], is_whole=only is None)
     announce(warehouse, "changed_history")

@@ -208,12 +208,17 @@ class Transaction:
             return self.put(name, new, is_update=F.lit(False))
         return Merged(**self.append(name, new))
 
-    def exchange(self, name: str, rows: DataFrame, stored: DataFrame) -> Merged:
-        """Like `upsert`, and withdraw those of the `stored` rows whose key is not among the new ones."""
+    def exchange(self, name: str, rows: DataFrame, stored: DataFrame, within: DataFrame | None = None) -> Merged:
+        """Like `upsert`, and withdraw those of the `stored` rows whose key is not among the new ones.
+
+        With `within`, only keys that those rows have are withdrawn. That spares a join of the whole `stored` rows.
+        """
         schema = SCHEMAS[name]
         if not schema.withdrawn_without:
             raise ValueError(f"Rows of {name} cannot be withdrawn")
         gone = missing_rows(stored.select(schema.key), rows, schema.key).withColumn("is_update", F.lit(True))
+        if within is not None:
+            gone = gone.join(within.select(schema.key), schema.key, "left_semi")
         return self.put(name, union_all([changed_rows(rows, stored, schema.key), gone]), F.col("is_update"))
 
     def _may_have_withdrawals(self, name: str) -> bool:

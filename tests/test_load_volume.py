@@ -12,7 +12,7 @@ from lawledger.functions.text import pack_fingerprint, unpack_fingerprint
 from lawledger.operators.merge import near
 from lawledger.operators.ordered import BLOCK_WIDTH, along, max_below
 from lawledger.plans.compact import compact_tables
-from lawledger.plans.load import match_pending
+from lawledger.plans.load import load_pages, match_pending
 from lawledger.plans.refresh import refresh_star_schema
 from lawledger.reporting.star import article_rows
 from lawledger.sources.schemas import BY_LAW, HISTORY, SCHEMAS
@@ -149,3 +149,23 @@ def test_a_preview_shuffles_no_spelled_out_hash(spark, amended, shuffles):
     changes = reports()["pending_changes"](spark, amended)
     assert_rows(changes.select(changes.columns[-5:]), [(2, 1, WORDINGS[0], "نص معدل", False)])
     assert having(shuffles, "content_hash") and not having(shuffles, "content_hash:string")
+
+
+def test_versions_of_many_small_laws_are_matched_and_numbered_in_five_shuffles(spark, amended, shuffles, monkeypatch):
+    monkeypatch.setattr("lawledger.operators.ordered.CROWDED_ROWS", 2)
+    texts = [page(*articles(wording), title=f"نظام {law}") for law in "أبج" for wording in WORDINGS[:2]]
+    objects = spark.createDataFrame([stored(2, str(n), x) for n, x in enumerate(texts)], SCHEMAS["bronze_objects"].ddl)
+    merge, *_ = match_pending(Warehouse.trial(spark, amended, HISTORY).tables, objects, None, SOURCES[0]["name_en"])
+    expected = [(digest(text), n % 2 + 1) for n, text in enumerate(texts)]
+    assert_rows(merge.versions.select("page_hash", "version_number"), expected)
+    assert having(shuffles, "page_hash", "load_order") == 5
+
+
+def test_a_second_attempt_does_not_shuffle_the_texts_in_quarantine(spark, amended, shuffles):
+    warehouse = Warehouse.trial(spark, amended, HISTORY)
+    objects = spark.createDataFrame([stored(2, str(n), "نص") for n in range(2)], SCHEMAS["bronze_objects"].ddl)
+    load_pages(warehouse, objects, only=["law_statuses"])
+    shuffles.clear()
+    assert load_pages(warehouse, objects.limit(1), only=["law_statuses"]).written["quarantine"] == Merged(0)
+    assert having(shuffles, "reason", "raw_text") == 0
+    assert warehouse.tables["quarantine"].count() == 2
