@@ -31,16 +31,21 @@ VERSION = ["page_hash", *LAW]
 CHAPTER = ["law_id", "chapter_title"]
 REVISION = ["content_hash", "law_id", *PLACE]
 LINK = ["article_version_id", "article_id", "law_version_id"]
+# Where a wording stands in the batch: its page, and its index among that page's articles.
+ORIGIN = ["page_id", "position"]
+
+# The most pages that a law may have in a batch for its revisions to list theirs.
+LISTED_PAGES = 1024
 
 
 @dataclass
 class HistoryMerge:
     """The rows that a batch implies at each level, each with its id, `is_new` and its `stored` counterpart.
 
-    `pages` are `n_pages` loadable pages from `parse_pages`, each with its own `load_order`. `source_id` is the
-    publisher's id; without one, no law is recognized as stored. New ids lie above `last_ids`. A level is computed
-    on first use and then read from a scratch table, so all later steps see the same ids. The content_hash of
-    revisions and links is in the form of `pack_fingerprint`.
+    `pages` are `n_pages` loadable pages from `parse_pages`, each with its own `load_order` and a unique number as
+    `page_id`. `source_id` is the publisher's id; without one, no law is recognized as stored. New ids lie above
+    `last_ids`. A level is computed on first use and then read from a scratch table, so all later steps see the same
+    ids. The content_hash of revisions and links is in the form of `pack_fingerprint`.
     """
 
     pages: DataFrame
@@ -113,13 +118,15 @@ class HistoryMerge:
 
     @shared_property
     def revisions(self) -> DataFrame:
-        """One row per REVISION, with the load_order of its first page. Only hashes are matched."""
+        """One row per REVISION, with its ORIGIN in its first page. Only hashes are matched.
+
+        `page_ids` lists all its pages, or none if its law has more than LISTED_PAGES.
+        """
         seen = (
-            self._outlines(*LAW)
-            .join(self.laws.select(*LAW, "law_id"), LAW)
-            .selectExpr("law_id", "load_order", "inline(articles)")
+            self._page_articles(self.pages, self.laws)
             .groupBy(REVISION)
-            .agg(F.expr("min(load_order) as load_order"))
+            .agg(_first(*ORIGIN), F.expr(f"collect_list(if(n_pages <= {LISTED_PAGES}, page_id, null)) as page_ids"))
+            .select(*REVISION, "first.page_id", "first.position", "page_ids")
         )
         stored = self._stored_revisions[0].where("is_reusable").select("article_id", *REVISION)
         revisions = self._identify(seen, stored, REVISION, "article_id", prefer="max")
@@ -127,18 +134,17 @@ class HistoryMerge:
 
     def new_revisions(self) -> DataFrame:
         """The revisions to insert, each with its chapter_id and the `wording` of its first page."""
-        new, origin = self.revisions.where("is_new"), ["content_hash", "article_title", "load_order"]
-        wordings = self.pages.selectExpr("load_order", "inline(arrays_zip(articles, wordings))").selectExpr(
-            "load_order", "articles.article_title", "unhex(articles.content_hash) content_hash", "wordings wording"
-        )
+        new = self.revisions.where("is_new").drop("page_ids")
+        wordings = self.pages.selectExpr("page_id", "posexplode(wordings) as (position, wording)")
         placed = new.join(self.chapters.select(*CHAPTER, "chapter_id"), CHAPTER)
-        return placed.join(near(wordings, new, origin).dropDuplicates(origin), origin)
+        # The size of compressed pages says little about that of their wordings, so those are never broadcast.
+        return placed.join(near(wordings, new, ORIGIN).hint("merge"), ORIGIN)
 
     @shared_property
     def links(self) -> DataFrame:
         """One row per version and revision that share a page, with the status_id of the first such page.
 
-        Both ends are reached by inner joins through the same law_id, so no link can come about whose article
+        Both ends are reached by inner joins through the same page's law, so no link can come about whose article
         or version is missing or whose two ends belong to different laws. Links are by far the most numerous rows,
         so they hold only numbers; `described` adds the rest.
         """
@@ -148,11 +154,11 @@ class HistoryMerge:
         # Pages are compared only within a version number, and most are its first. Null sorts first and takes no room.
         order = "nullif(load_order, opening) as load_order"
         seen = (
-            self._outlines(*VERSION, "status_ar")
+            self.pages.select(*VERSION, "status_ar", "load_order", "page_id")
             .join(self.versions.selectExpr(*VERSION, *numbered, "law_version_id", opening), VERSION)
             .join(self._status_ids(), "status_ar")
-            .selectExpr(*numbered, "law_version_id", order, "status_id", "inline(articles)")
-            .join(self.revisions.select(*REVISION, "article_id"), REVISION)
+            .selectExpr(*numbered, "law_version_id", order, "status_id", "page_id")
+            .join(self._page_revisions(), "page_id")
             .groupBy(key)
             .agg(_first("status_id", *numbered))
             .select(*key, "first.*")
@@ -256,10 +262,29 @@ class HistoryMerge:
         stored = self._stored_links.select("law_id", "last.version_number")
         return self.versions.select("law_id", "version_number").union(stored)
 
-    def _outlines(self, *columns: str) -> DataFrame:
-        """Some columns of the pages, their load_order, and their articles with packed hashes."""
+    @staticmethod
+    def _page_articles(pages: DataFrame, laws: DataFrame) -> DataFrame:
+        """REVISION and ORIGIN of each article in the pages of some laws, with load_order and the law's n_pages."""
         articles = F.transform("articles", lambda one: one.withField("content_hash", F.unhex(one.content_hash)))
-        return self.pages.select(*columns, "load_order", articles.alias("articles"))
+        return (
+            pages.select(*LAW, "page_id", "load_order", articles.alias("articles"))
+            .join(laws.select(*LAW, "law_id", "n_pages"), LAW)
+            .selectExpr("law_id", "n_pages", "page_id", "load_order", "posexplode(articles) as (position, article)")
+            .select("law_id", "n_pages", "load_order", *ORIGIN, "article.*")
+        )
+
+    def _page_revisions(self) -> DataFrame:
+        """page_id and article_id of each article in each page.
+
+        Only the pages of laws that are too large for `page_ids` are matched with their revisions a second time.
+        """
+        listed = self.revisions.selectExpr("explode(page_ids) as page_id", "article_id")
+        if self._most_pages() <= LISTED_PAGES:
+            return listed
+        large, at_most = self.laws.where(f"n_pages > {LISTED_PAGES}"), self.n_pages / LISTED_PAGES
+        articles = self._page_articles(near(self.pages, large, LAW, at_most), large)
+        unlisted = near(self.revisions.select(*REVISION, "article_id"), large, ["law_id"], at_most)
+        return listed.union(articles.join(unlisted, REVISION).select("page_id", "article_id"))
 
     def _stored(self, table: str) -> DataFrame:
         """At least the rows that a table with a law_id has for the batch's laws."""

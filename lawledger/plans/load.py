@@ -132,7 +132,9 @@ def _parse_pending(
     pending = skip_processed(pages.select(KEY, "raw_text", order.alias("load_order")), processed)
 
     parsed = parse_pages(pending, version="law_versions" in tables, structure="chapters" in tables)
-    return materialize_measured(parsed, rejected=F.count("rejection"))
+    # The numbers are fixed by being written, before anything refers to them.
+    numbered = parsed.withColumn("page_id", F.monotonically_increasing_id())
+    return materialize_measured(numbered, rejected=F.count("rejection"))
 
 
 def _close(merge: HistoryMerge, transaction: Transaction, changed: list[str], is_whole: bool) -> dict[str, Merged]:

@@ -169,3 +169,20 @@ def test_a_second_attempt_does_not_shuffle_the_texts_in_quarantine(spark, amende
     assert load_pages(warehouse, objects.limit(1), only=["law_statuses"]).written["quarantine"] == Merged(0)
     assert having(shuffles, "reason", "raw_text") == 0
     assert warehouse.tables["quarantine"].count() == 2
+
+
+def test_a_load_shuffles_each_pages_articles_once_and_wordings_without_keys(spark, amended, shuffles):
+    assert_rows(reports()["silver_load"](spark, amended).select("outcome", "n_articles"), [("new_version", 10)])
+    assert having(shuffles, "articles", "content_hash") == 1
+    assert having(shuffles, "wording") and not having(shuffles, "wording", "load_order")
+
+
+def test_a_law_with_too_many_pages_to_list_is_linked_like_any_other(spark, amended, monkeypatch):
+    monkeypatch.setattr("lawledger.history.merge.LISTED_PAGES", 2)
+    contents = [("نظام أ", WORDINGS[n : n + 2]) for n in range(3)] + [("نظام ب", WORDINGS[n : n + 2]) for n in range(2)]
+    texts = [page(*articles(*wordings), title=title) for title, wordings in contents]
+    load_texts(warehouse := Warehouse.trial(spark, amended, ["law_sources"]), 2, *texts)
+    links = warehouse.tables["article_versions"].join(warehouse.tables["law_versions"], "law_version_id")
+    links = links.join(warehouse.tables["articles"], "article_id")
+    expected = [(digest(text), wording) for text, (_, wordings) in zip(texts, contents) for wording in wordings]
+    assert_rows(links.select("page_hash", "content_ar"), expected)
