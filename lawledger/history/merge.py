@@ -135,10 +135,7 @@ class HistoryMerge:
     def new_revisions(self) -> DataFrame:
         """The revisions to insert, each with its chapter_id and the `wording` of its first page."""
         new = self.revisions.where("is_new").drop("page_ids")
-        wordings = self.pages.selectExpr("page_id", "posexplode(wordings) as (position, wording)")
-        placed = new.join(self.chapters.select(*CHAPTER, "chapter_id"), CHAPTER)
-        # The size of compressed pages says little about that of their wordings, so those are never broadcast.
-        return placed.join(near(wordings, new, ORIGIN).hint("merge"), ORIGIN)
+        return new.join(self.chapters.select(*CHAPTER, "chapter_id"), CHAPTER).join(self._wordings_near(new), ORIGIN)
 
     @shared_property
     def links(self) -> DataFrame:
@@ -168,25 +165,44 @@ class HistoryMerge:
         links = self._identify(seen, stored, key, "article_version_id", id_order=(numbered, "load_order"))
         return self._settle(links.drop("load_order", "stored"), "article_version_id")
 
-    def described(self, links: DataFrame) -> DataFrame:
-        """Some of the `links`, with the PLACE and content_hash of their revisions."""
-        return links.join(self.revisions.select("article_id", *PLACE, "content_hash"), "article_id")
+    def described(self, links: DataFrame, revisions: DataFrame | None = None) -> DataFrame:
+        """Some of the `links`, with the PLACE and content_hash of their revisions; only of `revisions`, if given."""
+        revisions = self.revisions if revisions is None else revisions
+        return links.join(revisions.select("article_id", *PLACE, "content_hash"), "article_id")
 
     def new_links(self) -> DataFrame:
         """The links to insert, flagged against the stored and the other new links of their articles."""
-        flagged = flag_changes(self._appearances(), "is_changed", may_repeat=False, numbers=self._numbers())
+        appearances = union_all([self.described(self.links.where("is_new")), self._earlier_links()])
+        flagged = flag_changes(appearances, "is_changed", may_repeat=False, numbers=self._numbers())
         return flagged.where("is_new")
 
     def rewordings(self) -> DataFrame:
-        """Those of the `new_links` that are flagged, with the version_number and article_id of the `last` before."""
-        compared = with_last_appearance(self._appearances(), "article_id", may_repeat=False, numbers=self._numbers())
+        """Those of the `new_links` that are flagged, with the version_number and article_id of the `last` before.
+
+        Most articles have one wording throughout and cannot be flagged, so their links are left out before any shuffle.
+        Places that share a hash are taken together for that, which can only keep more.
+        """
+        self._prepare("links")
+        place = F.xxhash64("law_id", *PLACE).alias("place")
+        earlier = materialize(self._earlier_links())
+        hashes = self.revisions.select(place, "content_hash").union(earlier.select(place, "content_hash"))
+        differs = F.expr("min(content_hash) != max(content_hash) as differs")
+        contested, size = materialize_measured(hashes.groupBy("place").agg(differs).where("differs"))
+        revisions, earlier = (
+            near(rows.select("*", place), contested, ["place"], size["rows"]) for rows in (self.revisions, earlier)
+        )
+        links = near(self.links.where("is_new"), revisions, ["article_id"])
+        appearances = union_all([self.described(links, revisions), earlier.drop("place")])
+        compared = with_last_appearance(appearances, "article_id", may_repeat=False, numbers=self._numbers())
         return compared.where("is_new and last.content_hash != content_hash")
 
     def wordings(self, revisions: DataFrame) -> DataFrame:
         """article_id, wording and is_stored of some revisions of the batch's laws, named by their article_id."""
         stored = self._local["articles"].selectExpr("article_id", "content_ar as wording", "true as is_stored")
-        new = self.new_revisions().selectExpr("article_id", "wording", "false as is_stored")
-        return IdSet(revisions, "article_id").select(stored.union(new), "article_id")
+        wanted = IdSet(revisions, "article_id")
+        new = wanted.select(self.revisions.where("is_new"), "article_id")
+        worded = new.join(self._wordings_near(new), ORIGIN).selectExpr("article_id", "wording", "false as is_stored")
+        return wanted.select(stored, "article_id").union(worded)
 
     def highest_ids(self) -> dict[str, int]:
         """`last_ids`, raised by the ids that the levels computed so far have handed out."""
@@ -245,8 +261,8 @@ class HistoryMerge:
             .agg(F.max(F.struct("version_number", *LINK)).alias("last"), F.min("article_version_id").alias("first_id"))
         )
 
-    def _appearances(self) -> DataFrame:
-        """The new links, and the stored ones that can be the last appearance before one of them.
+    def _earlier_links(self) -> DataFrame:
+        """The stored links that can be the last appearance before a new one.
 
         Only for those few is the hash that is stored with the link looked up.
         """
@@ -254,11 +270,10 @@ class HistoryMerge:
         link = F.struct(*LINK).alias("link")
         stored = near(self._local["article_versions"], self._stored_links.select("last.*"), ["article_version_id"])
         hashes = stored.select(link, pack_fingerprint(F.col("content_hash")).alias("content_hash"))
-        earlier = last.select("law_id", *PLACE, "last.*").select("*", link).join(hashes, "link").drop("link")
-        return union_all([self.described(self.links.where("is_new")), earlier])
+        return last.select("law_id", *PLACE, "last.*").select("*", link).join(hashes, "link").drop("link")
 
     def _numbers(self) -> DataFrame:
-        """Every law_id and version_number among the `_appearances`."""
+        """Every law_id and version_number among the new links and the `_earlier_links`."""
         stored = self._stored_links.select("law_id", "last.version_number")
         return self.versions.select("law_id", "version_number").union(stored)
 
@@ -286,6 +301,12 @@ class HistoryMerge:
         unlisted = near(self.revisions.select(*REVISION, "article_id"), large, ["law_id"], at_most)
         return listed.union(articles.join(unlisted, REVISION).select("page_id", "article_id"))
 
+    def _wordings_near(self, revisions: DataFrame) -> DataFrame:
+        """ORIGIN and wording of at least the articles that some of the `revisions` come from."""
+        wordings = self.pages.selectExpr("page_id", "posexplode(wordings) as (position, wording)")
+        # The size of compressed pages says little about that of their wordings, so those are never broadcast.
+        return near(wordings, revisions, ORIGIN).hint("merge")
+
     def _stored(self, table: str) -> DataFrame:
         """At least the rows that a table with a law_id has for the batch's laws."""
         return near(self._local[table], self.laws, ["law_id"], at_most=self.n_pages)

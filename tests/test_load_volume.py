@@ -186,3 +186,17 @@ def test_a_law_with_too_many_pages_to_list_is_linked_like_any_other(spark, amend
     links = links.join(warehouse.tables["articles"], "article_id")
     expected = [(digest(text), wording) for text, (_, wordings) in zip(texts, contents) for wording in wordings]
     assert_rows(links.select("page_hash", "content_ar"), expected)
+
+
+def test_a_preview_moves_only_the_links_and_wordings_of_reworded_articles(spark, amended):
+    texts = [AMENDED, page(*articles(*WORDINGS), title="نظام آخر")]
+    objects = spark.createDataFrame([stored(2, str(n), x) for n, x in enumerate(texts)], SCHEMAS["bronze_objects"].ddl)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge, *_ = match_pending(Warehouse.trial(spark, amended, HISTORY).tables, objects, None, SOURCES[0]["name_en"])
+        links = merge.rewordings()
+        wordings = merge.wordings(links)
+        assert [link.last.version_number for link in links.collect()] == [1]
+        assert [row.wording for row in wordings.collect()] == ["نص معدل"]
+    for rows, most in (links, 2), (wordings, 1):
+        moving = [one for one in nodes_of(rows._jdf.queryExecution().executedPlan()) if one.nodeName() == "Exchange"]
+        assert max(node.metrics().apply("shuffleRecordsWritten").value() for node in moving) == most
